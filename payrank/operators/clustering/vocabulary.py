@@ -1,0 +1,38 @@
+"""Numbering the values of the category columns, which the categorical models are sized by."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from payrank.operators.features import CATEGORY_COLUMNS
+from payrank.operators.small_tables import bounded_rows
+
+# Genders, age bands, two-letter states and debt flags come to well under a thousand values.
+MAX_CATEGORIES = 5_000
+
+
+class Vocabulary(NamedTuple):
+    """The sorted values of each attribute. A value's code is its position there."""
+
+    values: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, customers: DataFrame, attributes: Sequence[str] = CATEGORY_COLUMNS) -> "Vocabulary":
+        pairs = customers.unpivot([], list(attributes), "attribute", "value").distinct()
+        values = {attribute: [] for attribute in attributes}
+        for attribute, value in sorted(bounded_rows(pairs, "category values", MAX_CATEGORIES)):
+            values[attribute].append(value)
+        return cls(values)
+
+    def codes(self) -> list[Column]:
+        """For each attribute, the code of the row's value."""
+        return [
+            (F.array_position(F.lit(values).cast("array<string>"), F.col(name)) - 1).cast("int")
+            for name, values in self.values.items()
+        ]
+
+    def decode(self, codes: Sequence[float]) -> list[str]:
+        """The values that one code per attribute stands for."""
+        return [values[int(code)] for values, code in zip(self.values.values(), codes, strict=True)]

@@ -1,0 +1,30 @@
+"""What the plans return, stated once more in plain DuckDB SQL for the tests to compare with.
+
+The statements favour clarity over speed. One may read another's result by using its name.
+"""
+
+import re
+from importlib.resources import files
+
+_SOURCES = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+
+
+def names() -> set[str]:
+    """The results that have a statement."""
+    stored = (file.name for file in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in stored if name.endswith(".sql")}
+
+
+def statement(name: str) -> str:
+    """A self-contained query over the input tables for the named result."""
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_sources(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _with_sources(name: str) -> dict[str, str]:
+    """The statement, after all those that it reads."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    steps = {}
+    for source in sorted(names().intersection(_SOURCES.findall(text))):
+        steps |= _with_sources(source)
+    return steps | {name: text}
