@@ -27,20 +27,20 @@ class Lookup:
         table, measured = materialize_with(table, size=F.sum(_row_bytes(table)))
         return cls(table, measured["size"] or 0)
 
-    def join_to(
-        self, rows: DataFrame, key: str, how: str = "left", skewed: bool = True
-    ) -> DataFrame:
-        """Join `rows` (inner, left, left_semi or left_anti) to the table.
-
-        Within the session's broadcast threshold the table is broadcast and `rows` is not
-        shuffled. Beyond it the join is shuffled, and salted unless `skewed` is false.
-        """
-        if self.size_in_bytes <= _broadcast_threshold(rows.sparkSession):
-            joined = rows.join(F.broadcast(self.table), key, how)
-        elif skewed:
-            joined = salted_join(rows, self.table.hint("merge"), key, how)
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_in_bytes <= _broadcast_threshold(self.table.sparkSession)
+
+    def hinted(self) -> DataFrame:
+        """The table, marked for a broadcast within the session's threshold, else for a shuffle."""
+        return self.table.hint("broadcast" if self.fits_broadcast else "merge")
+
+    def join_to(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join `rows` (inner, left, left_semi or left_anti) to the table: broadcast or salted."""
+        if self.fits_broadcast:
+            joined = rows.join(self.hinted(), key, how)
         else:
-            joined = rows.join(self.table.hint("merge"), key, how)
+            joined = salted_join(rows, self.hinted(), key, how)
         return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
 
 

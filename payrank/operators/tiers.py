@@ -61,12 +61,12 @@ class Tiers:
 
     def label(self, labels: Labels, column: str | None = None) -> Column:
         """Label of the value's tier. With fewer tiers than labels, the first ones are used."""
-        return F.element_at(F.lit(list(labels)), self.rank(column))
+        return F.try_element_at(F.lit(list(labels)), self.rank(column))
 
     def mean(self) -> Column:
         """Mean of the value's tier."""
         means = ", ".join(sql_double(interval.mean) for interval in self.intervals)
-        return F.element_at(F.expr(f"CAST(array({means}) AS array<double>)"), self.rank())
+        return F.try_element_at(F.expr(f"CAST(array({means}) AS array<double>)"), self.rank())
 
 
 def fit_tiers(
@@ -260,7 +260,7 @@ def tier_movements(
         "indicator",
         "value_before",
         "value_now",
-        F.element_at(names, F.col("rank_before")).alias("tier_before"),
-        F.element_at(names, F.col("rank_now")).alias("tier_now"),
+        F.try_element_at(names, F.col("rank_before")).alias("tier_before"),
+        F.try_element_at(names, F.col("rank_now")).alias("tier_now"),
         F.expr(movement),
     )

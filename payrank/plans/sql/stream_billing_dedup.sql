@@ -1,0 +1 @@
+SELECT DISTINCT * FROM billing_transactions

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 100 compiled stages is too few for jobs that come back to the same steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

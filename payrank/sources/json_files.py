@@ -41,6 +41,9 @@ def write_json_arrays(rows: DataFrame, path: str) -> None:
     objects = export_form(rows).select(F.to_json(F.struct("*"), _FORMAT).alias("line"))
     lines = objects.mapInArrow(_enclose_in_array, "line string")
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    if rows.sparkSession.read.text(path).isEmpty():
+        # Spark runs no task for a table that it knows to be empty.
+        rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(path)
 
 
 def _enclose_in_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

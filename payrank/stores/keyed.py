@@ -99,9 +99,9 @@ class KeyedTable:
         return self._overlay(self.snapshots.read(snapshot), pending)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows for the non-null keys in `keys`, which holds each key once."""
-        wanted = Lookup.of(keys.select(self.key))
-        return wanted.join_to(self.read(), self.key, "left_semi", skewed=False)
+        """The current rows for the keys in `keys`, which holds each key once."""
+        wanted = Lookup.of(keys.selectExpr(f"{self.key} AS wanted")).hinted()
+        return self.read().join(wanted, F.expr(f"{self.key} <=> wanted"), "left_semi")
 
     def _current_steps(self) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.steps()[-1:]

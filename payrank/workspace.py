@@ -21,8 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that all executors reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _single_machine_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
