@@ -6,6 +6,7 @@ Unlike `rand()`, they do not change with row order, partitioning or a retried ta
 from collections.abc import Mapping
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,14 @@ def weighted_choice(draw: Column, weights: Mapping[str, float]) -> Column:
     ends = accumulate(weights.values())
     earlier = [F.when(position < end, label) for label, end in zip(labels, ends)]
     return F.coalesce(*earlier, F.lit(last))
+
+
+def uniform_series(tickets: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each ticket (row) and step (column), an independent number strictly between 0 and 1.
+
+    This is the SplitMix64 generator (Steele et al., 2014), for tasks that need many draws a row.
+    """
+    state = tickets.astype(np.uint64)[:, None] + (steps.astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+    return (((state ^ (state >> 31)) >> 12) + 0.5) / 2.0**52

@@ -23,7 +23,7 @@ from payrank.operators.indicators import POINT_COLUMNS
 from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.spatial.components import connected_components, follow, unite
-from payrank.operators.spatial.neighbours import NEIGHBOUR, nearest_rows
+from payrank.operators.spatial.neighbours import NEIGHBOUR, nearest_per_region
 from payrank.operators.spatial.regions import (
     REGION,
     plan_regions,
@@ -31,7 +31,7 @@ from payrank.operators.spatial.regions import (
     visit_schema,
     with_visits,
 )
-from payrank.operators.spatial.sites import Sites
+from payrank.operators.spatial.sites import merge_into_sites
 from payrank.operators.spatial.tiles import SLACK, blocks_within_reach
 from payrank.workspace import materialize, materialize_with
 
@@ -54,7 +54,7 @@ def segment_by_density(
     """
     if radius < SMALLEST_RADIUS:
         raise ValueError(f"the radius must be at least {SMALLEST_RADIUS}")
-    sites, neighbours = _find_cores(Sites.of(customers), radius, min_neighbours)
+    sites, neighbours = _find_cores(customers, radius, min_neighbours)
     cores = _connect(sites.where("is_core").select(DOCUMENT, FEATURES, "cell"), radius)
 
     reached = neighbours.join(sites.where("NOT is_core"), DOCUMENT).join(
@@ -76,13 +76,16 @@ def _cell_number(radius: float) -> Column:
     return F.expr(" + ".join(places))
 
 
-def _find_cores(sites: Sites, radius: float, min_neighbours: int) -> tuple[DataFrame, DataFrame]:
+def _find_cores(
+    customers: DataFrame, radius: float, min_neighbours: int
+) -> tuple[DataFrame, DataFrame]:
     """The sites with `cell` and `is_core`, and a list that has all neighbours of the non-cores."""
-    celled = sites.rows.select(DOCUMENT, FEATURES, "weight", _cell_number(radius).alias("cell"))
+    sites, size = merge_into_sites(customers)
+    celled = sites.select(DOCUMENT, FEATURES, "weight", _cell_number(radius).alias("cell"))
     fill = celled.groupBy("cell").agg((F.sum("weight") >= min_neighbours).alias("in_full_cell"))
     marked = materialize(join_lookup(celled, fill, "cell"))
-    enough = max(min_neighbours - 1, 1)
-    neighbours = materialize(nearest_rows(marked, sites.count, enough, radius, ~F.col("in_full_cell")))
+    enough, unsure = max(min_neighbours - 1, 1), ~F.col("in_full_cell")
+    neighbours = materialize(nearest_per_region(marked, size, enough, radius, unsure))
     around = (
         neighbours.join(marked.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", "weight"), NEIGHBOUR)
         .groupBy(DOCUMENT)

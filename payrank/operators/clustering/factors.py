@@ -50,7 +50,8 @@ class PrincipalComponents(NamedTuple):
         means = [f"avg({FEATURES}[{axis}])" for axis in range(size)]
         pairs = np.triu_indices(size)
         covariances = [f"covar_samp({FEATURES}[{i}], {FEATURES}[{j}])" for i, j in zip(*pairs)]
-        moments = np.array([value or 0.0 for value in customers.selectExpr(*means, *covariances).first()])
+        measured = customers.selectExpr(*means, *covariances).first()
+        moments = np.array([value or 0.0 for value in measured])
         covariance = np.zeros((size, size))
         covariance[pairs] = moments[size:]
         variances, loadings = _falling_eigenpairs(covariance)
@@ -65,7 +66,8 @@ class PrincipalComponents(NamedTuple):
             for at, loadings in enumerate(self.loadings)
             for feature, loading in zip(POINT_COLUMNS, loadings)
         ]
-        ddl = "component int, feature string, loading double, variance double, variance_share double"
+        ddl = """component int, feature string, loading double,
+            variance double, variance_share double"""
         return literal_table(spark, rows, ddl)
 
     def coordinates(self) -> list[Column]:
@@ -98,7 +100,9 @@ class Correspondence(NamedTuple):
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per category and dimension, with the category's principal coordinate."""
-        categories = [(name, value) for name, values in self.vocabulary.values.items() for value in values]
+        categories = [
+            (name, value) for name, values in self.vocabulary.values.items() for value in values
+        ]
         rows = [
             (*category, dimension, int(count), position, inertia)
             for dimension, (inertia, positions) in enumerate(zip(self.inertias, self.positions), 1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
+from payrank.functions.sums import from_pieces, grouped_sums, in_pieces
 from payrank.functions.vectors import squared_distance_between
 from payrank.operators.clustering.labelling import (
     capped_sizes,
@@ -19,7 +20,7 @@ from payrank.operators.features import FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
 from payrank.operators.profiles import Profile
 from payrank.operators.small_tables import literal_table
-from payrank.operators.spatial.sites import Batch, Sites, from_pieces, grouped_sums, in_pieces
+from payrank.operators.spatial.sites import Batch, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
 
 # No customer ends up nearer to another cluster's mean than to its own by more than this.

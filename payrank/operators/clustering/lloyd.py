@@ -11,14 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 from payrank.functions.geometry import squared_distances
-from payrank.operators.spatial.sites import (
-    Batch,
-    Entries,
-    Sites,
-    from_pieces,
-    grouped_sums,
-    in_pieces,
-)
+from payrank.functions.sums import from_pieces, grouped_sums, in_pieces
+from payrank.operators.spatial.sites import Batch, Entries, Sites
 
 # Lloyd's algorithm always settles; needing more passes than this points to a fault.
 MAX_PASSES = 1_000
@@ -69,7 +63,9 @@ class Fit(NamedTuple):
     centres: np.ndarray
 
 
-def _tally(model: Centres, points: np.ndarray, weights: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+def _tally(
+    model: Centres, points: np.ndarray, weights: np.ndarray, pieces: np.ndarray
+) -> np.ndarray:
     """Per cluster: its weight, the weight of each category value, and its numbers in pieces."""
     labels, size = model.assign(points), len(model.positions)
     frequencies = [
@@ -153,7 +149,7 @@ def condense(sites: Sites, space: Space, seed: int) -> tuple[np.ndarray, np.ndar
     def enter(batch: Batch) -> Entries:
         return [((0,), np.arange(len(batch.points)), batch.weights)]
 
-    drawn = Centres(space, sites.best(enter, TRIAL_POINTS, "trial points", seed)[(0,)].points)
+    drawn = Centres(space, sites.best(enter, TRIAL_POINTS, f"trial points/{seed}")[(0,)].points)
     (tally,) = _tally_sites(sites, [drawn])
     return _moved(drawn, tally).positions, tally[:, 0]
 

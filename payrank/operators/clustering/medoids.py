@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
 from payrank.functions.geometry import groups_of, squared_distances
+from payrank.functions.sums import from_pieces, in_pieces
 from payrank.functions.vectors import squared_distance_between
 from payrank.operators.clustering.labelling import feasible_sizes, one_row_per_size
 from payrank.operators.features import FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
 from payrank.operators.small_tables import literal_table
-from payrank.operators.spatial.sites import Batch, Entries, Sites, from_pieces, in_pieces
+from payrank.operators.spatial.sites import Batch, Entries, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
 
 MEDIAN_ITERATIONS = 20

@@ -46,7 +46,7 @@ def read_definitions(specs: DataFrame) -> list[CustomIndicator]:
     """The indicators of a settings table."""
     rows = bounded_rows(specs, "indicator definitions")
     # Ordered by what they compute, so that renaming one cannot reorder a sum of points.
-    rows.sort(key=lambda row: repr((row.nm_medida, row.nm_status, row.num_dias, row.fl_maior_melhor)))
+    rows.sort(key=lambda row: repr(row.asDict() | {"nm_indicador": None}))
     return [
         CustomIndicator(
             name=f"custom_{number}",

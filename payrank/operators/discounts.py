@@ -81,12 +81,13 @@ def offer_costs(offers: DataFrame) -> DataFrame:
 
 def largest_debtors(offers: DataFrame, persons: DataFrame, per_segment: int) -> DataFrame:
     """The largest debtors of each segment, with one set of contact details and their offer."""
-    debtors = offers.where("debt > 0").select("nm_segmento", DOCUMENT, "debt", "rate", "offer_amount")
+    terms = ["debt", "rate", "offer_amount"]
+    debtors = offers.where("debt > 0").select("nm_segmento", DOCUMENT, *terms)
     by_debt = [F.desc("debt"), DOCUMENT]
     listed = materialize(first_per_group(debtors, ["nm_segmento"], by_debt, per_segment))
     contacts = one_contact_per_document(
         join_lookup(persons, listed.select(DOCUMENT), DOCUMENT, "left_semi")
     )
     return listed.join(contacts, DOCUMENT).select(
-        "nm_segmento", "position", DOCUMENT, *CONTACT_COLUMNS, "debt", "rate", "offer_amount"
+        "nm_segmento", "position", DOCUMENT, *CONTACT_COLUMNS, *terms
     )

@@ -47,7 +47,8 @@ def with_demographics(customers: DataFrame, raw_persons: DataFrame, run_date: da
             F.expr("min(upper(nm_uf)) AS state"),
         )
     )
-    bands = " ".join(f"WHEN age >= {age} THEN '{band}'" for age, band in reversed(AGE_BANDS.items()))
+    oldest_first = reversed(AGE_BANDS.items())
+    bands = " ".join(f"WHEN age >= {age} THEN '{band}'" for age, band in oldest_first)
     return customers.join(known, DOCUMENT, "left").select(
         *customers.columns,
         or_missing("gender").alias("nm_genero"),

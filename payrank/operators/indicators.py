@@ -96,7 +96,8 @@ def add_tallies(
     tallies: DataFrame, keys: Sequence[str] = (DOCUMENT,), also: Sequence[Column] = ()
 ) -> DataFrame:
     """Add up the tallies that share a key."""
-    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in TALLIES), *also)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in TALLIES]
+    return tallies.groupBy(*keys).agg(*sums, *also)
 
 
 def negate_tallies(tallies: DataFrame) -> DataFrame:

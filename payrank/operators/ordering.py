@@ -16,13 +16,11 @@ Order = Sequence[Column | str]
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number the rows from 1, without gaps, in the given order."""
-    # Rows that tie are told apart by where they came from, so a huge tie spans many ranges.
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-    )
+    """Number the rows from 1, without gaps, in the given order.
+
+    Rows that tie stay in one partition, so the order should end in a column that tells them apart.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(
         ranged.select(
             *rows.columns,
@@ -36,7 +34,8 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 def with_total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the sum of `weight` over all earlier rows. The order must have no ties."""
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_earlier") + F.sum(weight).over(so_far) - F.col(weight)
     summed = _with_total_of_earlier_ranges(ranged, F.sum(weight))
@@ -62,10 +61,12 @@ def with_rank_descending(rows: DataFrame, value: Column, name: str) -> DataFrame
     return join_lookup(rows, ranks, "_value").drop("_value")
 
 
-def median_per_group(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of each group's non-null values, however large the group."""
-    known = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    placed = with_position(known, [*keys, value], "_position")
+def median_per_group(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, row_id: str
+) -> DataFrame:
+    """The exact median of each group's non-null values, however large a group or a tie."""
+    order = [*keys, value, row_id]
+    placed = with_position(rows.where(F.col(value).isNotNull()).select(order), order, "_position")
     ends = placed.groupBy(*keys).agg(F.expr("min(_position) + max(_position) AS _ends"))
     middles = ends.selectExpr("explode(array(_ends DIV 2, (_ends + 1) DIV 2)) AS _position")
     central = placed.join(middles, "_position", "left_semi")

@@ -19,15 +19,16 @@ PERSON_DDL = f"""
 CONTACT_COLUMNS = ["nm_nome", "nm_email", "nm_telefone"]
 
 
-def gender() -> Column:
+def _gender() -> Column:
     """Masculino for exactly `male`, null for null, and Feminino for anything else."""
-    return F.expr("CASE WHEN gender = 'male' THEN 'Masculino' WHEN gender <> 'male' THEN 'Feminino' END")
+    is_male = F.col("gender") == "male"
+    return F.when(is_male, "Masculino").when(~is_male, "Feminino")
 
 
 def _demographics(run_date: date) -> list[Column]:
     birth_date = leading_date("birthday")
     return [
-        gender().alias("nm_genero"),
+        _gender().alias("nm_genero"),
         birth_date.alias("dt_nascimento"),
         age_in_years(birth_date, run_date).alias("num_idade"),
     ]
@@ -96,6 +97,6 @@ def count_rows_per_document(**tables: DataFrame) -> DataFrame:
         rows.selectExpr(DOCUMENT, f"{number} AS source")
         for number, rows in enumerate(tables.values())
     ]
-    counts = [F.expr(f"count_if(source = {number}) AS {name}") for number, name in enumerate(tables)]
+    counts = [F.expr(f"count_if(source = {at}) AS {name}") for at, name in enumerate(tables)]
     documents = reduce(DataFrame.union, tagged).where(F.col(DOCUMENT).isNotNull())
     return documents.groupBy(DOCUMENT).agg(*counts)

@@ -24,14 +24,15 @@ QUANTILE_ACCURACY = 2_000
 def demographic_profile(described: DataFrame) -> DataFrame:
     """Customers, mean and exact median score, and amounts by gender, age band and state."""
     groups = ["nm_genero", "age_band", "nm_uf"]
-    customers = materialize(described.select(*groups, SCORE, "num_valor_pago", "num_valor_nao_pago"))
+    figures = [SCORE, "num_valor_pago", "num_valor_nao_pago"]
+    customers = materialize(described.select(DOCUMENT, *groups, *figures))
     totals = customers.groupBy(*groups).agg(
         F.count("*").alias("customers"),
         F.avg(SCORE).alias("mean_score"),
         (F.sum(cents("num_valor_pago")) / 100).alias("paid_amount"),
         (F.sum(cents("num_valor_nao_pago")) / 100).alias("unpaid_amount"),
     )
-    medians = median_per_group(customers, groups, SCORE, "median_score")
+    medians = median_per_group(customers, groups, SCORE, "median_score", row_id=DOCUMENT)
     return totals.join(medians, groups, "left").select(
         *groups, "customers", "mean_score", "median_score", "paid_amount", "unpaid_amount"
     )

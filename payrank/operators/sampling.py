@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.functions.draws import ticket
 from payrank.operators.ordering import first_per_group, with_position
-from payrank.workspace import materialize
+from payrank.workspace import materialize, spread
 
 # Tickets are counted by their leading bits to find where the sample ends.
 TICKET_BUCKET_BITS = 12
@@ -38,10 +38,8 @@ def sample_exact(rows: DataFrame, share: float, seed: int) -> DataFrame:
             break
         wanted -= count
 
-    undecided = ticketed.where(bucket == last_bucket)
-    lucky = with_position(undecided, ["_ticket", *rows.columns], "_place").where(
-        F.col("_place") <= wanted
-    )
+    queue = with_position(ticketed.where(bucket == last_bucket), ["_ticket", *rows.columns], "_at")
+    lucky = queue.where(F.col("_at") <= wanted)
     certain = ticketed.where(bucket < last_bucket)
     return certain.select(rows.columns).unionByName(lucky.select(rows.columns))
 
@@ -50,17 +48,15 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `_copy`, which counts from 1 among identical rows."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     runs = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_RUN}))"))
-    long_runs = runs.where(f"_copies > {COPIES_PER_RUN}").repartition(
-        rows.sparkSession.sparkContext.defaultParallelism, "_first"
-    )
-    spread = runs.where(f"_copies <= {COPIES_PER_RUN}").unionByName(long_runs)
+    long_runs = spread(runs.where(f"_copies > {COPIES_PER_RUN}"), "_first", "_copies")
+    dealt = runs.where(f"_copies <= {COPIES_PER_RUN}").unionByName(long_runs)
     copy = f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _copies))) AS _copy"
-    return spread.select(*rows.columns, F.expr(copy))
+    return dealt.select(*rows.columns, F.expr(copy))
 
 
 def sample_bills_per_customer(bills: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to `size` different bills of each document, numbered by date, with its `bill_count`."""
-    distinct = materialize(bills.where(F.col(DOCUMENT).isNotNull()).distinct())
+    distinct = bills.where(F.col(DOCUMENT).isNotNull()).distinct()
     lottery = [ticket(seed, "bill", "id_transacao"), "id_transacao"]
     drawn = first_per_group(distinct, [DOCUMENT], lottery, size)
     counts = distinct.groupBy(DOCUMENT).agg(F.count("*").alias("bill_count"))

@@ -19,7 +19,7 @@ from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.regions import Regions, plan_regions, visit_schema, with_visits
-from payrank.operators.spatial.tiles import SLACK, TILE_POINTS, blocks_within_reach, tiles
+from payrank.operators.spatial.tiles import SLACK, blocks_within_reach, tiles
 from payrank.workspace import materialize, materialize_with
 
 NEIGHBOUR = "neighbour_document"
@@ -27,21 +27,24 @@ NEIGHBOUR = "neighbour_document"
 # Distances that agree to nine decimals tie, and the lesser document comes first.
 DISTANCE_STEPS = 1e9
 
+# A row's reach is the distance to its last neighbour among about this many rows around it.
+REACH_TILE_POINTS = 256
+
 _PAIRS = f"{DOCUMENT} string, {NEIGHBOUR} string, distance double"
 
 
-def nearest_rows(
+def nearest_per_region(
     rows: DataFrame, size: int, count: int, radius: float = np.inf, seeks: Column | None = None
 ) -> DataFrame:
-    """Each row's `count` nearest other rows within `radius`, with `distance` and `position`.
+    """Pairs with their `distance`, among which are each row's `count` nearest within `radius`.
 
     `rows` has `size` materialized rows, of which only a bounded number share a vector. Where
     `seeks` is false a row can be a neighbour but gets none.
     """
-    if not 0 < count < TILE_POINTS // 2:
-        raise ValueError(f"between 1 and {TILE_POINTS // 2 - 1} neighbours can be found")
+    if count < 1:
+        raise ValueError("at least one neighbour must be asked for")
     if not size:
-        return literal_table(rows.sparkSession, [], f"{_PAIRS}, position int")
+        return literal_table(rows.sparkSession, [], _PAIRS)
     regions = plan_regions(rows, size)
     seeking = F.lit(True) if seeks is None else seeks
     located = regions.assign(rows.select(DOCUMENT, FEATURES, seeking.alias("seeks")))
@@ -50,9 +53,7 @@ def nearest_rows(
         lambda residents: _send_within_reach(residents, regions, count, radius),
         visit_schema(located, "reach"),
     )
-    found = regions.apply(travelled, lambda present: _search(present, count, radius), _PAIRS)
-    order = [F.rint(F.col("distance") * DISTANCE_STEPS), NEIGHBOUR]
-    return first_per_group(found, [DOCUMENT], order, count)
+    return regions.apply(travelled, lambda present: _search(present, count, radius), _PAIRS)
 
 
 def _send_within_reach(
@@ -60,7 +61,7 @@ def _send_within_reach(
 ) -> pa.Table:
     points = to_matrix(residents[FEATURES])
     reach = np.full(len(points), float(radius))
-    for tile in tiles(points):
+    for tile in tiles(points, REACH_TILE_POINTS + 2 * count):
         if len(tile) > count:
             squares = np.partition(squared_distances(points[tile], points[tile]), count, axis=1)
             reach[tile] = np.minimum(np.sqrt(squares[:, count]), radius)
@@ -80,23 +81,25 @@ def _search(present: pa.Table, count: int, radius: float) -> pa.Table:
     points, reach = to_matrix(present[FEATURES]), present["reach"].to_numpy()
     (seekers,), (residents,) = np.nonzero(reach >= 0), np.nonzero(present["at_home"].to_numpy())
 
-    found = [(seekers[:0], residents[:0], reach[:0])]
+    # One sortable number per pair: the rounded distance, then the place of the document.
+    nobody = np.iinfo(np.int64).max
+    best = np.full((len(points), count), nobody)
     for rows, columns, distances in blocks_within_reach(
         points[seekers], reach[seekers], points[residents]
     ):
         rows, columns = seekers[rows], residents[columns]
-        # One sortable number per pair: the rounded distance, then the place of the document.
         order = np.rint(distances * DISTANCE_STEPS).astype(np.int64) * len(points) + columns
-        wanted = distances <= np.minimum(reach[rows, None] + SLACK, radius)
-        if len(columns) > count:
-            wanted &= order <= np.partition(order, count, axis=1)[:, count, None]
-        row, column = np.nonzero(wanted & (rows[:, None] != columns))
-        found.append((rows[row], columns[column], distances[row, column]))
-
-    seeker, neighbour, distance = map(np.concatenate, zip(*found))
-    documents = present[DOCUMENT]
+        too_far = distances > np.minimum(reach[rows, None] + SLACK, radius)
+        order = np.where(too_far | (rows[:, None] == columns), nobody, order)
+        best[rows] = np.partition(np.hstack([best[rows], order]), count - 1, axis=1)[:, :count]
+
+    seeker, neighbour = np.nonzero(best < nobody)[0], best[best < nobody] % len(points)
     return pa.table(
-        {DOCUMENT: documents.take(seeker), NEIGHBOUR: documents.take(neighbour), "distance": distance}
+        {
+            DOCUMENT: present[DOCUMENT].take(seeker),
+            NEIGHBOUR: present[DOCUMENT].take(neighbour),
+            "distance": np.sqrt(np.square(points[seeker] - points[neighbour]).sum(axis=1)),
+        }
     )
 
 
@@ -118,7 +121,8 @@ def stand_ins(customers: DataFrame, keys: Sequence[str], count: int) -> tuple[Da
 def nearest_customers(customers: DataFrame, count: int) -> DataFrame:
     """Every customer's `count` nearest other customers, those with an equal vector included."""
     searched, size = stand_ins(customers, [FEATURES], count)
-    lists = materialize(nearest_rows(searched, size, count))
+    pairs = nearest_per_region(searched, size, count)
+    lists = materialize(first_per_group(pairs, [DOCUMENT], ["distance", NEIGHBOUR], count))
 
     crowds = searched.where("weight > 1").selectExpr(FEATURES, f"{DOCUMENT} AS stand_in")
     shared_lists = crowds.join(lists.withColumnRenamed(DOCUMENT, "stand_in"), "stand_in")

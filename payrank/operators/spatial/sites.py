@@ -1,10 +1,11 @@
 """Customers as weighted points, and the two kinds of pass that models make over them.
 
 Customers with an equal description form one *site*, so a vector shared by a third of the
-portfolio is one row. A pass reduces every task's sites to a few numbers or a few best sites.
-Only those reach the application, and their size depends on the model, not on the data.
+portfolio is one row. A pass reduces every task's sites to a few sums or a few best sites. Only
+those are collected, and their size depends on the model, not on the data.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.conventions import DEFAULT_SEED, DOCUMENT
-from payrank.functions.draws import ticket, uniform
-from payrank.functions.geometry import groups_of, to_matrix
+from payrank.conventions import DOCUMENT
+from payrank.functions.draws import uniform_series
+from payrank.functions.geometry import groups_of, to_lists, to_matrix
 from payrank.operators.features import FEATURES
 from payrank.operators.ordering import first_per_group
 from payrank.workspace import materialize, materialize_with
@@ -24,19 +25,19 @@ from payrank.workspace import materialize, materialize_with
 # A customer's cluster, from 0, in each of several segmentations.
 LABELS = "labels"
 
-# Sites are spread over all cores, but a task is not worth starting for fewer than this.
+# Sites are spread over all cores, within these numbers per task.
 MIN_SITES_PER_TASK = 2_000
+MAX_SITES_PER_TASK = 1_000_000
 
-# Partial results of up to this many tasks are combined directly; of more, by a shuffle first.
+# Partial sums of up to this many tasks are collected directly; of more, added up by Spark first.
 MAX_DIRECT_PARTIALS = 32
 
-# Numbers are summed in pieces of this many binary places, which add up without rounding.
-_PIECE = 2.0**22
-_PIECES = 3
-
 # The position of a segmentation among the labels, and a label in it.
 Cluster = tuple[int, int]
 
+# For each contest: its name, the positions of its entrants in a batch, and their merits.
+Entries = Iterable[tuple[tuple[int, ...], np.ndarray, np.ndarray]]
+
 Finding = TypeVar("Finding")
 
 
@@ -45,6 +46,20 @@ def of_segmentation(findings: Mapping[Cluster, Finding], segmentation: int) -> d
     return {label: findings[at, label] for at, label in sorted(findings) if at == segmentation}
 
 
+def merge_into_sites(customers: DataFrame) -> tuple[DataFrame, int]:
+    """Each vector and labels once, with a `weight` and its least document; and their number.
+
+    Customers without labels all get the same one.
+    """
+    if LABELS not in customers.columns:
+        customers = customers.withColumn(LABELS, F.expr("array(0)"))
+    merged = customers.groupBy(FEATURES, LABELS).agg(
+        F.expr("count(*) AS weight"), F.expr(f"min({DOCUMENT}) AS {DOCUMENT}")
+    )
+    rows, measured = materialize_with(merged, count=F.count("*"))
+    return rows, measured["count"]
+
+
 class Batch(NamedTuple):
     """Some sites as numpy arrays, one row each."""
 
@@ -58,7 +73,7 @@ class Batch(NamedTuple):
         return cls(to_matrix(rows[FEATURES]), weights, to_matrix(rows[LABELS]))
 
     def clusters(self) -> Iterator[tuple[Cluster, np.ndarray]]:
-        """Each (segmentation, label) that occurs, with the positions of its members."""
+        """Each cluster that occurs, with the positions of its members."""
         for segmentation, labels in enumerate(self.labels.T):
             for label, members in groups_of(labels):
                 yield (segmentation, label), members
@@ -71,61 +86,32 @@ class Chosen(NamedTuple):
     points: np.ndarray
 
 
-# A contest's name, the positions of its entrants in the batch, and their merits.
-Entries = Iterable[tuple[tuple[int, ...], np.ndarray, np.ndarray]]
-
-
-def grouped_sums(
-    values: np.ndarray, weights: np.ndarray, groups: np.ndarray, size: int
-) -> np.ndarray:
-    """Weighted sums of the columns of `values` for the groups 0 to `size` - 1."""
-    return np.column_stack([np.bincount(groups, column * weights, size) for column in values.T])
-
-
-def in_pieces(values: np.ndarray) -> np.ndarray:
-    """Columns of numbers near 1, each cut into pieces whose sums do not depend on their order."""
-    pieces = []
-    for step in range(1, _PIECES + 1):
-        pieces.append(np.rint(values * _PIECE**step) / _PIECE**step)
-        values = values - pieces[-1]
-    return np.hstack(pieces)
-
-
-def from_pieces(sums: np.ndarray) -> np.ndarray:
-    """The sums of the original columns, from the sums of their pieces."""
-    return sum(reversed(np.split(sums, _PIECES, axis=-1)))
-
-
 @dataclass(frozen=True)
 class Sites:
-    """Checkpointed rows of vector, labels, `weight` in customers, and the least of their documents."""
+    """The `count` sites, checkpointed as `rows` and as Arrow `blocks` in `tasks` partitions.
+
+    Passes read the blocks, so that Spark does not convert every row again in each iteration.
+    """
 
     rows: DataFrame
     count: int
+    blocks: DataFrame
     tasks: int
 
     @classmethod
     def of(cls, customers: DataFrame) -> "Sites":
-        """Merge customers that agree in vector and labels. Without labels all form one cluster."""
-        if LABELS not in customers.columns:
-            customers = customers.withColumn(LABELS, F.expr("array(0)"))
-        merged = customers.groupBy(FEATURES, LABELS).agg(
-            F.expr("count(*) AS weight"), F.expr(f"min({DOCUMENT}) AS {DOCUMENT}")
-        )
-        rows, measured = materialize_with(merged, count=F.count("*"))
-        tasks = rows.rdd.getNumPartitions()
+        rows, count = merge_into_sites(customers)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(cores, measured["count"] // MIN_SITES_PER_TASK)
-        if 2 * tasks <= wanted and tasks:
-            rows, tasks = materialize(rows.repartition(wanted, DOCUMENT)), wanted
-        return cls(rows, measured["count"], tasks)
+        tasks = max(min(cores, count // MIN_SITES_PER_TASK), count // MAX_SITES_PER_TASK, 1)
+        dealt = rows.withColumn("ticket", F.xxhash64(DOCUMENT)).repartition(tasks, DOCUMENT)
+        return cls(rows, count, materialize(dealt.mapInArrow(_pack, "block binary")), tasks)
 
     def total(self, measure: Callable[[Batch], list[np.ndarray]]) -> list[np.ndarray]:
         """Sum, over all sites, the matrices of fixed shapes that `measure` gives for a batch."""
 
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def per_task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = []
-            for rows in filter(len, batches):
+            for rows in _unpack(blocks):
                 parts = measure(Batch.of(rows))
                 sums = [so_far + part for so_far, part in zip(sums, parts)] if sums else parts
             for number, matrix in enumerate(sums):
@@ -133,9 +119,7 @@ class Sites:
                 cells = {"row": row, "column": column, "value": matrix.ravel().astype(float)}
                 yield pa.record_batch({"matrix": np.full_like(row, number), **cells})
 
-        partial = self.rows.drop(DOCUMENT).mapInArrow(
-            per_task, "matrix int, row int, column int, value double"
-        )
+        partial = self.blocks.mapInArrow(per_task, "matrix int, row int, column int, value double")
         if self.tasks > MAX_DIRECT_PARTIALS:
             partial = partial.groupBy("matrix", "row", "column").sum("value")
         matrix, row, column, value = (cells.to_numpy() for cells in partial.toArrow().columns)
@@ -146,37 +130,20 @@ class Sites:
         return totals
 
     def best(
-        self,
-        enter: Callable[[Batch], Entries],
-        keep: int,
-        lottery: str | None = None,
-        seed: int = DEFAULT_SEED,
+        self, enter: Callable[[Batch], Entries], keep: int, lottery: str | None = None
     ) -> dict[tuple[int, ...], Chosen]:
         """The `keep` sites of greatest merit in each contest; ties go to the least document.
 
-        With the name of a `lottery`, sites are instead drawn without replacement, with chances
-        in proportion to their merit.
+        Given a `lottery`, a text that acts as the seed, sites are instead drawn without
+        replacement, with chances in proportion to their merit.
         """
 
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in filter(len, batches):
-                luck = rows["luck"].to_numpy()
-                contests, positions, merits = [], [], []
-                for contest, entrants, merit in enter(Batch.of(rows)):
-                    merit = merit * luck[entrants]
-                    bar = np.partition(merit, -keep)[-keep] if len(merit) > keep else -np.inf
-                    positions.append(entrants[merit >= bar])
-                    merits.append(merit[merit >= bar])
-                    contests += [contest] * len(merits[-1])
-                if contests:
-                    finalists = rows.select([DOCUMENT, FEATURES]).take(np.concatenate(positions))
-                    named = finalists.append_column("contest", pa.array(contests))
-                    yield named.append_column("merit", pa.array(np.concatenate(merits)))
+        def per_task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _unpack(blocks):
+                if entries := list(enter(Batch.of(rows))):
+                    yield _finalists(rows, entries, keep, lottery)
 
-        # Dividing merits by exponential draws and keeping the greatest is a weighted sample.
-        draw = uniform(ticket(seed, lottery, DOCUMENT), low=2.0**-53)
-        luck = -1 / F.log(draw) if lottery else F.lit(1.0)
-        finalists = self.rows.withColumn("luck", luck).mapInArrow(
+        finalists = self.blocks.mapInArrow(
             per_task,
             f"{DOCUMENT} string, {FEATURES} array<double>, contest array<bigint>, merit double",
         )
@@ -184,6 +151,39 @@ class Sites:
         return _by_contest(winners.toArrow().sort_by("position"))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in filter(len, batches):
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, rows.schema) as writer:
+            writer.write(rows)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batches:
+        for block in blocks["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def _finalists(
+    rows: pa.RecordBatch, entries: Entries, keep: int, lottery: str | None
+) -> pa.RecordBatch:
+    """Those of one batch's entrants that can still be among the best."""
+    luck = np.ones(rows.num_rows)
+    if lottery:
+        # Dividing merits by exponential draws and keeping the greatest is a weighted sample.
+        step = np.array([zlib.crc32(lottery.encode())])
+        luck = -1 / np.log(uniform_series(rows["ticket"].to_numpy(), step)[:, 0])
+    kept = []
+    for contest, entrants, merits in entries:
+        merits = merits * luck[entrants]
+        leads = merits >= (np.partition(merits, -keep)[-keep] if len(merits) > keep else -np.inf)
+        kept.append((np.tile(contest, (leads.sum(), 1)), entrants[leads], merits[leads]))
+    contests, positions, merits = map(np.concatenate, zip(*kept))
+    finalists = rows.select([DOCUMENT, FEATURES]).take(positions)
+    return finalists.append_column("contest", to_lists(contests)).append_column("merit", merits)
+
+
 def _by_contest(winners: pa.Table) -> dict[tuple[int, ...], Chosen]:
     if not winners.num_rows:
         return {}

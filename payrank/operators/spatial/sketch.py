@@ -12,16 +12,8 @@ import numpy as np
 
 from payrank.conventions import DEFAULT_SEED
 from payrank.functions.geometry import nearest
-from payrank.operators.spatial.sites import (
-    Batch,
-    Chosen,
-    Cluster,
-    Entries,
-    Sites,
-    from_pieces,
-    grouped_sums,
-    in_pieces,
-)
+from payrank.functions.sums import from_pieces, grouped_sums, in_pieces
+from payrank.operators.spatial.sites import Batch, Chosen, Cluster, Entries, Sites
 
 # Anchors drawn in each pass for the sketch of a whole portfolio.
 PORTFOLIO_DRAWS = (256, 768)
@@ -66,8 +58,8 @@ def draw_anchors(
                     merit = merit * np.square(offsets).sum(axis=1)
                 yield cluster, members[merit > 0], merit[merit > 0]
 
-    lottery = f"anchors after {max(map(len, placed.values()), default=0)}"
-    for cluster, new in sites.best(enter, count, lottery, seed).items():
+    lottery = f"anchors after {max(map(len, placed.values()), default=0)}/{seed}"
+    for cluster, new in sites.best(enter, count, lottery).items():
         old = anchors.get(cluster, Chosen([], new.points[:0]))
         _, unique = np.unique(new.points, axis=0, return_index=True)
         documents = old.documents + [new.documents[at] for at in unique]

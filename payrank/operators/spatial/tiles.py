@@ -4,21 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from payrank.functions.geometry import box_gap, box_span, halves, squared_distances
+from payrank.functions.geometry import box_gap, box_span, halves, row_blocks, squared_distances
 
-TILE_POINTS = 128
-TILES_PER_BLOCK = 16
+TILE_POINTS = 64
 
 # Boxes are tested with this much slack, so that rounding never rules out a real pair.
 SLACK = 2e-9
 
 
-def tiles(points: np.ndarray) -> list[np.ndarray]:
-    """Positions of the points in compact groups of at most `TILE_POINTS`."""
+def tiles(points: np.ndarray, size: int = TILE_POINTS) -> list[np.ndarray]:
+    """Positions of the points in compact groups of at most `size`, by repeated halving."""
     done, pending = [], [np.arange(len(points))] if len(points) else []
     while pending:
         members = pending.pop()
-        if len(members) <= TILE_POINTS:
+        if len(members) <= size:
             done.append(members)
         else:
             pending += [members[half] for half in halves(points[members])]
@@ -29,21 +28,21 @@ def blocks_within_reach(
     seekers: np.ndarray, reach: np.ndarray, targets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Seeker positions, target positions and their distances, covering every pair within reach."""
-    if not len(targets):
+    seeker_tiles = tiles(seekers)
+    if not seeker_tiles:
         return
-    target_tiles = tiles(targets)
-    low = np.array([targets[tile].min(axis=0) for tile in target_tiles])
-    high = np.array([targets[tile].max(axis=0) for tile in target_tiles])
-    for tile in tiles(seekers):
-        points, limits = seekers[tile], reach[tile] + SLACK
-        (near,) = np.nonzero(box_gap(points.min(0), points.max(0), low, high) <= limits.max())
-        reached = box_gap(points[:, None], points[:, None], low[near], high[near]) <= limits[:, None]
-        (needed,) = np.nonzero(reached.any(axis=0))
-        for start in range(0, len(needed), TILES_PER_BLOCK):
-            block = needed[start : start + TILES_PER_BLOCK]
-            rows = tile[reached[:, block].any(axis=1)]
-            columns = np.concatenate([target_tiles[at] for at in near[block]])
-            yield rows, columns, np.sqrt(squared_distances(seekers[rows], targets[columns]))
+    low = np.array([seekers[tile].min(axis=0) for tile in seeker_tiles])
+    high = np.array([seekers[tile].max(axis=0) for tile in seeker_tiles])
+    longest = np.array([reach[tile].max() for tile in seeker_tiles])
+    for columns in tiles(targets):
+        points = targets[columns]
+        box = points.min(axis=0), points.max(axis=0)
+        near = np.flatnonzero(box_gap(low, high, *box) <= longest + SLACK)
+        around = np.concatenate([columns[:0], *(seeker_tiles[at] for at in near)])
+        places = seekers[around]
+        rows = around[box_gap(places, places, *box) <= reach[around] + SLACK]
+        for block in row_blocks(len(rows), len(columns)):
+            yield rows[block], columns, np.sqrt(squared_distances(seekers[rows[block]], points))
 
 
 def least_distance(points: np.ndarray, others: np.ndarray, known: float) -> float:
@@ -70,7 +69,7 @@ def _best_pair(points: np.ndarray, others: np.ndarray, best: float, sign: int) -
         one, other = pending.pop()
         one = hopeful(one, other)
         other = hopeful(other, one)
-        if len(one) * len(other) > TILE_POINTS**2:
+        if len(one) * len(other) > (2 * TILE_POINTS) ** 2:
             smaller, larger = sorted((one, other), key=len)
             pending += [(smaller, larger[half]) for half in halves(larger)]
         elif len(other):

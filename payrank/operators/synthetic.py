@@ -2,13 +2,16 @@
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT, PAID, UNPAID
 from payrank.functions.dates import calendar_length, calendar_month
-from payrank.functions.draws import ticket, uniform, weighted_choice
+from payrank.functions.draws import ticket, uniform, uniform_series, weighted_choice
 from payrank.operators.ordering import with_total_before
+from payrank.workspace import spread
 
 # Ranges and shares of the stand-in values.
 BILL_AMOUNT_RANGE = (100, 600)
@@ -17,9 +20,6 @@ LIFETIME_VALUE_RANGE = (800, 8000)
 BUREAU_SCORE_RANGE = (50, 1000)
 MARKET_DEBT_SHARES = {"SIM": 0.05, "NÃO": 0.95}
 
-# A month's offset rides in the low bits of its ticket, so shuffling sorts plain numbers.
-_MONTH_MASK = 2**17 - 1
-
 
 def _documents(persons: DataFrame) -> DataFrame:
     return persons.select(DOCUMENT).where(F.col(DOCUMENT).isNotNull()).distinct()
@@ -29,6 +29,19 @@ def _amount(draw: Column, low: float, high: float) -> Column:
     return F.rint(uniform(draw, low * 100, high * 100)) / 100
 
 
+def _different_months(draw: Column, count: Column, months: int) -> Column:
+    """`count` different calendar offsets below `months`, ascending, all equally likely."""
+
+    @F.arrow_udf("array<int>")
+    def luckiest_months(tickets: pa.Array, counts: pa.Array) -> pa.Array:
+        places = uniform_series(tickets.to_numpy(), np.arange(months)).argsort(axis=1)
+        _, offsets = np.nonzero(places < counts.to_numpy()[:, None])
+        starts = np.concatenate([[0], np.cumsum(counts)])
+        return pa.ListArray.from_arrays(starts.astype(np.int32), offsets.astype(np.int32))
+
+    return luckiest_months(draw, count)
+
+
 def synthesize_bills(persons: DataFrame, run_date: date, seed: int) -> DataFrame:
     """For every document, bills in a random number of different calendar months.
 
@@ -40,13 +53,10 @@ def synthesize_bills(persons: DataFrame, run_date: date, seed: int) -> DataFrame
     counted = _documents(persons).withColumn("bills", count)
     numbered = with_total_before(counted, [DOCUMENT], "bills", "earlier_bills")
 
-    tickets = F.transform(
-        F.sequence(F.lit(0), F.lit(months - 1)),
-        lambda month: ticket(seed, "month", DOCUMENT, month).bitwiseAND(~_MONTH_MASK) + month,
+    drawn = _different_months(ticket(seed, "months", DOCUMENT), F.col("bills"), months)
+    bills = spread(numbered, DOCUMENT).select(
+        DOCUMENT, "earlier_bills", F.posexplode(drawn).alias("place", "month")
     )
-    winners = F.slice(F.sort_array(tickets), 1, F.col("bills"))
-    drawn = F.sort_array(F.transform(winners, lambda winner: winner.bitwiseAND(_MONTH_MASK)))
-    bills = numbered.select(DOCUMENT, "earlier_bills", F.posexplode(drawn).alias("place", "month"))
 
     status = weighted_choice(ticket(seed, "status", DOCUMENT, "month"), BILL_STATUS_SHARES)
     amount = _amount(ticket(seed, "amount", DOCUMENT, "month"), *BILL_AMOUNT_RANGE)

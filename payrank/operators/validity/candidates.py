@@ -87,7 +87,8 @@ def _entry_of(portfolio: _Portfolio, fits: Sequence[Fit], vector: Column) -> _En
 def _density(portfolio: _Portfolio) -> _Entry:
     """For size k: the k - 1 largest dense groups, and everybody else, noise included, as one."""
     groups = materialize(segment_by_density(portfolio.customers).drop("role"))
-    by_size = groups.groupBy("cluster_document").count().orderBy(F.desc("count"), "cluster_document")
+    counted = groups.groupBy("cluster_document").count()
+    by_size = counted.orderBy(F.desc("count"), "cluster_document")
     largest = [row.cluster_document for row in by_size.take(max(portfolio.sizes))]
     dense = [name for name in largest if name is not None]
     sizes = [size for size in portfolio.sizes if size <= len(largest)]

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
 from payrank.operators.features import FEATURES
-from payrank.operators.spatial.neighbours import NEIGHBOUR, nearest_rows, stand_ins
+from payrank.operators.ordering import first_per_group
+from payrank.operators.spatial.neighbours import (
+    DISTANCE_STEPS,
+    NEIGHBOUR,
+    nearest_per_region,
+    stand_ins,
+)
 from payrank.operators.spatial.sites import LABELS, Cluster
 
 NEIGHBOURS = 10
@@ -29,8 +35,9 @@ def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
     """
     rows, size = stand_ins(labelled, [FEATURES, LABELS], NEIGHBOURS)
     theirs = rows.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{LABELS} AS theirs")
+    order = [F.rint(F.col("distance") * DISTANCE_STEPS), NEIGHBOUR]
     foreign = (
-        nearest_rows(rows, size, NEIGHBOURS)
+        first_per_group(nearest_per_region(rows, size, NEIGHBOURS), [DOCUMENT], order, NEIGHBOURS)
         .join(theirs, NEIGHBOUR)
         .join(rows.drop(FEATURES), DOCUMENT)
         .where(f"{LABELS} <> theirs")

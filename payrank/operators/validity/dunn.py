@@ -88,7 +88,8 @@ def _extents_of_outermost(sites: Sites) -> dict[Cluster, Extent]:
     for cluster, points in outermost.items():
         rivals = [other for other in outermost if other[0] == cluster[0] and other != cluster]
         own, foreign = np.array(points), np.array([p for rival in rivals for p in outermost[rival]])
-        extents[cluster] = Extent(greatest_distance(own, own, 0), least_distance(own, foreign, np.inf))
+        separation = least_distance(own, foreign, known=np.inf)
+        extents[cluster] = Extent(greatest_distance(own, own, known=0.0), separation)
     return extents
 
 
@@ -108,7 +109,7 @@ def _measure_pieces(rows: pa.Table, known: dict[Cluster, Extent]) -> pa.Table:
             "label": label,
             "low": to_lists(low),
             "high": to_lists(high),
-            "diameter": diameter.astype(float),
+            "diameter": diameter,
             "separation": separation,
         }
     )

@@ -70,7 +70,8 @@ class Comparison:
             (measure, best.method, best.k, self.values[best][measure], chosen.method, chosen.k)
             for measure, best in self.winners().items()
         ]
-        ddl = "measure string, method string, k int, value double, chosen_method string, chosen_k int"
+        ddl = """measure string, method string, k int, value double,
+            chosen_method string, chosen_k int"""
         return self._table(rows, ddl)
 
     def league_table(self) -> DataFrame:
@@ -136,7 +137,7 @@ def rank_clusters_by_score(clustered: DataFrame) -> DataFrame:
     """
     mean_score = repeatable_sum(SCORE) / F.count("*")
     means = clustered.where("cluster IS NOT NULL").groupBy("cluster").agg(mean_score).collect()
-    best_first = [cluster for cluster, mean in sorted(means, key=lambda row: (-(row[1] or 0), row[0]))]
+    best_first = [cluster for _, cluster in sorted((-(mean or 0), at) for at, mean in means)]
     rank = F.array_position(F.lit(best_first).cast("array<int>"), F.col("cluster")).cast("int")
     gold, silver, bronze = TIER_LABELS
     segment = f"""CASE WHEN cluster = 1 THEN '{gold}' WHEN cluster = k THEN '{bronze}'

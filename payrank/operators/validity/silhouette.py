@@ -11,13 +11,15 @@ from typing import NamedTuple
 import numpy as np
 
 from payrank.functions.geometry import row_blocks
-from payrank.operators.spatial.sites import Batch, Cluster, Sites, grouped_sums, of_segmentation
+from payrank.functions.sums import grouped_sums
+from payrank.operators.spatial.sites import Batch, Cluster, Sites, of_segmentation
 from payrank.operators.spatial.sketch import Sketch, draw_anchors, fill_cells
 
 TOLERANCE = 0.0199
 
-# Anchors drawn per cluster and pass: for the first sketch, then for each refinement.
-ATTEMPTS = ((24, 72), (288,), (1_152,), (4_608,))
+# Anchors drawn per cluster and pass: for the first sketch, then for each refinement. No draw
+# exceeds the 1,000 rows up to which Spark trims a group before the shuffle.
+ATTEMPTS = ((24, 72), (288,), (1_000,), (1_000, 1_000, 1_000, 1_000))
 
 # Estimates are rounded well below their error, so that equal segmentations tie exactly.
 DECIMALS = 8

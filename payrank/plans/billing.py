@@ -15,7 +15,7 @@ from payrank.operators.synthetic import synthesize_bills, synthesize_financial_h
 from payrank.plans import inputs
 from payrank.sources.tables import BILL_CHANGES, BILLS, publish
 from payrank.stores.ledger import BillLedger, StoredSummary
-from payrank.workspace import materialize, output_folder, run_together
+from payrank.workspace import output_folder, run_together
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def billing_ledger_load(
     Writes the accepted bills to `ledger`, divided by month, and the others to `quarantine`.
     """
     folder = output_folder(spark, output_dir, "billing_ledger_load")
-    bills = materialize(validate_bills(BILLS.read(spark, data_dir)))
+    # Each filter is pushed below the shuffle, so reading twice is cheaper than a checkpoint.
+    bills = validate_bills(BILLS.read(spark, data_dir))
     is_accepted = F.col("reject_reason").isNull()
     ledger, quarantine = run_together(
         spark,
@@ -101,7 +102,9 @@ def approx_active_customers(
 def transaction_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every billing row a gapless number, as text, by document, date and bill id."""
     order = [F.asc_nulls_last(column) for column in (DOCUMENT, "dt_transacao", BILL_ID)]
-    numbered = with_position(BILLS.read(spark, data_dir), order, "position")
+    # A row's place in the files is the same on a retry, and lets ranges cut through many copies.
+    bills = BILLS.read(spark, data_dir).withColumn("place", F.monotonically_increasing_id())
+    numbered = with_position(bills, [*order, "place"], "position")
     return numbered.selectExpr("string(position) AS row_id", *BILLS.columns)
 
 

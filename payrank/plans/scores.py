@@ -84,7 +84,8 @@ def score_history(
     """
     cutoffs = cutoffs or year_ends(run_date)
     persons = inputs.registered(spark, data_dir)
-    scored = add_score_within(indicators_as_of(BILLS.read(spark, data_dir), persons, cutoffs), "as_of")
+    indicators = indicators_as_of(BILLS.read(spark, data_dir), persons, cutoffs)
+    scored = add_score_within(indicators, "as_of")
     snapshots = scored.select("as_of", DOCUMENT, *INDICATOR_COLUMNS, TOTAL, SCORE)
     path = f"{output_folder(spark, output_dir, 'score_history')}/score_history"
     return replace_partitions(snapshots, path, "as_of", cutoffs)

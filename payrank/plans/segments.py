@@ -47,7 +47,7 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_segments(
     spark: SparkSession, data_dir: str, clusters: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Map customers onto two principal components and segment them there; empty if all are equal."""
+    """Map customers onto two principal components and segment them there, unless all are equal."""
     vectors = inputs.vectors(spark, data_dir)
     components = PrincipalComponents.of(vectors)
     axes = dict(zip(["pc1", "pc2"], components.coordinates()))

@@ -26,7 +26,7 @@ from payrank.workspace import materialize, output_folder, run_together
 def _labelled_by_profile(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
     """Customers labelled with their nearest profile, and the profile id behind each label."""
     profiles = inputs.profiles(spark, data_dir)
-    assigned = assign_profiles(inputs.vectors(spark, data_dir), profiles).where("cluster IS NOT NULL")
+    assigned = assign_profiles(inputs.vectors(spark, data_dir), profiles).dropna(subset="cluster")
     labelled = assigned.selectExpr(DOCUMENT, FEATURES, f"array(cluster) AS {LABELS}")
     return labelled, [profile.id_perfil for profile in profiles]
 
@@ -75,7 +75,8 @@ def validity_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
         (ids[label], boundary_customers, float(penalty), total)
         for label, (boundary_customers, penalty) in clusters.items()
     ]
-    ddl = "id_perfil bigint, boundary_customers bigint, connectivity double, total_connectivity double"
+    ddl = """id_perfil bigint, boundary_customers bigint,
+        connectivity double, total_connectivity double"""
     return literal_table(spark, rows, ddl)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from payrank.conventions import MISSING_TEXT
 from payrank.sources.tables import PERSON_RAW, PERSON_WORKBOOKS
 from payrank.sources.xlsx import first_sheet_rows
-from payrank.workspace import materialize
+from payrank.workspace import materialize, spread
 
 _FIELDS = PERSON_RAW.columns
 
@@ -63,11 +63,9 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def open_workbooks(uploads: DataFrame) -> OpenedWorkbooks:
     """Read the first sheet of every upload. A broken file gives no person and stops nothing."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() < cores:
-        uploads = uploads.repartition(cores, "id_arquivo")
     schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
-    return OpenedWorkbooks(materialize(uploads.mapInArrow(_open_uploads, schema)))
+    records = spread(uploads, "id_arquivo").mapInArrow(_open_uploads, schema)
+    return OpenedWorkbooks(materialize(records))
 
 
 def _open_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,38 +5,41 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # The file format writes characters that XML cannot hold as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_COLUMN_LETTERS = re.compile(r"[A-Z]+")
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """Row number and non-empty cells by column number, for each row that has any."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings = _locate_parts(archive)
-        shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
+        namespace, sheet, strings = _locate_parts(archive)
+        items = _elements(archive, strings, f"{namespace}si") if strings else []
+        shared = [_text(item, namespace) for item in items]
         number = 0
-        for row in _elements(archive, sheet, "row"):
+        for row in _elements(archive, sheet, f"{namespace}row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"row number {number} is out of range")
             cells, column = {}, 0
-            for cell in row.iterfind("{*}c"):
-                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
-                if value := _value(cell, shared):
+            for cell in row.findall(f"{namespace}c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                if value := _value(cell, namespace, shared):
                     cells[column] = value
             if cells:
                 yield number, cells
 
 
-def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
-    """Paths of the first sheet in tab order and of the shared texts, if there are any."""
-    workbook = _links(archive, "")["officeDocument"]
-    links = _links(archive, workbook)
-    first_tab = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
+def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str, str | None]:
+    """The XML namespace, and the paths of the first tab's sheet and of any shared texts."""
+    path = _links(archive, "")["officeDocument"]
+    workbook, links = ElementTree.fromstring(archive.read(path)), _links(archive, path)
+    first_tab = workbook.find("{*}sheets/{*}sheet")
     (link_id,) = (value for name, value in first_tab.items() if name.endswith("}id"))
-    return links[link_id], links.get("sharedStrings")
+    return workbook.tag.removesuffix("workbook"), links[link_id], links.get("sharedStrings")
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -53,32 +56,31 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in _COLUMN_LETTERS.match(address).group():
+    for letter in address.rstrip(digits):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _text(item: Element) -> str:
+def _text(item: Element, namespace: str) -> str:
     """A plain or rich text as a whole, without its phonetic hints."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    whole = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match.group(1), 16)), whole)
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match.group(1), 16)), text)
 
 
-def _value(cell: Element, shared: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(_text(item) for item in cell.iterfind("{*}is"))
-    stored = cell.findtext("{*}v")
+def _value(cell: Element, namespace: str, shared: list[str]) -> str | None:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
     if stored and kind == "s":
         return shared[int(stored)]
     if stored and kind == "n":
         return re.sub(r"\.0*$", "", stored)
-    return stored
+    inline = cell.find(f"{namespace}is")
+    return stored if inline is None else _text(inline, namespace)

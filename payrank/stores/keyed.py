@@ -96,23 +96,30 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Null is a key like any other."""
         snapshot, pending = self._current_steps()
-        return self._overlay(self.snapshots.read(snapshot), pending)
+        rows = self.snapshots.read(snapshot)
+        if pending:
+            changes = self.changes.read(pending)
+            changed = changes.selectExpr(f"{self.key} AS changed")
+            untouched = rows.join(changed, F.expr(f"{self.key} <=> changed"), "left_anti")
+            rows = untouched.unionByName(self._surviving(changes))
+        return rows.drop("step")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows for the keys in `keys`, which holds each key once."""
+        """The current rows for the keys in `keys`, which holds each key once.
+
+        If those are few enough to broadcast, the table is scanned but not shuffled.
+        """
+        snapshot, pending = self._current_steps()
+        versions = self.snapshots.read(snapshot).selectExpr("*", "false AS removed")
+        versions = versions.unionByName(self.changes.read(pending))
         wanted = Lookup.of(keys.selectExpr(f"{self.key} AS wanted")).hinted()
-        return self.read().join(wanted, F.expr(f"{self.key} <=> wanted"), "left_semi")
+        found = versions.join(wanted, F.expr(f"{self.key} <=> wanted"), "left_semi")
+        return self._surviving(found).drop("step")
 
     def _current_steps(self) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the changes after it."""
         snapshot = self.snapshots.steps()[-1:]
-        return snapshot, [step for step in self.changes.steps() if [step] > snapshot]
-
-    def _overlay(self, snapshot: DataFrame, pending: Sequence[int]) -> DataFrame:
-        snapshot = snapshot.drop("step")
-        if not pending:
-            return snapshot
-        changes = self.changes.read(pending)
-        changed_keys = changes.select(F.col(self.key).alias("changed_key"))
-        untouched = snapshot.join(changed_keys, F.expr(f"{self.key} <=> changed_key"), "left_anti")
-        newest = latest_per_key(changes, self.key, ["step"]).where("NOT removed")
-        return untouched.unionByName(newest.drop("step", "removed"))
+        return snapshot, [step for step in self.changes.steps() if step > max(snapshot, default=-1)]
+
+    def _surviving(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, ["step"]).where("NOT removed").drop("removed")

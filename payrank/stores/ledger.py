@@ -44,7 +44,8 @@ class BillLedger:
             f"{change} AS applied",
             f"IF(fl_excluida, NULL, struct({', '.join(BILLS.columns)})) AS previous",
         )
-        newer = incoming.join(stored, BILL_ID, "left").where(f"applied IS NULL OR {change} > applied")
+        compared = incoming.join(stored, BILL_ID, "left")
+        newer = compared.where(f"applied IS NULL OR {change} > applied")
         self.table.upsert(newer.drop("applied"), self.table.last_step() + 1)
 
     def bills(self) -> DataFrame:

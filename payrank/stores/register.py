@@ -35,7 +35,8 @@ class PersonRegister:
         incoming = materialize(normalize_persons(newest, run_date, keep=UPLOAD_ORDER))
         upload = f"struct({', '.join(UPLOAD_ORDER)})"
         stored = self.table.lookup(incoming).selectExpr(DOCUMENT, f"{upload} AS upload", "action")
-        newer = incoming.join(stored, DOCUMENT, "left").where(f"upload IS NULL OR {upload} > upload")
+        compared = incoming.join(stored, DOCUMENT, "left")
+        newer = compared.where(f"upload IS NULL OR {upload} > upload")
         action = F.expr("IF(action IN ('kept', 'replaced'), 'replaced', 'inserted')")
         changes = newer.withColumn("action", action).drop("upload")
         self.table.upsert(changes, self.table.last_step() + 1)

@@ -27,7 +27,7 @@ def read_arrivals(
             write_folder(rows, path, maxRecordsPerFile=math.ceil(rows.count() / batches))
         files = spark.read.schema(table.ddl).parquet(path).inputFiles()
     reader = spark.readStream.schema(table.ddl)
-    return reader.option("maxFilesPerTrigger", max(math.ceil(len(files) / batches), 1)).parquet(path)
+    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches) or 1).parquet(path)
 
 
 def work_off(writer: DataStreamWriter, job_dir: str) -> None:

@@ -25,7 +25,7 @@ from payrank.workspace import materialize, materialize_with, output_folder
 
 SUMMARY_DDL = f"{DOCUMENT} string, {INDICATOR_DDL}"
 MONTHS_DDL = f"month_start date, {INDICATOR_DDL}, late_rows bigint"
-SCORES_DDL = ", ".join([SUMMARY_DDL, *(f"{name} double" for name in (*POINT_COLUMNS, TOTAL, SCORE))])
+SCORES_DDL = SUMMARY_DDL + "".join(f", {name} double" for name in (*POINT_COLUMNS, TOTAL, SCORE))
 
 
 def _upsert_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
@@ -51,8 +51,11 @@ def first_delivery_writer(bills: DataFrame, landed: StepFolders) -> DataStreamWr
     """
 
     def land(batch: DataFrame, step: int) -> None:
-        time = F.col("ts_registro").cast("string")
-        distinct, period = materialize_with(batch.distinct(), first=F.min(time), last=F.max(time))
+        distinct, period = materialize_with(
+            batch.distinct(),
+            first=F.expr("string(min(ts_registro))"),
+            last=F.expr("string(max(ts_registro))"),
+        )
         first, last = (F.lit(period[end]).cast("timestamp_ntz") for end in ("first", "last"))
         earlier = landed.read().where(F.col("ts_registro").between(first, last))
         landed.write(distinct.join(earlier.select(BILL_ID), BILL_ID, "left_anti"), step)

@@ -38,7 +38,7 @@ def stream_person_intake(
     run_date: date = DEFAULT_RUN_DATE,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Append the cleaned `persons` of each uploaded workbook once, and `quarantine` broken files."""
+    """Append the cleaned `persons` of each upload once, and `quarantine` broken files."""
     folder = output_folder(spark, output_dir, "stream_person_intake")
     persons = StepFolders(spark, f"{folder}/persons", INTAKE_DDL)
     quarantine = StepFolders(spark, f"{folder}/quarantine", QUARANTINE_DDL)

@@ -52,6 +52,16 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are small but costly to process over all cores.
+
+    The number of partitions is explicit, because Spark would otherwise merge them by size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark steps at once, so each fills the cores the others leave idle."""
     shared_folder(spark)

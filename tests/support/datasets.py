@@ -10,12 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from payrank.plans import sql
 from payrank.sources import tables
+from payrank.statements import statement
 from tests.support.workbooks import workbook
 
-PAID, UNPAID, UNPAID_DECOMPOSED = "PAGO", "NÃO PAGO", "NÃO PAGO"
+PAID, UNPAID, UNPAID_DECOMPOSED = "PAGO", "NÃO PAGO", "NA\u0303O PAGO"
 NAN, INFINITY = float("nan"), float("inf")
+ODD_BIRTHDAYS = [None, "2/30/1990", "1/1/2031", "1984-07-19", "01/05/1990 10:00"]
+ODD_DAYS = [None, date(1970, 1, 1), date(2009, 6, 1), date(2023, 10, 1), date(2022, 9, 30)]
 
 TABLES = {
     table.name: table
@@ -88,7 +90,7 @@ class Dataset:
         return self.database.sql(text).to_arrow_table()
 
     def expected(self, name):
-        return self.query(sql.statement(name))
+        return self.query(statement(name))
 
     def rows(self, name):
         """An input table, or the expected result of that name, as dictionaries."""
@@ -102,7 +104,7 @@ class Dataset:
         """The expected score table if exactly these documents were registered."""
         register = pa.table({"nationalid": pa.array(list(documents), pa.string())})
         self.database.register("other_register", register)
-        return self.query(sql.statement("customer_score").replace("person_raw", "other_register"))
+        return self.query(statement("customer_score").replace("person_raw", "other_register"))
 
     @cached_property
     def documents(self):
@@ -171,9 +173,9 @@ def awkward(folder):
             document,
             name=pick("Ana", None, "José", "", "Zé"),
             gender=pick(chance.choice(["male", "female"]), None, "Male", ""),
-            birthday=pick(birthday, None, "2/30/1990", "1/1/2031", "1984-07-19", "01/05/1990 10:00"),
+            birthday=pick(birthday, *ODD_BIRTHDAYS),
             state=pick(chance.choice(["AA", "AA", "BB", "CC"]), None, "aa", "zz", "", "NA"),
-            street=pick("Rua 1", None, 'Rua "2"\\\n😀 ' * 40),
+            street=pick("Rua 1", None, 'Rua "2"\\\n😀\u2028' * 40),
         )
 
     def random_bill(number, document):
@@ -184,7 +186,7 @@ def awkward(folder):
             document,
             pick(amount, None, NAN, INFINITY, -INFINITY, -250.0, 0.0, 0.125, -0.375, 0.03125),
             pick(chance.choice([PAID, PAID, UNPAID]), None, UNPAID_DECOMPOSED, "pago", " ", ""),
-            pick(day, None, date(1970, 1, 1), date(2009, 6, 1), date(2023, 10, 1), date(2022, 9, 30)),
+            pick(day, *ODD_DAYS),
             datetime(day.year, day.month, 1) + timedelta(days=pick(2, 31, 400)),
         )
 
@@ -192,16 +194,18 @@ def awkward(folder):
     owners = [each for each in varied + [None, "manual"] for _ in range(chance.randint(1, 25))]
     bills = [random_bill(*entry) for entry in enumerate(owners + ["wholesale"] * 500)]
     bills += [bill(f"0{number}", twin) for number, twin in enumerate(crowd)]
+    changed_ids = range(0, len(bills) + 200, 7)
     changes = [
         change(
             number,
-            random_bill(chance.randrange(0, len(bills) + 200, 7), pick(chance.choice(varied), None)),
+            random_bill(chance.choice(changed_ids), pick(chance.choice(varied), None)),
             minute=chance.randrange(6),
             deleted=pick(False, True),
         )
         for number in range(500)
     ]
-    changes += [change(500, bill("00", None), 1, deleted=True), change(501, bill("x", "no bills"), 1)]
+    changes.append(change(500, bill("00", None), minute=1, deleted=True))
+    changes.append(change(501, bill("x", "no bills"), minute=1))
     chance.shuffle(bills)
 
     header = [column.title() for column in tables.PERSON_RAW.columns]
@@ -217,7 +221,7 @@ def awkward(folder):
             (number, "persons.xlsx", datetime(2023, 9, 9 - number // 2), content)
             for number, content in enumerate(contents)
         ],
-        manual_customers=[(each, "Firma", None, "", None) for each in ("manual", "001", "001", None)],
+        manual_customers=[(key, "Firma", None, "", None) for key in ("manual", "001", "001", None)],
         billing_transactions=bills + bills[::30],
         billing_updates=changes + changes[::9],
         financial_health=[
@@ -225,7 +229,7 @@ def awkward(folder):
                 document,
                 pick(round(chance.uniform(800, 8000), 2), None, NAN, INFINITY),
                 pick(chance.randint(50, 1000), None, -30),
-                pick(chance.choice(["SIM", "NÃO", "NÃO"]), None, "sim", "não"),
+                pick(chance.choice(["SIM", "NÃO", "NÃO"]), None, "sim", "na\u0303o"),
             )
             for document in documents[5:] + ["wholesale"]
         ],

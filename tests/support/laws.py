@@ -7,7 +7,7 @@ import numpy as np
 from payrank.conventions import TIER_LABELS
 from payrank.operators.indicators import INDICATORS
 from tests.support import brute_force
-from tests.support.comparing import assert_same_rows, only, records
+from tests.support.comparing import assert_same_rows, grouped, only, records
 
 
 def assert_tiers(values, ranks, count, higher_is_better):
@@ -41,6 +41,20 @@ def assert_partition(descriptions, clusters, size):
     assert len(set(zip(descriptions, clusters))) == len(set(descriptions))
 
 
+def assert_nearest_lists(rows, documents, points):
+    """Everybody has ten different others, as near as the true ten, at never falling distances."""
+    apart, places = brute_force.distances(points), {each: at for at, each in enumerate(documents)}
+    lists = grouped(sorted(records(rows), key=lambda row: row["position"]), "fiscaldocument")
+    assert lists.keys() == places.keys()
+    for document, truly_nearest in zip(documents, brute_force.neighbours(points)):
+        _, positions, others, distances = zip(*(row.values() for row in lists[document]))
+        away = apart[places[document]]
+        assert positions == tuple(range(1, len(truly_nearest) + 1))
+        assert len(set(others) - {document}) == len(truly_nearest)
+        assert list(distances) == sorted(distances) == [away[places[other]] for other in others]
+        assert np.allclose(distances, away[truly_nearest], rtol=0, atol=1e-9)
+
+
 def assert_kmeans(points, clusters, size):
     """A settled k-means. Returns each point's distance to its cluster's mean."""
     assert_partition(points, clusters, size)

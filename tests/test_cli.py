@@ -19,7 +19,8 @@ def test_every_job_has_a_command_with_typed_options():
 
 
 def test_a_command_stores_its_result(spark, data, tmp_path):
-    main(["monthly_billing_calendar", data.path, f"--output-dir={tmp_path}", "--run-date=2010-12-01"])
+    options = ["--output-dir", str(tmp_path), "--run-date", "2010-12-01"]
+    main(["monthly_billing_calendar", data.path, *options])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 12
 
 

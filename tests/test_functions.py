@@ -58,7 +58,7 @@ def test_calendar_follows_the_run_date():
 
 
 def test_nfc_composes_any_accent(check):
-    cases = [("NÃO", "NÃO"), ("ệ", "ệ"), ("plain", "plain"), ("", ""), (None, None)]
+    cases = [("NA\u0303O", "NÃO"), ("e\u0302\u0323", "ệ"), ("a", "a"), ("", ""), (None, None)]
     check(text.nfc(F.col("x")), "string", cases)
 
 

@@ -71,7 +71,7 @@ def test_negotiation_offer_job(spark, data, tmp_path):
     offers = records(jobs.negotiation_offer_job(spark, data.path, str(tmp_path), sizes=[4, 5]))
 
     choice = spark.read.parquet(f"{tmp_path}/choice").first()
-    assert {(row["method"], row["k"]) for row in offers} == {(choice.chosen_method, choice.chosen_k)}
+    assert {(row["method"], row["k"]) for row in offers} == {choice[-2:]}
     assert spark.read.parquet(f"{tmp_path}/measures").count() == 12
     assert_same_rows(json_lines(tmp_path / "offers"), as_exported(offers))
     keys = ["fiscaldocument", "num_score"]
@@ -79,7 +79,8 @@ def test_negotiation_offer_job(spark, data, tmp_path):
 
     clusters = sorted(grouped(offers, "cluster").items())
     assert [number for number, _ in clusters] == list(range(1, choice.chosen_k + 1))
-    assert (np.diff([np.mean([row["num_score"] for row in rows]) for _, rows in clusters]) < 0).all()
+    mean_scores = [np.mean([row["num_score"] for row in rows]) for _, rows in clusters]
+    assert (np.diff(mean_scores) < 0).all()
 
     rules = sorted(data.rows("discount_rules"), key=lambda rule: rule["id_regra"])
     overridden = data.by_document("effective_discount")
@@ -133,11 +134,12 @@ def test_sampled_scoring_job(spark, data, tmp_path):
     drawn = persons.person_sample_exact(spark, data.path).collect()
     cleaned = datasets.build(tmp_path / "drawn", person_raw=drawn).rows("person_normalize")
     scored = data.scores_among(row.nationalid for row in drawn)
-    figures, by_document = [*INDICATOR_COLUMNS, "num_pontos_totais", "num_score"], grouped(scored, "fiscaldocument")
+    figures = [*INDICATOR_COLUMNS, "num_pontos_totais", "num_score"]
+    known = grouped(scored, "fiscaldocument")
     unscored = [dict.fromkeys(figures)]
     assert_same_rows(
         result,
-        [row | only(by_document.get(row["fiscaldocument"], unscored), figures)[0] for row in cleaned],
+        [row | only(known.get(row["fiscaldocument"], unscored), figures)[0] for row in cleaned],
     )
     assert_scoring_exports(tmp_path, data, scored)
     assert_same_rows(json_lines(tmp_path / "persons"), as_exported(cleaned))
@@ -154,8 +156,9 @@ def test_synthetic_scoring_job_scores_the_bills_it_exports(spark, data, tmp_path
 
 
 def test_exports_hold_the_expected_objects(spark, data, tmp_path):
-    for export in (exports.person_json_export, exports.billing_json_export, exports.score_json_export):
-        export(spark, data.path, str(tmp_path))
+    exports.person_json_export(spark, data.path, str(tmp_path))
+    exports.billing_json_export(spark, data.path, str(tmp_path))
+    exports.score_json_export(spark, data.path, str(tmp_path))
 
     bills = only(data.rows("billing_transactions"), BILLS.columns)
     assert_same_rows(json_lines(tmp_path / "persons"), as_exported(data.rows("person_normalize")))
@@ -172,7 +175,8 @@ def test_every_array_file_is_valid_whatever_the_batches(spark, configure, tmp_pa
     write_json_arrays(rows, str(tmp_path / "rows"))
 
     assert_same_rows(json_arrays(tmp_path / "rows"), rows)
-    assert_same_rows(read_json_export(spark, str(tmp_path / "rows"), rows.schema, arrays=True), rows)
+    read_back = read_json_export(spark, str(tmp_path / "rows"), rows.schema, arrays=True)
+    assert_same_rows(read_back, rows)
 
 
 def test_no_definitions_and_no_rules_are_allowed(spark, tmp_path):

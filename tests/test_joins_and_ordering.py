@@ -6,12 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrank.operators import joins
-from payrank.operators.ordering import (
-    median_per_group,
-    with_position,
-    with_rank_descending,
-    with_total_before,
-)
+from payrank.operators.ordering import median_per_group, with_rank_descending, with_total_before
+from payrank.plans.billing import transaction_row_id
+from tests.support import datasets
 from tests.support.comparing import assert_same_rows
 
 
@@ -49,16 +46,18 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, configure, uncoalesced):
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10k")
     assert joins.Lookup.of(spark.range(20).selectExpr("'short' AS text")).fits_broadcast
-    assert not joins.Lookup.of(spark.range(20).selectExpr("repeat('x', 999) AS text")).fits_broadcast
+    long_texts = spark.range(20).selectExpr("repeat('x', 999) AS text")
+    assert not joins.Lookup.of(long_texts).fits_broadcast
 
 
-def test_positions_are_gapless_and_a_huge_tie_is_spread(spark, uncoalesced):
-    rows = spark.range(20_000, numPartitions=40).selectExpr("IF(id % 2 = 0, 777, id) AS value")
-    numbered = with_position(rows, [F.desc("value")], "position")
-    values, positions = zip(*numbered.orderBy("position").collect())
+def test_row_ids_are_gapless_and_the_copies_of_one_bill_are_spread(spark, uncoalesced, tmp_path):
+    copies = [datasets.bill(0, "50")] * 10_000
+    others = [datasets.bill(number + 1, str(number % 100)) for number in range(10_000)]
+    data = datasets.build(tmp_path, billing_transactions=copies + others)
 
-    assert positions == tuple(range(1, 20_001))
-    assert list(values) == sorted(values, reverse=True)
+    numbered = transaction_row_id(spark, data.path)
+
+    assert_same_rows(numbered, data.expected("transaction_row_id"))
     assert largest_share(numbered) < 0.25
 
 
@@ -74,7 +73,8 @@ def test_ties_share_a_rank_and_leave_a_gap(spark, uncoalesced):
 
 
 def test_medians_are_exact_for_odd_and_even_groups(spark, uncoalesced):
-    rows = spark.range(2_001).selectExpr("least(id % 9, 3) AS key", "nullif(id * id % 97, 4) AS value")
+    columns = ["id", "least(id % 9, 3) AS key", "nullif(id * id % 97, 4) AS value"]
+    rows = spark.range(2_001).selectExpr(columns)
     groups = rows.groupBy("key").agg(F.collect_list("value")).collect()
-    medians = median_per_group(rows, ["key"], "value", "median").collect()
+    medians = median_per_group(rows, ["key"], "value", "median", row_id="id").collect()
     assert dict(medians) == {key: statistics.median(values) for key, values in groups}

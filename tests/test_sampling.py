@@ -33,7 +33,8 @@ def test_sample_has_the_exact_size_and_the_shares_of_the_register(spark, data):
     for column in ("gender", "state"):
         for value, rows in grouped(register, column).items():
             if len(rows) >= 1000:
-                assert_mean_near([row[column] == value for row in sample], len(rows) / len(register))
+                share = len(rows) / len(register)
+                assert_mean_near([row[column] == value for row in sample], share)
 
 
 def test_sample_depends_on_the_seed_and_not_on_row_order(spark, data):
@@ -59,8 +60,9 @@ def test_every_copy_of_a_hot_row_has_its_own_chance(spark):
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"], indirect=True)
 def test_bill_sample_is_fair_complete_and_in_date_order(spark, data):
     sample = records(billing.customer_bill_sample(spark, data.path))
-    distinct = data.query("SELECT DISTINCT * FROM billing_transactions WHERE fiscaldocument NOTNULL")
-    bills, drawn = grouped(only(distinct, BILLS.columns), "fiscaldocument"), grouped(sample, "fiscaldocument")
+    bills = grouped(only(data.rows("stream_billing_dedup"), BILLS.columns), "fiscaldocument")
+    del bills[None]
+    drawn = grouped(sample, "fiscaldocument")
 
     assert drawn.keys() == bills.keys()
     surplus_paid = []
@@ -109,7 +111,8 @@ def test_stand_in_financial_health_has_the_stated_distribution(spark, data):
     rows = billing.synthetic_financial_health(spark, data.path).collect()
     documents, values, scores, flags = zip(*rows)
 
-    assert sorted(documents) == sorted({row["nationalid"] for row in data.rows("person_raw")} - {None})
+    registered = {row["nationalid"] for row in data.rows("person_raw")} - {None}
+    assert sorted(documents) == sorted(registered)
     assert all(800 <= value <= 8000 and value == round(value, 2) for value in values)
     assert set(scores) <= set(range(50, 1001)) and set(flags) == {"SIM", "NÃO"}
     assert_mean_near(values, 4400)
@@ -145,7 +148,8 @@ def test_repeated_and_reordered_bills_change_no_estimate(spark):
 
 @pytest.mark.parametrize("data", ["sf0.1", "awkward", "identical", "empty"], indirect=True)
 def test_quantiles_are_values_near_their_rank(spark, data):
-    scores, metrics = data.rows("customer_score"), grouped(approx_indicator_quantiles(spark, data.path), "metric")
+    scores = data.rows("customer_score")
+    metrics = grouped(approx_indicator_quantiles(spark, data.path), "metric")
     assert [len(rows) for rows in metrics.values()] == [9] * 6
     for metric, rows in metrics.items():
         values = sorted(row[metric] for row in scores if row[metric] is not None)

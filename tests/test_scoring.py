@@ -58,4 +58,5 @@ def test_rerunning_cutoffs_replaces_only_their_snapshots(spark, data, dataset, t
     kept = [row for row in data.rows("score_history") if row["as_of"] not in (emptied, replaced)]
     new = [row for row in later_data.rows("score_history") if row["as_of"] == replaced]
     assert_same_rows(rerun, new)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/score_history").select(rerun.columns), kept + new)
+    stored = spark.read.parquet(f"{tmp_path}/score_history")
+    assert_same_rows(stored.select(rerun.columns), kept + new)

@@ -18,7 +18,8 @@ on_all_portfolios = pytest.mark.parametrize("data", PORTFOLIOS, indirect=True)
 
 def by_size(result, data):
     """The columns of each size's segmentation, after checking that the right sizes occur."""
-    sizes = {k: columns_by_document(rows, data.documents) for k, rows in grouped(result, "k").items()}
+    levels = grouped(result, "k")
+    sizes = {k: columns_by_document(rows, data.documents) for k, rows in levels.items()}
     assert sorted(sizes) == list(range(2, min(10, len(np.unique(data.points, axis=0))) + 1))
     return dict(sorted(sizes.items()))
 
@@ -122,31 +123,22 @@ def test_kprototypes_leaves_nobody_with_a_better_prototype(spark, data):
 
 @on_all_portfolios
 def test_dbscan_equals_the_definition(spark, data):
+    outcomes = brute_force.dbscan(data.points, radius=0.03, min_neighbours=10)
     expected = [
         {
             "fiscaldocument": document,
             "role": role,
             "cluster_document": None if first is None else data.documents[first],
         }
-        for document, (role, first) in zip(data.documents, brute_force.dbscan(data.points, 0.03, 10))
+        for document, (role, first) in zip(data.documents, outcomes)
     ]
     assert_same_rows(segments.dbscan_segments(spark, data.path), expected)
 
 
 @on_all_portfolios
 def test_neighbours_are_the_true_nearest(spark, data):
-    apart = brute_force.distances(data.points)
-    expected = [
-        {
-            "fiscaldocument": data.documents[at],
-            "position": position,
-            "neighbour_document": data.documents[other],
-            "distance": float(apart[at, other]),
-        }
-        for at, others in enumerate(brute_force.neighbours(data.points))
-        for position, other in enumerate(others, start=1)
-    ]
-    assert_same_rows(segments.approx_customer_neighbours(spark, data.path), expected)
+    found = segments.approx_customer_neighbours(spark, data.path)
+    laws.assert_nearest_lists(found, data.documents, data.points)
 
 
 @pytest.mark.parametrize("data", PORTFOLIOS[:-1], indirect=True)
@@ -160,7 +152,8 @@ def test_principal_components_rebuild_the_covariance_and_map_the_customers(spark
     assert loadings.T * variances @ loadings == pytest.approx(np.cov(data.points.T), abs=1e-12)
     assert (np.diff(variances) <= 0).all()
     assert (loadings.max(axis=1) >= np.abs(loadings).max(axis=1) - 1e-9).all()
-    assert [row["variance_share"] for row in rows[::5]] == pytest.approx(variances / variances.sum())
+    shares = [row["variance_share"] for row in rows[::5]]
+    assert shares == pytest.approx(variances / variances.sum())
 
     found = columns_by_document(segments.pca_segments(spark, data.path), data.documents)
     mapped = np.column_stack([found["pc1"], found["pc2"]])
@@ -231,5 +224,5 @@ def test_no_customers_give_no_segments(spark, plan, data):
 
 @pytest.mark.parametrize("data", ["empty"], indirect=True)
 def test_profiles_without_customers_stay_where_they_are(spark, data):
-    refitted = {row.id_perfil: row for row in segments.kmeans_warm_start(spark, data.path).collect()}
+    refitted = {row[0]: row for row in segments.kmeans_warm_start(spark, data.path).collect()}
     assert tuple(refitted[4]) == (4, [0.6, 0.3, 0.2, 0.4, 0.5], 0, 0.0)

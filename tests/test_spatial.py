@@ -18,7 +18,7 @@ from payrank.operators.spatial.sketch import PORTFOLIO_DRAWS, sketch_portfolio
 from payrank.operators.validity.connectivity import measure_connectivity
 from payrank.operators.validity.dunn import measure_extents
 from payrank.operators.validity.silhouette import measure_silhouettes
-from tests.support import brute_force
+from tests.support import brute_force, laws
 from tests.support.comparing import assert_same_rows
 
 SIZE = 1_500
@@ -77,9 +77,8 @@ def customers(spark, points, labels):
 
 
 def test_neighbours(customers, points):
-    found = nearest_customers(customers, 10).orderBy("fiscaldocument", "position").collect()
-    expected = brute_force.neighbours(points).ravel()
-    assert [row.neighbour_document for row in found] == [document(at) for at in expected]
+    documents = [document(at) for at in range(SIZE)]
+    laws.assert_nearest_lists(nearest_customers(customers, 10), documents, points)
 
 
 def test_connectivity(customers, points, labels):

@@ -93,7 +93,7 @@ def test_user_defined_indicators_get_five_tiers(spark, data):
         laws.assert_tiers(values, ranks, 5, specs[name]["fl_maior_melhor"])
         for rank, members in grouped(readings, "tier_rank").items():
             mean = rank and np.mean([member["value"] for member in members])
-            assert [member["tier_mean"] for member in members] == pytest.approx([mean] * len(members))
+            assert all(member["tier_mean"] == pytest.approx(mean) for member in members)
 
 
 @on_all_portfolios
@@ -106,12 +106,14 @@ def test_todays_values_are_judged_by_the_tiers_of_a_year_ago(spark, data, tmp_pa
 
     moves = grouped(tiers.tier_migration(spark, data.path, f"{tmp_path}/out"), "indicator")
 
-    model = grouped(spark.read.parquet(f"{tmp_path}/out/tier_model").orderBy("tier_rank"), "indicator")
+    stored = spark.read.parquet(f"{tmp_path}/out/tier_model")
+    model = grouped(stored.orderBy("tier_rank"), "indicator")
     for indicator in INDICATORS:
         rows = moves.get(indicator.column, [])
         assert sorted(row["fiscaldocument"] for row in rows) == sorted(now)
         old = [row for row in rows if row["value_before"] is not None]
-        values, ranks = [row["value_before"] for row in old], [rank_of(row["tier_before"]) for row in old]
+        values = [row["value_before"] for row in old]
+        ranks = [rank_of(row["tier_before"]) for row in old]
         laws.assert_tiers(values, ranks, 3, indicator.higher_is_better)
         for row in rows:
             document, value = row["fiscaldocument"], row["value_now"]
@@ -119,11 +121,12 @@ def test_todays_values_are_judged_by_the_tiers_of_a_year_ago(spark, data, tmp_pa
             assert row["value_before"] == back_then.get(document, {}).get(indicator.column)
             closest = min(model[indicator.column], key=lambda tier: abs(tier["mean_value"] - value))
             assert row["tier_now"] == closest["tier"]
-            step = row["tier_before"] and np.sign(rank_of(row["tier_before"]) - closest["tier_rank"])
+            before = row["tier_before"]
+            step = before and np.sign(rank_of(before) - closest["tier_rank"])
             assert row["movement"] == {None: "new", 1: "up", 0: "same", -1: "down"}[step]
 
 
 @pytest.mark.parametrize("data", ["two_kinds"], indirect=True)
 def test_without_older_bills_everybody_is_new(spark, data):
     moves = tiers.tier_migration(spark, data.path, run_date=date(2020, 6, 30))
-    assert moves.select("tier_before", "tier_now", "movement").collect() == [(None, None, "new")] * 20
+    assert [move[-3:] for move in moves.collect()] == [(None, None, "new")] * 20

@@ -44,7 +44,8 @@ def test_columns_are_found_by_name_and_broken_files_set_aside(spark, tmp_path):
         ]
     )
     contents = [sheet, None, sheet[:200], b"not a workbook", workbook([PERSON_RAW.columns])]
-    data = datasets.build(tmp_path, person_workbooks=[upload(*each) for each in enumerate(contents)])
+    uploads = [upload(*each) for each in enumerate(contents)]
+    data = datasets.build(tmp_path, person_workbooks=uploads)
 
     for _ in range(2):
         persons = workbook_ingest(spark, data.path, f"{tmp_path}/out")
@@ -80,7 +81,7 @@ def test_the_register_survives_a_trip_through_a_folder_of_workbooks(spark, data,
 def test_register_and_quarantine_split_the_raw_rows(spark, data, tmp_path):
     person_register_load(spark, data.path, str(tmp_path))
 
-    outcomes = {key: row["outcome"] for key, row in data.by_document("person_register_load").items()}
+    outcomes = {row["fiscaldocument"]: row["outcome"] for row in data.rows("person_register_load")}
     persons = data.by_document("person_normalize")
     accepted = [persons[key] for key, outcome in outcomes.items() if outcome == "accepted"]
     judged = [row | {"outcome": outcomes[row["nationalid"]]} for row in data.rows("person_raw")]
@@ -101,13 +102,14 @@ def test_the_newest_upload_wins_in_any_order_of_merging(spark, tmp_path, deliver
         "b": upload(1, sheet(["stored", "smaller id"], ["new", "first"], ["new", "last"]), day=2),
         "c": upload(2, sheet(["stored", None], [" ", "no key"], [None, "no key"]), day=2),
     }
-    raw = [person("kept"), person("kept"), person("stored"), person("conflict"), person("conflict", "Zé")]
+    raw = [*map(person, ["kept", "kept", "stored", "conflict"]), person("conflict", "Zé")]
     for number, delivery in enumerate(deliveries):
         files = [uploads[name] for name in delivery]
         data = datasets.build(tmp_path / str(number), person_raw=raw, person_workbooks=files)
         register = person_register_upsert(spark, data.path, f"{tmp_path}/out")
 
-    assert sorted(register.select("fiscaldocument", "nm_email", "id_arquivo", "action").collect()) == [
+    outcome = register.select("fiscaldocument", "nm_email", "id_arquivo", "action")
+    assert sorted(outcome.collect()) == [
         ("conflict", "only", 9, "inserted"),
         ("kept", "Ana@example.com", None, "kept"),
         ("new", "last", 1, "inserted"),
