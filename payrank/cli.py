@@ -10,6 +10,7 @@ from payrank.catalog import JOBS
 from payrank.errors import InputError
 from payrank.session import get_session
 from payrank.sources.tables import publish
+from payrank.workspace import output_folder
 
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 
@@ -48,11 +49,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output_dir = JOBS[options.pop("job")], options["output_dir"]
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
+    spark = get_session()
     try:
-        result = job(get_session(), **options)
+        folder = output_dir and output_folder(spark, output_dir, job.__name__)
+        result = job(spark, **options)
     except InputError as error:
         raise SystemExit(f"payrank: {error}") from error
-    if output_dir:
-        publish(result, f"{output_dir}/result")
+    if folder:
+        publish(result, f"{folder}/result")
     else:
         result.show()

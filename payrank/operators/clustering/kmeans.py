@@ -18,7 +18,7 @@ from payrank.operators.clustering.labelling import (
 from payrank.operators.clustering.lloyd import Centres, Fit, Space, choose_start, iterate, settle
 from payrank.operators.features import FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
-from payrank.operators.profiles import Profile
+from payrank.operators.profiles import Profile, profiles_of_clusters, rank_clusters_by_score
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import Batch, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
@@ -71,6 +71,14 @@ def segment_map(mapped: DataFrame, axes: Sequence[str], size: int, seed: int) ->
     return placed.select(DOCUMENT, *axes, (F.get(labels, 0) + 1).alias("cluster"))
 
 
+def propose_profiles(customers: DataFrame, size: int, seed: int) -> DataFrame:
+    """Profiles at the k-means centres of customers with a vector and a score, best first."""
+    sites = Sites.of(customers)
+    sizes = capped_sizes([size], sites.count)
+    models = [fit.model for fit in fit_kmeans(sites, sizes, seed)]
+    return profiles_of_clusters(rank_clusters_by_score(one_row_per_size(customers, models, sizes)))
+
+
 def carry_on_from_profiles(
     sites: Sites, profiles: Sequence[Profile], spaces: Sequence[Space], iterations: int
 ) -> list[Centres]:

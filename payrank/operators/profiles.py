@@ -1,4 +1,7 @@
-"""Segments from stored profiles: typical customers that analysts describe as target points."""
+"""Gold, silver and bronze segments: by the nearest stored profile, or from fitted clusters.
+
+A profile is a typical customer, described as a target in point space.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,9 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrank.conventions import TIER_LABELS
+from payrank.functions.numbers import repeatable_sum
 from payrank.functions.vectors import squared_distance_to
 from payrank.operators.features import FEATURES
 from payrank.operators.indicators import INDICATORS
+from payrank.operators.scoring import SCORE
 from payrank.operators.small_tables import bounded_rows
 
 
@@ -59,3 +65,32 @@ def assign_profiles(customers: DataFrame, profiles: Sequence[Profile]) -> DataFr
             "nm_segmento": _pick([each.nm_segmento for each in profiles], "string", "cluster"),
         }
     )
+
+
+def rank_clusters_by_score(clustered: DataFrame) -> DataFrame:
+    """Renumber `cluster` from 1 to `k` by falling mean score, and add `nm_segmento`.
+
+    The best cluster is gold, the worst bronze, and any between them silver.
+    """
+    mean_score = repeatable_sum(SCORE) / F.count("*")
+    means = clustered.where("cluster IS NOT NULL").groupBy("cluster").agg(mean_score).collect()
+    best_first = [cluster for _, cluster in sorted((-(mean or 0), at) for at, mean in means)]
+    rank = F.array_position(F.lit(best_first).cast("array<int>"), F.col("cluster")).cast("int")
+    gold, silver, bronze = TIER_LABELS
+    segment = f"""CASE WHEN cluster = 1 THEN '{gold}' WHEN cluster = k THEN '{bronze}'
+        WHEN cluster < k THEN '{silver}' END AS nm_segmento"""
+    return clustered.withColumn("cluster", rank).selectExpr("*", segment)
+
+
+def profiles_of_clusters(ranked: DataFrame) -> DataFrame:
+    """A profile table with the mean points of each ranked cluster, its size and its mean score."""
+    targets = [
+        (repeatable_sum(f"{FEATURES}[{axis}]") / F.count("*")).alias(indicator.target)
+        for axis, indicator in enumerate(INDICATORS)
+    ]
+    clusters = ranked.groupBy(
+        F.expr("bigint(cluster) AS id_perfil"),
+        F.expr("concat('cluster ', cluster) AS nm_perfil"),
+        "nm_segmento",
+    )
+    return clusters.agg(*targets, F.count("*").alias("customers"), F.avg(SCORE).alias("mean_score"))

@@ -1,6 +1,7 @@
-"""Views of a scored portfolio: by demographics, against the credit bureau, and by quantile."""
+"""Views of a scored portfolio, checks of the score against other evidence, and full records."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.functions.numbers import cents, finite, sql_double
 from payrank.operators.features import market_debt
+from payrank.operators.indicators import keep_registered, tally_bills, to_indicators
 from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import median_per_group
-from payrank.operators.scoring import SCORE
+from payrank.operators.scoring import SCORE, add_score, rank_scores
 from payrank.workspace import materialize
 
 BUREAU_BAND_WIDTH = 100
@@ -50,6 +52,23 @@ def bureau_comparison(scored: DataFrame, health: DataFrame) -> DataFrame:
     )
 
 
+def backtest(bills: DataFrame, persons: DataFrame, cutoff: date, run_date: date) -> DataFrame:
+    """For each tenth of the portfolio as scored at `cutoff`, how its later bills were paid."""
+    is_later = (F.col("dt_transacao") > cutoff).alias("is_later")
+    by_period = tally_bills(bills.where(F.col("dt_transacao") <= run_date), [DOCUMENT, is_later])
+    tallies = materialize(keep_registered(by_period, persons))
+    ranked = rank_scores(add_score(to_indicators(tallies.where("NOT is_later"))))
+    followed = ranked.where("decile IS NOT NULL").join(tallies.where("is_later"), DOCUMENT, "left")
+    deciles = followed.groupBy("decile").agg(
+        F.count("*").alias("customers"),
+        F.avg(SCORE).alias("mean_score"),
+        F.expr("coalesce(sum(num_transacoes), 0) AS later_bills"),
+        F.expr("coalesce(sum(num_transacoes_nao_paga), 0) AS later_unpaid_bills"),
+    )
+    share = F.try_divide("later_unpaid_bills", "later_bills")
+    return deciles.withColumn("later_unpaid_share", share)
+
+
 def quantiles(
     rows: DataFrame, metrics: Sequence[str], probabilities: Sequence[float] = PROBABILITIES
 ) -> DataFrame:

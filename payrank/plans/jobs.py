@@ -18,12 +18,12 @@ from payrank.operators.features import FEATURES, feature_vectors, require_unique
 from payrank.operators.indicators import POINT_COLUMNS, summarize
 from payrank.operators.joins import join_lookup
 from payrank.operators.persons import normalize_persons, widen_persons
+from payrank.operators.profiles import rank_clusters_by_score
 from payrank.operators.reports import customer_records
 from payrank.operators.scoring import SCORE, add_score, score_customers
 from payrank.operators.synthetic import synthesize_bills, synthesize_financial_health
 from payrank.operators.tiers import add_tiers, score_card
 from payrank.operators.validity.candidates import compare_methods
-from payrank.operators.validity.selection import rank_clusters_by_score
 from payrank.plans import inputs
 from payrank.plans.persons import append_manual_customers, person_sample_exact, person_wide
 from payrank.sources.json_files import write_json_arrays, write_json_lines
@@ -33,10 +33,9 @@ from payrank.sources.tables import (
     DISCOUNT_RULES,
     EXTRACT_REQUESTS,
     FINANCIAL_HEALTH,
-    PERSON_WORKBOOKS,
     publish,
 )
-from payrank.sources.workbooks import open_workbooks
+from payrank.sources.workbooks import open_workbooks, read_uploads
 from payrank.workspace import output_folder, run_together
 
 NUMBERED_TIERS = (1, 2, 3)
@@ -55,7 +54,7 @@ def tier_scoring_job(
     """
     folder = output_folder(spark, output_dir, "tier_scoring_job")
     bills = BILLS.read(spark, data_dir)
-    opened = open_workbooks(PERSON_WORKBOOKS.read(spark, data_dir))
+    opened = open_workbooks(read_uploads(spark, data_dir))
     publish(opened.quarantine, f"{folder}/quarantine")
     persons = widen_persons(opened.persons, run_date)
     scores = score_card(score_customers(bills, persons))

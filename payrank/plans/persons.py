@@ -14,15 +14,8 @@ from payrank.operators.persons import (
 from payrank.operators.register import accepted_persons, check_keys, rejected_rows
 from payrank.operators.sampling import sample_exact
 from payrank.plans import inputs
-from payrank.sources.tables import (
-    BILLS,
-    FINANCIAL_HEALTH,
-    MANUAL_CUSTOMERS,
-    PERSON_RAW,
-    PERSON_WORKBOOKS,
-    publish,
-)
-from payrank.sources.workbooks import open_workbooks
+from payrank.sources.tables import BILLS, FINANCIAL_HEALTH, MANUAL_CUSTOMERS, PERSON_RAW, publish
+from payrank.sources.workbooks import open_workbooks, read_uploads
 from payrank.stores.register import PersonRegister
 from payrank.workspace import materialize, output_folder, run_together
 
@@ -34,7 +27,7 @@ def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     count and missing columns to `file_report`.
     """
     folder = output_folder(spark, output_dir, "workbook_ingest")
-    opened = open_workbooks(PERSON_WORKBOOKS.read(spark, data_dir))
+    opened = open_workbooks(read_uploads(spark, data_dir))
     persons, *_ = run_together(
         spark,
         lambda: publish(opened.persons.drop("ts_envio"), f"{folder}/persons"),
@@ -111,7 +104,7 @@ def person_register_upsert(
     accepted = accepted_persons(check_keys(PERSON_RAW.read(spark, data_dir)), run_date)
     opened, _ = run_together(
         spark,
-        lambda: open_workbooks(PERSON_WORKBOOKS.read(spark, data_dir)),
+        lambda: open_workbooks(read_uploads(spark, data_dir)),
         lambda: register.start(accepted),
     )
     register.merge(opened.persons, run_date)

@@ -17,7 +17,7 @@ from payrank.operators.indicators import (
     to_indicators,
 )
 from payrank.operators.ledger import tallies_before_and_after
-from payrank.operators.reports import bureau_comparison, demographic_profile, quantiles
+from payrank.operators.reports import backtest, bureau_comparison, demographic_profile, quantiles
 from payrank.operators.scoring import (
     SCORE,
     TOTAL,
@@ -136,6 +136,14 @@ def bureau_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return bureau_comparison(inputs.scores(spark, data_dir), FINANCIAL_HEALTH.read(spark, data_dir))
 
 
+def score_backtest(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Test the score on bills it has not seen: last year-end's deciles against payments since."""
+    bills, persons = BILLS.read(spark, data_dir), inputs.registered(spark, data_dir)
+    return backtest(bills, persons, date(run_date.year - 1, 12, 31), run_date)
+
+
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of each indicator and the score, to set bands and spot outliers."""
     return quantiles(inputs.scores(spark, data_dir), [*INDICATOR_COLUMNS, SCORE])

@@ -10,7 +10,12 @@ from payrank.conventions import CANDIDATE_SIZES, DEFAULT_RUN_DATE, DEFAULT_SEED
 from payrank.operators.clustering.dbscan import MIN_NEIGHBOURS, RADIUS, segment_by_density
 from payrank.operators.clustering.factors import Correspondence, PrincipalComponents
 from payrank.operators.clustering.hierarchy import segment_by_tree
-from payrank.operators.clustering.kmeans import refit_profiles, segment_by_kmeans, segment_map
+from payrank.operators.clustering.kmeans import (
+    propose_profiles,
+    refit_profiles,
+    segment_by_kmeans,
+    segment_map,
+)
 from payrank.operators.clustering.medoids import segment_by_medoids
 from payrank.operators.clustering.prototypes import (
     MISMATCH_COST,
@@ -18,7 +23,7 @@ from payrank.operators.clustering.prototypes import (
     segment_by_prototypes,
 )
 from payrank.operators.clustering.vocabulary import Vocabulary
-from payrank.operators.features import require_unique_key
+from payrank.operators.features import require_unique_key, with_features
 from payrank.operators.spatial.neighbours import nearest_customers
 from payrank.plans import inputs
 from payrank.sources.tables import publish
@@ -92,6 +97,13 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return refit_profiles(inputs.vectors(spark, data_dir), inputs.profiles(spark, data_dir))
 
 
+def fitted_segment_profiles(
+    spark: SparkSession, data_dir: str, clusters: int = 6, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Propose a table of segment profiles from k-means, for users who have written none."""
+    return propose_profiles(with_features(inputs.scores(spark, data_dir)), clusters, seed)
+
+
 def hierarchical_segments(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from payrank.conventions import MISSING_TEXT
+from payrank.files import names_in
 from payrank.sources.tables import PERSON_RAW, PERSON_WORKBOOKS
 from payrank.sources.xlsx import first_sheet_rows
 from payrank.workspace import materialize, spread
@@ -54,8 +55,14 @@ class OpenedWorkbooks:
         return files.select("id_arquivo", "nm_arquivo", "person_rows", "missing_columns")
 
 
-def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The xlsx files under `path` as an upload table, identified by a hash of their path."""
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload table or, if there is a plain folder of that name, the xlsx files in it.
+
+    Such files are identified by a hash of their path and dated by their last change.
+    """
+    path = f"{data_dir}/{PERSON_WORKBOOKS.name}"
+    if PERSON_WORKBOOKS.name not in names_in(spark, data_dir):
+        return PERSON_WORKBOOKS.read(spark, data_dir)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     uploads = files.select(F.xxhash64("path"), "path", "modificationTime", "content")
     return PERSON_WORKBOOKS.conform(uploads.toDF(*PERSON_WORKBOOKS.columns))

@@ -10,18 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrank.files import complete_folders
 from payrank.operators.joins import Lookup
 from payrank.operators.ordering import latest_per_key
 from payrank.operators.small_tables import literal_table
 
 
-def complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in `path` that were written to the end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    files = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [found.getPath().getParent().getName() for found in files.globStatus(markers) or []]
-
-
 def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", **options: int) -> None:
     """Write files, over any that a stopped attempt left, and mark the folder complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from payrank.files import complete_folders
 from payrank.sources.tables import Table
-from payrank.stores.keyed import complete_folders, write_folder
+from payrank.stores.keyed import write_folder
 
 DEFAULT_BATCHES = 3
 

@@ -14,7 +14,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from payrank.errors import InputError
+from payrank.files import names_in, touch
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_MARKER = "_PAYRANK_OUTPUT"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +39,17 @@ def _single_machine_folder(master: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The caller's output folder, or else a new one for `job` in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one for `job` in the shared folder.
+
+    Jobs overwrite their earlier outputs, so a folder that holds somebody else's files is refused.
+    """
+    if not chosen:
+        return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    present = names_in(spark, chosen)
+    if present and OUTPUT_MARKER not in present:
+        raise InputError(f"{chosen} holds other files; choose a new or empty output folder")
+    touch(spark, f"{chosen}/{OUTPUT_MARKER}")
+    return chosen
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -44,9 +46,33 @@ def dataset(tmp_path_factory):
 
 
 @pytest.fixture
-def data(request, dataset):
-    """The dataset that the test is parametrized with; by default the awkward one."""
-    return dataset(getattr(request, "param", "awkward"))
+def data(dataset):
+    """The awkward dataset, unless the test is marked with others."""
+    return dataset("awkward")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Runs a test marked `datasets` on all of them at once: tiny jobs leave most cores idle."""
+    marker = pyfuncitem.get_closest_marker("datasets")
+    if marker is None:
+        return None
+    test, fixtures = pyfuncitem.obj, pyfuncitem.funcargs
+
+    def run_on(name):
+        arguments = {key: fixtures[key] for key in inspect.signature(test).parameters}
+        arguments["data"] = fixtures["dataset"](name)
+        if "tmp_path" in arguments:
+            arguments["tmp_path"] /= name
+            arguments["tmp_path"].mkdir()
+        try:
+            test(**arguments)
+        except Exception as error:
+            raise AssertionError(f"failed on the dataset {name}: {error}") from error
+
+    with ThreadPoolExecutor(len(marker.args)) as pool:
+        list(pool.map(run_on, marker.args))
+    return True
 
 
 @pytest.fixture

@@ -24,6 +24,13 @@ def test_a_command_stores_its_result(spark, data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 12
 
 
+def test_a_folder_with_other_files_is_left_alone(spark, data, tmp_path):
+    (tmp_path / "persons").write_text("not ours")
+    with pytest.raises(SystemExit, match="holds other files"):
+        main(["person_json_export", data.path, "--output-dir", str(tmp_path)])
+    assert (tmp_path / "persons").read_text() == "not ours"
+
+
 def test_default_outputs_lie_in_the_configured_shared_folder(spark):
     folders = {workspace.output_folder(spark, None, "job") for _ in range(2)}
     assert len(folders) == 2

@@ -23,7 +23,7 @@ from tests.support.comparing import (
     records,
 )
 
-on_all_portfolios = pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"], indirect=True)
+on_all_portfolios = pytest.mark.datasets("sf0.01", "awkward", "empty")
 
 
 def assert_scoring_exports(folder, data, scored):
@@ -66,7 +66,7 @@ def test_model_scoring_job(spark, data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/validation").count() == (81 if result else 0)
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward"], indirect=True)
+@pytest.mark.datasets("sf0.01", "awkward")
 def test_negotiation_offer_job(spark, data, tmp_path):
     offers = records(jobs.negotiation_offer_job(spark, data.path, str(tmp_path), sizes=[4, 5]))
 
@@ -97,7 +97,7 @@ def test_negotiation_offer_job(spark, data, tmp_path):
         assert list(offer.values())[5:] == [segment, suggested, manual, rate]
 
 
-@pytest.mark.parametrize("data", ["identical"], indirect=True)
+@pytest.mark.datasets("identical")
 def test_equal_customers_get_no_model_and_no_offer(spark, data):
     offers = jobs.negotiation_offer_job(spark, data.path).collect()
     assert sorted(offers) == [(document, *[None] * 8) for document in "abc"]

@@ -24,7 +24,7 @@ def assert_mean_near(values, expected):
     assert abs(np.mean(values) - expected) <= 5 * np.std(values) / math.sqrt(len(values))
 
 
-@pytest.mark.parametrize("data", ["sf0.1", "awkward", "identical", "empty"], indirect=True)
+@pytest.mark.datasets("sf0.1", "awkward", "identical", "empty")
 def test_sample_has_the_exact_size_and_the_shares_of_the_register(spark, data):
     register, sample = data.rows("person_raw"), records(person_sample_exact(spark, data.path))
 
@@ -57,7 +57,7 @@ def test_every_copy_of_a_hot_row_has_its_own_chance(spark):
     assert_mean_near([value == -1 for value in values], 1 / 3)
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward"], indirect=True)
+@pytest.mark.datasets("sf0.01", "awkward")
 def test_bill_sample_is_fair_complete_and_in_date_order(spark, data):
     sample = records(billing.customer_bill_sample(spark, data.path))
     bills = grouped(only(data.rows("stream_billing_dedup"), BILLS.columns), "fiscaldocument")
@@ -82,7 +82,7 @@ def test_bill_sample_is_fair_complete_and_in_date_order(spark, data):
     assert_same_rows(sampling.sample_bills_per_customer(twice, 12, 1234), sample)
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward"], indirect=True)
+@pytest.mark.datasets("sf0.01", "awkward")
 def test_stand_in_bills_have_the_stated_distribution(spark, data):
     bills = billing.synthetic_billing_history(spark, data.path).collect()
     bills.sort(key=lambda bill: (bill.fiscaldocument, bill.dt_transacao))
@@ -106,7 +106,7 @@ def test_stand_in_bills_ignore_repeated_persons_and_row_order(spark, data):
     assert_same_rows(again, billing.synthetic_billing_history(spark, data.path), tolerance=0)
 
 
-@pytest.mark.parametrize("data", ["sf0.1"], indirect=True)
+@pytest.mark.datasets("sf0.1")
 def test_stand_in_financial_health_has_the_stated_distribution(spark, data):
     rows = billing.synthetic_financial_health(spark, data.path).collect()
     documents, values, scores, flags = zip(*rows)
@@ -121,7 +121,7 @@ def test_stand_in_financial_health_has_the_stated_distribution(spark, data):
     assert abs(np.corrcoef(values, scores)[0, 1]) < 5 / math.sqrt(len(rows))
 
 
-@pytest.mark.parametrize("data", ["sf0.1", "awkward", "empty"], indirect=True)
+@pytest.mark.datasets("sf0.1", "awkward", "empty")
 def test_active_customers_are_within_five_percent(spark, data):
     exact = {row["month_start"]: row for row in data.rows("exact_active_customers")}
     found = records(billing.approx_active_customers(spark, data.path))
@@ -146,7 +146,7 @@ def test_repeated_and_reordered_bills_change_no_estimate(spark):
     assert_same_rows(twice, once.withColumn("billing_rows", once.billing_rows * 2))
 
 
-@pytest.mark.parametrize("data", ["sf0.1", "awkward", "identical", "empty"], indirect=True)
+@pytest.mark.datasets("sf0.1", "awkward", "identical", "empty")
 def test_quantiles_are_values_near_their_rank(spark, data):
     scores = data.rows("customer_score")
     metrics = grouped(approx_indicator_quantiles(spark, data.path), "metric")

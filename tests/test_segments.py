@@ -9,11 +9,12 @@ import pytest
 from payrank.operators.features import CATEGORY_COLUMNS
 from payrank.operators.indicators import INDICATORS, POINT_COLUMNS
 from payrank.plans import segments
+from payrank.sources.tables import SEGMENT_PROFILES
 from tests.support import brute_force, laws
 from tests.support.comparing import assert_same_rows, columns_by_document, grouped, records
 
 PORTFOLIOS = ["sf0.01", "awkward", "stretched", "two_kinds", "identical"]
-on_all_portfolios = pytest.mark.parametrize("data", PORTFOLIOS, indirect=True)
+on_all_portfolios = pytest.mark.datasets(*PORTFOLIOS)
 
 
 def by_size(result, data):
@@ -52,6 +53,21 @@ def test_warm_start_follows_lloyd_step_by_step(spark, data):
     assert_same_rows(segments.kmeans_warm_start(spark, data.path), expected)
 
 
+@on_all_portfolios
+def test_fitted_profiles_are_the_means_of_their_nearest_customers(spark, data):
+    proposed = sorted(segments.fitted_segment_profiles(spark, data.path).collect())
+    size = min(6, len(np.unique(data.points, axis=0)))
+    targets = np.array([row[3:8] for row in proposed])
+    mean_scores = [row.mean_score for row in proposed]
+
+    assert list(proposed[0].asDict())[:8] == SEGMENT_PROFILES.columns
+    assert [row.id_perfil for row in proposed] == list(range(1, size + 1))
+    assert [row[2] for row in proposed] == ["OURO", *["PRATA"] * (size - 2), "BRONZE"][:size]
+    assert mean_scores == sorted(mean_scores, reverse=True)
+    assert sum(row.customers for row in proposed) == len(data.points)
+    assert brute_force.lloyd(data.points, targets, 1)[0] == pytest.approx(targets, abs=0.005)
+
+
 @on_all_portfolios
 def test_tree_is_nested_and_close_to_exact_average_linkage(spark, data):
     levels = {1: np.ones(len(data.points), dtype=int)}
@@ -141,7 +157,7 @@ def test_neighbours_are_the_true_nearest(spark, data):
     laws.assert_nearest_lists(found, data.documents, data.points)
 
 
-@pytest.mark.parametrize("data", PORTFOLIOS[:-1], indirect=True)
+@pytest.mark.datasets(*PORTFOLIOS[:-1])
 def test_principal_components_rebuild_the_covariance_and_map_the_customers(spark, data):
     rows = records(segments.pca_components(spark, data.path))
     rows.sort(key=lambda row: (row["component"], POINT_COLUMNS.index(row["feature"])))
@@ -162,7 +178,7 @@ def test_principal_components_rebuild_the_covariance_and_map_the_customers(spark
     laws.assert_kmeans(mapped, found["cluster"], 3)
 
 
-@pytest.mark.parametrize("data", ["identical"], indirect=True)
+@pytest.mark.datasets("identical")
 def test_equal_customers_have_no_principal_components(spark, data):
     assert segments.pca_components(spark, data.path).collect() == []
     assert segments.pca_segments(spark, data.path).collect() == []
@@ -201,11 +217,12 @@ def test_correspondence_analysis_equals_that_of_the_full_indicator_table(spark,
     laws.assert_kmeans(placed, found["cluster"], 3)
 
 
-@pytest.mark.parametrize("data", ["empty"], indirect=True)
+@pytest.mark.datasets("empty")
 @pytest.mark.parametrize(
     "plan",
     [
         segments.kmeans_segments,
+        segments.fitted_segment_profiles,
         segments.hierarchical_segments,
         segments.medoid_segments,
         segments.kmodes_segments,
@@ -222,7 +239,7 @@ def test_no_customers_give_no_segments(spark, plan, data):
     assert plan(spark, data.path).collect() == []
 
 
-@pytest.mark.parametrize("data", ["empty"], indirect=True)
+@pytest.mark.datasets("empty")
 def test_profiles_without_customers_stay_where_they_are(spark, data):
     refitted = {row[0]: row for row in segments.kmeans_warm_start(spark, data.path).collect()}
     assert tuple(refitted[4]) == (4, [0.6, 0.3, 0.2, 0.4, 0.5], 0, 0.0)

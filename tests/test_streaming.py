@@ -66,8 +66,9 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_later_files(
     assert_same_rows(result, expected_result(spark, name, data))
 
 
-@pytest.mark.parametrize(("data", "broken"), [("awkward", 3), ("empty", 0)], indirect=["data"])
-def test_intake_handles_each_file_once(spark, data, broken, tmp_path):
+@pytest.mark.parametrize(("name", "broken"), [("awkward", 3), ("empty", 0)])
+def test_intake_handles_each_file_once(spark, dataset, name, broken, tmp_path):
+    data = dataset(name)
     for _ in range(2):
         result = stream_person_intake(spark, data.path, str(tmp_path))
     assert_same_rows(result, expected_result(spark, "stream_person_intake", data))

@@ -15,7 +15,7 @@ from tests.support import brute_force, datasets, laws
 from tests.support.comparing import assert_same_rows, grouped, only, records
 
 PORTFOLIOS = ["sf0.01", "awkward", "stretched", "two_kinds", "identical", "empty"]
-on_all_portfolios = pytest.mark.parametrize("data", PORTFOLIOS, indirect=True)
+on_all_portfolios = pytest.mark.datasets(*PORTFOLIOS)
 
 
 def rank_of(label):
@@ -80,7 +80,7 @@ def test_central_table_long_table_and_decision_tables_agree(spark, data):
     assert_same_rows(tiers.tier_decision_tables(spark, data.path), decisions)
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"], indirect=True)
+@pytest.mark.datasets("sf0.01", "awkward", "empty")
 def test_user_defined_indicators_get_five_tiers(spark, data):
     rows = records(tiers.custom_indicator_tiers(spark, data.path))
     keys = ["fiscaldocument", "nm_indicador", "value"]
@@ -126,7 +126,7 @@ def test_todays_values_are_judged_by_the_tiers_of_a_year_ago(spark, data, tmp_pa
             assert row["movement"] == {None: "new", 1: "up", 0: "same", -1: "down"}[step]
 
 
-@pytest.mark.parametrize("data", ["two_kinds"], indirect=True)
+@pytest.mark.datasets("two_kinds")
 def test_without_older_bills_everybody_is_new(spark, data):
     moves = tiers.tier_migration(spark, data.path, run_date=date(2020, 6, 30))
     assert [move[-3:] for move in moves.collect()] == [(None, None, "new")] * 20

@@ -6,7 +6,6 @@ import pytest
 
 from payrank.plans.persons import person_register_load, person_register_upsert, workbook_ingest
 from payrank.sources.tables import PERSON_RAW
-from payrank.sources.workbooks import open_workbooks, read_workbook_folder
 from payrank.sources.xlsx import first_sheet_rows
 from tests.support import datasets
 from tests.support.comparing import assert_same_rows
@@ -66,13 +65,15 @@ def test_columns_are_found_by_name_and_broken_files_set_aside(spark, tmp_path):
     assert [(row.person_rows, len(row.missing_columns)) for row in report] == [(3, 10), (0, 0)]
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward"], indirect=True)
+@pytest.mark.datasets("sf0.01", "awkward")
 def test_the_register_survives_a_trip_through_a_folder_of_workbooks(spark, data, tmp_path):
     rows = [list(row.values()) for row in data.rows("person_raw")]
+    folder = tmp_path / "person_workbooks"
+    folder.mkdir()
     for part in range(3):
-        (tmp_path / f"{part}.xlsx").write_bytes(workbook([PERSON_RAW.columns, *rows[part::3]]))
+        (folder / f"{part}.xlsx").write_bytes(workbook([PERSON_RAW.columns, *rows[part::3]]))
 
-    persons = open_workbooks(read_workbook_folder(spark, str(tmp_path))).persons
+    persons = workbook_ingest(spark, str(tmp_path))
 
     expected = data.query("SELECT nullif(nullif(COLUMNS(*), ''), 'NA') FROM person_raw")
     assert_same_rows(persons.select(PERSON_RAW.columns), expected)
