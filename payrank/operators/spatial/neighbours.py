@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.regions import Regions, plan_regions, visit_schema, with_visits
+from payrank.operators.spatial.sites import LABELS, with_sort_key
 from payrank.operators.spatial.tiles import SLACK, blocks_within_reach, tiles
 from payrank.workspace import materialize, materialize_with
 
@@ -34,26 +34,39 @@ _PAIRS = f"{DOCUMENT} string, {NEIGHBOUR} string, distance double"
 
 
 def nearest_per_region(
-    rows: DataFrame, size: int, count: int, radius: float = np.inf, seeks: Column | None = None
+    rows: DataFrame,
+    size: int,
+    count: int,
+    radius: float = np.inf,
+    seeks: Column | None = None,
+    skip_interior: bool = False,
 ) -> DataFrame:
     """Pairs with their `distance`, among which are each row's `count` nearest within `radius`.
 
     `rows` has `size` materialized rows, of which only a bounded number share a vector. Where
-    `seeks` is false a row can be a neighbour but gets none.
+    `seeks` is false a row can be a neighbour but gets none. With `skip_interior`, a row whose
+    nearest all have its own labels may get none either.
     """
     if count < 1:
         raise ValueError("at least one neighbour must be asked for")
     if not size:
         return literal_table(rows.sparkSession, [], _PAIRS)
     regions = plan_regions(rows, size)
-    seeking = F.lit(True) if seeks is None else seeks
-    located = regions.assign(rows.select(DOCUMENT, FEATURES, seeking.alias("seeks")))
-    travelled = regions.apply(
-        located,
-        lambda residents: _send_within_reach(residents, regions, count, radius),
-        visit_schema(located, "reach"),
+    carried = rows.withColumn("seeks", F.lit(True) if seeks is None else seeks).select(
+        DOCUMENT, FEATURES, "seeks", *([LABELS] if skip_interior else [])
     )
-    return regions.apply(travelled, lambda present: _search(present, count, radius), _PAIRS)
+
+    def send(residents: pa.Table) -> pa.Table:
+        return _send_within_reach(residents, regions, count, radius)
+
+    def search(present: pa.Table) -> pa.Table:
+        present = present.sort_by(DOCUMENT)
+        pairs = _nearest_residents(present, count, radius)
+        return _named_pairs(present, _without_interior(present, pairs) if skip_interior else pairs)
+
+    located = regions.assign(carried)
+    travelled = regions.apply(located, send, visit_schema(located, "reach"))
+    return regions.apply(travelled, search, _PAIRS)
 
 
 def _send_within_reach(
@@ -75,30 +88,40 @@ def _send_within_reach(
     return with_visits(residents.append_column("reach", pa.array(reach)), visits)
 
 
-def _search(present: pa.Table, count: int, radius: float) -> pa.Table:
-    """For residents and visitors, the nearest residents."""
-    present = present.take(pc.sort_indices(present[DOCUMENT]))
+def _nearest_residents(present: pa.Table, count: int, radius: float) -> np.ndarray:
+    """Positions of seekers and of their nearest residents, as two rows. Earlier rows win ties."""
     points, reach = to_matrix(present[FEATURES]), present["reach"].to_numpy()
-    (seekers,), (residents,) = np.nonzero(reach >= 0), np.nonzero(present["at_home"].to_numpy())
+    seekers, residents = np.flatnonzero(reach >= 0), np.flatnonzero(present["at_home"].to_numpy())
 
-    # One sortable number per pair: the rounded distance, then the place of the document.
+    # One sortable number per pair: the rounded distance, then the neighbour's position.
     nobody = np.iinfo(np.int64).max
     best = np.full((len(points), count), nobody)
-    for rows, columns, distances in blocks_within_reach(
-        points[seekers], reach[seekers], points[residents]
-    ):
+    blocks = blocks_within_reach(points[seekers], reach[seekers], points[residents])
+    for rows, columns, distances in blocks:
         rows, columns = seekers[rows], residents[columns]
         order = np.rint(distances * DISTANCE_STEPS).astype(np.int64) * len(points) + columns
         too_far = distances > np.minimum(reach[rows, None] + SLACK, radius)
         order = np.where(too_far | (rows[:, None] == columns), nobody, order)
         best[rows] = np.partition(np.hstack([best[rows], order]), count - 1, axis=1)[:, :count]
+    found = best < nobody
+    return np.array([np.nonzero(found)[0], best[found] % len(points)])
+
+
+def _without_interior(present: pa.Table, pairs: np.ndarray) -> np.ndarray:
+    """The pairs of seekers that have a foreign neighbour, or may find one in another region."""
+    (seekers, neighbours), labels = pairs, to_matrix(present[LABELS])
+    matters = present["travels"].to_numpy().copy()
+    matters[seekers[(labels[seekers] != labels[neighbours]).any(axis=1)]] = True
+    return pairs[:, matters[seekers]]
+
 
-    seeker, neighbour = np.nonzero(best < nobody)[0], best[best < nobody] % len(points)
+def _named_pairs(present: pa.Table, pairs: np.ndarray) -> pa.Table:
+    (seekers, neighbours), points = pairs, to_matrix(present[FEATURES])
     return pa.table(
         {
-            DOCUMENT: present[DOCUMENT].take(seeker),
-            NEIGHBOUR: present[DOCUMENT].take(neighbour),
-            "distance": np.sqrt(np.square(points[seeker] - points[neighbour]).sum(axis=1)),
+            DOCUMENT: present[DOCUMENT].take(seekers),
+            NEIGHBOUR: present[DOCUMENT].take(neighbours),
+            "distance": np.sqrt(np.square(points[seekers] - points[neighbours]).sum(axis=1)),
         }
     )
 
@@ -110,10 +133,11 @@ def stand_ins(customers: DataFrame, keys: Sequence[str], count: int) -> tuple[Da
     neighbour, and all later ones have the same neighbours as the last of those. Its `weight` says
     for how many customers it stands.
     """
-    first = first_per_group(customers.select(DOCUMENT, *keys), keys, [DOCUMENT], count + 1)
-    crowds = customers.groupBy(*keys).count().where(F.col("count") > count + 1)
+    keyed, group = with_sort_key(customers.select(DOCUMENT, *keys), keys)
+    first = first_per_group(keyed, group, [DOCUMENT], count + 1)
+    crowds = keyed.groupBy(group).count().where(F.col("count") > count + 1)
     weight = f"coalesce(IF(position > {count}, count - {count}, NULL), 1L) AS weight"
-    weighted = first.join(crowds, list(keys), "left").selectExpr(DOCUMENT, *keys, weight)
+    weighted = first.join(crowds, group, "left").selectExpr(DOCUMENT, *keys, weight)
     rows, measured = materialize_with(weighted, size=F.count("*"))
     return rows, measured["size"]
 

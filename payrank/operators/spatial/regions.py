@@ -109,7 +109,7 @@ def with_visits(residents: pa.Table, visits: Iterable[tuple[int, np.ndarray]]) -
     """A region's rows, plus copies addressed to the other regions they must be compared in.
 
     `visits` pairs a region with the positions of the rows that go there. `at_home` tells the
-    originals from the copies.
+    originals from the copies, and `travels` marks both kinds of a row that has copies.
     """
     size, home = residents.num_rows, residents[REGION][0].as_py()
     trips = [int(region) * size + rows for region, rows in [(home, np.arange(size)), *visits]]
@@ -117,7 +117,8 @@ def with_visits(residents: pa.Table, visits: Iterable[tuple[int, np.ndarray]]) -
     travelling = residents.take(rows).set_column(
         residents.schema.get_field_index(REGION), REGION, pa.array(regions, pa.int32())
     )
-    return travelling.append_column("at_home", pa.array(regions == home))
+    marked = travelling.append_column("at_home", pa.array(regions == home))
+    return marked.append_column("travels", pa.array(np.bincount(rows)[rows] > 1))
 
 
 def visit_schema(located: DataFrame, *doubles: str) -> StructType:
@@ -125,4 +126,4 @@ def visit_schema(located: DataFrame, *doubles: str) -> StructType:
     schema = StructType(list(located.schema))
     for name in doubles:
         schema.add(name, "double")
-    return schema.add("at_home", "boolean")
+    return schema.add("at_home", "boolean").add("travels", "boolean")

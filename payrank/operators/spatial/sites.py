@@ -6,7 +6,7 @@ those are collected, and their size depends on the model, not on the data.
 """
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -46,6 +46,11 @@ def of_segmentation(findings: Mapping[Cluster, Finding], segmentation: int) -> d
     return {label: findings[at, label] for at, label in sorted(findings) if at == segmentation}
 
 
+def with_sort_key(rows: DataFrame, arrays: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows and the columns to group them by: a hash, which sorts fast, then the arrays."""
+    return rows.withColumn("sort_key", F.xxhash64(*arrays)), ["sort_key", *arrays]
+
+
 def merge_into_sites(customers: DataFrame) -> tuple[DataFrame, int]:
     """Each vector and labels once, with a `weight` and its least document; and their number.
 
@@ -53,10 +58,11 @@ def merge_into_sites(customers: DataFrame) -> tuple[DataFrame, int]:
     """
     if LABELS not in customers.columns:
         customers = customers.withColumn(LABELS, F.expr("array(0)"))
-    merged = customers.groupBy(FEATURES, LABELS).agg(
+    keyed, group = with_sort_key(customers, [FEATURES, LABELS])
+    merged = keyed.groupBy(group).agg(
         F.expr("count(*) AS weight"), F.expr(f"min({DOCUMENT}) AS {DOCUMENT}")
     )
-    rows, measured = materialize_with(merged, count=F.count("*"))
+    rows, measured = materialize_with(merged.drop("sort_key"), count=F.count("*"))
     return rows, measured["count"]
 
 

@@ -35,9 +35,10 @@ def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
     """
     rows, size = stand_ins(labelled, [FEATURES, LABELS], NEIGHBOURS)
     theirs = rows.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{LABELS} AS theirs")
+    pairs = nearest_per_region(rows, size, NEIGHBOURS, skip_interior=True)
     order = [F.rint(F.col("distance") * DISTANCE_STEPS), NEIGHBOUR]
     foreign = (
-        first_per_group(nearest_per_region(rows, size, NEIGHBOURS), [DOCUMENT], order, NEIGHBOURS)
+        first_per_group(pairs, [DOCUMENT], order, NEIGHBOURS)
         .join(theirs, NEIGHBOUR)
         .join(rows.drop(FEATURES), DOCUMENT)
         .where(f"{LABELS} <> theirs")
