@@ -12,7 +12,7 @@ from payrank.workspace import materialize_with
 KEY_BUCKETS = 4_096
 
 # A bucket is split into shares of at least this many rows, and of four times the mean bucket.
-MIN_ROWS_PER_SALT = 10_000
+MIN_ROWS_PER_SALT = 500
 
 
 @dataclass(frozen=True)
@@ -84,10 +84,11 @@ def _shares_of_hot_buckets(rows: DataFrame, bucket: Column) -> Column | None:
 def _deal_and_copy(
     dealt: DataFrame, copied: DataFrame, shares: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    # The partition separates identical rows; unlike a random salt it is the same on a retry.
-    share = F.pmod(F.hash(F.spark_partition_id(), *dealt.columns), shares)
+    # Rows are dealt in turn, which parts identical ones. Sorting first makes a retry deal alike.
+    in_turn = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns))
+    share = F.pmod(F.monotonically_increasing_id(), shares).cast("int")
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-    return dealt.withColumn(salt, share), copied.withColumn(salt, every_share)
+    return in_turn.withColumn(salt, share), copied.withColumn(salt, every_share)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

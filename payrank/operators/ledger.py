@@ -10,7 +10,7 @@ from payrank.conventions import DOCUMENT
 from payrank.functions.numbers import finite
 from payrank.functions.text import is_blank
 from payrank.operators.indicators import add_tallies, classify_bills, tally_bills
-from payrank.operators.joins import join_lookup
+from payrank.operators.joins import Lookup
 from payrank.operators.ordering import latest_per_key
 from payrank.workspace import materialize
 
@@ -37,8 +37,9 @@ def validate_bills(bills: DataFrame) -> DataFrame:
 def tallies_before_and_after(bills: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tallies per document over each bill once, without and with the changes applied."""
     newest = materialize(latest_per_key(changes, BILL_ID, CHANGE_ORDER))
-    marked = join_lookup(bills, newest.selectExpr(BILL_ID, "true AS overruled"), BILL_ID)
-    stored = materialize(tally_bills(marked.distinct(), [DOCUMENT, "overruled"]))
+    overruled = Lookup.of(newest.selectExpr(BILL_ID, "true AS overruled"))
+    marked = bills.distinct().join(overruled.hinted(), BILL_ID, "left")
+    stored = materialize(tally_bills(marked, [DOCUMENT, "overruled"]))
     untouched = stored.where("overruled IS NULL").drop("overruled")
     after = untouched.unionByName(tally_bills(newest.where("NOT fl_excluida")))
     return add_tallies(stored), add_tallies(after)
@@ -54,11 +55,25 @@ def split_by_time(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
             yield changes.where((time >= start) & (time < end))
 
 
-def open_debt(bills: DataFrame) -> DataFrame:
-    """Number, amount and oldest date of the unpaid bills of each document that has any."""
+def open_bills_by_day(bills: DataFrame, sign: int = 1) -> DataFrame:
+    """What each unpaid bill with a document adds to its day's `bills` and `cents`, or takes off."""
     unpaid = classify_bills(bills).where(f"is_unpaid AND {DOCUMENT} IS NOT NULL")
-    return unpaid.groupBy(DOCUMENT).agg(
-        F.expr("count(*) AS open_bills"),
-        F.expr("coalesce(sum(cents), 0) / 100 AS open_amount"),
-        F.expr("min(dt_transacao) AS oldest_date"),
+    return unpaid.selectExpr(
+        DOCUMENT, "dt_transacao AS day", f"{sign}L AS bills", f"{sign} * nvl(cents, 0) AS cents"
+    )
+
+
+def open_debt(by_day: DataFrame) -> DataFrame:
+    """Per document: number, amount and oldest date of its open bills, and the `days` they have.
+
+    The days, at most one entry per calendar date, tell which date is oldest once a bill is paid.
+    """
+    days = by_day.groupBy(DOCUMENT, "day").agg(
+        F.expr("sum(bills) AS bills"), F.expr("sum(cents) AS cents")
+    )
+    return days.groupBy(DOCUMENT).agg(
+        F.expr("sum(bills) AS open_bills"),
+        F.expr("sum(cents) / 100 AS open_amount"),
+        F.expr("min(day) FILTER (WHERE bills > 0) AS oldest_date"),
+        F.expr("collect_list(struct(day, bills, cents)) FILTER (WHERE bills > 0) AS days"),
     )

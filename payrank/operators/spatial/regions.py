@@ -23,6 +23,7 @@ REGION = "region"
 # Regions are sized to occupy all cores, within these numbers of rows.
 MIN_REGION_ROWS = 500
 TARGET_REGION_ROWS = 20_000
+REGIONS_PER_TASK = 2
 
 # Tasks are told the bounds of all regions, so their number is limited; beyond it they grow.
 MAX_REGIONS = 16_384
@@ -34,7 +35,7 @@ GUIDE_ROWS_PER_REGION = 48
 class Regions(NamedTuple):
     """Boxes that tile the space, and the cuts that made them.
 
-    Cut number n moves the points of region `source` above `value` on `axis` to region n + 1.
+    A cut is a region, an axis and a value; the region's points above it form the next new region.
     """
 
     cuts: list[tuple[int, int, float]]
@@ -66,14 +67,14 @@ class Regions(NamedTuple):
     ) -> DataFrame:
         """Run `work` on the rows of each region."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(len(self.low), max(cores, len(self.low) // 4))
+        tasks = max(min(cores, len(self.low)), len(self.low) // REGIONS_PER_TASK, 2)
         return rows.repartitionById(tasks, REGION).groupBy(REGION).applyInArrow(work, schema)
 
 
 def plan_regions(rows: DataFrame, count: int, limit: int = MAX_REGIONS) -> Regions:
     """Cut the space of about `count` rows, at least one, by halving the fullest region."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(count // TARGET_REGION_ROWS, min(cores, count // MIN_REGION_ROWS), 1), limit)
+    wanted = min(max(count // TARGET_REGION_ROWS, min(cores, count // MIN_REGION_ROWS), 2), limit)
     guide_rows = wanted * GUIDE_ROWS_PER_REGION + 500
     picked = rows.where(uniform(ticket(DEFAULT_SEED, "guide", DOCUMENT)) < guide_rows / count)
     guide = to_matrix(picked.select(FEATURES).limit(2 * guide_rows).toArrow()[FEATURES])

@@ -108,7 +108,7 @@ class Sites:
     def of(cls, customers: DataFrame) -> "Sites":
         rows, count = merge_into_sites(customers)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, count // MIN_SITES_PER_TASK), count // MAX_SITES_PER_TASK, 1)
+        tasks = max(min(cores, count // MIN_SITES_PER_TASK), count // MAX_SITES_PER_TASK, 2)
         dealt = rows.withColumn("ticket", F.xxhash64(DOCUMENT)).repartition(tasks, DOCUMENT)
         return cls(rows, count, materialize(dealt.mapInArrow(_pack, "block binary")), tasks)
 

@@ -5,6 +5,7 @@ centroid and at most sqrt(d**2 + variance). That encloses every width between tw
 are refined until the bounds are close enough, and the middle is reported.
 """
 
+import warnings
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -53,7 +54,8 @@ def measure_silhouettes(
 ) -> dict[Cluster, Widths]:
     """The widths of every non-empty cluster of every segmentation.
 
-    The tolerance holds for each segmentation's overall mean or, if asked, for each cluster's.
+    The tolerance holds for each segmentation's overall mean or, if asked, for each cluster's. A
+    warning says so if even the finest sketch cannot prove it.
     """
     widths, anchors = {}, {}
     unsettled = list(range(segmentations)) if sites.count else []
@@ -64,6 +66,9 @@ def measure_silhouettes(
             anchors = draw_anchors(sites, unsettled, anchors, count)
         widths |= _bound_widths(sites, fill_cells(sites, anchors), unsettled)
         unsettled = [at for at in unsettled if _error(widths, at, per_cluster) > tolerance]
+    for at in unsettled:
+        error = _error(widths, at, per_cluster)
+        warnings.warn(f"silhouette {at} is only known to within {error:.3f}", stacklevel=2)
     return widths
 
 

@@ -74,10 +74,10 @@ class KeyedTable:
         """The newest complete step; None before anything is stored."""
         return max(self.snapshots.steps() + self.changes.steps(), default=None)
 
-    def start(self, rows: DataFrame) -> None:
-        """Store the starting rows as step 0, unless the table exists."""
+    def start(self, rows: DataFrame, step: int = 0) -> None:
+        """Store the starting rows, unless the table exists."""
         if self.last_step() is None:
-            self.snapshots.write(rows, 0)
+            self.snapshots.write(rows, step)
 
     def upsert(self, rows: DataFrame, step: int, remove_if: Column | None = None) -> None:
         """Add or replace rows by key, and remove the keys of rows for which `remove_if` holds."""

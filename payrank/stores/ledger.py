@@ -1,5 +1,7 @@
 """The stored bills, and per-customer tables that follow their changes."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,7 @@ from payrank.operators.indicators import (
     tally_bills,
     to_indicators,
 )
-from payrank.operators.joins import join_lookup
-from payrank.operators.ledger import BILL_ID, CHANGE_ORDER, open_debt
+from payrank.operators.ledger import BILL_ID, CHANGE_ORDER, open_bills_by_day, open_debt
 from payrank.operators.ordering import latest_per_key
 from payrank.sources.tables import BILL_CHANGES, BILLS
 from payrank.stores.keyed import KeyedTable
@@ -59,46 +60,64 @@ class BillLedger:
         return withdrawn, merged.where("NOT fl_excluida").select(BILLS.columns)
 
 
-class StoredSummary:
-    """The five indicators per document, kept in step with a ledger by adding differences."""
+class LedgerFollower(ABC):
+    """A table with one row per document, kept in step with a ledger from its changes alone."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, DOCUMENT, f"{DOCUMENT} string, {TALLY_DDL}")
+    def __init__(self, spark: SparkSession, path: str, ddl: str, bill_count: str) -> None:
+        self.table = KeyedTable(spark, path, DOCUMENT, f"{DOCUMENT} string, {ddl}")
+        self.bill_count = bill_count
 
     def catch_up(self, ledger: BillLedger) -> None:
         """Take in the merges not seen yet. Steps carry the ledger's numbers: none counts twice."""
         seen, newest = self.table.last_step(), ledger.table.last_step()
         if seen is None:
-            self.table.snapshots.write(tally_bills(ledger.bills()), newest)
+            self.table.start(self._from_bills(ledger.bills()), newest)
         elif seen < newest:
-            withdrawn, added = ledger.movements(seen, newest)
-            differences = tally_bills(added).unionByName(negate_tallies(tally_bills(withdrawn)))
-            differences = materialize(add_tallies(differences))
-            updated = add_tallies(self.table.lookup(differences).unionByName(differences))
-            self.table.upsert(updated, newest, remove_if=F.col("num_transacoes") == 0)
+            updated = self._updated(*ledger.movements(seen, newest))
+            self.table.upsert(updated, newest, remove_if=F.col(self.bill_count) == 0)
+
+    @abstractmethod
+    def _from_bills(self, bills: DataFrame) -> DataFrame:
+        """All rows, from all bills."""
+
+    @abstractmethod
+    def _updated(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+        """The new rows of the documents that lose or gain these bills."""
+
+
+class StoredSummary(LedgerFollower):
+    """The five indicators of every document that has a bill."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, TALLY_DDL, bill_count="num_transacoes")
 
     def indicators(self) -> DataFrame:
         return to_indicators(self.table.read())
 
+    def _from_bills(self, bills: DataFrame) -> DataFrame:
+        return tally_bills(bills)
 
-class StoredDebtors:
-    """`open_debt`, kept in step with a ledger.
+    def _updated(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+        differences = tally_bills(added).unionByName(negate_tallies(tally_bills(withdrawn)))
+        stored = self.table.lookup(withdrawn.union(added).select(DOCUMENT).distinct())
+        return add_tallies(stored.unionByName(differences))
 
-    An oldest date cannot be taken back like a sum, so affected documents are measured again.
-    """
+
+class StoredDebtors(LedgerFollower):
+    """Number, amount and oldest date of the open bills of every document that has any."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        ddl = f"{DOCUMENT} string, open_bills bigint, open_amount double, oldest_date date"
-        self.table = KeyedTable(spark, path, DOCUMENT, ddl)
+        ddl = """open_bills bigint, open_amount double, oldest_date date,
+            days array<struct<day date, bills bigint, cents double>>"""
+        super().__init__(spark, path, ddl, bill_count="open_bills")
 
-    def catch_up(self, ledger: BillLedger) -> None:
-        """Upsert the debtors that unseen merges touched, and remove those who owe nothing now."""
-        seen, newest = self.table.last_step(), ledger.table.last_step()
-        if seen is None:
-            self.table.snapshots.write(open_debt(ledger.bills()), newest)
-        elif seen < newest:
-            withdrawn, added = ledger.movements(seen, newest)
-            affected = open_debt(withdrawn.unionByName(added)).select(DOCUMENT)
-            debts = open_debt(join_lookup(ledger.bills(), affected, DOCUMENT, "left_semi"))
-            updated = affected.join(debts, DOCUMENT, "left")
-            self.table.upsert(updated, newest, remove_if=F.col("open_bills").isNull())
+    def debts(self) -> DataFrame:
+        return self.table.read().drop("days")
+
+    def _from_bills(self, bills: DataFrame) -> DataFrame:
+        return open_debt(open_bills_by_day(bills))
+
+    def _updated(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+        differences = open_bills_by_day(added).union(open_bills_by_day(withdrawn, sign=-1))
+        stored = self.table.lookup(differences.select(DOCUMENT).distinct())
+        return open_debt(stored.select(DOCUMENT, F.inline("days")).unionByName(differences))

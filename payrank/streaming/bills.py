@@ -140,7 +140,7 @@ def stream_open_debt(
     debtors.catch_up(ledger)
     changes = read_arrivals(spark, BILL_CHANGES, data_dir, folder, batches)
     work_off(open_debt_writer(changes, ledger, debtors), folder)
-    return debtors.table.read()
+    return debtors.debts()
 
 
 def stream_score_refresh(

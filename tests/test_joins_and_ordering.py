@@ -39,7 +39,7 @@ def test_lookup_equals_a_plain_join(spark, configure, monkeypatch, how, threshol
 
 def test_identical_rows_of_a_hot_key_are_spread(spark, configure, uncoalesced):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = spark.range(600_000, numPartitions=64).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    rows = spark.range(100_000, numPartitions=1).selectExpr("IF(id % 2 = 0, 0, id) AS key")
     assert largest_share(joins.join_lookup(rows, spark.range(9).toDF("key"), "key")) < 0.3
 
 

@@ -15,9 +15,9 @@ from payrank.operators.spatial import components, regions, sites
 from payrank.operators.spatial.neighbours import nearest_customers
 from payrank.operators.spatial.sites import Sites, of_segmentation
 from payrank.operators.spatial.sketch import PORTFOLIO_DRAWS, sketch_portfolio
+from payrank.operators.validity import silhouette
 from payrank.operators.validity.connectivity import measure_connectivity
 from payrank.operators.validity.dunn import measure_extents
-from payrank.operators.validity.silhouette import measure_silhouettes
 from tests.support import brute_force, laws
 from tests.support.comparing import assert_same_rows
 
@@ -99,7 +99,7 @@ def test_diameters_and_separations(customers, points, labels):
 
 
 def test_silhouette_bounds_enclose_the_exact_widths(customers, points, labels):
-    found = measure_silhouettes(Sites.of(customers), 3, per_cluster=True)
+    found = silhouette.measure_silhouettes(Sites.of(customers), 3, per_cluster=True)
     for at, column in enumerate(labels.T[:3]):
         widths, _ = brute_force.silhouettes(brute_force.distances(points), column)
         for label, cluster in of_segmentation(found, at).items():
@@ -107,6 +107,13 @@ def test_silhouette_bounds_enclose_the_exact_widths(customers, points, labels):
             assert abs(cluster.mean - widths[column == label].mean()) <= cluster.error + 1e-6
 
 
+@pytest.mark.parametrize("points", [sphere], indirect=True)
+def test_a_silhouette_outside_the_tolerance_gives_a_warning(customers, monkeypatch):
+    monkeypatch.setattr(silhouette, "ATTEMPTS", [(2,)])
+    with pytest.warns(UserWarning, match="only known to within"):
+        silhouette.measure_silhouettes(Sites.of(customers), 1)
+
+
 @pytest.mark.parametrize(("radius", "min_neighbours"), [(1 / 32, 10), (0.024, 3)])
 def test_dbscan(customers, points, radius, min_neighbours):
     found = segment_by_density(customers.drop("labels"), radius, min_neighbours)

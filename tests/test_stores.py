@@ -66,7 +66,7 @@ def test_followers_catch_up_after_stops_with_changes_in_reverse_order(spark, dat
 
     assert_same_rows(ledger.bills(), data.expected("billing_ledger_merge"))
     assert_same_rows(summary.indicators(), data.expected("summary_incremental_refresh"))
-    assert_same_rows(debtors.table.read(), data.expected("stream_open_debt"))
+    assert_same_rows(debtors.debts(), data.expected("stream_open_debt"))
 
 
 def test_refreshing_again_with_another_split_alters_nothing(spark, data, tmp_path):
