@@ -34,6 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    if parameter.annotation is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     is_list = get_origin(parameter.annotation) is Sequence
     kind = get_args(parameter.annotation)[0] if is_list else parameter.annotation
     return {

@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins of very many rows to a smaller table, balanced even if one key holds a third."""
 
 import re
 from dataclasses import dataclass
@@ -14,18 +14,23 @@ KEY_BUCKETS = 4_096
 # A bucket is split into shares of at least this many rows, and of four times the mean bucket.
 MIN_ROWS_PER_SALT = 500
 
+# A Bloom filter gets one 64-bit word per this many keys, up to a fixed size that is broadcast.
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 2**22
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A materialized table with its measured size, which decides how it is joined."""
 
     table: DataFrame
+    row_count: int
     size_in_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        table, measured = materialize_with(table, size=F.sum(_row_bytes(table)))
-        return cls(table, measured["size"] or 0)
+        table, measured = materialize_with(table, rows=F.count("*"), size=F.sum(_row_bytes(table)))
+        return cls(table, measured["rows"], measured["size"] or 0)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -40,9 +45,23 @@ class Lookup:
         if self.fits_broadcast:
             joined = rows.join(self.hinted(), key, how)
         else:
-            joined = salted_join(rows, self.hinted(), key, how)
+            shuffled = self.narrow(rows, key) if how == "left_semi" else rows
+            joined = salted_join(shuffled, self.hinted(), key, how)
         return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
 
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """Ahead of a shuffle join, drop most rows that have no partner, and none that has one."""
+        words = self.row_count // KEYS_PER_FILTER_WORD + 1
+        # With eight times the keys it was made for, the filter would let most rows through.
+        if self.fits_broadcast or words > 8 * MAX_FILTER_WORDS:
+            return rows
+        word = f"pmod(xxhash64({key}), {min(words, MAX_FILTER_WORDS)})"
+        mask = " | ".join(f"(1L << ((hash({key}) >> {6 * bit}) & 63))" for bit in range(4))
+        marks = self.table.selectExpr(f"{word} AS _word", f"{mask} AS _mask")
+        bloom_filter = marks.groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+        is_marked = F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0")
+        return rows.join(F.broadcast(bloom_filter), is_marked, "left_semi")
+
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows that may be skewed on `key` to a table of unknown size."""
@@ -84,11 +103,11 @@ def _shares_of_hot_buckets(rows: DataFrame, bucket: Column) -> Column | None:
 def _deal_and_copy(
     dealt: DataFrame, copied: DataFrame, shares: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    # Rows are dealt in turn, which parts identical ones. Sorting first makes a retry deal alike.
-    in_turn = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns))
-    share = F.pmod(F.monotonically_increasing_id(), shares).cast("int")
+    # Dealing by position parts identical rows. Sorting first makes a retried task deal alike.
+    ordered = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns), *dealt.columns)
+    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shares).cast("int")
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-    return in_turn.withColumn(salt, share), copied.withColumn(salt, every_share)
+    return ordered.withColumn(salt, share), copied.withColumn(salt, every_share)
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -97,6 +116,8 @@ def _row_bytes(rows: DataFrame) -> Column:
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind == "array<double>":
+            sizes.append(f"coalesce(16 + 8 * array_size({name}), 0)")
         elif "<" in kind:
             sizes.append(f"coalesce(octet_length(CAST({name} AS string)), 0)")
     return F.expr(" + ".join(sizes))

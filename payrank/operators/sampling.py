@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.functions.draws import ticket
 from payrank.operators.ordering import first_per_group, with_position
-from payrank.workspace import materialize, spread
+from payrank.workspace import cores_for, materialize
 
 # Tickets are counted by their leading bits to find where the sample ends.
 TICKET_BUCKET_BITS = 12
@@ -48,7 +48,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `_copy`, which counts from 1 among identical rows."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     runs = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_RUN}))"))
-    long_runs = spread(runs.where(f"_copies > {COPIES_PER_RUN}"), "_first", "_copies")
+    long_runs = runs.where(f"_copies > {COPIES_PER_RUN}").repartition(cores_for(rows), "_first")
     dealt = runs.where(f"_copies <= {COPIES_PER_RUN}").unionByName(long_runs)
     copy = f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _copies))) AS _copy"
     return dealt.select(*rows.columns, F.expr(copy))

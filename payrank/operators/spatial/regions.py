@@ -17,6 +17,7 @@ from payrank.conventions import DEFAULT_SEED, DOCUMENT
 from payrank.functions.draws import ticket, uniform
 from payrank.functions.geometry import to_matrix
 from payrank.operators.features import FEATURES
+from payrank.workspace import cores_for
 
 REGION = "region"
 
@@ -66,14 +67,13 @@ class Regions(NamedTuple):
         self, rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Run `work` on the rows of each region."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, len(self.low)), len(self.low) // REGIONS_PER_TASK, 2)
+        tasks = max(min(cores_for(rows), len(self.low)), len(self.low) // REGIONS_PER_TASK, 2)
         return rows.repartitionById(tasks, REGION).groupBy(REGION).applyInArrow(work, schema)
 
 
 def plan_regions(rows: DataFrame, count: int, limit: int = MAX_REGIONS) -> Regions:
     """Cut the space of about `count` rows, at least one, by halving the fullest region."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = cores_for(rows)
     wanted = min(max(count // TARGET_REGION_ROWS, min(cores, count // MIN_REGION_ROWS), 2), limit)
     guide_rows = wanted * GUIDE_ROWS_PER_REGION + 500
     picked = rows.where(uniform(ticket(DEFAULT_SEED, "guide", DOCUMENT)) < guide_rows / count)

@@ -20,7 +20,7 @@ from payrank.functions.draws import uniform_series
 from payrank.functions.geometry import groups_of, to_lists, to_matrix
 from payrank.operators.features import FEATURES
 from payrank.operators.ordering import first_per_group
-from payrank.workspace import materialize, materialize_with
+from payrank.workspace import cores_for, materialize, materialize_with
 
 # A customer's cluster, from 0, in each of several segmentations.
 LABELS = "labels"
@@ -107,7 +107,7 @@ class Sites:
     @classmethod
     def of(cls, customers: DataFrame) -> "Sites":
         rows, count = merge_into_sites(customers)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = cores_for(rows)
         tasks = max(min(cores, count // MIN_SITES_PER_TASK), count // MAX_SITES_PER_TASK, 2)
         dealt = rows.withColumn("ticket", F.xxhash64(DOCUMENT)).repartition(tasks, DOCUMENT)
         return cls(rows, count, materialize(dealt.mapInArrow(_pack, "block binary")), tasks)

@@ -20,6 +20,9 @@ LIFETIME_VALUE_RANGE = (800, 8000)
 BUREAU_SCORE_RANGE = (50, 1000)
 MARKET_DEBT_SHARES = {"SIM": 0.05, "NÃO": 0.95}
 
+# Each document turns into some eighty bills.
+DOCUMENTS_PER_TASK = 50_000
+
 
 def _documents(persons: DataFrame) -> DataFrame:
     return persons.select(DOCUMENT).where(F.col(DOCUMENT).isNotNull()).distinct()
@@ -54,7 +57,7 @@ def synthesize_bills(persons: DataFrame, run_date: date, seed: int) -> DataFrame
     numbered = with_total_before(counted, [DOCUMENT], "bills", "earlier_bills")
 
     drawn = _different_months(ticket(seed, "months", DOCUMENT), F.col("bills"), months)
-    bills = spread(numbered, DOCUMENT).select(
+    bills = spread(numbered, DOCUMENT, DOCUMENTS_PER_TASK).select(
         DOCUMENT, "earlier_bills", F.posexplode(drawn).alias("place", "month")
     )
 

@@ -1,4 +1,7 @@
-"""Whole jobs, from the raw inputs to the exported files. A rerun replaces its outputs."""
+"""Whole jobs, from the raw inputs to the exported files. A rerun replaces its outputs.
+
+Exported files hold one row object per line, or with `json_arrays` one array of them each.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -46,6 +49,7 @@ def tier_scoring_job(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    json_arrays: bool = False,
 ) -> DataFrame:
     """Read the person workbooks, then tier and score the persons who have bills.
 
@@ -58,7 +62,7 @@ def tier_scoring_job(
     publish(opened.quarantine, f"{folder}/quarantine")
     persons = widen_persons(opened.persons, run_date)
     scores = score_card(score_customers(bills, persons))
-    _export_scoring(persons, bills, scores, folder)
+    _export(folder, json_arrays, _scoring_tables(persons, bills, scores))
     return scores
 
 
@@ -69,6 +73,7 @@ def model_scoring_job(
     run_date: date = DEFAULT_RUN_DATE,
     sizes: Sequence[int] = CANDIDATE_SIZES,
     seed: int = DEFAULT_SEED,
+    json_arrays: bool = False,
 ) -> DataFrame:
     """Score registered and hand-entered customers, validate clusterings, and number their tiers.
 
@@ -88,7 +93,7 @@ def model_scoring_job(
 
     def tier_and_export() -> DataFrame:
         tiered = add_tiers(scored, NUMBERED_TIERS)
-        _export_scoring(persons, bills, tiered, folder)
+        _export(folder, json_arrays, _scoring_tables(persons, bills, tiered))
         return tiered
 
     scores, _ = run_together(spark, tier_and_export, validate)
@@ -152,6 +157,7 @@ def sampled_scoring_job(
     run_date: date = DEFAULT_RUN_DATE,
     share: float = DEFAULT_SAMPLE_SHARE,
     seed: int = DEFAULT_SEED,
+    json_arrays: bool = False,
 ) -> DataFrame:
     """Try the scoring on a pilot group: a seeded share of the register, scaled among itself.
 
@@ -161,7 +167,7 @@ def sampled_scoring_job(
     bills = BILLS.read(spark, data_dir)
     persons = normalize_persons(person_sample_exact(spark, data_dir, share, seed), run_date)
     scores = score_customers(bills, persons)
-    _export_scoring(persons, bills, scores, folder)
+    _export(folder, json_arrays, _scoring_tables(persons, bills, scores))
     return join_lookup(persons, scores.drop(*POINT_COLUMNS), DOCUMENT)
 
 
@@ -171,6 +177,7 @@ def synthetic_scoring_job(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     seed: int = DEFAULT_SEED,
+    json_arrays: bool = False,
 ) -> DataFrame:
     """Rehearse the whole scoring with nothing but a register, on stand-in bills.
 
@@ -181,17 +188,20 @@ def synthetic_scoring_job(
     bills = synthesize_bills(persons, run_date, seed)
     scores = score_card(add_score(summarize(bills)))
     health = synthesize_financial_health(persons, seed)
-    _export(folder, persons=persons, bills=bills, scores=scores, financial_health=health)
+    tables = {"bills": bills, "persons": persons, "scores": scores, "financial_health": health}
+    _export(folder, json_arrays, tables)
     return scores
 
 
-def _export_scoring(persons: DataFrame, bills: DataFrame, scores: DataFrame, folder: str) -> None:
-    """Export all persons, the scores, and the bills of the scored customers."""
+def _scoring_tables(
+    persons: DataFrame, bills: DataFrame, scores: DataFrame
+) -> dict[str, DataFrame]:
+    """All persons, the scores, and the bills of the scored customers."""
     scored_bills = join_lookup(bills, scores.select(DOCUMENT), DOCUMENT, "left_semi")
-    _export(folder, bills=scored_bills, persons=persons, scores=scores)
+    return {"bills": scored_bills, "persons": persons, "scores": scores}
 
 
-def _export(folder: str, **tables: DataFrame) -> None:
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_json_lines, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    run_together(spark, *writes)
+def _export(folder: str, json_arrays: bool, tables: dict[str, DataFrame]) -> None:
+    write = write_json_arrays if json_arrays else write_json_lines
+    writes = [partial(write, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    run_together(tables["scores"].sparkSession, *writes)

@@ -14,6 +14,8 @@ from payrank.sources.tables import PERSON_RAW, PERSON_WORKBOOKS
 from payrank.sources.xlsx import first_sheet_rows
 from payrank.workspace import materialize, spread
 
+FILES_PER_TASK = 2_000
+
 _FIELDS = PERSON_RAW.columns
 
 # A file gives one record per person, and one without a sheet row that reports on the file.
@@ -71,7 +73,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_workbooks(uploads: DataFrame) -> OpenedWorkbooks:
     """Read the first sheet of every upload. A broken file gives no person and stops nothing."""
     schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
-    records = spread(uploads, "id_arquivo").mapInArrow(_open_uploads, schema)
+    records = spread(uploads, "id_arquivo", FILES_PER_TASK).mapInArrow(_open_uploads, schema)
     return OpenedWorkbooks(materialize(records))
 
 

@@ -101,13 +101,15 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows for the keys in `keys`, which holds each key once.
 
-        If those are few enough to broadcast, the table is scanned but not shuffled.
+        The table is scanned, but rows that cannot match are dropped before any shuffle.
         """
         snapshot, pending = self._current_steps()
         versions = self.snapshots.read(snapshot).selectExpr("*", "false AS removed")
         versions = versions.unionByName(self.changes.read(pending))
-        wanted = Lookup.of(keys.selectExpr(f"{self.key} AS wanted")).hinted()
-        found = versions.join(wanted, F.expr(f"{self.key} <=> wanted"), "left_semi")
+        wanted = Lookup.of(keys.select(self.key))
+        found = wanted.narrow(versions, self.key).join(
+            wanted.hinted().toDF("wanted"), F.expr(f"{self.key} <=> wanted"), "left_semi"
+        )
         return self._surviving(found).drop("step")
 
     def _current_steps(self) -> tuple[list[int], list[int]]:

@@ -58,21 +58,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are small but costly to process over all cores.
+def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Deal rows that are cheap to count but costly to process over all cores.
 
     The number of partitions is explicit, because Spark would otherwise merge them by size.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(cores_for(rows), rows.count() // rows_per_task), key)
+
+
+def cores_for(rows: DataFrame) -> int:
+    """How many tasks on these rows can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

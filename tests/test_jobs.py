@@ -26,11 +26,11 @@ from tests.support.comparing import (
 on_all_portfolios = pytest.mark.datasets("sf0.01", "awkward", "empty")
 
 
-def assert_scoring_exports(folder, data, scored):
+def assert_scoring_exports(folder, data, scored, read=json_lines):
     documents = {row["fiscaldocument"] for row in records(scored)}
     bills = [row for row in data.rows("billing_transactions") if row["fiscaldocument"] in documents]
-    assert_same_rows(json_lines(folder / "bills"), as_exported(only(bills, BILLS.columns)))
-    assert_same_rows(json_lines(folder / "scores"), as_exported(scored))
+    assert_same_rows(read(folder / "bills"), as_exported(only(bills, BILLS.columns)))
+    assert_same_rows(read(folder / "scores"), as_exported(scored))
 
 
 @on_all_portfolios
@@ -48,9 +48,9 @@ def test_tier_scoring_job(spark, data, tmp_path):
 
 def test_a_rerun_replaces_every_output(spark, data, dataset, tmp_path):
     jobs.tier_scoring_job(spark, dataset("sf0.001").path, str(tmp_path))
-    result = jobs.tier_scoring_job(spark, data.path, str(tmp_path))
+    result = jobs.tier_scoring_job(spark, data.path, str(tmp_path), json_arrays=True)
 
-    assert_scoring_exports(tmp_path, data, result)
+    assert_scoring_exports(tmp_path, data, result, read=json_arrays)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 3
 
 

@@ -43,6 +43,14 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, configure, uncoalesced):
     assert largest_share(joins.join_lookup(rows, spark.range(9).toDF("key"), "key")) < 0.3
 
 
+def test_narrowing_keeps_every_partner_and_few_others(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(100_000).selectExpr("id", "nullif(string(id), '7') AS key")
+    kept = joins.Lookup.of(rows.where("id < 5000").select("key")).narrow(rows, "key")
+    assert kept.where("id < 5000").count() == 5_000
+    assert kept.count() < 6_000
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10k")
     assert joins.Lookup.of(spark.range(20).selectExpr("'short' AS text")).fits_broadcast

@@ -44,7 +44,8 @@ def test_a_stopped_step_is_invisible_and_a_finished_one_is_final(spark, table):
     assert dict(table.read().collect()) == {"a": 10, "b": 2, None: 3}
 
 
-def test_followers_catch_up_after_stops_with_changes_in_reverse_order(spark, data, tmp_path):
+def test_followers_catch_up_after_stops_in_reverse_order(spark, configure, data, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     ledger = BillLedger(spark, f"{tmp_path}/ledger")
     summary = StoredSummary(spark, f"{tmp_path}/summary")
     debtors = StoredDebtors(spark, f"{tmp_path}/debtors")
