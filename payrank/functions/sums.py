@@ -6,14 +6,14 @@ for numbers near 1 and up to some two billion rows.
 
 import numpy as np
 
+PIECES = 3
 _PIECE = 2.0**22
-_PIECES = 3
 
 
 def in_pieces(values: np.ndarray) -> np.ndarray:
     """A matrix with every column replaced by the columns of its pieces."""
     pieces = []
-    for step in range(1, _PIECES + 1):
+    for step in range(1, PIECES + 1):
         pieces.append(np.rint(values * _PIECE**step) / _PIECE**step)
         values = values - pieces[-1]
     return np.asfortranarray(np.hstack(pieces))
@@ -21,7 +21,7 @@ def in_pieces(values: np.ndarray) -> np.ndarray:
 
 def from_pieces(sums: np.ndarray) -> np.ndarray:
     """The sums of the original columns, from the sums of their pieces."""
-    return sum(reversed(np.split(sums, _PIECES, axis=-1)))
+    return sum(reversed(np.split(sums, PIECES, axis=-1)))
 
 
 def grouped_sums(

@@ -92,8 +92,8 @@ def _find_cores(
         .agg(F.sum("weight").alias("around"))
     )
     is_core = f"in_full_cell OR weight + coalesce(around, 0) >= {min_neighbours} AS is_core"
-    judged = marked.join(around, DOCUMENT, "left").selectExpr(DOCUMENT, FEATURES, "cell", is_core)
-    return materialize(judged), neighbours
+    decided = marked.join(around, DOCUMENT, "left").selectExpr(DOCUMENT, FEATURES, "cell", is_core)
+    return materialize(decided), neighbours
 
 
 def _connect(cores: DataFrame, radius: float) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
-from payrank.functions.numbers import cents
 from payrank.functions.text import nfc
-from payrank.operators.indicators import Indicator
+from payrank.operators.indicators import Indicator, classify_bills
 from payrank.operators.scoring import SCORE, TOTAL, scale_total
 from payrank.operators.small_tables import bounded_rows
 from payrank.operators.tiers import fit_tiers
@@ -22,8 +21,9 @@ from payrank.operators.tiers import fit_tiers
 # What each measure computes from the selected bills; `age` is a bill's days before the run date.
 MEASURES = {
     "count": "count(*) {selected}",
-    "sum": "coalesce(sum(cents) {selected}, 0) / 100",
-    "mean": "avg(cents) {selected} / 100",
+    "sum": "coalesce(sum(cents) {selected} + sum(excess) {selected}, 0) / 100",
+    "mean": """try_divide(
+        sum(cents) {selected} + sum(excess) {selected}, count_if(has_amount) {selected}) / 100""",
     "span": "max(age) {selected} - min(age) {selected}",
     "recency": "min(age) {selected}",
 }
@@ -66,10 +66,12 @@ def measure_bills(
     """One row per document, with a column for each indicator. An unknown measure gives null."""
     if not indicators:
         return bills.select(DOCUMENT).distinct()
-    prepared = bills.select(
+    prepared = classify_bills(bills).select(
         DOCUMENT,
+        "has_amount",
+        "cents",
+        "excess",
         nfc(F.col("nm_status_cobranca")).alias("status"),
-        cents("num_valor_cobranca").alias("cents"),
         F.datediff(F.lit(run_date), "dt_transacao").alias("age"),
     )
     selections = {f"in_{indicator.name}": _selects(indicator) for indicator in indicators}

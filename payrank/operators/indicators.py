@@ -55,33 +55,46 @@ INDICATOR_DDL = """
     num_transacoes bigint, num_transacoes_paga bigint, num_valor_pago double,
     num_transacoes_nao_paga bigint, num_valor_nao_pago double"""
 
+# Whole multiples of this many cents, some eleven billion in money, are added up apart as the
+# "excess". A mistyped giant amount then swallows no cents of other bills, and can be taken back.
+EXCESS_UNIT = 2**40
+
 # Each tally as an aggregate over classified bills.
 TALLIES = {
     "num_transacoes": "count(*)",
     "num_transacoes_paga": "count_if(is_paid)",
-    "paid_cents": "coalesce(sum(IF(is_paid, cents, NULL)), 0)",
+    "paid_cents": "sum(IF(is_paid, cents, 0))",
+    "paid_excess": "sum(IF(is_paid, excess, 0))",
     "num_transacoes_nao_paga": "count_if(is_unpaid)",
-    "unpaid_cents": "coalesce(sum(IF(is_unpaid, cents, NULL)), 0)",
+    "unpaid_cents": "sum(IF(is_unpaid, cents, 0))",
+    "unpaid_excess": "sum(IF(is_unpaid, excess, 0))",
 }
 TALLY_DDL = """
-    num_transacoes bigint, num_transacoes_paga bigint, paid_cents double,
-    num_transacoes_nao_paga bigint, unpaid_cents double"""
+    num_transacoes bigint, num_transacoes_paga bigint, paid_cents double, paid_excess double,
+    num_transacoes_nao_paga bigint, unpaid_cents double, unpaid_excess double"""
 
 _AMOUNTS = {
-    "paid_cents": "paid_cents / 100 AS num_valor_pago",
-    "unpaid_cents": "unpaid_cents / 100 AS num_valor_nao_pago",
+    "paid_cents": "(paid_cents + paid_excess) / 100 AS num_valor_pago",
+    "unpaid_cents": "(unpaid_cents + unpaid_excess) / 100 AS num_valor_nao_pago",
 }
 
 
 def classify_bills(bills: DataFrame) -> DataFrame:
-    """Add `is_paid`, `is_unpaid` and the amount in `cents`."""
-    return bills.withColumns(
+    """Add `is_paid`, `is_unpaid`, `has_amount`, and the amount or 0 as `cents` plus `excess`."""
+    classified = bills.withColumns(
         {
             "is_paid": is_spelling_of("nm_status_cobranca", PAID),
             "is_unpaid": is_spelling_of("nm_status_cobranca", UNPAID),
-            "cents": cents("num_valor_cobranca"),
+            "all_cents": cents("num_valor_cobranca"),
         }
     )
+    excess = f"rint(coalesce(all_cents, 0) / {EXCESS_UNIT}) * {EXCESS_UNIT}"
+    return classified.selectExpr(
+        "* EXCEPT (all_cents)",
+        "all_cents IS NOT NULL AS has_amount",
+        f"coalesce(all_cents, 0) - {excess} AS cents",
+        f"{excess} AS excess",
+    )
 
 
 def tally_bills(
@@ -107,7 +120,8 @@ def negate_tallies(tallies: DataFrame) -> DataFrame:
 
 def to_indicators(tallies: DataFrame) -> DataFrame:
     """Turn cents into amounts, leaving all other columns in place."""
-    return tallies.selectExpr(*(_AMOUNTS.get(column, column) for column in tallies.columns))
+    columns = [column for column in tallies.columns if not column.endswith("paid_excess")]
+    return tallies.selectExpr(*(_AMOUNTS.get(column, column) for column in columns))
 
 
 def summarize(bills: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
@@ -119,8 +133,8 @@ def summarize_strictly(bills: DataFrame) -> DataFrame:
     """The five indicators per document, null wherever a missing value could have changed them."""
     gaps = [
         F.expr("count_if(nm_status_cobranca IS NULL) > 0 AS no_status"),
-        F.expr("count_if(is_paid AND cents IS NULL) > 0 AS no_paid_amount"),
-        F.expr("count_if(is_unpaid AND cents IS NULL) > 0 AS no_unpaid_amount"),
+        F.expr("count_if(is_paid AND NOT has_amount) > 0 AS no_paid_amount"),
+        F.expr("count_if(is_unpaid AND NOT has_amount) > 0 AS no_unpaid_amount"),
     ]
     return summarize(bills, also=gaps).selectExpr(
         DOCUMENT,

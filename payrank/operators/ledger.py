@@ -56,11 +56,10 @@ def split_by_time(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
 
 
 def open_bills_by_day(bills: DataFrame, sign: int = 1) -> DataFrame:
-    """What each unpaid bill with a document adds to its day's `bills` and `cents`, or takes off."""
+    """What each unpaid bill with a document adds to the totals of its day, or takes off them."""
     unpaid = classify_bills(bills).where(f"is_unpaid AND {DOCUMENT} IS NOT NULL")
-    return unpaid.selectExpr(
-        DOCUMENT, "dt_transacao AS day", f"{sign}L AS bills", f"{sign} * nvl(cents, 0) AS cents"
-    )
+    amount = [f"{sign} * {part} AS {part}" for part in ("cents", "excess")]
+    return unpaid.selectExpr(DOCUMENT, "dt_transacao AS day", f"{sign}L AS bills", *amount)
 
 
 def open_debt(by_day: DataFrame) -> DataFrame:
@@ -68,12 +67,11 @@ def open_debt(by_day: DataFrame) -> DataFrame:
 
     The days, at most one entry per calendar date, tell which date is oldest once a bill is paid.
     """
-    days = by_day.groupBy(DOCUMENT, "day").agg(
-        F.expr("sum(bills) AS bills"), F.expr("sum(cents) AS cents")
-    )
+    totals = [F.sum(name).alias(name) for name in ("bills", "cents", "excess")]
+    days = by_day.groupBy(DOCUMENT, "day").agg(*totals)
     return days.groupBy(DOCUMENT).agg(
         F.expr("sum(bills) AS open_bills"),
-        F.expr("sum(cents) / 100 AS open_amount"),
+        F.expr("(sum(cents) + sum(excess)) / 100 AS open_amount"),
         F.expr("min(day) FILTER (WHERE bills > 0) AS oldest_date"),
-        F.expr("collect_list(struct(day, bills, cents)) FILTER (WHERE bills > 0) AS days"),
+        F.expr("collect_list(struct(day, bills, cents, excess)) FILTER (WHERE bills > 0) AS days"),
     )

@@ -8,6 +8,7 @@ those are collected, and their size depends on the model, not on the data.
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -29,8 +30,8 @@ LABELS = "labels"
 MIN_SITES_PER_TASK = 2_000
 MAX_SITES_PER_TASK = 1_000_000
 
-# Partial sums of up to this many tasks are collected directly; of more, added up by Spark first.
-MAX_DIRECT_PARTIALS = 32
+# Partial sums are collected directly up to this many numbers, and else added up by Spark first.
+MAX_DIRECT_NUMBERS = 3_000_000
 
 # The position of a segmentation among the labels, and a label in it.
 Cluster = tuple[int, int]
@@ -40,6 +41,8 @@ Entries = Iterable[tuple[tuple[int, ...], np.ndarray, np.ndarray]]
 
 Finding = TypeVar("Finding")
 
+_MATRIX_ROWS = "matrix bigint, height bigint, entries array<double>"
+
 
 def of_segmentation(findings: Mapping[Cluster, Finding], segmentation: int) -> dict[int, Finding]:
     """The findings about one segmentation's clusters, by ascending label."""
@@ -112,28 +115,25 @@ class Sites:
         dealt = rows.withColumn("ticket", F.xxhash64(DOCUMENT)).repartition(tasks, DOCUMENT)
         return cls(rows, count, materialize(dealt.mapInArrow(_pack, "block binary")), tasks)
 
-    def total(self, measure: Callable[[Batch], list[np.ndarray]]) -> list[np.ndarray]:
-        """Sum, over all sites, the matrices of fixed shapes that `measure` gives for a batch."""
+    def total(
+        self, measure: Callable[[Batch], list[np.ndarray]], numbers: int = 50_000
+    ) -> list[np.ndarray]:
+        """Sum, over all sites, the matrices that `measure` gives for a batch.
+
+        Their shapes are fixed, and together they hold no more than about `numbers` entries.
+        """
 
         def per_task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = []
-            for rows in _unpack(blocks):
-                parts = measure(Batch.of(rows))
-                sums = [so_far + part for so_far, part in zip(sums, parts)] if sums else parts
-            for number, matrix in enumerate(sums):
-                row, column = np.indices(matrix.shape, dtype=np.int32).reshape(2, -1)
-                cells = {"row": row, "column": column, "value": matrix.ravel().astype(float)}
-                yield pa.record_batch({"matrix": np.full_like(row, number), **cells})
-
-        partial = self.blocks.mapInArrow(per_task, "matrix int, row int, column int, value double")
-        if self.tasks > MAX_DIRECT_PARTIALS:
-            partial = partial.groupBy("matrix", "row", "column").sum("value")
-        matrix, row, column, value = (cells.to_numpy() for cells in partial.toArrow().columns)
-        totals = []
-        for _, cells in groups_of(matrix):
-            totals.append(np.zeros((row[cells].max() + 1, column[cells].max() + 1)))
-            np.add.at(totals[-1], (row[cells], column[cells]), value[cells])
-        return totals
+            parts = (enumerate(measure(Batch.of(rows))) for rows in _unpack(blocks))
+            return _as_rows(_add_up(chain.from_iterable(parts)))
+
+        partial = self.blocks.mapInArrow(per_task, _MATRIX_ROWS)
+        if self.tasks * numbers > MAX_DIRECT_NUMBERS:
+            partial = partial.repartition("matrix").mapInArrow(
+                lambda rows: _as_rows(_add_up(_as_matrices(rows))), _MATRIX_ROWS
+            )
+        sums = _add_up(_as_matrices(partial.toArrow().to_batches()))
+        return [sums[number] for number in sorted(sums)]
 
     def best(
         self, enter: Callable[[Batch], Entries], keep: int, lottery: str | None = None
@@ -145,9 +145,10 @@ class Sites:
         """
 
         def per_task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            leaders = {}
             for rows in _unpack(blocks):
                 if entries := list(enter(Batch.of(rows))):
-                    yield _finalists(rows, entries, keep, lottery)
+                    yield _finalists(rows, entries, _luck(rows, lottery), leaders, keep)
 
         finalists = self.blocks.mapInArrow(
             per_task,
@@ -171,19 +172,42 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(block.as_buffer())
 
 
+def _add_up(matrices: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    sums = {}
+    for number, matrix in matrices:
+        sums[number] = sums.get(number, 0.0) + matrix
+    return sums
+
+
+def _as_rows(matrices: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for number, matrix in matrices.items():
+        entries = to_lists(matrix.reshape(1, -1))
+        yield pa.record_batch({"matrix": [number], "height": [len(matrix)], "entries": entries})
+
+
+def _as_matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for rows in batches:
+        for number, height, entries in zip(*rows.columns):
+            yield number.as_py(), entries.values.to_numpy().reshape(height.as_py(), -1)
+
+
+def _luck(rows: pa.RecordBatch, lottery: str | None) -> np.ndarray:
+    """A factor per site. Dividing merits by exponential draws makes the best a weighted sample."""
+    if not lottery:
+        return np.ones(rows.num_rows)
+    step = np.array([zlib.crc32(lottery.encode())])
+    return -1 / np.log(uniform_series(rows["ticket"].to_numpy(), step)[:, 0])
+
+
 def _finalists(
-    rows: pa.RecordBatch, entries: Entries, keep: int, lottery: str | None
+    rows: pa.RecordBatch, entries: Entries, luck: np.ndarray, leaders: dict, keep: int
 ) -> pa.RecordBatch:
-    """Those of one batch's entrants that can still be among the best."""
-    luck = np.ones(rows.num_rows)
-    if lottery:
-        # Dividing merits by exponential draws and keeping the greatest is a weighted sample.
-        step = np.array([zlib.crc32(lottery.encode())])
-        luck = -1 / np.log(uniform_series(rows["ticket"].to_numpy(), step)[:, 0])
+    """The batch's entrants that are among the task's best so far, whose merits `leaders` tracks."""
     kept = []
     for contest, entrants, merits in entries:
         merits = merits * luck[entrants]
-        leads = merits >= (np.partition(merits, -keep)[-keep] if len(merits) > keep else -np.inf)
+        leaders[contest] = np.sort(np.concatenate([leaders.get(contest, ()), merits]))[-keep:]
+        leads = merits >= leaders[contest].min(initial=np.inf)
         kept.append((np.tile(contest, (leads.sum(), 1)), entrants[leads], merits[leads]))
     contests, positions, merits = map(np.concatenate, zip(*kept))
     finalists = rows.select([DOCUMENT, FEATURES]).take(positions)

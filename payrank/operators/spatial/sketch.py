@@ -18,6 +18,9 @@ from payrank.operators.spatial.sites import Batch, Chosen, Cluster, Entries, Sit
 # Anchors drawn in each pass for the sketch of a whole portfolio.
 PORTFOLIO_DRAWS = (256, 768)
 
+# A weight, and five offsets and their square in three pieces each.
+SUMS_PER_CELL = 19
+
 
 class Sketch(NamedTuple):
     """Per cell: its anchor site, and its customers' number, mean and mean squared deviation."""
@@ -82,13 +85,17 @@ def fill_cells(sites: Sites, anchors: Mapping[Cluster, Chosen]) -> dict[Cluster,
             sums.append(grouped_sums(values, batch.weights[members], cells, len(points)))
         return sums
 
+    totals = sites.total(measure, numbers=SUMS_PER_CELL * sum(map(len, placed.values())))
     sketches = {}
-    for (cluster, chosen), sums in zip(anchors.items(), sites.total(measure)):
-        weights = sums[:, 0]
-        means = from_pieces(sums[:, 1:]) / weights[:, None]
+    for (cluster, chosen), sums in zip(anchors.items(), totals):
+        # An anchor immeasurably close to an earlier one gets nobody.
+        filled = np.flatnonzero(sums[:, 0])
+        kept = Chosen([chosen.documents[at] for at in filled], chosen.points[filled])
+        weights = sums[filled, 0]
+        means = from_pieces(sums[filled, 1:]) / weights[:, None]
         shifts = means[:, :-1]
         variances = np.maximum(means[:, -1] - np.square(shifts).sum(axis=1), 0)
-        sketches[cluster] = Sketch(chosen, weights, chosen.points + shifts, variances)
+        sketches[cluster] = Sketch(kept, weights, kept.points + shifts, variances)
     return sketches
 
 

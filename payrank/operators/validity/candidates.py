@@ -108,6 +108,7 @@ METHODS = {
     "mca": _correspondence,
 }
 STANDARD_METHODS = ("hierarchical", "kmeans", "pam")
+CATEGORICAL_METHODS = {"kmodes", "kprototypes", "mca"}
 
 
 def compare_methods(
@@ -118,7 +119,7 @@ def compare_methods(
 ) -> Comparison:
     """Fit the methods side by side and measure every segmentation on the customers' points.
 
-    For kmodes, kprototypes and mca the customers must have the category columns too.
+    For the `CATEGORICAL_METHODS` the customers must have the category columns too.
     """
     if unknown := set(methods) - set(METHODS):
         raise ValueError(f"unknown method(s) {sorted(unknown)}; choose from {list(METHODS)}")

@@ -26,7 +26,7 @@ from payrank.operators.reports import customer_records
 from payrank.operators.scoring import SCORE, add_score, score_customers
 from payrank.operators.synthetic import synthesize_bills, synthesize_financial_health
 from payrank.operators.tiers import add_tiers, score_card
-from payrank.operators.validity.candidates import compare_methods
+from payrank.operators.validity.candidates import CATEGORICAL_METHODS, compare_methods
 from payrank.plans import inputs
 from payrank.plans.persons import append_manual_customers, person_sample_exact, person_wide
 from payrank.sources.json_files import write_json_arrays, write_json_lines
@@ -39,7 +39,7 @@ from payrank.sources.tables import (
     publish,
 )
 from payrank.sources.workbooks import open_workbooks, read_uploads
-from payrank.workspace import output_folder, run_together
+from payrank.workspace import materialize, output_folder, run_together
 
 NUMBERED_TIERS = (1, 2, 3)
 
@@ -104,6 +104,7 @@ def negotiation_offer_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
     methods: Sequence[str] = ("hierarchical", "kmeans"),
     sizes: Sequence[int] = CANDIDATE_SIZES,
     seed: int = DEFAULT_SEED,
@@ -116,9 +117,12 @@ def negotiation_offer_job(
     rules = DISCOUNT_RULES.read(spark, data_dir)
     overrides = DISCOUNT_OVERRIDES.read(spark, data_dir)
     customers = with_features(inputs.scores(spark, data_dir)).select(DOCUMENT, SCORE, FEATURES)
+    if CATEGORICAL_METHODS.intersection(methods):
+        customers = materialize(inputs.categorized(customers, data_dir, run_date))
 
     comparison = compare_methods(customers, methods, sizes, seed)
-    segmented = rank_clusters_by_score(comparison.chosen_labels().drop(FEATURES))
+    clustered = comparison.chosen_labels().select(DOCUMENT, SCORE, "method", "k", "cluster")
+    segmented = rank_clusters_by_score(clustered)
     offers = apply_overrides(suggest_rates(segmented, rules), overrides).drop("id_regra")
     run_together(
         spark,

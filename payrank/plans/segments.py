@@ -157,5 +157,5 @@ def dbscan_segments(
 
 
 def approx_customer_neighbours(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Find each customer's most similar customers."""
+    """Find each customer's most similar customers. The search is exact, and about linear."""
     return nearest_customers(inputs.vectors(spark, data_dir), count)

@@ -1,4 +1,4 @@
-"""Judging the segments in use, and choosing among clustering models."""
+"""Measuring the segments in use, and choosing among clustering models."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -133,7 +133,7 @@ def best_of_all_methods(
 ) -> DataFrame:
     """Choose the best segmentation among all eight methods; returns every candidate's measures.
 
-    Whatever a method clusters on, it is judged on the five points, because segments exist to tell
+    Whatever a method clusters on, it is measured on the five points, as segments exist to tell
     payment behaviour apart. Writes `measures`, and the chosen model's clusters to `labels`.
     """
     customers = materialize(inputs.categorized(inputs.vectors(spark, data_dir), data_dir, run_date))

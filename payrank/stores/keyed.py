@@ -58,8 +58,8 @@ class KeyedTable:
     """A table with one row per key: a snapshot, overlaid by the rows that changed since.
 
     An upsert writes only the changed rows. Every `snapshot_every` upserts they are folded into a
-    new snapshot, which keeps reading cheap. Superseded folders are left for the storage's
-    retention rule to expire.
+    new snapshot, which keeps reading cheap. Nothing is deleted here; steps older than the newest
+    snapshot may be, once no reader needs them.
     """
 
     def __init__(

@@ -108,7 +108,7 @@ class StoredDebtors(LedgerFollower):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         ddl = """open_bills bigint, open_amount double, oldest_date date,
-            days array<struct<day date, bills bigint, cents double>>"""
+            days array<struct<day date, bills bigint, cents double, excess double>>"""
         super().__init__(spark, path, ddl, bill_count="open_bills")
 
     def debts(self) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from payrank.conventions import TIER_LABELS
 from payrank.errors import InputError
 from payrank.operators.features import require_unique_key
 from payrank.operators.indicators import INDICATOR_COLUMNS
@@ -97,6 +98,12 @@ def test_negotiation_offer_job(spark, data, tmp_path):
         assert list(offer.values())[5:] == [segment, suggested, manual, rate]
 
 
+def test_offers_can_rest_on_a_categorical_model(spark, data):
+    offers = jobs.negotiation_offer_job(spark, data.path, methods=["kmodes"], sizes=[3])
+    segments = offers.select("method", "cluster", "nm_segmento").distinct().collect()
+    assert sorted(segments) == [("kmodes", *ranked) for ranked in enumerate(TIER_LABELS, start=1)]
+
+
 @pytest.mark.datasets("identical")
 def test_equal_customers_get_no_model_and_no_offer(spark, data):
     offers = jobs.negotiation_offer_job(spark, data.path).collect()

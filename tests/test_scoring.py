@@ -48,6 +48,12 @@ def test_one_constant_indicator_leaves_the_score_unknown(spark, tmp_path):
     assert sorted(found.collect()) == [(0.0, None, None), (1.0, None, None)]
 
 
+def test_a_reversed_giant_amount_swallows_no_cents(spark, tmp_path):
+    histories = {"a": [(0.01, PAID), (1e17, PAID), (0.02, PAID), (-1e17, PAID)]}
+    scores = customer_score(spark, datasets.portfolio(tmp_path, histories).path)
+    assert scores.first().num_valor_pago == 0.03
+
+
 def test_rerunning_cutoffs_replaces_only_their_snapshots(spark, data, dataset, tmp_path):
     emptied, replaced = date(2015, 12, 31), date(2021, 12, 31)
     later_data = dataset("two_kinds")

@@ -139,7 +139,8 @@ def test_kmeans_is_identical_under_any_partitioning(customers, configure, monkey
     first = segment_by_kmeans(customers.drop("labels"), [3], seed=1).toArrow()
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    monkeypatch.setattr(sites, "MAX_DIRECT_PARTIALS", 2)
+    monkeypatch.setattr(sites, "MAX_DIRECT_NUMBERS", 0)
+    monkeypatch.setattr(sites, "MIN_SITES_PER_TASK", 300)
     second = segment_by_kmeans(customers.drop("labels").repartition(17), [3], seed=1).toArrow()
     assert first.sort_by("fiscaldocument").equals(second.sort_by("fiscaldocument"))
 

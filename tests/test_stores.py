@@ -8,7 +8,9 @@ from payrank.plans.billing import billing_ledger_load, summary_incremental_refre
 from payrank.sources.tables import BILL_CHANGES, BILLS
 from payrank.stores.keyed import KeyedTable
 from payrank.stores.ledger import BillLedger, StoredDebtors, StoredSummary
+from payrank.streaming.bills import stream_open_debt
 from tests.support.comparing import assert_same_rows
+from tests.support.datasets import UNPAID, bill, build, change
 
 DDL = "key string, value int"
 
@@ -70,6 +72,15 @@ def test_followers_catch_up_after_stops_in_reverse_order(spark, configure, data,
     assert_same_rows(debtors.debts(), data.expected("stream_open_debt"))
 
 
+def test_a_corrected_giant_amount_leaves_no_trace(spark, tmp_path):
+    bills = [bill(1, "a", 19.99, UNPAID), bill(2, "a", 1e18, UNPAID)]
+    correction = change(1, bill(2, "a", 0.02, UNPAID), minute=0)
+    data = build(tmp_path, billing_transactions=bills, billing_updates=[correction])
+
+    assert summary_incremental_refresh(spark, data.path).first().num_valor_nao_pago == 20.01
+    assert stream_open_debt(spark, data.path).first().open_amount == 20.01
+
+
 def test_refreshing_again_with_another_split_alters_nothing(spark, data, tmp_path):
     summary_incremental_refresh(spark, data.path, str(tmp_path), batches=3)
     again = summary_incremental_refresh(spark, data.path, str(tmp_path), batches=2)

@@ -97,7 +97,7 @@ def test_user_defined_indicators_get_five_tiers(spark, data):
 
 
 @on_all_portfolios
-def test_todays_values_are_judged_by_the_tiers_of_a_year_ago(spark, data, tmp_path):
+def test_todays_values_are_placed_in_the_tiers_of_a_year_ago(spark, data, tmp_path):
     old_bills = data.query(f"FROM billing_transactions WHERE dt_transacao <= '{date(2022, 9, 30)}'")
     back_then = datasets.build(
         tmp_path, billing_transactions=[row.values() for row in records(old_bills)]

@@ -85,11 +85,11 @@ def test_register_and_quarantine_split_the_raw_rows(spark, data, tmp_path):
     outcomes = {row["fiscaldocument"]: row["outcome"] for row in data.rows("person_register_load")}
     persons = data.by_document("person_normalize")
     accepted = [persons[key] for key, outcome in outcomes.items() if outcome == "accepted"]
-    judged = [row | {"outcome": outcomes[row["nationalid"]]} for row in data.rows("person_raw")]
+    checked = [row | {"outcome": outcomes[row["nationalid"]]} for row in data.rows("person_raw")]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/register"), accepted)
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/quarantine"),
-        [row for row in judged if row["outcome"] != "accepted"],
+        [row for row in checked if row["outcome"] != "accepted"],
     )
 
 
