@@ -5,25 +5,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
-    storage, path = _locate(spark, folder)
+    storage, path = locate(spark, folder)
     entries = storage.listStatus(path) if storage.exists(path) else []
     return [entry.getPath().getName() for entry in entries]
 
 
 def complete_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that Spark has written to the end."""
-    storage, markers = _locate(spark, f"{folder}/*/_SUCCESS")
+    storage, markers = locate(spark, f"{folder}/*/_SUCCESS")
     return [found.getPath().getParent().getName() for found in storage.globStatus(markers) or []]
 
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
-    storage, path = _locate(spark, file)
+    storage, path = locate(spark, file)
     storage.createNewFile(path)

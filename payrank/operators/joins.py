@@ -14,9 +14,9 @@ KEY_BUCKETS = 4_096
 # A bucket is split into shares of at least this many rows, and of four times the mean bucket.
 MIN_ROWS_PER_SALT = 500
 
-# A Bloom filter gets one 64-bit word per this many keys, up to a fixed size that is broadcast.
+# A Bloom filter gets one 64-bit word per this many keys, within the broadcast threshold.
 KEYS_PER_FILTER_WORD = 4
-MAX_FILTER_WORDS = 2**22
+BYTES_PER_FILTER_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,11 @@ class Lookup:
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """Ahead of a shuffle join, drop most rows that have no partner, and none that has one."""
         words = self.row_count // KEYS_PER_FILTER_WORD + 1
+        allowed = _broadcast_threshold(rows.sparkSession) // BYTES_PER_FILTER_WORD
         # With eight times the keys it was made for, the filter would let most rows through.
-        if self.fits_broadcast or words > 8 * MAX_FILTER_WORDS:
+        if self.fits_broadcast or words > 8 * allowed:
             return rows
-        word = f"pmod(xxhash64({key}), {min(words, MAX_FILTER_WORDS)})"
+        word = f"pmod(xxhash64({key}), {min(words, allowed)})"
         mask = " | ".join(f"(1L << ((hash({key}) >> {6 * bit}) & 63))" for bit in range(4))
         marks = self.table.selectExpr(f"{word} AS _word", f"{mask} AS _mask")
         bloom_filter = marks.groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))

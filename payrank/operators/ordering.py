@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import join_lookup
-from payrank.operators.small_tables import literal_table
 from payrank.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -43,13 +42,10 @@ def with_total_before(rows: DataFrame, order: Order, weight: str, name: str) ->
 
 
 def _with_total_of_earlier_ranges(ranged: DataFrame, size: Column) -> DataFrame:
-    """Add `_earlier`. What is collected and broadcast is one row per partition."""
-    offsets, total = [], 0
-    for number, range_size in sorted(ranged.groupBy("_range").agg(size).collect()):
-        offsets.append((number, total))
-        total += range_size
-    table = literal_table(ranged.sparkSession, offsets, "_range int, _earlier bigint")
-    return ranged.join(F.broadcast(table), "_range")
+    """Add `_earlier`. What is gathered and broadcast is one row per partition."""
+    sizes = ranged.groupBy("_range").agg(size.alias("_size"))
+    offsets = sizes.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - _size AS _earlier")
+    return ranged.join(F.broadcast(materialize(offsets)), "_range")
 
 
 def with_rank_descending(rows: DataFrame, value: Column, name: str) -> DataFrame:

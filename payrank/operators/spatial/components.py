@@ -1,18 +1,12 @@
 """Connected components of a graph with numbered nodes."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import join_lookup
 from payrank.workspace import materialize, materialize_with
 
-# A graph of up to this many edges, 16 bytes each, is finished in a single task.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
-
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Merge the sets of each pair of positions. `roots` holds every set's least position."""
@@ -25,26 +19,35 @@ def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From `node`, `other` pairs to a `node`, `root` row for every node that is not a root.
+    """From `node`, `other` pairs to a `node`, `root` row for all but each component's least node.
 
-    While the graph is large, each node tosses a coin, and tails merge into a neighbouring head.
-    That removes a fixed share of the nodes per pass, whatever the shape of the graph.
+    In every pass a node takes its least neighbour as its parent. The edge to the parent moves on
+    to the grandparent, and any other edge to the parents of both ends (Liu and Tarjan, 2019).
+    The edges never become more, and turn into stars in about log(nodes) passes.
     """
-    merges = []
+    edges = materialize(_downwards(edges.selectExpr("node", "other", "true AS moved")))
     while True:
-        proper = edges.where("node <> other").selectExpr(
-            "least(node, other) AS node", "greatest(node, other) AS other"
+        parents = materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))
+        above = parents.selectExpr("node AS other", "parent AS above")
+        # The join on `other` comes last, so that Spark can split a root with very many children.
+        rewired = (
+            edges.join(parents, "node")
+            .join(above, "other", "left")
+            .selectExpr(
+                "IF(other = parent, node, parent) AS node",
+                "coalesce(above, other) AS other",
+                "other <> parent OR above IS NOT NULL AS moved",
+            )
         )
-        edges, measured = materialize_with(proper.distinct(), size=F.count("*"))
-        if measured["size"] <= MAX_EDGES_IN_ONE_TASK:
-            break
-        merges.append(_merge_tails_into_heads(edges, toss=len(merges)))
-        edges = follow(follow(edges, "node", merges[-1]), "other", merges[-1])
+        edges, measured = materialize_with(_downwards(rewired), moved=F.count_if("moved"))
+        if not measured["moved"]:
+            return edges.selectExpr("node", "other AS root")
 
-    roots = edges.coalesce(1).mapInArrow(_roots_of_small_graph, "node bigint, root bigint")
-    for merged in reversed(merges):
-        roots = materialize(roots.unionByName(follow(merged, "root", roots)))
-    return roots
+
+def _downwards(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its greater to its lesser end."""
+    ends = F.expr("greatest(node, other) AS node"), F.expr("least(node, other) AS other")
+    return edges.where("node <> other").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
 
 
 def follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -52,19 +55,3 @@ def follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     moves = roots.selectExpr(f"node AS {column}", "root AS moved_to")
     moved = join_lookup(rows, moves, column)
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(rows.columns)
-
-
-def _merge_tails_into_heads(edges: DataFrame, toss: int) -> DataFrame:
-    both_ways = edges.union(edges.select("other", "node"))
-    tail_to_head = both_ways.where(f"xxhash64({toss}, node) < 0 AND xxhash64({toss}, other) >= 0")
-    return materialize(tail_to_head.groupBy("node").agg(F.min("other").alias("root")))
-
-
-def _roots_of_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["node"], batch["other"]]) for batch in batches]
-    if pairs:
-        nodes, positions = np.unique(np.vstack(pairs), return_inverse=True)
-        roots = np.arange(len(nodes))
-        unite(roots, *positions.reshape(-1, 2).T)
-        moved = nodes[roots] != nodes
-        yield pa.record_batch({"node": nodes[moved], "root": nodes[roots][moved]})

@@ -162,7 +162,9 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Spark puts partition columns last.
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, days: Sequence[date]) -> DataFrame:
