@@ -25,6 +25,17 @@ SIDE_BLOCK_BYTES = 16 * 2**20
 Store = Callable[[DataFrame], DataFrame]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a setting that affects no result, for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     """A function that writes rows to Parquet and reads them back, for the length of the block.
@@ -34,12 +45,10 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     stored, so the disk holds one step at a time. Results must be materialized inside the block.
     """
     folder, numbers = output_folder(spark, None, job), count()
-    cleanup = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        yield lambda rows: publish(rows, f"{folder}/{next(numbers)}")
+        with session_setting(spark, SHUFFLE_CLEANUP, True):
+            yield lambda rows: publish(rows, f"{folder}/{next(numbers)}")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
         storage, own_folder = locate(spark, folder)
         storage.delete(own_folder, True)
 

@@ -8,9 +8,8 @@ Row groups and pages have set sizes and every file has a page index. A filter on
 `offset` therefore reads only the pages concerned, and metadata is read without any token id.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +17,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from payrank.llm.encoders import encoder_for, packed
 from payrank.llm.ragged import as_lists, offsets_of
-from payrank.llm.texts import in_slices, text_bytes, whole_text
+from payrank.llm.staging import session_setting
+from payrank.llm.texts import SLICE_BYTES, in_slices, text_bytes, whole_text
 from payrank.llm.words import as_bytes
 from payrank.sources.tables import publish
 from payrank.workspace import cores_for, output_folder
 
 TOKEN_COLUMNS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 
-# A task remembers the ids of this many words of usual length, in about 140 MB.
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED_WORD = 64
-
-_SPACING_PROBE = b" It's  two\tLines,\n\nwith 12 spaces. "
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -69,22 +66,21 @@ def write_token_files(
 ) -> str:
     """Encode every whole text, append `end_id`, write the files, and return their folder.
 
-    The tokenizer adds no special tokens. Set `word_by_word` for one that drops white space and
-    never looks across it: each task then encodes a word only once, which is several times faster.
+    The tokenizer adds no special tokens. For `word_by_word`, see `encoder_for`.
 
     Every row is written, repeated ones as often as they occur. Rows with the same `doc_id` are
     ordered by a hash of their text, and null ids come last. A null or empty text is just the end
     id. Other columns are ignored. A rerun replaces the files.
     """
     spark, options = docs.sparkSession, layout.writer_options()
-    if _encoder(tokenizer, word_by_word)(_SPACING_PROBE) != _encode(tokenizer, _SPACING_PROBE):
-        raise ValueError("this tokenizer depends on white space, so it cannot go word by word")
+    # An unsuitable tokenizer is refused here rather than in every task.
+    encoder_for(tokenizer, word_by_word)
     folder, shared = output_folder(spark, folder, "tokens"), spark.sparkContext.broadcast(tokenizer)
 
     def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, written = _encoder(shared.value, word_by_word), pack("<i", end_id), 0
+        encode, end, written = encoder_for(shared.value, word_by_word), packed([end_id]), 0
         for batch in in_slices(batches):
-            encoded = [encode(text) + end for text in as_bytes(batch["text"])]
+            encoded = [ids + end for ids in as_bytes(encode(batch["text"]))]
             counts = np.array([len(ids) // len(end) for ids in encoded])
             offsets = written + offsets_of(counts)
             written = offsets[-1]
@@ -105,7 +101,8 @@ def write_token_files(
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     sharded = ordered.withColumn("shard", F.spark_partition_id())
     tokens = sharded.mapInArrow(per_shard, TOKEN_COLUMNS)
-    tokens.write.options(**options).parquet(f"{folder}/tokens", mode="overwrite")
+    with session_setting(spark, ARROW_BATCH_BYTES, SLICE_BYTES):
+        tokens.write.options(**options).parquet(f"{folder}/tokens", mode="overwrite")
     publish(_describe_shards(_stored_tokens(spark, folder)), f"{folder}/shards")
     return folder
 
@@ -131,29 +128,3 @@ def _describe_shards(tokens: DataFrame) -> DataFrame:
     )
     up_to_here = F.sum("n_tokens").over(Window.orderBy("shard"))
     return shards.withColumn("first_token", up_to_here - F.col("n_tokens"))
-
-
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-    return pack(f"<{len(ids)}i", *ids)
-
-
-class _WordIds(dict):
-    """The packed ids of any word. Those met first, which are mostly the common ones, are kept."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = _encode(self.tokenizer, word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-
-def _encoder(tokenizer: Tokenizer, word_by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from a text to its ids as little-endian 32-bit integers."""
-    if not word_by_word:
-        return lambda text: _encode(tokenizer, text)
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))

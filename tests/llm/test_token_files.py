@@ -1,19 +1,20 @@
+import random
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
+from payrank.llm import encoders
 from payrank.llm.queries import TRAINING_VOCABULARY, token_export
 from payrank.llm.tables import DOCUMENTS
 from payrank.llm.token_files import Layout, read_token_files, write_token_files
 from payrank.llm.vocabularies import load_tokenizer, vocabulary_file
 from tests.llm.support import documents, in_order, odd_rows, prose, tuples
 
-PIECES = [*"aAΣİé9'.s \t\n\r\x0b\x0c\x1c\x85\xa0̸́😀\x00<", "<|endoftext|>", "'ll"]
+PIECES = [*"aAsßÉàíÿΣİ×9'.,! \t\n\r\x0b\x0c\x1c\x85\xa0̸́😀\x00<", "<|endoftext|>", "'ll"]
 
 
 @pytest.fixture(scope="module")
@@ -25,11 +26,13 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@given(pieces=st.lists(st.sampled_from(PIECES), max_size=30))
-def test_the_training_tokenizer_never_looks_across_white_space(tokenizer, pieces):
-    text = "".join(pieces)
-    by_word = [ids_of(tokenizer, word.decode()) for word in text.encode().split()]
-    assert sum(by_word, []) == ids_of(tokenizer, text)
+def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoders, "REMEMBERED_BYTES", 50_000)
+    draw, encode = random.Random(1), encoders.encoder_for(tokenizer, word_by_word=True)
+    for _ in range(20):
+        texts = ["".join(draw.choices([*PIECES, *" " * 8], k=at % 30)) for at in range(400)]
+        expected = [encoders.packed(ids_of(tokenizer, text)) for text in texts]
+        assert encode(pa.array(texts)[1:]).to_pylist() == expected[1:]
 
 
 @pytest.mark.parametrize(
