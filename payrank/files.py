@@ -1,7 +1,10 @@
-"""Looking into folders on whatever storage the cluster uses, through Spark's Hadoop client."""
+"""Looking into folders on whatever storage the cluster uses, and opening files there."""
 
+import re
 from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +31,16 @@ def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     storage, path = locate(spark, file)
     storage.createNewFile(path)
+
+
+def version_of(spark: SparkSession, file: str) -> str:
+    """A file's length and time of last change."""
+    storage, path = locate(spark, file)
+    status = storage.getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a file that Spark has listed. Python tasks have no Hadoop client, so pyarrow does it."""
+    storage, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return storage.open_input_file(path)

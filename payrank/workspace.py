@@ -7,19 +7,23 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from payrank.errors import InputError
-from payrank.files import names_in, touch
+from payrank.files import locate, names_in, touch
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_MARKER = "_PAYRANK_OUTPUT"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that all executors reach."""
@@ -65,6 +69,28 @@ def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
+    """A function that writes rows to Parquet and reads them back, for the length of the block.
+
+    Such a table is compressed and Spark knows its size, whereas a checkpoint inherits an estimate,
+    which a loop of joins inflates until planning stalls. The tables lie in a new folder that goes
+    when the block ends, so results must be materialized inside it.
+    """
+    folder, numbers = output_folder(spark, None, job), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        storage, own_folder = locate(spark, folder)
+        storage.delete(own_folder, True)
+
+
 def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Deal rows that are cheap to count but costly to process over all cores.
 
