@@ -13,7 +13,7 @@ def _offsets(column: str, origin: Sequence[float]) -> list[str]:
 
 
 def _sum_of_squares(terms: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"{term} * {term}" for term in terms))
+    return F.expr(" + ".join(f"{term} * {term}" for term in terms) or "0D")
 
 
 def squared_distance_to(column: str, target: Sequence[float]) -> Column:

@@ -24,13 +24,7 @@ from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.spatial.components import connected_components, follow, unite
 from payrank.operators.spatial.neighbours import NEIGHBOUR, nearest_per_region
-from payrank.operators.spatial.regions import (
-    REGION,
-    plan_regions,
-    tightness_ranks,
-    visit_schema,
-    with_visits,
-)
+from payrank.operators.spatial.regions import BOX_DDL, Regions, box_around, host_boxes, with_visits
 from payrank.operators.spatial.sites import merge_into_sites
 from payrank.operators.spatial.tiles import SLACK, blocks_within_reach
 from payrank.workspace import materialize, materialize_with
@@ -80,7 +74,7 @@ def _find_cores(
     customers: DataFrame, radius: float, min_neighbours: int
 ) -> tuple[DataFrame, DataFrame]:
     """The sites with `cell` and `is_core`, and a list that has all neighbours of the non-cores."""
-    sites, size = merge_into_sites(customers)
+    sites, size, _ = merge_into_sites(customers)
     celled = sites.select(DOCUMENT, FEATURES, "weight", _cell_number(radius).alias("cell"))
     fill = celled.groupBy("cell").agg((F.sum("weight") >= min_neighbours).alias("in_full_cell"))
     marked = materialize(join_lookup(celled, fill, "cell"))
@@ -110,13 +104,12 @@ def _merge_touching(cores: DataFrame, witnesses: DataFrame, radius: float) -> Da
     witnesses, measured = materialize_with(witnesses, size=F.count("*"))
     if not measured["size"]:
         return cores
-    regions = plan_regions(witnesses, measured["size"])
-    located = regions.assign(witnesses.select(FEATURES, "component"))
-    outline = _outline(located)
-    travelled = regions.apply(
-        located,
-        lambda residents: _send_to_other_components(residents, outline, radius),
-        visit_schema(located),
+    regions = Regions.of(witnesses.select(DOCUMENT, FEATURES, "component"), measured["size"])
+    boxes = materialize(regions.apply(regions.rows, _outline, f"{BOX_DDL}, only bigint"))
+    may_touch = f"gap <= {sql_double(radius + SLACK)} AND (only < 0 OR only <> host_only)"
+    travelled = regions.send(
+        regions.hosts(boxes, may_touch).where("host_is_tighter"),
+        lambda residents, hosts: _send_to_other_components(residents, hosts, radius),
     )
     links = regions.apply(
         travelled, lambda present: _link(present, radius), "node bigint, other bigint"
@@ -124,28 +117,19 @@ def _merge_touching(cores: DataFrame, witnesses: DataFrame, radius: float) -> Da
     return follow(cores, "component", connected_components(links))
 
 
-def _outline(located: DataFrame) -> pa.Table:
-    """Per region: the box around its rows, and their component if they all share one, else -1."""
-    corners = [
-        F.expr(f"array({', '.join(f'{end}({FEATURES}[{at}])' for at in _AXES)}) AS {corner}")
-        for end, corner in (("min", "low"), ("max", "high"))
-    ]
-    only = F.expr("IF(min(component) = max(component), min(component), -1) AS only")
-    return located.groupBy(REGION).agg(*corners, only).toArrow().sort_by(REGION)
+def _outline(residents: pa.Table) -> pa.Table:
+    """The box around a region's rows, and their component if they all share one, else -1."""
+    components = residents["component"].to_numpy()
+    return box_around(residents, only=-1 if np.ptp(components) else components[0])
 
 
-def _send_to_other_components(residents: pa.Table, outline: pa.Table, radius: float) -> pa.Table:
+def _send_to_other_components(residents: pa.Table, hosts: pa.Table, radius: float) -> pa.Table:
     points, components = to_matrix(residents[FEATURES]), residents["component"].to_numpy()
-    numbers, only = outline[REGION].to_numpy(), outline["only"].to_numpy()
-    low, high = to_matrix(outline["low"]), to_matrix(outline["high"])
-    home, ranks = np.searchsorted(numbers, residents[REGION][0].as_py()), tightness_ranks(low, high)
-    near = box_gap(low[home], high[home], low, high) <= radius + SLACK
-    foreign = (only < 0) | (only != only[home])
     visits = []
-    for at in np.flatnonzero(near & foreign & (ranks < ranks[home])):
-        (strangers,) = np.nonzero(components != only[at])
-        away = box_gap(points[strangers], points[strangers], low[at], high[at])
-        visits.append((numbers[at], strangers[away <= radius + SLACK]))
+    for region, low, high, only in host_boxes(hosts, "host_only"):
+        (strangers,) = np.nonzero(components != only)
+        away = box_gap(points[strangers], points[strangers], low, high)
+        visits.append((region, strangers[away <= radius + SLACK]))
     return with_visits(residents, visits)
 
 

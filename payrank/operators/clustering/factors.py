@@ -1,21 +1,24 @@
 """Principal components of the points, and multiple correspondence analysis of the categories.
 
-Spark reduces all customers to one small symmetric matrix, whose eigenvectors are the axes.
+Spark reduces all customers to a symmetric matrix, whose eigenvectors are the axes. That of the
+points is tiny. That of the categories grows with their number, so it stays a sparse table.
 """
 
-from itertools import accumulate, combinations_with_replacement
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrank.functions.numbers import sql_double
+from payrank.conventions import DOCUMENT
 from payrank.functions.vectors import projection
-from payrank.operators.clustering.vocabulary import Vocabulary
-from payrank.operators.features import FEATURES
+from payrank.operators.clustering.eigenvectors import leading_eigenvectors
+from payrank.operators.features import CATEGORY_COLUMNS, FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
+from payrank.operators.joins import Lookup
 from payrank.operators.small_tables import literal_table
+from payrank.workspace import materialize, materialize_with
 
 # Customers are mapped onto this many leading axes.
 MAP_AXES = 2
@@ -23,6 +26,9 @@ MAP_AXES = 2
 # Smaller differences between eigenvalues or magnitudes are rounding noise.
 NEGLIGIBLE = 1e-9
 
+# Positions of categories are rounded, so that the order of Spark's sums leaves no trace in them.
+DECIMALS = 10
+
 
 def _falling_eigenpairs(upper_triangle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues from greatest to least, and their unit eigenvectors as rows."""
@@ -77,66 +83,72 @@ class PrincipalComponents(NamedTuple):
 
 
 class Correspondence(NamedTuple):
-    """Customers per category, and each leading dimension's inertia and category positions."""
+    """The leading dimensions' inertias, and a table of the categories with their `position`."""
 
-    vocabulary: Vocabulary
-    counts: np.ndarray
-    inertias: np.ndarray
-    positions: np.ndarray
+    inertias: list[float]
+    categories: DataFrame
 
     @classmethod
-    def of(cls, customers: DataFrame, vocabulary: Vocabulary) -> "Correspondence":
-        together = _cooccurrences(customers, vocabulary)
-        counts, attributes = together.diagonal(), len(vocabulary.values)
-        if not len(counts):
-            return cls(vocabulary, counts, counts, together)
-        masses = counts / counts.sum()
-        expected = np.outer(masses, masses)
-        residuals = (together / (counts.sum() * attributes) - expected) / np.sqrt(expected)
-        inertias, axes = _falling_eigenpairs(residuals)
-        kept = int((inertias[:MAP_AXES] > NEGLIGIBLE).sum())
-        positions = axes[:kept] * np.sqrt(inertias[:kept, None] / masses)
-        return cls(vocabulary, counts, inertias[:kept], _with_positive_peak(positions))
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per category and dimension, with the category's principal coordinate."""
-        categories = [
-            (name, value) for name, values in self.vocabulary.values.items() for value in values
-        ]
-        rows = [
-            (*category, dimension, int(count), position, inertia)
-            for dimension, (inertia, positions) in enumerate(zip(self.inertias, self.positions), 1)
-            for category, count, position in zip(categories, self.counts, positions)
+    def of(cls, customers: DataFrame) -> "Correspondence":
+        attributes = len(CATEGORY_COLUMNS)
+        together, measured = materialize_with(_cooccurrences(customers), total=F.sum("customers"))
+        counts = together.where("key = other").select("key", "customers")
+        if not measured["total"]:
+            return cls([], counts.withColumn("position", F.array().cast("array<double>")))
+
+        both = together.join(counts.toDF("key", "one"), "key")
+        both = both.join(counts.toDF("other", "two"), "other")
+        scaled = f"customers / sqrt(one) / sqrt(two) / {attributes} AS value"
+        root_mass = F.sqrt(F.col("customers") * attributes / measured["total"])
+        inertias, axes = leading_eigenvectors(
+            materialize(both.selectExpr("key", "other", scaled)),
+            counts.withColumn("known", root_mass),
+            MAP_AXES,
+        )
+        inertias = inertias[inertias > NEGLIGIBLE].tolist()
+        placed = axes.join(counts, "key")
+        positions = [
+            F.col("vector")[at] * inertia**0.5 / root_mass for at, inertia in enumerate(inertias)
         ]
-        ddl = """attribute string, category string, dimension int, customers bigint,
-            coordinate double, inertia double"""
-        return literal_table(spark, rows, ddl)
-
-    def coordinates(self) -> list[Column]:
-        """A customer's principal coordinate in each leading dimension; 0 in an absent one."""
-        categories, axes = _category_numbers(self.vocabulary), [F.lit(0.0)] * MAP_AXES
-        for at, (inertia, positions) in enumerate(zip(self.inertias, self.positions)):
-            known = F.expr(f"array({', '.join(map(sql_double, positions))})")
-            mean = sum(F.get(known, category) for category in categories) / len(categories)
-            axes[at] = mean / float(np.sqrt(inertia))
-        return axes
-
-
-def _category_numbers(vocabulary: Vocabulary) -> list[Column]:
-    """The row's categories, numbered through all attributes."""
-    starts = accumulate(map(len, vocabulary.values.values()), initial=0)
-    return [code + start for code, start in zip(vocabulary.codes(), starts)]
-
-
-def _cooccurrences(customers: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Upper triangle of the Burt table: the customers that have both of two categories."""
-    combinations = customers.groupBy(*vocabulary.values).count()
-    numbered = combinations.select(F.array(*_category_numbers(vocabulary)).alias("has"), "count")
-    attribute_pairs = combinations_with_replacement(range(len(vocabulary.values)), 2)
-    pairs = [f"has[{one}], has[{other}]" for one, other in attribute_pairs]
-    cells = numbered.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (one, other)", "count")
-    size = sum(map(len, vocabulary.values.values()))
-    together = np.zeros((size, size))
-    for one, other, count in cells.groupBy("one", "other").sum("count").collect():
-        together[one, other] = count
-    return together
+        peaks = (F.min_by(each, F.struct(-F.round(F.abs(each), 9), "key")) for each in positions)
+        signs = np.sign(placed.agg(F.array(*peaks)).first()[0]).tolist()
+        signed = (F.round(each * sign, DECIMALS) for each, sign in zip(positions, signs))
+        position = F.array(*signed).cast("array<double>").alias("position")
+        inertias = [round(inertia, DECIMALS + 3) for inertia in inertias]
+        return cls(inertias, placed.select("key", "customers", position))
+
+    def table(self) -> DataFrame:
+        """One row per category and dimension, with the category's principal coordinate."""
+        rows = self.categories.selectExpr("*", "posexplode(position) AS (at, coordinate)")
+        return rows.select(
+            F.expr("split(key, '=', 2)[0] AS attribute"),
+            F.expr("split(key, '=', 2)[1] AS category"),
+            F.expr("at + 1 AS dimension"),
+            "customers",
+            "coordinate",
+            F.get(F.lit(self.inertias).cast("array<double>"), "at").alias("inertia"),
+        )
+
+    def place(self, customers: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Each customer's principal coordinates under the given names; 0 in an absent dimension."""
+        positions = Lookup.of(self.categories.select("key", "position"))
+        for name in CATEGORY_COLUMNS:
+            joined = positions.join_to(customers.withColumn("key", _category_key(name)), "key")
+            customers = joined.drop("key", name).withColumnRenamed("position", name)
+        axes = dict.fromkeys(names, F.lit(0.0))
+        for at, inertia in enumerate(self.inertias):
+            mean = sum(F.col(name)[at] for name in CATEGORY_COLUMNS) / len(CATEGORY_COLUMNS)
+            axes[names[at]] = mean / inertia**0.5
+        return materialize(customers.withColumns(axes).select(DOCUMENT, *names))
+
+
+def _category_key(attribute: str) -> Column:
+    return F.concat(F.lit(f"{attribute}="), attribute)
+
+
+def _cooccurrences(customers: DataFrame) -> DataFrame:
+    """The filled cells of the Burt table: the `customers` that have both of two categories."""
+    combinations = customers.groupBy(CATEGORY_COLUMNS).count()
+    each = F.explode(F.array(*map(_category_key, CATEGORY_COLUMNS)))
+    pairs = combinations.withColumn("key", each).withColumn("other", each)
+    return pairs.groupBy("key", "other").agg(F.sum("count").alias("customers"))

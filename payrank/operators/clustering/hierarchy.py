@@ -1,7 +1,8 @@
-"""One average-linkage tree over all customers, cut into nested segmentations.
+"""One cluster tree over all customers, built downwards and cut into nested segmentations.
 
-As in BIRCH (Zhang et al., 1996), Spark first gathers the customers into a fixed number of small
-cells, the lowest level of the tree. The cells are then merged pairwise from the bottom up.
+The cluster with the greatest sum of squares is split next, across its principal direction (Boley,
+1998) and at the place that separates it best. One Spark pass over all sites gathers the moments
+that decide this for every cluster at once, so ten clusters take about five passes.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,51 +12,123 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from payrank.conventions import DOCUMENT
-from payrank.functions.geometry import nearest, squared_distances
+from payrank.functions.sums import PIECES, from_pieces, grouped_sums, in_pieces
 from payrank.operators.clustering.labelling import feasible_sizes, one_row_per_size
-from payrank.operators.spatial.sites import Sites
-from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
+from payrank.operators.spatial.sites import Batch, Sites
+
+# A cluster can be cut between any two of its slabs. They are a sixteenth of a standard deviation
+# thick at the mean and thicken outwards, to reach outliers at over a thousand deviations.
+SLABS = 256
+SLABS_PER_DEVIATION = 16
+
+
+class _Axis(NamedTuple):
+    """A cluster's mean and principal direction; `size` is the root of its sum of squares."""
+
+    sites: int
+    mean: np.ndarray
+    size: float
+    direction: np.ndarray
+
+    def offsets(self, points: np.ndarray) -> np.ndarray:
+        return (points - self.mean) / self.size
+
+    def slabs(self, points: np.ndarray) -> np.ndarray:
+        deviations = (self.offsets(points) * self.direction).sum(axis=1)
+        slabs = np.floor(np.arcsinh(deviations) * SLABS_PER_DEVIATION) + SLABS // 2
+        return slabs.clip(0, SLABS - 1).astype(int)
+
+    def of_part(self, sums: np.ndarray) -> "_Axis":
+        """The axis of some of the members, from their sites, weight and moments about this one."""
+        (sites, weight), first, second = np.split(sums, [2, 2 + len(self.mean)])
+        scatter = second.reshape(len(first), -1) - np.outer(first, first) / weight
+        # The margin covers rounding, so that even a very tight part is measured on its own scale.
+        squares = max(scatter.trace(), 0) + 1e-14
+        values, vectors = np.linalg.eigh(scatter)
+        deviation = np.sqrt(max(values[-1] / squares, 1 / len(first)) / weight)
+        mean = self.mean + self.size * first / weight
+        return _Axis(int(sites), mean, self.size * np.sqrt(squares), vectors[:, -1] / deviation)
+
+
+class _Split(NamedTuple):
+    """The members of `cluster` beyond `last_slab` leave it and form the next cluster."""
+
+    cluster: int
+    axis: _Axis
+    last_slab: int
 
 
 class Tree(NamedTuple):
-    """The anchor of each cell, and the cell's cluster in each cut."""
+    """The splits in order, and the numbers of clusters at which the tree is read."""
 
-    anchors: np.ndarray
-    cuts: np.ndarray
+    splits: list[_Split]
+    sizes: Sequence[int]
 
     def assign(self, points: np.ndarray) -> np.ndarray:
-        return self.cuts[nearest(points, self.anchors)]
-
-
-def fit_tree(sketch: Sketch, sizes: Sequence[int]) -> Tree:
-    """Keep merging the two clusters with the least mean distance, noting each feasible size."""
-    weights = sketch.weights.copy()
-    # Customers of two cells lie on average a little farther apart than their centroids.
-    spread = np.add.outer(sketch.variances, sketch.variances) / 2
-    apart = np.sqrt(squared_distances(sketch.centroids, sketch.centroids) + spread)
-    np.fill_diagonal(apart, np.inf)
-
-    cells = np.arange(len(weights))
-    clusters, partners, cuts = cells.copy(), apart.argmin(axis=1), {len(cells): cells}
-    for size in range(len(cells) - 1, min(sizes) - 1, -1):
-        kept = apart[cells, partners].argmin()
-        gone = partners[kept]
-        total = weights[kept] * apart[kept] + weights[gone] * apart[gone]
-        weights[kept] += weights[gone]
-        apart[kept] = apart[:, kept] = total / weights[kept]
-        apart[gone] = apart[:, gone] = np.inf
-        clusters[clusters == gone] = kept
-        # A merged cluster is never nearer than both its parts, so other partners stay valid.
-        stale = (clusters == cells) & ((partners == kept) | (partners == gone))
-        partners[stale] = apart[stale].argmin(axis=1)
-        if size in sizes:
-            cuts[size] = np.unique(clusters, return_inverse=True)[1]
-    return Tree(sketch.anchors.points, np.column_stack([cuts[size] for size in sizes]))
-
-
-def segment_by_tree(customers: DataFrame, sizes: Iterable[int], seed: int) -> DataFrame:
+        levels = [np.zeros(len(points), int)]
+        for new, (cluster, axis, last_slab) in enumerate(self.splits, start=1):
+            (members,) = np.nonzero(levels[-1] == cluster)
+            levels.append(levels[-1].copy())
+            levels[-1][members[axis.slabs(points[members]) > last_slab]] = new
+        return np.column_stack([levels[size - 1] for size in self.sizes])
+
+
+def fit_tree(sites: Sites, sizes: Sequence[int]) -> Tree:
+    """Split until the largest of the feasible sizes is reached."""
+    nothing = np.zeros(sites.dimensions)
+    axes, splits, measured = [_Axis(sites.count, nothing, 1.0, nothing)], [], {}
+    while len(axes) < max(sizes):
+        divisible = [cluster for cluster, axis in enumerate(axes) if axis.sites > 1]
+        widest = max(divisible, key=lambda cluster: axes[cluster].size)
+        if widest not in measured:
+            unknown = {cluster: axes[cluster] for cluster in divisible if cluster not in measured}
+            measured |= _measure_slabs(sites, Tree(splits, [len(axes)]), unknown)
+        axis, slabs = axes[widest], measured.pop(widest)
+        last = _best_cut(slabs, sites.dimensions)
+        axes[widest] = axis.of_part(slabs[: last + 1].sum(axis=0))
+        # With everybody in one slab nothing is split, but the cluster's axis is known better now.
+        if slabs[last + 1 :].any():
+            axes.append(axis.of_part(slabs[last + 1 :].sum(axis=0)))
+            splits.append(_Split(widest, axis, last))
+    return Tree(splits, sizes)
+
+
+def _measure_slabs(sites: Sites, tree: Tree, axes: dict[int, _Axis]) -> dict[int, np.ndarray]:
+    """Per cluster and slab: sites, customers, and sums of their offsets and products of offsets."""
+
+    def measure(batch: Batch) -> list[np.ndarray]:
+        (clusters,), sums = tree.assign(batch.points).T, []
+        for cluster, axis in axes.items():
+            points, weights = batch.points[clusters == cluster], batch.weights[clusters == cluster]
+            slabs, offsets = axis.slabs(points), axis.offsets(points)
+            products = (offsets * column[:, None] for column in offsets.T)
+            pieces = in_pieces(np.hstack([offsets, *products]))
+            moments = grouped_sums(pieces, weights, slabs, SLABS)
+            counts = (np.bincount(slabs, each, SLABS) for each in (None, weights))
+            sums.append(np.column_stack([*counts, moments]).astype(float))
+        return sums
+
+    numbers = len(axes) * SLABS * PIECES * (sites.dimensions + 1) ** 2
+    return {
+        cluster: np.hstack([sums[:, :2], from_pieces(sums[:, 2:])])
+        for cluster, sums in zip(axes, sites.total(measure, numbers))
+    }
+
+
+def _best_cut(slabs: np.ndarray, dimensions: int) -> int:
+    """The slab after which a cut lowers the sum of squares most; the only one if there is one."""
+    (filled,) = np.nonzero(slabs[:, 0])
+    if len(filled) == 1:
+        return int(filled[0])
+    *below, whole = slabs[filled, 1 : 2 + dimensions].cumsum(axis=0)
+    sides = np.array([below, whole - below])
+    gains = (np.square(sides[..., 1:]).sum(axis=-1) / sides[..., 0]).sum(axis=0)
+    return int(filled[gains.argmax()])
+
+
+def segment_by_tree(customers: DataFrame, sizes: Iterable[int]) -> DataFrame:
     """Per customer and size `k`, the `cluster`. Each size splits one cluster of the size below."""
     sites = Sites.of(customers)
     sizes = feasible_sizes(sizes, sites.count)
-    trees = [fit_tree(sketch_portfolio(sites, seed), sizes)] if sizes else []
+    trees = [fit_tree(sites, sizes)] if sizes else []
     return one_row_per_size(customers, trees, sizes).select(DOCUMENT, "k", "cluster")

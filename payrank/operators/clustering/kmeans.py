@@ -54,7 +54,7 @@ def segment_by_kmeans(customers: DataFrame, sizes: Iterable[int], seed: int) ->
         for cluster, centre in enumerate(fit.centres, start=1)
     ]
     table = literal_table(customers.sparkSession, means, "k int, cluster int, mean array<double>")
-    distance = F.sqrt(squared_distance_between(FEATURES, "mean", len(POINT_COLUMNS)))
+    distance = F.sqrt(squared_distance_between(FEATURES, "mean", sites.dimensions))
     return (
         one_row_per_size(customers, [fit.model for fit in fits], sizes)
         .join(F.broadcast(table), ["k", "cluster"])

@@ -28,25 +28,22 @@ TRIAL_ITERATIONS = 100
 
 @dataclass(frozen=True)
 class Space:
-    """How to compare vectors: numbers by squared distance, category codes by mismatch.
-
-    `categories` pairs the position of each code in the vector with its number of values.
-    """
+    """Which axes hold numbers, compared by squared distance, and which category codes."""
 
     numbers: tuple[int, ...]
-    categories: tuple[tuple[int, int], ...] = ()
+    categories: tuple[int, ...] = ()
     mismatch_cost: float = 1.0
 
     @property
     def tallies(self) -> int:
         """How many sums describe one cluster."""
-        return 1 + sum(values for _, values in self.categories) + PIECES * len(self.numbers)
+        return 1 + PIECES * len(self.numbers)
 
     def costs(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """The cost of each point (columns) under each centre (rows)."""
         costs = squared_distances(centres[:, self.numbers], points[:, self.numbers])
         if self.categories:
-            differing = (centres[:, axis, None] != points[:, axis] for axis, _ in self.categories)
+            differing = (centres[:, axis, None] != points[:, axis] for axis in self.categories)
             costs += self.mismatch_cost * sum(differing)
         return costs
 
@@ -74,27 +71,19 @@ class Fit(NamedTuple):
 def _tally(
     model: Centres, points: np.ndarray, weights: np.ndarray, pieces: np.ndarray
 ) -> np.ndarray:
-    """Per cluster: its weight, the weight of each category value, and its numbers in pieces."""
+    """Per cluster: its weight, and its numbers in pieces."""
     labels, size = model.assign(points), len(model.positions)
-    frequencies = [
-        np.bincount(labels * values + points[:, axis].astype(int), weights, size * values)
-        for axis, values in model.space.categories
-    ]
-    columns = [np.bincount(labels, weights, size), *frequencies]
+    columns = [np.bincount(labels, weights, size)]
     if model.space.numbers:
         columns.append(grouped_sums(pieces, weights, labels, size))
     return np.hstack([column.reshape(size, -1) for column in columns])
 
 
 def _moved(model: Centres, tally: np.ndarray) -> Centres:
-    """The means and modes of a tally. An empty cluster stays, and so does a mode on a tie."""
+    """The means of a tally. An empty cluster stays, and so do all category codes."""
     positions = model.positions.copy()
     (filled,) = np.nonzero(tally[:, 0])
     weights, rest = tally[filled, :1], tally[filled, 1:]
-    for axis, values in model.space.categories:
-        is_incumbent = positions[filled, axis, None] == np.arange(values)
-        positions[filled, axis] = (rest[:, :values] + is_incumbent / 2).argmax(axis=1)
-        rest = rest[:, values:]
     if model.space.numbers:
         positions[np.ix_(filled, model.space.numbers)] = from_pieces(rest) / weights
     return Centres(model.space, positions)
@@ -175,12 +164,26 @@ def choose_start(
         model = _spread_centres(space, points, weights, size, random)
         for _ in range(TRIAL_ITERATIONS):
             model, before = _moved(model, _tally(model, points, weights, pieces)), model
+            if space.categories:
+                _take_modes(model, points, weights, before.assign(points))
             if np.array_equal(model.positions, before.positions):
                 break
         trials.append(model)
     return min(trials, key=lambda model: (model.cost(points) * weights).sum())
 
 
+def _take_modes(
+    model: Centres, points: np.ndarray, weights: np.ndarray, labels: np.ndarray
+) -> None:
+    """Give each centre that has members their most frequent category codes."""
+    for axis in model.space.categories:
+        codes, numbers = np.unique(points[:, axis], return_inverse=True)
+        counts = np.zeros((len(model.positions), len(codes)))
+        np.add.at(counts, (labels, numbers), weights)
+        filled = counts.any(axis=1)
+        model.positions[filled, axis] = codes[counts[filled].argmax(axis=1)]
+
+
 def _spread_centres(
     space: Space, points: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator
 ) -> Centres:

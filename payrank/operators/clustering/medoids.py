@@ -1,8 +1,9 @@
 """K-medoids: segments around real customers.
 
-Partitioning around medoids (Kaufman and Rousseeuw, 1990) compares all pairs, so it searches the
-portfolio's sketch. Spark then offers each cluster the customer nearest to its geometric median,
-costs both choices on all customers, and keeps the cheaper.
+Partitioning around medoids (Kaufman and Rousseeuw, 1990) compares all pairs, so it only chooses the
+start, on the portfolio's sketch. From there Spark nominates customers near each cluster's geometric
+median and far from all medoids, and costs every exchange with them on all customers. The best is
+made, round after round, until the total distance stops falling.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
 from payrank.functions.geometry import groups_of, squared_distances
-from payrank.functions.sums import from_pieces, in_pieces
 from payrank.functions.vectors import squared_distance_between
 from payrank.operators.clustering.labelling import feasible_sizes, one_row_per_size
 from payrank.operators.features import FEATURES
-from payrank.operators.indicators import POINT_COLUMNS
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import Batch, Entries, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
 
 MEDIAN_ITERATIONS = 20
 
+# A round draws this many customers around each median, and as many from each cluster at large.
+NOMINEES = 2
+
+# A round that saves less than this share of the total distance is a model's last.
+MIN_SAVING = 0.002
+
 
 class Medoids(NamedTuple):
     """Medoids by ascending document, which is the order in which they win ties."""
@@ -44,6 +49,14 @@ class Medoids(NamedTuple):
         return self.distances(points).argmin(axis=0)
 
 
+class Search(NamedTuple):
+    """Medoids being improved. Distances are counted in whole `unit`s, so their sums are exact."""
+
+    medoids: Medoids
+    medians: np.ndarray
+    unit: float
+
+
 def fit_medoids(
     sites: Sites, sizes: Sequence[int], seed: int, sketch: Sketch | None = None
 ) -> list[Medoids]:
@@ -60,9 +73,12 @@ def fit_medoids(
         Medoids.of([anchors.documents[at] for at in chosen], anchors.points[chosen])
         for chosen in (_swap(costs, greedy[:size]) for size in sizes)
     ]
-    recentred = _recentre(sites, sketch, searched)
-    totals = _total_distances(sites, searched + recentred).reshape(2, -1)
-    return [pair[cheaper] for pair, cheaper in zip(zip(searched, recentred), totals.argmin(axis=0))]
+    mean_costs = [costs[greedy[:size]].min(axis=0).sum() / sketch.weights.sum() for size in sizes]
+    searches = [
+        Search(model, _geometric_medians(sketch, model), unit=max(mean_cost, 1e-100) / 2**20)
+        for model, mean_cost in zip(searched, mean_costs)
+    ]
+    return improve_medoids(sites, searches, seed)
 
 
 def _build(costs: np.ndarray, size: int) -> list[int]:
@@ -92,23 +108,85 @@ def _swap(costs: np.ndarray, chosen: list[int]) -> list[int]:
     return chosen
 
 
-def _recentre(sites: Sites, sketch: Sketch, models: Sequence[Medoids]) -> list[Medoids]:
-    """Replace each medoid by the member of its cluster nearest to the cluster's median."""
-    medians = [_geometric_medians(sketch, model) for model in models]
+def improve_medoids(sites: Sites, searches: Sequence[Search], seed: int) -> list[Medoids]:
+    """Exchange medoids while that pays. All models share the two passes of a round."""
+    final, moving, rounds = {}, dict(enumerate(searches)), 0
+    while moving:
+        current, rounds = list(moving.values()), rounds + 1
+        nominees = _nominate(sites, current, f"medoid round {rounds}/{seed}")
+        reviews = zip(list(moving), current, nominees, _review(sites, current, nominees))
+        for at, search, offered, (costs, medians) in reviews:
+            final[at], saving = _exchange(search.medoids, offered, costs)
+            moving[at] = search._replace(medoids=final[at], medians=medians)
+            if saving < MIN_SAVING:
+                del moving[at]
+    return [final[at] for at in range(len(searches))]
+
+
+def _nominate(sites: Sites, searches: Sequence[Search], lottery: str) -> list[Medoids]:
+    """For each model, its medoids followed by the customers drawn to challenge them."""
 
     def enter(batch: Batch) -> Entries:
-        for number, model in enumerate(models):
-            for cluster, members in groups_of(model.assign(batch.points)):
-                offsets = batch.points[members] - medians[number][cluster]
-                yield (number, cluster), members, -np.square(offsets).sum(axis=1)
+        for number, (medoids, medians, unit) in enumerate(searches):
+            away = medoids.distances(batch.points)
+            for cluster, members in groups_of(away.argmin(axis=0)):
+                yield (number, cluster, 0), members, batch.weights[members] * away[cluster, members]
+            squares = squared_distances(medians, batch.points) / unit**2
+            for median, around in groups_of(squares.argmin(axis=0)):
+                yield (number, median, 1), around, (1 + squares[median, around]) ** -8.0
+
+    drawn, nominees = sorted(sites.best(enter, NOMINEES, lottery).items()), []
+    for number, search in enumerate(searches):
+        own = (chosen for contest, chosen in drawn if contest[0] == number)
+        documents, points = zip(search.medoids, *own)
+        nominees.append(Medoids(sum(documents, []), np.vstack(points)))
+    return nominees
+
+
+def _review(
+    sites: Sites, searches: Sequence[Search], nominees: Sequence[Medoids]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each model: two costs per nominee and cluster, and the medians one Weiszfeld step on.
+
+    The first cost is that of the nominee serving just that cluster. The second is the total if it
+    replaces that cluster's medoid and everybody goes to their nearest.
+    """
 
-    winners = sites.best(enter, keep=1)
-    recentred = []
-    for number, model in enumerate(models):
-        central = [winners[number, cluster] for cluster in range(len(model.points))]
-        documents, points = zip(*((site.documents[0], site.points[0]) for site in central))
-        recentred.append(Medoids.of(documents, points))
-    return recentred
+    def measure(batch: Batch) -> list[np.ndarray]:
+        sums = []
+        for (medoids, medians, unit), offered in zip(searches, nominees):
+            away, size = np.rint(offered.distances(batch.points) / unit), len(medoids.points)
+            serves = np.eye(size)[away[:size].argmin(axis=0)] * batch.weights[:, None]
+            first, second, *_ = *np.sort(away[:size], axis=0), np.inf
+            joined = np.minimum(away, first)
+            swapped = joined @ batch.weights[:, None] + (np.minimum(away, second) - joined) @ serves
+            off = np.sqrt(squared_distances(medians, batch.points))
+            pulls = np.eye(size)[off.argmin(axis=0)].T * batch.weights / (off + unit)
+            sums += [np.vstack([away @ serves, swapped]), pulls @ np.insert(batch.points, 0, 1, 1)]
+        return sums
+
+    totals = sites.total(measure)
+    return [
+        (np.array(np.split(costs, 2)), pulls[:, 1:] / np.maximum(pulls[:, :1], 1e-100))
+        for costs, pulls in zip(totals[::2], totals[1::2])
+    ]
+
+
+def _exchange(medoids: Medoids, offered: Medoids, costs: np.ndarray) -> tuple[Medoids, float]:
+    """Recentre all clusters or swap one medoid, whichever is cheaper; and the share saved."""
+    (serving, swapped), size = costs, len(medoids.points)
+    chosen, cost = np.arange(size), serving.trace()
+    newcomer, leaver = np.unravel_index(swapped.argmin(), swapped.shape)
+    options = [
+        (np.where(chosen == leaver, newcomer, chosen), swapped.min()),
+        (serving.argmin(axis=0), serving.min(axis=0).sum()),
+    ]
+    for option, new_cost in options:
+        if new_cost < cost and len(np.unique(offered.points[option], axis=0)) == size:
+            chosen, cost = option, new_cost
+    documents = [offered.documents[at] for at in chosen]
+    saving = (serving.trace() - cost) / max(cost, 1)
+    return Medoids.of(documents, offered.points[chosen]), saving
 
 
 def _geometric_medians(sketch: Sketch, model: Medoids) -> np.ndarray:
@@ -123,14 +201,6 @@ def _geometric_medians(sketch: Sketch, model: Medoids) -> np.ndarray:
     return medians
 
 
-def _total_distances(sites: Sites, models: Sequence[Medoids]) -> np.ndarray:
-    def measure(batch: Batch) -> list[np.ndarray]:
-        least = np.column_stack([model.distances(batch.points).min(axis=0) for model in models])
-        return [batch.weights[None] @ in_pieces(least)]
-
-    return from_pieces(sites.total(measure)[0])
-
-
 def segment_by_medoids(customers: DataFrame, sizes: Iterable[int], seed: int) -> DataFrame:
     """Per customer and size `k`: the document of the nearest medoid and the `distance` to it."""
     sites = Sites.of(customers)
@@ -143,7 +213,7 @@ def segment_by_medoids(customers: DataFrame, sizes: Iterable[int], seed: int) ->
     ]
     ddl = "k int, cluster int, medoid_document string, medoid array<double>"
     table = literal_table(customers.sparkSession, medoids, ddl)
-    distance = F.sqrt(squared_distance_between(FEATURES, "medoid", len(POINT_COLUMNS)))
+    distance = F.sqrt(squared_distance_between(FEATURES, "medoid", sites.dimensions))
     return (
         one_row_per_size(customers, models, sizes)
         .join(F.broadcast(table), ["k", "cluster"])

@@ -1,17 +1,22 @@
-"""K-modes and k-prototypes (Huang, 1998): segments by categories, alone or with the points."""
+"""K-modes and k-prototypes (Huang, 1998): segments by categories, alone or with the points.
 
-from collections.abc import Iterable
+A category value stands in a vector as its hash, so no list of values is needed, however many
+there are. Means settle under fixed modes, then Spark counts every value in every cluster, and the
+two steps alternate until no mode changes.
+"""
+
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
 from payrank.functions.vectors import squared_distance_between
 from payrank.operators.clustering.labelling import capped_sizes, labels_from
-from payrank.operators.clustering.lloyd import Fit, Space, choose_start, condense, settle
-from payrank.operators.clustering.vocabulary import Vocabulary
-from payrank.operators.features import FEATURES
+from payrank.operators.clustering.lloyd import Centres, Fit, Space, choose_start, condense, settle
+from payrank.operators.features import CATEGORY_COLUMNS, FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import Sites
@@ -23,29 +28,28 @@ MISMATCH_COST = 0.05
 TOLERANCE = 0.00022
 
 
+def _code(value: str) -> Column:
+    """As many bits of a value's hash as a double holds exactly."""
+    return F.shiftright(F.xxhash64(value), 10).cast("double")
+
+
 class Encoding(NamedTuple):
     """Customers as vectors of their first `dimensions` points, then their category codes."""
 
-    vocabulary: Vocabulary
     dimensions: int
     mismatch_cost: float
 
-    @classmethod
-    def categories_only(cls, vocabulary: Vocabulary) -> "Encoding":
-        return cls(vocabulary, dimensions=0, mismatch_cost=1.0)
-
-    @classmethod
-    def mixed(cls, vocabulary: Vocabulary, mismatch_cost: float = MISMATCH_COST) -> "Encoding":
-        return cls(vocabulary, len(POINT_COLUMNS), mismatch_cost)
-
     def vector(self) -> Column:
         points = [F.col(FEATURES)[axis] for axis in range(self.dimensions)]
-        return F.array(*points, *self.vocabulary.codes()).cast("array<double>")
+        return F.array(*points, *map(_code, CATEGORY_COLUMNS))
 
     def space(self) -> Space:
-        sizes = map(len, self.vocabulary.values.values())
-        categories = tuple(enumerate(sizes, start=self.dimensions))
-        return Space(tuple(range(self.dimensions)), categories, self.mismatch_cost)
+        axes = tuple(range(self.dimensions + len(CATEGORY_COLUMNS)))
+        return Space(axes[: self.dimensions], axes[self.dimensions :], self.mismatch_cost)
+
+
+CATEGORIES_ONLY = Encoding(dimensions=0, mismatch_cost=1.0)
+MIXED = Encoding(len(POINT_COLUMNS), MISMATCH_COST)
 
 
 def fit_prototypes(
@@ -58,23 +62,51 @@ def fit_prototypes(
     space = encoding.space()
     points, weights = condense(sites, space, seed)
     sizes = capped_sizes(sizes, sites.count)
-    starts = [choose_start(space, points, weights, size, seed) for size in sizes]
-    return settle(sites, starts, TOLERANCE)
+    moving, fits = [choose_start(space, points, weights, size, seed) for size in sizes], {}
+    while moving:
+        settled = settle(sites, moving, TOLERANCE)
+        fits |= {len(fit.centres): fit for fit in settled}
+        recounted = zip(settled, _with_modes_of_members(sites, settled))
+        moving = [Centres(space, new) for fit, new in recounted if (new != fit.centres).any()]
+    return [fits[size] for size in sizes]
+
+
+def _with_modes_of_members(sites: Sites, fits: Sequence[Fit]) -> list[np.ndarray]:
+    """Each fit's centres with the most frequent values of their members. On a tie a mode stays."""
+    axes, centres = fits[0].model.space.categories, [fit.centres.copy() for fit in fits]
+    incumbents = [
+        (number, cluster, axis, centre[axis])
+        for number, own in enumerate(centres)
+        for cluster, centre in enumerate(own)
+        for axis in axes
+    ]
+    keys, ddl = ["fit", "cluster", "axis"], "fit int, cluster int, axis int, mode double"
+    modes = F.broadcast(literal_table(sites.rows.sparkSession, incumbents, ddl))
+    labels = F.posexplode(labels_from([fit.model for fit in fits])).alias("fit", "cluster")
+    values = sites.rows.select("*", labels).withColumn("axis", F.explode(F.lit(list(axes))))
+    value = F.expr(f"{FEATURES}[axis] AS value")
+    counts = values.groupBy(*keys, value).agg(F.sum("weight").alias("n"))
+    best = counts.join(modes, keys).groupBy(keys).agg(F.expr("max((n, value = mode, value)).value"))
+    for number, cluster, axis, value in best.collect():
+        centres[number][cluster, axis] = value
+    return centres
 
 
 def _with_prototype(customers: DataFrame, encoding: Encoding, size: int, seed: int) -> DataFrame:
     """Add the `cluster`, its `centre` and `modes`, and the customer's `mismatches` with those."""
-    fits = fit_prototypes(customers, encoding, [size], seed)
-    split = encoding.dimensions
+    fits, split = fit_prototypes(customers, encoding, [size], seed), encoding.dimensions
+    centres = [centre.tolist() for fit in fits for centre in fit.centres]
+    values = customers.select(F.explode(F.array(*CATEGORY_COLUMNS)).alias("value"))
+    is_mode = _code("value").isin([code for centre in centres for code in centre[split:]])
+    texts = dict(values.where(is_mode).select(_code("value"), "value").distinct().collect())
     prototypes = [
-        (cluster, centre[:split].tolist(), encoding.vocabulary.decode(centre[split:]))
-        for fit in fits
-        for cluster, centre in enumerate(fit.centres, start=1)
+        (cluster, centre[:split], [texts[code] for code in centre[split:]])
+        for cluster, centre in enumerate(centres, start=1)
     ]
     ddl = "cluster int, centre array<double>, modes array<string>"
     table = literal_table(customers.sparkSession, prototypes, ddl)
     labels = labels_from([fit.model for fit in fits], encoding.vector())
-    differs = [f"int({name} <> modes[{at}])" for at, name in enumerate(encoding.vocabulary.values)]
+    differs = [f"int({name} <> modes[{at}])" for at, name in enumerate(CATEGORY_COLUMNS)]
     return (
         customers.withColumn("cluster", F.get(labels, 0) + 1)
         .join(F.broadcast(table), "cluster")
@@ -84,8 +116,7 @@ def _with_prototype(customers: DataFrame, encoding: Encoding, size: int, seed: i
 
 def segment_by_modes(customers: DataFrame, size: int, seed: int) -> DataFrame:
     """K-modes on materialized customers with the category columns."""
-    encoding = Encoding.categories_only(Vocabulary.of(customers))
-    segmented = _with_prototype(customers, encoding, size, seed)
+    segmented = _with_prototype(customers, CATEGORIES_ONLY, size, seed)
     return segmented.select(DOCUMENT, "cluster", "modes", "mismatches")
 
 
@@ -93,7 +124,7 @@ def segment_by_prototypes(
     customers: DataFrame, size: int, seed: int, mismatch_cost: float = MISMATCH_COST
 ) -> DataFrame:
     """K-prototypes on materialized customers with a vector and the category columns."""
-    encoding = Encoding.mixed(Vocabulary.of(customers), mismatch_cost)
+    encoding = MIXED._replace(mismatch_cost=mismatch_cost)
     distance = squared_distance_between(FEATURES, "centre", encoding.dimensions)
     cost = distance + F.col("mismatches") * mismatch_cost
     segmented = _with_prototype(customers, encoding, size, seed)

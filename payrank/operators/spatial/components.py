@@ -1,11 +1,14 @@
 """Connected components of a graph with numbered nodes."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import join_lookup
-from payrank.workspace import materialize, materialize_with
+from payrank.workspace import materialize, scratch_tables
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -21,27 +24,38 @@ def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From `node`, `other` pairs to a `node`, `root` row for all but each component's least node.
 
-    In every pass a node takes its least neighbour as its parent. The edge to the parent moves on
-    to the grandparent, and any other edge to the parents of both ends (Liu and Tarjan, 2019).
-    The edges never become more, and turn into stars in about log(nodes) passes.
+    Each batch of edges is first reduced to stars. Then, in every pass, a node takes its least
+    neighbour as its parent. The edge to the parent moves on to the grandparent, and any other edge
+    to the parents of both ends (Liu and Tarjan, 2019). The edges never become more, and all turn
+    into stars in about log(nodes) passes.
     """
-    edges = materialize(_downwards(edges.selectExpr("node", "other", "true AS moved")))
-    while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))
-        above = parents.selectExpr("node AS other", "parent AS above")
-        # The join on `other` comes last, so that Spark can split a root with very many children.
-        rewired = (
-            edges.join(parents, "node")
-            .join(above, "other", "left")
-            .selectExpr(
-                "IF(other = parent, node, parent) AS node",
-                "coalesce(above, other) AS other",
-                "other <> parent OR above IS NOT NULL AS moved",
-            )
-        )
-        edges, measured = materialize_with(_downwards(rewired), moved=F.count_if("moved"))
-        if not measured["moved"]:
-            return edges.selectExpr("node", "other AS root")
+    distinct = _downwards(edges.selectExpr("node", "other", "true AS moved"))
+    with scratch_tables(edges.sparkSession, "components") as store:
+        edges = store(distinct.mapInArrow(_stars, "node bigint, other bigint"))
+        while True:
+            parents = store(edges.groupBy("node").agg(F.min("other").alias("parent")))
+            edges = store(_downwards(_rewired(edges, parents)))
+            if edges.where("moved").isEmpty():
+                return materialize(edges.selectExpr("node", "other AS root"))
+
+
+def _rewired(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    above = parents.selectExpr("node AS other", "parent AS above")
+    # The join on `other` comes last, so that Spark can split a root with very many children.
+    joined = edges.join(parents, "node").join(above, "other", "left")
+    return joined.selectExpr(
+        "IF(other = parent, node, parent) AS node",
+        "coalesce(above, other) AS other",
+        "other <> parent OR above IS NOT NULL AS moved",
+    )
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, positions = np.unique([batch["node"], batch["other"]], return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *positions.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes > nodes[roots])
 
 
 def _downwards(edges: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Exact nearest neighbours in two shuffles by region.
+"""Exact nearest neighbours by regions.
 
 In its own region a row learns how far its neighbours can be at most. It is then copied to the
 few regions within that reach, each of which reports its nearest rows, and the best are kept.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +15,7 @@ from payrank.operators.features import FEATURES
 from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.small_tables import literal_table
-from payrank.operators.spatial.regions import Regions, plan_regions, visit_schema, with_visits
+from payrank.operators.spatial.regions import BOX_DDL, Regions, box_around, host_boxes, with_visits
 from payrank.operators.spatial.sites import LABELS, with_sort_key
 from payrank.operators.spatial.tiles import SLACK, blocks_within_reach, tiles
 from payrank.workspace import materialize, materialize_with
@@ -30,6 +28,10 @@ DISTANCE_STEPS = 1e9
 # A row's reach is the distance to its last neighbour among about this many rows around it.
 REACH_TILE_POINTS = 256
 
+# Vectors in one cell of this grid are less than half a step apart, and so all tie with each other.
+_CELLS_PER_UNIT = f"{2.1 * DISTANCE_STEPS}D * sqrt(size({FEATURES}))"
+_TIE_CELL = f"transform({FEATURES}, x -> floor(x * {_CELLS_PER_UNIT})) AS tie_cell"
+
 _PAIRS = f"{DOCUMENT} string, {NEIGHBOUR} string, distance double"
 
 
@@ -51,41 +53,46 @@ def nearest_per_region(
         raise ValueError("at least one neighbour must be asked for")
     if not size:
         return literal_table(rows.sparkSession, [], _PAIRS)
-    regions = plan_regions(rows, size)
     carried = rows.withColumn("seeks", F.lit(True) if seeks is None else seeks).select(
         DOCUMENT, FEATURES, "seeks", *([LABELS] if skip_interior else [])
     )
 
-    def send(residents: pa.Table) -> pa.Table:
-        return _send_within_reach(residents, regions, count, radius)
-
     def search(present: pa.Table) -> pa.Table:
         present = present.sort_by(DOCUMENT)
         pairs = _nearest_residents(present, count, radius)
         return _named_pairs(present, _without_interior(present, pairs) if skip_interior else pairs)
 
-    located = regions.assign(carried)
-    travelled = regions.apply(located, send, visit_schema(located, "reach"))
-    return regions.apply(travelled, search, _PAIRS)
+    regions = Regions.of(carried, size)
+    return regions.apply(send_within_reach(regions, count, radius), search, _PAIRS)
+
+
+def send_within_reach(regions: Regions, count: int, radius: float) -> DataFrame:
+    """The rows with their `reach`, and a copy for every other region that it extends to."""
 
+    def outline(residents: pa.Table) -> pa.Table:
+        return box_around(residents, reach=_reaches(residents, count, radius).max())
 
-def _send_within_reach(
-    residents: pa.Table, regions: Regions, count: int, radius: float
-) -> pa.Table:
+    def send(residents: pa.Table, hosts: pa.Table) -> pa.Table:
+        points, reach = to_matrix(residents[FEATURES]), _reaches(residents, count, radius)
+        visits = [
+            (region, np.flatnonzero(box_gap(points, points, low, high) <= reach + SLACK))
+            for region, low, high in host_boxes(hosts)
+        ]
+        return with_visits(residents.append_column("reach", pa.array(reach)), visits)
+
+    boxes = materialize(regions.apply(regions.rows, outline, f"{BOX_DDL}, reach double"))
+    return regions.send(regions.hosts(boxes, f"gap <= reach + {SLACK}"), send, "reach")
+
+
+def _reaches(residents: pa.Table, count: int, radius: float) -> np.ndarray:
+    """How far each row's neighbours can be at most; negative if it seeks none."""
     points = to_matrix(residents[FEATURES])
     reach = np.full(len(points), float(radius))
     for tile in tiles(points, REACH_TILE_POINTS + 2 * count):
         if len(tile) > count:
             squares = np.partition(squared_distances(points[tile], points[tile]), count, axis=1)
             reach[tile] = np.minimum(np.sqrt(squares[:, count]), radius)
-    reach[~residents["seeks"].to_numpy()] = -1
-
-    gaps = box_gap(points.min(axis=0), points.max(axis=0), regions.low, regions.high)
-    visits = []
-    for region in np.flatnonzero(gaps <= reach.max() + SLACK):
-        away = box_gap(points, points, regions.low[region], regions.high[region])
-        visits.append((region, np.flatnonzero(away <= reach + SLACK)))
-    return with_visits(residents.append_column("reach", pa.array(reach)), visits)
+    return np.where(residents["seeks"].to_numpy(), reach, -1)
 
 
 def _nearest_residents(present: pa.Table, count: int, radius: float) -> np.ndarray:
@@ -126,32 +133,39 @@ def _named_pairs(present: pa.Table, pairs: np.ndarray) -> pa.Table:
     )
 
 
-def stand_ins(customers: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, int]:
+def stand_ins(customers: DataFrame, count: int, *keys: str) -> tuple[DataFrame, int]:
     """Enough customers to find everybody's `count` neighbours, materialized, and their number.
 
-    Of customers equal in `keys`, only the first `count` + 1 by document can be anyone's
-    neighbour, and all later ones have the same neighbours as the last of those. Its `weight` says
-    for how many customers it stands.
+    Of customers whose vectors tie and who are equal in `keys`, only the first `count` + 1 by
+    document count as anyone's neighbour, and all later ones have the same neighbours as the last
+    of those. Its `weight` says for how many customers it stands.
     """
-    keyed, group = with_sort_key(customers.select(DOCUMENT, *keys), keys)
+    celled = customers.selectExpr(DOCUMENT, FEATURES, *keys, _TIE_CELL)
+    keyed, group = with_sort_key(celled, ["tie_cell", *keys])
     first = first_per_group(keyed, group, [DOCUMENT], count + 1)
     crowds = keyed.groupBy(group).count().where(F.col("count") > count + 1)
     weight = f"coalesce(IF(position > {count}, count - {count}, NULL), 1L) AS weight"
-    weighted = first.join(crowds, group, "left").selectExpr(DOCUMENT, *keys, weight)
+    weighted = first.join(crowds, group, "left").selectExpr(DOCUMENT, FEATURES, *keys, weight)
     rows, measured = materialize_with(weighted, size=F.count("*"))
     return rows, measured["size"]
 
 
 def nearest_customers(customers: DataFrame, count: int) -> DataFrame:
     """Every customer's `count` nearest other customers, those with an equal vector included."""
-    searched, size = stand_ins(customers, [FEATURES], count)
+    searched, size = stand_ins(customers, count)
+    order = ["distance", NEIGHBOUR]
     pairs = nearest_per_region(searched, size, count)
-    lists = materialize(first_per_group(pairs, [DOCUMENT], ["distance", NEIGHBOUR], count))
-
-    crowds = searched.where("weight > 1").selectExpr(FEATURES, f"{DOCUMENT} AS stand_in")
-    shared_lists = crowds.join(lists.withColumnRenamed(DOCUMENT, "stand_in"), "stand_in")
-    in_crowds = join_lookup(customers.select(DOCUMENT, FEATURES), shared_lists, FEATURES, "inner")
-    represented = in_crowds.where(f"{DOCUMENT} > stand_in")
+    lists = materialize(first_per_group(pairs, [DOCUMENT], order, count))
+
+    crowds = searched.where("weight > 1").selectExpr(_TIE_CELL, f"{DOCUMENT} AS stand_in")
+    shared_lists = crowds.join(lists.selectExpr(f"{DOCUMENT} AS stand_in", NEIGHBOUR), "stand_in")
+    places = searched.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{FEATURES} AS theirs")
+    everybody = customers.selectExpr(DOCUMENT, FEATURES, _TIE_CELL)
+    in_crowds = join_lookup(everybody, shared_lists.join(places, NEIGHBOUR), "tie_cell", "inner")
+    squares = f"zip_with({FEATURES}, theirs, (own, other) -> (own - other) * (own - other))"
+    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))")
+    represented = in_crowds.where(f"{DOCUMENT} > stand_in").withColumn("distance", distance)
+    own_lists = first_per_group(represented, [DOCUMENT], order, count)
 
     columns = [DOCUMENT, "position", NEIGHBOUR, "distance"]
-    return lists.select(columns).union(represented.select(columns))
+    return lists.select(columns).union(own_lists.select(columns))

@@ -1,15 +1,17 @@
-"""Cutting point space into regions with similar numbers of rows, one group of work each.
+"""Cutting point space into regions of bounded size, and finding those that concern each other.
 
-Regions only decide where a row is processed; no result depends on where the cuts fall.
+Regions are the leaves of a binary tree of cuts, numbered so that dropping the last bit gives the
+parent. The cuts and the regions' boxes stay in Spark tables, however many there are. Regions only
+decide where a row is processed; no result depends on where the cuts fall.
 """
 
-import heapq
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,93 +19,177 @@ from payrank.conventions import DEFAULT_SEED, DOCUMENT
 from payrank.functions.draws import ticket, uniform
 from payrank.functions.geometry import to_matrix
 from payrank.operators.features import FEATURES
-from payrank.workspace import cores_for
+from payrank.operators.joins import join_lookup
+from payrank.workspace import cores_for, materialize, materialize_with
 
 REGION = "region"
+BOX_DDL = f"{REGION} int, low array<double>, high array<double>"
 
 # Regions are sized to occupy all cores, within these numbers of rows.
 MIN_REGION_ROWS = 500
 TARGET_REGION_ROWS = 20_000
 REGIONS_PER_TASK = 2
 
-# Tasks are told the bounds of all regions, so their number is limited; beyond it they grow.
-MAX_REGIONS = 16_384
-
-# Cuts are placed on this many randomly picked rows per region, like those of a range partitioner.
-GUIDE_ROWS_PER_REGION = 48
-
-
-class Regions(NamedTuple):
-    """Boxes that tile the space, and the cuts that made them.
-
-    A cut is a region, an axis and a value; the region's points above it form the next new region.
-    """
-
-    cuts: list[tuple[int, int, float]]
-    low: np.ndarray
-    high: np.ndarray
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The region of each point."""
-        members = {0: np.arange(len(points))}
-        regions = np.zeros(len(points), dtype=np.int32)
-        for new, (source, axis, value) in enumerate(self.cuts, start=1):
-            if len(inside := members.get(source, ())):
-                above = points[inside, axis] > value
-                members[source], members[new] = inside[~above], inside[above]
-                regions[members[new]] = new
-        return regions
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `region` that each row's vector lies in."""
-
-        @F.arrow_udf("int")
-        def region_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.locate(to_matrix(vectors)))
-
-        return rows.withColumn(REGION, region_of(FEATURES))
+# A region is cut again while it has more than this many times the target.
+OVERSIZE = 2
+
+# One pass makes up to this many levels of cuts, on so many randomly picked rows per new region.
+LEVELS_PER_PASS = 6
+GUIDE_ROWS_PER_REGION = 100
+
+# Pairs of boxes are pruned every so many levels on the way down the tree.
+LEVELS_PER_JOIN = 3
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Materialized `rows` with the `region` that each lies in, `depth` cuts down the tree."""
+
+    rows: DataFrame
+    depth: int
+    dimensions: int
+    tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, count: int) -> "Regions":
+        """Cut `count` rows, at least one, of which only a bounded number share a vector."""
+        cores = cores_for(rows)
+        target = min(max(count / cores, MIN_REGION_ROWS), TARGET_REGION_ROWS)
+        sized = rows.withColumns({REGION: F.lit(0), "region_rows": F.lit(count)})
+        depth, largest = 0, count
+        while True:
+            levels = min(max(math.ceil(math.log2(largest / target)), 1), LEVELS_PER_PASS)
+            cut = _cut(sized, levels, target).select(*rows.columns, REGION)
+            located, measured = materialize_with(cut, dimensions=F.max(F.size(FEATURES)))
+            depth += levels
+            if largest <= OVERSIZE * TARGET_REGION_ROWS:
+                break
+            sizes = located.groupBy(REGION).agg(F.count("*").alias("region_rows"))
+            sizes, found = materialize_with(sizes, largest=F.max("region_rows"))
+            # Only rows with one and the same vector cannot be parted.
+            if not OVERSIZE * TARGET_REGION_ROWS < found["largest"] < largest:
+                break
+            sized, largest = join_lookup(located, sizes, REGION), found["largest"]
+        regions = math.ceil(count / target)
+        # An odd number of tasks gets even shares, whatever the last bits of the regions' numbers.
+        tasks = max(min(cores, regions), regions // REGIONS_PER_TASK, 2) | 1
+        return cls(located, depth, measured["dimensions"], tasks)
 
     def apply(
         self, rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Run `work` on the rows of each region."""
-        tasks = max(min(cores_for(rows), len(self.low)), len(self.low) // REGIONS_PER_TASK, 2)
-        return rows.repartitionById(tasks, REGION).groupBy(REGION).applyInArrow(work, schema)
-
-
-def plan_regions(rows: DataFrame, count: int, limit: int = MAX_REGIONS) -> Regions:
-    """Cut the space of about `count` rows, at least one, by halving the fullest region."""
-    cores = cores_for(rows)
-    wanted = min(max(count // TARGET_REGION_ROWS, min(cores, count // MIN_REGION_ROWS), 2), limit)
-    guide_rows = wanted * GUIDE_ROWS_PER_REGION + 500
-    picked = rows.where(uniform(ticket(DEFAULT_SEED, "guide", DOCUMENT)) < guide_rows / count)
-    guide = to_matrix(picked.select(FEATURES).limit(2 * guide_rows).toArrow()[FEATURES])
-
-    cuts, fullest = [], [(-len(guide), 0, guide)]
-    low, high = [np.full(guide.shape[1], -np.inf)], [np.full(guide.shape[1], np.inf)]
-    while fullest and len(low) < wanted:
-        _, source, points = heapq.heappop(fullest)
-        axis = int(points.std(axis=0).argmax())
-        values, counts = np.unique(points[:, axis], return_counts=True)
-        if len(values) > 1:
-            at = np.abs(counts.cumsum()[:-1] - len(points) / 2).argmin()
-            value, above = (values[at] + values[at + 1]) / 2, points[:, axis] > values[at]
-            heapq.heappush(fullest, (-(~above).sum(), source, points[~above]))
-            heapq.heappush(fullest, (-above.sum(), len(low), points[above]))
-            cuts.append((source, axis, value))
-            low.append(low[source].copy())
-            high.append(high[source].copy())
-            high[source][axis] = low[-1][axis] = value
-    return Regions(cuts, np.array(low), np.array(high))
-
-
-def tightness_ranks(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """A strict order of boxes, tightest first.
-
-    A pair of rows has to meet only once. If rows travel only to tighter boxes, the thin outskirts
-    come to the crowd, and no wide region is flooded by the crowd's rows.
-    """
-    return np.square(high - low).sum(axis=1).argsort(kind="stable").argsort()
+        return self._by_region(rows).applyInArrow(work, schema)
+
+    def send(
+        self, hosts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], *doubles: str
+    ) -> DataFrame:
+        """Run `work` on each region's rows and `hosts`; it returns the rows `with_visits`."""
+        schema = StructType(list(self.rows.schema))
+        for name in doubles:
+            schema.add(name, "double")
+        schema.add("at_home", "boolean").add("travels", "boolean")
+        return self._by_region(self.rows).cogroup(self._by_region(hosts)).applyInArrow(work, schema)
+
+    def hosts(self, boxes: DataFrame, may_matter: str, alike: Sequence[str] = ()) -> DataFrame:
+        """Pairs of a materialized box and one of another region, whose columns start with `host_`.
+
+        The boxes agree in the `alike` columns and meet `may_matter`, SQL that may use their `gap`
+        and `span`. It must hold of any larger boxes around such a pair too: boxes that differ only
+        in place and `reach` are merged up the tree, and pairs are pruned on the way down.
+
+        `host_is_tighter` holds for one direction of a pair. If rows travel only that way, the thin
+        outskirts come to the crowd, and no wide region is flooded by the crowd's rows.
+        """
+        kinds = [name for name in boxes.columns if name not in (REGION, "low", "high", "reach")]
+        apart = "greatest(low[{0}] - host_high[{0}], host_low[{0}] - high[{0}], 0)"
+        across = "greatest(high[{0}] - host_low[{0}], host_high[{0}] - low[{0}])"
+        measures = f"{self._norm(apart)} AS gap", f"{self._norm(across)} AS span"
+        pairs = None
+        for shift in reversed(range(0, self.depth, LEVELS_PER_JOIN)):
+            own = self._merged(boxes, kinds, shift) if shift else boxes
+            own = own.withColumn("parent", F.shiftright(REGION, LEVELS_PER_JOIN))
+            other = own.toDF(*(f"host_{name}" for name in own.columns))
+            if pairs is None:
+                equal = [F.col(name) == F.col(f"host_{name}") for name in ("parent", *alike)]
+                pairs = own.join(other, equal)
+            else:
+                keys, host_keys = ([side + name for name in kinds] for side in ("", "host_"))
+                parents = f"{REGION} AS parent", f"host_{REGION} AS host_parent"
+                above = pairs.selectExpr(*parents, *keys, *host_keys)
+                pairs = above.join(own, ["parent", *keys]).join(other, ["host_parent", *host_keys])
+            pairs = pairs.selectExpr("*", *measures).where(may_matter)
+        own_size = f"array({self._norm('high[{0}] - low[{0}]')}, {REGION})"
+        host_size = f"array({self._norm('host_high[{0}] - host_low[{0}]')}, host_{REGION})"
+        foreign = pairs.where(f"{REGION} <> host_{REGION}")
+        return foreign.selectExpr("*", f"{host_size} < {own_size} AS host_is_tighter")
+
+    def _merged(self, boxes: DataFrame, kinds: Sequence[str], shift: int) -> DataFrame:
+        corners = [
+            F.array(*(end(F.col(corner)[axis]) for axis in range(self.dimensions))).alias(corner)
+            for end, corner in ((F.min, "low"), (F.max, "high"))
+        ]
+        reach = [F.max(name).alias(name) for name in boxes.columns if name == "reach"]
+        ancestors = boxes.withColumn(REGION, F.shiftright(REGION, shift)).groupBy(REGION, *kinds)
+        return ancestors.agg(*corners, *reach)
+
+    def _norm(self, side: str) -> str:
+        squares = (f"pow({side.format(axis)}, 2)" for axis in range(self.dimensions))
+        return f"sqrt({' + '.join(squares)})"
+
+    def _by_region(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.tasks, REGION).groupBy(REGION)
+
+
+def _cut(sized: DataFrame, levels: int, target: float) -> DataFrame:
+    """Move every row `levels` down the tree, by cuts that are chosen in a task per region."""
+
+    def choose(guide: pa.Table) -> pa.Table:
+        points, rows = to_matrix(guide[FEATURES]), guide["region_rows"][0].as_py()
+        axes, values = _halving_cuts(points, levels, enough=0.75 * target / rows * len(points))
+        return pa.table({REGION: guide[REGION][:1], "axes": [axes], "values": [values]})
+
+    @F.arrow_udf("int")
+    def descend(vectors: pa.Array, axes: pa.Array, values: pa.Array) -> pa.Array:
+        points, axes, values = map(to_matrix, (vectors, axes, values))
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int32)
+        for _ in range(levels):
+            nodes = 2 * nodes + (points[rows, axes[rows, nodes]] > values[rows, nodes])
+        return pa.array(nodes - 2**levels)
+
+    draw = uniform(ticket(DEFAULT_SEED, "guide", DOCUMENT, REGION))
+    guides = sized.where(draw * F.col("region_rows") < 2**levels * GUIDE_ROWS_PER_REGION)
+    ddl = f"{REGION} int, axes array<bigint>, values array<double>"
+    cuts = guides.select(REGION, "region_rows", FEATURES).groupBy(REGION).applyInArrow(choose, ddl)
+    below = descend(FEATURES, "axes", "values")
+    return join_lookup(sized, cuts, REGION).withColumn(REGION, F.col(REGION) * 2**levels + below)
+
+
+def _halving_cuts(points: np.ndarray, levels: int, enough: float) -> tuple[np.ndarray, np.ndarray]:
+    """Axis and value of each node's cut. Node n has the children 2n and, above the cut, 2n + 1."""
+    axes, values, inside = np.zeros(2**levels, int), np.full(2**levels, np.inf), {1: points}
+    for node in range(1, 2**levels):
+        own = inside.pop(node)
+        if len(own) > enough and (varies := np.ptp(own, axis=0) > 0).any():
+            axes[node] = np.where(varies, own.std(axis=0), -1).argmax()
+            places, counts = np.unique(own[:, axes[node]], return_counts=True)
+            values[node] = places[np.abs(counts.cumsum()[:-1] - len(own) / 2).argmin()]
+        above = own[:, axes[node]] > values[node]
+        inside[2 * node], inside[2 * node + 1] = own[~above], own[above]
+    return axes, values
+
+
+def box_around(residents: pa.Table, **facts: float) -> pa.Table:
+    """One row with a region's number and box, as in `BOX_DDL`, and any further facts."""
+    points = to_matrix(residents[FEATURES])
+    row = {"low": points.min(axis=0), "high": points.max(axis=0), **facts}
+    return pa.table({REGION: residents[REGION][:1]} | {name: [one] for name, one in row.items()})
+
+
+def host_boxes(hosts: pa.Table, *more: str) -> Iterable[tuple]:
+    """Region, low corner, high corner and any other named columns of each host."""
+    names = f"host_{REGION}", "host_low", "host_high", *more
+    return zip(*(hosts[name].to_numpy() for name in names))
 
 
 def with_visits(residents: pa.Table, visits: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
@@ -120,11 +206,3 @@ def with_visits(residents: pa.Table, visits: Iterable[tuple[int, np.ndarray]]) -
     )
     marked = travelling.append_column("at_home", pa.array(regions == home))
     return marked.append_column("travels", pa.array(np.bincount(rows)[rows] > 1))
-
-
-def visit_schema(located: DataFrame, *doubles: str) -> StructType:
-    """The schema that `with_visits` gives to located rows with some more columns of doubles."""
-    schema = StructType(list(located.schema))
-    for name in doubles:
-        schema.add(name, "double")
-    return schema.add("at_home", "boolean").add("travels", "boolean")

@@ -54,10 +54,10 @@ def with_sort_key(rows: DataFrame, arrays: Sequence[str]) -> tuple[DataFrame, li
     return rows.withColumn("sort_key", F.xxhash64(*arrays)), ["sort_key", *arrays]
 
 
-def merge_into_sites(customers: DataFrame) -> tuple[DataFrame, int]:
-    """Each vector and labels once, with a `weight` and its least document; and their number.
+def merge_into_sites(customers: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each vector and labels once, with a `weight` and its least document.
 
-    Customers without labels all get the same one.
+    Also returns their number and that of the dimensions. Unlabelled customers share one label.
     """
     if LABELS not in customers.columns:
         customers = customers.withColumn(LABELS, F.expr("array(0)"))
@@ -65,8 +65,10 @@ def merge_into_sites(customers: DataFrame) -> tuple[DataFrame, int]:
     merged = keyed.groupBy(group).agg(
         F.expr("count(*) AS weight"), F.expr(f"min({DOCUMENT}) AS {DOCUMENT}")
     )
-    rows, measured = materialize_with(merged.drop("sort_key"), count=F.count("*"))
-    return rows, measured["count"]
+    rows, measured = materialize_with(
+        merged.drop("sort_key"), count=F.count("*"), dimensions=F.max(F.size(FEATURES))
+    )
+    return rows, measured["count"], measured["dimensions"] or 0
 
 
 class Batch(NamedTuple):
@@ -104,16 +106,18 @@ class Sites:
 
     rows: DataFrame
     count: int
+    dimensions: int
     blocks: DataFrame
     tasks: int
 
     @classmethod
     def of(cls, customers: DataFrame) -> "Sites":
-        rows, count = merge_into_sites(customers)
+        rows, count, dimensions = merge_into_sites(customers)
         cores = cores_for(rows)
         tasks = max(min(cores, count // MIN_SITES_PER_TASK), count // MAX_SITES_PER_TASK, 2)
         dealt = rows.withColumn("ticket", F.xxhash64(DOCUMENT)).repartition(tasks, DOCUMENT)
-        return cls(rows, count, materialize(dealt.mapInArrow(_pack, "block binary")), tasks)
+        blocks = materialize(dealt.mapInArrow(_pack, "block binary"))
+        return cls(rows, count, dimensions, blocks, tasks)
 
     def total(
         self, measure: Callable[[Batch], list[np.ndarray]], numbers: int = 50_000

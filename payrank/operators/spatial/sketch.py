@@ -15,7 +15,7 @@ from payrank.functions.geometry import nearest
 from payrank.functions.sums import from_pieces, grouped_sums, in_pieces
 from payrank.operators.spatial.sites import Batch, Chosen, Cluster, Entries, Sites
 
-# Anchors drawn in each pass for the sketch of a whole portfolio.
+# Anchors drawn in each pass for the sketch of a whole portfolio, on which fits choose their start.
 PORTFOLIO_DRAWS = (256, 768)
 
 # A weight, and five offsets and their square in three pieces each.

@@ -1,6 +1,6 @@
 """Fitting the candidates of a model comparison, each method at each size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -9,20 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_SEED, DOCUMENT
-from payrank.operators.clustering.dbscan import segment_by_density
+from payrank.operators.clustering.dbscan import RADIUS, segment_by_density
 from payrank.operators.clustering.factors import Correspondence, PrincipalComponents
 from payrank.operators.clustering.hierarchy import fit_tree
 from payrank.operators.clustering.kmeans import fit_kmeans
 from payrank.operators.clustering.labelling import feasible_sizes, labels_from
 from payrank.operators.clustering.lloyd import Fit
 from payrank.operators.clustering.medoids import fit_medoids
-from payrank.operators.clustering.prototypes import Encoding, fit_prototypes
-from payrank.operators.clustering.vocabulary import Vocabulary
+from payrank.operators.clustering.prototypes import CATEGORIES_ONLY, MIXED, Encoding, fit_prototypes
 from payrank.operators.features import FEATURES
+from payrank.operators.joins import join_lookup
+from payrank.operators.ordering import with_position
 from payrank.operators.spatial.sites import LABELS, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
 from payrank.operators.validity.selection import Candidate, Comparison, compare
-from payrank.workspace import materialize, run_together
+from payrank.workspace import materialize_with, run_together
+
+# DBSCAN finds its own number of clusters, so it enters once for each of these radii.
+DENSITY_RADII = (RADIUS, 2 * RADIUS, 4 * RADIUS)
 
 
 @dataclass(frozen=True)
@@ -37,15 +41,15 @@ class _Portfolio:
 
 
 class _Entry(NamedTuple):
-    """A method's segmentations: their sizes, a label for each, and any table the labels read."""
+    """A method's segmentations: their sizes, a label for each, and any tables they read."""
 
     sizes: list[int]
     labels: Column
-    per_customer: DataFrame | None = None
+    per_customer: Sequence[DataFrame] = ()
 
 
 def _hierarchical(portfolio: _Portfolio) -> _Entry:
-    return _Entry(portfolio.sizes, labels_from([fit_tree(portfolio.sketch, portfolio.sizes)]))
+    return _Entry(portfolio.sizes, labels_from([fit_tree(portfolio.sites, portfolio.sizes)]))
 
 
 def _kmeans(portfolio: _Portfolio) -> _Entry:
@@ -58,25 +62,26 @@ def _medoids(portfolio: _Portfolio) -> _Entry:
     return _Entry(portfolio.sizes, labels_from(models))
 
 
-def _prototypes(encode: Callable[[Vocabulary], Encoding], portfolio: _Portfolio) -> _Entry:
-    encoding = encode(Vocabulary.of(portfolio.customers))
+def _prototypes(encoding: Encoding, portfolio: _Portfolio) -> _Entry:
     fits = fit_prototypes(portfolio.customers, encoding, portfolio.sizes, portfolio.seed)
     return _entry_of(portfolio, fits, encoding.vector())
 
 
 def _principal_components(portfolio: _Portfolio) -> _Entry:
-    return _kmeans_on_map(portfolio, PrincipalComponents.of(portfolio.customers).coordinates())
+    axes = PrincipalComponents.of(portfolio.customers).coordinates()
+    return _kmeans_on_map(portfolio, portfolio.customers, F.array(*axes))
 
 
 def _correspondence(portfolio: _Portfolio) -> _Entry:
-    analysis = Correspondence.of(portfolio.customers, Vocabulary.of(portfolio.customers))
-    return _kmeans_on_map(portfolio, analysis.coordinates())
+    axes = ["dim1", "dim2"]
+    placed = Correspondence.of(portfolio.customers).place(portfolio.customers, axes)
+    return _kmeans_on_map(portfolio, placed, F.array(*axes))._replace(per_customer=[placed])
 
 
-def _kmeans_on_map(portfolio: _Portfolio, axes: list[Column]) -> _Entry:
-    sites = Sites.of(portfolio.customers.select(DOCUMENT, F.array(*axes).alias(FEATURES)))
+def _kmeans_on_map(portfolio: _Portfolio, customers: DataFrame, place: Column) -> _Entry:
+    sites = Sites.of(customers.select(DOCUMENT, place.alias(FEATURES)))
     fits = fit_kmeans(sites, feasible_sizes(portfolio.sizes, sites.count), portfolio.seed)
-    return _entry_of(portfolio, fits, F.array(*axes))
+    return _entry_of(portfolio, fits, place)
 
 
 def _entry_of(portfolio: _Portfolio, fits: Sequence[Fit], vector: Column) -> _Entry:
@@ -85,16 +90,22 @@ def _entry_of(portfolio: _Portfolio, fits: Sequence[Fit], vector: Column) -> _En
 
 
 def _density(portfolio: _Portfolio) -> _Entry:
-    """For size k: the k - 1 largest dense groups, and everybody else, noise included, as one."""
-    groups = materialize(segment_by_density(portfolio.customers).drop("role"))
-    counted = groups.groupBy("cluster_document").count()
-    by_size = counted.orderBy(F.desc("count"), "cluster_document")
-    largest = [row.cluster_document for row in by_size.take(max(portfolio.sizes))]
-    dense = [name for name in largest if name is not None]
-    sizes = [size for size in portfolio.sizes if size <= len(largest)]
-    place = F.array_position(F.lit(dense).cast("array<string>"), F.col("cluster_document"))
-    labels = [F.least(F.nullif(place, F.lit(0)), F.lit(size)) - 1 for size in sizes]
-    return _Entry(sizes, F.array(*labels).cast("array<int>"), groups)
+    """DBSCAN's partitions as found, whatever their size. Of equal sizes the least radius enters."""
+    searches = [partial(_dense_groups, portfolio.customers, radius) for radius in DENSITY_RADII]
+    found = dict(reversed(run_together(portfolio.customers.sparkSession, *searches)))
+    sizes = sorted(found.keys() - {1})
+    tables = [found[size].withColumnRenamed("label", f"of_{size}") for size in sizes]
+    return _Entry(sizes, F.array(*(f"of_{size}" for size in sizes)).cast("array<int>"), tables)
+
+
+def _dense_groups(customers: DataFrame, radius: float) -> tuple[int, DataFrame]:
+    """The number of clusters, of which any noise is the last, and each customer's `label`."""
+    name = "coalesce(concat('dense ', cluster_document), 'noise') AS name"
+    groups = segment_by_density(customers, radius).selectExpr(DOCUMENT, name)
+    numbers = with_position(groups.select("name").distinct(), ["name"], "number")
+    labelled = join_lookup(groups, numbers, "name").selectExpr(DOCUMENT, "number - 1 AS label")
+    labelled, measured = materialize_with(labelled, last=F.max("label"))
+    return measured["last"] + 1, labelled
 
 
 METHODS = {
@@ -103,8 +114,8 @@ METHODS = {
     "pam": _medoids,
     "pca": _principal_components,
     "dbscan": _density,
-    "kmodes": partial(_prototypes, Encoding.categories_only),
-    "kprototypes": partial(_prototypes, Encoding.mixed),
+    "kmodes": partial(_prototypes, CATEGORIES_ONLY),
+    "kprototypes": partial(_prototypes, MIXED),
     "mca": _correspondence,
 }
 STANDARD_METHODS = ("hierarchical", "kmeans", "pam")
@@ -134,8 +145,8 @@ def compare_methods(
 
     rows = customers
     for entry in entries.values():
-        if entry.per_customer is not None:
-            rows = rows.join(entry.per_customer, DOCUMENT)
+        for table in entry.per_customer:
+            rows = rows.join(table, DOCUMENT)
     labels = F.concat(*(entry.labels for entry in entries.values())).alias(LABELS)
     candidates = [Candidate(k, method) for method, entry in entries.items() for k in entry.sizes]
     return compare(rows.select(*customers.columns, labels), candidates)

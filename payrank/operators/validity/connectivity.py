@@ -33,7 +33,7 @@ def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
 
     A foreign neighbour in position j costs 1/j. The neighbours are searched only once.
     """
-    rows, size = stand_ins(labelled, [FEATURES, LABELS], NEIGHBOURS)
+    rows, size = stand_ins(labelled, NEIGHBOURS, LABELS)
     theirs = rows.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{LABELS} AS theirs")
     pairs = nearest_per_region(rows, size, NEIGHBOURS, skip_interior=True)
     order = [F.rint(F.col("distance") * DISTANCE_STEPS), NEIGHBOUR]

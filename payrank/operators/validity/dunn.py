@@ -8,31 +8,27 @@ Each step tightens what the next one has to beat:
 """
 
 from collections.abc import Iterable
-from itertools import product
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.functions.geometry import box_gap, box_span, to_lists, to_matrix
-from payrank.operators.features import FEATURES
-from payrank.operators.spatial.regions import (
-    MAX_REGIONS,
-    REGION,
-    plan_regions,
-    tightness_ranks,
-    visit_schema,
-    with_visits,
-)
+from payrank.functions.geometry import box_gap, box_span, to_lists
+from payrank.operators.small_tables import literal_table
+from payrank.operators.spatial.regions import BOX_DDL, REGION, Regions, host_boxes, with_visits
 from payrank.operators.spatial.sites import LABELS, Batch, Cluster, Entries, Sites
 from payrank.operators.spatial.tiles import greatest_distance, least_distance
+from payrank.workspace import materialize
 
-# Tasks are told the box of every piece. Regions are made large enough to keep within this many.
-MAX_PIECES = 1_000_000
+# Outermost sites are sought along this many diagonals of the cube, both ways.
+DIAGONALS = 16
 
-_PIECES = f"""{REGION} int, segmentation bigint, label bigint,
-    low array<double>, high array<double>, diameter double, separation double"""
+_CLUSTER = ["segmentation", "label"]
+_EXTENTS = "segmentation bigint, label bigint, diameter double, separation double"
+_PIECES = f"{BOX_DDL}, {_EXTENTS}"
 
 
 class Extent(NamedTuple):
@@ -55,27 +51,28 @@ def measure_extents(sites: Sites) -> dict[Cluster, Extent]:
     if not sites.count:
         return {}
     first = _extents_of_outermost(sites)
-    regions = plan_regions(sites.rows, sites.count, min(MAX_REGIONS, MAX_PIECES // len(first)))
-    located = regions.assign(sites.rows.select(FEATURES, LABELS, "weight"))
-
-    pieces = regions.apply(located, lambda rows: _measure_pieces(rows, first), _PIECES).toArrow()
-    second = _tightened(first, pieces)
-
-    travelled = regions.apply(
-        located, lambda rows: _send_where_promising(rows, pieces, second), visit_schema(located)
-    )
+    regions = Regions.of(sites.rows, sites.count)
+
+    pieces = regions.apply(regions.rows, lambda rows: _measure_pieces(rows, first), _PIECES)
+    pieces = materialize(pieces)
+    second = _best_extents(pieces)
+
+    known = [(*cluster, *extent) for cluster, extent in second.items()]
+    known = literal_table(pieces.sparkSession, known, _EXTENTS)
+    boxes = pieces.drop(*Extent._fields).join(F.broadcast(known), _CLUSTER)
+    room = "IF(label = host_label, span > diameter, gap < greatest(separation, host_separation))"
+    hosts = regions.hosts(boxes, room, alike=["segmentation"]).where("host_is_tighter")
+    travelled = regions.send(hosts, _send_where_promising)
     measured = regions.apply(travelled, lambda rows: _measure_pieces(rows, second), _PIECES)
-    best = measured.groupBy("segmentation", "label").agg(
-        F.max("diameter").alias("diameter"), F.min("separation").alias("separation")
-    )
-    return _tightened(second, best.toArrow())
+    return _best_extents(measured)
 
 
 def _extents_of_outermost(sites: Sites) -> dict[Cluster, Extent]:
     """Extents among each cluster's farthest sites in the directions of the cube's corners."""
+    diagonals = np.array(list(islice(product((-1.0, 1.0), repeat=sites.dimensions), DIAGONALS)))
+    directions = np.vstack([diagonals, -diagonals])
 
     def enter(batch: Batch) -> Entries:
-        directions = np.array(list(product((-1.0, 1.0), repeat=batch.points.shape[1])))
         reaches = batch.points @ directions.T
         for cluster, members in batch.clusters():
             for direction, farthest in enumerate(members[reaches[members].argmax(axis=0), None]):
@@ -105,54 +102,30 @@ def _measure_pieces(rows: pa.Table, known: dict[Cluster, Extent]) -> pa.Table:
     return pa.table(
         {
             REGION: pa.repeat(rows[REGION][0], len(pieces)),
-            "segmentation": segmentation,
-            "label": label,
             "low": to_lists(low),
             "high": to_lists(high),
+            "segmentation": segmentation,
+            "label": label,
             "diameter": diameter,
             "separation": separation,
         }
     )
 
 
-def _tightened(known: dict[Cluster, Extent], found: pa.Table) -> dict[Cluster, Extent]:
-    """The best extents in `found`, whose rows are all at least as good as the known ones."""
-    best = found.group_by(["segmentation", "label"]).aggregate(
-        [("diameter", "max"), ("separation", "min")]
-    )
-    return known | {
-        (row["segmentation"], row["label"]): Extent(row["diameter_max"], row["separation_min"])
-        for row in best.to_pylist()
-    }
-
-
-def _send_where_promising(
-    residents: pa.Table, pieces: pa.Table, known: dict[Cluster, Extent]
-) -> pa.Table:
-    batch, home = Batch.of(residents), residents[REGION][0].as_py()
-    regions, segmentations, labels = (pieces[name].to_numpy() for name in pieces.column_names[:3])
-    low, high = to_matrix(pieces["low"]), to_matrix(pieces["high"])
-    ranks = tightness_ranks(low, high)
-    separations = np.zeros((segmentations.max() + 1, labels.max() + 1))
-    for cluster, extent in known.items():
-        separations[cluster] = extent.separation
-
-    visits = []
-    for (segmentation, label), members in batch.clusters():
-        points, (diameter, separation) = batch.points[members], known[segmentation, label]
-        (alike,) = np.nonzero(segmentations == segmentation)
-        (own,) = alike[(regions[alike] == home) & (labels[alike] == label)]
-        hosts = alike[(regions[alike] != home) & (ranks[alike] < ranks[own])]
-
-        kin = hosts[labels[hosts] == label]
-        for host in kin[box_span(low[own], high[own], low[kin], high[kin]) > diameter]:
-            far = box_span(points, points, low[host], high[host]) > diameter
-            visits.append((regions[host], members[far]))
-
-        rivals = hosts[labels[hosts] != label]
-        limits = np.maximum(separations[segmentation, labels[rivals]], separation)
-        close = box_gap(low[own], high[own], low[rivals], high[rivals]) < limits
-        for host, limit in zip(rivals[close], limits[close]):
-            near = box_gap(points, points, low[host], high[host]) < limit
-            visits.append((regions[host], members[near]))
+def _best_extents(pieces: DataFrame) -> dict[Cluster, Extent]:
+    best = pieces.groupBy(_CLUSTER).agg(F.max("diameter"), F.min("separation"))
+    return {row[:2]: Extent(*row[2:]) for row in best.collect()}
+
+
+def _send_where_promising(residents: pa.Table, hosts: pa.Table) -> pa.Table:
+    batch, visits = Batch.of(residents), []
+    members_of = dict(batch.clusters())
+    columns = *_CLUSTER, "host_label", "diameter", "separation", "host_separation"
+    for region, low, high, at, label, host_label, diameter, *limits in host_boxes(hosts, *columns):
+        members = members_of[at, label]
+        points = batch.points[members]
+        if label == host_label:
+            visits.append((region, members[box_span(points, points, low, high) > diameter]))
+        else:
+            visits.append((region, members[box_gap(points, points, low, high) < max(limits)]))
     return with_visits(residents, visits)

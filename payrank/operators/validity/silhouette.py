@@ -5,8 +5,8 @@ centroid and at most sqrt(d**2 + variance). That encloses every width between tw
 are refined until the bounds are close enough, and the middle is reported.
 """
 
-import warnings
 from collections.abc import Iterable, Mapping
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +18,9 @@ from payrank.operators.spatial.sketch import Sketch, draw_anchors, fill_cells
 
 TOLERANCE = 0.0199
 
-# Anchors drawn per cluster and pass: for the first sketch, then for each refinement. No draw
-# exceeds the 1,000 rows up to which Spark trims a group before the shuffle.
-ATTEMPTS = ((24, 72), (288,), (1_000,), (1_000, 1_000, 1_000, 1_000))
+# Anchors drawn per cluster and pass: for the first sketches, then for every further refinement.
+FIRST_DRAWS = ((24, 72), (288,))
+LATER_DRAWS = (1_000,)
 
 # Estimates are rounded well below their error, so that equal segmentations tie exactly.
 DECIMALS = 8
@@ -54,21 +54,17 @@ def measure_silhouettes(
 ) -> dict[Cluster, Widths]:
     """The widths of every non-empty cluster of every segmentation.
 
-    The tolerance holds for each segmentation's overall mean or, if asked, for each cluster's. A
-    warning says so if even the finest sketch cannot prove it.
+    The tolerance holds for each segmentation's overall mean or, if asked, for each cluster's. It
+    is always reached, because the bounds meet once every site is a cell of its own.
     """
     widths, anchors = {}, {}
     unsettled = list(range(segmentations)) if sites.count else []
-    for draws in ATTEMPTS:
-        if not unsettled:
-            break
-        for count in draws:
+    draws = chain(FIRST_DRAWS, repeat(LATER_DRAWS))
+    while unsettled:
+        for count in next(draws):
             anchors = draw_anchors(sites, unsettled, anchors, count)
         widths |= _bound_widths(sites, fill_cells(sites, anchors), unsettled)
         unsettled = [at for at in unsettled if _error(widths, at, per_cluster) > tolerance]
-    for at in unsettled:
-        error = _error(widths, at, per_cluster)
-        warnings.warn(f"silhouette {at} is only known to within {error:.3f}", stacklevel=2)
     return widths
 
 

@@ -22,7 +22,6 @@ from payrank.operators.clustering.prototypes import (
     segment_by_modes,
     segment_by_prototypes,
 )
-from payrank.operators.clustering.vocabulary import Vocabulary
 from payrank.operators.features import require_unique_key, with_features
 from payrank.operators.spatial.neighbours import nearest_customers
 from payrank.plans import inputs
@@ -64,8 +63,7 @@ def mca_categories(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Place the categories by multiple correspondence analysis, to see which go together."""
-    customers = materialize(customer_categories(spark, data_dir, run_date))
-    return Correspondence.of(customers, Vocabulary.of(customers)).table(spark)
+    return Correspondence.of(customer_categories(spark, data_dir, run_date)).table()
 
 
 def mca_segments(
@@ -77,9 +75,8 @@ def mca_segments(
 ) -> DataFrame:
     """Map customers onto two dimensions of the correspondence analysis and segment them there."""
     customers = materialize(customer_categories(spark, data_dir, run_date))
-    analysis = Correspondence.of(customers, Vocabulary.of(customers))
-    axes = dict(zip(["dim1", "dim2"], analysis.coordinates()))
-    return segment_map(customers.withColumns(axes), list(axes), clusters, seed)
+    axes = ["dim1", "dim2"]
+    return segment_map(Correspondence.of(customers).place(customers, axes), axes, clusters, seed)
 
 
 def kmeans_segments(
@@ -105,13 +102,10 @@ def fitted_segment_profiles(
 
 
 def hierarchical_segments(
-    spark: SparkSession,
-    data_dir: str,
-    sizes: Sequence[int] = CANDIDATE_SIZES,
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = CANDIDATE_SIZES
 ) -> DataFrame:
-    """Build one average-linkage tree over all customers and cut it into nested segments."""
-    return segment_by_tree(inputs.vectors(spark, data_dir), sizes, seed)
+    """Build one cluster tree over all customers and cut it into nested segments."""
+    return segment_by_tree(inputs.vectors(spark, data_dir), sizes)
 
 
 def medoid_segments(

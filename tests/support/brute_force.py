@@ -65,15 +65,19 @@ def sum_of_squares(points, labels):
 
 
 def average_linkage(points, size):
-    sums, labels = distances(points), np.arange(len(points))
-    np.fill_diagonal(sums, np.inf)
-    sizes = np.ones(len(points))
+    apart, everyone = distances(points), np.arange(len(points))
+    np.fill_diagonal(apart, np.inf)
+    labels, sizes, partners = everyone.copy(), np.ones(len(points)), apart.argmin(axis=1)
     for _ in range(len(points) - size):
-        kept, gone = np.unravel_index((sums / sizes / sizes[:, None]).argmin(), sums.shape)
-        sums[kept] = sums[:, kept] = sums[kept] + sums[gone]
-        sums[gone] = sums[:, gone] = np.inf
+        kept = apart[everyone, partners].argmin()
+        gone = partners[kept]
+        merged = np.average(apart[[kept, gone]], axis=0, weights=sizes[[kept, gone]])
+        apart[kept] = apart[:, kept] = merged
+        apart[gone] = apart[:, gone] = np.inf
         sizes[kept] += sizes[gone]
         labels[labels == gone] = kept
+        stale = (labels == everyone) & np.isin(partners, [kept, gone])
+        partners[stale] = apart[stale].argmin(axis=1)
     return labels
 
 

@@ -1,8 +1,10 @@
 """What must hold of results whose exact values depend on a free choice."""
 
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from payrank.conventions import TIER_LABELS
 from payrank.operators.indicators import INDICATORS
@@ -63,3 +65,63 @@ def assert_kmeans(points, clusters, size):
     own = away[np.arange(len(points)), clusters - 1]
     assert (own <= away.min(axis=1) + 0.001).all()
     return own
+
+
+def assert_tree(points, levels):
+    """Each size splits one cluster into halves that lie apart, and the last is compact."""
+    levels = {1: np.ones(len(points), dtype=int)} | levels
+    for size, clusters in levels.items():
+        assert_partition(points, clusters, size)
+
+    apart = brute_force.distances(points)
+    for coarse, fine in pairwise(levels.values()):
+        parents = dict(zip(fine, coarse))
+        assert set(parents.items()) == set(zip(fine, coarse))
+        ((split, _),) = Counter(parents.values()).most_common(1)
+        one, other = (fine == child for child, parent in parents.items() if parent == split)
+        inside = sum(apart[half][:, half].sum() for half in (one, other))
+        pairs = sum(half.sum() * (half.sum() - 1) for half in (one, other))
+        assert apart[one][:, other].mean() * pairs >= inside
+
+    exact = brute_force.average_linkage(points, max(levels))
+    reached = brute_force.sum_of_squares(points, levels[max(levels)])
+    assert reached <= 1.25 * brute_force.sum_of_squares(points, exact) + 1e-20
+
+
+def _assert_modes_are_most_frequent(categories, clusters, modes):
+    for cluster in np.unique(clusters):
+        (centre,) = np.unique(modes[clusters == cluster], axis=0)
+        for values, mode in zip(categories[clusters == cluster].T, centre):
+            assert Counter(values)[mode] == max(Counter(values).values())
+
+
+def assert_kmodes(categories, found):
+    """Three clusters around their modes, of which no other suits anybody better."""
+    centres = np.unique(found["modes"], axis=0)
+    assert_partition(categories, found["cluster"], 3)
+    _assert_modes_are_most_frequent(categories, found["cluster"], found["modes"])
+    assert len(centres) == found["cluster"].max()
+    assert (found["mismatches"] == (categories != found["modes"]).sum(axis=1)).all()
+    assert (found["mismatches"] == (categories[:, None] != centres).sum(axis=2).min(axis=1)).all()
+
+
+def assert_kprototypes(points, categories, found):
+    """Three clusters around their means and modes, of which no other suits anybody better."""
+    clusters = found["cluster"]
+    assert_partition(np.hstack([points, categories]), clusters, 3)
+    _assert_modes_are_most_frequent(categories, clusters, found["modes"])
+    for cluster in np.unique(clusters):
+        members = clusters == cluster
+        centre, modes = points[members].mean(axis=0), found["modes"][members][0]
+        costs = ((points - centre) ** 2).sum(axis=1) + 0.05 * (categories != modes).sum(axis=1)
+        assert np.allclose(found["centre"][members], centre, rtol=0, atol=1e-12)
+        assert found["cost"][members] == pytest.approx(costs[members], abs=1e-12)
+        assert (found["cost"] <= costs + 0.001).all()
+
+
+def assert_measures(values, points, labels):
+    """The three validity measures of a segmentation, against their all-pairs versions."""
+    widths, _ = brute_force.silhouettes(brute_force.distances(points), labels)
+    assert values["connectivity"] == pytest.approx(brute_force.penalties(points, labels).sum())
+    assert values["dunn"] == pytest.approx(brute_force.dunn(points, labels))
+    assert values["silhouette"] == pytest.approx(widths.mean(), abs=0.02)

@@ -1,8 +1,5 @@
 """The clustering methods, against their definitions."""
 
-from collections import Counter
-from itertools import pairwise
-
 import numpy as np
 import pytest
 
@@ -70,24 +67,8 @@ def test_fitted_profiles_are_the_means_of_their_nearest_customers(spark, data):
 
 @on_all_portfolios
 def test_tree_is_nested_and_close_to_exact_average_linkage(spark, data):
-    levels = {1: np.ones(len(data.points), dtype=int)}
-    for size, found in by_size(segments.hierarchical_segments(spark, data.path), data).items():
-        levels[size] = found["cluster"]
-        laws.assert_partition(data.points, levels[size], size)
-
-    apart = brute_force.distances(data.points)
-    for coarse, fine in pairwise(levels.values()):
-        parents = dict(zip(fine, coarse))
-        assert set(parents.items()) == set(zip(fine, coarse))
-        ((split, _),) = Counter(parents.values()).most_common(1)
-        one, other = (fine == child for child, parent in parents.items() if parent == split)
-        inside = sum(apart[half][:, half].sum() for half in (one, other))
-        pairs = sum(half.sum() * (half.sum() - 1) for half in (one, other))
-        assert apart[one][:, other].mean() * pairs >= inside
-
-    exact = brute_force.average_linkage(data.points, max(levels))
-    reached = brute_force.sum_of_squares(data.points, levels[max(levels)])
-    assert reached <= 1.25 * brute_force.sum_of_squares(data.points, exact) + 1e-20
+    levels = by_size(segments.hierarchical_segments(spark, data.path), data)
+    laws.assert_tree(data.points, {k: found["cluster"] for k, found in levels.items()})
 
 
 @on_all_portfolios
@@ -102,39 +83,16 @@ def test_medoids_are_customers_and_about_as_good_as_full_pam(spark, data):
         assert found["distance"].sum() <= 1.05 * brute_force.pam_cost(data.points, size) + 1e-12
 
 
-def assert_modes_are_most_frequent(categories, clusters, modes):
-    for cluster in np.unique(clusters):
-        (centre,) = np.unique(modes[clusters == cluster], axis=0)
-        for values, mode in zip(categories[clusters == cluster].T, centre):
-            assert Counter(values)[mode] == max(Counter(values).values())
-
-
 @on_all_portfolios
 def test_kmodes_leaves_nobody_with_a_better_centre(spark, data):
     found = columns_by_document(segments.kmodes_segments(spark, data.path), data.documents)
-    categories, centres = categories_of(data), np.unique(found["modes"], axis=0)
-
-    laws.assert_partition(categories, found["cluster"], 3)
-    assert_modes_are_most_frequent(categories, found["cluster"], found["modes"])
-    assert len(centres) == found["cluster"].max()
-    assert (found["mismatches"] == (categories != found["modes"]).sum(axis=1)).all()
-    assert (found["mismatches"] == (categories[:, None] != centres).sum(axis=2).min(axis=1)).all()
+    laws.assert_kmodes(categories_of(data), found)
 
 
 @on_all_portfolios
 def test_kprototypes_leaves_nobody_with_a_better_prototype(spark, data):
     found = columns_by_document(segments.kprototypes_segments(spark, data.path), data.documents)
-    categories, clusters = categories_of(data), found["cluster"]
-
-    laws.assert_partition(np.hstack([data.points, categories]), clusters, 3)
-    assert_modes_are_most_frequent(categories, clusters, found["modes"])
-    for cluster in np.unique(clusters):
-        members = clusters == cluster
-        centre, modes = data.points[members].mean(axis=0), found["modes"][members][0]
-        costs = ((data.points - centre) ** 2).sum(axis=1) + 0.05 * (categories != modes).sum(axis=1)
-        assert np.allclose(found["centre"][members], centre, rtol=0, atol=1e-12)
-        assert found["cost"][members] == pytest.approx(costs[members], abs=1e-12)
-        assert (found["cost"] <= costs + 0.001).all()
+    laws.assert_kprototypes(data.points, categories_of(data), found)
 
 
 @on_all_portfolios

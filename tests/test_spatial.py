@@ -12,7 +12,7 @@ from payrank.operators.clustering.kmeans import POINT_SPACE, segment_by_kmeans
 from payrank.operators.clustering.lloyd import Centres, settle
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial import components, regions, sites
-from payrank.operators.spatial.neighbours import nearest_customers
+from payrank.operators.spatial.neighbours import nearest_customers, send_within_reach, stand_ins
 from payrank.operators.spatial.sites import Sites, of_segmentation
 from payrank.operators.spatial.sketch import PORTFOLIO_DRAWS, sketch_portfolio
 from payrank.operators.validity import silhouette
@@ -52,6 +52,7 @@ def document(position):
 @pytest.fixture(params=[lattice, sphere, islands])
 def points(request, monkeypatch):
     monkeypatch.setattr(regions, "TARGET_REGION_ROWS", 40)
+    monkeypatch.setattr(regions, "REGIONS_PER_TASK", 8)
     return request.param(np.random.default_rng(3))
 
 
@@ -69,13 +70,17 @@ def labels(points):
     )
 
 
-@pytest.fixture
-def customers(spark, points, labels):
-    rows = zip(map(document, range(SIZE)), points.tolist(), labels.tolist())
+def table_of(spark, points, labels):
+    rows = zip(map(document, range(len(points))), points.tolist(), labels.tolist())
     ddl = "fiscaldocument string, features array<double>, labels array<int>"
     return literal_table(spark, rows, ddl).repartition(5).checkpoint()
 
 
+@pytest.fixture
+def customers(spark, points, labels):
+    return table_of(spark, points, labels)
+
+
 def test_neighbours(customers, points):
     documents = [document(at) for at in range(SIZE)]
     laws.assert_nearest_lists(nearest_customers(customers, 10), documents, points)
@@ -108,10 +113,47 @@ def test_silhouette_bounds_enclose_the_exact_widths(customers, points, labels):
 
 
 @pytest.mark.parametrize("points", [sphere], indirect=True)
-def test_a_silhouette_outside_the_tolerance_gives_a_warning(customers, monkeypatch):
-    monkeypatch.setattr(silhouette, "ATTEMPTS", [(2,)])
-    with pytest.warns(UserWarning, match="only known to within"):
-        silhouette.measure_silhouettes(Sites.of(customers), 1)
+def test_a_silhouette_is_refined_for_as_long_as_it_takes(customers, points, labels, monkeypatch):
+    monkeypatch.setattr(silhouette, "FIRST_DRAWS", [(2,)] * 4)
+    monkeypatch.setattr(silhouette, "LATER_DRAWS", (300,))
+
+    found = silhouette.measure_silhouettes(Sites.of(customers), 1, tolerance=0)
+
+    widths, _ = brute_force.silhouettes(brute_force.distances(points), labels[:, 0])
+    assert silhouette.Widths.combined(found.values()).mean == pytest.approx(widths.mean(), abs=1e-6)
+
+
+def test_hundreds_of_small_regions_give_the_same_results(spark, monkeypatch):
+    monkeypatch.setattr(regions, "TARGET_REGION_ROWS", 12)
+    monkeypatch.setattr(regions, "REGIONS_PER_TASK", 40)
+    points = np.random.default_rng(6).random((3_000, 5)) ** 3
+    labels = brute_force.distances(points, points[:3]).argmin(axis=1)
+    customers = table_of(spark, points, labels[:, None])
+
+    sizes = regions.Regions.of(customers, len(points)).rows.groupBy("region").count().collect()
+    extents, connectivity = measure_extents(Sites.of(customers)), measure_connectivity(customers)
+
+    assert len(sizes) > 200 and max(size for _, size in sizes) <= 24
+    for label, expected in brute_force.extents(points, labels).items():
+        assert tuple(extents[0, label]) == pytest.approx(expected, rel=1e-12)
+    penalty = float(sum(cluster.penalty for cluster in connectivity.values()))
+    assert penalty == pytest.approx(brute_force.penalties(points, labels).sum())
+
+
+def test_a_crowd_of_nearly_equal_vectors_is_not_copied_to_every_region(spark):
+    random = np.random.default_rng(7)
+    points = random.random((3_000, 5))
+    points[500:] = 0.3 + points[500:] * 1e-10
+    labels = random.integers(0, 2, len(points))
+    customers = table_of(spark, points, labels[:, None])
+
+    searched, size = stand_ins(customers, 10)
+    cut = regions.Regions.of(searched.selectExpr("*", "true AS seeks"), size)
+
+    assert send_within_reach(cut, 10, np.inf).count() < len(points)
+    within_crowd = measure_connectivity(customers.where(f"fiscaldocument >= '{document(500)}'"))
+    penalty = float(sum(cluster.penalty for cluster in within_crowd.values()))
+    assert penalty == pytest.approx(brute_force.penalties(points[500:], labels[500:]).sum())
 
 
 @pytest.mark.parametrize(("radius", "min_neighbours"), [(1 / 32, 10), (0.024, 3)])
@@ -152,9 +194,9 @@ def test_empty_clusters_are_refilled(customers, points):
     assert set(fit.model.assign(points)) == {0, 1, 2}
 
 
-@pytest.mark.parametrize("limit", [30, 1_000_000])
-def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, limit):
-    monkeypatch.setattr(components, "MAX_EDGES_IN_ONE_TASK", limit)
+@pytest.mark.parametrize("batch", [2, 10_000])
+def test_components_of_a_chain_a_star_and_a_loop(spark, configure, batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     chain = np.random.default_rng(5).permutation(60).tolist()
     edges = [*zip(chain, chain[1:]), *((leaf, 150) for leaf in range(100, 150)), (200, 200)]
     roots = components.connected_components(literal_table(spark, edges, "node long, other long"))
