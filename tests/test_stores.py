@@ -35,6 +35,26 @@ def test_upserts_and_removals_survive_folding_into_snapshots(spark, table):
     assert dict(table.lookup(wanted).collect()) == {"c": 6, None: 7}
 
 
+def test_a_small_batch_reads_and_folds_only_its_own_ranges(spark, tmp_path):
+    expected = {None: -1} | {f"{number:03}": number for number in range(999)}
+    table = KeyedTable(spark, str(tmp_path), "key", DDL, snapshot_every=1, rows_per_range=50)
+    table.start(literal_table(spark, expected.items(), DDL))
+    before = set(table.read().inputFiles())
+    changed = {"110": 0, "110a": 1, "z": 2}
+    batch = literal_table(spark, changed.items(), DDL)
+
+    found = table.lookup(batch)
+    table.upsert(batch, 1)
+
+    assert len(before) == 20 and len(found.inputFiles()) == 2
+    assert found.collect() == [("110", 110)]
+    assert len(before - set(table.read().inputFiles())) == 2
+    assert table.read().count() == 1_002 and dict(table.read().collect()) == expected | changed
+    for key in (None, "", "148", "149", "500", "z"):
+        found = table.lookup(literal_table(spark, [(key,)], "key string")).collect()
+        assert dict(found).get(key) == (expected | changed).get(key)
+
+
 def test_a_stopped_step_is_invisible_and_a_finished_one_is_final(spark, table):
     failing = spark.range(4).selectExpr("string(id) AS key", "int(1 / (3 - id)) AS value")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
