@@ -37,7 +37,7 @@ def billing_ledger_load(
     """
     folder = output_folder(spark, output_dir, "billing_ledger_load")
     # Each filter is pushed below the shuffle, so reading twice is cheaper than a checkpoint.
-    bills = validate_bills(BILLS.read(spark, data_dir))
+    bills = validate_bills(BILLS.read_checked(spark, data_dir))
     is_accepted = F.col("reject_reason").isNull()
     ledger, quarantine = run_together(
         spark,

@@ -4,10 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.errors import InputError
+from payrank.files import open_in_task
+from payrank.operators.small_tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,31 @@ class Table:
         )
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Check the files against the declaration, which Spark would silently fill with nulls."""
+        """The table as declared. Stops if a column is missing from the schema Spark infers."""
         return self.conform(spark.read.parquet(self.path(data_dir)))
 
+    def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like `read`, but stops if any file lacks a column, which Spark would fill with nulls."""
+        rows = spark.read.schema(self.ddl).parquet(self.path(data_dir))
+        files = [(file,) for file in rows.inputFiles()]
+        if len(files) == 1:
+            return self.read(spark, data_dir)
+
+        @F.arrow_udf("array<string>")
+        def columns_of(uris: pa.Array) -> pa.Array:
+            return pa.array(map(_stored_columns, uris.to_pylist()), pa.list_(pa.string()))
+
+        missing = F.array_join(F.array_except(F.lit(self.columns), columns_of("file")), ", ")
+        checked = literal_table(spark, files, "file string").withColumn("missing", missing)
+        if fault := checked.orderBy(F.desc("missing")).limit(1).where("missing <> ''").first():
+            raise InputError(f"{self.name} lacks the column(s) {fault.missing} in {fault.file}")
+        return rows
+
+
+def _stored_columns(uri: str) -> list[str]:
+    with open_in_task(uri) as file:
+        return [name.lower() for name in pq.read_schema(file).names]
+
 
 def _texts(*columns: str) -> dict[str, str]:
     return dict.fromkeys(columns, "string")
@@ -169,11 +195,12 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def replace_partitions(rows: DataFrame, path: str, column: str, days: Sequence[date]) -> DataFrame:
     """Replace only the given days of the table at `path`, and return those days as stored."""
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+    written = Observation()
+    observed = rows.hint("rebalance", column).observe(written, F.collect_set(column).alias("days"))
+    writer = observed.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     # Spark replaces only the partitions that it has rows for.
-    filled = {day for (day,) in rows.select(column).distinct().collect()}
-    for day in set(days) - filled:
+    for day in set(days) - set(written.get["days"]):
         rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.where(F.col(column).isin(*days)).select(rows.columns)

@@ -10,11 +10,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from payrank.conventions import MISSING_TEXT
 from payrank.files import names_in
+from payrank.operators.small_tables import literal_table
 from payrank.sources.tables import PERSON_RAW, PERSON_WORKBOOKS
 from payrank.sources.xlsx import first_sheet_rows
-from payrank.workspace import materialize, spread
-
-FILES_PER_TASK = 2_000
+from payrank.workspace import cores_for, materialize
 
 _FIELDS = PERSON_RAW.columns
 
@@ -58,23 +57,34 @@ class OpenedWorkbooks:
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upload table or, if there is a plain folder of that name, the xlsx files in it.
-
-    Such files are identified by a hash of their path and dated by their last change.
-    """
-    path = f"{data_dir}/{PERSON_WORKBOOKS.name}"
-    if PERSON_WORKBOOKS.name not in names_in(spark, data_dir):
+    """The upload table, the files in a plain folder of that name, or both if there are both."""
+    present = names_in(spark, data_dir)
+    if PERSON_WORKBOOKS.name not in present:
         return PERSON_WORKBOOKS.read(spark, data_dir)
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    uploads = files.select(F.xxhash64("path"), "path", "modificationTime", "content")
+    uploads = _files_as_uploads(spark, f"{data_dir}/{PERSON_WORKBOOKS.name}")
+    has_table = f"{PERSON_WORKBOOKS.name}.parquet" in present
+    return uploads.union(PERSON_WORKBOOKS.read(spark, data_dir)) if has_table else uploads
+
+
+def _files_as_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """All but hidden files, identified by a hash of their path and dated by their last change."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    read = files.select("path", "modificationTime", "content")
+    # Spark lists an empty file but gives no row for it.
+    listed = literal_table(spark, [(file,) for file in files.inputFiles()], "path string")
+    path = F.regexp_replace("path", ":///", ":/").alias("path")
+    empty = listed.select(path).subtract(files.selectExpr("_metadata.file_path path").select(path))
+    uploads = read.unionByName(empty, allowMissingColumns=True).select(F.xxhash64("path"), "*")
     return PERSON_WORKBOOKS.conform(uploads.toDF(*PERSON_WORKBOOKS.columns))
 
 
 def open_workbooks(uploads: DataFrame) -> OpenedWorkbooks:
     """Read the first sheet of every upload. A broken file gives no person and stops nothing."""
     schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
-    records = spread(uploads, "id_arquivo", FILES_PER_TASK).mapInArrow(_open_uploads, schema)
-    return OpenedWorkbooks(materialize(records))
+    # Spark splits uploads by their bytes. They are shuffled only if that would leave cores idle.
+    if uploads.rdd.getNumPartitions() < cores_for(uploads):
+        uploads = uploads.repartition(cores_for(uploads), "id_arquivo")
+    return OpenedWorkbooks(materialize(uploads.mapInArrow(_open_uploads, schema)))
 
 
 def _open_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

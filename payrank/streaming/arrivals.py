@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from payrank.files import complete_folders
+from payrank.errors import InputError
+from payrank.files import complete_folders, version_of
 from payrank.sources.tables import Table
 from payrank.stores.keyed import write_folder
 
@@ -18,13 +19,21 @@ def read_arrivals(
     """The table as a stream with its declared schema, its present files in about `batches` parts.
 
     A folder is watched in place. A table that is a single file cannot be, so its rows are first
-    split, in their order, into the job's `inbox` folder.
+    split, in their order, into an inbox in the job's folder. If that file changes later, nothing
+    tells its new rows from those already taken in, and the job stops.
     """
     path, rows = table.path(data_dir), table.read(spark, data_dir)
     files = rows.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{table.name}.parquet"):
-        path = f"{job_dir}/inbox"
-        if "inbox" not in complete_folders(spark, job_dir):
+        inbox = f"inbox-{version_of(spark, path)}"
+        filled = {name for name in complete_folders(spark, job_dir) if name.startswith("inbox")}
+        if filled - {inbox}:
+            raise InputError(
+                f"{path} has changed since it was streamed; "
+                "deliver new rows as further files of a folder, or choose a new output folder"
+            )
+        path = f"{job_dir}/{inbox}"
+        if not filled:
             write_folder(rows, path, maxRecordsPerFile=math.ceil(rows.count() / batches))
         files = spark.read.schema(table.ddl).parquet(path).inputFiles()
     reader = spark.readStream.schema(table.ddl)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from payrank.catalog import JOBS
 from payrank.conventions import DEFAULT_RUN_DATE
+from payrank.errors import InputError
 from payrank.operators.persons import normalize_persons
 from payrank.plans.persons import workbook_ingest
 from payrank.stores.keyed import StepFolders
@@ -66,6 +67,17 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_later_files(
     assert_same_rows(result, expected_result(spark, name, data))
 
 
+def test_a_single_file_that_changed_after_it_was_streamed_is_refused(spark, tmp_path):
+    job, bills = JOBS["stream_billing_dedup"], [datasets.bill(1, "a"), datasets.bill(2, "a")]
+    data = datasets.build(tmp_path, billing_transactions=bills[:1])
+    job(spark, data.path, f"{tmp_path}/out")
+
+    datasets.build(tmp_path, billing_transactions=bills)
+
+    with pytest.raises(InputError, match="has changed since it was streamed"):
+        job(spark, data.path, f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize(("name", "broken"), [("awkward", 3), ("empty", 0)])
 def test_intake_handles_each_file_once(spark, dataset, name, broken, tmp_path):
     data = dataset(name)

@@ -79,6 +79,23 @@ def test_the_register_survives_a_trip_through_a_folder_of_workbooks(spark, data,
     assert_same_rows(persons.select(PERSON_RAW.columns), expected)
 
 
+def test_no_file_of_a_folder_and_no_table_beside_it_is_passed_over(spark, tmp_path):
+    def sheet(document):
+        return workbook([PERSON_RAW.columns, person(document)])
+
+    data = datasets.build(tmp_path, person_workbooks=[upload(1, sheet("table"))])
+    files = {"one.xlsx": sheet("one"), "TWO é.XLSX": sheet("two"), "a.txt": b"a", "no ne.xlsx": b""}
+    (tmp_path / "person_workbooks").mkdir()
+    for name, content in files.items():
+        (tmp_path / "person_workbooks" / name).write_bytes(content)
+
+    persons = workbook_ingest(spark, data.path, f"{tmp_path}/out").collect()
+
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert sorted(row.nationalid for row in persons) == ["one", "table", "two"]
+    assert sorted(row.reason.split(":")[0] for row in quarantine) == ["no content", "unreadable"]
+
+
 def test_register_and_quarantine_split_the_raw_rows(spark, data, tmp_path):
     person_register_load(spark, data.path, str(tmp_path))
 
