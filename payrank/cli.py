@@ -12,7 +12,13 @@ from payrank.session import get_session
 from payrank.sources.tables import publish
 from payrank.workspace import output_folder
 
-_PARSERS = {date: date.fromisoformat, int: int, float: float}
+
+def day(text: str) -> date:
+    """A date as year-month-day, or `today`."""
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+_PARSERS = {date: day, int: int, float: float}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -18,6 +18,12 @@ def test_every_job_has_a_command_with_typed_options():
     assert (options.run_date, options.sizes, options.seed) == (date(2020, 2, 29), [2, 4], 1234)
 
 
+def test_the_run_date_may_be_today():
+    before = date.today()
+    options = build_parser().parse_args("tier_scoring_job in --run-date today".split())
+    assert before <= options.run_date <= date.today()
+
+
 def test_a_command_stores_its_result(spark, data, tmp_path):
     options = ["--output-dir", str(tmp_path), "--run-date", "2010-12-01"]
     main(["monthly_billing_calendar", data.path, *options])
