@@ -11,6 +11,7 @@ from payrank.plans import (
     discounts,
     exports,
     jobs,
+    offer_jobs,
     persons,
     scores,
     segments,
@@ -39,6 +40,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 JOBS = _jobs_in(
     jobs,
+    offer_jobs,
     persons,
     billing,
     scores,

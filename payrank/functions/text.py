@@ -1,12 +1,19 @@
 """Text expressions."""
 
+import math
 import unicodedata
+from collections import Counter
+from functools import cache
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from payrank.conventions import MISSING_TEXT
 
+# A label with more spellings than this is matched by a pattern instead of a list.
+MAX_LISTED_SPELLINGS = 16
+
 
 def or_missing(text: Column | str) -> Column:
     """The text, or NA where it is null."""
@@ -25,9 +32,39 @@ def nfc(text: Column) -> Column:
 
 
 def is_spelling_of(column: str, label: str) -> Column:
-    """True where the text is `label` with its accent composed or decomposed.
+    """True where the text equals `label` in Unicode NFC, without normalising any row."""
+    letters = []
+    for character in unicodedata.normalize("NFC", label):
+        if letters and unicodedata.combining(character):
+            letters[-1] += character
+        else:
+            letters.append(character)
+    choices = list(map(_spellings, letters))
+    if math.prod(map(len, choices)) <= MAX_LISTED_SPELLINGS:
+        return F.col(column).isin(list(map("".join, product(*choices))))
+    escaped = (["".join(rf"\x{{{ord(c):x}}}" for c in each) for each in own] for own in choices)
+    return F.col(column).rlike("^" + "".join(f"(?:{'|'.join(own)})" for own in escaped) + r"\z")
+
+
+@cache
+def _spellings(letter: str) -> list[str]:
+    """All ways to write one letter with its accents."""
+    parts = _nfd(letter)
+    usable = {*parts, *(each for each, own in _decomposable() if own.issubset(parts))}
+    found, beginnings = [], [""]
+    while beginnings:
+        longer = (beginning + character for beginning in beginnings for character in usable)
+        beginnings = [each for each in longer if Counter(_nfd(each)) <= Counter(parts)]
+        found += [each for each in beginnings if _nfd(each) == parts]
+    return sorted(found)
+
+
+@cache
+def _decomposable() -> list[tuple[str, set[str]]]:
+    """Every character that stands for others, with those. Unicode has none beyond plane 2."""
+    characters = map(chr, range(0x30000))
+    return [(each, set(_nfd(each))) for each in characters if _nfd(each) != each]
+
 
-    For a label with one accent that equals comparing in NFC, without normalising any row.
-    """
-    spellings = {unicodedata.normalize(form, label) for form in ("NFC", "NFD")}
-    return F.col(column).isin(sorted(spellings))
+def _nfd(text: str) -> str:
+    return unicodedata.normalize("NFD", text)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
-from payrank.functions.text import nfc
+from payrank.functions.text import is_spelling_of
 from payrank.operators.indicators import Indicator, classify_bills
 from payrank.operators.scoring import SCORE, TOTAL, scale_total
 from payrank.operators.small_tables import bounded_rows
@@ -61,27 +61,23 @@ def read_definitions(specs: DataFrame) -> list[CustomIndicator]:
 
 
 def measure_bills(
-    bills: DataFrame, indicators: Sequence[CustomIndicator], run_date: date
+    bills: DataFrame,
+    indicators: Sequence[CustomIndicator],
+    run_date: date,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per document, with a column for each indicator. An unknown measure gives null."""
-    if not indicators:
+    """Per document, each indicator and any further aggregates. An unknown measure gives null."""
+    if not (indicators or also):
         return bills.select(DOCUMENT).distinct()
-    prepared = classify_bills(bills).select(
-        DOCUMENT,
-        "has_amount",
-        "cents",
-        "excess",
-        nfc(F.col("nm_status_cobranca")).alias("status"),
-        F.datediff(F.lit(run_date), "dt_transacao").alias("age"),
-    )
+    aged = classify_bills(bills).withColumn("age", F.datediff(F.lit(run_date), "dt_transacao"))
     selections = {f"in_{indicator.name}": _selects(indicator) for indicator in indicators}
-    return prepared.withColumns(selections).groupBy(DOCUMENT).agg(*map(_aggregate, indicators))
+    return aged.withColumns(selections).groupBy(DOCUMENT).agg(*map(_aggregate, indicators), *also)
 
 
 def _selects(indicator: CustomIndicator) -> Column:
     selected = F.lit(True)
     if indicator.status is not None:
-        selected &= F.col("status") == indicator.status
+        selected &= is_spelling_of("nm_status_cobranca", indicator.status)
     if indicator.days is not None:
         selected &= F.col("age").between(0, indicator.days - 1)
     return selected
@@ -123,9 +119,13 @@ def _one_row_each(
     return rows.select(DOCUMENT, F.inline(typed))
 
 
+def total_of_available_points(indicators: Sequence[Indicator]) -> Column:
+    """The total to which an indicator that a customer lacks, or that is constant, adds nothing."""
+    return F.expr(" + ".join(["0D", *(f"coalesce({each.points}, 0)" for each in indicators)]))
+
+
 def score_on_available_points(points: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-    """The score in which an indicator that a customer lacks, or that is constant, adds nothing."""
+    """Each customer's number of indicators with points, the total of those, and the score."""
     used = " + ".join(["0L", *(f"int({each.points} IS NOT NULL)" for each in indicators)])
-    total = " + ".join(["0D", *(f"coalesce({each.points}, 0)" for each in indicators)])
-    scored = scale_total(points, F.expr(total))
+    scored = scale_total(points, total_of_available_points(indicators))
     return scored.selectExpr(DOCUMENT, f"{used} AS indicators_used", TOTAL, SCORE)

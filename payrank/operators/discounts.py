@@ -63,6 +63,23 @@ def price_offers(rated: DataFrame) -> DataFrame:
     return priced.selectExpr("*", "debt * (1 - rate) AS offer_amount")
 
 
+def compare_offers(before: DataFrame, after: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per customer of either table: contact, new and old terms, and the `action` to take.
+
+    A customer has an offer if they have a debt. `persons` holds each document once.
+    """
+    action = """
+        CASE WHEN debt > 0 AND debt_before > 0
+                 THEN IF(rate = rate_before AND debt = debt_before, 'keep', 'reprice')
+             WHEN debt > 0 THEN 'issue'
+             WHEN debt_before > 0 THEN 'withdraw'
+             ELSE 'none' END AS action"""
+    new = after.select(DOCUMENT, SCORE, "nm_segmento", "rate", "debt", "offer_amount")
+    old = before.selectExpr(DOCUMENT, "rate AS rate_before", "debt AS debt_before")
+    contacts = persons.select(DOCUMENT, "nm_nome", "nm_email", "nm_telefone")
+    return contacts.join(new.join(old, DOCUMENT, "full"), DOCUMENT, "right").selectExpr("*", action)
+
+
 def offer_costs(offers: DataFrame) -> DataFrame:
     """What the offers to debtors cost and collect, by segment and source of the rate."""
     totals = (

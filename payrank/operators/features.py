@@ -1,5 +1,6 @@
 """The inputs of the clustering models: a vector of points, and four categories, per customer."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.errors import InputError
 from payrank.functions.text import nfc, or_missing
-from payrank.operators.indicators import POINT_COLUMNS
+from payrank.operators.indicators import INDICATORS, Indicator
 from payrank.operators.persons import widen_persons
 
 FEATURES = "features"
@@ -18,10 +19,10 @@ CATEGORY_COLUMNS = ["nm_genero", "age_band", "nm_uf", "market_debt"]
 AGE_BANDS = {0: "0-29", 30: "30-44", 45: "45-59", 60: "60+"}
 
 
-def with_features(points: DataFrame) -> DataFrame:
-    """Add the five points as one vector. The null point of a constant indicator counts as 0."""
-    elements = ", ".join(f"coalesce({column}, 0D)" for column in POINT_COLUMNS)
-    return points.withColumn(FEATURES, F.expr(f"array({elements})"))
+def with_features(points: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
+    """Add the points as one vector. The null point of a constant indicator counts as 0."""
+    elements = ", ".join(f"coalesce({indicator.points}, 0D)" for indicator in indicators)
+    return points.withColumn(FEATURES, F.expr(f"array({elements})").cast("array<double>"))
 
 
 def feature_vectors(points: DataFrame) -> DataFrame:

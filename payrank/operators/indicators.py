@@ -105,6 +105,12 @@ def tally_bills(
     return classify_bills(bills).groupBy(*keys).agg(*tallies, *also)
 
 
+def unpaid_amount() -> Column:
+    """The indicator of that name alone, as an aggregate over classified bills."""
+    total = f"{TALLIES['unpaid_cents']} + {TALLIES['unpaid_excess']}"
+    return F.expr(f"({total}) / 100 AS num_valor_nao_pago")
+
+
 def add_tallies(
     tallies: DataFrame, keys: Sequence[str] = (DOCUMENT,), also: Sequence[Column] = ()
 ) -> DataFrame:

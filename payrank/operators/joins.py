@@ -49,6 +49,20 @@ class Lookup:
             joined = salted_join(shuffled, self.hinted(), key, how)
         return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
 
+    def matching(self, rows: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+        """The rows, read straight from files, whose key the table has.
+
+        `counts` holds each key and its number of rows, so hot keys are known without a scan.
+        """
+        if self.fits_broadcast:
+            return self.join_to(rows, key, "left_semi")
+        shares = _shares_of_hot_keys(counts)
+        # A row's place in the files is the same on a retry, and parts even identical rows.
+        salt = F.pmod(F.monotonically_increasing_id(), shares).cast("int")
+        dealt = self.narrow(rows, key).withColumn("_salt", salt)
+        copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return dealt.join(copied.hint("merge"), [key, "_salt"], "left_semi").select(rows.columns)
+
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """Ahead of a shuffle join, drop most rows that have no partner, and none that has one."""
         words = self.row_count // KEYS_PER_FILTER_WORD + 1
@@ -87,10 +101,23 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFr
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
+def _rows_per_salt(rows: int) -> int:
+    return max(MIN_ROWS_PER_SALT, 4 * rows // KEY_BUCKETS)
+
+
+def _shares_of_hot_keys(counts: DataFrame) -> Column:
+    """Into how many shares a row's key is split. At most `KEY_BUCKETS / 8` keys have several."""
+    key, count = map(F.col, counts.columns)
+    rows_per_salt = _rows_per_salt(counts.agg(F.sum(count)).first()[0] or 0)
+    hot = counts.where(key.isNotNull() & (count >= 2 * rows_per_salt)).collect()
+    entries = [F.lit(each) for value, rows in hot for each in (value, rows // rows_per_salt)]
+    return F.coalesce(F.try_element_at(F.create_map(entries), key), F.lit(1)) if hot else F.lit(1)
+
+
 def _shares_of_hot_buckets(rows: DataFrame, bucket: Column) -> Column | None:
     """Into how many shares a row's bucket is split; None if no bucket is hot."""
     counts = dict(rows.groupBy(bucket).count().collect())
-    rows_per_salt = max(MIN_ROWS_PER_SALT, 4 * sum(counts.values()) // KEY_BUCKETS)
+    rows_per_salt = _rows_per_salt(sum(counts.values()))
     hot = [
         f"{number}L, {count // rows_per_salt}"
         for number, count in counts.items()

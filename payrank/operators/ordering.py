@@ -74,9 +74,13 @@ def first_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1.
 
-    For counts up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default) each task
-    keeps only its own first rows before the shuffle, so a hot group is never gathered.
+    Only each task's own first rows are gathered, never a whole hot group. Spark sees to that by
+    itself for counts up to its `windowGroupLimitThreshold`.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_task = F.row_number().over(Window.partitionBy(*keys, "_task").orderBy(*order))
+        placed = rows.withColumn("_task", F.spark_partition_id()).withColumn(name, in_task)
+        rows = placed.where(f"{name} <= {count}").drop("_task")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(f"{name} <= {count}")
 

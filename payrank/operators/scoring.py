@@ -62,6 +62,18 @@ def scale_total(rows: DataFrame, total: Column) -> DataFrame:
     return _scaled(rows, _TOTAL_TO_SCORE, _literals(extremes))
 
 
+def scale_of(scored: DataFrame) -> DataFrame:
+    """One row with the `min_` and `max_` of each of the five indicators and of the total."""
+    return scored.agg(*_named(_extremes(_point_scales(INDICATORS) + _TOTAL_TO_SCORE)))
+
+
+def add_score_on(rows: DataFrame, scale: Mapping[str, float | None]) -> DataFrame:
+    """Like `add_score`, on the `scale_of` other customers. Results may lie outside 0 to 1."""
+    points = _scaled(rows, _point_scales(INDICATORS), _literals(scale))
+    totalled = points.withColumn(TOTAL, _sum_of_points(INDICATORS))
+    return _scaled(totalled, _TOTAL_TO_SCORE, _literals(scale))
+
+
 def add_score_within(
     rows: DataFrame, group: str, indicators: Sequence[Indicator] = INDICATORS
 ) -> DataFrame:

@@ -18,7 +18,7 @@ def profile_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggested_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest each customer's discount rate from score and segment, by the table of rules."""
-    suggestions = inputs.suggestions(spark, data_dir)
+    suggestions = inputs.suggestions_for(inputs.scores(spark, data_dir), data_dir)
     return suggestions.select(DOCUMENT, SCORE, "nm_segmento", "id_regra", "suggested_rate")
 
 

@@ -20,7 +20,18 @@ from payrank.sources.tables import (
     INDICATOR_SPECS,
     PERSON_RAW,
     SEGMENT_PROFILES,
+    publish,
 )
+from payrank.sources.workbooks import open_workbooks, read_uploads
+
+
+def raw_register(spark: SparkSession, data_dir: str, job_dir: str, workbooks: bool) -> DataFrame:
+    """The raw persons, or else those of the workbooks, whose broken files go to `quarantine`."""
+    if not workbooks:
+        return PERSON_RAW.read(spark, data_dir)
+    opened = open_workbooks(read_uploads(spark, data_dir))
+    publish(opened.quarantine, f"{job_dir}/quarantine")
+    return opened.persons
 
 
 def registered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +81,19 @@ def profiles(spark: SparkSession, data_dir: str) -> list[Profile]:
     return read_profiles(SEGMENT_PROFILES.read(spark, data_dir))
 
 
-def suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's score, nearest profile and suggested discount rate."""
-    segmented = assign_profiles(with_features(scores(spark, data_dir)), profiles(spark, data_dir))
+def suggestions_for(scored: DataFrame, data_dir: str) -> DataFrame:
+    """Scored customers with their nearest profile and suggested discount rate."""
+    spark = scored.sparkSession
+    segmented = assign_profiles(with_features(scored), profiles(spark, data_dir))
     return suggest_rates(segmented, DISCOUNT_RULES.read(spark, data_dir))
 
 
+def offers_for(scored: DataFrame, data_dir: str) -> DataFrame:
+    """The suggestions with the users' own rates laid over them and the settlement offer priced."""
+    overrides = DISCOUNT_OVERRIDES.read(scored.sparkSession, data_dir)
+    return price_offers(apply_overrides(suggestions_for(scored, data_dir), overrides))
+
+
 def offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`suggestions` with the users' own rates laid over them and the settlement offer priced."""
-    overrides = DISCOUNT_OVERRIDES.read(spark, data_dir)
-    return price_offers(apply_overrides(suggestions(spark, data_dir), overrides))
+    """Every customer's score, profile, rates and settlement offer."""
+    return offers_for(scores(spark, data_dir), data_dir)

@@ -1,6 +1,7 @@
 """Whole jobs, from the raw inputs to the exported files. A rerun replaces its outputs.
 
-Exported files hold one row object per line, or with `json_arrays` one array of them each.
+Exported files hold one row object per line, or with `json_arrays` one array of them each. With
+`workbooks`, the uploaded workbooks are the register, and the unreadable ones go to `quarantine`.
 """
 
 from collections.abc import Sequence
@@ -16,29 +17,26 @@ from payrank.conventions import (
     DEFAULT_SEED,
     DOCUMENT,
 )
-from payrank.operators.discounts import apply_overrides, suggest_rates
-from payrank.operators.features import FEATURES, feature_vectors, require_unique_key, with_features
-from payrank.operators.indicators import POINT_COLUMNS, summarize
-from payrank.operators.joins import join_lookup
-from payrank.operators.persons import normalize_persons, widen_persons
-from payrank.operators.profiles import rank_clusters_by_score
+from payrank.operators.features import feature_vectors, require_unique_key
+from payrank.operators.indicators import POINT_COLUMNS, keep_registered, summarize
+from payrank.operators.joins import Lookup, join_lookup
+from payrank.operators.persons import append_persons, normalize_persons, widen_persons
 from payrank.operators.reports import customer_records
-from payrank.operators.scoring import SCORE, add_score, score_customers
+from payrank.operators.sampling import sample_exact
+from payrank.operators.scoring import add_score, score_customers
 from payrank.operators.synthetic import synthesize_bills, synthesize_financial_health
 from payrank.operators.tiers import add_tiers, score_card
-from payrank.operators.validity.candidates import CATEGORICAL_METHODS, compare_methods
-from payrank.plans import inputs
-from payrank.plans.persons import append_manual_customers, person_sample_exact, person_wide
+from payrank.operators.validity.candidates import compare_methods
+from payrank.plans.inputs import raw_register
 from payrank.sources.json_files import write_json_arrays, write_json_lines
 from payrank.sources.tables import (
     BILLS,
-    DISCOUNT_OVERRIDES,
-    DISCOUNT_RULES,
     EXTRACT_REQUESTS,
     FINANCIAL_HEALTH,
+    MANUAL_CUSTOMERS,
+    PERSON_RAW,
     publish,
 )
-from payrank.sources.workbooks import open_workbooks, read_uploads
 from payrank.workspace import materialize, output_folder, run_together
 
 NUMBERED_TIERS = (1, 2, 3)
@@ -57,12 +55,11 @@ def tier_scoring_job(
     unreadable workbooks to `quarantine`.
     """
     folder = output_folder(spark, output_dir, "tier_scoring_job")
-    bills = BILLS.read(spark, data_dir)
-    opened = open_workbooks(read_uploads(spark, data_dir))
-    publish(opened.quarantine, f"{folder}/quarantine")
-    persons = widen_persons(opened.persons, run_date)
-    scores = score_card(score_customers(bills, persons))
-    _export(folder, json_arrays, _scoring_tables(persons, bills, scores))
+    bills = BILLS.read_checked(spark, data_dir)
+    persons = widen_persons(raw_register(spark, data_dir, folder, workbooks=True), run_date)
+    scored, bills = score_with_bills(bills, persons)
+    scores = score_card(scored)
+    _export(folder, json_arrays, bills=bills, persons=persons, scores=scores)
     return scores
 
 
@@ -74,6 +71,7 @@ def model_scoring_job(
     sizes: Sequence[int] = CANDIDATE_SIZES,
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
+    workbooks: bool = False,
 ) -> DataFrame:
     """Score registered and hand-entered customers, validate clusterings, and number their tiers.
 
@@ -81,9 +79,10 @@ def model_scoring_job(
     measures of every clustering method and size to `validation`.
     """
     folder = output_folder(spark, output_dir, "model_scoring_job")
-    bills = BILLS.read(spark, data_dir)
-    persons = append_manual_customers(spark, data_dir, run_date)
-    scored = score_customers(bills, persons)
+    bills = BILLS.read_checked(spark, data_dir)
+    raw = raw_register(spark, data_dir, folder, workbooks)
+    persons = _with_manual_customers(raw, data_dir, run_date)
+    scored, bills = score_with_bills(bills, persons)
     vectors = feature_vectors(scored)
     require_unique_key(vectors)
 
@@ -93,48 +92,15 @@ def model_scoring_job(
 
     def tier_and_export() -> DataFrame:
         tiered = add_tiers(scored, NUMBERED_TIERS)
-        _export(folder, json_arrays, _scoring_tables(persons, bills, tiered))
+        _export(folder, json_arrays, bills=bills, persons=persons, scores=tiered)
         return tiered
 
     scores, _ = run_together(spark, tier_and_export, validate)
     return scores
 
 
-def negotiation_offer_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
-    methods: Sequence[str] = ("hierarchical", "kmeans"),
-    sizes: Sequence[int] = CANDIDATE_SIZES,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Offer each customer a discount from their score and their cluster in the best model.
-
-    Exports the `offers` as JSON, and writes every candidate's `measures` and the `choice`.
-    """
-    folder = output_folder(spark, output_dir, "negotiation_offer_job")
-    rules = DISCOUNT_RULES.read(spark, data_dir)
-    overrides = DISCOUNT_OVERRIDES.read(spark, data_dir)
-    customers = with_features(inputs.scores(spark, data_dir)).select(DOCUMENT, SCORE, FEATURES)
-    if CATEGORICAL_METHODS.intersection(methods):
-        customers = materialize(inputs.categorized(customers, data_dir, run_date))
-
-    comparison = compare_methods(customers, methods, sizes, seed)
-    clustered = comparison.chosen_labels().select(DOCUMENT, SCORE, "method", "k", "cluster")
-    segmented = rank_clusters_by_score(clustered)
-    offers = apply_overrides(suggest_rates(segmented, rules), overrides).drop("id_regra")
-    run_together(
-        spark,
-        lambda: publish(comparison.measures_table().coalesce(1), f"{folder}/measures"),
-        lambda: publish(comparison.choice_table().coalesce(1), f"{folder}/choice"),
-        lambda: write_json_lines(offers, f"{folder}/offers"),
-    )
-    return offers
-
-
 def customer_extract_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbooks: bool = False
 ) -> DataFrame:
     """Compile the full record, from contact details to score, for every requested document.
 
@@ -143,8 +109,9 @@ def customer_extract_job(
     folder = output_folder(spark, output_dir, "customer_extract_job")
     requests = EXTRACT_REQUESTS.read(spark, data_dir)
     health = FINANCIAL_HEALTH.read(spark, data_dir)
-    persons = append_manual_customers(spark, data_dir)
-    scores = score_card(score_customers(BILLS.read(spark, data_dir), persons))
+    raw = raw_register(spark, data_dir, folder, workbooks)
+    persons = _with_manual_customers(raw, data_dir, DEFAULT_RUN_DATE)
+    scores = score_card(score_customers(BILLS.read_checked(spark, data_dir), persons))
     records = customer_records(requests, persons, health, scores)
     run_together(
         spark,
@@ -162,16 +129,18 @@ def sampled_scoring_job(
     share: float = DEFAULT_SAMPLE_SHARE,
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
+    workbooks: bool = False,
 ) -> DataFrame:
     """Try the scoring on a pilot group: a seeded share of the register, scaled among itself.
 
     Exports the drawn `persons`, their `bills` and their `scores` as JSON.
     """
     folder = output_folder(spark, output_dir, "sampled_scoring_job")
-    bills = BILLS.read(spark, data_dir)
-    persons = normalize_persons(person_sample_exact(spark, data_dir, share, seed), run_date)
-    scores = score_customers(bills, persons)
-    _export(folder, json_arrays, _scoring_tables(persons, bills, scores))
+    bills = BILLS.read_checked(spark, data_dir)
+    raw = raw_register(spark, data_dir, folder, workbooks).select(PERSON_RAW.columns)
+    persons = normalize_persons(sample_exact(raw, share, seed), run_date)
+    scores, bills = score_with_bills(bills, persons)
+    _export(folder, json_arrays, bills=bills, persons=persons, scores=scores)
     return join_lookup(persons, scores.drop(*POINT_COLUMNS), DOCUMENT)
 
 
@@ -182,30 +151,60 @@ def synthetic_scoring_job(
     run_date: date = DEFAULT_RUN_DATE,
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
+    workbooks: bool = False,
 ) -> DataFrame:
     """Rehearse the whole scoring with nothing but a register, on stand-in bills.
 
     Exports `persons`, the drawn `bills` and `financial_health`, and the `scores` as JSON.
     """
     folder = output_folder(spark, output_dir, "synthetic_scoring_job")
-    persons = person_wide(spark, data_dir, run_date)
+    persons = widen_persons(raw_register(spark, data_dir, folder, workbooks), run_date)
     bills = synthesize_bills(persons, run_date, seed)
     scores = score_card(add_score(summarize(bills)))
     health = synthesize_financial_health(persons, seed)
-    tables = {"bills": bills, "persons": persons, "scores": scores, "financial_health": health}
-    _export(folder, json_arrays, tables)
+    _export(
+        folder, json_arrays, bills=bills, persons=persons, scores=scores, financial_health=health
+    )
+    return scores
+
+
+def workbook_rehearsal_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    share: float = 1.0,
+    seed: int = DEFAULT_SEED,
+    json_arrays: bool = False,
+) -> DataFrame:
+    """Rehearse the whole scoring from workbooks alone, for a seeded share of their persons.
+
+    Exports the `persons`, their stand-in `bills` and their `scores` as JSON, and writes the
+    unreadable workbooks to `quarantine`.
+    """
+    folder = output_folder(spark, output_dir, "workbook_rehearsal_job")
+    raw = raw_register(spark, data_dir, folder, workbooks=True).select(PERSON_RAW.columns)
+    persons = widen_persons(raw if share == 1 else sample_exact(raw, share, seed), run_date)
+    bills = synthesize_bills(persons, run_date, seed)
+    scores = score_card(add_score(summarize(bills)))
+    _export(folder, json_arrays, bills=bills, persons=persons, scores=scores)
     return scores
 
 
-def _scoring_tables(
-    persons: DataFrame, bills: DataFrame, scores: DataFrame
-) -> dict[str, DataFrame]:
-    """All persons, the scores, and the bills of the scored customers."""
-    scored_bills = join_lookup(bills, scores.select(DOCUMENT), DOCUMENT, "left_semi")
-    return {"bills": scored_bills, "persons": persons, "scores": scores}
+def score_with_bills(bills: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scores of the persons who have bills, and those bills."""
+    summary = materialize(summarize(bills))
+    scores = add_score(keep_registered(summary, persons))
+    counts = summary.select(DOCUMENT, "num_transacoes")
+    return scores, Lookup.of(scores.select(DOCUMENT)).matching(bills, DOCUMENT, counts)
+
+
+def _with_manual_customers(raw: DataFrame, data_dir: str, run_date: date) -> DataFrame:
+    manual = MANUAL_CUSTOMERS.read(raw.sparkSession, data_dir)
+    return append_persons(normalize_persons(raw, run_date), manual)
 
 
-def _export(folder: str, json_arrays: bool, tables: dict[str, DataFrame]) -> None:
+def _export(folder: str, json_arrays: bool, **tables: DataFrame) -> None:
     write = write_json_arrays if json_arrays else write_json_lines
     writes = [partial(write, rows, f"{folder}/{name}") for name, rows in tables.items()]
     run_together(tables["scores"].sparkSession, *writes)

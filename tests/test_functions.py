@@ -71,3 +71,11 @@ def test_weighted_choice_follows_the_weights(spark):
     choice = draws.weighted_choice(draws.ticket(1, "test", "id"), {"a": 1, "b": 3, "c": 6})
     counts = dict(spark.range(100_000).groupBy(choice).count().collect())
     assert counts == pytest.approx({"a": 10_000, "b": 30_000, "c": 60_000}, abs=700)
+
+
+def test_every_equivalent_spelling_of_a_label_matches(check):
+    spellings = ["ệ", "ệ", "ệ", "ệ", "ệ"]
+    for rest, other_rest in [(".K", ".K"), (".ÇÃÉ", ".ÇÃÉ")]:
+        cases = [(first + last, True) for first in spellings for last in (rest, other_rest)]
+        cases += [(f"ê{rest}", False), (f"ệ{rest}\n", False), (None, None)]
+        check(text.is_spelling_of("x", spellings[1] + rest), "string", cases)

@@ -1,28 +1,34 @@
 """Whole jobs and exports: what they return, what they write, and that a rerun doubles nothing."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from payrank.conventions import TIER_LABELS
 from payrank.errors import InputError
 from payrank.operators.features import require_unique_key
 from payrank.operators.indicators import INDICATOR_COLUMNS
+from payrank.operators.persons import CONTACT_COLUMNS
 from payrank.operators.small_tables import bounded_rows
-from payrank.plans import billing, exports, jobs, persons, scores, tiers
+from payrank.plans import billing, exports, jobs, offer_jobs, persons, scores, tiers, validation
+from payrank.plans.offer_jobs import negotiation_offer_job
 from payrank.sources.json_files import read_json_export, write_json_arrays
-from payrank.sources.tables import BILLS
+from payrank.sources.tables import BILLS, PERSON_RAW
 from tests.support import datasets, laws
 from tests.support.comparing import (
     as_exported,
     assert_same_rows,
+    columns_by_document,
     grouped,
     json_arrays,
     json_lines,
     only,
     records,
 )
+from tests.support.workbooks import workbook
 
 on_all_portfolios = pytest.mark.datasets("sf0.01", "awkward", "empty")
 
@@ -67,13 +73,21 @@ def test_model_scoring_job(spark, data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/validation").count() == (81 if result else 0)
 
 
+def test_the_validation_report_holds_the_measures_of_the_grid(spark, dataset, tmp_path):
+    folder = dataset("stretched").path
+    jobs.model_scoring_job(spark, folder, str(tmp_path), sizes=[3])
+    report = spark.read.parquet(f"{tmp_path}/validation")
+    assert_same_rows(report, validation.model_grid(spark, folder, sizes=[3]))
+
+
 @pytest.mark.datasets("sf0.01", "awkward")
-def test_negotiation_offer_job(spark, data, tmp_path):
-    offers = records(jobs.negotiation_offer_job(spark, data.path, str(tmp_path), sizes=[4, 5]))
+@pytest.mark.parametrize(("options", "measures"), [({}, 54), ({"sizes": [4, 5]}, 12)])
+def test_negotiation_offer_job(spark, data, tmp_path, options, measures):
+    offers = records(negotiation_offer_job(spark, data.path, str(tmp_path), **options))
 
     choice = spark.read.parquet(f"{tmp_path}/choice").first()
     assert {(row["method"], row["k"]) for row in offers} == {choice[-2:]}
-    assert spark.read.parquet(f"{tmp_path}/measures").count() == 12
+    assert spark.read.parquet(f"{tmp_path}/measures").count() == measures
     assert_same_rows(json_lines(tmp_path / "offers"), as_exported(offers))
     keys = ["fiscaldocument", "num_score"]
     assert_same_rows(only(offers, keys), only(data.rows("customer_score"), keys))
@@ -98,15 +112,37 @@ def test_negotiation_offer_job(spark, data, tmp_path):
         assert list(offer.values())[5:] == [segment, suggested, manual, rate]
 
 
+@pytest.mark.datasets("sf0.01", "awkward")
+def test_custom_indicator_offer_job(spark, data, tmp_path):
+    offers = records(offer_jobs.custom_indicator_offer_job(spark, data.path, str(tmp_path)))
+
+    found = columns_by_document(offers, data.documents)
+    readings = sorted(grouped(data.rows("custom_indicator_points"), "nm_indicador").items())
+    points = [columns_by_document(rows, data.documents)["points"] for _, rows in readings]
+    assert found["features"] == pytest.approx(np.nan_to_num(np.array(points, float).T), abs=1e-12)
+    assert found["num_score"] == pytest.approx(data.column("custom_indicator_score", "num_score"))
+    terms = ["fiscaldocument", "manual_rate", "debt"]
+    assert_same_rows(only(offers, terms), only(data.rows("effective_discount"), terms))
+    assert found["offer_amount"] == pytest.approx(found["debt"] * (1 - found["rate"]))
+
+    ((method, k),) = set(zip(found["method"], found["k"]))
+    measures = spark.read.parquet(f"{tmp_path}/measures").where(f"method = '{method}' AND k = {k}")
+    values = dict(measures.select("measure", "value").collect())
+    laws.assert_measures(values, found["features"], found["cluster"])
+    means = [found["num_score"][found["cluster"] == at].mean() for at in range(1, k + 1)]
+    assert (np.diff(means) < 0).all()
+    assert len(json_lines(tmp_path / "offers")) == len(offers)
+
+
 def test_offers_can_rest_on_a_categorical_model(spark, data):
-    offers = jobs.negotiation_offer_job(spark, data.path, methods=["kmodes"], sizes=[3])
+    offers = negotiation_offer_job(spark, data.path, methods=["kmodes"], sizes=[3])
     segments = offers.select("method", "cluster", "nm_segmento").distinct().collect()
     assert sorted(segments) == [("kmodes", *ranked) for ranked in enumerate(TIER_LABELS, start=1)]
 
 
 @pytest.mark.datasets("identical")
 def test_equal_customers_get_no_model_and_no_offer(spark, data):
-    offers = jobs.negotiation_offer_job(spark, data.path).collect()
+    offers = negotiation_offer_job(spark, data.path).collect()
     assert sorted(offers) == [(document, *[None] * 8) for document in "abc"]
 
 
@@ -134,6 +170,17 @@ def test_customer_extract_job(spark, data, tmp_path):
     assert_same_rows(json_arrays(tmp_path / "financial_health"), as_exported(health.values()))
 
 
+def test_an_extract_of_everybody_has_lawful_tiers(spark, data, tmp_path):
+    tables = ("person_raw", "billing_transactions")
+    copied = {name: [row.values() for row in data.rows(name)] for name in tables}
+    asked = datasets.build(tmp_path, extract_requests=list(enumerate(data.documents)), **copied)
+
+    result = jobs.customer_extract_job(spark, asked.path)
+
+    figures = result.drop(*CONTACT_COLUMNS, "nm_endereco_completo").distinct()
+    laws.assert_score_card(figures, asked.expected("customer_score"))
+
+
 @on_all_portfolios
 def test_sampled_scoring_job(spark, data, tmp_path):
     result = records(jobs.sampled_scoring_job(spark, data.path, str(tmp_path)))
@@ -162,6 +209,45 @@ def test_synthetic_scoring_job_scores_the_bills_it_exports(spark, data, tmp_path
     assert len(json_lines(tmp_path / "financial_health")) == len(result)
 
 
+@pytest.mark.parametrize("share", [1.0, 0.1])
+def test_workbook_rehearsal_job_scores_the_bills_it_exports(spark, data, tmp_path, share):
+    result = records(jobs.workbook_rehearsal_job(spark, data.path, str(tmp_path), share=share))
+
+    exported = json_lines(tmp_path / "persons")
+    assert len(exported) == int(share * persons.workbook_ingest(spark, data.path).count())
+    register = [(row.get("fiscalDocument"),) for row in exported]
+    rehearsed = datasets.build(tmp_path / "register", person_raw=register)
+    bills = billing.synthetic_billing_history(spark, rehearsed.path).collect()
+    drawn = datasets.build(tmp_path / "drawn", billing_transactions=bills)
+    laws.assert_score_card(result, drawn.expected("billing_only_score"))
+    assert_scoring_exports(tmp_path, drawn, result)
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (jobs.model_scoring_job, {"sizes": []}),
+        (jobs.customer_extract_job, {}),
+        (jobs.sampled_scoring_job, {}),
+        (jobs.synthetic_scoring_job, {}),
+        (negotiation_offer_job, {"sizes": []}),
+        (offer_jobs.custom_indicator_offer_job, {"sizes": []}),
+    ],
+)
+def test_workbooks_can_be_the_register(spark, tmp_path, job, options):
+    histories = {str(n): [(n, "PAGO")] * n + [(1.0, "NÃO PAGO")] * (n % 3) for n in range(1, 21)}
+    sheet = workbook([PERSON_RAW.columns, *map(datasets.person, histories)])
+    tables = {"extract_requests": [(1, "7")], "person_workbooks": [(1, "all.xlsx", None, sheet)]}
+    typed = datasets.portfolio(tmp_path / "typed", histories, **tables)
+    uploaded = datasets.portfolio(tmp_path / "uploaded", histories, person_raw=[], **tables)
+
+    result = records(job(spark, uploaded.path, workbooks=True, **options))
+
+    assert result
+    assert_same_rows(result, job(spark, typed.path, **options))
+
+
 def test_exports_hold_the_expected_objects(spark, data, tmp_path):
     exports.person_json_export(spark, data.path, str(tmp_path))
     exports.billing_json_export(spark, data.path, str(tmp_path))
@@ -194,7 +280,10 @@ def test_no_definitions_and_no_rules_are_allowed(spark, tmp_path):
     assert tiers.custom_indicator_tiers(spark, data.path).collect() == []
     expected = data.expected("custom_indicator_score")
     assert_same_rows(scores.custom_indicator_score(spark, data.path), expected)
-    assert jobs.negotiation_offer_job(spark, data.path).select("rate").collect() == [(None,)] * 2
+    assert negotiation_offer_job(spark, data.path).select("rate").collect() == [(None,)] * 2
+    offers = offer_jobs.custom_indicator_offer_job(spark, data.path)
+    unclustered = offers.select("debt", "features", "k").collect()
+    assert sorted(unclustered) == [(0, [], None), (4, [], None)]
 
 
 def test_a_missing_column_stops_the_job(spark, tmp_path):
@@ -205,6 +294,23 @@ def test_a_missing_column_stops_the_job(spark, tmp_path):
         jobs.model_scoring_job(spark, data.path)
 
 
+@pytest.mark.parametrize(
+    "job", [billing.billing_ledger_load, jobs.model_scoring_job, negotiation_offer_job]
+)
+def test_a_column_missing_from_a_later_file_stops_the_job(spark, tmp_path, job):
+    data = datasets.identical(tmp_path)
+    bills, folder = data.query("FROM billing_transactions"), Path(BILLS.path(data.path))
+    folder.unlink()
+    folder.mkdir()
+    for name in "ac":
+        pq.write_table(bills, folder / f"{name}.parquet")
+    assert not job(spark, data.path).isEmpty()
+
+    pq.write_table(bills.drop_columns("nm_status_cobranca"), folder / "b with space.parquet")
+    with pytest.raises(InputError, match="lacks .* nm_status_cobranca in .*space.parquet"):
+        job(spark, data.path)
+
+
 @pytest.mark.parametrize("keys", ["'a', 'a'", "'a', NULL"])
 def test_null_and_repeated_keys_are_refused(spark, keys):
     with pytest.raises(InputError):

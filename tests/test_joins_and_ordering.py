@@ -44,13 +44,29 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, configure, uncoalesced):
 
 
 def test_narrowing_keeps_every_partner_and_few_others(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
     rows = spark.range(100_000).selectExpr("id", "nullif(string(id), '7') AS key")
     kept = joins.Lookup.of(rows.where("id < 5000").select("key")).narrow(rows, "key")
     assert kept.where("id < 5000").count() == 5_000
     assert kept.count() < 6_000
 
 
+def test_no_filter_is_broadcast_beyond_the_threshold(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    rows = spark.range(10_000)
+    assert joins.Lookup.of(rows).narrow(rows, "id") is rows
+
+
+def test_keys_known_to_be_hot_are_spread_whether_they_match_or_not(spark, configure, uncoalesced):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(90_000, numPartitions=1).selectExpr("IF(id % 3 < 2, id % 3, id) AS key")
+    wanted = joins.Lookup.of(spark.range(1, 9).toDF("key"))
+
+    found = wanted.matching(rows, "key", rows.groupBy("key").count())
+
+    assert found.count() == 30_003 and largest_share(found) < 0.35
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10k")
     assert joins.Lookup.of(spark.range(20).selectExpr("'short' AS text")).fits_broadcast

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from payrank.plans import billing, persons, tiers
+from payrank.conventions import DEFAULT_RUN_DATE
+from payrank.operators import joins
+from payrank.operators.ordering import first_per_group
+from payrank.plans import billing, inputs, jobs, persons, tiers
+from payrank.sources.tables import BILLS
 
 
 @pytest.fixture
@@ -49,3 +53,33 @@ def test_cleaning_persons_is_a_plain_projection(explain):
 def test_central_table_is_a_projection_of_the_checkpointed_summary(explain):
     text = explain(tiers.customer_score_tiers)
     assert set(operators(text)) == {"Scan", "Project"} and "parquet" not in text
+
+
+def test_custom_indicators_call_no_java_method_per_bill(explain):
+    text = explain(lambda spark, path: inputs.custom_indicators(spark, path, DEFAULT_RUN_DATE)[0])
+    assert "nm_status_cobranca" in text and "reflect" not in text
+
+
+def test_exported_bills_are_not_counted_again_and_sorted_only_for_their_join(
+    explain, configure, monkeypatch
+):
+    def exported_bills(spark, path):
+        return jobs.score_with_bills(BILLS.read(spark, path), inputs.registered(spark, path))[1]
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 100)
+    monkeypatch.delattr(joins, "_shares_of_hot_buckets")
+
+    text = explain(exported_bills)
+
+    assert operators(text).count("Sort") == 2 and "Broadcast" not in text
+    assert set(re.findall(r"keys: \[(.*?)\]", text)) == {"wholesale"}
+
+
+def test_many_first_rows_are_picked_in_every_task_before_they_are_gathered(spark, explain):
+    rows = spark.range(30_000).selectExpr("id", "0 AS key")
+
+    first = first_per_group(rows, ["key"], ["id"], 2_000)
+
+    assert re.search(r"hashpartitioning\(.*_task", explain(lambda *_: first))
+    assert sorted(first.select("id", "position").collect()) == [(n, n + 1) for n in range(2_000)]

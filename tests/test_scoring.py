@@ -27,7 +27,7 @@ def test_points_and_score_of_a_worked_example(spark, tmp_path):
     }
 
 
-def test_points_of_three_known_customer_records(spark):
+def test_points_and_scores_of_three_known_customer_records(spark):
     # Indicators of three customers, with their known five points and total to four decimals.
     known = {
         (14, 13, 5033.89, 1, 155.71): (0.0793, 0.0884, 0.0961, 0.9804, 0.9911, 2.2353),
@@ -35,10 +35,12 @@ def test_points_of_three_known_customer_records(spark):
         (130, 93, 30328.78, 37, 14708.9): (0.7866, 0.6327, 0.5788, 0.2745, 0.1603, 2.4329),
     }
     extremes = [(1, 0, 0.0, 0, 0.0), (165, 147, 52398.0, 51, 17517.0)]
+    # Two more customers have the portfolio's least and greatest total, 1.8075 and 4.3659.
+    extremes += [(1, 0, 0.0, 0, 3371.5), (165, 147, 52398.0, 0, 11106.8)]
     scored = add_score(literal_table(spark, [*known, *extremes], INDICATOR_DDL)).collect()
-    found = {row[:5]: row[5:11] for row in scored}
-    for indicators, points in known.items():
-        assert found[indicators] == pytest.approx(points, abs=1e-4)
+    found = {row[:5]: row[5:] for row in scored}
+    for (indicators, points), score in zip(known.items(), [0.1672, 0.7972, 0.2445]):
+        assert found[indicators] == pytest.approx((*points, score), abs=1e-4)
 
 
 def test_one_constant_indicator_leaves_the_score_unknown(spark, tmp_path):
