@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from payrank.llm.html.dom import TEXT_BLOCKS, Node, parse_page
 from payrank.llm.texts import Columns, map_texts
 
-# Sums count this many times in the block that has the title, or a long thread of comments would win.
+# Sums count this many times in the block with the title, or a long thread of comments would win.
 TITLE_BONUS = 4
 
 

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrank.llm.staging import scratch_tables
+from payrank.llm.staging import stored_steps
 from payrank.llm.texts import map_texts, whole_text, without_spans
 from payrank.workspace import materialize
 
@@ -81,7 +81,7 @@ def _cuts_per_document(rows: DataFrame, unit_end: re.Pattern, min_chars: int) ->
     document = ["doc_id", "version", "rank"]
     place = "struct(rank IS NULL, rank, doc_id IS NULL, doc_id, version, start)"
     cut = "struct(start, end, first.doc_id AS kept_doc_id, first.start AS kept_start)"
-    with scratch_tables(rows.sparkSession, "line_dedup") as store:
+    with stored_steps(rows.sparkSession, "line_dedup") as store:
         units = map_texts(rows, analyse, ddl, document).selectExpr(*document, "inline(units)")
         units = store(units)
         firsts = units.groupBy("digest").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) n"))

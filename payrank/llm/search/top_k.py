@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payrank.llm.ragged import as_lists, offsets_of
 from payrank.llm.search.index import InvertedIndex
 from payrank.llm.search.wand import Bm25, ShardSearcher
-from payrank.llm.staging import SideTable, scratch_tables
+from payrank.llm.staging import SideTable, stored_steps
 from payrank.llm.texts import map_texts
 from payrank.llm.words import PLAIN_WORDS, hash_words, split_words
 from payrank.operators.ordering import first_per_group
@@ -38,7 +38,7 @@ def search(index: InvertedIndex, queries: DataFrame, k: int = 10, bm25: Bm25 = B
     if k < 1:
         raise ValueError("k must be at least 1")
     mean_length = max(index.n_words, 1) / max(index.n_docs, 1)
-    with scratch_tables(queries.sparkSession, "search") as store:
+    with stored_steps(queries.sparkSession, "search") as store:
         weighted, best = store(_weigh(queries, index)), None
         for start, end in _waves(index.n_shards, cores_for(queries)):
             asked = SideTable.of(_with_thresholds(weighted, best, k), store)

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrank.llm.staging import Store
+from payrank.workspace import Store
 
 # The load that a district is planned for. A set weighs its shingles and a fixed amount besides,
 # which bounds both the memory and the number of pairs in a district.

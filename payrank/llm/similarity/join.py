@@ -17,12 +17,12 @@ from payrank.llm.similarity.districts import DISTRICT_LOAD, deal_into_districts
 from payrank.llm.similarity.loners import find_loners
 from payrank.llm.similarity.shingles import with_shingles
 from payrank.llm.similarity.voronoi import linked_pairs
-from payrank.llm.staging import Store, scratch_tables
+from payrank.llm.staging import stored_steps
 from payrank.llm.texts import whole_row, whole_text
 from payrank.operators.joins import Lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.spatial.components import connected_components, unite
-from payrank.workspace import materialize
+from payrank.workspace import Store, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -48,7 +48,7 @@ def jaccard_join(
     if not 0 < threshold <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    with scratch_tables(docs.sparkSession, "jaccard_join") as store:
+    with stored_steps(docs.sparkSession, "jaccard_join") as store:
         loners, suspects = _screen(texts.where("doc_id IS NOT NULL"), width, threshold, store)
         sets = store(_distinct_sets(suspects))
         districts = deal_into_districts(sets, threshold, store, district_load).groupBy("district")

@@ -1,29 +1,24 @@
 """Intermediate tables in the shared folder, which outlive any executor."""
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from payrank.files import locate
+from payrank.files import open_in_task
 from payrank.operators.joins import Lookup
 from payrank.sources.tables import publish
-from payrank.workspace import output_folder
+from payrank.workspace import Store, output_folder, scratch_tables
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task holds about this much of a side table at once.
 SIDE_BLOCK_BYTES = 16 * 2**20
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
@@ -37,20 +32,10 @@ def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterat
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
-    """A function that writes rows to Parquet and reads them back, for the length of the block.
-
-    Unlike checkpoints these tables are compressed and can be read by column. They lie in a new
-    folder that goes when the block ends, and each step's shuffle files go as soon as it is
-    stored, so the disk holds one step at a time. Results must be materialized inside the block.
-    """
-    folder, numbers = output_folder(spark, None, job), count()
-    try:
-        with session_setting(spark, SHUFFLE_CLEANUP, True):
-            yield lambda rows: publish(rows, f"{folder}/{next(numbers)}")
-    finally:
-        storage, own_folder = locate(spark, folder)
-        storage.delete(own_folder, True)
+def stored_steps(spark: SparkSession, job: str) -> Iterator[Store]:
+    """Scratch tables whose shuffle files go as soon as they are stored, not when the job ends."""
+    with scratch_tables(spark, job) as store, session_setting(spark, SHUFFLE_CLEANUP, True):
+        yield store
 
 
 @dataclass(frozen=True)
@@ -88,6 +73,5 @@ class SideTable:
         if self.small:
             yield from self.small.value.to_batches(rows)
         for file in self.files:
-            storage, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
-            with storage.open_input_file(path) as stream:
+            with open_in_task(file) as stream:
                 yield from pq.ParquetFile(stream).iter_batches(rows, use_threads=False)

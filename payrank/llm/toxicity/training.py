@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payrank.llm.ragged import distinct, owners_of
 from payrank.llm.similarity.shingles import shingle_sets
-from payrank.llm.staging import scratch_tables
+from payrank.llm.staging import stored_steps
 from payrank.llm.texts import in_slices, map_texts, whole_text
 from payrank.llm.toxicity.calibration import Calibration, ExtremeValues
 from payrank.llm.toxicity.passages import Lexicon, terms_of
@@ -50,7 +50,7 @@ def fit_toxicity(
     Null labels and ids are ignored, and a document with several labels is toxic if any says so.
     Without both classes no word stands out, and every text gets the labels' smoothed mean.
     """
-    with scratch_tables(docs.sparkSession, "toxicity") as store:
+    with stored_steps(docs.sparkSession, "toxicity") as store:
         examples = store(_draw_examples(docs, labels, max_examples))
         *without_fold, lexicon = _fit_lexicons(store(_count_words(examples)))
         unseen = _passages_out_of_fold(examples, without_fold)

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from payrank.files import locate
 from payrank.llm import staging, texts
 from payrank.llm.words import PLAIN_WORDS, SPACED_WORDS, split_words, word_positions
 from tests.llm.support import ascii_lower, tuples
@@ -46,10 +47,10 @@ def test_overlapping_spans_are_cut_out_by_code_point(spark):
     assert [text for (text,) in cut.collect()] == ["😀ég", "abc", None]
 
 
-def test_scratch_tables_are_gone_after_their_block(spark):
-    with staging.scratch_tables(spark, "trial") as store:
+def test_stored_steps_are_gone_after_their_block(spark):
+    with staging.stored_steps(spark, "trial") as store:
         stored = store(spark.range(5))
-        storage, file = staging.locate(spark, stored.inputFiles()[0])
+        storage, file = locate(spark, stored.inputFiles()[0])
         assert stored.count() == 5 and storage.exists(file)
     assert not storage.exists(file)
     assert spark.conf.get(staging.SHUFFLE_CLEANUP) == "false"
