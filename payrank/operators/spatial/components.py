@@ -29,25 +29,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the parents of both ends (Liu and Tarjan, 2019). The edges never become more, and all turn
     into stars in about log(nodes) passes.
     """
-    distinct = _downwards(edges.selectExpr("node", "other", "true AS moved"))
+    distinct = _downwards(edges)
     with scratch_tables(edges.sparkSession, "components") as store:
         edges = store(distinct.mapInArrow(_stars, "node bigint, other bigint"))
-        while True:
+        while not _are_stars(edges):
             parents = store(edges.groupBy("node").agg(F.min("other").alias("parent")))
             edges = store(_downwards(_rewired(edges, parents)))
-            if edges.where("moved").isEmpty():
-                return materialize(edges.selectExpr("node", "other AS root"))
+        return materialize(edges.withColumnRenamed("other", "root"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge to a lesser one has no other edge at all."""
+    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, has_parent)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS is_inner"))
+    return not nodes.where("is_inner").count()
 
 
 def _rewired(edges: DataFrame, parents: DataFrame) -> DataFrame:
     above = parents.selectExpr("node AS other", "parent AS above")
     # The join on `other` comes last, so that Spark can split a root with very many children.
     joined = edges.join(parents, "node").join(above, "other", "left")
-    return joined.selectExpr(
-        "IF(other = parent, node, parent) AS node",
-        "coalesce(above, other) AS other",
-        "other <> parent OR above IS NOT NULL AS moved",
-    )
+    return joined.selectExpr("IF(other = parent, node, parent) node", "ifnull(above, other) other")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +62,8 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _downwards(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater to its lesser end."""
-    ends = F.expr("greatest(node, other) AS node"), F.expr("least(node, other) AS other")
-    return edges.where("node <> other").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
+    ends = "greatest(node, other) AS node", "least(node, other) AS other"
+    return edges.where("node <> other").selectExpr(*ends).distinct()
 
 
 def follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
