@@ -42,6 +42,8 @@ def dataset(tmp_path_factory):
     def named(name):
         if name in BUILDERS:
             return BUILDERS[name](tmp_path_factory.mktemp(name))
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
         return datasets.Dataset(Path(os.environ["TEST_DATA_DIR"], name))
 
     return named
