@@ -31,10 +31,12 @@ MAX_COPIES = 3
 
 # Newton's method stops when every constraint is met to this share.
 TOLERANCE = 1e-5
-MAX_EVALUATIONS = 100
+MAX_EVALUATIONS = 30
 
-# A small penalty on the tilt lets the features give way where the targets leave them no room.
-TILT_PENALTY = 0.02
+# A penalty on the tilt lets the features give way where the targets leave them no room. It is
+# raised as far as needed to keep the tilt, per standard deviation of the features, within a bound.
+MIN_TILT_PENALTY = 0.02
+MAX_TILT = 4.0
 
 # A source is rounded in lots of about this many documents, so a large one spreads over tasks.
 DOCS_PER_LOT = 500
@@ -169,6 +171,7 @@ class _Point(NamedTuple):
     sources: DataFrame
     tilt: np.ndarray
     tilt_step: np.ndarray
+    penalty: float
     objective: float
     error: float
 
@@ -176,24 +179,34 @@ class _Point(NamedTuple):
 def _solve_dual(
     cells: DataFrame, sources: Lookup, features: Sequence[str], max_copies: int
 ) -> tuple[Lookup, np.ndarray]:
-    """The sources with their final multipliers, and the tilt. A step that overshoots is halved."""
-    tilt, best, length = np.zeros(len(features)), None, 1.0
+    """The sources with their final multipliers, and the tilt. A step that overshoots is halved.
+
+    The start meets all targets, so it stands if no tilt settles, as may happen with few documents.
+    """
+    start, untilted = sources, np.zeros(len(features))
+    point = _evaluate_dual(cells, sources, features, untilted, max_copies, MIN_TILT_PENALTY)
+    tilt, best, length = untilted, point, 1.0
     for _ in range(MAX_EVALUATIONS):
-        point = _evaluate_dual(cells, sources, features, tilt, max_copies)
         if point.error <= TOLERANCE:
             return sources, tilt
-        if best is None or point.objective <= best.objective + TOLERANCE**2:
+        if point.objective <= best.objective + TOLERANCE**2:
             best, length = point, 1.0
         else:
             length /= 2
         moved = best.sources.withColumn("multiplier", F.col("multiplier") + length * F.col("step"))
         sources = replace(sources, table=moved.select(sources.table.columns))
         tilt = best.tilt + length * best.tilt_step
-    raise RuntimeError(f"the rates did not settle in {MAX_EVALUATIONS} passes")
+        point = _evaluate_dual(cells, sources, features, tilt, max_copies, best.penalty)
+    return start, untilted
 
 
 def _evaluate_dual(
-    cells: DataFrame, sources: Lookup, features: Sequence[str], tilt: np.ndarray, max_copies: int
+    cells: DataFrame,
+    sources: Lookup,
+    features: Sequence[str],
+    tilt: np.ndarray,
+    max_copies: int,
+    penalty: float,
 ) -> _Point:
     """One pass over the cells, which sums up value, gradient and Hessian per source."""
     excess = F.greatest(_log_rate(features, tilt) - math.log(max_copies), F.lit(0.0))
@@ -225,15 +238,18 @@ def _evaluate_dual(
         **{name: F.expr(f"ifnull({formula}, 0)") for name, formula in overall.items()},
     )
     words, size = max(sums["words"], 1), len(features)
-    gradient = np.array([sums[f] for f in features]) / words + TILT_PENALTY * tilt
+    gradient = np.array([sums[f] for f in features]) / words + penalty * tilt
+    if not tilt.any():
+        penalty = max(penalty, np.linalg.norm(gradient) / MAX_TILT)
     hessian = np.array([sums[f"{f}_{g}"] for f, g in pairs]).reshape(size, size) / words
-    tilt_step = -np.linalg.solve(hessian + TILT_PENALTY * np.eye(size), gradient)
+    tilt_step = -np.linalg.solve(hessian + penalty * np.eye(size), gradient)
     caused = (F.col(f"with_{f}") * by for f, by in zip(features, tilt_step.tolist()))
     return _Point(
         sources=table.withColumn("step", -sum(caused, F.col("miss")) / F.col("curvature")),
         tilt=tilt,
         tilt_step=tilt_step,
-        objective=sums["objective"] / words + TILT_PENALTY * tilt @ tilt / 2,
+        penalty=penalty,
+        objective=sums["objective"] / words + penalty * tilt @ tilt / 2,
         error=np.abs(gradient).max(initial=sums["error"]),
     )
 

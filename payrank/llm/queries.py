@@ -83,7 +83,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score, verdict and significant passages."""
+    """Every document's toxicity score, prediction and significant passages."""
     docs = DOCUMENTS.read(spark, data_dir)
     return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",

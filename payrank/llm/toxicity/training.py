@@ -73,8 +73,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         return {"family": [shingles[:1].sum() for shingles in shingle_sets(texts, width=5)]}
 
     known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS is_toxic"))
-    drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    classes = known.groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS is_toxic"))
+    drawn = F.broadcast(classes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
     related = map_texts(examples, analyse, "family bigint", ["text", "is_toxic"])
     unrelated = first_per_group(related, ["family"], [F.xxhash64("text"), "is_toxic"], 1)

@@ -99,8 +99,8 @@ def test_the_job_equals_brute_force(spark, dataset):
     rows = tuples(DOCUMENTS.read(spark, folder), "doc_id", "text")
     found = brute_force(rows, tuples(BENCHMARK.read(spark, folder)))
     expected = [
-        (*counts, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), verdict, spans)
-        for *counts, items, spans, verdict in found
+        (*counts, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), flag, spans)
+        for *counts, items, spans, flag in found
     ]
     assert tuples(benchmark_overlap(spark, folder)) == in_order(expected)
     assert any(row[-1] for row in found)

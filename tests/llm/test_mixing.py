@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from payrank.llm import mixing
 from payrank.llm.mixing import mix_sources, plan_mix, weights_by_name, weights_in_turn
 from payrank.llm.queries import source_mix
 from payrank.llm.tables import DOCUMENTS
@@ -76,6 +77,18 @@ def test_sources_meet_their_targets_while_the_mean_length_is_kept(spark):
     assert tuples(again, "doc_id", "taken") == tuples(result, "doc_id", "taken")
 
 
+@pytest.mark.parametrize("evaluations", [mixing.MAX_EVALUATIONS, 1])
+def test_targets_hold_where_the_mean_length_cannot(spark, monkeypatch, evaluations):
+    monkeypatch.setattr(mixing, "MAX_EVALUATIONS", evaluations)
+    rows = [(at, "a b", "a") for at in range(400)]
+    rows += [(400, "w " * 900, "b"), (401, "w " * 700, "b")]
+
+    plan = plan_mix(documents(spark, rows), weights_in_turn(5, 2, 1), keep=["source"])
+
+    expected = plan.selectExpr("source", "rate * size AS words").groupBy("source").sum("words")
+    assert dict(expected.collect()) == pytest.approx(targets_of(rows)[1], rel=1e-4)
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     rows = [(*row, "wanted") for row in odd_rows()] + [(1, "left out", "other")]
     docs = documents(spark, rows)
