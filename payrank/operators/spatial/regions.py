@@ -20,7 +20,7 @@ from payrank.functions.draws import ticket, uniform
 from payrank.functions.geometry import to_matrix
 from payrank.operators.features import FEATURES
 from payrank.operators.joins import join_lookup
-from payrank.workspace import cores_for, materialize, materialize_with
+from payrank.workspace import cores_for, materialize_with
 
 REGION = "region"
 BOX_DDL = f"{REGION} int, low array<double>, high array<double>"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from payrank.functions.geometry import box_gap, box_span, to_lists
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.regions import BOX_DDL, REGION, Regions, host_boxes, with_visits
-from payrank.operators.spatial.sites import LABELS, Batch, Cluster, Entries, Sites
+from payrank.operators.spatial.sites import Batch, Cluster, Entries, Sites
 from payrank.operators.spatial.tiles import greatest_distance, least_distance
 from payrank.workspace import materialize
 
