@@ -1,30 +1,38 @@
-"""Removing lines or paragraphs that the corpus has had before."""
+"""Removing lines, paragraphs and long passages that the corpus has had before."""
 
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.llm.staging import stored_steps
-from payrank.llm.texts import map_texts, whole_text, without_spans
-from payrank.workspace import materialize
+from payrank.llm.texts import map_texts, normalized, whole_text, without_spans
+from payrank.llm.word_windows import recurring_anchors, window_digests
+from payrank.operators.joins import Lookup
+from payrank.workspace import Store
 
 # What ends each kind of unit. The ending belongs to the unit and is removed with it.
 UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
 
-# Shorter units, such as "Yes." or a closing brace, repeat by chance and are never removed.
+# Shorter units, such as "Yes." or a closing brace, repeat by chance and are not removed for that.
 MIN_UNIT_CHARS = 30
 
+# So many words in a row do not repeat by chance, wherever they start (Lee et al., 2022).
+PASSAGE_WORDS = 50
+
+_KEYS = ["doc_id", "version"]
+_DOCUMENT = [*_KEYS, "rank"]
+
 
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
     min_chars: int = MIN_UNIT_CHARS,
     rank: Column | None = None,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """Keep only the first occurrence of every line or paragraph in the whole corpus.
 
@@ -32,24 +40,33 @@ def remove_repeated_units(
     only if they then have `min_chars` characters. First means least `rank`, then least `doc_id`,
     with nulls last in both, then earliest in the text, so repeats within a text go as well.
 
+    A passage that is quoted inside a line, or wrapped anew, is no such unit. So unless
+    `passage_words` is None, every window of that many words of which any is left is then treated
+    as a unit too. A window that overlaps its own first occurrence is no repeat.
+
     Returns for every row its `doc_id`, the remaining `text`, `n_removed`, `chars_removed`, and in
-    `removed` each cut with its place in the original text and that of the occurrence that stays.
-    Rows with the same id and text are one document and all get its result. A null text comes
-    back empty. Other columns are ignored unless `rank` reads them.
+    `removed` each cut with its place in the original text and where its opening first occurred.
+    Cuts that overlap are one. Rows with the same id and text are one document and all get its
+    result. A null text comes back empty. Other columns are ignored unless `rank` reads them.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"the unit must be one of {', '.join(UNIT_ENDS)}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage must have at least one word")
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
         whole_text().alias("text"),
         F.xxhash64("doc_id", "text").alias("version"),
         (F.lit(0) if rank is None else rank).alias("rank"),
     )
-    cuts = _cuts_per_document(rows, UNIT_ENDS[unit], min_chars)
-    same_document = F.expr("doc_id <=> cut_id AND version = cut_version")
-    with_cuts = rows.join(cuts, same_document, "left").withColumn(
-        "removed", F.coalesce("removed", F.array())
-    )
+    with stored_steps(docs.sparkSession, "line_dedup") as store:
+        repeats = store(_repeats(_unit_digests(rows, UNIT_ENDS[unit], min_chars), store))
+        if passage_words:
+            anchors = recurring_anchors(rows, _KEYS, passage_words, store)
+            suspects = Lookup.of(_attach(anchors, _cuts(repeats), "left")).hinted()
+            windows = window_digests(_attach(rows, suspects, "inner"), _DOCUMENT, passage_words)
+            repeats = repeats.union(_repeats(windows, store))
+        with_cuts = _attach(rows, Lookup.of(_cuts(repeats)).hinted(), "left")
     return with_cuts.select(
         "doc_id",
         without_spans(F.col("text"), "removed").alias("text"),
@@ -59,35 +76,53 @@ def remove_repeated_units(
     )
 
 
-def normalize_unit(unit: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+def _unit_digests(rows: DataFrame, unit_end: re.Pattern, min_chars: int) -> DataFrame:
+    """The document, `digest`, `start` and `end` of every unit that is long enough."""
 
+    def digests(text: str) -> Iterator[tuple[bytes, int, int]]:
+        ends = [match.end() for match in unit_end.finditer(text)]
+        for start, end in zip([0, *ends], [*ends, len(text)]):
+            normal = normalized(text[start:end])
+            if len(normal) >= max(min_chars, 1):
+                yield xxhash.xxh3_128_digest(normal.encode()), start, end
 
-def _digests(text: str, unit_end: re.Pattern, min_chars: int) -> Iterator[tuple[bytes, int, int]]:
-    ends = [match.end() for match in unit_end.finditer(text)]
-    for start, end in zip([0, *ends], [*ends, len(text)]):
-        normal = normalize_unit(text[start:end])
-        if len(normal) >= max(min_chars, 1):
-            yield xxhash.xxh3_128_digest(normal.encode()), start, end
+    def analyse(texts: pa.Array) -> dict[str, list]:
+        return {"units": [list(digests(text)) for text in texts.to_pylist()]}
 
+    ddl = "units array<struct<digest: binary, start: bigint, end: bigint>>"
+    return map_texts(rows, analyse, ddl, _DOCUMENT).selectExpr(*_DOCUMENT, "inline(units)")
 
-def _cuts_per_document(rows: DataFrame, unit_end: re.Pattern, min_chars: int) -> DataFrame:
-    """The `removed` spans of each document that has any. Only digests are shuffled."""
 
-    def analyse(texts: pa.Array) -> dict[str, list]:
-        return {"units": [list(_digests(text, unit_end, min_chars)) for text in texts.to_pylist()]}
+def _repeats(units: DataFrame, store: Store) -> DataFrame:
+    """Every unit that comes after the first with its digest, and where that one stands."""
+    units = store(units)
+    place = "struct(rank IS NULL, rank, doc_id IS NULL, doc_id, version, start, end)"
+    firsts = units.groupBy("digest").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) n"))
+    # Both sides are stored, so Spark can split a very common unit over many join tasks.
+    later = units.join(store(firsts.where("n > 1")), "digest").where(
+        "NOT (doc_id <=> first.doc_id AND version = first.version AND start < first.end)"
+    )
+    kept = "first.doc_id AS kept_doc_id", "first.start AS kept_start"
+    return later.selectExpr("doc_id", "version", "start", "end", *kept)
+
+
+def _cuts(repeats: DataFrame) -> DataFrame:
+    """Per document that has any, its `removed` spans in order. Repeats that overlap are one."""
+    in_text = Window.partitionBy(_KEYS).orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    marked = repeats.withColumn("opens_cut", F.col("start") >= F.coalesce(reached, F.lit(0)))
+    numbered = marked.withColumn("cut", F.count_if("opens_cut").over(in_text))
+    merged = numbered.groupBy(*_KEYS, "cut").agg(
+        F.expr("min(struct(start, end, kept_doc_id, kept_start)) AS opening"),
+        F.expr("max(end) AS end"),
+    )
+    cut = "struct(opening.start, end, opening.kept_doc_id, opening.kept_start)"
+    return merged.groupBy(_KEYS).agg(F.expr(f"sort_array(collect_list({cut})) AS removed"))
 
-    ddl = "units array<struct<digest: binary, start: bigint, end: bigint>>"
-    document = ["doc_id", "version", "rank"]
-    place = "struct(rank IS NULL, rank, doc_id IS NULL, doc_id, version, start)"
-    cut = "struct(start, end, first.doc_id AS kept_doc_id, first.start AS kept_start)"
-    with stored_steps(rows.sparkSession, "line_dedup") as store:
-        units = map_texts(rows, analyse, ddl, document).selectExpr(*document, "inline(units)")
-        units = store(units)
-        firsts = units.groupBy("digest").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) n"))
-        # Both sides are stored, so Spark can split a very common unit over many join tasks.
-        repeats = units.join(store(firsts.where("n > 1")), "digest").where(
-            "NOT (doc_id <=> first.doc_id AND version = first.version AND start = first.start)"
-        )
-        cuts = repeats.groupBy(F.expr("doc_id AS cut_id"), F.expr("version AS cut_version"))
-        return materialize(cuts.agg(F.expr(f"sort_array(collect_set({cut})) AS removed")))
+
+def _attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join by document, null ids included. Without a partner, nothing is `removed`."""
+    renamed = findings.withColumnsRenamed({"doc_id": "other_id", "version": "other_version"})
+    joined = rows.join(renamed, F.expr("doc_id <=> other_id AND version = other_version"), how)
+    removed = F.coalesce("removed", F.array())
+    return joined.withColumn("removed", removed).drop("other_id", "other_version")

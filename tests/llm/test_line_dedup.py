@@ -1,29 +1,57 @@
 import re
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrank.llm.line_dedup import remove_repeated_units
 from payrank.llm.queries import deduplicated_lines
 from payrank.llm.tables import DOCUMENTS
-from tests.llm.support import documents, in_order, odd_rows, prose, tuples
+from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples
 
 
-def brute_force(rows):
-    firsts, results = {}, {}
+def normal(text):
+    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+
+
+def repeats_in(doc_id, text, passage_words, first_lines, first_windows):
+    repeats = []
+    for line in re.finditer(r"[^\n]*\n?", text):
+        if len(normal(line[0])) >= 30 and normal(line[0]) in first_lines:
+            repeats.append((*line.span(), *first_lines[normal(line[0])]))
+        else:
+            first_lines[normal(line[0])] = doc_id, line.start()
+    gone = {at for start, end, *_ in repeats for at in range(start, end)}
+    words = list(re.finditer(r"\S+", text, re.ASCII))
+    spellings = [normal(word[0]) for word in words]
+    for at in range(len(words) - passage_words + 1 if passage_words else 0):
+        window = words[at : at + passage_words]
+        if any(word.start() not in gone for word in window):
+            start, end = window[0].start(), window[-1].end()
+            key = tuple(spellings[at : at + passage_words])
+            document, *first = first_windows.setdefault(key, ((doc_id, text), start, end))
+            if document != (doc_id, text) or start >= first[1]:
+                repeats.append((start, end, document[0], first[0]))
+    return sorted(repeats)
+
+
+def brute_force(rows, passage_words=50):
+    firsts, results = ({}, {}), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        kept, cuts = "", []
-        for line in re.finditer(r"[^\n]*\n?", text or ""):
-            normal = " ".join(unicodedata.normalize("NFKC", line[0]).casefold().split())
-            if len(normal) >= 30 and normal in firsts:
-                cuts.append((*line.span(), *firsts[normal]))
+        cuts = []
+        for repeat in repeats_in(doc_id, text or "", passage_words, *firsts):
+            if cuts and repeat[0] < cuts[-1][1]:
+                cuts[-1] = (cuts[-1][0], max(cuts[-1][1], repeat[1]), *cuts[-1][2:])
             else:
-                firsts[normal], kept = (doc_id, line.start()), kept + line[0]
-        results[doc_id, text] = (doc_id, kept, len(cuts), len(text or "") - len(kept), cuts)
+                cuts.append(repeat)
+        gone = {at for start, end, *_ in cuts for at in range(start, end)}
+        kept = "".join(letter for at, letter in enumerate(text or "") if at not in gone)
+        results[doc_id, text] = (doc_id, kept, len(cuts), len(gone), cuts)
     return in_order(results[row] for row in rows)
 
 
-def test_only_the_first_occurrence_of_a_line_stays(spark):
+@pytest.mark.parametrize("passage_words", [None, 50])
+def test_only_the_first_occurrence_of_a_line_stays(spark, passage_words):
     common = "Straße ﬁve, " + prose("common", 12)
     spellings = [common, f"  {common.upper()} \r", common.replace(" ", "\t ")]
     rows = [
@@ -31,7 +59,33 @@ def test_only_the_first_occurrence_of_a_line_stays(spark):
         for at in range(200, 0, -1)
     ]
     rows += [(None, common), *odd_rows()]
-    assert tuples(remove_repeated_units(documents(spark, rows))) == brute_force(rows)
+    result = remove_repeated_units(documents(spark, rows), passage_words=passage_words)
+    assert tuples(result) == brute_force(rows, passage_words)
+
+
+def test_a_long_passage_goes_wherever_it_stands_in_its_lines(spark):
+    passage = prose("quoted", 50)
+    rewrapped, shorter = passage.upper().replace(" ", "\n", 30), passage.rsplit(" ", 1)[0]
+    rows = [(1, f"a {passage} b"), (2, f"😀 {passage} c"), (3, f"d {rewrapped}"), (4, shorter)]
+
+    result = remove_repeated_units(documents(spark, [*rows, (5, "la " * 500)]))
+
+    assert tuples(result, "doc_id", "text", "removed") == [
+        (1, f"a {passage} b", []),
+        (2, "😀  c", [(2, 2 + len(passage), 1, 2)]),
+        (3, "d ", [(2, 2 + len(passage), 1, 2)]),
+        (4, shorter, []),
+        (5, "la " * 50 + " ", [(150, 1499, 5, 0)]),
+    ]
+
+
+@pytest.mark.parametrize("passage_words", [1, 7])
+def test_edited_copies_equal_brute_force_without_broadcasts(spark, configure, passage_words):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    originals = ["\n".join(prose(f"{text}/{at}", 25) for at in range(6)) for text in range(5)]
+    rows = [(at, edited(originals[at % 5], at, at % 9)) for at in range(120)]
+    result = remove_repeated_units(documents(spark, rows), passage_words=passage_words)
+    assert tuples(result) == brute_force(rows, passage_words)
 
 
 def test_paragraphs_stay_in_the_document_of_least_rank(spark):
