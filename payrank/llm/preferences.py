@@ -5,7 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A row of the result covers this many turn numbers, so no conversation has to fit in one task.
+from payrank.operators.joins import Lookup, join_lookup
+from payrank.operators.ordering import with_position
+
+# A row of the result holds this many turns of each side, so no conversation has to fit in a task.
 TURNS_PER_PART = 256
 
 _SIDES = ("chosen", "rejected")
@@ -56,25 +59,26 @@ def format_preferences(
     `chosen_mask` and `rejected_mask`, list the spans that the loss applies to. A pair
     `is_trainable` if neither mask is empty; equal conversations and lone ones are not.
 
-    A conversation with turn numbers from `turns_per_part` on continues in further rows, whose
-    texts are to be joined in the order of `part`.
+    A conversation with more than `turns_per_part` turns continues in further rows, whose texts
+    are to be joined in the order of `part`.
 
-    Repeated rows count once. Rows with the same turn number go by role and text, and those with
-    none end part 0. A null role or text is empty, and the rows without a `conv_id` are one
-    conversation. Other columns are ignored.
+    Turn numbers only give the order, so they may have gaps and differ between the sides. Repeated
+    rows count once. Rows with the same number go by role and text, and those with none come last.
+    A null role or text is empty, and the rows without a `conv_id` are one conversation. Other
+    columns are ignored.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) DIV {turns_per_part}"))
-    is_late = F.col("turn") >= turns_per_part
-    early = turns.where(~is_late | F.isnull("turn")).withColumn("has_forked", F.lit(False))
-    late = turns.where(is_late).join(_forks(turns), F.expr("conv_id <=> forked_id"), "left")
-    late = late.select(*turns.columns, F.expr("ifnull(fork_part < part, false)"))
+    sizes = turns.groupBy("key", "side").count()
+    long = Lookup.of(sizes.where(f"count > {turns_per_part}").select("key").distinct())
+    short = _gather(long.join_to(turns, "key", "left_anti"), "conv_id")
+    parts = short.selectExpr("*", "0L AS part", "false AS has_forked")
+    if long.row_count:
+        of_long = long.join_to(turns, "key", "left_semi")
+        parts = parts.unionByName(_in_parts(of_long, turns_per_part))
 
     same = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(same, False), False).cast("int") - 1
-    parts = _gather(early.union(late), "conv_id", "part", "has_forked").withColumn(
-        "n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(common)
-    )
+    parts = parts.withColumn("n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(common))
     rests = {side: F.expr(f"slice({side}, n_prompt_turns + 1, size({side}))") for side in _SIDES}
     examples = parts.select(
         "conv_id",
@@ -89,8 +93,23 @@ def format_preferences(
 
 
 def _turns(rows: DataFrame, side: str) -> DataFrame:
+    """One side's turns, with a `key` for their conversation that is never null."""
     texts = (f"ifnull(string({name}), '') AS {name}" for name in ("role", "text"))
-    return rows.selectExpr("conv_id", "bigint(turn) AS turn", *texts, f"'{side}' AS side")
+    key = "ifnull(concat('0', string(conv_id)), '1') AS key"
+    return rows.selectExpr(key, "conv_id", "bigint(turn) AS turn", *texts, f"'{side}' AS side")
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Both sides of each `part`, and whether the conversation `has_forked` before it."""
+    order = ["key", "side", F.asc_nulls_last("turn"), "role", "text"]
+    numbered = with_position(turns.distinct(), order, "position")
+    firsts = (f"min(IF(side = '{side}', position, NULL)) AS first_{side}" for side in _SIDES)
+    placed = join_lookup(numbered, numbered.groupBy("key").agg(*map(F.expr, firsts)), "key")
+    in_side = "position - IF(side = 'chosen', first_chosen, first_rejected)"
+    parted = placed.withColumn("part", F.expr(f"({in_side}) DIV {turns_per_part}"))
+    parts = join_lookup(_gather(parted, "key", "conv_id", "part"), _forks(parted), "key")
+    has_forked = "ifnull(fork_part < part, false) AS has_forked"
+    return parts.selectExpr("conv_id", "part", *_SIDES, has_forked)
 
 
 def _gather(turns: DataFrame, *keys: str) -> DataFrame:
@@ -108,6 +127,6 @@ def _gather(turns: DataFrame, *keys: str) -> DataFrame:
 
 def _forks(turns: DataFrame) -> DataFrame:
     """The first part in which the sides of a conversation differ, found from digests alone."""
-    parts = _gather(turns.withColumn("text", F.unhex(F.md5("text"))), "conv_id", "part")
-    differing = parts.where("chosen <> rejected").groupBy(F.expr("conv_id AS forked_id"))
+    parts = _gather(turns.withColumn("text", F.unhex(F.md5("text"))), "key", "part")
+    differing = parts.where("chosen <> rejected").groupBy("key")
     return differing.agg(F.min("part").alias("fork_part"))

@@ -84,3 +84,24 @@ def test_odd_turns_have_defined_results(spark):
         ]
     )
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
+
+
+def test_turn_numbers_only_give_the_order(spark):
+    chosen = [(1, 0, "me", "a"), (1, 1, "bot", "b")]
+    rejected = [(1, 1_000, "me", "a"), (1, 2_000, "bot", "c")]
+
+    result = format_preferences(turns(spark, chosen), turns(spark, rejected), PLAIN)
+
+    assert tuples(result) == [(1, 0, 1, "[me]a.", "[bot]b.", "[bot]c.", [(5, 7)], [(5, 7)], True)]
+
+
+def test_a_crowd_of_turns_without_id_or_number_is_cut_into_parts(spark):
+    chosen = [(None, None, "bot", f"{at:04}") for at in range(1_000)]
+    rejected = chosen[:250] + chosen[251:]
+
+    result = format_preferences(turns(spark, chosen * 2), turns(spark, rejected), PLAIN, 100)
+
+    parts = result.orderBy("part").collect()
+    assert [part.n_prompt_turns for part in parts] == [100, 100, 50, *[0] * 7]
+    assert [len(part.chosen_mask) for part in parts] == [0, 0, 50, *[100] * 7]
+    assert [len(part.rejected_mask) for part in parts] == [0, 0, 50, *[100] * 6, 99]
