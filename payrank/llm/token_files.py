@@ -109,10 +109,38 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: `doc_id`, `start` among the ids of all files, `n_tokens` and `token_ids`."""
-    shards = spark.read.parquet(f"{folder}/shards").select("shard", "first_token")
+    placed = _placed(_stored_tokens(spark, folder), spark.read.parquet(f"{folder}/shards"))
+    return placed.select("doc_id", "start", "n_tokens", "token_ids")
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """Like `read_token_files`, but only the ids from position `start` up to `end`.
+
+    The documents at both ends are cut to the range; one beyond the files gives no rows. Metadata
+    says where the range lies, and only the pages there are then read for their ids.
+    """
+    shards = spark.read.parquet(f"{folder}/shards")
+    shards = shards.where(f"greatest(first_token, {start}) < least(first_token + n_tokens, {end})")
+    low, high = shards.agg(F.min("shard"), F.max("shard")).first()
+    placed = _placed(_stored_tokens(spark, folder).where(F.col("shard").between(low, high)), shards)
+    touched = placed.where(f"start < {end} AND start + n_tokens > {start}")
+    first, last = touched.agg(F.min_by("offset", "start"), F.max_by("offset", "start")).first()
+    shard, offset = F.col("shard"), F.col("offset")
+    pages = placed.where(((shard > low) | (offset >= first)) & ((shard < high) | (offset <= last)))
+    opening = f"greatest(start, {start})"
+    length = f"least(start + n_tokens, {end}) - {opening}"
+    return pages.selectExpr(
+        "doc_id",
+        f"{opening} AS start",
+        f"{length} AS n_tokens",
+        f"slice(token_ids, int({opening} - start + 1), int({length})) AS token_ids",
+    )
+
+
+def _placed(tokens: DataFrame, shards: DataFrame) -> DataFrame:
     # One short row per file, so no larger than the list of files that Spark holds anyway.
-    placed = _stored_tokens(spark, folder).join(F.broadcast(shards), "shard")
-    return placed.selectExpr("doc_id", "first_token + offset AS start", "n_tokens", "token_ids")
+    joined = tokens.join(F.broadcast(shards.select("shard", "first_token")), "shard")
+    return joined.withColumn("start", F.col("first_token") + F.col("offset"))
 
 
 def _stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

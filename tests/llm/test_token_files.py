@@ -10,7 +10,7 @@ import pytest
 from payrank.llm import encoders
 from payrank.llm.queries import TRAINING_VOCABULARY, token_export
 from payrank.llm.tables import DOCUMENTS
-from payrank.llm.token_files import Layout, read_token_files, write_token_files
+from payrank.llm.token_files import Layout, read_token_files, read_token_range, write_token_files
 from payrank.llm.vocabularies import load_tokenizer, vocabulary_file
 from tests.llm.support import documents, in_order, odd_rows, prose, tuples
 
@@ -72,6 +72,22 @@ def test_reads_are_pruned_and_a_rerun_replaces_the_files(spark, tokenizer, tmp_p
     assert "EqualTo(doc_id,1)" in plan and "token_ids" not in plan and wanted.isEmpty()
 
 
+def test_a_range_of_ids_is_read_from_its_own_pages(spark, tokenizer, tmp_path):
+    rows = [(at, prose(at, at % 40)) for at in range(200)]
+    ids = [each for _, text in rows for each in [*ids_of(tokenizer, text), 2]]
+    folder = write_token_files(documents(spark, rows), tokenizer, 2, str(tmp_path))
+
+    for start, end in [(7, 7), (2**40, 2**41), (900, 903), (len(ids) - 9, 2**40), (55, 5_000)]:
+        part = read_token_range(spark, folder, start, end)
+        found = sorted(tuples(part, "start", "n_tokens", "token_ids"))
+        places = [place for first, count, _ in found for place in range(first, first + count)]
+        assert [each for *_, own in found for each in own] == ids[start:end]
+        assert places == list(range(len(ids))[start:end])
+
+    pushed = spark._jvm.PythonSQLUtils.explainString(part._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(offset," in pushed and "LessThanOrEqual(shard," in pushed
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark):
     byte_level = load_tokenizer(vocabulary_file("byte_bpe_50k.json"))
     with pytest.raises(ValueError, match="white space"):
