@@ -1,6 +1,7 @@
 """Removing lines, paragraphs and long passages that the corpus has had before."""
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.llm.staging import stored_steps
-from payrank.llm.texts import map_texts, normalized, whole_text, without_spans
-from payrank.llm.word_windows import recurring_anchors, window_digests
+from payrank.llm.texts import map_texts, whole_text, without_spans
+from payrank.llm.word_windows import shared_runs, window_units
 from payrank.operators.joins import Lookup
 from payrank.workspace import Store
 
@@ -25,6 +26,7 @@ PASSAGE_WORDS = 50
 
 _KEYS = ["doc_id", "version"]
 _DOCUMENT = [*_KEYS, "rank"]
+_ORDER = "rank IS NULL, rank, doc_id IS NULL, doc_id, version"
 
 
 def remove_repeated_units(
@@ -41,8 +43,8 @@ def remove_repeated_units(
     with nulls last in both, then earliest in the text, so repeats within a text go as well.
 
     A passage that is quoted inside a line, or wrapped anew, is no such unit. So unless
-    `passage_words` is None, every window of that many words of which any is left is then treated
-    as a unit too. A window that overlaps its own first occurrence is no repeat.
+    `passage_words` is None, every window of that many words between ASCII white space is a unit
+    too. A window that overlaps its own first occurrence is no repeat.
 
     Returns for every row its `doc_id`, the remaining `text`, `n_removed`, `chars_removed`, and in
     `removed` each cut with its place in the original text and where its opening first occurred.
@@ -60,13 +62,13 @@ def remove_repeated_units(
         (F.lit(0) if rank is None else rank).alias("rank"),
     )
     with stored_steps(docs.sparkSession, "line_dedup") as store:
-        repeats = store(_repeats(_unit_digests(rows, UNIT_ENDS[unit], min_chars), store))
+        repeats = _repeats(_unit_digests(rows, UNIT_ENDS[unit], min_chars), ["digest"], store)
         if passage_words:
-            anchors = recurring_anchors(rows, _KEYS, passage_words, store)
-            suspects = Lookup.of(_attach(anchors, _cuts(repeats), "left")).hinted()
-            windows = window_digests(_attach(rows, suspects, "inner"), _DOCUMENT, passage_words)
-            repeats = repeats.union(_repeats(windows, store))
-        with_cuts = _attach(rows, Lookup.of(_cuts(repeats)).hinted(), "left")
+            runs = Lookup.of(shared_runs(rows, _DOCUMENT, _ORDER, passage_words, store))
+            windows = window_units(_attach(rows, runs, "inner"), _DOCUMENT, passage_words)
+            repeats = repeats.union(_repeats(windows, ["digest", "anchor"], store))
+        cuts = Lookup.of(_cuts(repeats))
+    with_cuts = _attach(rows, cuts, "left").withColumn("removed", F.coalesce("removed", F.array()))
     return with_cuts.select(
         "doc_id",
         without_spans(F.col("text"), "removed").alias("text"),
@@ -76,13 +78,17 @@ def remove_repeated_units(
     )
 
 
+def normalize_unit(unit: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+
+
 def _unit_digests(rows: DataFrame, unit_end: re.Pattern, min_chars: int) -> DataFrame:
     """The document, `digest`, `start` and `end` of every unit that is long enough."""
 
     def digests(text: str) -> Iterator[tuple[bytes, int, int]]:
         ends = [match.end() for match in unit_end.finditer(text)]
         for start, end in zip([0, *ends], [*ends, len(text)]):
-            normal = normalized(text[start:end])
+            normal = normalize_unit(text[start:end])
             if len(normal) >= max(min_chars, 1):
                 yield xxhash.xxh3_128_digest(normal.encode()), start, end
 
@@ -93,13 +99,12 @@ def _unit_digests(rows: DataFrame, unit_end: re.Pattern, min_chars: int) -> Data
     return map_texts(rows, analyse, ddl, _DOCUMENT).selectExpr(*_DOCUMENT, "inline(units)")
 
 
-def _repeats(units: DataFrame, store: Store) -> DataFrame:
-    """Every unit that comes after the first with its digest, and where that one stands."""
-    units = store(units)
-    place = "struct(rank IS NULL, rank, doc_id IS NULL, doc_id, version, start, end)"
-    firsts = units.groupBy("digest").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) n"))
+def _repeats(units: DataFrame, digest: list[str], store: Store) -> DataFrame:
+    """Every unit that comes after the first with its `digest`, and where that one stands."""
+    units, first = store(units), F.expr(f"min(struct({_ORDER}, start, end)) AS first")
+    firsts = units.groupBy(digest).agg(first, F.expr("count(*) AS n"))
     # Both sides are stored, so Spark can split a very common unit over many join tasks.
-    later = units.join(store(firsts.where("n > 1")), "digest").where(
+    later = units.join(store(firsts.where("n > 1")), digest).where(
         "NOT (doc_id <=> first.doc_id AND version = first.version AND start < first.end)"
     )
     kept = "first.doc_id AS kept_doc_id", "first.start AS kept_start"
@@ -120,9 +125,8 @@ def _cuts(repeats: DataFrame) -> DataFrame:
     return merged.groupBy(_KEYS).agg(F.expr(f"sort_array(collect_list({cut})) AS removed"))
 
 
-def _attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join by document, null ids included. Without a partner, nothing is `removed`."""
-    renamed = findings.withColumnsRenamed({"doc_id": "other_id", "version": "other_version"})
-    joined = rows.join(renamed, F.expr("doc_id <=> other_id AND version = other_version"), how)
-    removed = F.coalesce("removed", F.array())
-    return joined.withColumn("removed", removed).drop("other_id", "other_version")
+def _attach(rows: DataFrame, findings: Lookup, how: str) -> DataFrame:
+    """Join by document, null ids included."""
+    names = {"doc_id": "other_id", "version": "other_version"}
+    renamed = findings.hinted().drop("rank").withColumnsRenamed(names)
+    return rows.join(renamed, F.expr("doc_id <=> other_id AND version = other_version"), how)

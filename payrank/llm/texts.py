@@ -1,6 +1,5 @@
 """Running Python over the texts of a table, a few megabytes at a time."""
 
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -33,11 +32,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def normalized(text: str) -> str:
-    """The text in Unicode NFKC, without case, and with single spaces between its words."""
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
-
-
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

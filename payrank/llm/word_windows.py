@@ -1,11 +1,17 @@
 """Windows of consecutive words as units of deduplication, for passages that fill no whole line.
 
-A digest for every window would be a row for every word of the corpus. So each window first gets an
-*anchor*, the least hash among its runs of half as many words (Schleimer et al., 2003). Equal
-windows have equal anchors, and so do most neighbours. Anchors are counted over the whole corpus,
-and only windows whose anchor recurs get a digest. No window that repeats is lost by this.
+A digest for every window would be a row for every word of the corpus. So each window gets an
+*anchor*, the least hash among its stretches of half as many words (Schleimer et al., 2003), and
+neighbours with the same anchor form a *run*. Equal windows have equal anchors, and therefore:
+
+- a run whose anchor occurs nowhere else holds no repeat and needs no row;
+- a run that has occurred before, or whose anchor only occurs in runs equal to it, shares the
+  fate of its opening window and is one row;
+- only the remaining runs, at the edges of shared passages, need a row for each window.
 """
 
+import string
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,82 +19,138 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.llm.ragged import as_lists, offsets_of, runs_of
-from payrank.llm.texts import in_slices, map_texts, normalized
-from payrank.llm.words import SPACED_WORDS, hash_words, split_words, word_positions
+from payrank.llm.ragged import as_lists, flatten, offsets_of, owners_of, ranges, runs_of
+from payrank.llm.texts import in_slices, map_texts
+from payrank.llm.words import SPACED_WORDS, word_positions
 from payrank.workspace import Store
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Normalising may bring a space into a word, but never a line break.
+_WORD_PER_LINE = bytes.maketrans(string.whitespace.encode(), b"\n" * len(string.whitespace))
 
-def recurring_anchors(rows: DataFrame, keys: list[str], width: int, store: Store) -> DataFrame:
-    """The `keys` of each text in which a window may repeat, and the `anchors` of such windows."""
+
+def shared_runs(
+    rows: DataFrame, document: list[str], order: str, width: int, store: Store
+) -> DataFrame:
+    """Per `document` that may hold a repeat: its `shared` runs, and which of them to `split`.
+
+    `order` lists SQL expressions that put documents in order, the columns of `document` among them.
+    """
 
     def analyse(texts: pa.Array) -> dict[str, pa.Array]:
-        found = []
-        for anchors, _ in _windows(texts, width):
-            starts, lengths = runs_of(anchors)
-            # In a long enough run of one anchor, a window can repeat without leaving the run.
-            found.append(np.repeat(anchors[starts], 1 + (lengths > width)))
-        return {"anchors": as_lists(np.concatenate(found), np.array(list(map(len, found))))}
-
-    anchored = map_texts(rows, analyse, "anchors array<bigint>", keys)
-    uses = store(anchored).select(*keys, F.explode("anchors").alias("anchor"))
+        runs = _Runs(texts, width)
+        columns = {"anchor": runs.anchors, "digest": runs.digests()}
+        return {name: as_lists(values, runs.per_text) for name, values in columns.items()}
+
+    found = map_texts(rows, analyse, "anchor array<bigint>, digest array<bigint>", document)
+    zipped = store(found).selectExpr(*document, "posexplode(arrays_zip(anchor, digest))")
+    runs = zipped.selectExpr(*document, "pos AS run", "col.*")
+    anchors = runs.groupBy("anchor").agg(
+        F.expr("count(*) AS n"), F.expr("min(digest) < max(digest) AS varies")
+    )
     # Both sides are stored, so Spark can split a very common anchor over many join tasks.
-    recurring = store(uses.groupBy("anchor").count().where("count > 1").select("anchor"))
-    suspects = uses.join(recurring, "anchor", "left_semi").groupBy(keys)
-    return suspects.agg(F.collect_set("anchor").alias("anchors"))
-
+    shared = store(runs.join(store(anchors.where("n > 1").drop("n")), "anchor"))
+    variants = shared.where("varies").groupBy("anchor", "digest")
+    split = variants.agg(F.expr(f"min(struct({order}, run)) AS first")).select("first.*")
+    listed = shared.selectExpr(*document, "run AS shared", "int(NULL) AS split").union(
+        split.selectExpr(*document, "NULL", "run")
+    )
+    return listed.groupBy(document).agg(*(F.collect_set(c).alias(c) for c in ("shared", "split")))
 
-def window_digests(rows: DataFrame, keep: list[str], width: int) -> DataFrame:
-    """The columns in `keep`, `digest`, `start` and `end` of each window with one of the `anchors`.
 
-    Windows whose words all lie in the row's sorted, separate `removed` spans are left out.
-    """
-    schema = rows.selectExpr(*keep, "binary(NULL) digest", "0L start", "0L end").schema
+def window_units(rows: DataFrame, keep: list[str], width: int) -> DataFrame:
+    """The `anchor`, `digest`, `start` and `end` of the rows' `shared` runs, or of their windows."""
+    schema = rows.selectExpr(*keep, "0L anchor", "0L digest", "0L start", "0L end").schema
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            texts = zip(batch.to_struct_array(), _windows(batch["text"], width))
-            found = [_wanted_windows(row, *windows, width) for row, windows in texts]
-            owners = np.repeat(np.arange(len(batch)), [len(digests) for digests, _, _ in found])
-            digests, starts, ends = map(np.concatenate, zip(*found))
-            digests = pa.array(digests.view("S16").ravel(), pa.binary(16)).cast(pa.binary())
-            kept = batch.select(keep).take(owners).columns
-            yield pa.record_batch([*kept, digests, starts, ends], schema.names)
-
-    return rows.select(*keep, "text", "anchors", "removed").mapInArrow(per_task, schema)
-
-
-def _wanted_windows(
-    row: pa.StructScalar, anchors: np.ndarray, hashes: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends = word_positions(row["text"].as_py(), SPACED_WORDS)
-    opened, closed = (
-        np.searchsorted(row["removed"].values.field(edge).to_numpy(), starts, side="right")
-        for edge in ("start", "end")
-    )
-    remains = _over_runs(opened == closed, width, np.logical_or)
-    (firsts,) = (remains & np.isin(anchors, row["anchors"].values.to_numpy())).nonzero()
-    digests = np.column_stack([hashes[firsts], anchors[firsts]])
-    return digests, starts[firsts], ends[firsts + width - 1]
-
-
-def _windows(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the anchor and the hash of each of its windows."""
-    words, counts = split_words(texts, SPACED_WORDS)
-    spellings = pa.array(map(normalized, words.dictionary.to_numpy(False)), pa.string())
-    sequence, half = hash_words(spellings)[words.indices.to_numpy()], (width + 1) // 2
-    halves = _over_runs(sequence, half, _chained)
-    anchors = _over_runs(halves, width - half + 1, np.minimum)
-    hashes = _chained(halves[: len(anchors)], halves[width - half :])
-    for start, count in zip(offsets_of(counts), np.maximum(counts - width + 1, 0)):
-        yield anchors[start : start + count], hashes[start : start + count]
-
-
-def _over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """One value for every `width` consecutive ones, by combining runs of doubling length."""
+            runs = _Runs(batch["text"], width)
+            split = runs.numbered(batch["split"])
+            whole = np.setdiff1d(runs.numbered(batch["shared"]), split, assume_unique=True)
+            run = np.concatenate([whole, np.repeat(split, runs.lengths[split])])
+            singles = ranges(runs.firsts[split], runs.lengths[split])
+            first = np.concatenate([runs.firsts[whole], singles])
+            last = np.concatenate([runs.firsts[whole] + runs.lengths[whole] - 1, singles])
+            kept = batch.select(keep).take(runs.owners[run]).columns
+            spans = runs.spans(runs.owners[run], first, last + width - 1)
+            columns = [*kept, runs.anchors[run], runs.windows[first], *spans]
+            yield pa.record_batch(columns, schema.names)
+
+    return rows.select(*keep, "text", "shared", "split").mapInArrow(per_task, schema)
+
+
+class _Runs:
+    """The runs of some texts. Words and windows are numbered on from one text to the next."""
+
+    def __init__(self, texts: pa.Array, width: int) -> None:
+        self.texts, self.width = texts.to_pylist(), width
+        words, counts = _hash_words(self.texts)
+        half = (width + 1) // 2
+        halves = _over_stretches(words, half, _chained)
+        anchors = _over_stretches(halves, width - half + 1, np.minimum)
+        self.windows = _chained(halves[: len(anchors)], halves[width - half :])
+
+        per_text = np.maximum(counts - width + 1, 0)
+        whole, owners = ranges(offsets_of(counts)[:-1], per_text), owners_of(per_text)
+        # A run ends after `width` windows, so that none can repeat without leaving its run.
+        (starts,) = (_places_in_runs(_chained(anchors[whole], owners)) % width == 0).nonzero()
+        self.firsts, self.lengths = whole[starts], np.diff(starts, append=len(whole))
+        self.anchors, self.owners = anchors[self.firsts], owners[starts]
+        self.per_text = np.bincount(self.owners, minlength=len(texts))
+
+    def digests(self) -> np.ndarray:
+        """A hash of each run's windows and of how far it lies behind the first such in its text.
+
+        All distances at which the two no longer overlap count as the same.
+        """
+        contents = _hash_lists(self.windows[ranges(self.firsts, self.lengths)], self.lengths)
+        uses = _chained(contents, self.owners)
+        _, earliest, kinds = np.unique(uses, return_index=True, return_inverse=True)
+        behind = self.firsts - self.firsts[earliest[kinds]]
+        return _chained(contents, np.minimum(behind, self.width))
+
+    def numbered(self, lists: pa.ListArray) -> np.ndarray:
+        """The runs that each text's list names by their number within that text."""
+        numbers, counts = flatten(lists)
+        return np.repeat(offsets_of(self.per_text)[:-1], counts) + numbers
+
+    def spans(self, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        """Where in their texts the `first` words start and the `last` words end."""
+        starts, ends = word_positions("\n".join(self.texts), SPACED_WORDS)
+        origins = offsets_of([len(text) + 1 for text in self.texts])[texts]
+        return [starts[first] - origins, ends[last] - origins]
+
+
+def _hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word in Unicode NFKC and without case, and how many each text has."""
+    spelt = (text.encode().translate(_WORD_PER_LINE).decode() for text in texts)
+    normal = [unicodedata.normalize("NFKC", text).casefold().encode() for text in spelt]
+    data = np.frombuffer(b"\n".join(normal) + b"\n" * 8, np.uint8)
+    (edges,) = np.diff(data != ord("\n"), prepend=False).nonzero()
+    starts, ends = edges[::2], edges[1::2]
+
+    # Words are read eight bytes at a time, and bytes past their end are shifted out.
+    pieces = (ends - starts + 7) // 8
+    places = np.repeat(starts, pieces) + 8 * ranges(0, pieces)
+    beyond = np.maximum(places + 8 - np.repeat(ends, pieces), 0).astype(np.uint64)
+    values = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[places] << 8 * beyond
+    borders = np.searchsorted(starts, offsets_of([len(text) + 1 for text in normal]))
+    return _chained(_hash_lists(values >> 8 * beyond, pieces), ends - starts), np.diff(borders)
+
+
+def _hash_lists(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(_chained(values, ranges(0, counts)), offsets_of(counts)[:-1])
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    """How many equal values stand right before each."""
+    return ranges(0, runs_of(values)[1])
+
+
+def _over_stretches(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """One value for every `width` consecutive ones, by combining stretches of doubling length."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -97,6 +159,10 @@ def _over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 
 def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The hashes of ordered pairs of hashes."""
-    mixed = (first.view(np.uint64) * _MULTIPLIER + second.view(np.uint64)) * _MULTIPLIER
-    return (mixed ^ mixed >> 32).view(np.int64)
+    """The hashes of ordered pairs of 64-bit numbers."""
+    mixed = first.view(np.uint64) * _MULTIPLIER
+    mixed ^= mixed >> 32
+    mixed += second.view(np.uint64)
+    mixed *= _MULTIPLIER
+    mixed ^= mixed >> 32
+    return mixed.view(np.int64)

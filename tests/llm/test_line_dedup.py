@@ -21,17 +21,14 @@ def repeats_in(doc_id, text, passage_words, first_lines, first_windows):
             repeats.append((*line.span(), *first_lines[normal(line[0])]))
         else:
             first_lines[normal(line[0])] = doc_id, line.start()
-    gone = {at for start, end, *_ in repeats for at in range(start, end)}
     words = list(re.finditer(r"\S+", text, re.ASCII))
     spellings = [normal(word[0]) for word in words]
     for at in range(len(words) - passage_words + 1 if passage_words else 0):
-        window = words[at : at + passage_words]
-        if any(word.start() not in gone for word in window):
-            start, end = window[0].start(), window[-1].end()
-            key = tuple(spellings[at : at + passage_words])
-            document, *first = first_windows.setdefault(key, ((doc_id, text), start, end))
-            if document != (doc_id, text) or start >= first[1]:
-                repeats.append((start, end, document[0], first[0]))
+        start, end = words[at].start(), words[at + passage_words - 1].end()
+        window = tuple(spellings[at : at + passage_words])
+        document, *first = first_windows.setdefault(window, ((doc_id, text), start, end))
+        if document != (doc_id, text) or start >= first[1]:
+            repeats.append((start, end, document[0], first[0]))
     return sorted(repeats)
 
 
@@ -84,6 +81,7 @@ def test_edited_copies_equal_brute_force_without_broadcasts(spark, configure, pa
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     originals = ["\n".join(prose(f"{text}/{at}", 25) for at in range(6)) for text in range(5)]
     rows = [(at, edited(originals[at % 5], at, at % 9)) for at in range(120)]
+    rows += [(200 + at, edited(f"{prose(at // 2, 1 + at // 4)} " * 30, at, 2)) for at in range(40)]
     result = remove_repeated_units(documents(spark, rows), passage_words=passage_words)
     assert tuples(result) == brute_force(rows, passage_words)
 
