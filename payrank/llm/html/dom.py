@@ -41,10 +41,11 @@ _ENDED_BY = {
 # Page furniture: its elements, and the words that give it away in a class, id or role.
 _FURNITURE_TAGS = _names("aside dialog footer form menu nav search")
 _FURNITURE_WORDS = _names(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"""
+    """ad adbox ads adsbygoogle adslot adunit advert advertisement advertising adverts alert
+    alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu menubar modal nav
+    navbar navigation newsletter notice pagination popup promo related replies share sharing
+    sidebar sidenav signup social sponsor sponsored subscribe toolbar topbar topnav"""
 )
 _STORY_WORDS = _names("article entry post story")
 
@@ -52,6 +53,8 @@ _STORY_WORDS = _names("article entry post story")
 _BREAK = "\v"
 
 _LABEL_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A label such as `has-sidebar` or `tag-cookies` tells of the page or its topic, not of the element.
+_TOPIC_LABEL = re.compile(r"(?<![a-z])(category|has|no|tag|topic|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -101,6 +104,7 @@ class _Open(NamedTuple):
     is_unseen: bool = False
     in_link: bool = False
     in_story: bool = False
+    in_code: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -123,7 +127,7 @@ class _TreeBuilder(HTMLParser):
             return
 
         outer, attributes = self.stack[-1], {name: value or "" for name, value in attrs}
-        block, is_furniture = outer.block, _is_furniture(tag, attributes, outer.in_story)
+        block, is_furniture = outer.block, _is_furniture(tag, attributes, outer)
         is_unseen = outer.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS and not is_unseen:
             classes = attributes.get("class", "")
@@ -133,8 +137,9 @@ class _TreeBuilder(HTMLParser):
             is_unseen = True
         in_link = outer.in_link or tag == "a" and "href" in attributes
         in_story = outer.in_story or tag in ("article", "main")
+        in_code = outer.in_code or tag in ("code", "pre")
         self.depths[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, block, is_unseen, in_link, in_story))
+        self.stack.append(_Open(tag, block, is_unseen, in_link, in_story, in_code))
 
     def handle_endtag(self, tag: str) -> None:
         if not self.depths[tag]:
@@ -193,10 +198,17 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_story: bool) -> bool:
-    """Whether the element says that it is no part of the article. An article's header is one."""
-    words = {tag}
-    for name in attributes.keys() & ("class", "id", "role"):
-        words.update(map(str.lower, _LABEL_WORD.findall(attributes[name])))
-    is_page_header = "header" in words and not in_story and words.isdisjoint(_STORY_WORDS)
+def _is_furniture(tag: str, attributes: dict[str, str], outer: _Open) -> bool:
+    """Whether the element says that it is no part of the article. An article's header is one.
+
+    Classes within code name its syntax, and a heading's id repeats its text, so neither counts.
+    """
+    if outer.in_code and tag not in _BLOCKS:
+        return False
+    if attributes.get("aria-hidden") == "true":
+        return True
+    words, labels = {tag}, ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    for name in attributes.keys() & labels:
+        words.update(map(str.lower, _LABEL_WORD.findall(_TOPIC_LABEL.sub("", attributes[name]))))
+    is_page_header = "header" in words and not outer.in_story and words.isdisjoint(_STORY_WORDS)
     return is_page_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)

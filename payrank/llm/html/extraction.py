@@ -9,17 +9,28 @@ marks as furniture adds nothing to any sum and is never output.
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payrank.llm.html.dom import TEXT_BLOCKS, Node, parse_page
+from payrank.llm.html.dom import HEADINGS, TEXT_BLOCKS, Node, parse_page
 from payrank.llm.texts import Columns, map_texts
 
 # Sums count this many times in the block with the title, or a long thread of comments would win.
 TITLE_BONUS = 4
 
+# Furniture with a lesser heading for a title is the page's frame if it has this share of all prose.
+WRAPPER_SHARE = 0.9
+
+_TABLE_FRAME = ("table", "tbody", "thead", "tr")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies)( ?\(\d+\))?:?"
+    r"|\d+ responses?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame, keep: Columns = ("page_id", "url")) -> DataFrame:
     """For every row, the main `text` of its whole `html` and that text's `n_chars`.
@@ -53,7 +64,7 @@ def main_text(html: str) -> str:
 
     kept = set()
     for node in nodes:
-        is_link_list = 2 * node.link_chars > node.chars and not is_dense[node.number]
+        is_link_list = _is_linked(node) and not is_dense[node.number]
         is_title = "h1" in (node.tag, node.parent and node.parent.tag)
         if node in roots or node.parent in kept and (is_title or not is_link_list):
             kept.add(node)
@@ -80,26 +91,80 @@ def _path_to_body(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _is_linked(node: Node) -> bool:
+    return 2 * node.link_chars > node.chars
+
+
+def _holders(held: Iterable[Node]) -> set[Node]:
+    """The given nodes and all their ancestors."""
+    holders = set()
+    for node in held:
+        while node and node not in holders:
+            holders.add(node)
+            node = node.parent
+    return holders
+
+
+def _titles(nodes: list[Node]) -> list[Node]:
+    """Every `h1`, and if all of them are links, the first other heading of the highest rank."""
+    headings = [node for node in nodes if node.tag in HEADINGS and node.chars]
+    plain = sorted((node for node in headings if not _is_linked(node)), key=lambda node: node.tag)
+    return [node for node in headings if node.tag == "h1" or node in plain[:1]]
+
+
+def _comments(nodes: list[Node]) -> Iterator[Node]:
+    """Blocks that open with a heading like "3 comments", and articles after another's own text."""
+    articles, begun = {nodes[0]: None}, set()
+    for node in nodes[1:]:
+        outer = articles[node.parent]
+        articles[node] = node if node.tag == "article" else outer
+        if node.tag == "p" and outer and node.parent.tag != "header":
+            begun.add(outer)
+        elif node.tag == "article" and outer in begun:
+            yield node
+        elif _heads_comments(node, nodes) and node.number == node.parent.number + 1:
+            yield node.parent
+
+
+def _heads_comments(node: Node, nodes: list[Node]) -> bool:
+    is_subheading = node.tag in HEADINGS and node.tag != "h1" and node.chars > 0
+    return is_subheading and bool(_COMMENTS_HEADING.fullmatch(nodes[node.number + 1].text))
+
+
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Clear wrappers of the article, such as a `has-sidebar` frame, then mark all descendants."""
-    holds_title, holds_main = set(), set()
-    for node in reversed(nodes[1:]):
-        for tag, holders in (("h1", holds_title), ("main", holds_main)):
-            if node.tag == tag or node in holders:
-                holders.update((node, node.parent))
+    """Add comments, clear wrappers of the article such as a form, then mark all descendants."""
+    comments, titles = set(_comments(nodes)), _titles(nodes)
+    holds_main = _holders(node for node in nodes if node.tag == "main")
+    holds_h1 = _holders(title for title in titles if title.tag == "h1")
+    holds_title = _holders(title for title in titles if not _heads_comments(title, nodes))
     prose = nodes[0].chars - nodes[0].link_chars
     for node in nodes[1:]:
-        is_most = node.tag == "article" or 2 * (node.chars - node.link_chars) > prose
-        is_wrapper = node in holds_main or node in holds_title and is_most
-        node.is_furniture = node.parent.is_furniture or node.is_furniture and not is_wrapper
+        share = (node.chars - node.link_chars) / max(prose, 1)
+        is_wrapper = (
+            node in holds_main
+            or (node in holds_h1 and (node.tag == "article" or share > 0.5))
+            or (node in holds_title and share > WRAPPER_SHARE)
+        )
+        is_marked = node.is_furniture or node in comments
+        node.is_furniture = node.parent.is_furniture or is_marked and not is_wrapper
 
 
 def _core(nodes: list[Node], sums: list[float]) -> Node:
-    """The node of greatest sum, within the titled `article` or the `main` if the page has one."""
+    """The node of greatest sum, within the titled `article` or the `main` if the page has one.
+
+    The title of a teaser is a link or heads a shorter article, so it gives way to the real one.
+    """
     content = [node for node in nodes if node.chars and not node.is_furniture]
-    title = next((node for node in content if node.tag == "h1"), None)
-    marked = [node for node in _path_to_body(title) if node.tag == "article"]
-    scope, *_ = *marked, *(node for node in content if node.tag == "main"), nodes[0]
+    articles = {None: None}
+    for node in content:
+        articles[node] = node if node.tag == "article" else articles[node.parent]
+    title = max(
+        (node for node in content if node.tag == "h1"),
+        key=lambda node: (not _is_linked(node), articles[node].chars if articles[node] else 0),
+        default=None,
+    )
+    main = next((node for node in content if node.tag == "main"), nodes[0])
+    scope = articles[title] or main
     titled = (node for node in _path_to_body(title) if node.chars > 3 * title.chars)
     favoured = next((range(node.number, node.end) for node in titled), ())
     return max(
@@ -108,13 +173,21 @@ def _core(nodes: list[Node], sums: list[float]) -> Node:
     )
 
 
+def _text_around(path: list[Node], nodes: list[Node]) -> Node:
+    """A list, quotation or table may outweigh the paragraphs around it, but is only a piece."""
+    block = next(node for node in path if node.tag not in TEXT_BLOCKS)
+    outer = next(node for node in _path_to_body(block) if node.tag not in _TABLE_FRAME)
+    has_paragraph = any(node.tag == "p" and node.parent is outer for node in nodes)
+    return outer if outer.parent and has_paragraph else block
+
+
 def _article_parts(core: Node, nodes: list[Node], is_dense: list[bool]) -> set[Node]:
     """The subtrees that make up the article around its core."""
     path = list(_path_to_body(core))
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
-    # A list or quotation may outweigh the paragraphs around it, but is only a piece of the text.
-    whole = next(node for node in path if node.tag not in TEXT_BLOCKS)
+    if articles := [node for node in path if node.tag == "article"]:
+        titled = _holders(node for node in nodes if node.tag == "h1")
+        return {next((node for node in articles if node in titled), articles[0])}
+    whole = _text_around(path, nodes)
     # An article may be cut into sections, or into look-alike blocks with adverts between them.
     cuts = {
         (node.parent, node.tag, node.classes)
@@ -123,9 +196,12 @@ def _article_parts(core: Node, nodes: list[Node], is_dense: list[bool]) -> set[N
     }
     on_path, parts = set(path), {whole}
     for node in nodes:
-        is_lead = node.parent is whole.parent and node.tag == "p" and node.parent.number > 0
+        is_beside = node.parent is whole.parent
+        is_lead = is_beside and node.tag == "p" and node.parent.number > 0
         if is_lead or (node.parent, node.tag, node.classes) in cuts and node not in on_path:
             if is_dense[node.number]:
                 parts.add(node)
+        elif is_beside and node.tag in HEADINGS and node.end == whole.number:
+            parts.add(node)
     titles = [node for node in nodes[: whole.end] if node.tag == "h1" and not node.link_chars]
     return parts.union(titles[-1:])

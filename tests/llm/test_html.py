@@ -15,7 +15,7 @@ from payrank.operators.small_tables import literal_table
 from tests.llm.support import in_order, prose, tuples
 
 BLOCKS = ["A title", prose(1, 60), "Yes.", prose(2, 90), prose(3, 70)]
-TITLE = f"<h1>{BLOCKS[0]}</h1>"
+TITLE, LESSER_TITLE = f"<h1>{BLOCKS[0]}</h1>", f"<h2>{BLOCKS[0]}</h2>"
 FIRST, SECOND = (f"<p>{one}</p><p>{other}</p>" for one, other in (BLOCKS[1:3], BLOCKS[3:]))
 STORY = TITLE + FIRST + SECOND
 LINKS = "<ul>" + "".join(f"<li><a href='/{at}'>Section {at}</a>" for at in range(8)) + "</ul>"
@@ -40,6 +40,19 @@ LAYOUTS = {
     "heavy list": f"{LINKS}<div>{TITLE}{FIRST}<ul><li>{BLOCKS[3]}<li>{BLOCKS[4]}</ul></div>",
     "unseen": f"""<title>{NOTE}</title><div>{STORY}<script>a = "</p>{NOTE}"</script><!-- {NOTE} -->
         <div style="display: none">{RANT}</div><p hidden>{NOTE}<p><span class=ad>{NOTE}</span>""",
+    "nested comments": f"<article>{STORY}<section><article>{RANT}</article><article>{RANT}",
+    "nested body": f"<article>{TITLE}<article>{FIRST}{SECOND}</article></article>",
+    "headed comments": f"<div>{STORY}<div><h3>2 Comments</h3><div>{RANT}</div><div>{RANT}</div>",
+    "teasers first": f"""<article><h1><a href=/>Another</a></h1>{RANT}</article>
+        <article><h1>A third</h1><p>{NOTE}</p></article><article>{STORY}</article>""",
+    "lesser title": f"{LINKS}<div>{LESSER_TITLE}<div>{FIRST}{SECOND}</div></div><div>{NOTE}</div>",
+    "lesser title in a form": f"<form>{LINKS}<div>{LESSER_TITLE}{FIRST}{SECOND}</div></form>",
+    "topics as classes": f"""<div class="page with-sidebar"><article class="tag-cookies">
+        {LESSER_TITLE}{FIRST}{SECOND}</article><div class=sidebar>{RANT}</div></div>{RANT}""",
+    "roles and compounds": f"""<article>{STORY}<div aria-hidden=true>{NOTE}</div>
+        <div role=alert>{NOTE}</div><div class=adslot>{NOTE}</div><ol class=commentlist>{RANT}""",
+    "behind a dialog": f"<div aria-hidden=true>{LINKS}<div>{STORY}</div></div><dialog>{NOTE}",
+    "heavy table": f"{LINKS}<div>{TITLE}{FIRST}<table><tr><td>{BLOCKS[3]}<td>{BLOCKS[4]}</table>",
 }
 
 
@@ -53,6 +66,16 @@ def test_references_are_decoded_and_inline_markup_leaves_no_trace():
     assert main_text(page) == "a&b bold 😀 a link <p>\n\nopen"
 
 
+def test_heading_ids_and_syntax_classes_mark_no_furniture():
+    page = "<article><h2 id=related-work>Related work</h2><pre>x <span class=comment># one</span>"
+    assert main_text(page) == "Related work\n\nx # one"
+
+
+def test_a_long_thread_under_its_own_heading_is_no_frame_of_the_page():
+    page = f"<div><p>{NOTE}</p></div><div id=comments><h2>Comments</h2>{RANT * 9}</div>"
+    assert main_text(page) == NOTE
+
+
 def test_links_lower_the_density():
     body, plain, _, linked, _ = parse_page(f"<p>{NOTE} more</p><p><a href=x>{NOTE}</a> more</p>")
     assert composite_density(plain, body) > 20 * composite_density(linked, body) > 0
@@ -63,6 +86,7 @@ def test_deep_nesting_and_endless_references_do_no_harm():
 
 
 SOUP = "<p>|</p>|<div>|</div>|<a href=x>|</a>|<b>|</b>|<li>|<td>|<tr>|<nav>|<h1>|<p hidden>|<br>"
+SOUP += "|<h2>|</h2>|Comments|<code>|</code>|<table>|<form>"
 SOUP += "|<article>|<main>|<button>|</button>|<script>|<!--|<![|</body>|<|&|text| "
 
 
