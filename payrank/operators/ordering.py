@@ -9,18 +9,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import join_lookup
-from payrank.workspace import materialize
+from payrank.workspace import Store, materialize
 
 Order = Sequence[Column | str]
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, name: str, store: Store = materialize
+) -> DataFrame:
     """Number the rows from 1, without gaps, in the given order.
 
     Rows that tie stay in one partition, so the order should end in a column that tells them apart.
+    For a large table, `store` should write Parquet: counting then reads no column of the rows.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
+    placed = store(
         ranged.select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),

@@ -1,6 +1,7 @@
 """Summarising, storing, numbering and sampling bills, and stand-ins for missing data."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,12 +100,19 @@ def approx_active_customers(
     return trailing_active_customers(BILLS.read(spark, data_dir), run_date, months)
 
 
-def transaction_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every billing row a gapless number, as text, by document, date and bill id."""
+def transaction_row_id(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give every billing row a gapless number, as text, by document, date and bill id.
+
+    Writes the bills in that order to `sorted_bills`, from where they are read only once.
+    """
+    folder = output_folder(spark, output_dir, "transaction_row_id")
     order = [F.asc_nulls_last(column) for column in (DOCUMENT, "dt_transacao", BILL_ID)]
     # A row's place in the files is the same on a retry, and lets ranges cut through many copies.
     bills = BILLS.read(spark, data_dir).withColumn("place", F.monotonically_increasing_id())
-    numbered = with_position(bills, [*order, "place"], "position")
+    store = partial(publish, path=f"{folder}/sorted_bills")
+    numbered = with_position(bills, [*order, "place"], "position", store)
     return numbered.selectExpr("string(position) AS row_id", *BILLS.columns)
 
 

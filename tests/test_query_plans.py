@@ -5,7 +5,7 @@ import re
 import pytest
 
 from payrank.conventions import DEFAULT_RUN_DATE
-from payrank.operators import joins
+from payrank.operators import joins, ordering
 from payrank.operators.ordering import first_per_group
 from payrank.plans import billing, inputs, jobs, persons, tiers
 from payrank.sources.tables import BILLS
@@ -76,6 +76,12 @@ def test_exported_bills_are_not_counted_again_and_sorted_only_for_their_join(
     assert set(re.findall(r"keys: \[(.*?)\]", text)) == {"wholesale"}
 
 
+def test_sorted_bills_are_counted_without_reading_any_of_their_columns(explain, monkeypatch):
+    monkeypatch.setattr(ordering, "materialize", lambda offsets: offsets)
+    read = re.findall(r"ReadSchema: struct<(.*)>", explain(billing.transaction_row_id))
+    assert len(read) == 2 and "_range:int" in read
+
+
 def test_many_first_rows_are_picked_in_every_task_before_they_are_gathered(spark, explain):
     rows = spark.range(30_000).selectExpr("id", "0 AS key")
 
