@@ -6,9 +6,10 @@ Inline elements dissolve into their run, so that bold type or a span never chang
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from payrank.llm.html.markup import EndTag, StartTag, tags_and_texts
+
 
 def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -56,7 +57,6 @@ _LABEL_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # A label such as `has-sidebar` or `tag-cookies` tells of the page or its topic, not of the element.
 _TOPIC_LABEL = re.compile(r"(?<![a-z])(category|has|no|tag|topic|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -82,8 +82,14 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """All nodes in page order, the body first."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    builder.close()
+    for piece in tags_and_texts(html):
+        match piece:
+            case StartTag(tag, attributes):
+                builder.open(tag, attributes)
+            case EndTag(tag):
+                builder.close(tag)
+            case text:
+                builder.add_text(text)
     builder.end_run()
     for node in reversed(builder.nodes):
         node.end = max(node.end, node.number + 1)
@@ -107,26 +113,25 @@ class _Open(NamedTuple):
     in_code: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node(0, "body")]
         self.stack = [_Open("body", self.nodes[0])]
         self.depths = defaultdict(list)
         self.pieces, self.link_chars, self.link_tags = [], 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)
         elif tag == "a":
-            self.handle_endtag("a")
+            self.close("a")
             self.link_tags += 1
-        elif tag == "br":
+        elif tag == "br" and not self.stack[-1].is_unseen:
             self._break_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        outer, attributes = self.stack[-1], {name: value or "" for name, value in attrs}
+        outer = self.stack[-1]
         block, is_furniture = outer.block, _is_furniture(tag, attributes, outer)
         is_unseen = outer.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS and not is_unseen:
@@ -141,7 +146,7 @@ class _TreeBuilder(HTMLParser):
         self.depths[tag].append(len(self.stack))
         self.stack.append(_Open(tag, block, is_unseen, in_link, in_story, in_code))
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self.depths[tag]:
             if tag in _BLOCKS:
                 self.end_run()
@@ -157,16 +162,12 @@ class _TreeBuilder(HTMLParser):
         while len(self.stack) > depth:
             self.depths[self.stack.pop().tag].pop()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self.stack[-1]
         if not element.is_unseen:
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if element.in_link else 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Like a browser, take `<![` for the start of a comment. The base class would raise."""
-        return self.parse_bogus_comment(i, report)
-
     def end_run(self) -> None:
         """Make the text gathered so far a leaf of the innermost block."""
         if text := " ".join("".join(self.pieces).split()):
@@ -179,11 +180,11 @@ class _TreeBuilder(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         if self.stack[-1].is_unseen:
             if self.stack[-1].tag == tag and tag in ("p", *_ENDED_BY):
-                self.handle_endtag(tag)
+                self.close(tag)
             return
         self.end_run()
         while (inner := self.stack[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(inner)
+            self.close(inner)
 
     def _break_line(self) -> None:
         """One line break is white space; a second with nothing between them ends the run."""
@@ -191,7 +192,7 @@ class _TreeBuilder(HTMLParser):
         if next(marks, None) == _BREAK:
             self.end_run()
         else:
-            self.handle_data(_BREAK)
+            self.add_text(_BREAK)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -85,6 +86,19 @@ def test_deep_nesting_and_endless_references_do_no_harm():
     assert main_text("<div><b>" * 20_000 + "deep &#" + "9" * 5_000) == "deep �"
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<a b='", "<a b= ", "</", "<?", "<script>"])
+def test_markup_that_is_never_closed_takes_linear_time(opening):
+    started = time.process_time()
+    assert main_text(f"<p>{NOTE}</p>" + opening * 200_000) == NOTE
+    assert time.process_time() - started < 10
+
+
+def test_brackets_in_attributes_scripts_and_prose_are_no_markup():
+    page = """<!DOCTYPE html><script src="a.js"/><P title="a > b" alt='<p>'>1 < 2 <3<!--> and
+        <SCRIPT>"<p>x</p>"</SCRIPT ><![if old]>so<?pi?> <a href=/>on</a></P>"""
+    assert main_text(page) == "1 < 2 <3 and so on"
+
+
 SOUP = "<p>|</p>|<div>|</div>|<a href=x>|</a>|<b>|</b>|<li>|<td>|<tr>|<nav>|<h1>|<p hidden>|<br>"
 SOUP += "|<h2>|</h2>|Comments|<code>|</code>|<table>|<form>"
 SOUP += "|<article>|<main>|<button>|</button>|<script>|<!--|<![|</body>|<|&|text| "
