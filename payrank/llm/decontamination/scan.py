@@ -5,6 +5,7 @@ benchmark are searched in each shard where it lies, so no text is shuffled. Word
 they are, not by hash.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
@@ -76,8 +77,8 @@ class _Shard:
         self.index = FMIndex(np.insert(numbers, np.cumsum(self.counts), _END_OF_TEXT))
         self.is_hit = np.zeros(self.starts[-1], bool)
 
-    def mark(self, items: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Mark all occurrences of the items' windows; return which text has which item."""
+    def mark(self, items: pa.Array, window: int) -> list[tuple[np.ndarray, set[int]]]:
+        """Mark all occurrences of the items' windows; return groups of texts with their items."""
         words, counts = split_words(items, PLAIN_WORDS)
         known = pc.add(pc.index_in(words.dictionary, self.vocabulary), _FIRST_WORD).fill_null(-1)
         windows = np.where(counts > window, counts - window + 1, counts > 0)
@@ -93,8 +94,13 @@ class _Shard:
         for step in range(window):
             self.is_hit[places[reach > step] + step] = True
         texts = np.searchsorted(self.starts, places, side="right") - 1
-        of_windows = texts[ranges(offsets_of(hits[once])[phrase], hits)]
-        return np.divmod(distinct(of_windows * len(items) + np.repeat(item, hits)), len(items))
+
+        # Windows found in the same texts form a group, so none is paired with all its occurrences.
+        holders = [distinct(own).tobytes() for own in np.split(texts, np.cumsum(hits[once])[:-1])]
+        groups = defaultdict(set)
+        for own_phrase, own_item in zip(phrase.tolist(), item.tolist()):
+            groups[holders[own_phrase]].add(own_item)
+        return [(np.frombuffer(key, texts.dtype), found) for key, found in groups.items()]
 
     def spans(self, text: int) -> list[tuple[int, int]]:
         """Start and end of each unbroken run of hit words in a text."""
@@ -108,8 +114,10 @@ def _scan(texts: pa.Array, benchmark: Iterable[pa.RecordBatch], window: int) ->
     shard, items = _Shard(texts), [set() for _ in range(len(texts))]
     for block in benchmark:
         item_ids = block["item_id"].to_pylist()
-        for text, item in zip(*shard.mark(block["text"], window)):
-            items[text].add(item_ids[item])
+        for holders, found in shard.mark(block["text"], window):
+            ids = {item_ids[item] for item in found}
+            for text in holders:
+                items[text] |= ids
     hits = np.add.reduceat(shard.is_hit, shard.starts[:-1], dtype=np.int64)
     return {
         "n_words": shard.counts,

@@ -1,16 +1,18 @@
 import hashlib
 import re
+import tracemalloc
 from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from payrank.llm import staging
 from payrank.llm.decontamination.fm_index import FMIndex, suffix_array
-from payrank.llm.decontamination.scan import drop_contaminated, find_contamination
+from payrank.llm.decontamination.scan import _scan, drop_contaminated, find_contamination
 from payrank.llm.queries import benchmark_overlap
 from payrank.llm.tables import BENCHMARK, DOCUMENTS
 from payrank.operators.small_tables import literal_table
@@ -85,6 +87,22 @@ def test_hits_items_and_spans_equal_brute_force(spark, configure, monkeypatch, t
     assert tuples(found) == brute_force(rows, items)
 
 
+def test_a_phrase_that_both_sides_repeat_takes_little_memory():
+    opening = prose("instructions", 60)
+    texts = ["0 " * 200_000, *(f"{opening} text{at}" for at in range(500))]
+    items = ["0 " * 500, *(f"{opening} item{at}" for at in range(500))]
+    block = pa.record_batch({"item_id": list(map(str, range(len(items)))), "text": items})
+
+    tracemalloc.start()
+    found = _scan(pa.array(texts), [block], window=13)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert list(map(len, found["items"])) == [1] + [500] * 500
+    assert found["n_hit"].tolist() == [200_000] + [60] * 500
+    assert peak < 100 * 2**20
+
+
 def test_only_contaminated_rows_go(spark):
     clean = [(261, f"{prose('limit', 13)} {prose(1, 248)}"), *odd_rows()]
     docs = documents(spark, [*clean, (260, f"{prose('limit', 13)} {prose(1, 247)}")])
