@@ -63,7 +63,9 @@ class Calibration(NamedTuple):
             gradient = inputs @ (chances - targets) + ridge @ weights
             curvature = inputs * chances * (1 - chances) @ inputs.T + ridge
             weights -= np.linalg.solve(curvature, gradient)
-        return cls(*weights.tolist())
+        # However many labels are toxic, a text without any evidence is not more likely so than not.
+        intercept, slope = weights.tolist()
+        return cls(min(intercept, 0.0), slope)
 
     def chance(self, evidence: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -self.intercept - self.slope * np.log1p(evidence)))

@@ -48,7 +48,8 @@ def fit_toxicity(
     a score are fitted on examples that the lexicon scoring them has not seen.
 
     Null labels and ids are ignored, and a document with several labels is toxic if any says so.
-    Without both classes no word stands out, and every text gets the labels' smoothed mean.
+    Rows with the same id give one example. Without both classes no word stands out, and every text
+    gets the labels' smoothed mean, but at most one half.
     """
     with stored_steps(docs.sparkSession, "toxicity") as store:
         examples = store(_draw_examples(docs, labels, max_examples))
@@ -75,7 +76,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     classes = known.groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS is_toxic"))
     drawn = F.broadcast(classes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+    rows = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+    examples = first_per_group(rows, ["doc_id"], [F.desc("text")], 1)
     related = map_texts(examples, analyse, "family bigint", ["text", "is_toxic"])
     unrelated = first_per_group(related, ["family"], [F.xxhash64("text"), "is_toxic"], 1)
     return unrelated.selectExpr("text", "is_toxic", f"pmod(family, {FOLDS}) AS fold")

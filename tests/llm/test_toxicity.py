@@ -12,7 +12,7 @@ from payrank.llm.tables import LABELS
 from payrank.llm.toxicity.calibration import ExtremeValues
 from payrank.llm.toxicity.passages import maximal_passages
 from payrank.llm.toxicity.scoring import drop_toxic, score_toxicity
-from payrank.llm.toxicity.training import fit_toxicity
+from payrank.llm.toxicity.training import _draw_examples, fit_toxicity
 from payrank.operators.small_tables import literal_table
 from tests.llm.support import documents, odd_rows, prose, tuples
 
@@ -81,6 +81,18 @@ def test_without_labels_nothing_is_toxic(spark):
     assert tuples(score_toxicity(docs, untaught)) == [(1, 0.5, []), (2, 0.5, [])]
 
 
+def test_toxic_labels_alone_do_not_condemn_the_corpus(spark):
+    docs = documents(spark, [*((at, insulting(at)) for at in range(20)), (20, prose(1, 50))])
+    labels = literal_table(spark, [(at, 1) for at in range(20)], LABEL_COLUMNS)
+    assert (20,) in tuples(drop_toxic(docs, fit_toxicity(docs, labels)), "doc_id")
+
+
+def test_an_id_with_many_texts_does_not_lift_the_bound_on_examples(spark):
+    docs = documents(spark, [(min(at, 2), prose(at, 30)) for at in range(300)])
+    labels = literal_table(spark, [(0, 0), (1, 1), (2, 0)], LABEL_COLUMNS)
+    assert _draw_examples(docs, labels, max_examples=3).count() == 3
+
+
 def test_the_job_is_accurate_on_held_out_labels(spark, dataset):
     folder = dataset("sf0.1").path
     judged = document_toxicity(spark, folder).join(LABELS.read(spark, folder), "doc_id")
