@@ -18,9 +18,6 @@ from payrank.workspace import Store
 # What ends each kind of unit. The ending belongs to the unit and is removed with it.
 UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
 
-# Shorter units, such as "Yes." or a closing brace, repeat by chance and are not removed for that.
-MIN_UNIT_CHARS = 30
-
 # So many words in a row do not repeat by chance, wherever they start (Lee et al., 2022).
 PASSAGE_WORDS = 50
 
@@ -32,15 +29,16 @@ _ORDER = "rank IS NULL, rank, doc_id IS NULL, doc_id, version"
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
-    min_chars: int = MIN_UNIT_CHARS,
+    min_chars: int = 1,
     rank: Column | None = None,
     passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """Keep only the first occurrence of every line or paragraph in the whole corpus.
 
-    Units are compared in Unicode NFKC, without regard to case or the amount of white space, and
-    only if they then have `min_chars` characters. First means least `rank`, then least `doc_id`,
-    with nulls last in both, then earliest in the text, so repeats within a text go as well.
+    Units are compared in Unicode NFKC, without regard to case or the amount of white space. Blank
+    ones stay, as do those under `min_chars` characters if a caller raises that. First means least
+    `rank`, then least `doc_id`, with nulls last in both, then earliest in the text, so repeats
+    within a text go as well.
 
     A passage that is quoted inside a line, or wrapped anew, is no such unit. So unless
     `passage_words` is None, every window of that many words between ASCII white space is a unit

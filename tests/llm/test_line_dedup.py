@@ -17,7 +17,7 @@ def normal(text):
 def repeats_in(doc_id, text, passage_words, first_lines, first_windows):
     repeats = []
     for line in re.finditer(r"[^\n]*\n?", text):
-        if len(normal(line[0])) >= 30 and normal(line[0]) in first_lines:
+        if normal(line[0]) and normal(line[0]) in first_lines:
             repeats.append((*line.span(), *first_lines[normal(line[0])]))
         else:
             first_lines[normal(line[0])] = doc_id, line.start()
@@ -60,6 +60,16 @@ def test_only_the_first_occurrence_of_a_line_stays(spark, passage_words):
     assert tuples(result) == brute_force(rows, passage_words)
 
 
+def test_short_lines_go_too_and_blank_ones_stay(spark):
+    # The licence footer is made up for the test.
+    rows = [(at, f"text {at}\n\nAll rights reserved.\n \n}}") for at in range(60)]
+
+    result = remove_repeated_units(documents(spark, rows))
+
+    later = [(at, f"text {at}\n\n \n") for at in range(1, 60)]
+    assert tuples(result, "doc_id", "text") == in_order([rows[0], *later])
+
+
 def test_a_long_passage_goes_wherever_it_stands_in_its_lines(spark):
     passage = prose("quoted", 50)
     rewrapped, shorter = passage.upper().replace(" ", "\n", 30), passage.rsplit(" ", 1)[0]
