@@ -38,9 +38,13 @@ MAX_EVALUATIONS = 30
 MIN_TILT_PENALTY = 0.02
 MAX_TILT = 4.0
 
-# A source is rounded in lots of about this many documents, so a large one spreads over tasks.
+# A source's queue is cut into lots of up to about this many documents, so it spreads over tasks.
 DOCS_PER_LOT = 500
 
+# Texts with more than this share of their source's words are rounded one by one, ahead of the rest.
+LONG_SHARE = 0.001
+
+_LOT = ["source_key", "is_long", "lot"]
 _PLAN_COLUMNS = ["size", "source_size", "target", "taken", "rate", "copies"]
 
 
@@ -255,28 +259,82 @@ def _evaluate_dual(
 
 
 def _round_to_copies(rated: DataFrame) -> DataFrame:
-    """Round each rate down or up, so that every lot gets very nearly the words it is due.
+    """Round each rate down or up, so that every source is within half a document of its due.
 
-    Documents queue for the extra copy by Pareto sampling (Rosén, 1997), which serves each about as
-    often as its rate says. The queue is served until the next document would not fit, then again
-    among those that still fit, and at last once more as far as that comes nearer.
+    Long texts are settled first. The others queue for the extra copy by Pareto sampling (Rosén,
+    1997), which serves each about as often as its rate says. The lot in which the source's words
+    run out is served until the next document would not fit, then again among those that still fit,
+    and at last once more as far as that comes nearer.
     """
     draw, chance = uniform(F.col("ticket")), F.col("rate") - F.floor("rate")
     rows = rated.withColumns(
         {
-            "lot": F.pmod("ticket", "lots"),
+            "is_long": F.col("size") > LONG_SHARE * F.col("source_size"),
             "place": F.try_divide(draw * (1 - chance), (1 - draw) * chance),
             "copies": F.floor("rate"),
         }
     )
-    queue = Window.partitionBy("source_key", "lot").orderBy("place", "ticket")
+    # Whatever the rates, ln(place) has a density of at most 1/4. Whole rates have no place.
+    stretch = "coalesce(floor(ln(place) * lots / 4), pmod(ticket, lots))"
+    rows = rows.withColumn("lot", F.expr(f"IF(is_long, ticket, {stretch})"))
+    rows = rows.join(_allotments(rows).hint("merge"), _LOT, "left")
+    queue = Window.partitionBy(_LOT).orderBy("place", "ticket")
     whole_lot = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = queue.rowsBetween(Window.unboundedPreceding, 0)
     for overshoot in (0.0, 0.0, 0.5):
-        due = F.sum(F.expr("(rate - copies) * size")).over(whole_lot)
-        rows = rows.withColumn("due", F.round(due, 3))
+        served = F.sum(F.expr("(copies - floor(rate)) * size")).over(whole_lot)
+        rows = rows.withColumn("due", F.expr("ifnull(allotted, 0)") - served)
         waits = F.expr(f"copies < rate AND size * {1 - overshoot}D <= due")
         queued = F.sum(F.when(waits, F.col("size"))).over(so_far)
         is_served = waits & (queued - F.col("size") * overshoot <= F.col("due"))
         rows = rows.withColumn("copies", F.col("copies") + is_served.cast("int"))
     return rows.withColumn("copies", F.expr("IF(size > 0, copies, 0)"))
+
+
+def _allotments(rows: DataFrame) -> DataFrame:
+    """The words `allotted` to each lot. What long texts leave goes to the others in their order."""
+    waiting = rows.where("copies < rate").withColumn("due", F.expr("(rate - copies) * size"))
+    own_texts = "collect_list(IF(is_long, struct(size, lot, place, due), NULL)) AS texts"
+    per_lot = "sum(size) AS words", "sum(due) AS due", own_texts
+    lots = materialize(waiting.groupBy(_LOT).agg(*map(F.expr, per_lot)))
+    sources = lots.groupBy("source_key").agg(
+        F.expr("sum(words) AS words"),
+        F.expr("round(sum(due), 3) AS due"),
+        F.expr("sort_array(flatten(collect_list(IF(is_long, texts, NULL))), false) AS texts"),
+    )
+    settled = materialize(sources.select("source_key", _settle_long_texts().alias("settled")))
+    served = settled.selectExpr("source_key", "true AS is_long", "inline(settled.served)")
+    of_long = served.groupBy(_LOT).agg(F.expr("double(sum(size)) AS allotted"))
+
+    in_queue = Window.partitionBy("source_key").orderBy("lot")
+    ahead = F.sum("words").over(in_queue) - F.col("words")
+    left = settled.selectExpr("source_key", "settled.due AS left_over")
+    others = lots.where("NOT is_long").join(left, "source_key")
+    allotted = F.least(F.col("left_over") - ahead, "words").alias("allotted")
+    return of_long.union(others.select(*_LOT, allotted).where("allotted > 0"))
+
+
+def _settle_long_texts() -> Column:
+    """Which of a source's long `texts`, longest first, are `served`, and what is then still `due`.
+
+    A text goes by its draw, at odds that lean against what the draws before took too much or too
+    little. If the shorter texts could not make up for one outcome, it gets the nearer one.
+    """
+
+    def settle(state: Column, text: Column) -> Column:
+        due, expected, words, size = state["due"], state["expected"], state["words"], text["size"]
+        over, under = (F.greatest(miss, F.lit(0.0)) for miss in (size - due, due - (words - size)))
+        is_drawn = text["place"] * expected * (words - due) < due * (words - expected)
+        is_served = F.when(over == under, is_drawn).otherwise(over < under)
+        entry = F.struct(text["lot"].alias("lot"), size.alias("size"))
+        with_text = F.array_append(state["served"], entry)
+        return F.struct(
+            F.when(is_served, due - size).otherwise(due).alias("due"),
+            (expected - text["due"]).alias("expected"),
+            (words - size).alias("words"),
+            F.when(is_served, with_text).otherwise(state["served"]).alias("served"),
+        )
+
+    ddl = """struct<due: double, expected: double, words: bigint,
+        served: array<struct<lot: bigint, size: bigint>>>"""
+    return F.aggregate("texts", F.struct("due", "due", "words", F.array()).cast(ddl), settle)

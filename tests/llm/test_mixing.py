@@ -89,6 +89,32 @@ def test_targets_hold_where_the_mean_length_cannot(spark, monkeypatch, evaluatio
     assert dict(expected.collect()) == pytest.approx(targets_of(rows)[1], rel=1e-4)
 
 
+def texts_of_sizes(spark, count, size, source="'one'"):
+    text = f"repeat('w ', int({size})) AS text"
+    return spark.range(count).selectExpr("id AS doc_id", text, f"string({source}) AS source")
+
+
+@pytest.mark.parametrize("share", [0.3, 0.9])
+def test_very_long_texts_are_taken_and_their_sources_meet_the_target(spark, share):
+    docs = texts_of_sizes(spark, 36_000, "IF(id < 36, 300000, 20 + id % 199)", "id % 12")
+
+    plan = plan_mix(docs, weights_in_turn(1), share, balance=(), keep=["source"]).toPandas()
+
+    sources = plan.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert list(sources.taken) == pytest.approx(list(sources.target), rel=1e-3)
+    assert plan.copies[plan["size"] == 300_000].mean() == pytest.approx(share, abs=0.15)
+
+
+def test_a_rate_of_less_than_one_text_per_lot_meets_the_target(spark):
+    plan = plan_mix(texts_of_sizes(spark, 10_000, "10"), weights_in_turn(1), 0.0005, balance=())
+    assert tuples(plan.where("copies > 0"), "taken") == [(10,)] * 5
+
+
+def test_repeats_of_a_long_row_are_rounded_each_on_its_own(spark):
+    docs = documents(spark, [(1, "w " * 1_000, "one")] * 10)
+    assert mix_sources(docs, weights_in_turn(1), share=0.3, balance=()).count() == 3
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     rows = [(*row, "wanted") for row in odd_rows()] + [(1, "left out", "other")]
     docs = documents(spark, rows)
