@@ -21,6 +21,9 @@ from payrank.llm.texts import Columns, map_texts
 # Sums count this many times in the block with the title, or a long thread of comments would win.
 TITLE_BONUS = 4
 
+# They count this many times more in `main`, and again in a titled `article` with more than a lead.
+TAG_BONUS = 4
+
 # Furniture with a lesser heading for a title is the page's frame if it has this share of all prose.
 WRAPPER_SHARE = 0.9
 
@@ -57,10 +60,17 @@ def main_text(html: str) -> str:
         if not node.is_furniture:
             sums[node.parent.number] += densities[node.number]
 
-    core = _core(nodes, sums)
+    title, article = _main_title(nodes)
+    core = _core(nodes, sums, title, article)
     threshold = min(densities[node.number] for node in _path_to_body(core))
     is_dense = [density >= threshold for density in densities]
     roots = _article_parts(core, nodes, is_dense)
+    if article in roots:
+        roots.update(_continuation(article, nodes, sums, densities, threshold))
+    elif article and _is_teaser(article, title, roots, nodes):
+        roots.discard(title)
+    elif article:
+        roots.add(article)
 
     kept = set()
     for node in nodes:
@@ -149,8 +159,8 @@ def _settle_furniture(nodes: list[Node]) -> None:
         node.is_furniture = node.parent.is_furniture or is_marked and not is_wrapper
 
 
-def _core(nodes: list[Node], sums: list[float]) -> Node:
-    """The node of greatest sum, within the titled `article` or the `main` if the page has one.
+def _main_title(nodes: list[Node]) -> tuple[Node | None, Node | None]:
+    """The page's `h1` and the `article` that holds it, as far as it has them.
 
     The title of a teaser is a link or heads a shorter article, so it gives way to the real one.
     """
@@ -163,14 +173,51 @@ def _core(nodes: list[Node], sums: list[float]) -> Node:
         key=lambda node: (not _is_linked(node), articles[node].chars if articles[node] else 0),
         default=None,
     )
-    main = next((node for node in content if node.tag == "main"), nodes[0])
-    scope = articles[title] or main
+    return title, articles[title]
+
+
+def _core(nodes: list[Node], sums: list[float], title: Node | None, article: Node | None) -> Node:
+    """The node of greatest sum on the whole page. Title, `article` and `main` only add weight."""
+    mains = (node for node in nodes if node.tag == "main" and node.chars and not node.is_furniture)
     titled = (node for node in _path_to_body(title) if node.chars > 3 * title.chars)
-    favoured = next((range(node.number, node.end) for node in titled), ())
-    return max(
-        nodes[scope.number : scope.end],
-        key=lambda node: sums[node.number] * (TITLE_BONUS if node.number in favoured else 1),
-    )
+    bonuses = [(next(mains, None), TAG_BONUS)]
+    if not (article and _is_lead_only(article, nodes)):
+        bonuses += [(next(titled, None), TITLE_BONUS), (article, TAG_BONUS)]
+    scores = list(sums)
+    for block, bonus in bonuses:
+        for number in range(block.number, block.end) if block else ():
+            scores[number] *= bonus
+    return max(nodes, key=lambda node: scores[node.number])
+
+
+def _is_lead_only(article: Node, nodes: list[Node]) -> bool:
+    """Whether it has no more than one paragraph, next to headings and such lines as a byline."""
+    runs = (node for node in nodes[article.number : article.end] if node.text)
+    sizes = [run.chars for run in runs if not run.is_furniture and run.parent.tag not in HEADINGS]
+    return 3 * max(sizes, default=0) >= 2 * sum(sizes)
+
+
+def _is_teaser(article: Node, title: Node, story: set[Node], nodes: list[Node]) -> bool:
+    """Whether a lead is that of another story: it links away, or this one has its own heading."""
+    start = min(part.number for part in story - {title} or story)
+    opening = next((node for node in nodes[start:] if node.text and not node.is_furniture), title)
+    is_beside = any(part.parent is article.parent and part.tag != "article" for part in story)
+    is_apart = opening.parent.tag in HEADINGS and not is_beside
+    is_foreign = _is_linked(title) or start < article.number or is_apart
+    return is_foreign and _is_lead_only(article, nodes)
+
+
+def _continuation(
+    article: Node, nodes: list[Node], sums: list[float], densities: list[float], threshold: float
+) -> Iterator[Node]:
+    """Later siblings that are dense, after a mere lead, or else that outweigh the article."""
+    is_lead, own = _is_lead_only(article, nodes), article.number
+    around = next((node for node in _path_to_body(article) if node.chars > article.chars), None)
+    for node in nodes[article.end :]:
+        if node.parent is around and node.tag != "article" and not _is_linked(node):
+            outweighs = sums[node.number] > sums[own] and densities[node.number] > densities[own]
+            if outweighs or is_lead and densities[node.number] >= threshold:
+                yield node
 
 
 def _text_around(path: list[Node], nodes: list[Node]) -> Node:

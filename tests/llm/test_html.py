@@ -46,6 +46,13 @@ LAYOUTS = {
     "headed comments": f"<div>{STORY}<div><h3>2 Comments</h3><div>{RANT}</div><div>{RANT}</div>",
     "teasers first": f"""<article><h1><a href=/>Another</a></h1>{RANT}</article>
         <article><h1>A third</h1><p>{NOTE}</p></article><article>{STORY}</article>""",
+    "body beside the lead": f"""{LINKS}<article>{TITLE}<p>{BLOCKS[1]}</p></article>
+        <div><p>{BLOCKS[2]}</p>{SECOND}</div>{LINKS}""",
+    "body outside main": f"<main><article>{TITLE}{FIRST}</article></main><div>{SECOND}</div>",
+    "only a teaser has an h1": f"""<div><article><h1>Another</h1><p>{NOTE}</p></article></div>
+        <div>{LESSER_TITLE}{FIRST}{SECOND}</div>""",
+    "only a later teaser has an h1": f"""<article>{LESSER_TITLE}{FIRST}{SECOND}</article>
+        <article><h1><a href=/>Another</a></h1><p>{NOTE}</p></article>""",
     "lesser title": f"{LINKS}<div>{LESSER_TITLE}<div>{FIRST}{SECOND}</div></div><div>{NOTE}</div>",
     "lesser title in a form": f"<form>{LINKS}<div>{LESSER_TITLE}{FIRST}{SECOND}</div></form>",
     "topics as classes": f"""<div class="page with-sidebar"><article class="tag-cookies">
