@@ -1,6 +1,7 @@
 """Learning a toxicity model from documents that are labelled as a whole."""
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from payrank.llm.toxicity.calibration import Calibration, ExtremeValues
 from payrank.llm.toxicity.passages import Lexicon, terms_of
 from payrank.llm.words import PLAIN_WORDS, split_words
 from payrank.operators.ordering import first_per_group
+from payrank.workspace import run_together
 
 MAX_EXAMPLES = 20_000
 FOLDS = 5
@@ -24,10 +26,12 @@ FOLDS = 5
 # The Dirichlet prior of a word or stem weighs as much as this many documents.
 PRIOR_WEIGHT = 1.0
 
-# A word or stem has log-odds of its own if they reach the first bound and if chance explains its
-# counts so badly that the log-likelihood ratio reaches the second. All other words share theirs.
+# A word or stem has log-odds of its own if they reach this bound. All other words share theirs.
 MIN_LOG_ODDS = 2.5
-MIN_LIKELIHOOD_RATIO = 10.0
+
+# Its counts may be due to chance, so they must also reach a log-likelihood ratio. The folds choose
+# it among these, down to none at all: many labels afford a strict one, and few do not.
+LIKELIHOOD_RATIOS = (10.0, 5.0, 2.5, 0.0)
 
 _CLASSES = ("clean", "toxic")
 _CELLS = [f"{label}_{fold}" for fold in range(FOLDS) for label in _CLASSES]
@@ -53,9 +57,19 @@ def fit_toxicity(
     """
     with stored_steps(docs.sparkSession, "toxicity") as store:
         examples = store(_draw_examples(docs, labels, max_examples))
-        *without_fold, lexicon = _fit_lexicons(store(_count_words(examples)))
-        unseen = _passages_out_of_fold(examples, without_fold)
-
+        words = store(_count_words(examples))
+        fitting = (partial(_fit_model, examples, words, ratio) for ratio in LIKELIHOOD_RATIOS)
+        fits = run_together(docs.sparkSession, *fitting)
+    # A curve that falls with the evidence has only fitted noise, so it comes last.
+    return min(fits, key=lambda fit: (fit[1].calibration.slope < 0, fit[0]))[1]
+
+
+def _fit_model(
+    examples: DataFrame, counts: DataFrame, min_ratio: float
+) -> tuple[float, ToxicityModel]:
+    """The log loss on examples that their lexicon has not seen, and the model."""
+    *without_fold, lexicon = _fit_lexicons(counts, min_ratio)
+    unseen = _passages_out_of_fold(examples, without_fold)
     clean = [(words, scores) for is_toxic, words, scores in unseen if not is_toxic]
     extremes = ExtremeValues.fit(
         [score for _, scores in clean for score in scores],
@@ -64,7 +78,10 @@ def fit_toxicity(
     )
     evidence = np.array([extremes.evidence(scores, words) for _, words, scores in unseen])
     is_toxic = np.array([is_toxic for is_toxic, _, _ in unseen], bool)
-    return ToxicityModel(lexicon, extremes, Calibration.fit(evidence, is_toxic))
+    calibration = Calibration.fit(evidence, is_toxic)
+    chances = calibration.chance(evidence)
+    loss = -np.log(np.where(is_toxic, chances, 1 - chances)).sum()
+    return float(loss), ToxicityModel(lexicon, extremes, calibration)
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -111,13 +128,13 @@ class _Tally(NamedTuple):
         """The toxic share expected after these counts, under a prior with the given mean."""
         return (self.toxic + PRIOR_WEIGHT * prior) / (self.clean + self.toxic + PRIOR_WEIGHT)
 
-    def departs_from(self, share: Column) -> Column:
+    def departs_from(self, share: Column, min_ratio: float) -> Column:
         total = self.clean + self.toxic
         ratio = sum(
             F.when(count > 0, count * F.ln(count / total / expected)).otherwise(0)
             for count, expected in zip(self, (1 - share, share))
         )
-        return ratio >= MIN_LIKELIHOOD_RATIO
+        return ratio >= min_ratio
 
 
 def _without_each_fold(label: str, count: str = "{}") -> Column:
@@ -127,7 +144,7 @@ def _without_each_fold(label: str, count: str = "{}") -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _fit_lexicons(words: DataFrame) -> list[Lexicon]:
+def _fit_lexicons(words: DataFrame, min_ratio: float) -> list[Lexicon]:
     """A lexicon without each fold, and last that of all examples.
 
     A stem's prior is the toxic share of all words; a word's is that of its stem, if it stands out.
@@ -147,9 +164,9 @@ def _fit_lexicons(words: DataFrame) -> list[Lexicon]:
         return F.ln(share / (1 - share) * (1 - usual) / usual)
 
     stem_odds = log_odds(stem.share(usual))
-    stem_tells = stem.departs_from(usual) & (stem_odds >= MIN_LOG_ODDS)
+    stem_tells = stem.departs_from(usual, min_ratio) & (stem_odds >= MIN_LOG_ODDS)
     word_odds = log_odds(word.share(F.when(stem_tells, stem.share(usual)).otherwise(usual)))
-    word_tells = word.departs_from(usual) & (word_odds >= MIN_LOG_ODDS)
+    word_tells = word.departs_from(usual, min_ratio) & (word_odds >= MIN_LOG_ODDS)
     odds = word_odds.alias("word_odds"), F.when(stem_tells, stem_odds).alias("stem_odds")
     telling = rows.where(stem_tells | word_tells)
     listed = telling.select("fit", "word", "stem", *_CLASSES, *odds).toArrow()

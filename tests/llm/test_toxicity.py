@@ -75,6 +75,19 @@ def test_clean_and_odd_rows_stay_unchanged(spark, model):
     assert tuples(drop_toxic(docs, model)) == tuples(documents(spark, clean))
 
 
+def test_words_of_only_four_toxic_examples_are_learnt(spark):
+    insults = "zork blarg grunk"
+    rows = [(at, f"{prose(at, 80, 50)} {insults * (at < 4)}") for at in range(30)]
+    labels = literal_table(spark, [(at, int(at < 4)) for at in range(30)], LABEL_COLUMNS)
+    docs = documents(spark, [(1, f"{insults} {prose('new', 80, 50)}"), (2, prose("new", 80, 50))])
+
+    scored = score_toxicity(docs, fit_toxicity(documents(spark, rows), labels))
+
+    toxic, clean = sorted(scored.collect())
+    assert [(passage.start, passage.end) for passage in toxic.passages] == [(0, len(insults))]
+    assert toxic.score > 0.7 > clean.score and not clean.passages
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, insulting(1)), (2, None)])
     untaught = fit_toxicity(docs, literal_table(spark, [], LABEL_COLUMNS))
