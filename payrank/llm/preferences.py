@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payrank.operators.joins import Lookup, join_lookup
 from payrank.operators.ordering import with_position
+from payrank.workspace import materialize
 
 # A row of the result holds this many turns of each side, so no conversation has to fit in a task.
 TURNS_PER_PART = 256
@@ -60,7 +61,8 @@ def format_preferences(
     `is_trainable` if neither mask is empty; equal conversations and lone ones are not.
 
     A conversation with more than `turns_per_part` turns continues in further rows, whose texts
-    are to be joined in the order of `part`.
+    are to be joined in the order of `part`. The pair is judged whole, so all its rows have the
+    same `is_trainable`.
 
     Turn numbers only give the order, so they may have gaps and differ between the sides. Repeated
     rows count once. Rows with the same number go by role and text, and those with none come last.
@@ -71,16 +73,27 @@ def format_preferences(
     sizes = turns.groupBy("key", "side").count()
     long = Lookup.of(sizes.where(f"count > {turns_per_part}").select("key").distinct())
     short = _gather(long.join_to(turns, "key", "left_anti"), "conv_id")
-    parts = short.selectExpr("*", "0L AS part", "false AS has_forked")
-    if long.row_count:
-        of_long = long.join_to(turns, "key", "left_semi")
-        parts = parts.unionByName(_in_parts(of_long, turns_per_part))
+    whole = short.selectExpr("*", "0L AS part", "false AS has_forked")
+    has_chosen, has_rejected = (F.size(f"{side}_mask") > 0 for side in _SIDES)
+    examples = _rendered(whole, template).withColumn("is_trainable", has_chosen & has_rejected)
+    if not long.row_count:
+        return examples
 
+    of_long = long.join_to(turns, "key", "left_semi")
+    parts = materialize(_rendered(_in_parts(of_long, turns_per_part), template, "key"))
+    is_trainable = F.bool_or(has_chosen) & F.bool_or(has_rejected)
+    pairs = parts.groupBy("key").agg(is_trainable.alias("is_trainable"))
+    return examples.unionByName(join_lookup(parts, pairs, "key").drop("key"))
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate, *keep: str) -> DataFrame:
+    """Each part's share of the prompt and of both completions, with their masks."""
     same = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(same, False), False).cast("int") - 1
     parts = parts.withColumn("n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(common))
     rests = {side: F.expr(f"slice({side}, n_prompt_turns + 1, size({side}))") for side in _SIDES}
-    examples = parts.select(
+    return parts.select(
+        *keep,
         "conv_id",
         "part",
         "n_prompt_turns",
@@ -88,8 +101,6 @@ def format_preferences(
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.loss_spans(rest).alias(f"{side}_mask") for side, rest in rests.items()),
     )
-    is_trainable = F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0")
-    return examples.withColumn("is_trainable", is_trainable)
 
 
 def _turns(rows: DataFrame, side: str) -> DataFrame:
@@ -109,7 +120,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     parted = placed.withColumn("part", F.expr(f"({in_side}) DIV {turns_per_part}"))
     parts = join_lookup(_gather(parted, "key", "conv_id", "part"), _forks(parted), "key")
     has_forked = "ifnull(fork_part < part, false) AS has_forked"
-    return parts.selectExpr("conv_id", "part", *_SIDES, has_forked)
+    return parts.selectExpr("key", "conv_id", "part", *_SIDES, has_forked)
 
 
 def _gather(turns: DataFrame, *keys: str) -> DataFrame:

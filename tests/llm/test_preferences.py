@@ -67,6 +67,21 @@ def test_parts_join_up_to_the_brute_force_result(spark, turns_per_part):
             assert masked == [f"{text}." for role, text in side[shared:] if role == "bot"]
 
 
+def test_all_parts_of_a_pair_are_trainable_or_none(spark):
+    def side(*endings):
+        talks = enumerate([("me", "a")] * 300 + ending for ending in endings)
+        return turns(spark, [(n, at, *turn) for n, talk in talks for at, turn in enumerate(talk)])
+
+    chosen = side([("bot", "b")] * 300, [("me", "b")] * 300 + [("bot", "b")], [("bot", "b")])
+    rejected = side([("bot", "c")], [("bot", "c")], [("me", "c")])
+
+    result = format_preferences(chosen, rejected, PLAIN)
+
+    trainable = [(conv_id, part, True) for conv_id in (0, 1) for part in range(3)]
+    flags = tuples(result, "conv_id", "part", "is_trainable")
+    assert flags == [*trainable, (2, 0, False), (2, 1, False)]
+
+
 def test_odd_turns_have_defined_results(spark):
     long = "x" * 1_000_000
     chosen = [(1, 0, "me", "a"), (1, 0, "me", "a"), (1, None, "bot", None), (1, 1, None, "b")]
