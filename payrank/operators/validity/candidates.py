@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,15 @@ class _Portfolio:
 
 
 class _Entry(NamedTuple):
-    """A method's segmentations: their sizes, a label for each, and any tables they read."""
+    """A method's segmentations: their sizes, a label for each, and any tables they read.
+
+    `suffixes` to the method's name tell segmentations of the same size apart.
+    """
 
     sizes: list[int]
     labels: Column
     per_customer: Sequence[DataFrame] = ()
+    suffixes: Sequence[str] = ()
 
 
 def _hierarchical(portfolio: _Portfolio) -> _Entry:
@@ -90,12 +95,25 @@ def _entry_of(portfolio: _Portfolio, fits: Sequence[Fit], vector: Column) -> _En
 
 
 def _density(portfolio: _Portfolio) -> _Entry:
-    """DBSCAN's partitions as found, whatever their size. Of equal sizes the least radius enters."""
+    """DBSCAN's distinct partitions as found. Further ones of a size are named by their radius."""
     searches = [partial(_dense_groups, portfolio.customers, radius) for radius in DENSITY_RADII]
-    found = dict(reversed(run_together(portfolio.customers.sparkSession, *searches)))
-    sizes = sorted(found.keys() - {1})
-    tables = [found[size].withColumnRenamed("label", f"of_{size}") for size in sizes]
-    return _Entry(sizes, F.array(*(f"of_{size}" for size in sizes)).cast("array<int>"), tables)
+    found = run_together(portfolio.customers.sparkSession, *searches)
+    sizes, tables, suffixes = [], [], []
+    for (size, table), radius in sorted(zip(found, DENSITY_RADII), key=lambda each: each[0][0]):
+        rivals = [other for k, other in zip(sizes, tables) if k == size]
+        if size > 1 and not any(_same_partition(table, other, size) for other in rivals):
+            sizes.append(size)
+            tables.append(table)
+            suffixes.append(f"_{radius:g}" if rivals else "")
+    names = [f"dense_{at}" for at in range(len(tables))]
+    named = [table.withColumnRenamed("label", name) for table, name in zip(tables, names)]
+    return _Entry(sizes, F.array(*names).cast("array<int>"), named, suffixes)
+
+
+def _same_partition(one: DataFrame, other: DataFrame, size: int) -> bool:
+    """Whether two labellings with `size` clusters each differ at most in their numbering."""
+    pairs = one.join(other.withColumnRenamed("label", "other"), DOCUMENT).drop(DOCUMENT)
+    return pairs.distinct().count() == size
 
 
 def _dense_groups(customers: DataFrame, radius: float) -> tuple[int, DataFrame]:
@@ -148,5 +166,9 @@ def compare_methods(
         for table in entry.per_customer:
             rows = rows.join(table, DOCUMENT)
     labels = F.concat(*(entry.labels for entry in entries.values())).alias(LABELS)
-    candidates = [Candidate(k, method) for method, entry in entries.items() for k in entry.sizes]
+    candidates = [
+        Candidate(k, method + suffix)
+        for method, entry in entries.items()
+        for k, suffix in zip_longest(entry.sizes, entry.suffixes, fillvalue="")
+    ]
     return compare(rows.select(*customers.columns, labels), candidates)

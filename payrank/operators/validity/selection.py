@@ -73,14 +73,19 @@ class Comparison:
         return self._table(rows, ddl)
 
     def league_table(self) -> DataFrame:
-        """One row per candidate: its measures, how many it wins, and whether it is chosen."""
+        """One row per candidate: its measures, how many it wins, and whether it is chosen.
+
+        `name` is what the other tables call it: the method, with a suffix if it shares its size.
+        """
         wins, chosen = Counter(self.winners().values()), self.chosen()
         rows = [
-            (each.method, each.k, *(values[name] for name in MEASURES), wins[each], each == chosen)
+            (each.method.partition("_")[0], each.k, *(values[name] for name in MEASURES))
+            + (wins[each], each == chosen, each.method)
             for each, values in self.values.items()
         ]
         measures = ", ".join(f"{name} double" for name in MEASURES)
-        return self._table(rows, f"method string, k int, {measures}, wins int, chosen boolean")
+        ddl = f"method string, k int, {measures}, wins int, chosen boolean, name string"
+        return self._table(rows, ddl)
 
     def all_labels(self) -> DataFrame:
         """Every customer's `cluster`, from 1, under every candidate."""

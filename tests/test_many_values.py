@@ -118,3 +118,14 @@ def test_dbscan_competes_with_all_of_its_twelve_groups_and_its_noise(spark):
     assert list(comparison.values) == [(13, "dbscan")]
     clusters = columns_by_document(comparison.chosen_labels(), documents_of(points))["cluster"]
     assert (clusters == np.minimum(groups + 1, 13)).all()
+
+
+def test_dbscan_partitions_of_the_same_size_all_compete(spark):
+    # The point at 0.05 is noise at the least radius and joins the first group at the other two.
+    points = np.zeros((32, 5))
+    points[:, 0] = [0.0] * 15 + [0.9] * 15 + [0.05, 0.5]
+
+    comparison = compare_methods(customers_of(spark, points), ["dbscan"])
+
+    assert list(comparison.values) == [(3, "dbscan"), (3, "dbscan_0.06")]
+    assert comparison.chosen() == (3, "dbscan_0.06")
