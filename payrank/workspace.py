@@ -9,10 +9,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 from itertools import count
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -62,35 +64,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and evaluate whole-table aggregates in the same pass."""
+def materialize_with(
+    rows: DataFrame, store: Store = materialize, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize` or another `store`, and evaluate aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
-    """A function that writes rows to Parquet and reads them back, for the length of the block.
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table that lasts until the program ends.
 
-    Such a table is compressed and Spark knows its size, whereas a checkpoint inherits an estimate,
-    which a loop of joins inflates until planning stalls. The tables lie in a new folder that goes
-    when the block ends, so results must be materialized inside it.
+    Spark knows the size of such a table and plans joins by it, whereas a checkpoint inherits an
+    estimate, which a loop of joins inflates until planning stalls.
     """
-    folder, numbers = output_folder(spark, None, job), count()
+    return _written(rows, f"{_lasting_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
 
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
 
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
+    """A function like `stored` whose tables go when the block ends, unlike its results."""
+    folder, numbers = output_folder(spark, None, job), count()
     try:
-        yield store
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
     finally:
         storage, own_folder = locate(spark, folder)
         storage.delete(own_folder, True)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _lasting_folder(spark: SparkSession) -> str:
+    folder = output_folder(spark, None, "tables")
+    storage, own_folder = locate(spark, folder)
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, OSError):
+            storage.delete(own_folder, True)
+
+    return folder
+
+
 def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Deal rows that are cheap to count but costly to process over all cores.
 
