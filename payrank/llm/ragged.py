@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_MATRIX_CELLS = 2**22
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by the total."""
@@ -43,3 +45,20 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def intersection_sizes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For all pairs of different sets, how many values they share, by a matrix product."""
+    by_value, sets = np.argsort(values), len(sizes)
+    holders = owners_of(sizes)[by_value]
+    starts, counts = runs_of(values[by_value])
+    # Among near copies most values are in all sets or in one, and need no column.
+    shared = np.full((sets, sets), (counts == sets).sum())
+    (telling,) = ((counts > 1) & (counts < sets)).nonzero()
+    width = _MATRIX_CELLS // sets + 1
+    for first in range(0, len(telling), width):
+        columns = telling[first : first + width]
+        has = np.zeros((sets, len(columns)), np.float32)
+        has[holders[ranges(starts[columns], counts[columns])], owners_of(counts[columns])] = 1
+        shared += (has @ has.T).astype(np.int32)
+    return shared

@@ -1,5 +1,7 @@
 """Texts as sets of hashed word shingles."""
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -10,7 +12,15 @@ from payrank.llm.texts import map_texts
 from payrank.llm.words import SPACED_WORDS, hash_words, split_words
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def as_threshold(similarity: float) -> Fraction:
+    """A Jaccard similarity as an exact fraction, so that ties are decided in whole numbers."""
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    if not 0 < threshold <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    return threshold
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -26,7 +36,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes = np.zeros(starts[-1], np.uint64)
     for word in range(width):
         hashes += padded[word : word + len(hashes)]
-        hashes *= _MULTIPLIER
+        hashes *= MULTIPLIER
         hashes ^= hashes >> 32
     sizes = np.where(counts > width, counts - width + 1, counts > 0)
     signed = hashes.view(np.int64)

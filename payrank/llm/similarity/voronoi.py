@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from payrank.llm.ragged import flatten, offsets_of, owners_of, ranges, runs_of
+from payrank.llm.ragged import flatten, intersection_sizes, offsets_of, owners_of, ranges, runs_of
 
 # Regions of up to this many sets are compared directly.
 LEAF_SETS = 16
@@ -25,8 +25,6 @@ PIVOT_SPACING = 0.5
 # Windows are wider by this much, so that rounding never loses a pair exactly at the threshold.
 _SLACK = 1e-9
 
-_MATRIX_CELLS = 2**22
-
 
 class Region(NamedTuple):
     """Positions of sets in the district. Bit n of `visits` says: a visitor n levels up."""
@@ -91,25 +89,8 @@ def _compare(
     sets: pa.ListArray, met_before: pa.ListArray, visits: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
     shingles, sizes = flatten(sets)
-    shared = _intersection_sizes(shingles, sizes)
+    shared = intersection_sizes(shingles, sizes)
     united = sizes[:, None] + sizes - shared
     is_link = threshold.denominator * shared >= threshold.numerator * united
-    is_new = (visits[:, None] & visits == 0) & (_intersection_sizes(*flatten(met_before)) == 0)
+    is_new = (visits[:, None] & visits == 0) & (intersection_sizes(*flatten(met_before)) == 0)
     return np.triu(is_link & is_new, 1).nonzero()
-
-
-def _intersection_sizes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For all pairs of different sets, how many values they share, by a matrix product."""
-    by_value, sets = np.argsort(values), len(sizes)
-    holders = owners_of(sizes)[by_value]
-    starts, counts = runs_of(values[by_value])
-    # Among near copies most values are in all sets or in one, and need no column.
-    shared = np.full((sets, sets), (counts == sets).sum())
-    (telling,) = ((counts > 1) & (counts < sets)).nonzero()
-    width = _MATRIX_CELLS // sets + 1
-    for first in range(0, len(telling), width):
-        columns = telling[first : first + width]
-        has = np.zeros((sets, len(columns)), np.float32)
-        has[holders[ranges(starts[columns], counts[columns])], owners_of(counts[columns])] = 1
-        shared += (has @ has.T).astype(np.int32)
-    return shared

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payrank.llm.ragged import runs_of
+from payrank.operators.ordering import first_per_group
+from payrank.workspace import stored
 
 # Tasks work on about this much text at once. A longer text is worked on whole.
 SLICE_BYTES = 4 * 2**20
@@ -32,21 +34,40 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One unchanged row for each chosen `doc_id`; of several, one with the greatest text.
+
+    Only the rows of repeated ids are sorted.
+    """
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    counts = stored(counts.join(chosen.select("doc_id"), "doc_id", "left_semi"))
+    rows = docs.select("doc_id", whole_row())
+    single, repeated = (rows.join(counts.where(n), "doc_id", "semi") for n in ("n = 1", "n > 1"))
+    order = [F.desc("row.text"), F.col("row").cast("string")]
+    firsts = first_per_group(repeated, ["doc_id"], order, 1)
+    return single.select("row.*").union(firsts.select("row.*"))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches whose `text` comes to about `SLICE_BYTES`."""
+def in_slices(batches: Iterable[pa.RecordBatch], at_least: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of about `SLICE_BYTES` of `text`, or more if asked."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, count in zip(*runs_of(ends // SLICE_BYTES)):
+        for start, count in zip(*runs_of(ends // max(SLICE_BYTES, at_least))):
             yield batch.slice(start, count)
 
 
 def map_texts(
-    rows: DataFrame, analyse: Analysis, ddl: str, keep: Columns, text: str = "text"
+    rows: DataFrame,
+    analyse: Analysis,
+    ddl: str,
+    keep: Columns,
+    text: str = "text",
+    slice_bytes: int = 0,
 ) -> DataFrame:
     """For every row, the columns in `keep` and those in `ddl`, which `analyse` computes.
 
@@ -64,7 +85,7 @@ def map_texts(
     schema = StructType([*kept.values(), *computed])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, slice_bytes):
             found = pa.record_batch(dict(analyse(batch["text"])), schema=types)
             yield pa.record_batch([*(batch[name] for name in kept), *found.columns], schema.names)
 

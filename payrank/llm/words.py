@@ -23,6 +23,9 @@ SPACED_WORDS = _lower_case_between(string.whitespace.encode())
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
 PLAIN_WORDS = _lower_case_between(bytes(code for code in range(128) if not chr(code).isalnum()))
 
+# The same without digits.
+LETTER_WORDS = _lower_case_between(bytes(code for code in range(128) if not chr(code).isalpha()))
+
 
 def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.binary()).to_numpy(zero_copy_only=False)

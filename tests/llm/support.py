@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+
 from payrank.operators.small_tables import literal_table
 
 DOCUMENT_COLUMNS = "doc_id bigint, text string, source string"
@@ -62,6 +64,13 @@ def tuples(rows, *columns):
     return in_order(map(plain, rows.select(*columns or "*").collect()))
 
 
+def by_sql(statement, folder):
+    """What a DuckDB statement makes of a folder's documents, in the order of `tuples`."""
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    return in_order(database.execute(statement).fetchall())
+
+
 def in_order(rows):
     return sorted(rows, key=repr)
 
