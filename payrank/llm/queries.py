@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.llm.decontamination.scan import find_contamination
+from payrank.llm.divergence.audit import audit_sources
 from payrank.llm.html.extraction import extract_main_text
 from payrank.llm.line_dedup import remove_repeated_units
+from payrank.llm.minhash.dedup import minhash_groups
 from payrank.llm.mixing import plan_mix, weights_in_turn
 from payrank.llm.search.index import build_index
 from payrank.llm.search.top_k import search
@@ -32,8 +34,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 # Documents whose id is a multiple of this are the queries of the search for related documents.
 QUERY_ID_STEP = 100
 
-# What `near_duplicate_groups` returns, in plain DuckDB SQL that compares all overlapping pairs.
-NEAR_DUPLICATE_GROUPS_SQL = files(__package__).joinpath("sql/near_duplicate_groups.sql").read_text()
+# What some jobs return, in plain DuckDB SQL that compares everything with everything.
+_STATEMENTS = files(__package__) / "sql"
+NEAR_DUPLICATE_GROUPS_SQL = (_STATEMENTS / "near_duplicate_groups.sql").read_text()
+MINHASH_DUPLICATES_SQL = (_STATEMENTS / "minhash_duplicates.sql").read_text()
+SOURCE_DIVERGENCE_SQL = (_STATEMENTS / "source_divergence.sql").read_text()
 
 
 def document_secrets(
@@ -149,3 +154,19 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document."""
     return plan_mix(DOCUMENTS.read(spark, data_dir), weights_in_turn(*SOURCE_WEIGHTS))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance to every other source, and its most overused terms."""
+    pairs, terms = audit_sources(DOCUMENTS.read(spark, data_dir))
+
+    def report(rows: DataFrame, part: str, item: str, value: str) -> DataFrame:
+        named = f"'{part}' AS part", f"{item} AS item", f"{value} AS value"
+        return rows.selectExpr("lang", "source", *named, "rank")
+
+    return report(pairs, "pair", "other", "distance").union(report(terms, "term", "term", "excess"))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by MinHash, and whether it is the one kept."""
+    return minhash_groups(DOCUMENTS.read(spark, data_dir))
