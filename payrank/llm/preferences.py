@@ -5,14 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrank.operators.joins import Lookup, join_lookup
+from payrank.errors import InputError
+from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import with_position
-from payrank.workspace import materialize
+from payrank.workspace import materialize_with, stored
 
-# A row of the result holds this many turns of each side, so no conversation has to fit in a task.
+# Longer conversations are compared and rendered in parts of this many turns, by many tasks.
 TURNS_PER_PART = 256
 
+# The most text that such parts are joined to, since a pair has to fit in a row.
+MAX_PAIR_BYTES = 2**27
+
 _SIDES = ("chosen", "rejected")
+_MASK_SO_FAR = "struct<reached: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
 class ChatTemplate(NamedTuple):
@@ -43,8 +48,8 @@ class ChatTemplate(NamedTuple):
             spans = F.when(turn["role"] == self.trained_role, grown).otherwise(state["spans"])
             return F.struct(end.alias("reached"), spans.alias("spans"))
 
-        state = "struct<reached: bigint, spans: array<struct<start: bigint, end: bigint>>>"
-        return F.aggregate(turns, F.struct(F.lit(0), F.array()).cast(state), advance)["spans"]
+        nothing = F.struct(F.lit(0), F.array()).cast(_MASK_SO_FAR)
+        return F.aggregate(turns, nothing, advance)["spans"]
 
 
 def format_preferences(
@@ -52,6 +57,7 @@ def format_preferences(
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+    max_pair_bytes: int = MAX_PAIR_BYTES,
 ) -> DataFrame:
     """One training example per `conv_id` of two tables of `turn`, `role` and `text`.
 
@@ -60,40 +66,61 @@ def format_preferences(
     `chosen_mask` and `rejected_mask`, list the spans that the loss applies to. A pair
     `is_trainable` if neither mask is empty; equal conversations and lone ones are not.
 
-    A conversation with more than `turns_per_part` turns continues in further rows, whose texts
-    are to be joined in the order of `part`. The pair is judged whole, so all its rows have the
-    same `is_trainable`.
+    A pair is one row however long it is; `turns_per_part` only spreads the work. If its parts
+    come to more than `max_pair_bytes`, the job stops and names it before they are gathered.
 
     Turn numbers only give the order, so they may have gaps and differ between the sides. Repeated
     rows count once. Rows with the same number go by role and text, and those with none come last.
     A null role or text is empty, and the rows without a `conv_id` are one conversation. Other
-    columns are ignored.
+    columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     sizes = turns.groupBy("key", "side").count()
-    long = Lookup.of(sizes.where(f"count > {turns_per_part}").select("key").distinct())
-    short = _gather(long.join_to(turns, "key", "left_anti"), "conv_id")
+    long = sizes.where(f"count > {turns_per_part}").select("key").distinct()
+    long, measured = materialize_with(long, stored, pairs=F.count("*"))
+    short = _gather(turns.join(long, "key", "left_anti"), "conv_id")
     whole = short.selectExpr("*", "0L AS part", "false AS has_forked")
+    examples = _rendered(whole, template).drop("part")
+    if measured["pairs"]:
+        parts = _in_parts(turns.join(long, "key", "left_semi"), turns_per_part)
+        examples = examples.unionByName(_joined(stored(_rendered(parts, template)), max_pair_bytes))
     has_chosen, has_rejected = (F.size(f"{side}_mask") > 0 for side in _SIDES)
-    examples = _rendered(whole, template).withColumn("is_trainable", has_chosen & has_rejected)
-    if not long.row_count:
-        return examples
-
-    of_long = long.join_to(turns, "key", "left_semi")
-    parts = materialize(_rendered(_in_parts(of_long, turns_per_part), template, "key"))
-    is_trainable = F.bool_or(has_chosen) & F.bool_or(has_rejected)
-    pairs = parts.groupBy("key").agg(is_trainable.alias("is_trainable"))
-    return examples.unionByName(join_lookup(parts, pairs, "key").drop("key"))
+    return examples.withColumn("is_trainable", has_chosen & has_rejected)
+
+
+def _joined(parts: DataFrame, max_pair_bytes: int) -> DataFrame:
+    """One row from the rendered parts of each pair, with masks counted from its start."""
+    texts = ("prompt", *_SIDES)
+    size = F.sum(sum(F.octet_length(text).cast("bigint") for text in texts)).alias("size")
+    if giant := parts.groupBy("conv_id").agg(size).where(f"size > {max_pair_bytes}").first():
+        raise InputError(f"the {giant.size} bytes of pair {giant.conv_id} do not fit in a row")
+
+    def mask(side: str) -> str:
+        moved = "span -> (span.start + so_far.reached AS start, span.end + so_far.reached AS end)"
+        return f"""aggregate(
+            parts,
+            CAST((0, array()) AS {_MASK_SO_FAR}),
+            (so_far, part) -> (
+                so_far.reached + length(part.{side}) AS reached,
+                concat(so_far.spans, transform(part.{side}_mask, {moved})) AS spans)
+        ).spans AS {side}_mask"""
+
+    part = F.struct("part", *texts, *(f"{side}_mask" for side in _SIDES))
+    pairs = parts.groupBy("conv_id").agg(
+        F.expr("int(sum(n_prompt_turns)) AS n_prompt_turns"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+    )
+    whole = (f"array_join(parts.{text}, '') AS {text}" for text in texts)
+    return pairs.selectExpr("conv_id", "n_prompt_turns", *whole, *map(mask, _SIDES))
 
 
-def _rendered(parts: DataFrame, template: ChatTemplate, *keep: str) -> DataFrame:
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each part's share of the prompt and of both completions, with their masks."""
     same = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(same, False), False).cast("int") - 1
     parts = parts.withColumn("n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(common))
     rests = {side: F.expr(f"slice({side}, n_prompt_turns + 1, size({side}))") for side in _SIDES}
     return parts.select(
-        *keep,
         "conv_id",
         "part",
         "n_prompt_turns",

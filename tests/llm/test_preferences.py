@@ -1,11 +1,11 @@
 """All chat turns in this file are made up for the tests."""
 
 import random
-from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
 
+from payrank.errors import InputError
 from payrank.llm.preferences import ChatTemplate, format_preferences
 from payrank.llm.tables import CONVERSATIONS
 from payrank.operators.small_tables import literal_table
@@ -53,21 +53,18 @@ def test_parts_join_up_to_the_brute_force_result(spark, turns_per_part):
     pairs = [(opening + talk(), opening + talk()) for opening in openings]
     sides = map(as_table, zip(*pairs))
 
-    parts = defaultdict(list)
-    for row in format_preferences(*sides, PLAIN, turns_per_part).orderBy("part").collect():
-        parts[row.conv_id].append(row)
+    result = format_preferences(*sides, PLAIN, turns_per_part)
 
-    for conv_id, pair in enumerate(pairs):
-        rows, shared = parts[conv_id], len(commonprefix(pair))
-        assert sum(row.n_prompt_turns for row in rows) == shared
-        assert "".join(row.prompt for row in rows) == render(pair[0][:shared])
+    for row, pair in zip(sorted(result.collect()), pairs, strict=True):
+        shared = len(commonprefix(pair))
+        assert row.n_prompt_turns == shared and row.prompt == render(pair[0][:shared])
         for name, side in zip(("chosen", "rejected"), pair):
-            masked = [row[name][start:end] for row in rows for start, end in row[f"{name}_mask"]]
-            assert "".join(row[name] for row in rows) == render(side[shared:])
+            masked = [row[name][start:end] for start, end in row[f"{name}_mask"]]
+            assert row[name] == render(side[shared:])
             assert masked == [f"{text}." for role, text in side[shared:] if role == "bot"]
 
 
-def test_all_parts_of_a_pair_are_trainable_or_none(spark):
+def test_a_pair_of_hundreds_of_turns_is_one_row(spark):
     def side(*endings):
         talks = enumerate([("me", "a")] * 300 + ending for ending in endings)
         return turns(spark, [(n, at, *turn) for n, talk in talks for at, turn in enumerate(talk)])
@@ -77,9 +74,14 @@ def test_all_parts_of_a_pair_are_trainable_or_none(spark):
 
     result = format_preferences(chosen, rejected, PLAIN)
 
-    trainable = [(conv_id, part, True) for conv_id in (0, 1) for part in range(3)]
-    flags = tuples(result, "conv_id", "part", "is_trainable")
-    assert flags == [*trainable, (2, 0, False), (2, 1, False)]
+    prompt = "[me]a." * 300
+    assert tuples(result, "conv_id", "prompt", "chosen", "rejected", "is_trainable") == [
+        (0, prompt, "[bot]b." * 300, "[bot]c.", True),
+        (1, prompt, "[me]b." * 300 + "[bot]b.", "[bot]c.", True),
+        (2, prompt, "[bot]b.", "[me]c.", False),
+    ]
+    with pytest.raises(InputError, match="3907 bytes of pair 0"):
+        format_preferences(chosen, rejected, PLAIN, max_pair_bytes=3_900)
 
 
 def test_odd_turns_have_defined_results(spark):
@@ -92,10 +94,10 @@ def test_odd_turns_have_defined_results(spark):
 
     assert tuples(result) == in_order(
         [
-            (1, 0, 1, "[me]a.", "[]b.[bot].", "", [(9, 10)], [], False),
-            (2, 0, 2, "[me]y.[me]z.", "", "", [], [], False),
-            (3, 0, 0, "", f"[bot]{long}.", "", [(5, 1_000_006)], [], False),
-            (None, 0, 0, "", "[bot]n.", "[bot]m.", [(5, 7)], [(5, 7)], True),
+            (1, 1, "[me]a.", "[]b.[bot].", "", [(9, 10)], [], False),
+            (2, 2, "[me]y.[me]z.", "", "", [], [], False),
+            (3, 0, "", f"[bot]{long}.", "", [(5, 1_000_006)], [], False),
+            (None, 0, "", "[bot]n.", "[bot]m.", [(5, 7)], [(5, 7)], True),
         ]
     )
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
@@ -107,16 +109,16 @@ def test_turn_numbers_only_give_the_order(spark):
 
     result = format_preferences(turns(spark, chosen), turns(spark, rejected), PLAIN)
 
-    assert tuples(result) == [(1, 0, 1, "[me]a.", "[bot]b.", "[bot]c.", [(5, 7)], [(5, 7)], True)]
+    assert tuples(result) == [(1, 1, "[me]a.", "[bot]b.", "[bot]c.", [(5, 7)], [(5, 7)], True)]
 
 
-def test_a_crowd_of_turns_without_id_or_number_is_cut_into_parts(spark):
+def test_a_crowd_of_turns_without_id_or_number_is_one_pair(spark):
     chosen = [(None, None, "bot", f"{at:04}") for at in range(1_000)]
     rejected = chosen[:250] + chosen[251:]
 
     result = format_preferences(turns(spark, chosen * 2), turns(spark, rejected), PLAIN, 100)
 
-    parts = result.orderBy("part").collect()
-    assert [part.n_prompt_turns for part in parts] == [100, 100, 50, *[0] * 7]
-    assert [len(part.chosen_mask) for part in parts] == [0, 0, 50, *[100] * 7]
-    assert [len(part.rejected_mask) for part in parts] == [0, 0, 50, *[100] * 6, 99]
+    (row,) = result.collect()
+    assert row.n_prompt_turns == 250 and len(row.chosen_mask) == 750
+    masked = [row.rejected[start:end] for start, end in row.rejected_mask]
+    assert masked == [f"{at:04}." for at in range(251, 1_000)]
