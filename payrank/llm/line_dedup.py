@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from payrank.llm.staging import stored_steps
 from payrank.llm.texts import map_texts, whole_text, without_spans
 from payrank.llm.word_windows import shared_runs, window_units
-from payrank.operators.joins import Lookup
-from payrank.workspace import Store
+from payrank.workspace import Store, stored
 
 # What ends each kind of unit. The ending belongs to the unit and is removed with it.
 UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
@@ -46,8 +45,11 @@ def remove_repeated_units(
 
     Returns for every row its `doc_id`, the remaining `text`, `n_removed`, `chars_removed`, and in
     `removed` each cut with its place in the original text and where its opening first occurred.
-    Cuts that overlap are one. Rows with the same id and text are one document and all get its
-    result. A null text comes back empty. Other columns are ignored unless `rank` reads them.
+    Its `kind` is the unit, `passage` or `both`, since cuts that overlap are one.
+
+    Rows with the same id and text are one document and all get its result. A null text comes back
+    empty, a very long one is searched whole, and an empty table gives no rows. Other columns are
+    ignored unless `rank` reads them.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"the unit must be one of {', '.join(UNIT_ENDS)}")
@@ -60,12 +62,13 @@ def remove_repeated_units(
         (F.lit(0) if rank is None else rank).alias("rank"),
     )
     with stored_steps(docs.sparkSession, "line_dedup") as store:
-        repeats = _repeats(_unit_digests(rows, UNIT_ENDS[unit], min_chars), ["digest"], store)
+        units = _unit_digests(rows, UNIT_ENDS[unit], min_chars)
+        repeats = _repeats(units, ["digest"], unit, store)
         if passage_words:
-            runs = Lookup.of(shared_runs(rows, _DOCUMENT, _ORDER, passage_words, store))
+            runs = store(shared_runs(rows, _DOCUMENT, _ORDER, passage_words, store))
             windows = window_units(_attach(rows, runs, "inner"), _DOCUMENT, passage_words)
-            repeats = repeats.union(_repeats(windows, ["digest", "anchor"], store))
-        cuts = Lookup.of(_cuts(repeats))
+            repeats = repeats.union(_repeats(windows, ["digest", "anchor"], "passage", store))
+        cuts = stored(_cuts(repeats))
     with_cuts = _attach(rows, cuts, "left").withColumn("removed", F.coalesce("removed", F.array()))
     return with_cuts.select(
         "doc_id",
@@ -97,7 +100,7 @@ def _unit_digests(rows: DataFrame, unit_end: re.Pattern, min_chars: int) -> Data
     return map_texts(rows, analyse, ddl, _DOCUMENT).selectExpr(*_DOCUMENT, "inline(units)")
 
 
-def _repeats(units: DataFrame, digest: list[str], store: Store) -> DataFrame:
+def _repeats(units: DataFrame, digest: list[str], kind: str, store: Store) -> DataFrame:
     """Every unit that comes after the first with its `digest`, and where that one stands."""
     units, first = store(units), F.expr(f"min(struct({_ORDER}, start, end)) AS first")
     firsts = units.groupBy(digest).agg(first, F.expr("count(*) AS n"))
@@ -106,7 +109,7 @@ def _repeats(units: DataFrame, digest: list[str], store: Store) -> DataFrame:
         "NOT (doc_id <=> first.doc_id AND version = first.version AND start < first.end)"
     )
     kept = "first.doc_id AS kept_doc_id", "first.start AS kept_start"
-    return later.selectExpr("doc_id", "version", "start", "end", *kept)
+    return later.selectExpr("doc_id", "version", "start", "end", *kept, f"'{kind}' AS kind")
 
 
 def _cuts(repeats: DataFrame) -> DataFrame:
@@ -118,13 +121,14 @@ def _cuts(repeats: DataFrame) -> DataFrame:
     merged = numbered.groupBy(*_KEYS, "cut").agg(
         F.expr("min(struct(start, end, kept_doc_id, kept_start)) AS opening"),
         F.expr("max(end) AS end"),
+        F.expr("IF(min(kind) = max(kind), min(kind), 'both') AS kind"),
     )
-    cut = "struct(opening.start, end, opening.kept_doc_id, opening.kept_start)"
+    cut = "struct(opening.start, end, opening.kept_doc_id, opening.kept_start, kind)"
     return merged.groupBy(_KEYS).agg(F.expr(f"sort_array(collect_list({cut})) AS removed"))
 
 
-def _attach(rows: DataFrame, findings: Lookup, how: str) -> DataFrame:
+def _attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join by document, null ids included."""
     names = {"doc_id": "other_id", "version": "other_version"}
-    renamed = findings.hinted().drop("rank").withColumnsRenamed(names)
+    renamed = findings.drop("rank").withColumnsRenamed(names)
     return rows.join(renamed, F.expr("doc_id <=> other_id AND version = other_version"), how)

@@ -18,7 +18,7 @@ def repeats_in(doc_id, text, passage_words, first_lines, first_windows):
     repeats = []
     for line in re.finditer(r"[^\n]*\n?", text):
         if normal(line[0]) and normal(line[0]) in first_lines:
-            repeats.append((*line.span(), *first_lines[normal(line[0])]))
+            repeats.append((*line.span(), *first_lines[normal(line[0])], "line"))
         else:
             first_lines[normal(line[0])] = doc_id, line.start()
     words = list(re.finditer(r"\S+", text, re.ASCII))
@@ -28,7 +28,7 @@ def repeats_in(doc_id, text, passage_words, first_lines, first_windows):
         window = tuple(spellings[at : at + passage_words])
         document, *first = first_windows.setdefault(window, ((doc_id, text), start, end))
         if document != (doc_id, text) or start >= first[1]:
-            repeats.append((start, end, document[0], first[0]))
+            repeats.append((start, end, document[0], first[0], "passage"))
     return sorted(repeats)
 
 
@@ -38,7 +38,9 @@ def brute_force(rows, passage_words=50):
         cuts = []
         for repeat in repeats_in(doc_id, text or "", passage_words, *firsts):
             if cuts and repeat[0] < cuts[-1][1]:
-                cuts[-1] = (cuts[-1][0], max(cuts[-1][1], repeat[1]), *cuts[-1][2:])
+                start, end, *kept, kind = cuts[-1]
+                kind = kind if kind == repeat[-1] else "both"
+                cuts[-1] = (start, max(end, repeat[1]), *kept, kind)
             else:
                 cuts.append(repeat)
         gone = {at for start, end, *_ in cuts for at in range(start, end)}
@@ -79,10 +81,10 @@ def test_a_long_passage_goes_wherever_it_stands_in_its_lines(spark):
 
     assert tuples(result, "doc_id", "text", "removed") == [
         (1, f"a {passage} b", []),
-        (2, "😀  c", [(2, 2 + len(passage), 1, 2)]),
-        (3, "d ", [(2, 2 + len(passage), 1, 2)]),
+        (2, "😀  c", [(2, 2 + len(passage), 1, 2, "passage")]),
+        (3, "d ", [(2, 2 + len(passage), 1, 2, "both")]),
         (4, shorter, []),
-        (5, "la " * 50 + " ", [(150, 1499, 5, 0)]),
+        (5, "la " * 50 + " ", [(150, 1499, 5, 0, "passage")]),
     ]
 
 
@@ -102,8 +104,8 @@ def test_paragraphs_stay_in_the_document_of_least_rank(spark):
     result = remove_repeated_units(documents(spark, rows), "paragraph", 1, F.col("source"))
 
     assert tuples(result, "doc_id", "text", "removed") == [
-        (1, "", [(0, 5, 3, 0), (5, 6, 2, 0)]),
-        (2, "c\n \n\na", [(5, 10, 3, 0)]),
+        (1, "", [(0, 5, 3, 0, "paragraph"), (5, 6, 2, 0, "paragraph")]),
+        (2, "c\n \n\na", [(5, 10, 3, 0, "paragraph")]),
         (3, "a\nb\n\nd", []),
     ]
 
