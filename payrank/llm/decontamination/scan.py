@@ -23,6 +23,9 @@ from payrank.llm.words import PLAIN_WORDS, split_words, word_positions
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
+# Every shard goes through the whole benchmark, so shards grow with it, up to this much text.
+MAX_SHARD_BYTES = 16 * 2**20
+
 # In a shard, each text is followed by a symbol that no word has, so no match spans two texts.
 _END_OF_TEXT, _FIRST_WORD = 1, 2
 
@@ -46,11 +49,18 @@ def find_contamination(
 
     Each row is scanned whole and on its own, so repeated rows and null ids get a result each. A
     null or empty text has no words, and such an item no window. Items with the same id count
-    once, and a null id is listed as empty. Only the columns in `keep` are carried along.
+    once, and a null id is listed as empty. Only the columns in `keep` are carried along. An
+    empty table gives no rows, and an empty benchmark no hits.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = SideTable.of(benchmark.select(item_id.alias("item_id"), whole_text().alias("text")))
-    found = map_texts(docs, lambda texts: _scan(texts, items.blocks(), window), _FINDINGS, keep)
+    named = benchmark.select(item_id.alias("item_id"), whole_text().alias("text"))
+    items = SideTable.of(named, F.expr("8 + octet_length(item_id) + octet_length(text)"))
+
+    def analyse(texts: pa.Array) -> dict[str, object]:
+        return _scan(texts, items.blocks(), window)
+
+    shard_bytes = min(items.n_bytes, MAX_SHARD_BYTES)
+    found = map_texts(docs, analyse, _FINDINGS, keep, slice_bytes=shard_bytes)
     is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words")
     return found.withColumn("contaminated", is_contaminated)
 

@@ -42,7 +42,8 @@ def build_index(
 
     Case of A-Z and ASCII punctuation do not count. Every row is a document, so repeated rows can
     be found repeatedly. A null or empty text counts in the statistics with length 0. Rows without
-    an id are left out, as no result could name them. Other columns are ignored.
+    an id are left out, as no result could name them. Other columns are ignored. A very long text
+    is indexed whole, and an empty table gives an index without shards.
     """
     spark = docs.sparkSession
     folder = output_folder(spark, folder, "inverted_index")

@@ -34,14 +34,16 @@ def search(index: InvertedIndex, queries: DataFrame, k: int = 10, bm25: Bm25 = B
 
     Only documents with a word of the query are found, so a null or empty query has no rows. Rows
     with the same `query_id` are one query with all their words; those without one are left out.
+    A very long query counts with all its words. No queries, or an empty index, give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     mean_length = max(index.n_words, 1) / max(index.n_docs, 1)
+    query_bytes = 16 * (F.size("words") + 1)
     with stored_steps(queries.sparkSession, "search") as store:
         weighted, best = store(_weigh(queries, index)), None
         for start, end in _waves(index.n_shards, cores_for(queries)):
-            asked = SideTable.of(_with_thresholds(weighted, best, k), store)
+            asked = SideTable.of(_with_thresholds(weighted, best, k), query_bytes, store)
             shards = index.shards.where((F.col("ticket") >= start) & (F.col("ticket") < end))
             hits = _search_shards(shards, asked, k, bm25, mean_length)
             hits = hits if best is None else hits.unionByName(best.drop("rank"))

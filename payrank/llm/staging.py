@@ -7,17 +7,17 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrank.files import open_in_task
-from payrank.operators.joins import Lookup
-from payrank.sources.tables import publish
-from payrank.workspace import Store, output_folder, scratch_tables
+from payrank.workspace import Store, materialize_with, scratch_tables, stored
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task holds about this much of a side table at once.
 SIDE_BLOCK_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 @contextmanager
@@ -42,20 +42,21 @@ def stored_steps(spark: SparkSession, job: str) -> Iterator[Store]:
 class SideTable:
     """A table of any size that every task goes through in full, such as a set of queries.
 
-    Within the session's broadcast threshold it is broadcast. A larger one is written to the
-    shared folder, from where tasks stream it with pyarrow.
+    Up to `MAX_BROADCAST_BYTES` it is broadcast. A larger one stays in the shared folder, from
+    where tasks stream it with pyarrow.
     """
 
     small: Broadcast | None
     files: list[str]
+    n_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, store: Store | None = None) -> "SideTable":
-        spark, measured = rows.sparkSession, Lookup.of(rows)
-        if measured.fits_broadcast:
-            return cls(spark.sparkContext.broadcast(measured.table.toArrow()), [])
-        store = store or (lambda table: publish(table, output_folder(spark, None, "side_table")))
-        return cls(None, store(measured.table).inputFiles())
+    def of(cls, rows: DataFrame, row_bytes: Column, store: Store = stored) -> "SideTable":
+        table, measured = materialize_with(rows, store, n_bytes=F.sum(row_bytes))
+        n_bytes = measured["n_bytes"] or 0
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            return cls(rows.sparkSession.sparkContext.broadcast(table.toArrow()), [], n_bytes)
+        return cls(None, table.inputFiles(), n_bytes)
 
     def blocks(self) -> Iterator[pa.RecordBatch]:
         """All rows, in non-empty blocks of about `SIDE_BLOCK_BYTES`."""

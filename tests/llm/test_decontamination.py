@@ -76,9 +76,9 @@ def planted():
     return rows + odd_rows(), items
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"])
-def test_hits_items_and_spans_equal_brute_force(spark, configure, monkeypatch, threshold):
-    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+@pytest.mark.parametrize("threshold", [2**20, -1])
+def test_hits_items_and_spans_equal_brute_force(spark, monkeypatch, threshold):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", threshold)
     monkeypatch.setattr(staging, "SIDE_BLOCK_BYTES", 500)
     rows, items = planted()
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from payrank.llm import staging
 from payrank.llm.queries import related_documents
 from payrank.llm.search.index import build_index, open_index
 from payrank.llm.search.top_k import search
@@ -47,8 +48,8 @@ def assert_same_hits(result, expected):
     assert [hit[3] for hit in hits] == pytest.approx([hit[3] for hit in expected], abs=1e-5)
 
 
-def test_many_shards_in_waves_give_the_brute_force_result(spark, configure, tmp_path):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_many_shards_in_waves_give_the_brute_force_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
     rows = [(at, prose(at, 5 + at % 90)) for at in range(3_000)] + odd_rows()
     rows += [(5_000 - at, prose("tie", 30)) for at in range(40)]
     asked = [(at, prose(f"q{at}", 1 + at)) for at in range(40)] + odd_rows()

@@ -56,11 +56,11 @@ def test_stored_steps_are_gone_after_their_block(spark):
     assert spark.conf.get(staging.SHUFFLE_CLEANUP) == "false"
 
 
-def test_a_side_table_beyond_the_threshold_is_streamed_in_blocks(spark, configure, monkeypatch):
+def test_a_side_table_beyond_the_threshold_is_streamed_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(staging, "SIDE_BLOCK_BYTES", 4_000)
-    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 1_000)
 
-    side = staging.SideTable.of(spark.range(3_000))
+    side = staging.SideTable.of(spark.range(3_000), row_bytes=F.lit(8))
 
     blocks = [block["id"].to_pylist() for block in side.blocks()]
     assert side.small is None and len(blocks) > 3
