@@ -1,10 +1,12 @@
 """Looking into folders on whatever storage the cluster uses, and opening files there."""
 
+import os
 import re
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -42,5 +44,20 @@ def version_of(spark: SparkSession, file: str) -> str:
 
 def open_in_task(uri: str) -> pa.NativeFile:
     """Open a file that Spark has listed. Python tasks have no Hadoop client, so pyarrow does it."""
-    storage, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    storage, path = _storage_of(uri)
     return storage.open_input_file(path)
+
+
+def visible_files(path: str) -> list[str]:
+    """The URIs of a file, or of all below a folder but hidden ones and the locks of editors."""
+    uri = path.rstrip("/") if re.match(r"\w+:/", path) else f"file://{quote(os.path.abspath(path))}"
+    storage, root = _storage_of(uri)
+    if storage.get_file_info(root).is_file:
+        return [uri]
+    entries = storage.get_file_info(FileSelector(root, recursive=True))
+    names = sorted(entry.path.removeprefix(root) for entry in entries if entry.is_file)
+    return [uri + quote(name) for name in names if not re.search(r"/([._]|~\$)", name)]
+
+
+def _storage_of(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -1,6 +1,7 @@
 """Reading, cleaning, sampling and registering persons."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from payrank.operators.register import accepted_persons, check_keys, rejected_ro
 from payrank.operators.sampling import sample_exact
 from payrank.plans import inputs
 from payrank.sources.tables import BILLS, FINANCIAL_HEALTH, MANUAL_CUSTOMERS, PERSON_RAW, publish
+from payrank.sources.typed_workbooks import TypedWorkbooks
 from payrank.sources.workbooks import open_workbooks, read_uploads
 from payrank.stores.register import PersonRegister
 from payrank.workspace import materialize, output_folder, run_together
@@ -37,6 +39,20 @@ def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return persons
 
 
+def workbook_typed_read(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read every sheet of the uploaded workbooks, whatever its header, and infer its types.
+
+    Writes all `cells` that have a value, every sheet's `columns`, and the null and unreadable
+    files to `quarantine`. `TypedWorkbooks.load` then offers any sheet as a table of its own.
+    """
+    folder = output_folder(spark, output_dir, "workbook_typed_read")
+    tables = TypedWorkbooks.of(read_uploads(spark, data_dir))._asdict()
+    writes = (partial(publish, table, f"{folder}/{name}") for name, table in tables.items())
+    return TypedWorkbooks(*run_together(spark, *writes)).cells
+
+
 def person_normalize(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from payrank.conventions import MISSING_TEXT
 from payrank.files import names_in
 from payrank.operators.small_tables import literal_table
 from payrank.sources.tables import PERSON_RAW, PERSON_WORKBOOKS
-from payrank.sources.xlsx import first_sheet_rows
+from payrank.sources.xlsx import UnreadableWorkbook, first_sheet_rows, reporting_damage
 from payrank.workspace import cores_for, materialize
 
 _FIELDS = PERSON_RAW.columns
@@ -81,10 +81,15 @@ def _files_as_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def open_workbooks(uploads: DataFrame) -> OpenedWorkbooks:
     """Read the first sheet of every upload. A broken file gives no person and stops nothing."""
     schema = from_arrow_schema(_RECORD, prefer_timestamp_ntz=True)
-    # Spark splits uploads by their bytes. They are shuffled only if that would leave cores idle.
+    records = dealt_to_all_cores(uploads).mapInArrow(_open_uploads, schema)
+    return OpenedWorkbooks(materialize(records))
+
+
+def dealt_to_all_cores(uploads: DataFrame) -> DataFrame:
+    """Spark splits uploads by their bytes. They are shuffled only if that leaves cores idle."""
     if uploads.rdd.getNumPartitions() < cores_for(uploads):
-        uploads = uploads.repartition(cores_for(uploads), "id_arquivo")
-    return OpenedWorkbooks(materialize(uploads.mapInArrow(_open_uploads, schema)))
+        return uploads.repartition(cores_for(uploads), "id_arquivo")
+    return uploads
 
 
 def _open_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +107,10 @@ def _open_upload(content: bytes | None) -> tuple[list[dict], dict]:
     if content is None:
         return [], {"reason": "no content"}
     try:
-        rows = list(first_sheet_rows(content))
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damage surfaces as almost any error of the zip, zlib or XML layer.
-        return [], {"reason": f"unreadable: {error!r}"}
+        with reporting_damage():
+            rows = list(first_sheet_rows(content))
+    except UnreadableWorkbook as error:
+        return [], {"reason": str(error)}
 
     header = rows[0][1] if rows else {}
     leftmost = {name.lower(): column for column, name in sorted(header.items(), reverse=True)}

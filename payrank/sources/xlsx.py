@@ -1,64 +1,113 @@
-"""Cell texts of a workbook's first sheet. Runs inside tasks, one file at a time."""
+"""The cells of a workbook as they are stored. Runs inside tasks, one file at a time."""
 
 import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+from functools import cached_property
 from string import digits
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from payrank.errors import InputError
+
+NUMBER, BOOLEAN, TEXT, ERROR = "double", "boolean", "string", "error"
+
+# A cell's value as text, and which of the four kinds it is stored as.
+Cell = tuple[str, str]
+
+# The file format's marks for the kinds of cell that are not text.
+_KINDS = {"n": NUMBER, "b": BOOLEAN, "e": ERROR}
+
 # The file format writes characters that XML cannot hold as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Row number and non-empty cells by column number, for each row that has any."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        namespace, sheet, strings = _locate_parts(archive)
-        items = _elements(archive, strings, f"{namespace}si") if strings else []
-        shared = [_text(item, namespace) for item in items]
-        number = 0
-        for row in _elements(archive, sheet, f"{namespace}row"):
+class UnreadableWorkbook(InputError):
+    """A file that is no workbook, or a damaged one."""
+
+
+@contextmanager
+def reporting_damage() -> Iterator[None]:
+    """Damage surfaces as almost any error of the zip, zlib or XML layer; make it a single one."""
+    try:
+        yield
+    except (MemoryError, InputError):
+        raise
+    except Exception as error:
+        raise UnreadableWorkbook(f"unreadable: {error!r}") from error
+
+
+class Workbook:
+    """An open xlsx file. Sheets are numbered from 1 in the order of their tabs."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._archive = zipfile.ZipFile(file)
+        path = self._links("")["officeDocument"]
+        self._index = ElementTree.fromstring(self._archive.read(path))
+        self._parts = self._links(path)
+        self._namespace = self._index.tag.removesuffix("workbook")
+        self._tabs = self._index.findall("{*}sheets/{*}sheet")
+
+    @property
+    def sheet_names(self) -> dict[int, str]:
+        return {number: tab.get("name") for number, tab in enumerate(self._tabs, start=1)}
+
+    @property
+    def day_zero(self) -> datetime:
+        """The moment from which the numbers that stand for dates count their days."""
+        settings = self._index.find("{*}workbookPr")
+        is_late = settings is not None and settings.get("date1904") in ("1", "true")
+        return datetime(1904, 1, 1) if is_late else datetime(1899, 12, 30)
+
+    def rows(self, sheet: int) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Row number and non-empty cells by column number, for each row that has any."""
+        (link,) = (value for name, value in self._tabs[sheet - 1].items() if name.endswith("}id"))
+        namespace, shared, number = self._namespace, self._shared_texts, 0
+        for row in self._elements(self._parts[link], "row"):
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
                 raise ValueError(f"row number {number} is out of range")
             cells, column = {}, 0
             for cell in row.findall(f"{namespace}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if value := _value(cell, namespace, shared):
+                if (value := _value(cell, namespace, shared))[0]:
                     cells[column] = value
             if cells:
                 yield number, cells
 
+    @cached_property
+    def _shared_texts(self) -> list[str]:
+        part = self._parts.get("sharedStrings")
+        return [_text(item, self._namespace) for item in self._elements(part, "si")] if part else []
+
+    def _links(self, part: str) -> dict[str, str]:
+        """Paths of the parts that `part` points to, by link id and by kind of link."""
+        folder, name = posixpath.split(part)
+        listing = self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+        paths = {}
+        for link in ElementTree.fromstring(listing):
+            path = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+            paths[link.get("Id")] = paths[posixpath.basename(link.get("Type"))] = path
+        return paths
+
+    def _elements(self, part: str, name: str) -> Iterator[Element]:
+        tag = self._namespace + name
+        with self._archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
 
-def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str, str | None]:
-    """The XML namespace, and the paths of the first tab's sheet and of any shared texts."""
-    path = _links(archive, "")["officeDocument"]
-    workbook, links = ElementTree.fromstring(archive.read(path)), _links(archive, path)
-    first_tab = workbook.find("{*}sheets/{*}sheet")
-    (link_id,) = (value for name, value in first_tab.items() if name.endswith("}id"))
-    return workbook.tag.removesuffix("workbook"), links[link_id], links.get("sharedStrings")
 
-
-def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """Paths of the parts that `part` points to, by link id and by kind of link."""
-    folder, name = posixpath.split(part)
-    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
-    paths = {}
-    for link in ElementTree.fromstring(listing):
-        path = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-        paths[link.get("Id")] = paths[posixpath.basename(link.get("Type"))] = path
-    return paths
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """The rows of a file's first sheet, with just the text of each cell."""
+    for number, cells in Workbook(io.BytesIO(content)).rows(1):
+        yield number, {column: text for column, (text, _) in cells.items()}
 
 
 def _column_number(address: str) -> int:
@@ -76,11 +125,11 @@ def _text(item: Element, namespace: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match.group(1), 16)), text)
 
 
-def _value(cell: Element, namespace: str, shared: list[str]) -> str | None:
-    kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-    if stored and kind == "s":
-        return shared[int(stored)]
-    if stored and kind == "n":
-        return re.sub(r"\.0*$", "", stored)
+def _value(cell: Element, namespace: str, shared: list[str]) -> Cell:
+    mark, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v", "")
+    if stored and mark == "s":
+        return shared[int(stored)], TEXT
+    if stored and mark == "n":
+        return re.sub(r"\.0*$", "", stored), NUMBER
     inline = cell.find(f"{namespace}is")
-    return stored if inline is None else _text(inline, namespace)
+    return (stored, _KINDS.get(mark, TEXT)) if inline is None else (_text(inline, namespace), TEXT)

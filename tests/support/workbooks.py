@@ -38,6 +38,22 @@ def workbook_from_xml(rows_xml, shared_xml=""):
         "xl/worksheets/sheet2.xml": _sheet(rows_xml),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared_xml}</sst>',
     }
+    return _zipped(parts)
+
+
+def typed_workbook(tabs):
+    """A workbook with these rows under each tab's name; see `_cell` for the kinds of value."""
+    names = (f'<sheet name="{name}" r:id="rId{at}"/>' for at, name in enumerate(tabs, start=1))
+    parts = {
+        "_rels/.rels": _links(("officeDocument", "book.xml")),
+        "book.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}">'
+        f"<sheets>{''.join(names)}</sheets></workbook>",
+        "_rels/book.xml.rels": _links(*(("worksheet", f"{name}.xml") for name in tabs)),
+    }
+    return _zipped(parts | {f"{name}.xml": _sheet(_rows_xml(rows)) for name, rows in tabs.items()})
+
+
+def _zipped(parts):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in parts.items():
@@ -45,14 +61,21 @@ def workbook_from_xml(rows_xml, shared_xml=""):
     return content.getvalue()
 
 
-def _rows_xml(rows):
-    def cell(address, text):
-        body = f'<is><t xml:space="preserve">{escape(text)}</t></is>'
+def _cell(address, value):
+    """A number, a truth value, an error if it starts with #, or else text. Bytes are raw XML."""
+    if isinstance(value, bytes):
+        return value.decode()
+    if isinstance(value, str) and not value.startswith("#"):
+        body = f'<is><t xml:space="preserve">{escape(value)}</t></is>'
         return f'<c r="{address}" t="inlineStr">{body}</c>'
+    mark = {str: "e", bool: "b"}.get(type(value), "n")
+    return f'<c r="{address}" t="{mark}"><v>{int(value) if mark == "b" else value}</v></c>'
 
+
+def _rows_xml(rows):
     def cells(number, row):
         filled = [(letter, text) for letter, text in zip(ascii_uppercase, row) if text is not None]
-        return "".join(cell(f"{letter}{number}", text) for letter, text in filled)
+        return "".join(_cell(f"{letter}{number}", text) for letter, text in filled)
 
     return "".join(f'<row r="{at}">{cells(at, row)}</row>' for at, row in enumerate(rows, start=1))
 
