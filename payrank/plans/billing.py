@@ -12,6 +12,7 @@ from payrank.operators.indicators import summarize, summarize_strictly
 from payrank.operators.ledger import BILL_ID, split_by_time, validate_bills
 from payrank.operators.ordering import with_position
 from payrank.operators.sampling import sample_bills_per_customer
+from payrank.operators.streaks import measure_streaks
 from payrank.operators.synthetic import synthesize_bills, synthesize_financial_health
 from payrank.plans import inputs
 from payrank.sources.tables import BILL_CHANGES, BILLS, publish
@@ -29,6 +30,13 @@ def customer_summary_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_strictly(BILLS.read(spark, data_dir))
 
 
+def payment_streaks(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Measure each account's unbroken months as a customer, and its paid and unpaid streaks."""
+    return measure_streaks(BILLS.read(spark, data_dir), run_date)
+
+
 def billing_ledger_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

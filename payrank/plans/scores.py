@@ -28,6 +28,7 @@ from payrank.operators.scoring import (
     rank_scores,
     score_with_loyalty,
 )
+from payrank.operators.streaks import score_with_streaks
 from payrank.plans import inputs
 from payrank.sources.tables import (
     BILL_CHANGES,
@@ -71,6 +72,14 @@ def ltv_tenure_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_loyalty(bills, inputs.registered(spark, data_dir), health)
 
 
+def streak_score(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Extend the score with unbroken loyalty, the longest paid and the current unpaid streak."""
+    bills = BILLS.read(spark, data_dir)
+    return score_with_streaks(bills, inputs.registered(spark, data_dir), run_date)
+
+
 def score_history(
     spark: SparkSession,
     data_dir: str,
