@@ -18,7 +18,7 @@ from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.regions import BOX_DDL, Regions, box_around, host_boxes, with_visits
 from payrank.operators.spatial.sites import LABELS, with_sort_key
 from payrank.operators.spatial.tiles import SLACK, blocks_within_reach, tiles
-from payrank.workspace import materialize, materialize_with
+from payrank.workspace import materialize, materialize_with, stored
 
 NEIGHBOUR = "neighbour_document"
 
@@ -28,9 +28,8 @@ DISTANCE_STEPS = 1e9
 # A row's reach is the distance to its last neighbour among about this many rows around it.
 REACH_TILE_POINTS = 256
 
-# Vectors in one cell of this grid are less than half a step apart, and so all tie with each other.
-_CELLS_PER_UNIT = f"{2.1 * DISTANCE_STEPS}D * sqrt(size({FEATURES}))"
-_TIE_CELL = f"transform({FEATURES}, x -> floor(x * {_CELLS_PER_UNIT})) AS tie_cell"
+# Crowds of vectors that all tie with each other are looked for on a grid of this many cells a unit.
+_SPOT_CELLS = 2**20
 
 _PAIRS = f"{DOCUMENT} string, {NEIGHBOUR} string, distance double"
 
@@ -42,12 +41,14 @@ def nearest_per_region(
     radius: float = np.inf,
     seeks: Column | None = None,
     skip_interior: bool = False,
+    rounded: bool = True,
 ) -> DataFrame:
     """Pairs with their `distance`, among which are each row's `count` nearest within `radius`.
 
     `rows` has `size` materialized rows, of which only a bounded number share a vector. Where
     `seeks` is false a row can be a neighbour but gets none. With `skip_interior`, a row whose
-    nearest all have its own labels may get none either.
+    nearest all have its own labels may get none either. Unless `rounded`, only distances that agree
+    in about ten significant digits tie, however small they are.
     """
     if count < 1:
         raise ValueError("at least one neighbour must be asked for")
@@ -59,7 +60,7 @@ def nearest_per_region(
 
     def search(present: pa.Table) -> pa.Table:
         present = present.sort_by(DOCUMENT)
-        pairs = _nearest_residents(present, count, radius)
+        pairs = _nearest_residents(present, count, radius, rounded)
         return _named_pairs(present, _without_interior(present, pairs) if skip_interior else pairs)
 
     regions = Regions.of(carried, size)
@@ -95,7 +96,7 @@ def _reaches(residents: pa.Table, count: int, radius: float) -> np.ndarray:
     return np.where(residents["seeks"].to_numpy(), reach, -1)
 
 
-def _nearest_residents(present: pa.Table, count: int, radius: float) -> np.ndarray:
+def _nearest_residents(present: pa.Table, count: int, radius: float, rounded: bool) -> np.ndarray:
     """Positions of seekers and of their nearest residents, as two rows. Earlier rows win ties."""
     points, reach = to_matrix(present[FEATURES]), present["reach"].to_numpy()
     seekers, residents = np.flatnonzero(reach >= 0), np.flatnonzero(present["at_home"].to_numpy())
@@ -106,7 +107,11 @@ def _nearest_residents(present: pa.Table, count: int, radius: float) -> np.ndarr
     blocks = blocks_within_reach(points[seekers], reach[seekers], points[residents])
     for rows, columns, distances in blocks:
         rows, columns = seekers[rows], residents[columns]
-        order = np.rint(distances * DISTANCE_STEPS).astype(np.int64) * len(points) + columns
+        if rounded:
+            steps = np.rint(distances * DISTANCE_STEPS).astype(np.int64)
+        else:
+            steps = distances.view(np.int64) >> len(points).bit_length()
+        order = steps * len(points) + columns
         too_far = distances > np.minimum(reach[rows, None] + SLACK, radius)
         order = np.where(too_far | (rows[:, None] == columns), nobody, order)
         best[rows] = np.partition(np.hstack([best[rows], order]), count - 1, axis=1)[:, :count]
@@ -133,35 +138,67 @@ def _named_pairs(present: pa.Table, pairs: np.ndarray) -> pa.Table:
     )
 
 
-def stand_ins(customers: DataFrame, count: int, *keys: str) -> tuple[DataFrame, int]:
+def with_ties(customers: DataFrame, count: int) -> DataFrame:
+    """Add a `tie` that customers share if they provably see the same others at distance 0.
+
+    That holds of equal vectors, and of those `in_spot`: a crowd of different vectors that is less
+    than half a step across, and more than a step from everybody else.
+    """
+    snapped = F.transform(FEATURES, lambda x: F.rint(x * _SPOT_CELLS) / _SPOT_CELLS + 0.0)
+    celled, vector = customers.withColumn("cell", F.xxhash64(snapped)), F.xxhash64(FEATURES)
+    is_crowd = (F.count("*") > count + 1) & (F.min(vector) < F.max(vector))
+    crowds = celled.groupBy("cell").agg(is_crowd.alias("is_crowd")).where("is_crowd")
+    if not crowds.count():
+        return customers.withColumns({"in_spot": F.lit(False), "tie": F.col(FEATURES)})
+
+    values = celled.join(stored(crowds), "cell").select("cell", F.posexplode(FEATURES))
+    off_centre = f"abs(col - rint(col * {_SPOT_CELLS}) / {_SPOT_CELLS})"
+    sides = values.groupBy("cell", "pos").agg(
+        F.expr("max(col) - min(col) AS side"), F.expr(f"max({off_centre}) AS off_centre")
+    )
+    is_tight = F.sqrt(F.sum(F.col("side") ** 2)) < 0.49 / DISTANCE_STEPS
+    is_alone = F.max("off_centre") < 0.5 / _SPOT_CELLS - 1 / DISTANCE_STEPS
+    spots = sides.groupBy("cell").agg((is_tight & is_alone).alias("in_spot"))
+    marked = join_lookup(celled, spots, "cell").drop("cell")
+    return marked.withColumn("tie", F.when(F.col("in_spot"), snapped).otherwise(F.col(FEATURES)))
+
+
+def stand_ins(tied: DataFrame, count: int, *keys: str) -> tuple[DataFrame, int]:
     """Enough customers to find everybody's `count` neighbours, materialized, and their number.
 
-    Of customers whose vectors tie and who are equal in `keys`, only the first `count` + 1 by
-    document count as anyone's neighbour, and all later ones have the same neighbours as the last
-    of those. Its `weight` says for how many customers it stands.
+    Of customers who are equal in `tie` and `keys`, all after the first `count` + 1 by document
+    have the same neighbours as the last of those, whose `weight` says for how many it stands. Of
+    equal vectors, the later ones are nobody's neighbour either. In a spot they may be, as distances
+    from outside can round apart, so they stay with the weight 0.
     """
-    celled = customers.selectExpr(DOCUMENT, FEATURES, *keys, _TIE_CELL)
-    keyed, group = with_sort_key(celled, ["tie_cell", *keys])
-    first = first_per_group(keyed, group, [DOCUMENT], count + 1)
+
+    def firsts(rows: DataFrame, vector: str) -> tuple[DataFrame, DataFrame, list[str]]:
+        keyed, group = with_sort_key(rows.select(columns), [vector, *keys])
+        return first_per_group(keyed, group, [DOCUMENT], count + 1), keyed, group
+
+    columns = [DOCUMENT, FEATURES, "tie", *keys]
+    first, keyed, group = firsts(tied, "tie")
     crowds = keyed.groupBy(group).count().where(F.col("count") > count + 1)
     weight = f"coalesce(IF(position > {count}, count - {count}, NULL), 1L) AS weight"
-    weighted = first.join(crowds, group, "left").selectExpr(DOCUMENT, FEATURES, *keys, weight)
-    rows, measured = materialize_with(weighted, size=F.count("*"))
+    weighted = first.join(crowds, group, "left").selectExpr(*columns, weight)
+    silent = firsts(tied.where("in_spot"), FEATURES)[0].join(first, DOCUMENT, "left_anti")
+    everybody = weighted.union(silent.selectExpr(*columns, "0L"))
+    rows, measured = materialize_with(everybody, size=F.count("*"))
     return rows, measured["size"]
 
 
 def nearest_customers(customers: DataFrame, count: int) -> DataFrame:
     """Every customer's `count` nearest other customers, those with an equal vector included."""
-    searched, size = stand_ins(customers, count)
+    everybody = with_ties(customers.select(DOCUMENT, FEATURES), count)
+    searched, size = stand_ins(everybody, count)
     order = ["distance", NEIGHBOUR]
-    pairs = nearest_per_region(searched, size, count)
+    pairs = nearest_per_region(searched, size, count, seeks=F.col("weight") > 0)
     lists = materialize(first_per_group(pairs, [DOCUMENT], order, count))
 
-    crowds = searched.where("weight > 1").selectExpr(_TIE_CELL, f"{DOCUMENT} AS stand_in")
+    crowds = searched.where("weight > 1").selectExpr("tie", f"{DOCUMENT} AS stand_in")
     shared_lists = crowds.join(lists.selectExpr(f"{DOCUMENT} AS stand_in", NEIGHBOUR), "stand_in")
     places = searched.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{FEATURES} AS theirs")
-    everybody = customers.selectExpr(DOCUMENT, FEATURES, _TIE_CELL)
-    in_crowds = join_lookup(everybody, shared_lists.join(places, NEIGHBOUR), "tie_cell", "inner")
+    in_crowds = join_lookup(everybody, shared_lists.join(places, NEIGHBOUR), "tie", "inner")
     squares = f"zip_with({FEATURES}, theirs, (own, other) -> (own - other) * (own - other))"
     distance = F.expr(f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))")
     represented = in_crowds.where(f"{DOCUMENT} > stand_in").withColumn("distance", distance)

@@ -15,11 +15,15 @@ from payrank.operators.spatial.neighbours import (
     NEIGHBOUR,
     nearest_per_region,
     stand_ins,
+    with_ties,
 )
 from payrank.operators.spatial.sites import LABELS, Cluster
 
 NEIGHBOURS = 10
 
+# Penalties are counted in whole multiples of a common fraction, so that their sum is exact.
+_DENOMINATOR = math.lcm(*range(1, NEIGHBOURS + 1))
+
 
 class Connectivity(NamedTuple):
     """A cluster's members that have a foreign neighbour, and the sum of their penalties."""
@@ -29,31 +33,37 @@ class Connectivity(NamedTuple):
 
 
 def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
-    """The exact connectivity of each cluster that has any, for all segmentations at once.
+    """The exact connectivity of each of a few clusters that has any."""
+    totals = _penalties(labelled).groupBy("segmentation", "label").agg(
+        F.sum("weight"), F.expr("sum(weight * penalty)")
+    )
+    return {
+        (segmentation, label): Connectivity(customers, Fraction(penalty, _DENOMINATOR))
+        for segmentation, label, customers, penalty in totals.collect()
+    }
+
 
-    A foreign neighbour in position j costs 1/j. The neighbours are searched only once.
-    """
-    rows, size = stand_ins(labelled, NEIGHBOURS, LABELS)
+def total_connectivity(labelled: DataFrame) -> dict[int, float]:
+    """The exact connectivity of each segmentation that has any, however many its clusters are."""
+    totals = _penalties(labelled).groupBy("segmentation").agg(F.expr("sum(weight * penalty)"))
+    return {segmentation: penalty / _DENOMINATOR for segmentation, penalty in totals.collect()}
+
+
+def _penalties(labelled: DataFrame) -> DataFrame:
+    """A foreign neighbour in position j costs 1/j. One search serves all segmentations."""
+    rows, size = stand_ins(with_ties(labelled, NEIGHBOURS), NEIGHBOURS, LABELS)
     theirs = rows.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{LABELS} AS theirs")
-    pairs = nearest_per_region(rows, size, NEIGHBOURS, skip_interior=True)
+    seeks = F.col("weight") > 0
+    pairs = nearest_per_region(rows, size, NEIGHBOURS, seeks=seeks, skip_interior=True)
     order = [F.rint(F.col("distance") * DISTANCE_STEPS), NEIGHBOUR]
     foreign = (
         first_per_group(pairs, [DOCUMENT], order, NEIGHBOURS)
         .join(theirs, NEIGHBOUR)
-        .join(rows.drop(FEATURES), DOCUMENT)
+        .join(rows.drop(FEATURES, "tie"), DOCUMENT)
         .where(f"{LABELS} <> theirs")
         .selectExpr("*", f"posexplode({LABELS}) AS (segmentation, label)")
         .where("label <> theirs[segmentation]")
     )
-    # Penalties are counted in whole multiples of a common fraction, so that their sum is exact.
-    denominator = math.lcm(*range(1, NEIGHBOURS + 1))
-    penalties = foreign.groupBy(DOCUMENT, "weight", "segmentation", "label").agg(
-        F.expr(f"sum({denominator} DIV position) AS penalty")
-    )
-    totals = penalties.groupBy("segmentation", "label").agg(
-        F.sum("weight"), F.expr("sum(weight * penalty)")
+    return foreign.groupBy(DOCUMENT, "weight", "segmentation", "label").agg(
+        F.expr(f"sum({_DENOMINATOR} DIV position) AS penalty")
     )
-    return {
-        (segmentation, label): Connectivity(customers, Fraction(penalty, denominator))
-        for segmentation, label, customers, penalty in totals.collect()
-    }

@@ -12,7 +12,12 @@ from payrank.operators.clustering.kmeans import POINT_SPACE, segment_by_kmeans
 from payrank.operators.clustering.lloyd import Centres, settle
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial import components, regions, sites
-from payrank.operators.spatial.neighbours import nearest_customers, send_within_reach, stand_ins
+from payrank.operators.spatial.neighbours import (
+    nearest_customers,
+    send_within_reach,
+    stand_ins,
+    with_ties,
+)
 from payrank.operators.spatial.sites import Sites, of_segmentation
 from payrank.operators.spatial.sketch import PORTFOLIO_DRAWS, sketch_portfolio
 from payrank.operators.validity import silhouette
@@ -20,33 +25,7 @@ from payrank.operators.validity.connectivity import measure_connectivity
 from payrank.operators.validity.dunn import measure_extents
 from tests.support import brute_force, laws
 from tests.support.comparing import assert_same_rows
-
-SIZE = 1_500
-
-
-def lattice(random):
-    """Many equal vectors, many equal distances, and a third of all points in one spot."""
-    points = random.integers(0, 4, (SIZE, 5)) / 32
-    points[::3] = points[0]
-    return points
-
-
-def sphere(random):
-    """Nearly every point could be the end of a diameter."""
-    directions = random.normal(size=(SIZE, 5))
-    return 0.5 + 0.08 * directions / np.linalg.norm(directions, axis=1, keepdims=True)
-
-
-def islands(random):
-    """Dense spots at about the DBSCAN radius from one another, and far outliers."""
-    spots = np.cumsum(random.uniform(0.014, 0.026, (30, 5)), axis=0) + 0.1
-    points = spots[random.integers(0, 30, SIZE)] + random.normal(0, 0.004, (SIZE, 5))
-    points[:20] = random.random((20, 5))
-    return points
-
-
-def document(position):
-    return f"{position:05}"
+from tests.support.shapes import SIZE, document, islands, lattice, sphere, table_of
 
 
 @pytest.fixture(params=[lattice, sphere, islands])
@@ -70,12 +49,6 @@ def labels(points):
     )
 
 
-def table_of(spark, points, labels):
-    rows = zip(map(document, range(len(points))), points.tolist(), labels.tolist())
-    ddl = "fiscaldocument string, features array<double>, labels array<int>"
-    return literal_table(spark, rows, ddl).repartition(5).checkpoint()
-
-
 @pytest.fixture
 def customers(spark, points, labels):
     return table_of(spark, points, labels)
@@ -147,15 +120,33 @@ def test_a_crowd_of_nearly_equal_vectors_is_not_copied_to_every_region(spark):
     labels = random.integers(0, 2, len(points))
     customers = table_of(spark, points, labels[:, None])
 
-    searched, size = stand_ins(customers, 10)
-    cut = regions.Regions.of(searched.selectExpr("*", "true AS seeks"), size)
+    searched, size = stand_ins(with_ties(customers, 10), 10)
+    cut = regions.Regions.of(searched.selectExpr("*", "weight > 0 AS seeks"), size)
 
-    assert send_within_reach(cut, 10, np.inf).count() < len(points)
+    assert send_within_reach(cut, 10, np.inf).where("seeks").count() < len(points)
     within_crowd = measure_connectivity(customers.where(f"fiscaldocument >= '{document(500)}'"))
     penalty = float(sum(cluster.penalty for cluster in within_crowd.values()))
     assert penalty == pytest.approx(brute_force.penalties(points[500:], labels[500:]).sum())
 
 
+@pytest.mark.parametrize("apart", [0.6e-9, 0.01 + 0.6e-9])
+def test_vectors_that_nearly_tie_keep_their_own_neighbours(spark, apart):
+    sizes = [11 if apart < 1e-9 else 4, 11, 50]
+    points = np.full((sum(sizes), 5), 0.25)
+    points[:, 0] += np.repeat([apart, 0, 0.19e-9], sizes)
+    labels = np.repeat([[1, 1], [0, 0], [0, 0]], sizes, axis=0)
+    customers, documents = table_of(spark, points, labels), list(map(document, range(len(points))))
+
+    found = of_segmentation(measure_connectivity(customers), 0)
+
+    expected = brute_force.penalties(points, labels[:, 0]).sum()
+    assert float(sum(cluster.penalty for cluster in found.values())) == pytest.approx(expected)
+    assert expected > 4
+    of_first = nearest_customers(customers, 10).where(f"fiscaldocument = '{documents[0]}'")
+    nearest = {documents[at] for at in brute_force.neighbours(points)[0]}
+    assert {row.neighbour_document for row in of_first.collect()} == nearest
+
+
 @pytest.mark.parametrize(("radius", "min_neighbours"), [(1 / 32, 10), (0.024, 3)])
 def test_dbscan(customers, points, radius, min_neighbours):
     found = segment_by_density(customers.drop("labels"), radius, min_neighbours)
