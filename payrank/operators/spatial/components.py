@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrank.conventions import DOCUMENT
 from payrank.operators.joins import join_lookup
-from payrank.workspace import materialize, scratch_tables
+from payrank.operators.ordering import with_position
+from payrank.workspace import materialize, scratch_tables, stored
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -71,3 +73,16 @@ def follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     moves = roots.selectExpr(f"node AS {column}", "root AS moved_to")
     moved = join_lookup(rows, moves, column)
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(rows.columns)
+
+
+def least_connected(documents: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document with the least that `links` lead to from it, as its `cluster_document`.
+
+    A link has a `left_document` and a `right_document`, both of which are among the documents.
+    """
+    numbered = stored(with_position(documents.select(DOCUMENT), [DOCUMENT], "node"))
+    edges = links.join(numbered.toDF("left_document", "node"), "left_document").join(
+        numbered.toDF("right_document", "other"), "right_document"
+    )
+    rooted = follow(numbered, "node", connected_components(edges))
+    return join_lookup(rooted, numbered.toDF("cluster_document", "node"), "node").drop("node")

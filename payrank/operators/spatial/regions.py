@@ -40,6 +40,8 @@ GUIDE_ROWS_PER_REGION = 100
 # Pairs of boxes are pruned every so many levels on the way down the tree.
 LEVELS_PER_JOIN = 3
 
+_LIMITS = ("reach", "floor")
+
 
 @dataclass(frozen=True)
 class Regions:
@@ -51,10 +53,13 @@ class Regions:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, count: int) -> "Regions":
-        """Cut `count` rows, at least one, of which only a bounded number share a vector."""
+    def of(cls, rows: DataFrame, count: int, at_least: int | None = None) -> "Regions":
+        """Cut `count` rows, at least one, of which only a bounded number share a vector.
+
+        If the rows suffice, there are `at_least` so many regions, by default one per core.
+        """
         cores = cores_for(rows)
-        target = min(max(count / cores, MIN_REGION_ROWS), TARGET_REGION_ROWS)
+        target = min(max(count / (at_least or cores), MIN_REGION_ROWS), TARGET_REGION_ROWS)
         sized = rows.withColumns({REGION: F.lit(0), "region_rows": F.lit(count)})
         depth, largest = 0, count
         while True:
@@ -81,6 +86,22 @@ class Regions:
         """Run `work` on the rows of each region."""
         return self._by_region(rows).applyInArrow(work, schema)
 
+    def apply_with(
+        self, others: DataFrame, work: Callable[..., pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        """Run `work` on each region's own rows and on the `others` that are addressed to it."""
+        # Columns that the others have from the rows must be named anew, or Spark mixes them up.
+        addressed = self._by_region(others.toDF(*others.columns))
+        return self._by_region(self.rows).cogroup(addressed).applyInArrow(work, schema)
+
+    def boxes(self, rows: DataFrame) -> DataFrame:
+        """The box around the vectors of each region and kind, with their greatest limits.
+
+        `reach` and `floor` are limits, and all other columns tell kinds apart.
+        """
+        points = rows.withColumns({"low": F.col(FEATURES), "high": F.col(FEATURES)}).drop(FEATURES)
+        return self._merged(points, _kinds(points), 0)
+
     def send(
         self, hosts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], *doubles: str
     ) -> DataFrame:
@@ -89,19 +110,19 @@ class Regions:
         for name in doubles:
             schema.add(name, "double")
         schema.add("at_home", "boolean").add("travels", "boolean")
-        return self._by_region(self.rows).cogroup(self._by_region(hosts)).applyInArrow(work, schema)
+        return self.apply_with(hosts, work, schema)
 
     def hosts(self, boxes: DataFrame, may_matter: str, alike: Sequence[str] = ()) -> DataFrame:
         """Pairs of a materialized box and one of another region, whose columns start with `host_`.
 
         The boxes agree in the `alike` columns and meet `may_matter`, SQL that may use their `gap`
         and `span`. It must hold of any larger boxes around such a pair too: boxes that differ only
-        in place and `reach` are merged up the tree, and pairs are pruned on the way down.
+        in place and limits are merged up the tree, and pairs are pruned on the way down.
 
         `host_is_tighter` holds for one direction of a pair. If rows travel only that way, the thin
         outskirts come to the crowd, and no wide region is flooded by the crowd's rows.
         """
-        kinds = [name for name in boxes.columns if name not in (REGION, "low", "high", "reach")]
+        kinds = _kinds(boxes)
         apart = "greatest(low[{0}] - host_high[{0}], host_low[{0}] - high[{0}], 0)"
         across = "greatest(high[{0}] - host_low[{0}], host_high[{0}] - low[{0}])"
         measures = f"{self._norm(apart)} AS gap", f"{self._norm(across)} AS span"
@@ -118,7 +139,8 @@ class Regions:
                 parents = f"{REGION} AS parent", f"host_{REGION} AS host_parent"
                 above = pairs.selectExpr(*parents, *keys, *host_keys)
                 pairs = above.join(own, ["parent", *keys]).join(other, ["host_parent", *host_keys])
-            pairs = pairs.selectExpr("*", *measures).where(may_matter)
+            pairs = pairs.selectExpr("*", *measures).withColumn("matters", F.expr(may_matter))
+            pairs = pairs.where("matters").drop("matters")
         own_size = f"array({self._norm('high[{0}] - low[{0}]')}, {REGION})"
         host_size = f"array({self._norm('host_high[{0}] - host_low[{0}]')}, host_{REGION})"
         foreign = pairs.where(f"{REGION} <> host_{REGION}")
@@ -129,9 +151,9 @@ class Regions:
             F.array(*(end(F.col(corner)[axis]) for axis in range(self.dimensions))).alias(corner)
             for end, corner in ((F.min, "low"), (F.max, "high"))
         ]
-        reach = [F.max(name).alias(name) for name in boxes.columns if name == "reach"]
+        limits = [F.max(name).alias(name) for name in boxes.columns if name in _LIMITS]
         ancestors = boxes.withColumn(REGION, F.shiftright(REGION, shift)).groupBy(REGION, *kinds)
-        return ancestors.agg(*corners, *reach)
+        return ancestors.agg(*corners, *limits)
 
     def _norm(self, side: str) -> str:
         squares = (f"pow({side.format(axis)}, 2)" for axis in range(self.dimensions))
@@ -141,6 +163,10 @@ class Regions:
         return rows.repartitionById(self.tasks, REGION).groupBy(REGION)
 
 
+def _kinds(boxes: DataFrame) -> list[str]:
+    return [name for name in boxes.columns if name not in (REGION, "low", "high", *_LIMITS)]
+
+
 def _cut(sized: DataFrame, levels: int, target: float) -> DataFrame:
     """Move every row `levels` down the tree, by cuts that are chosen in a task per region."""
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_RUN_DATE, DEFAULT_SEED
+from payrank.operators.clustering.average_linkage import Dendrogram
 from payrank.operators.clustering.dbscan import MIN_NEIGHBOURS, RADIUS, segment_by_density
+from payrank.operators.clustering.density_tree import DensityTree, steadiest_radius
 from payrank.operators.clustering.factors import Correspondence, PrincipalComponents
 from payrank.operators.clustering.hierarchy import segment_by_tree
 from payrank.operators.clustering.kmeans import (
@@ -23,6 +25,7 @@ from payrank.operators.clustering.prototypes import (
     segment_by_prototypes,
 )
 from payrank.operators.features import require_unique_key, with_features
+from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.neighbours import nearest_customers
 from payrank.plans import inputs
 from payrank.sources.tables import publish
@@ -108,6 +111,20 @@ def hierarchical_segments(
     return segment_by_tree(inputs.vectors(spark, data_dir), sizes)
 
 
+def average_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole average-linkage dendrogram of the portfolio: every merge and its height."""
+    merges = Dendrogram.of(inputs.vectors(spark, data_dir)).merges
+    return merges.drop("least_height", "greatest_height")
+
+
+def average_linkage_segments(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = CANDIDATE_SIZES
+) -> DataFrame:
+    """Cut the average-linkage dendrogram into nested segments, for every candidate size."""
+    vectors = inputs.vectors(spark, data_dir)
+    return Dendrogram.of(vectors).cut(vectors, sizes)
+
+
 def medoid_segments(
     spark: SparkSession,
     data_dir: str,
@@ -150,6 +167,31 @@ def dbscan_segments(
     return segment_by_density(inputs.vectors(spark, data_dir), radius, min_neighbours)
 
 
+def density_cluster_tree(
+    spark: SparkSession, data_dir: str, min_neighbours: int = MIN_NEIGHBOURS
+) -> DataFrame:
+    """Build the tree whose links up to any radius connect DBSCAN's clusters at that radius."""
+    return DensityTree.of(inputs.vectors(spark, data_dir), min_neighbours).links
+
+
+def tuned_dbscan_segments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_neighbours: int = MIN_NEIGHBOURS,
+) -> DataFrame:
+    """Run DBSCAN at the radius around which its number of clusters stays the same for longest.
+
+    Writes the numbers of cores and clusters at every radius considered to `levels`.
+    """
+    vectors = inputs.vectors(spark, data_dir)
+    levels = DensityTree.of(vectors, min_neighbours).levels()
+    table = literal_table(spark, levels, "radius double, cores bigint, clusters bigint")
+    publish(table.coalesce(1), f"{output_folder(spark, output_dir, 'tuned_dbscan')}/levels")
+    radius = steadiest_radius(levels) or RADIUS
+    return segment_by_density(vectors, radius, min_neighbours).withColumn("radius", F.lit(radius))
+
+
 def approx_customer_neighbours(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find each customer's most similar customers. The search is exact, and about linear."""
     return nearest_customers(inputs.vectors(spark, data_dir), count)

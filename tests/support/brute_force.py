@@ -81,6 +81,16 @@ def average_linkage(points, size):
     return labels
 
 
+def spanning_tree_weights(weights):
+    """The weights, ascending, that every least spanning tree of a full matrix has."""
+    outside, cheapest, found = np.arange(1, len(weights)), weights[0], []
+    while len(outside):
+        nearest = outside[cheapest[outside].argmin()]
+        found.append(cheapest[nearest])
+        outside, cheapest = outside[outside != nearest], np.minimum(cheapest, weights[nearest])
+    return sorted(found)
+
+
 def pam_cost(points, size):
     """The total distance that building and then swapping medoids reaches."""
     apart, medoids = distances(points), []
