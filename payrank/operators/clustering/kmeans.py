@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
@@ -18,7 +18,12 @@ from payrank.operators.clustering.labelling import (
 from payrank.operators.clustering.lloyd import Centres, Fit, Space, choose_start, iterate, settle
 from payrank.operators.features import FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
-from payrank.operators.profiles import Profile, profiles_of_clusters, rank_clusters_by_score
+from payrank.operators.profiles import (
+    Profile,
+    profile_id,
+    profiles_of_clusters,
+    rank_clusters_by_score,
+)
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import Batch, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
@@ -87,6 +92,13 @@ def carry_on_from_profiles(
     return iterate(sites, [Centres(space, targets) for space in spaces], iterations)
 
 
+def refitted_profile(customers: DataFrame, profiles: Sequence[Profile]) -> Column:
+    """The id of each customer's profile after `refit_profiles`; null if there are no profiles."""
+    sites = Sites.of(customers)
+    models = carry_on_from_profiles(sites, profiles, [POINT_SPACE], WARM_START_ITERATIONS)
+    return profile_id(profiles, F.get(labels_from(models if profiles else []), 0))
+
+
 def refit_profiles(
     customers: DataFrame, profiles: Sequence[Profile], iterations: int = WARM_START_ITERATIONS
 ) -> DataFrame:

@@ -142,13 +142,18 @@ def _costliest_site(sites: Sites, model: Centres) -> np.ndarray:
     return sites.best(enter, keep=1)[(0,)].points[0]
 
 
-def condense(sites: Sites, space: Space, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and weights of many small clusters around randomly drawn sites, to try starts on."""
+def trial_points(sites: Sites, seed: int) -> np.ndarray:
+    """The vectors of some sites, drawn by their weight, to try starts on."""
 
     def enter(batch: Batch) -> Entries:
         return [((0,), np.arange(len(batch.points)), batch.weights)]
 
-    drawn = Centres(space, sites.best(enter, TRIAL_POINTS, f"trial points/{seed}")[(0,)].points)
+    return sites.best(enter, TRIAL_POINTS, f"trial points/{seed}")[(0,)].points
+
+
+def condense(sites: Sites, space: Space, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and weights of many small clusters around the `trial_points`."""
+    drawn = Centres(space, trial_points(sites, seed))
     (tally,) = _tally_sites(sites, [drawn])
     return _moved(drawn, tally).positions, tally[:, 0]
 

@@ -38,12 +38,12 @@ def read_profiles(table: DataFrame) -> list[Profile]:
     )
 
 
-def profile_id(profiles: Sequence[Profile], cluster: str = "cluster") -> Column:
+def profile_id(profiles: Sequence[Profile], cluster: Column | str = "cluster") -> Column:
     """The id of the profile at the position, from 0, that the `cluster` column holds."""
     return _pick([profile.id_perfil for profile in profiles], "bigint", cluster)
 
 
-def _pick(values: list, kind: str, position: str) -> Column:
+def _pick(values: list, kind: str, position: Column | str) -> Column:
     return F.get(F.lit(values).cast(f"array<{kind}>"), position)
 
 

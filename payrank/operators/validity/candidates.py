@@ -1,7 +1,7 @@
 """Fitting the candidates of a model comparison, each method at each size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_SEED, DOCUMENT
 from payrank.operators.clustering.dbscan import RADIUS, segment_by_density
+from payrank.operators.clustering.density_tree import DensityTree, steadiest_radius
 from payrank.operators.clustering.factors import Correspondence, PrincipalComponents
 from payrank.operators.clustering.hierarchy import fit_tree
 from payrank.operators.clustering.kmeans import fit_kmeans
@@ -26,7 +27,8 @@ from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
 from payrank.operators.validity.selection import Candidate, Comparison, compare
 from payrank.workspace import materialize_with, run_together
 
-# DBSCAN finds its own number of clusters, so it enters once for each of these radii.
+# DBSCAN finds its own number of clusters, so it enters once for each of these radii, and once for
+# the radius at which the portfolio's density tree is steadiest.
 DENSITY_RADII = (RADIUS, 2 * RADIUS, 4 * RADIUS)
 
 
@@ -51,6 +53,7 @@ class _Entry(NamedTuple):
     labels: Column
     per_customer: Sequence[DataFrame] = ()
     suffixes: Sequence[str] = ()
+    medoids: Sequence[list[str]] = ()
 
 
 def _hierarchical(portfolio: _Portfolio) -> _Entry:
@@ -64,7 +67,7 @@ def _kmeans(portfolio: _Portfolio) -> _Entry:
 
 def _medoids(portfolio: _Portfolio) -> _Entry:
     models = fit_medoids(portfolio.sites, portfolio.sizes, portfolio.seed, portfolio.sketch)
-    return _Entry(portfolio.sizes, labels_from(models))
+    return _Entry(portfolio.sizes, labels_from(models), medoids=[each.documents for each in models])
 
 
 def _prototypes(encoding: Encoding, portfolio: _Portfolio) -> _Entry:
@@ -96,10 +99,12 @@ def _entry_of(portfolio: _Portfolio, fits: Sequence[Fit], vector: Column) -> _En
 
 def _density(portfolio: _Portfolio) -> _Entry:
     """DBSCAN's distinct partitions as found. Further ones of a size are named by their radius."""
-    searches = [partial(_dense_groups, portfolio.customers, radius) for radius in DENSITY_RADII]
+    steadiest = steadiest_radius(DensityTree.of(portfolio.customers).levels())
+    radii = list(dict.fromkeys(filter(None, [*DENSITY_RADII, steadiest])))
+    searches = [partial(_dense_groups, portfolio.customers, radius) for radius in radii]
     found = run_together(portfolio.customers.sparkSession, *searches)
     sizes, tables, suffixes = [], [], []
-    for (size, table), radius in sorted(zip(found, DENSITY_RADII), key=lambda each: each[0][0]):
+    for (size, table), radius in sorted(zip(found, radii), key=lambda each: each[0][0]):
         rivals = [other for k, other in zip(sizes, tables) if k == size]
         if size > 1 and not any(_same_partition(table, other, size) for other in rivals):
             sizes.append(size)
@@ -171,4 +176,9 @@ def compare_methods(
         for method, entry in entries.items()
         for k, suffix in zip_longest(entry.sizes, entry.suffixes, fillvalue="")
     ]
-    return compare(rows.select(*customers.columns, labels), candidates)
+    medoids = {
+        Candidate(k, method): documents
+        for method, entry in entries.items()
+        for k, documents in zip(entry.sizes, entry.medoids)
+    }
+    return replace(compare(rows.select(*customers.columns, labels), candidates), medoids=medoids)

@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import LABELS, Sites, of_segmentation
-from payrank.operators.validity.connectivity import measure_connectivity
+from payrank.operators.validity.connectivity import total_connectivity
 from payrank.operators.validity.dunn import dunn_index, measure_extents
+from payrank.operators.validity.many_clusters import ManyClusters
 from payrank.operators.validity.silhouette import Widths, measure_silhouettes
 from payrank.workspace import materialize, run_together
 
 # For each measure, whether a higher value is the better one.
 MEASURES = {"connectivity": False, "dunn": True, "silhouette": True}
 
+# Candidates of up to this size share their passes, with a summary of each cluster in every task.
+FEW_CLUSTERS = 64
+
 
 class Candidate(NamedTuple):
     """A size and a method. Candidates sort in the order in which they win ties."""
@@ -29,10 +34,14 @@ class Candidate(NamedTuple):
 
 @dataclass(frozen=True)
 class Comparison:
-    """Customers with their label under each candidate, and each candidate's measures."""
+    """Customers with their label under each candidate, and each candidate's measures.
+
+    `medoids` has the documents at the centres of the clusters, for candidates that have such.
+    """
 
     labelled: DataFrame
     values: dict[Candidate, dict[str, float | None]]
+    medoids: dict[Candidate, list[str]] = field(default_factory=dict)
 
     def winners(self) -> dict[str, Candidate]:
         """The best candidate in each measure that has any value."""
@@ -115,19 +124,39 @@ def compare(labelled: DataFrame, candidates: Sequence[Candidate]) -> Comparison:
     labelled = materialize(labelled)
     if not candidates:
         return Comparison(labelled, {})
-    sites = Sites.of(labelled)
-    connectivity, extents, widths = run_together(
+    few = [at for at, candidate in enumerate(candidates) if candidate.k <= FEW_CLUSTERS]
+    many = [at for at in range(len(candidates)) if at not in few]
+    steps = [partial(total_connectivity, labelled)]
+    steps += [partial(_measure_alone, labelled, at) for at in many]
+    steps += [partial(_measure_together, labelled, few)] if few else []
+    connectivity, *parts = run_together(labelled.sparkSession, *steps)
+    shapes = {at: measures for part in parts for at, measures in part.items()}
+    values = {
+        candidate: dict(zip(MEASURES, (connectivity.get(at, 0.0), *shapes[at])))
+        for at, candidate in enumerate(candidates)
+    }
+    return Comparison(labelled, values)
+
+
+def _measure_together(labelled: DataFrame, positions: Sequence[int]) -> dict[int, tuple]:
+    """Dunn index and silhouette of the segmentations at these positions among the labels."""
+    labels = F.array(*(F.col(LABELS)[at] for at in positions))
+    sites = Sites.of(labelled.withColumn(LABELS, labels))
+    extents, widths = run_together(
         labelled.sparkSession,
-        lambda: measure_connectivity(labelled),
         lambda: measure_extents(sites),
-        lambda: measure_silhouettes(sites, len(candidates)),
+        lambda: measure_silhouettes(sites, len(positions)),
     )
-    values = {}
-    for at, candidate in enumerate(candidates):
-        penalties = (each.penalty for each in of_segmentation(connectivity, at).values())
-        values[candidate] = {
-            "connectivity": float(sum(penalties)),
-            "dunn": dunn_index(of_segmentation(extents, at).values()),
-            "silhouette": Widths.combined(of_segmentation(widths, at).values()).mean,
-        }
-    return Comparison(labelled, values)
+    return {
+        position: (
+            dunn_index(of_segmentation(extents, at).values()),
+            Widths.combined(of_segmentation(widths, at).values()).mean,
+        )
+        for at, position in enumerate(positions)
+    }
+
+
+def _measure_alone(labelled: DataFrame, position: int) -> dict[int, tuple]:
+    clusters = ManyClusters.of(labelled, F.col(LABELS)[position])
+    dunn, widths = run_together(labelled.sparkSession, clusters.dunn, clusters.silhouette)
+    return {position: (dunn, widths.mean)}

@@ -76,13 +76,13 @@ def _error(widths: Mapping[Cluster, Widths], segmentation: int, per_cluster: boo
 def _bound_widths(
     sites: Sites, sketches: Mapping[Cluster, Sketch], segmentations: list[int]
 ) -> dict[Cluster, Widths]:
-    cells = {cluster: _Cells.of(sketch) for cluster, sketch in sketches.items()}
+    cells = {cluster: Cells.of(sketch) for cluster, sketch in sketches.items()}
     models = {at: of_segmentation(cells, at) for at in segmentations}
 
     def measure(batch: Batch) -> list[np.ndarray]:
         sums = []
         for at, clusters in models.items():
-            bounds = _width_bounds(batch.points, batch.labels[:, at], clusters)
+            bounds = width_bounds(batch.points, batch.labels[:, at], clusters)
             sums.append(grouped_sums(bounds, batch.weights, batch.labels[:, at], max(clusters) + 1))
         return sums
 
@@ -93,7 +93,7 @@ def _bound_widths(
     }
 
 
-class _Cells(NamedTuple):
+class Cells(NamedTuple):
     """A cluster's sketch about its own mean, ready for measuring many points against."""
 
     customers: int
@@ -104,7 +104,7 @@ class _Cells(NamedTuple):
     variances: np.ndarray
 
     @classmethod
-    def of(cls, sketch: Sketch) -> "_Cells":
+    def of(cls, sketch: Sketch) -> "Cells":
         shares = sketch.weights / sketch.weights.sum()
         mean = shares @ sketch.centroids
         offsets = sketch.centroids - mean
@@ -131,8 +131,8 @@ class _Cells(NamedTuple):
         return bounds
 
 
-def _width_bounds(
-    points: np.ndarray, labels: np.ndarray, clusters: Mapping[int, _Cells]
+def width_bounds(
+    points: np.ndarray, labels: np.ndarray, clusters: Mapping[int, Cells]
 ) -> np.ndarray:
     """The lowest and highest possible width of each point, as two columns."""
     if len(clusters) < 2:

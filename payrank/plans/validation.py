@@ -2,19 +2,33 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_RUN_DATE, DEFAULT_SEED, DOCUMENT
-from payrank.operators.features import FEATURES
+from payrank.operators.clustering.dbscan import segment_by_density
+from payrank.operators.clustering.factors import Correspondence
+from payrank.operators.clustering.kmeans import refitted_profile, segment_map
+from payrank.operators.clustering.prototypes import segment_by_modes, segment_by_prototypes
+from payrank.operators.features import FEATURES, with_features
 from payrank.operators.profiles import assign_profiles, profile_id
+from payrank.operators.scoring import rank_scores
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import LABELS, Sites, of_segmentation
+from payrank.operators.validity.agreement import measure_agreement
 from payrank.operators.validity.candidates import METHODS, compare_methods
+from payrank.operators.validity.categories import (
+    category_widths,
+    mean_widths,
+    with_category_silhouette,
+)
 from payrank.operators.validity.connectivity import Connectivity, measure_connectivity
 from payrank.operators.validity.dispersion import measure_dispersion, with_squared_silhouette
 from payrank.operators.validity.dunn import dunn_index, measure_extents
+from payrank.operators.validity.gap import MAX_CLUSTERS, REFERENCE_SETS, measure_gaps
 from payrank.operators.validity.selection import Comparison
 from payrank.operators.validity.silhouette import Widths, measure_silhouettes
 from payrank.operators.validity.stability import measure_stability
@@ -91,6 +105,70 @@ def validity_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_stability(inputs.vectors(spark, data_dir), inputs.profiles(spark, data_dir))
 
 
+def validity_category_silhouette(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    clusters: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Measure how well k-modes, k-prototypes and MCA fit each customer by their categories."""
+    customers = materialize(inputs.categorized(inputs.vectors(spark, data_dir), data_dir, run_date))
+    categories, axes = customers.drop(FEATURES), ["dim1", "dim2"]
+
+    def on_map() -> DataFrame:
+        placed = Correspondence.of(categories).place(categories, axes)
+        return segment_map(placed, axes, clusters, seed)
+
+    methods = {
+        "kmodes": lambda: segment_by_modes(categories, clusters, seed),
+        "kprototypes": lambda: segment_by_prototypes(customers, clusters, seed),
+        "mca": on_map,
+    }
+    labels = [
+        segmented.select(F.lit(method).alias("method"), DOCUMENT, "cluster")
+        for method, segmented in zip(methods, run_together(spark, *methods.values()))
+    ]
+    clustered = materialize(reduce(DataFrame.union, labels).join(categories, DOCUMENT))
+    measured = with_category_silhouette(clustered)
+    return measured.select("method", DOCUMENT, "cluster", "width", "category_silhouette")
+
+
+def validity_gap_statistic(
+    spark: SparkSession,
+    data_dir: str,
+    max_clusters: int = MAX_CLUSTERS,
+    reference_sets: int = REFERENCE_SETS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Test against evenly spread points whether the portfolio has clusters at all, and how many."""
+    return measure_gaps(inputs.vectors(spark, data_dir), max_clusters, reference_sets, seed)
+
+
+def segmentation_agreement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Measure how far DBSCAN, the score deciles, the profiles and the refitted profiles agree.
+
+    Writes each pair's best `matching` of clusters, with the customers that the partners share.
+    """
+    scored = with_features(inputs.scores(spark, data_dir))
+    profiles = inputs.profiles(spark, data_dir)
+    dense, ranks, refitted = run_together(
+        spark,
+        lambda: segment_by_density(scored).selectExpr(DOCUMENT, "cluster_document AS dbscan"),
+        lambda: rank_scores(scored).selectExpr(DOCUMENT, "decile AS deciles"),
+        lambda: refitted_profile(scored, profiles),
+    )
+    by_profile = assign_profiles(scored, profiles).select(
+        DOCUMENT, F.col("id_perfil").alias("profiles"), refitted.alias("refitted")
+    )
+    labelled = by_profile.join(dense, DOCUMENT).join(ranks, DOCUMENT).drop(DOCUMENT)
+    summary, matching = measure_agreement(labelled, labelled.columns)
+    publish(matching, f"{output_folder(spark, output_dir, 'segmentation_agreement')}/matching")
+    return summary
+
+
 def model_grid(
     spark: SparkSession,
     data_dir: str,
@@ -134,13 +212,19 @@ def best_of_all_methods(
     """Choose the best segmentation among all eight methods; returns every candidate's measures.
 
     Whatever a method clusters on, it is measured on the five points, as segments exist to tell
-    payment behaviour apart. Writes `measures`, and the chosen model's clusters to `labels`.
+    payment behaviour apart. The `category_silhouette` shows what the methods of a set size achieve
+    in the categories' own space. Writes `measures`, and the chosen model's clusters to `labels`.
     """
     customers = materialize(inputs.categorized(inputs.vectors(spark, data_dir), data_dir, run_date))
     comparison = compare_methods(customers, list(METHODS), sizes, seed)
     folder = output_folder(spark, output_dir, "best_of_all_methods")
     _publish(comparison, comparison.chosen_labels(), folder)
-    return comparison.league_table()
+    sized = comparison.all_labels().where(~F.col("method").startswith("dbscan"))
+    named = sized.selectExpr(DOCUMENT, "struct(method AS name, k) AS candidate", "cluster")
+    widths = category_widths(named.join(customers, DOCUMENT), "candidate")
+    fits = mean_widths(widths, "candidate").select("candidate.*", "category_silhouette")
+    league = comparison.league_table()
+    return league.join(fits, ["name", "k"], "left").select(*league.columns, "category_silhouette")
 
 
 def _publish(comparison: Comparison, labels: DataFrame, folder: str) -> None:
