@@ -74,6 +74,12 @@ def add_score_on(rows: DataFrame, scale: Mapping[str, float | None]) -> DataFram
     return _scaled(totalled, _TOTAL_TO_SCORE, _literals(scale))
 
 
+def clip_score(scored: DataFrame) -> DataFrame:
+    """Cut the score off at 0 and 1, which it can pass on the scale of other customers."""
+    clipped = f"CASE WHEN {SCORE} < 0 THEN 0 WHEN {SCORE} > 1 THEN 1 ELSE {SCORE} END"
+    return scored.withColumn(SCORE, F.expr(clipped))
+
+
 def add_score_within(
     rows: DataFrame, group: str, indicators: Sequence[Indicator] = INDICATORS
 ) -> DataFrame:

@@ -3,9 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_RUN_DATE, DEFAULT_SEED, DOCUMENT
+from payrank.functions.dates import year_before
+from payrank.ml.scaling import ScoreScaler
+from payrank.ml.segmentation import BestSegmentation
 from payrank.operators.custom_indicators import (
     measure_bills,
     read_definitions,
@@ -23,7 +28,11 @@ from payrank.operators.persons import registered_documents
 from payrank.operators.profiles import rank_clusters_by_score
 from payrank.operators.register import accepted_persons, check_keys
 from payrank.operators.scoring import SCORE, add_points, scale_total, score_customers
-from payrank.operators.validity.candidates import CATEGORICAL_METHODS, compare_methods
+from payrank.operators.validity.candidates import (
+    CATEGORICAL_METHODS,
+    STANDARD_METHODS,
+    compare_methods,
+)
 from payrank.operators.validity.selection import Comparison
 from payrank.plans import inputs
 from payrank.sources.json_files import write_json_lines
@@ -39,11 +48,13 @@ from payrank.sources.tables import (
     publish,
 )
 from payrank.stores.ledger import BillLedger
+from payrank.stores.pipelines import load_pipeline, save_pipeline
 from payrank.stores.register import PersonRegister
 from payrank.stores.scoring_model import score_with_model, store_model
 from payrank.workspace import materialize, output_folder, run_together
 
 OFFER_METHODS = ("hierarchical", "kmeans")
+DEFAULT_CUT_OFF = year_before(DEFAULT_RUN_DATE)
 
 _CHOICE = ["method", "k", "cluster", "nm_segmento", "suggested_rate", "manual_rate", "rate"]
 
@@ -74,7 +85,7 @@ def negotiation_offer_job(
 
     comparison = compare_methods(customers, methods, sizes, seed)
     offers = _rates_by_cluster(comparison, data_dir).select(DOCUMENT, SCORE, *_CHOICE)
-    _publish_choice(comparison, offers, folder)
+    _publish_choice(comparison.measures_table(), comparison.choice_table(), offers, folder)
     return offers
 
 
@@ -107,7 +118,8 @@ def custom_indicator_offer_job(
     offers = price_offers(_rates_by_cluster(comparison, data_dir)).select(
         DOCUMENT, FEATURES, SCORE, *_CHOICE, "rate_source", "debt", "offer_amount"
     )
-    _publish_choice(comparison, offers.drop(FEATURES), folder)
+    exported = offers.drop(FEATURES)
+    _publish_choice(comparison.measures_table(), comparison.choice_table(), exported, folder)
     return offers
 
 
@@ -178,18 +190,65 @@ def newcomer_scoring_job(
     return rated
 
 
+def chosen_model_reuse_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    fit: bool = True,
+    cut_off: date = DEFAULT_CUT_OFF,
+    methods: Sequence[str] = STANDARD_METHODS,
+    sizes: Sequence[int] = CANDIDATE_SIZES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Choose the best clustering on older bills, store it, and price today's portfolio with it.
+
+    The fit sees the bills dated up to `cut_off`, and adds a version to `model_dir`, by default
+    `model` in the output folder. Without `fit`, the newest version there is used as it is. Writes
+    the model's `measures` and `choice`, and exports the `offers` as JSON.
+    """
+    folder = output_folder(spark, output_dir, "chosen_model_reuse_job")
+    model_dir = model_dir or f"{folder}/model"
+    bills, persons = BILLS.read_checked(spark, data_dir), inputs.registered(spark, data_dir)
+    if fit:
+        history = summarize(bills.where(F.col("dt_transacao") <= cut_off))
+        pipeline = Pipeline(stages=[ScoreScaler(), BestSegmentation(methods, sizes, seed)])
+        portfolio = materialize(keep_registered(history, persons))
+        save_pipeline(spark, pipeline.fit(portfolio), model_dir)
+
+    model = load_pipeline(spark, model_dir)
+    offers = materialize(_price_with(model, keep_registered(summarize(bills), persons), data_dir))
+    fitted = model.stages[-1].tables
+    _publish_choice(fitted.measures, fitted.choice, offers, folder)
+    return offers
+
+
+def _price_with(model: PipelineModel, customers: DataFrame, data_dir: str) -> DataFrame:
+    """The offers to customers with their indicators, next to the cluster they had in the fit."""
+    fitted = model.stages[-1].tables.members.withColumnRenamed("cluster", "fitted_cluster")
+    segmented = model.transform(customers).join(fitted, DOCUMENT, "left")
+    return price_offers(_with_rates(segmented, data_dir)).select(
+        DOCUMENT,
+        *("method", "k", "fitted_cluster", SCORE, "cluster", "medoid_document", "nm_segmento"),
+        *("rate", "debt", "offer_amount"),
+    )
+
+
 def _rates_by_cluster(comparison: Comparison, data_dir: str) -> DataFrame:
     """Customers with their ranked cluster in the chosen model, and the rates that follow."""
-    spark = comparison.labelled.sparkSession
-    segmented = rank_clusters_by_score(comparison.chosen_labels())
+    return _with_rates(rank_clusters_by_score(comparison.chosen_labels()), data_dir)
+
+
+def _with_rates(segmented: DataFrame, data_dir: str) -> DataFrame:
+    spark = segmented.sparkSession
     suggested = suggest_rates(segmented, DISCOUNT_RULES.read(spark, data_dir))
     return apply_overrides(suggested, DISCOUNT_OVERRIDES.read(spark, data_dir))
 
 
-def _publish_choice(comparison: Comparison, offers: DataFrame, folder: str) -> None:
+def _publish_choice(measures: DataFrame, choice: DataFrame, offers: DataFrame, folder: str) -> None:
     run_together(
         offers.sparkSession,
-        lambda: publish(comparison.measures_table().coalesce(1), f"{folder}/measures"),
-        lambda: publish(comparison.choice_table().coalesce(1), f"{folder}/choice"),
+        lambda: publish(measures.coalesce(1), f"{folder}/measures"),
+        lambda: publish(choice.coalesce(1), f"{folder}/choice"),
         lambda: write_json_lines(offers, f"{folder}/offers"),
     )

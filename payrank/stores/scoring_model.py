@@ -10,7 +10,7 @@ from payrank.operators.clustering.kmeans import refit_profiles
 from payrank.operators.features import feature_vectors, with_features
 from payrank.operators.indicators import INDICATOR_COLUMNS, POINT_COLUMNS
 from payrank.operators.profiles import Profile, assign_profiles
-from payrank.operators.scoring import SCORE, TOTAL, add_score, add_score_on, scale_of
+from payrank.operators.scoring import SCORE, TOTAL, add_score, add_score_on, clip_score, scale_of
 from payrank.operators.small_tables import bounded_rows, literal_table
 from payrank.sources.tables import publish
 
@@ -38,13 +38,12 @@ def score_with_model(customers: DataFrame, folder: str) -> DataFrame:
     outside = F.lit(False)
     for name in INDICATOR_COLUMNS:
         outside |= ~F.col(name).between(scale[f"min_{name}"], scale[f"max_{name}"])
-    clipped = f"CASE WHEN {SCORE} < 0 THEN 0 WHEN {SCORE} > 1 THEN 1 ELSE {SCORE} END AS {SCORE}"
-    scored = with_features(add_score_on(customers, scale))
+    scored = with_features(clip_score(add_score_on(customers, scale)))
     return assign_profiles(scored, sorted(Profile(*row) for row in centres)).select(
         DOCUMENT,
         *POINT_COLUMNS,
         TOTAL,
-        F.expr(clipped),
+        SCORE,
         F.coalesce(outside, F.lit(False)).alias("out_of_range"),
         "id_perfil",
         "nm_segmento",
