@@ -39,7 +39,7 @@ _ENDED_BY = {
     "tr": _names("td th tr"),
 }
 
-# Page furniture: its elements, and the words that give it away in a class, id or role.
+# Page furniture: its elements, and the words that name it in a role, class or id.
 _FURNITURE_TAGS = _names("aside dialog footer form menu nav search")
 _FURNITURE_WORDS = _names(
     """ad adbox ads adsbygoogle adslot adunit advert advertisement advertising adverts alert
@@ -50,6 +50,10 @@ _FURNITURE_WORDS = _names(
 )
 _STORY_WORDS = _names("article entry post story")
 
+# Classes and ids are only hints, and lower the weight of a density: to this if one has nothing but
+# such words, and far less if it also has others, as `related-work` and `ad-free` do.
+LEAST_WEIGHT = 0.01
+
 # Stands for a line break within a run. It is white space that pages do not otherwise use.
 _BREAK = "\v"
 
@@ -72,6 +76,7 @@ class Node:
     classes: str = ""
     text: str = ""
     is_furniture: bool = False
+    weight: float = 1.0
     end: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -111,6 +116,7 @@ class _Open(NamedTuple):
     in_link: bool = False
     in_story: bool = False
     in_code: bool = False
+    text_weight: float = 1.0
 
 
 class _TreeBuilder:
@@ -118,7 +124,7 @@ class _TreeBuilder:
         self.nodes = [Node(0, "body")]
         self.stack = [_Open("body", self.nodes[0])]
         self.depths = defaultdict(list)
-        self.pieces, self.link_chars, self.link_tags = [], 0, 0
+        self.pieces, self.link_chars, self.link_tags, self.run_weight = [], 0, 0, 0.0
 
     def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
@@ -134,9 +140,10 @@ class _TreeBuilder:
         outer = self.stack[-1]
         block, is_furniture = outer.block, _is_furniture(tag, attributes, outer)
         is_unseen = outer.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
+        text_weight = min(outer.text_weight, _weight_of_labels(tag, attributes, outer))
         if tag in _BLOCKS and not is_unseen:
-            classes = attributes.get("class", "")
-            block = Node(len(self.nodes), tag, block, classes, is_furniture=is_furniture)
+            block = Node(len(self.nodes), tag, block, attributes.get("class", ""))
+            block.is_furniture, block.weight, text_weight = is_furniture, text_weight, 1.0
             self.nodes.append(block)
         elif is_furniture:
             is_unseen = True
@@ -144,7 +151,7 @@ class _TreeBuilder:
         in_story = outer.in_story or tag in ("article", "main")
         in_code = outer.in_code or tag in ("code", "pre")
         self.depths[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, block, is_unseen, in_link, in_story, in_code))
+        self.stack.append(_Open(tag, block, is_unseen, in_link, in_story, in_code, text_weight))
 
     def close(self, tag: str) -> None:
         if not self.depths[tag]:
@@ -166,7 +173,9 @@ class _TreeBuilder:
         element = self.stack[-1]
         if not element.is_unseen:
             self.pieces.append(data)
-            self.link_chars += len(data.strip()) if element.in_link else 0
+            if visible := len(data.strip()):
+                self.link_chars += visible * element.in_link
+                self.run_weight = max(self.run_weight, element.text_weight)
 
     def end_run(self) -> None:
         """Make the text gathered so far a leaf of the innermost block."""
@@ -174,8 +183,9 @@ class _TreeBuilder:
             run = Node(len(self.nodes), "", self.stack[-1].block, text=text, chars=len(text))
             run.link_chars = min(self.link_chars, run.chars)
             run.tags = run.link_tags = self.link_tags
+            run.weight = self.run_weight
             self.nodes.append(run)
-        self.pieces, self.link_chars, self.link_tags = [], 0, 0
+        self.pieces, self.link_chars, self.link_tags, self.run_weight = [], 0, 0, 0.0
 
     def _end_implied(self, tag: str) -> None:
         if self.stack[-1].is_unseen:
@@ -200,16 +210,34 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], outer: _Open) -> bool:
-    """Whether the element says that it is no part of the article. An article's header is one.
-
-    Classes within code name its syntax, and a heading's id repeats its text, so neither counts.
-    """
+    """Whether the element declares itself no part of the article. An article's header is one."""
     if outer.in_code and tag not in _BLOCKS:
         return False
-    if attributes.get("aria-hidden") == "true":
-        return True
-    words, labels = {tag}, ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    for name in attributes.keys() & labels:
-        words.update(map(str.lower, _LABEL_WORD.findall(_TOPIC_LABEL.sub("", attributes[name]))))
-    is_page_header = "header" in words and not outer.in_story and words.isdisjoint(_STORY_WORDS)
-    return is_page_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    return (
+        tag in _FURNITURE_TAGS
+        or (tag == "header" and not outer.in_story and _names_no_story(attributes))
+        or attributes.get("aria-hidden") == "true"
+        or attributes.get("role", "").lower() in _FURNITURE_WORDS
+    )
+
+
+def _weight_of_labels(tag: str, attributes: dict[str, str], outer: _Open) -> float:
+    """Classes in code name its syntax, and a heading's id repeats its text, so neither counts."""
+    labels = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
+    if labels == " " or outer.in_code and tag not in _BLOCKS:
+        return 1.0
+    may_head_page, share = not outer.in_story and _names_no_story(attributes), 0.0
+    for words in filter(None, map(_words_of, _TOPIC_LABEL.sub("", labels).split())):
+        telling = sum(word in _FURNITURE_WORDS for word in words)
+        telling += may_head_page * words.count("header")
+        share = max(share, telling / len(words))
+    return 1 - (1 - LEAST_WEIGHT) * share**2
+
+
+def _names_no_story(attributes: dict[str, str]) -> bool:
+    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return _STORY_WORDS.isdisjoint(_words_of(labels))
+
+
+def _words_of(label: str) -> list[str]:
+    return list(map(str.lower, _LABEL_WORD.findall(label)))

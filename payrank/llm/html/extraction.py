@@ -2,15 +2,18 @@
 
 Articles have many characters per tag and few links. The node whose children's densities add up to
 the most is the article's core. The least density on the path from there to the body is the
-threshold: parts beside the core must reach it to join, and lists of links inside that miss it go.
+threshold: parts beside the core must reach it to join, and boxes and lists of links inside the
+article that miss it go.
 
-Density alone cannot tell a long comment or cookie notice from prose, so whatever the page itself
-marks as furniture adds nothing to any sum and is never output.
+Density alone cannot tell a long comment or cookie notice from prose. So what the page declares to
+be furniture, by its element or role, is never output, and telling class names lower a density.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +30,17 @@ TAG_BONUS = 4
 # Furniture with a lesser heading for a title is the page's frame if it has this share of all prose.
 WRAPPER_SHARE = 0.9
 
+# A page is taken to have at least this share of links, or short texts on bare pages would be dense.
+MIN_LINK_SHARE = 0.05
+
+# A box inside the article needs one text with this share of the density of its typical paragraph.
+BOX_SHARE = 0.5
+
+# A paragraph, heading or cell with more links than this may be a list of links.
+MAX_LINKS_IN_PROSE = 2
+
+_IN_FLOW = TEXT_BLOCKS - {"ul", "ol", "dl"} | {"td", "th", "tr"}
+_SET_PIECES = {"blockquote", "dl", "figure", "h1", "ol", "pre", "table", "ul"}
 _TABLE_FRAME = ("table", "tbody", "thead", "tr")
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |reader |user )?(comments?|replies)( ?\(\d+\))?:?"
@@ -40,7 +54,8 @@ def extract_main_text(pages: DataFrame, keep: Columns = ("page_id", "url")) -> D
 
     Pages are read on their own, so repeated rows and null ids get a result each. Null or empty
     html, or a page of nothing but furniture, gives the empty text. Broken markup is repaired as
-    far as it goes. Only the columns in `keep` are carried along.
+    far as it goes. Of subtrees with equal sums the first counts. Only the columns in `keep` are
+    carried along, and an empty table gives no rows.
     """
 
     def analyse(pages: pa.Array) -> dict[str, list]:
@@ -50,20 +65,26 @@ def extract_main_text(pages: DataFrame, keep: Columns = ("page_id", "url")) -> D
     return map_texts(pages, analyse, "text string, n_chars bigint", keep, text="html")
 
 
+class Reading(NamedTuple):
+    """Per node its weighted density and the sum of its children's, and what follows from them."""
+
+    densities: list[float]
+    sums: list[float]
+    core: Node
+    threshold: float
+
+
 def main_text(html: str) -> str:
     """The article's blocks, each with single spaces, in page order with a blank line between."""
     nodes = parse_page(html)
     _settle_furniture(nodes)
-    densities = [composite_density(node, nodes[0]) for node in nodes]
-    sums = [0.0] * len(nodes)
-    for node in nodes[1:]:
-        if not node.is_furniture:
-            sums[node.parent.number] += densities[node.number]
-
     title, article = _main_title(nodes)
-    core = _core(nodes, sums, title, article)
-    threshold = min(densities[node.number] for node in _path_to_body(core))
+    densities, sums, core, threshold = reading = read_densities(nodes, title, article)
     is_dense = [density >= threshold for density in densities]
+    for node in nodes[1:]:
+        is_outweighed = node.weight < 1 and not is_dense[node.number]
+        node.is_furniture |= node.parent.is_furniture or is_outweighed
+
     roots = _article_parts(core, nodes, is_dense)
     if article in roots:
         roots.update(_continuation(article, nodes, sums, densities, threshold))
@@ -72,24 +93,44 @@ def main_text(html: str) -> str:
     elif article:
         roots.add(article)
 
-    kept = set()
+    kept, boxes = set(), _thin_boxes(nodes, reading)
     for node in nodes:
-        is_link_list = _is_linked(node) and not is_dense[node.number]
-        is_title = "h1" in (node.tag, node.parent and node.parent.tag)
-        if node in roots or node.parent in kept and (is_title or not is_link_list):
+        is_clutter = node in boxes or not is_dense[node.number] and _is_link_list(node, nodes)
+        if node in roots or node.parent in kept and not is_clutter:
             kept.add(node)
     runs = [node for node in nodes if node.text and node in kept and not node.is_furniture]
     is_prose = any(run.link_chars < run.chars for run in runs)
     return "\n\n".join(run.text for run in runs) if is_prose else ""
 
 
+def read_densities(
+    nodes: list[Node], title: Node | None = None, article: Node | None = None
+) -> Reading:
+    """Find core and threshold. A weight holds for a whole subtree, unless that has the core."""
+    plain = [composite_density(node, nodes[0]) for node in nodes]
+
+    def weighted() -> list[float]:
+        weights = [1.0]
+        for node in nodes[1:]:
+            weights.append(weights[node.parent.number] * node.weight)
+        return [weight * density for weight, density in zip(weights, plain)]
+
+    sums = [0.0] * len(nodes)
+    for node, density in zip(nodes[1:], weighted()[1:]):
+        sums[node.parent.number] += 0 if node.is_furniture else density
+    core = _core(nodes, sums, title, article)
+    for node in _path_to_body(core):
+        node.weight = 1.0
+    return Reading(weighted(), sums, core, min(plain[node.number] for node in _path_to_body(core)))
+
+
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, raised where links are rare and lowered towards 0 where they abound."""
     if not node.chars:
         return 0.0
     tags, link_chars = max(node.tags, 1), max(node.link_chars, 1)
     own_links = node.chars / max(node.chars - node.link_chars, 1) * node.link_chars
-    usual_links = max(body.link_chars, 1) / body.chars * node.chars
+    usual_links = max(body.link_chars / body.chars, MIN_LINK_SHARE) * node.chars
     base = math.log(own_links + usual_links + math.e)
     scarcity = node.chars / link_chars * tags / max(node.link_tags, 1)
     return node.chars / tags * math.log(scarcity, base)
@@ -105,6 +146,43 @@ def _is_linked(node: Node) -> bool:
     return 2 * node.link_chars > node.chars
 
 
+def _is_link_list(node: Node, nodes: list[Node]) -> bool:
+    """Mostly links, and not just a heading or a piece of running text that is a link."""
+    block = node.parent if node.text else node
+    is_prose = block.tag in _IN_FLOW and node.link_tags <= MAX_LINKS_IN_PROSE
+    return _is_linked(node) and not is_prose and not _is_heading_alone(node, nodes)
+
+
+def _is_heading_alone(node: Node, nodes: list[Node]) -> bool:
+    first = nodes[min(node.number + 1, node.end - 1)]
+    return first.tag in HEADINGS and first.chars == node.chars
+
+
+def _thin_boxes(nodes: list[Node], reading: Reading) -> set[Node]:
+    """The `div`s without any text that is dense enough to be the article's own.
+
+    Spared are those around a set piece such as a table, and those that look like one that has such
+    a text, since some pages wrap every paragraph.
+    """
+    densities, _, core, threshold = reading
+    runs = [node for node in nodes if node.text and not node.is_furniture]
+    in_core = (run for run in runs if core.number < run.number < core.end)
+    own = sorted((densities[run.number], run.chars) for run in in_core)
+    reached = list(accumulate(chars for _, chars in own))
+    typical = next((each for (each, _), chars in zip(own, reached) if 2 * chars >= reached[-1]), 0)
+    bar = min(max(threshold, BOX_SHARE * typical), typical)
+
+    texts = [run for run in runs if densities[run.number] >= bar]
+    spared = _holders([core, *texts, *(node for node in nodes if node.tag in _SET_PIECES)])
+    depths = {nodes[0]: 0}
+    for node in nodes[1:]:
+        depths[node] = depths[node.parent] + 1
+    looks = {(depths[node], node.classes) for node in _holders(texts) if node.tag == "div"}
+    divs = (node for node in nodes if node.tag == "div")
+    boxes = (div for div in divs if (depths[div], div.classes) not in looks)
+    return {box for box in boxes if box not in spared and not _is_heading_alone(box, nodes)}
+
+
 def _holders(held: Iterable[Node]) -> set[Node]:
     """The given nodes and all their ancestors."""
     holders = set()
@@ -157,6 +235,7 @@ def _settle_furniture(nodes: list[Node]) -> None:
         )
         is_marked = node.is_furniture or node in comments
         node.is_furniture = node.parent.is_furniture or is_marked and not is_wrapper
+        node.weight = 1.0 if is_wrapper else node.weight
 
 
 def _main_title(nodes: list[Node]) -> tuple[Node | None, Node | None]:
@@ -165,11 +244,12 @@ def _main_title(nodes: list[Node]) -> tuple[Node | None, Node | None]:
     The title of a teaser is a link or heads a shorter article, so it gives way to the real one.
     """
     content = [node for node in nodes if node.chars and not node.is_furniture]
-    articles = {None: None}
+    articles, weights = {None: None}, {None: 1.0}
     for node in content:
         articles[node] = node if node.tag == "article" else articles[node.parent]
+        weights[node] = weights[node.parent] * node.weight
     title = max(
-        (node for node in content if node.tag == "h1"),
+        (node for node in content if node.tag == "h1" and weights[node] > 0.5),
         key=lambda node: (not _is_linked(node), articles[node].chars if articles[node] else 0),
         default=None,
     )
@@ -182,7 +262,9 @@ def _core(nodes: list[Node], sums: list[float], title: Node | None, article: Nod
     titled = (node for node in _path_to_body(title) if node.chars > 3 * title.chars)
     bonuses = [(next(mains, None), TAG_BONUS)]
     if not (article and _is_lead_only(article, nodes)):
-        bonuses += [(next(titled, None), TITLE_BONUS), (article, TAG_BONUS)]
+        story = article or _article_in_all_but_name(nodes, title)
+        around_title = next(titled, None) if article or not story else story
+        bonuses += [(around_title, TITLE_BONUS), (story, TAG_BONUS)]
     scores = list(sums)
     for block, bonus in bonuses:
         for number in range(block.number, block.end) if block else ():
@@ -190,6 +272,17 @@ def _core(nodes: list[Node], sums: list[float], title: Node | None, article: Nod
     return max(nodes, key=lambda node: scores[node.number])
 
 
+def _article_in_all_but_name(nodes: list[Node], title: Node | None) -> Node | None:
+    """The block with the title and all paragraphs; without a title, the first headed `article`."""
+    content = [node for node in nodes if node.chars and not node.is_furniture]
+    if not title:
+        headed = _holders(node for node in content if node.tag in HEADINGS and not _is_linked(node))
+        articles = (node for node in content if node.tag == "article" and node in headed)
+        return next((node for node in islice(articles, 1) if not _is_lead_only(node, nodes)), None)
+    with_paragraphs = {node.parent for node in content if node.tag == "p"}
+    return title.parent if with_paragraphs == {title.parent} else None
+
+
 def _is_lead_only(article: Node, nodes: list[Node]) -> bool:
     """Whether it has no more than one paragraph, next to headings and such lines as a byline."""
     runs = (node for node in nodes[article.number : article.end] if node.text)

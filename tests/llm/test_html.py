@@ -1,15 +1,23 @@
 """All pages in this file are made up for the tests, and some are broken on purpose."""
 
 import html
+import math
 import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from payrank.llm.html import extraction
 from payrank.llm.html.dom import parse_page
-from payrank.llm.html.extraction import composite_density, extract_main_text, main_text
+from payrank.llm.html.extraction import (
+    composite_density,
+    extract_main_text,
+    main_text,
+    read_densities,
+)
 from payrank.llm.queries import page_texts
 from payrank.llm.tables import PAGES
 from payrank.operators.small_tables import literal_table
@@ -69,6 +77,92 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+ARTICLES = {
+    "ad-free body": f'{TITLE}<div class="content ad-free">{FIRST}{SECOND}</div>',
+    "shareable body": f'{TITLE}<div class="article-body js-share-selection">{FIRST}{SECOND}</div>',
+    "related work": f"{TITLE}{FIRST}<section id=related-work>{SECOND}</section>",
+    "share price": STORY.replace("Yes.", "Y<span class=share-price>es</span>."),
+    "heading that links to itself": STORY.replace("<p>Yes.</p>", "<h2><a href=#y>Yes.</a></h2>"),
+    "paragraph that is a link": STORY.replace("Yes.", "<a href=/y>Yes</a>."),
+    "wrapped paragraphs": STORY.replace("<p>", "<div class=x><p>").replace("</p>", "</p></div>"),
+    "wrapped code": STORY.replace("<p>Yes.</p>", "<div class=code><pre>Yes.</pre></div>"),
+    "boxes with foreign names": f"""{TITLE}{FIRST}<div class=werbung>{prose(7, 15)}</div>{SECOND}
+        <div class=kommentare><h3>Kommentare</h3>{f"<div><p>{prose(8, 20)}</p></div>" * 4}</div>""",
+}
+
+
+@pytest.mark.parametrize("article", ARTICLES)
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav>"], ids=["bare", "with a menu"])
+def test_density_and_not_a_name_decides_inside_the_article(article, menu):
+    assert main_text(f"{menu}<article>{ARTICLES[article]}</article>") == "\n\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize("classes", ["entry-content comments-open", "sidebar"])
+def test_the_only_text_of_a_page_stays_whatever_it_is_called(classes):
+    assert main_text(f'<div class="{classes}">{FIRST}{SECOND}</div>') == "\n\n".join(BLOCKS[1:])
+
+
+def test_without_densities_nameless_furniture_would_stay(monkeypatch):
+    monkeypatch.setattr(extraction, "composite_density", lambda node, body: 1.0)
+    for page in (LAYOUTS["nameless comments"], f"<article>{ARTICLES['boxes with foreign names']}"):
+        assert main_text(page) != "\n\n".join(BLOCKS)
+
+
+# A tree is a list of trees, or a paragraph of so many plain and linked characters.
+PARAGRAPHS = st.tuples(st.integers(1, 400), st.sampled_from([0, 0, 5, 90]))
+TREES = st.recursive(PARAGRAPHS, lambda trees: st.lists(trees, min_size=1, max_size=4))
+
+
+@given(st.lists(TREES, min_size=1, max_size=4))
+def test_densities_sums_and_threshold_equal_a_recursive_version(page):
+    def markup(tree):
+        if isinstance(tree, list):
+            return f"<div>{''.join(map(markup, tree))}</div>"
+        return f"<p>{'x' * tree[0]}" + f"<a href=/>{'y' * tree[1]}</a>" * bool(tree[1]) + "</p>"
+
+    def counts(tree):
+        """Characters, linked characters, tags and links below a node."""
+        if isinstance(tree, tuple):
+            return sum(tree), tree[1], bool(tree[1]), bool(tree[1])
+        chars, linked, tags, links = map(sum, zip(*map(counts, tree)))
+        return chars, linked, tags + len(tree), links
+
+    def density(tree):
+        (chars, linked, tags, links), (all_chars, all_linked, *_) = counts(tree), counts(page)
+        usual = max(all_linked / all_chars, 0.05) * chars
+        base = math.log(chars / (chars - linked) * linked + usual + math.e)
+        scarcity = chars / (linked or 1) * (tags or 1) / (links or 1)
+        return chars / (tags or 1) * math.log(scarcity, base)
+
+    def visit(tree, above):
+        """Density, sum and least density up to the body, of every node in page order."""
+        own, least = density(tree), min(above, density(tree))
+        if isinstance(tree, tuple):
+            return [(own, own, least), (own, 0, least)]
+        below = [node for child in tree for node in visit(child, least)]
+        return [(own, sum(map(density, tree)), least), *below]
+
+    densities, sums, thresholds = zip(*visit(page, math.inf))
+
+    reading = read_densities(parse_page("".join(map(markup, page))))
+
+    assert reading.densities == pytest.approx(densities) and reading.sums == pytest.approx(sums)
+    assert sums[reading.core.number] == pytest.approx(max(sums))
+    assert reading.threshold == pytest.approx(thresholds[reading.core.number])
+
+
+def test_of_subtrees_with_equal_sums_the_first_counts():
+    one, other = (f"<div>{f'<p>{letter * 300}</p>' * 3}</div>" for letter in "xy")
+    assert set(main_text(f"{one}{LINKS}{other}")) == {"x", "\n"}
+
+
+def test_sample_pages_come_out_the_same_without_any_telling_tag_or_class(dataset):
+    pages = pq.read_table(PAGES.path(dataset("sf0.1").path))["html"].to_pylist()
+    for page in pages:
+        plain = re.sub(r"(</?)(article|aside|footer|header|main|nav)\b", r"\1div", page)
+        assert main_text(re.sub(r' (class|id)="[^"]*"', "", plain)) == main_text(page)
+
+
 def test_references_are_decoded_and_inline_markup_leaves_no_trace():
     page = "<div><p> a&amp;b\n\t<b>bo</b>ld &#128512;<br><a href=x>a link</a> &lt;p&gt;<p><i>open"
     assert main_text(page) == "a&b bold 😀 a link <p>\n\nopen"
