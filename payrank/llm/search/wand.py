@@ -1,13 +1,14 @@
-"""Block-max WAND (Ding and Suel, 2011) in one shard, with arrays in place of cursors.
+"""Block-max WAND (Ding and Suel, 2011) in one shard, a stride of blocks at a time.
 
-A document has to pass three tests against the threshold, the k-th best score known so far:
+Every list of a query has a cursor, and all move forwards in document order. The threshold is the
+k-th best score so far. Each step does this:
 
-1. Pivot. Lists are lined up longest first, as their cursors would be, and their maxima are added
-   up. Those before the pivot cannot reach the threshold together and are never walked through.
-2. Block maxima. What the other lists give a document, plus the greatest scores that the skipped
-   lists have in its block, must reach the threshold.
-3. Full score. Survivors are looked up in the skipped lists, most promising first, and every
-   improvement raises the threshold for those still waiting.
+1. Pivot. With the cursors in order, the lists' maxima are added up until they reach the threshold.
+   No document before that cursor can compete, so the others jump there.
+2. Block maxima. In the stride from the pivot on, a block is skipped unless the greatest scores that
+   the lists have in it reach the threshold together.
+3. Scoring. In the other blocks, lists that cannot reach the threshold together are not read but
+   only probed, for the documents that the rest and the block maxima leave in the running.
 """
 
 from typing import NamedTuple
@@ -18,10 +19,11 @@ import pyarrow as pa
 from payrank.llm.ragged import offsets_of, owners_of, ranges, runs_of
 
 BLOCK_DOCS = 32
+STRIDE_BLOCKS = 128
 
-# The pivot is placed where the maxima reach this share of the threshold. Any share up to 1 is
-# exact; an earlier pivot walks more postings and leaves fewer documents to look up.
-PIVOT_SHARE = 0.6
+# Lists are only probed while their maxima stay below this share of the threshold. Any share up to 1
+# is exact; a smaller one reads more postings and leaves fewer documents to probe for.
+PROBED_SHARE = 0.6
 
 # Term scores are multiples of this, so their sums are the same in any order and ties are true.
 SCORE_STEP = 2.0**-30
@@ -34,6 +36,23 @@ class Bm25(NamedTuple):
     b: float = 0.75
 
 
+class _Leaders:
+    """The best `k` documents so far, and the score that another needs to join them."""
+
+    def __init__(self, k: int, threshold: float) -> None:
+        self.k, self.threshold = k, max(threshold, SCORE_STEP)
+        self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0)
+
+    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        if (is_enough := scores >= self.threshold).any():
+            ids = np.concatenate([self.ids, ids[is_enough]])
+            scores = np.concatenate([self.scores, scores[is_enough]])
+            best = np.lexsort([ids, -scores])[: self.k]
+            self.ids, self.scores = ids[best], scores[best]
+            if len(best) == self.k:
+                self.threshold = self.scores[-1]
+
+
 class ShardSearcher:
     """The scored lists of one shard for some terms. Lists are numbered from the longest."""
 
@@ -65,73 +84,105 @@ class ShardSearcher:
         self.scores *= np.repeat(weights[wanted] * (bm25.k1 + 1) / SCORE_STEP, self.counts)
         np.ceil(self.scores, out=self.scores)
         self.scores *= SCORE_STEP
+        self.list_max = np.maximum.reduceat(self.scores, self.starts[:-1])
         self._summarize_blocks()
-        self.postings_walked = self.documents_scored = 0
+        self.blocks_skipped = self.postings_walked = self.documents_scored = 0
 
     def _summarize_blocks(self) -> None:
-        """Per long list and block: the best score, who is there, and the first of their postings.
+        """Per long list and block: the best score, who is there, and the first posting from there.
 
-        A list with fewer postings than there are blocks is quicker to walk than to skip.
+        A list with fewer postings than there are blocks is its own table of maxima.
         """
         self.blocks = -(-len(self.doc_ids) // BLOCK_DOCS)
-        long = self.counts[self.counts >= self.blocks]
-        block, place = np.divmod(self.postings[: long.sum()], BLOCK_DOCS)
-        cells = owners_of(long) * self.blocks + block
-        firsts, _ = runs_of(cells)
+        self.long_lists, width = int((self.counts >= self.blocks).sum()), self.blocks + 1
+        self.cells = owners_of(self.counts) * width + self.postings // BLOCK_DOCS
+        of_long = slice(self.starts[self.long_lists])
+        firsts, sizes = runs_of(self.cells[of_long])
 
         def table(values: np.ndarray) -> np.ndarray:
-            filled = np.zeros((len(long), self.blocks), values.dtype)
-            filled.ravel()[cells[firsts]] = values
+            filled = np.zeros((self.long_lists, width), values.dtype)
+            filled.ravel()[self.cells[firsts]] = values
             return filled
 
-        self.block_max = table(np.maximum.reduceat(self.scores[: len(cells)], firsts))
-        self.block_docs = table(np.bitwise_or.reduceat(1 << place.astype(np.uint32), firsts))
-        self.block_start = table(firsts.astype(np.int32))
-        self.list_max = self.block_max.max(axis=1)
+        bits = 1 << (self.postings[of_long] % BLOCK_DOCS).astype(np.uint32)
+        self.block_max = table(np.maximum.reduceat(self.scores[of_long], firsts))
+        self.block_docs = table(np.bitwise_or.reduceat(bits, firsts))
+        self.block_start = offsets_of(table(sizes))[:-1].astype(np.int32).reshape(-1, width)
 
     def top(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best `k` documents with any of the terms and at least `threshold`.
 
         `terms` are positions among those that the searcher was made for. Ties go to the least id.
         """
-        lists = np.sort(self.list_of_term[terms])
-        _, long, short = np.split(lists, np.searchsorted(lists, [0, len(self.list_max)]))
-        walked = self._walk(short)
-        if not threshold and len(walked) > k:
-            likely = np.argpartition(walked, -k)[-k:]
-            threshold = (walked[likely] + self._look_up(long, likely)).min()
-
-        pivot = np.searchsorted(np.cumsum(self.list_max[long]), PIVOT_SHARE * threshold)
-        skipped = long[:pivot]
-        walked += self._walk(long[pivot:])
-        bounds = walked + np.repeat(self.block_max[skipped].sum(axis=0), BLOCK_DOCS)
-        (waiting,) = (bounds >= max(threshold, SCORE_STEP)).nonzero()
-        waiting = waiting[np.argsort(-bounds[waiting])]
-
-        ids, scores, step = self.doc_ids[:0], walked[:0], 4 * k
+        lists, leaders = np.sort(self.list_of_term[terms]), _Leaders(k, threshold)
+        lists = lists[lists >= 0]
+        cursors, ends = self.starts[lists], self.starts[lists + 1]
+        self.blocks_skipped += self.blocks
+        while (first := self._pivot(lists, cursors, leaders.threshold)) is not None:
+            last = min(first + STRIDE_BLOCKS, self.blocks)
+            starts, cursors = self._seek(lists, [first, last]).T
+            self._search_stride(lists, starts, cursors, first, last, leaders)
+            is_live = cursors < ends
+            lists, cursors, ends = lists[is_live], cursors[is_live], ends[is_live]
+        return leaders.ids, leaders.scores
+
+    def _pivot(self, lists: np.ndarray, cursors: np.ndarray, threshold: float) -> int | None:
+        """The block of the first document that could reach the threshold, if there is one."""
+        current = self.postings[cursors]
+        in_order = current.argsort()
+        pivot = self.list_max[lists[in_order]].cumsum().searchsorted(threshold)
+        return int(current[in_order[pivot]]) // BLOCK_DOCS if pivot < len(lists) else None
+
+    def _seek(self, lists: np.ndarray, blocks: list[int]) -> np.ndarray:
+        """Per list (row) and block (column), the first posting from there on."""
+        long = lists.searchsorted(self.long_lists)
+        searched = self.cells.searchsorted(lists[long:, None] * (self.blocks + 1) + blocks)
+        return np.concatenate([self.block_start[lists[:long, None], blocks], searched])
+
+    def _search_stride(
+        self,
+        lists: np.ndarray,
+        starts: np.ndarray,
+        stops: np.ndarray,
+        first: int,
+        last: int,
+        leaders: _Leaders,
+    ) -> None:
+        """Offer the leaders whoever can join them from the blocks `first` up to `last`."""
+        long = lists[: lists.searchsorted(self.long_lists)]
+        sums = self._walk(starts[len(long) :], stops[len(long) :], first, last)
+        maxima = self.block_max[long, first:last]
+        is_open = maxima.sum(axis=0) + sums.max(axis=1) >= leaders.threshold
+        if not is_open.any():
+            return
+        self.blocks_skipped -= is_open.sum()
+
+        probed = self.list_max[long].cumsum().searchsorted(PROBED_SHARE * leaders.threshold)
+        padded = np.concatenate([[False], is_open, [False]])
+        (turns,) = (padded[1:] != padded[:-1]).nonzero()
+        edges = self.block_start[long[probed:, None], first + turns]
+        sums += self._walk(edges[:, ::2].ravel(), edges[:, 1::2].ravel(), first, last)
+        bounds, sums = (sums + maxima[:probed].sum(axis=0)[:, None]).ravel(), sums.ravel()
+        (waiting,) = (bounds >= leaders.threshold).nonzero()
+        waiting, step = waiting[(-bounds[waiting]).argsort()], 4 * leaders.k
         while len(waiting):
             batch, waiting, step = waiting[:step], waiting[step:], 4 * step
-            ids = np.concatenate([ids, self.doc_ids[batch]])
-            scores = np.concatenate([scores, walked[batch] + self._look_up(skipped, batch)])
-            best = np.lexsort([ids, -scores])[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                threshold = max(threshold, scores[-1])
-            waiting = waiting[bounds[waiting] >= threshold]
-        enough = scores >= max(threshold, SCORE_STEP)
-        return ids[enough], scores[enough]
-
-    def _walk(self, lists: np.ndarray) -> np.ndarray:
-        """What the lists give every document of the shard."""
-        chosen = ranges(self.starts[lists], self.counts[lists])
+            docs = batch + first * BLOCK_DOCS
+            leaders.offer(self.doc_ids[docs], sums[batch] + self._probe(long[:probed], docs))
+            waiting = waiting[bounds[waiting] >= leaders.threshold]
+
+    def _walk(self, starts: np.ndarray, stops: np.ndarray, first: int, last: int) -> np.ndarray:
+        """What some ranges of postings give each document (column) of a stride's blocks (rows)."""
+        chosen = ranges(starts, stops - starts)
         self.postings_walked += len(chosen)
-        docs, scores = self.postings.take(chosen), self.scores.take(chosen)
-        return np.bincount(docs, scores, self.blocks * BLOCK_DOCS).astype(float, copy=False)
+        docs, size = self.postings.take(chosen) - first * BLOCK_DOCS, (last - first) * BLOCK_DOCS
+        sums = np.bincount(docs, self.scores.take(chosen), size).astype(float, copy=False)
+        return sums.reshape(-1, BLOCK_DOCS)
 
-    def _look_up(self, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    def _probe(self, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """What some long lists give the documents, without touching any other posting."""
         self.documents_scored += len(docs)
-        cells = lists[:, None] * self.blocks + docs // BLOCK_DOCS
+        cells = lists[:, None] * (self.blocks + 1) + docs // BLOCK_DOCS
         present, own_bit = self.block_docs.take(cells), 1 << (docs % BLOCK_DOCS).astype(np.uint32)
         postings = self.block_start.take(cells) + np.bitwise_count(present & (own_bit - 1))
         return (self.scores.take(postings, mode="clip") * (present & own_bit != 0)).sum(axis=0)

@@ -8,6 +8,7 @@ import pytest
 
 from payrank.llm import staging
 from payrank.llm.queries import related_documents
+from payrank.llm.search import wand
 from payrank.llm.search.index import build_index, open_index
 from payrank.llm.search.top_k import search
 from payrank.llm.search.wand import Bm25, ShardSearcher
@@ -78,6 +79,22 @@ def test_pruning_leaves_most_postings_and_documents_untouched(spark):
     assert searcher.postings_walked < counts.sum() / 10 and searcher.documents_scored < 100
 
 
+@pytest.mark.parametrize("stride", [1, 7, 128])
+def test_cursors_skip_most_blocks_and_find_the_same_at_any_stride(spark, monkeypatch, stride):
+    monkeypatch.setattr(wand, "STRIDE_BLOCKS", stride)
+    rows = [(at, prose(at, 20) + " rare" * (at % 500 == 3)) for at in range(32_000)]
+    index = build_index(documents(spark, rows, 1))
+    (shard,), holders = index.shards.toArrow().to_struct_array(), dict(tuples(index.terms))
+    terms = hash_words(pa.array(["w1", "w2", "w9", "rare"]))
+    weights = np.log(32_001 / (np.array([holders[term] for term in terms]) + 0.5))
+    searcher = ShardSearcher(shard, terms, weights, Bm25(), index.n_words / index.n_docs)
+
+    ids, _ = searcher.top(np.arange(len(terms)), 3, 0.0)
+
+    assert list(ids) == [hit[2] for hit in brute_force(rows, [(0, "w1 w2 w9 rare")], 3)]
+    assert searcher.blocks == 1_000 and searcher.blocks_skipped > 750
+
+
 def test_an_empty_index_or_no_queries_find_nothing(spark):
     queries = documents(spark, [(1, "word")]).withColumnRenamed("doc_id", "query_id")
     assert search(build_index(documents(spark, [])), queries).isEmpty()
