@@ -55,12 +55,13 @@ def audit_sources(
     gives empty reports.
     """
     if smoothing < 1:
-        raise ValueError("the smoothing must be at least 1, or a source without terms has no shares")
+        raise ValueError("the smoothing must be at least 1, or a silent source has no shares")
     with stored_steps(docs.sparkSession, "source_audit") as store:
         shares = term_shares(docs, min_docs, smoothing, store)
         columns = encode_columns(shares, store(reorder_vocabulary(shares, store)), page_terms)
         distances = pair_distances(store(columns), shares.groups, block_sources, store)
-        return SourceAudit(materialize(_ranked(distances)), materialize(_overused(shares, top_terms)))
+        pairs, terms = _ranked(distances), _overused(shares, top_terms)
+        return SourceAudit(materialize(pairs), materialize(terms))
 
 
 def _ranked(distances: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def pair_distances(
         "pmod(xxhash64(source), blocks) AS block",
         "explode(sequence(0L, blocks - 1)) AS partner",
     )
-    tiles = dealt.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    tiles = dealt.selectExpr("*", "least(block, partner) low", "greatest(block, partner) high")
     ddl = "lang string, source string, other string, distance bigint"
     on_pages = tiles.groupBy("lang", "page", "low", "high").applyInArrow(_compare_tile, ddl)
     return on_pages.groupBy(*GROUP, "other").agg(F.sum("distance").alias("distance"))

@@ -83,12 +83,13 @@ def _count_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
     cells, _ = runs_of(word << 32 | groups[row])
     terms, docs = runs_of(word << 32 | langs[row])
     fields = [batch["source"].take(row[cells]), pa.array(np.add.reduceat(counts, cells))]
+    by_source = pa.StructArray.from_arrays(fields, ["source", "count"])
     cells_per_term = np.diff(np.searchsorted(cells, terms), append=len(cells))
     return pa.record_batch(
         {
             "lang": batch["lang"].take(row[terms]),
             "term": words.dictionary.take(word[terms]),
             "docs": docs,
-            "uses": as_lists(pa.StructArray.from_arrays(fields, ["source", "count"]), cells_per_term),
+            "uses": as_lists(by_source, cells_per_term),
         }
     )

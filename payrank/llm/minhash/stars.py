@@ -79,14 +79,15 @@ def links_among_members(
         members = store(marked.withColumn("component", F.expr("ifnull(mark, string(component))")))
 
     meetings = open_meetings(members, "centre", block_load, store).select(*_EDGE, "meeting")
-    present = meetings.join(compared.select(*_EDGE, "n_shingles", "difference").hint("merge"), _EDGE)
+    differences = compared.select(*_EDGE, "n_shingles", "difference")
+    present = meetings.join(differences.hint("merge"), _EDGE)
     return present.groupBy("meeting").applyInArrow(
         lambda rows: _link_members(rows, threshold), "node bigint, other bigint"
     )
 
 
 def _room(sizes: Sizes, differing: Sizes, threshold: Fraction) -> Sizes:
-    """Two sets with these sizes together, and so many shingles in just one, link if this is >= 0."""
+    """Two sets of these sizes together, with so many shingles in just one, link from 0 up."""
     part, whole = threshold.as_integer_ratio()
     return (whole - part) * sizes - (whole + part) * differing
 

@@ -75,7 +75,8 @@ def build_prefix_trie(
     with stored_steps(turns.sparkSession, "prefix_trie") as store:
         prefixes = prefix_digests(turns, piece_turns, store)
         prefixes, measured = materialize_with(prefixes, store, rows=F.count("*"))
-        screened = store(screen(prefixes, CountMin.of(prefixes, measured["rows"], max_sketch_bytes)))
+        sketch = CountMin.of(prefixes, measured["rows"], max_sketch_bytes)
+        screened = store(screen(prefixes, sketch))
 
         talking = screened.where("depth = 1").select("conv_id")
         silent = store(listed.subtract(talking))
@@ -124,7 +125,9 @@ def _forks(doubtful: DataFrame, store: Store) -> DataFrame:
     three only grow along a conversation.
     """
     groups = doubtful.groupBy(DIGEST).agg(
-        F.expr("count(*) AS n"), F.expr("min(conv_id) AS owner"), F.expr("every(is_last) AS is_leaf")
+        F.expr("count(*) AS n"),
+        F.expr("min(conv_id) AS owner"),
+        F.expr("every(is_last) AS is_leaf"),
     )
     # Both sides are stored, so Spark can split a very common opening over many join tasks.
     members = doubtful.join(store(groups.where("n > 1")), DIGEST)

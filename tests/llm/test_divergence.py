@@ -59,7 +59,8 @@ def uneven_rows():
     letters = str.maketrans("0123456789", "abcdéfGHi😀")
     sources = ["hot"] * 9 + [None, "", "é", "～", "😀", *"ABCDEFG"]
     texts = (prose(at, at % 70, 300).translate(letters) for at in range(700))
-    rows = [(text, ["en", "pt", None][at % 5 % 3], sources[at % 21]) for at, text in enumerate(texts)]
+    langs = ["en", "pt", None, "en", "pt"]
+    rows = [(text, langs[at % 5], sources[at % 21]) for at, text in enumerate(texts)]
     rows += [("wb1wb_WC-wc wd", "en", twin) for twin in ("twin 1", "twin 2")] * 2
     rows += [("123 ...", "en", "silent"), (None, "en", "null"), *[("one two", "alone", "x")] * 5]
     rows += [("rare", "bare", "a"), ("words", "bare", "b"), (None, "bare", None)]

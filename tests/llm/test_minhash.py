@@ -65,10 +65,12 @@ def test_a_crowd_gets_about_one_candidate_edge_per_member(spark):
 def test_members_that_are_near_each_other_but_not_the_centre_are_linked(spark):
     sets = [(0, range(100)), (1, range(5, 105)), (2, range(12, 112)), (3, range(60, 160))]
     sets += [(4, range(62, 162)), (5, range(30, 130))]
-    table = literal_table(spark, [(at, list(own)) for at, own in sets], "set_id long, shingles array<long>")
-    edges = literal_table(spark, [(0, at, at % 2) for at in range(1, 6)], "centre long, set_id long, lot long")
+    listed = [(at, list(own)) for at, own in sets]
+    table = literal_table(spark, listed, "set_id long, shingles array<long>")
+    edges = spark.range(1, 6).selectExpr("0L AS centre", "id AS set_id", "id % 2 AS lot")
     compared = stored(stars.compare_with_centres(edges, table, THRESHOLD))
-    roots = connected_components(compared.where("is_link").selectExpr("set_id node", "centre other"))
+    links = compared.where("is_link").selectExpr("set_id AS node", "centre AS other")
+    roots = connected_components(links)
 
     late = stars.links_among_members(compared, roots, THRESHOLD, 2_000, stored)
 

@@ -43,7 +43,8 @@ def brute_force(talks):
         saved = sum(saved for _, saved in below) + own * (len(members) - 1)
         checksum = hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest()
         sizes = len(members), len(branches), leaves, saved
-        rows.append((members[0], depth, parent, *sizes, len(ends), min(ends, default=None), checksum))
+        ending = len(ends), min(ends, default=None), checksum
+        rows.append((members[0], depth, parent, *sizes, *ending))
         return leaves, saved
 
     visit(sorted(talks), 0, None)
@@ -61,7 +62,9 @@ def branching_talks():
 
 
 @pytest.mark.parametrize(("sketch_bytes", "piece_turns"), [(2**20, 1_000), (300, 4), (0, 64)])
-def test_nodes_equal_a_walked_trie_at_any_size_of_sketch(spark, monkeypatch, sketch_bytes, piece_turns):
+def test_nodes_equal_a_walked_trie_at_any_size_of_sketch(
+    spark, monkeypatch, sketch_bytes, piece_turns
+):
     monkeypatch.setattr(checksums, "CHUNK_BITS", 33)
     talks = branching_talks()
     ids = literal_table(spark, [(n,) for n in [*talks, *talks, None]], "conv_id bigint")
