@@ -1,8 +1,8 @@
 """From raw documents to token files for training.
 
 Every stage takes the session, the documents that the stage before kept, and the data folder. All
-but the last return rows of their input with every column unchanged. What a stage does with nulls,
-repeated rows and empty tables is what its operator does.
+but the last return rows of their input with every column unchanged, whatever its name. An empty
+table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -23,27 +23,42 @@ from payrank.workspace import output_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model learnt from the labels rejects. Null and empty texts stay."""
+    """Drop what a model learnt from the labels rejects.
+
+    Null and empty texts stay. Every row, repeated or not, is judged on its own whole text.
+    """
     return drop_toxic(docs, toxicity_model(docs, data_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group. Blank texts stay; rows without an id go."""
+    """Keep one row, with the least id, of each group of texts that are similar as a whole.
+
+    Null and blank texts stay. Rows without an id go, and so do the repeats of an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in the benchmark. Others stay whole."""
+    """Drop documents of which a twentieth or more stands in the benchmark. Others stay whole.
+
+    Null and empty texts stay. Every row, repeated or not, is judged on its own whole text.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, data_dir))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document up to three times, so that sources get their weights. Blank texts go."""
+    """Take each row up to three times, so that sources get their weights.
+
+    Null and blank texts go, and null is a source. However long, a text is taken whole or not.
+    """
     return mix_sources(docs, weights_in_turn(*SOURCE_WEIGHTS))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files and read them back: per row its `doc_id`, `start`, count and ids."""
+    """Write token files and read them back: per row its `doc_id`, `start`, count and ids.
+
+    Every row is encoded whole, as often as it occurs. A null or empty text is just the end id.
+    """
     return training_tokens(docs)
 
 
