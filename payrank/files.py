@@ -16,6 +16,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, located = locate(spark, path)
+    return storage.exists(located)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     storage, path = locate(spark, folder)
@@ -29,6 +34,21 @@ def complete_folders(spark: SparkSession, folder: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in storage.globStatus(markers) or []]
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path of a numbered subfolder that comes after all there are, complete or not."""
+    return f"{folder}/version={max(_versions(names_in(spark, folder)), default=0) + 1}"
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last numbered subfolder that is complete."""
+    versions = _versions(complete_folders(spark, folder))
+    return f"{folder}/version={max(versions)}" if versions else None
+
+
+def _versions(names: list[str]) -> list[int]:
+    return [int(found[1]) for name in names if (found := re.fullmatch(r"version=(\d+)", name))]
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     storage, path = locate(spark, file)
@@ -44,14 +64,13 @@ def version_of(spark: SparkSession, file: str) -> str:
 
 def open_in_task(uri: str) -> pa.NativeFile:
     """Open a file that Spark has listed. Python tasks have no Hadoop client, so pyarrow does it."""
-    storage, path = _storage_of(uri)
+    storage, path = storage_of(uri)
     return storage.open_input_file(path)
 
 
 def visible_files(path: str) -> list[str]:
     """The URIs of a file, or of all below a folder but hidden ones and the locks of editors."""
-    uri = path.rstrip("/") if re.match(r"\w+:/", path) else f"file://{quote(os.path.abspath(path))}"
-    storage, root = _storage_of(uri)
+    uri, (storage, root) = _as_uri(path), storage_of(path)
     if storage.get_file_info(root).is_file:
         return [uri]
     entries = storage.get_file_info(FileSelector(root, recursive=True))
@@ -59,5 +78,11 @@ def visible_files(path: str) -> list[str]:
     return [uri + quote(name) for name in names if not re.search(r"/([._]|~\$)", name)]
 
 
-def _storage_of(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+def storage_of(path: str) -> tuple[FileSystem, str]:
+    """The pyarrow file system that holds a URI or local path, and the path in its terms."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", _as_uri(path)))
+
+
+def _as_uri(path: str) -> str:
+    has_scheme = re.match(r"\w+:/", path)
+    return path.rstrip("/") if has_scheme else f"file://{quote(os.path.abspath(path))}"

@@ -1,10 +1,11 @@
-"""JSON exports of single tables. Each returns its rows as read back from the files."""
+"""Exports of single tables. Each returns its rows as read back from the files."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payrank.conventions import DEFAULT_RUN_DATE
+from payrank.files import next_version
 from payrank.plans import inputs
 from payrank.plans.persons import person_normalize
 from payrank.sources.json_files import (
@@ -14,6 +15,7 @@ from payrank.sources.json_files import (
     write_json_lines,
 )
 from payrank.sources.tables import BILLS
+from payrank.sources.xlsx_source import register_xlsx
 from payrank.workspace import output_folder
 
 
@@ -48,3 +50,17 @@ def score_json_export(
     scores = inputs.scores(spark, data_dir)
     write_json_arrays(scores, path)
     return read_json_export(spark, path, scores.schema, arrays=True)
+
+
+def score_workbook_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_file: int = 100_000
+) -> DataFrame:
+    """Export the score table as xlsx workbooks, for users who work in spreadsheets.
+
+    Every run adds a version to `scores`, since earlier workbooks may have been edited by hand.
+    """
+    path = next_version(spark, f"{output_folder(spark, output_dir, 'score_workbooks')}/scores")
+    scores = inputs.scores(spark, data_dir)
+    register_xlsx(spark)
+    scores.write.save(path, "xlsx", "append", sheet="Scores", maxRecordsPerFile=rows_per_file)
+    return spark.read.load(path, "xlsx", scores.schema)

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.errors import InputError
-from payrank.files import open_in_task
+from payrank.files import exists, open_in_task
 from payrank.operators.small_tables import literal_table
+from payrank.sources.xlsx_source import read_xlsx
+from payrank.workspace import stored
 
 
 @dataclass(frozen=True)
 class Table:
-    """An input table, stored as the Parquet file or folder `<data_dir>/<name>.parquet`."""
+    """An input table, stored as the Parquet file or folder `<data_dir>/<name>.parquet`.
+
+    If there is none, the first sheet of the workbook or workbooks at `<name>.xlsx` is the table.
+    """
 
     name: str
     types: dict[str, str]
@@ -44,10 +49,14 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as declared. Stops if a column is missing from the schema Spark infers."""
+        if workbooks := self._kept_in_workbooks(spark, data_dir):
+            return stored(read_xlsx(spark, workbooks, self.ddl, requireColumns=True))
         return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like `read`, but stops if any file lacks a column, which Spark would fill with nulls."""
+        if self._kept_in_workbooks(spark, data_dir):
+            return self.read(spark, data_dir)
         rows = spark.read.schema(self.ddl).parquet(self.path(data_dir))
         files = [(file,) for file in rows.inputFiles()]
         if len(files) == 1:
@@ -63,6 +72,10 @@ class Table:
             raise InputError(f"{self.name} lacks the column(s) {fault.missing} in {fault.file}")
         return rows
 
+    def _kept_in_workbooks(self, spark: SparkSession, data_dir: str) -> str | None:
+        path = f"{data_dir}/{self.name}.xlsx"
+        return path if not exists(spark, self.path(data_dir)) and exists(spark, path) else None
+
 
 def _stored_columns(uri: str) -> list[str]:
     with open_in_task(uri) as file:
@@ -188,9 +201,9 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     # Spark puts partition columns last.
-    return stored.select(rows.columns) if partition_by else stored
+    return table.select(rows.columns) if partition_by else table
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, days: Sequence[date]) -> DataFrame:
@@ -202,5 +215,5 @@ def replace_partitions(rows: DataFrame, path: str, column: str, days: Sequence[d
     # Spark replaces only the partitions that it has rows for.
     for day in set(days) - set(written.get["days"]):
         rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.where(F.col(column).isin(*days)).select(rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.where(F.col(column).isin(*days)).select(rows.columns)

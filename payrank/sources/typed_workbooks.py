@@ -13,12 +13,9 @@ from payrank.errors import InputError
 from payrank.operators.small_tables import bounded_rows
 from payrank.sources.sheets import VALUE_COLUMNS, Sheet, SheetColumn
 from payrank.sources.workbooks import dealt_to_all_cores
-from payrank.sources.xlsx import UnreadableWorkbook, Workbook, reporting_damage
+from payrank.sources.xlsx import MAX_COLUMNS, UnreadableWorkbook, Workbook, reporting_damage
 from payrank.workspace import stored
 
-# The most columns that the file format allows a sheet.
-MAX_COLUMNS = 16_384
-
 _SHEET = {"id_arquivo": pa.int64(), "sheet_number": pa.int32(), "sheet_name": pa.string()}
 _CELL = {
     "sheet_row": pa.int32(),

@@ -17,6 +17,10 @@ from payrank.errors import InputError
 
 NUMBER, BOOLEAN, TEXT, ERROR = "double", "boolean", "string", "error"
 
+# The size of a sheet, and the moment from which dates usually count their days.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+DAY_ZERO = datetime(1899, 12, 30)
+
 # A cell's value as text, and which of the four kinds it is stored as.
 Cell = tuple[str, str]
 
@@ -24,7 +28,7 @@ Cell = tuple[str, str]
 _KINDS = {"n": NUMBER, "b": BOOLEAN, "e": ERROR}
 
 # The file format writes characters that XML cannot hold as _xHHHH_.
-_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff]|FFF[EF])_")
 
 
 class UnreadableWorkbook(InputError):
@@ -62,7 +66,7 @@ class Workbook:
         """The moment from which the numbers that stand for dates count their days."""
         settings = self._index.find("{*}workbookPr")
         is_late = settings is not None and settings.get("date1904") in ("1", "true")
-        return datetime(1904, 1, 1) if is_late else datetime(1899, 12, 30)
+        return datetime(1904, 1, 1) if is_late else DAY_ZERO
 
     def rows(self, sheet: int) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Row number and non-empty cells by column number, for each row that has any."""

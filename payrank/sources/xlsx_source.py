@@ -1,6 +1,6 @@
 """The Spark data source `xlsx`: a file or folder of workbooks as one table, a partition per sheet.
 
-    spark.dataSource.register(XlsxSource)
+    register_xlsx(spark)
     spark.read.format("xlsx").option("sheet", "Bills").load("s3a://uploads/2024")
 
 Columns are matched by their header, in any order and case; one that a sheet lacks is null. A schema
@@ -11,7 +11,11 @@ and `_row` that a row comes from. The options are:
 * `samplingFiles`: from how many files a schema is inferred. `read_xlsx` infers it from all.
 * `mode`: `FAILFAST` stops at a value that does not fit its type; `PERMISSIVE` makes it null.
 * `ignoreCorruptFiles`: whether to pass over files that are no workbooks or lack the sheet.
+* `requireColumns`: whether to stop at a sheet that lacks a column of the schema.
 * `layout`: `rows`, or `columns` for a table that describes the columns of every sheet.
+
+`rows.write.format("xlsx").mode("append")` adds workbooks to a folder, with the options `sheet` for
+the name of their tab and `maxRecordsPerFile`.
 """
 
 import math
@@ -35,8 +39,8 @@ from payrank.errors import InputError
 from payrank.files import open_in_task, visible_files
 from payrank.operators.small_tables import bounded_rows
 from payrank.sources.sheets import Sheet, common_type
-from payrank.sources.typed_workbooks import MAX_COLUMNS
-from payrank.sources.xlsx import UnreadableWorkbook, Workbook, reporting_damage
+from payrank.sources.xlsx import MAX_COLUMNS, UnreadableWorkbook, Workbook, reporting_damage
+from payrank.sources.xlsx_writer import XlsxWriter
 
 SAMPLING_FILES = 20
 
@@ -47,11 +51,17 @@ _ROWS_PER_BATCH = 10_000
 _LISTING_THREADS = 32
 
 
+def register_xlsx(spark: SparkSession) -> None:
+    """Make the format known. Spark looks it up in the thread's active session, so set that too."""
+    spark.dataSource.register(XlsxSource)
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def read_xlsx(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
 ) -> DataFrame:
     """Read with the `xlsx` source. Without a schema, a Spark job infers it from every cell."""
-    spark.dataSource.register(XlsxSource)
+    register_xlsx(spark)
     if schema is None:
         columns = spark.read.load(path, "xlsx", layout="columns", **options)
         fields = columns.groupBy(F.lower("field")).agg(
@@ -89,12 +99,18 @@ class XlsxSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return XlsxReader(self.options, schema)
 
+    def writer(self, schema: StructType, overwrite: bool) -> XlsxWriter:
+        if overwrite:
+            raise InputError("the xlsx source deletes no files; append, or choose a new folder")
+        return XlsxWriter(self.options, schema)
+
 
 class XlsxReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self.workbooks, self.schema = _Workbooks(options), to_arrow_schema(schema)
         self.lists_columns = _choice(options, "layout", "rows", "columns")
         self.is_permissive = _choice(options, "mode", "failfast", "permissive")
+        self.requires_columns = _choice(options, "requireColumns", "false", "true")
 
     def partitions(self) -> list[SheetPartition]:
         return self.workbooks.sheets_of(self.workbooks.files()) or [SheetPartition(None, 1)]
@@ -126,6 +142,8 @@ class XlsxReader(DataSourceReader):
                 return pa.repeat(origin[field.name], len(rows))
             if field.name == "_row":
                 return rows.cast(field.type)
+            if self.requires_columns and field.name.lower() not in places:
+                raise InputError(f"{origin['_file']} lacks the column {field.name}")
             own = sheet.texts.filter(pc.field("sheet_column") == places.get(field.name.lower(), 0))
             convert = _converter(field.type, day_zero)
             values = [converted(text, field, convert) for text in own["text"].to_pylist()]

@@ -4,25 +4,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from payrank.errors import InputError
-from payrank.files import complete_folders, names_in, touch
-
-_PREFIX = "version="
+from payrank.files import newest_version, next_version, touch
 
 
 def save_pipeline(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Store the model as the folder's next version, which counts once it is complete."""
-    path = f"{folder}/{_PREFIX}{max(_versions(names_in(spark, folder)), default=0) + 1}"
+    path = next_version(spark, folder)
     model.save(path)
     touch(spark, f"{path}/_SUCCESS")
 
 
 def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
     """The newest complete version."""
-    versions = _versions(complete_folders(spark, folder))
-    if not versions:
-        raise InputError(f"{folder} holds no fitted model")
-    return PipelineModel.load(f"{folder}/{_PREFIX}{max(versions)}")
-
-
-def _versions(names: list[str]) -> list[int]:
-    return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+    if path := newest_version(spark, folder):
+        return PipelineModel.load(path)
+    raise InputError(f"{folder} holds no fitted model")

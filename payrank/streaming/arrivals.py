@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from payrank.errors import InputError
-from payrank.files import complete_folders, version_of
+from payrank.files import complete_folders, exists, version_of
 from payrank.sources.tables import Table
 from payrank.stores.keyed import write_folder
 
@@ -23,6 +23,8 @@ def read_arrivals(
     tells its new rows from those already taken in, and the job stops.
     """
     path, rows = table.path(data_dir), table.read(spark, data_dir)
+    if not exists(spark, path):
+        raise InputError(f"only Parquet can be streamed, and there is no {path}")
     files = rows.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{table.name}.parquet"):
         inbox = f"inbox-{version_of(spark, path)}"

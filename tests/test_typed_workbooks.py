@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 
 from payrank.errors import InputError
+from payrank.operators.small_tables import literal_table
+from payrank.plans.discounts import suggested_discount
 from payrank.plans.persons import workbook_ingest, workbook_typed_read
-from payrank.sources.tables import BILLS, PERSON_RAW
+from payrank.sources.tables import BILLS, DISCOUNT_RULES, PERSON_RAW
 from payrank.sources.typed_workbooks import TypedWorkbooks
-from payrank.sources.xlsx_source import XlsxSource, read_xlsx
+from payrank.sources.xlsx_source import read_xlsx, register_xlsx
 from tests.support import datasets
 from tests.support.comparing import assert_same_rows
 from tests.support.workbooks import typed_workbook
@@ -97,7 +99,7 @@ def test_the_source_infers_types_and_has_a_partition_per_sheet(spark, tmp_path):
     (folder / "a #1.xlsx").write_bytes(typed_workbook(TABS))
     (folder / "later/b.xlsx").write_bytes(typed_workbook({"Other": [["new", "CODE"], [True, "x"]]}))
     (folder / "~$a.xlsx").write_bytes(b"the lock of an editor")
-    spark.dataSource.register(XlsxSource)
+    register_xlsx(spark)
 
     first = spark.read.format("xlsx").load(f"{folder}/a #1.xlsx")
     merged = read_xlsx(spark, str(folder), sheet="Other")
@@ -133,6 +135,42 @@ def test_bills_in_a_spreadsheet_are_read_in_their_declared_types(spark, tmp_path
     ]
 
 
+def test_written_workbooks_read_back_unchanged(spark, tmp_path):
+    ddl = "text string, whole bigint, part double, flag boolean, day date, moment timestamp_ntz"
+    texts = [" <&> ", "a\r\nb\x01\uffff", "_x000D_", "😀", "007"]
+    moment = datetime(2023, 9, 30, 23, 59, 59, 999_000)
+    rows = [(text, 2**62 + 1, 0.1 + 0.2, True, date(1970, 1, 1), moment) for text in texts]
+    table = literal_table(spark, [*rows, (None, None, -1e-300, False, None, None)], ddl)
+    register_xlsx(spark)
+
+    table.coalesce(1).write.save(str(tmp_path), "xlsx", "append", maxRecordsPerFile=4)
+
+    assert len(list(tmp_path.glob("*.xlsx"))) == 2
+    assert rows_of(spark.read.load(str(tmp_path), "xlsx", ddl)) == rows_of(table)
+    failing = spark.range(8).selectExpr("1 / (7 - id) AS part")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        failing.write.save(str(tmp_path), "xlsx", "append")
+    with pytest.raises(Exception, match="deletes no files"):
+        table.write.save(str(tmp_path), "xlsx", "overwrite")
+    assert spark.read.load(str(tmp_path), "xlsx", ddl).count() == 6
+
+
+def test_jobs_read_input_tables_that_are_kept_in_spreadsheets(spark, tmp_path):
+    data = datasets.two_kinds(tmp_path)
+    expected = data.expected("suggested_discount")
+    register_xlsx(spark)
+    for table in (BILLS, DISCOUNT_RULES):
+        table.read(spark, data.path).write.save(f"{tmp_path}/{table.name}.xlsx", "xlsx", "append")
+        (tmp_path / f"{table.name}.parquet").unlink()
+
+    assert_same_rows(suggested_discount(spark, data.path), expected)
+
+    incomplete = typed_workbook({"Bills": [["id_transacao"]]})
+    (tmp_path / f"{BILLS.name}.xlsx/new.xlsx").write_bytes(incomplete)
+    with pytest.raises(Exception, match="new.xlsx lacks the column fiscaldocument"):
+        BILLS.read_checked(spark, data.path)
+
+
 def test_an_empty_folder_has_no_rows_and_no_schema(spark, tmp_path):
     assert read_xlsx(spark, str(tmp_path), "a string").isEmpty()
     with pytest.raises(InputError, match="give a schema"):
