@@ -9,6 +9,7 @@ from payrank.conventions import DEFAULT_RUN_DATE, DOCUMENT
 from payrank.functions.dates import year_ends
 from payrank.operators.custom_indicators import points_by_indicator, score_on_available_points
 from payrank.operators.features import with_demographics
+from payrank.operators.formulas import HIGHER_IS_BETTER, LOWER_IS_BETTER, score_by_formulas
 from payrank.operators.history import indicators_as_of
 from payrank.operators.indicators import (
     INDICATOR_COLUMNS,
@@ -72,6 +73,21 @@ def ltv_tenure_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_loyalty(bills, inputs.registered(spark, data_dir), health)
 
 
+def formula_score(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    higher: Sequence[str] = HIGHER_IS_BETTER,
+    lower: Sequence[str] = LOWER_IS_BETTER,
+) -> DataFrame:
+    """Score customers on indicators that are written as `name = SQL aggregate over bills`.
+
+    More is better for those under `higher`, and less for those under `lower`.
+    """
+    bills, persons = BILLS.read(spark, data_dir), inputs.registered(spark, data_dir)
+    return score_by_formulas(bills, persons, run_date, higher, lower)
+
+
 def streak_score(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
