@@ -14,8 +14,11 @@ from payrank.functions.numbers import repeatable_sum
 from payrank.functions.vectors import squared_distance_to
 from payrank.operators.features import FEATURES
 from payrank.operators.indicators import INDICATORS
+from payrank.operators.joins import join_lookup
+from payrank.operators.ordering import with_position
 from payrank.operators.scoring import SCORE
 from payrank.operators.small_tables import bounded_rows
+from payrank.workspace import materialize
 
 
 class Profile(NamedTuple):
@@ -72,14 +75,14 @@ def rank_clusters_by_score(clustered: DataFrame) -> DataFrame:
 
     The best cluster is gold, the worst bronze, and any between them silver.
     """
-    mean_score = repeatable_sum(SCORE) / F.count("*")
-    means = clustered.where("cluster IS NOT NULL").groupBy("cluster").agg(mean_score).collect()
-    best_first = [cluster for _, cluster in sorted((-(mean or 0), at) for at, mean in means)]
-    rank = F.array_position(F.lit(best_first).cast("array<int>"), F.col("cluster")).cast("int")
+    mean_score = F.coalesce(repeatable_sum(SCORE) / F.count("*"), F.lit(0.0)).alias("_mean")
+    means = materialize(clustered.where("cluster IS NOT NULL").groupBy("cluster").agg(mean_score))
+    ranks = with_position(means, [F.desc("_mean"), "cluster"], "_rank").drop("_mean")
+    ranked = join_lookup(clustered, ranks, "cluster").withColumn("cluster", F.expr("int(_rank)"))
     gold, silver, bronze = TIER_LABELS
     segment = f"""CASE WHEN cluster = 1 THEN '{gold}' WHEN cluster = k THEN '{bronze}'
         WHEN cluster < k THEN '{silver}' END AS nm_segmento"""
-    return clustered.withColumn("cluster", rank).selectExpr("*", segment)
+    return ranked.selectExpr(*clustered.columns, segment)
 
 
 def profiles_of_clusters(ranked: DataFrame) -> DataFrame:

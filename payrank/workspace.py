@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from functools import cache
 from itertools import count
 from typing import Any
 
@@ -26,6 +25,9 @@ OUTPUT_MARKER = "_PAYRANK_OUTPUT"
 
 Store = Callable[[DataFrame], DataFrame]
 
+# For each shared folder in use, the folder that this program has made there for `stored` tables.
+_LASTING_FOLDERS: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that all executors reach."""
@@ -79,12 +81,15 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark knows the size of such a table and plans joins by it, whereas a checkpoint inherits an
     estimate, which a loop of joins inflates until planning stalls.
     """
-    return _written(rows, f"{_lasting_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+    shared = shared_folder(rows.sparkSession)
+    if shared not in _LASTING_FOLDERS:
+        _LASTING_FOLDERS[shared] = _folder_until_exit(rows.sparkSession)
+    return _written(rows, f"{_LASTING_FOLDERS[shared]}/{uuid.uuid4().hex}")
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
-    """A function like `stored` whose tables go when the block ends, unlike its results."""
+    """A function like `stored`, whose tables go when the block ends: materialize results in it."""
     folder, numbers = output_folder(spark, None, job), count()
     try:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
@@ -98,8 +103,7 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _lasting_folder(spark: SparkSession) -> str:
+def _folder_until_exit(spark: SparkSession) -> str:
     folder = output_folder(spark, None, "tables")
     storage, own_folder = locate(spark, folder)
 
