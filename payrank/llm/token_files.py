@@ -70,7 +70,7 @@ def write_token_files(
 
     Every row is written, repeated ones as often as they occur. Rows with the same `doc_id` are
     ordered by a hash of their text, and null ids come last. A null or empty text is just the end
-    id. Other columns are ignored. A rerun replaces the files.
+    id. Other columns are ignored, and an empty table gives no rows. A rerun replaces the files.
     """
     spark, options = docs.sparkSession, layout.writer_options()
     # An unsuitable tokenizer is refused here rather than in every task.
