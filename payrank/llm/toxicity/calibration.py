@@ -23,9 +23,9 @@ class ExtremeValues(NamedTuple):
     floor: float
 
     @classmethod
-    def fit(cls, scores: Sequence[float], words: int, floor: float) -> "ExtremeValues":
+    def fit(cls, found: int, total_score: float, words: int, floor: float) -> "ExtremeValues":
         """Fit all passages of clean texts, plus one imagined so that none at all is no problem."""
-        passages, excess = len(scores) + 1, math.fsum(scores) - floor * len(scores) + 1
+        passages, excess = found + 1, total_score - floor * found + 1
         return cls(passages / (words + 1), passages / excess, floor)
 
     def surprise(self, score: float, words: int) -> float:

@@ -24,7 +24,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Columns = ("doc_
 
     Each text is scanned whole and on its own, so repeated rows and null ids get a result each. A
     null or empty text scores like any text without a telling word. Only the columns in `keep` are
-    carried along.
+    carried along. Of passages that tie, the shorter counts. An empty table gives no rows.
     """
     lexicon, extremes, calibration = model
 

@@ -1,35 +1,31 @@
 """Learning a toxicity model from documents that are labelled as a whole."""
 
+import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrank.functions.numbers import repeatable_sum
 from payrank.llm.ragged import distinct, owners_of
 from payrank.llm.similarity.shingles import shingle_sets
 from payrank.llm.staging import stored_steps
 from payrank.llm.texts import in_slices, map_texts, whole_text
 from payrank.llm.toxicity.calibration import Calibration, ExtremeValues
+from payrank.llm.toxicity.log_odds import MIN_LOG_ODDS, LeaningWords, Tally
 from payrank.llm.toxicity.passages import Lexicon, terms_of
 from payrank.llm.words import PLAIN_WORDS, split_words
 from payrank.operators.ordering import first_per_group
-from payrank.workspace import run_together
+from payrank.workspace import Store
 
 MAX_EXAMPLES = 20_000
 FOLDS = 5
 
-# The Dirichlet prior of a word or stem weighs as much as this many documents.
-PRIOR_WEIGHT = 1.0
-
-# A word or stem has log-odds of its own if they reach this bound. All other words share theirs.
-MIN_LOG_ODDS = 2.5
-
-# Its counts may be due to chance, so they must also reach a log-likelihood ratio. The folds choose
+# A word's counts may be due to chance, so they must reach a log-likelihood ratio. The folds choose
 # it among these, down to none at all: many labels afford a strict one, and few do not.
 LIKELIHOOD_RATIOS = (10.0, 5.0, 2.5, 0.0)
 
@@ -53,37 +49,23 @@ def fit_toxicity(
 
     Null labels and ids are ignored, and a document with several labels is toxic if any says so.
     Rows with the same id give one example. Without both classes no word stands out, and every text
-    gets the labels' smoothed mean, but at most one half.
+    gets the labels' smoothed mean, but at most one half. That holds for empty tables too.
     """
     with stored_steps(docs.sparkSession, "toxicity") as store:
         examples = store(_draw_examples(docs, labels, max_examples))
-        words = store(_count_words(examples))
-        fitting = (partial(_fit_model, examples, words, ratio) for ratio in LIKELIHOOD_RATIOS)
-        fits = run_together(docs.sparkSession, *fitting)
+        *without_fold, of_all = _leaning_words(store(_count_words(examples)), store)
+        trials = [[words.lexicon(ratio) for words in without_fold] for ratio in LIKELIHOOD_RATIOS]
+        unseen = store(_passages_out_of_fold(examples, trials))
+        laws = _fit_extremes(unseen)
+        judged = _weigh_evidence(unseen, laws)
+    fits = []
+    for trial, (ratio, extremes) in enumerate(zip(LIKELIHOOD_RATIOS, laws)):
+        loss, calibration = _calibrate(judged.filter(pc.field("trial") == trial))
+        fits.append((loss, ToxicityModel(of_all.lexicon(ratio), extremes, calibration)))
     # A curve that falls with the evidence has only fitted noise, so it comes last.
     return min(fits, key=lambda fit: (fit[1].calibration.slope < 0, fit[0]))[1]
 
 
-def _fit_model(
-    examples: DataFrame, counts: DataFrame, min_ratio: float
-) -> tuple[float, ToxicityModel]:
-    """The log loss on examples that their lexicon has not seen, and the model."""
-    *without_fold, lexicon = _fit_lexicons(counts, min_ratio)
-    unseen = _passages_out_of_fold(examples, without_fold)
-    clean = [(words, scores) for is_toxic, words, scores in unseen if not is_toxic]
-    extremes = ExtremeValues.fit(
-        [score for _, scores in clean for score in scores],
-        sum(words for words, _ in clean),
-        MIN_LOG_ODDS,
-    )
-    evidence = np.array([extremes.evidence(scores, words) for _, words, scores in unseen])
-    is_toxic = np.array([is_toxic for is_toxic, _, _ in unseen], bool)
-    calibration = Calibration.fit(evidence, is_toxic)
-    chances = calibration.chance(evidence)
-    loss = -np.log(np.where(is_toxic, chances, 1 - chances)).sum()
-    return float(loss), ToxicityModel(lexicon, extremes, calibration)
-
-
 def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`text`, `is_toxic` and `fold` of the drawn documents, one for each least shingle."""
 
@@ -118,89 +100,86 @@ def _count_words(examples: DataFrame) -> DataFrame:
     return counted.groupBy("word", "stem").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
 
 
-class _Tally(NamedTuple):
-    """How often something occurs in clean and in toxic examples."""
+def _per_fit(counts: DataFrame, *keys: str) -> DataFrame:
+    """The `clean` and `toxic` count of each `fit`: every fold left out in turn, and last none."""
 
-    clean: Column
-    toxic: Column
+    def without(label: str, left_out: int) -> str:
+        return " + ".join(f"{label}_{fold}" for fold in range(FOLDS) if fold != left_out)
 
-    def share(self, prior: Column) -> Column:
-        """The toxic share expected after these counts, under a prior with the given mean."""
-        return (self.toxic + PRIOR_WEIGHT * prior) / (self.clean + self.toxic + PRIOR_WEIGHT)
+    fits = (f"{n}, {without('clean', n)}, {without('toxic', n)}" for n in range(FOLDS + 1))
+    stacked = f"stack({FOLDS + 1}, {', '.join(fits)}) AS (fit, clean, toxic)"
+    return counts.selectExpr(*keys, stacked)
 
-    def departs_from(self, share: Column, min_ratio: float) -> Column:
-        total = self.clean + self.toxic
-        ratio = sum(
-            F.when(count > 0, count * F.ln(count / total / expected)).otherwise(0)
-            for count, expected in zip(self, (1 - share, share))
-        )
-        return ratio >= min_ratio
 
+def _leaning_words(words: DataFrame, store: Store) -> list[LeaningWords]:
+    """For each fit, the counts of the few words that could enter a lexicon at any ratio."""
+    sums = [F.expr(f"ifnull(sum({cell}), 0) AS {cell}") for cell in _CELLS]
+    totals = [Tally(row.clean + 1, row.toxic + 1) for row in _per_fit(words.agg(*sums)).collect()]
+    usual = F.lit([total.toxic_share for total in totals])[F.col("fit")]
+    share = Tally(F.col("clean"), F.col("toxic")).expected_share(usual)
+    leans = share * (1 - usual) >= 0.999 * math.exp(MIN_LOG_ODDS) * usual * (1 - share)
 
-def _without_each_fold(label: str, count: str = "{}") -> Column:
-    """An array of a class's counts with each fold left out in turn, and last with none."""
-    cells = [count.format(f"{label}_{fold}") for fold in range(FOLDS)]
-    sums = (" + ".join(cells[:out] + cells[out + 1 :]) for out in range(FOLDS + 1))
-    return F.expr(f"array({', '.join(sums)})")
+    stems = _per_fit(words.groupBy("stem").agg(*sums), "stem").where(leans)
+    stems = store(stems.withColumnsRenamed({label: f"stem_{label}" for label in _CLASSES}))
+    counted = _per_fit(words, "word", "stem").join(stems, ["fit", "stem"], "left")
+    listed = counted.where(leans | F.col("stem_toxic").isNotNull()).fillna(0).toArrow()
+    return [
+        LeaningWords.of(listed.filter(pc.field("fit") == fit), total)
+        for fit, total in enumerate(totals)
+    ]
 
 
-def _fit_lexicons(words: DataFrame, min_ratio: float) -> list[Lexicon]:
-    """A lexicon without each fold, and last that of all examples.
-
-    A stem's prior is the toxic share of all words; a word's is that of its stem, if it stands out.
-    """
-    totals = words.agg(*(_without_each_fold(label, "ifnull(sum({}), 0)") for label in _CLASSES))
-    clean, toxic = np.array(totals.first()) + 1.0
-    of_stems = {f"stem_{cell}": F.sum(cell).over(Window.partitionBy("stem")) for cell in _CELLS}
-    rows = words.withColumns(of_stems).select(
-        "*", F.posexplode(F.lit((toxic / (clean + toxic)).tolist())).alias("fit", "usual")
-    )
-    labels = [prefix + label for prefix in ("", "stem_") for label in _CLASSES]
-    rows = rows.withColumns({label: _without_each_fold(label)[F.col("fit")] for label in labels})
-    word, stem = _Tally(rows.clean, rows.toxic), _Tally(rows.stem_clean, rows.stem_toxic)
-    usual = rows.usual
-
-    def log_odds(share: Column) -> Column:
-        return F.ln(share / (1 - share) * (1 - usual) / usual)
-
-    stem_odds = log_odds(stem.share(usual))
-    stem_tells = stem.departs_from(usual, min_ratio) & (stem_odds >= MIN_LOG_ODDS)
-    word_odds = log_odds(word.share(F.when(stem_tells, stem.share(usual)).otherwise(usual)))
-    word_tells = word.departs_from(usual, min_ratio) & (word_odds >= MIN_LOG_ODDS)
-    odds = word_odds.alias("word_odds"), F.when(stem_tells, stem_odds).alias("stem_odds")
-    telling = rows.where(stem_tells | word_tells)
-    listed = telling.select("fit", "word", "stem", *_CLASSES, *odds).toArrow()
-    fits = (listed.filter(pc.field("fit") == fit) for fit in range(FOLDS + 1))
-    return list(map(_lexicon, fits, clean, toxic))
-
-
-def _lexicon(listed: pa.Table, clean: float, toxic: float) -> Lexicon:
-    """A word that its own counts clear is listed too, so that its stem does not speak for it."""
-    word_odds = listed["word_odds"].to_numpy()
-    tells = word_odds >= MIN_LOG_ODDS
-    told_clean, told_toxic = (listed[label].to_numpy()[tells].sum() for label in _CLASSES)
-    other = min(np.log((1 - told_toxic / toxic) / (1 - told_clean / clean)), -1e-3)
-    stems = listed.drop_null()
-    terms = np.concatenate([listed["word"], stems["stem"]])
-    log_odds = np.concatenate([np.where(tells, word_odds, other), stems["stem_odds"]])
-    terms, firsts = np.unique(terms, return_index=True)
-    return Lexicon(terms, log_odds[firsts], float(other))
-
-
-def _passages_out_of_fold(
-    examples: DataFrame, lexicons: list[Lexicon]
-) -> list[tuple[bool, int, list[float]]]:
-    """Per example: its label, its length, and its passages' scores without its own fold."""
+def _passages_out_of_fold(examples: DataFrame, trials: list[list[Lexicon]]) -> DataFrame:
+    """Per example and `trial`: its label, length, and passages' scores without its own fold."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             for fold in pc.unique(batch["fold"]):
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 words, counts = split_words(own["text"], PLAIN_WORDS)
-                passages = lexicons[fold.as_py()].passages(words, counts)
-                scores = [[passage.score for passage in found] for found in passages]
-                scores = pa.array(scores, pa.list_(pa.float64()))
-                yield pa.record_batch({"toxic": own["is_toxic"], "words": counts, "scores": scores})
-
-    scored = examples.mapInArrow(per_task, "toxic boolean, words bigint, scores array<double>")
-    return sorted(map(tuple, scored.collect()))
+                for trial, lexicons in enumerate(trials):
+                    passages = lexicons[fold.as_py()].passages(words, counts)
+                    scores = [[passage.score for passage in found] for found in passages]
+                    yield pa.record_batch(
+                        {
+                            "trial": np.full(len(own), trial),
+                            "is_toxic": own["is_toxic"],
+                            "words": counts,
+                            "scores": pa.array(scores, pa.list_(pa.float64())),
+                        }
+                    )
+
+    ddl = "trial bigint, is_toxic boolean, words bigint, scores array<double>"
+    return examples.mapInArrow(per_task, ddl)
+
+
+def _fit_extremes(unseen: DataFrame) -> list[ExtremeValues]:
+    """For each trial, the law of the passages in clean examples."""
+    total = repeatable_sum("aggregate(scores, 0D, (sum, score) -> sum + score)")
+    sums = F.sum(F.size("scores")), total, F.sum("words")
+    clean = unseen.where("NOT is_toxic").groupBy("trial").agg(*sums)
+    found = {trial: figures for trial, *figures in clean.collect()}
+    return [
+        ExtremeValues.fit(*found.get(trial, (0, 0.0, 0)), MIN_LOG_ODDS)
+        for trial in range(len(LIKELIHOOD_RATIOS))
+    ]
+
+
+def _weigh_evidence(unseen: DataFrame, laws: list[ExtremeValues]) -> pa.Table:
+    """One number per example and trial, however many passages it has."""
+
+    @F.arrow_udf("double")
+    def evidence(trials: pa.Array, scores: pa.Array, words: pa.Array) -> pa.Array:
+        rows = zip(trials.to_pylist(), scores.to_pylist(), words.to_pylist())
+        return pa.array([laws[trial].evidence(*example) for trial, *example in rows], pa.float64())
+
+    weighed = unseen.select("trial", "is_toxic", evidence("trial", "scores", "words").alias("sum"))
+    return weighed.toArrow().sort_by([("is_toxic", "ascending"), ("sum", "ascending")])
+
+
+def _calibrate(judged: pa.Table) -> tuple[float, Calibration]:
+    """The log loss on the examples of one trial, and the curve that reaches it."""
+    evidence, is_toxic = judged["sum"].to_numpy(), judged["is_toxic"].to_numpy().astype(bool)
+    calibration = Calibration.fit(evidence, is_toxic)
+    chances = calibration.chance(evidence)
+    return float(-np.log(np.where(is_toxic, chances, 1 - chances)).sum()), calibration

@@ -1,14 +1,19 @@
 """The "toxic" words in this file are nonsense, made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from payrank.llm.queries import document_toxicity
-from payrank.llm.tables import LABELS
+from payrank.llm.queries import document_toxicity, is_held_out
+from payrank.llm.tables import DOCUMENTS, LABELS
+from payrank.llm.toxicity import training
 from payrank.llm.toxicity.calibration import ExtremeValues
 from payrank.llm.toxicity.passages import maximal_passages
 from payrank.llm.toxicity.scoring import drop_toxic, score_toxicity
@@ -88,6 +93,66 @@ def test_words_of_only_four_toxic_examples_are_learnt(spark):
     assert toxic.score > 0.7 > clean.score and not clean.passages
 
 
+def plain_log_odds(texts, labels, words):
+    """The log-odds of some words, with every count taken as certain."""
+    examples = zip(texts, labels)
+    counts = Counter((word, toxic) for text, toxic in examples for word in set(text.split()))
+    totals = [1 + sum(n for (_, own), n in counts.items() if own == label) for label in (0, 1)]
+
+    def estimate(matches, prior):
+        clean, toxic = (sum(counts[word, label] for word in matches) for label in (0, 1))
+        share = (toxic + prior) / (clean + toxic + 1)
+        return share, math.log(share / (1 - share) * totals[0] / totals[1])
+
+    def judge(word):
+        usual = totals[1] / sum(totals)
+        share, odds = estimate([other for other in known if other[:5] == word[:5]], usual)
+        return estimate([word], share if odds >= 2.5 else usual)[1]
+
+    known = {word for word, _ in counts}
+    telling = [word for word in known if judge(word) >= 2.5]
+    clean, toxic = (1 - sum(counts[word, at] for word in telling) / totals[at] for at in (0, 1))
+    return [judge(word) if judge(word) >= 2.5 else math.log(toxic / clean) for word in words]
+
+
+def test_odds_and_scores_equal_a_plain_version_and_all_code_compiles(spark, configure, monkeypatch):
+    configure("spark.sql.codegen.fallback", "false")
+    monkeypatch.setattr(training, "LIKELIHOOD_RATIOS", (0.0,))
+    labels = [int(at % 12 == 0) for at in range(240)]
+    texts = [insulting(at, 40) if toxic else prose(at, 40) for at, toxic in enumerate(labels)]
+    words = f"{insulting('new', 20)} grunkish {prose('rest', 15)}".split()
+
+    model = fit_toxicity(
+        documents(spark, list(enumerate(texts))),
+        literal_table(spark, enumerate(labels), LABEL_COLUMNS),
+    )
+
+    expected = plain_log_odds(texts, labels, words)
+    assert model.lexicon.scores(pa.array(words).dictionary_encode()) == pytest.approx(expected)
+    rate, decay, floor = model.extremes
+    chances = [
+        -math.expm1(-rate * len(words) * math.exp(-decay * (score - floor)))
+        for _, _, score in best_first(expected)
+    ]
+    evidence = sum(-math.log(chance) for chance in chances if chance < 0.05)
+    odds = math.exp(model.calibration.intercept) * (1 + evidence) ** model.calibration.slope
+    scored = score_toxicity(documents(spark, [(1, " ".join(words))]), model)
+    assert evidence > 0 and scored.first().score == pytest.approx(odds / (1 + odds))
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    nothing, no_labels = documents(spark, []), literal_table(spark, [], LABEL_COLUMNS)
+    assert score_toxicity(nothing, fit_toxicity(nothing, no_labels)).isEmpty()
+
+
+def test_held_out_labels_change_no_score(spark, dataset, tmp_path):
+    folder = dataset("sf0.01").path
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    LABELS.read(spark, folder).withColumn("toxic", flipped).write.parquet(LABELS.path(tmp_path))
+    DOCUMENTS.read(spark, folder).write.parquet(DOCUMENTS.path(tmp_path))
+    assert tuples(document_toxicity(spark, tmp_path)) == tuples(document_toxicity(spark, folder))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, insulting(1)), (2, None)])
     untaught = fit_toxicity(docs, literal_table(spark, [], LABEL_COLUMNS))
