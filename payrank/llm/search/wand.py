@@ -151,6 +151,11 @@ class ShardSearcher:
         """Offer the leaders whoever can join them from the blocks `first` up to `last`."""
         long = lists[: lists.searchsorted(self.long_lists)]
         sums = self._walk(starts[len(long) :], stops[len(long) :], first, last)
+        if leaders.threshold == SCORE_STEP and np.count_nonzero(sums) >= leaders.k:
+            # The documents that the short lists favour give a first threshold.
+            likely = sums.argpartition(-leaders.k, axis=None)[-leaders.k :]
+            in_long = self._probe(long, likely + first * BLOCK_DOCS)
+            leaders.threshold = (sums.take(likely) + in_long).min()
         maxima = self.block_max[long, first:last]
         is_open = maxima.sum(axis=0) + sums.max(axis=1) >= leaders.threshold
         if not is_open.any():
