@@ -13,7 +13,6 @@ with one equation per feature is left to solve. All of it is DataFrame code.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from itertools import product
 from typing import NamedTuple
 
@@ -23,15 +22,15 @@ from pyspark.sql import functions as F
 
 from payrank.conventions import DEFAULT_SEED
 from payrank.functions.draws import ticket, uniform
-from payrank.operators.joins import Lookup
-from payrank.operators.ordering import with_position
-from payrank.workspace import materialize, materialize_with
+from payrank.operators.ordering import with_position, with_total_before
+from payrank.workspace import materialize_with, stored
 
 MAX_COPIES = 3
 
-# Newton's method stops when every constraint is met to this share.
+# Newton's method stops when every constraint is met to this share. It mostly takes under ten
+# evaluations, and gives up with an error after this many.
 TOLERANCE = 1e-5
-MAX_EVALUATIONS = 30
+MAX_EVALUATIONS = 500
 
 # A penalty on the tilt lets the features give way where the targets leave them no room. It is
 # raised as far as needed to keep the tilt, per standard deviation of the features, within a bound.
@@ -82,26 +81,28 @@ def plan_mix(
 
     Null is a source like any other. A null or negative weight counts as 0, a null feature as the
     mean. A text without words gets no copy. Repeated rows and null ids are documents like any
-    other. Only the columns in `keep` are carried along, less those named like a result column.
+    other; of rows that tie in everything, any may get the extra copy. A very long text is taken
+    whole or not. Only the columns in `keep` are carried along, less those named like a result
+    column. An empty table gives no rows. If the solver does not converge, an error is raised.
     """
     features = [f"feature_{at}" for at in range(len(balance))]
     inputs = docs.withColumns({"kept": F.struct(*keep), "size": word_count()})
-    rows = inputs.select(
+    measured = inputs.select(
         "kept",
         "size",
         F.expr("coalesce(concat('0', source), '1') AS source_key"),
         ticket(seed, "mix", "doc_id", "text").alias("ticket"),
         *(F.expr(f"double({formula}) AS {name}") for formula, name in zip(balance, features)),
     )
+    rows = stored(measured)
     # Documents that must get the same rate form one cell, and the solver reads only the cells.
     alike = rows.groupBy("source_key", *features)
-    cells = materialize(alike.agg(F.sum("size").alias("words"), F.count("*").alias("n")))
+    cells = stored(alike.agg(F.sum("size").alias("words"), F.count("*").alias("n")))
     standard = _standardized(cells, features)
-    sources = Lookup.of(_targets(cells, weight, share, max_copies))
+    sources = stored(_targets(cells, weight, share, max_copies))
     sources, tilt = _solve_dual(cells.withColumns(standard), sources, features, max_copies)
-    rated = sources.join_to(rows.withColumns(standard), "source_key").withColumn(
-        "rate", F.least(F.exp(_log_rate(features, tilt)), F.lit(float(max_copies)))
-    )
+    rate = F.least(F.exp(_log_rate(features, tilt)), F.lit(float(max_copies)))
+    rated = rows.withColumns(standard).join(sources, "source_key", "left").withColumn("rate", rate)
     planned = _round_to_copies(rated).withColumn("taken", F.expr("copies * size"))
     kept = [name for name in rows.select("kept.*").columns if name.lower() not in _PLAN_COLUMNS]
     return planned.select(*(F.col("kept")[name].alias(name) for name in kept), *_PLAN_COLUMNS)
@@ -181,15 +182,12 @@ class _Point(NamedTuple):
 
 
 def _solve_dual(
-    cells: DataFrame, sources: Lookup, features: Sequence[str], max_copies: int
-) -> tuple[Lookup, np.ndarray]:
-    """The sources with their final multipliers, and the tilt. A step that overshoots is halved.
-
-    The start meets all targets, so it stands if no tilt settles, as may happen with few documents.
-    """
-    start, untilted = sources, np.zeros(len(features))
-    point = _evaluate_dual(cells, sources, features, untilted, max_copies, MIN_TILT_PENALTY)
-    tilt, best, length = untilted, point, 1.0
+    cells: DataFrame, sources: DataFrame, features: Sequence[str], max_copies: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The sources with their final multipliers, and the tilt. A step that overshoots is halved."""
+    tilt = np.zeros(len(features))
+    point = _evaluate_dual(cells, sources, features, tilt, max_copies, MIN_TILT_PENALTY)
+    best, length = point, 1.0
     for _ in range(MAX_EVALUATIONS):
         if point.error <= TOLERANCE:
             return sources, tilt
@@ -198,15 +196,18 @@ def _solve_dual(
         else:
             length /= 2
         moved = best.sources.withColumn("multiplier", F.col("multiplier") + length * F.col("step"))
-        sources = replace(sources, table=moved.select(sources.table.columns))
+        sources = moved.select(sources.columns)
         tilt = best.tilt + length * best.tilt_step
         point = _evaluate_dual(cells, sources, features, tilt, max_copies, best.penalty)
-    return start, untilted
+    raise RuntimeError(
+        f"the mix still misses a constraint by {best.error:.2g} after {MAX_EVALUATIONS} "
+        "evaluations; balance fewer features"
+    )
 
 
 def _evaluate_dual(
     cells: DataFrame,
-    sources: Lookup,
+    sources: DataFrame,
     features: Sequence[str],
     tilt: np.ndarray,
     max_copies: int,
@@ -214,7 +215,7 @@ def _evaluate_dual(
 ) -> _Point:
     """One pass over the cells, which sums up value, gradient and Hessian per source."""
     excess = F.greatest(_log_rate(features, tilt) - math.log(max_copies), F.lit(0.0))
-    rated = sources.join_to(cells, "source_key").withColumns(
+    rated = cells.join(sources, "source_key", "left").withColumns(
         {"excess": excess, "taken": F.col("words") * F.exp(_log_rate(features, tilt) - excess)}
     )
     pairs = list(product(features, repeat=2))
@@ -238,7 +239,8 @@ def _evaluate_dual(
         **{f"{f}_{g}": f"sum({f}_{g} - with_{f} * with_{g} / curvature)" for f, g in pairs},
     }
     table, sums = materialize_with(
-        rated.groupBy(sources.table.columns).agg(*map(F.expr, per_source)),
+        rated.groupBy(sources.columns).agg(*map(F.expr, per_source)),
+        stored,
         **{name: F.expr(f"ifnull({formula}, 0)") for name, formula in overall.items()},
     )
     words, size = max(sums["words"], 1), len(features)
@@ -296,22 +298,24 @@ def _allotments(rows: DataFrame) -> DataFrame:
     waiting = rows.where("copies < rate").withColumn("due", F.expr("(rate - copies) * size"))
     own_texts = "collect_list(IF(is_long, struct(size, lot, place, due), NULL)) AS texts"
     per_lot = "sum(size) AS words", "sum(due) AS due", own_texts
-    lots = materialize(waiting.groupBy(_LOT).agg(*map(F.expr, per_lot)))
+    lots = stored(waiting.groupBy(_LOT).agg(*map(F.expr, per_lot)))
     sources = lots.groupBy("source_key").agg(
         F.expr("sum(words) AS words"),
         F.expr("round(sum(due), 3) AS due"),
         F.expr("sort_array(flatten(collect_list(IF(is_long, texts, NULL))), false) AS texts"),
     )
-    settled = materialize(sources.select("source_key", _settle_long_texts().alias("settled")))
+    settled = stored(sources.select("source_key", _settle_long_texts().alias("settled")))
     served = settled.selectExpr("source_key", "true AS is_long", "inline(settled.served)")
     of_long = served.groupBy(_LOT).agg(F.expr("double(sum(size)) AS allotted"))
 
-    in_queue = Window.partitionBy("source_key").orderBy("lot")
-    ahead = F.sum("words").over(in_queue) - F.col("words")
-    left = settled.selectExpr("source_key", "settled.due AS left_over")
-    others = lots.where("NOT is_long").join(left, "source_key")
-    allotted = F.least(F.col("left_over") - ahead, "words").alias("allotted")
-    return of_long.union(others.select(*_LOT, allotted).where("allotted > 0"))
+    # All sources form one queue, which is summed in ranges, so a dominant source is spread too.
+    short = lots.where("NOT is_long").select(*_LOT, "words")
+    queued = stored(with_total_before(short, ["source_key", "lot"], "words", "ahead"))
+    fronts = queued.groupBy("source_key").agg(F.min("ahead").alias("front"))
+    ends = fronts.join(settled, "source_key").selectExpr("source_key", "front", "settled.due")
+    allotted = F.expr("least(due - (ahead - front), words) AS allotted")
+    others = queued.join(stored(ends), "source_key").select(*_LOT, allotted)
+    return of_long.union(others.where("allotted > 0"))
 
 
 def _settle_long_texts() -> Column:

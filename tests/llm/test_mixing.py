@@ -77,11 +77,58 @@ def test_sources_meet_their_targets_while_the_mean_length_is_kept(spark):
     assert tuples(again, "doc_id", "taken") == tuples(result, "doc_id", "taken")
 
 
-@pytest.mark.parametrize("evaluations", [mixing.MAX_EVALUATIONS, 1])
-def test_targets_hold_where_the_mean_length_cannot(spark, monkeypatch, evaluations):
-    monkeypatch.setattr(mixing, "MAX_EVALUATIONS", evaluations)
-    rows = [(at, "a b", "a") for at in range(400)]
-    rows += [(400, "w " * 900, "b"), (401, "w " * 700, "b")]
+def bisected(miss, low, high):
+    """Where a rising function passes zero."""
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if miss(middle) < 0 else (low, middle)
+    return high
+
+
+def dense_rates(rows):
+    """The optimum's equations solved by nested bisection, with every document in an array."""
+    targets = targets_of(rows)[1]
+    sizes = np.array([size_of(text) for _, text, _ in rows])
+    feature = np.log1p(sizes) - np.average(np.log1p(sizes), weights=sizes)
+    feature /= np.average(feature**2, weights=sizes) ** 0.5
+    members = {source: np.array([row[2] == source for row in rows]) for source in targets}
+
+    def of_source(own, target, tilt):
+        def at(multiplier):
+            return np.minimum(np.exp(multiplier + tilt * feature[own]), 3)
+
+        return at(bisected(lambda multiplier: at(multiplier) @ sizes[own] - target, -99, 99))
+
+    def rates(tilt):
+        found = np.zeros(len(rows))
+        for source, own in members.items():
+            found[own] = of_source(own, targets[source], tilt)
+        return found
+
+    def drift(tilt):
+        return np.average(feature, weights=sizes * rates(tilt))
+
+    penalty = max(mixing.MIN_TILT_PENALTY, abs(drift(0)) / mixing.MAX_TILT)
+    return rates(bisected(lambda tilt: drift(tilt) + penalty * tilt, -5, 5))
+
+
+def test_rates_equal_those_of_a_dense_solver(spark):
+    rows = lopsided_rows()
+
+    plan = plan_mix(documents(spark, rows), weights_in_turn(5, 2, 1)).where("size > 0").collect()
+
+    expected = dense_rates(rows)[[row.doc_id for row in plan]]
+    assert [row.rate for row in plan] == pytest.approx(expected, rel=1e-3)
+    assert len(set(expected)) > 100
+
+
+def opposed_rows():
+    short = [(at, "a b", "a") for at in range(400)]
+    return [*short, (400, "w " * 900, "b"), (401, "w " * 700, "b")]
+
+
+def test_targets_hold_where_the_mean_length_cannot(spark):
+    rows = opposed_rows()
 
     plan = plan_mix(documents(spark, rows), weights_in_turn(5, 2, 1), keep=["source"])
 
@@ -89,6 +136,16 @@ def test_targets_hold_where_the_mean_length_cannot(spark, monkeypatch, evaluatio
     assert dict(expected.collect()) == pytest.approx(targets_of(rows)[1], rel=1e-4)
 
 
+def test_a_solver_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_EVALUATIONS", 1)
+    with pytest.raises(RuntimeError, match="misses a constraint"):
+        plan_mix(documents(spark, opposed_rows()), weights_in_turn(5, 2, 1))
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert plan_mix(documents(spark, []), weights_in_turn(5, 2, 1)).collect() == []
+
+
 def texts_of_sizes(spark, count, size, source="'one'"):
     text = f"repeat('w ', int({size})) AS text"
     return spark.range(count).selectExpr("id AS doc_id", text, f"string({source}) AS source")
