@@ -73,7 +73,7 @@ def related_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of shingles, group of near duplicates and number of links."""
+    """Every document's number of shingles and its group of near duplicates."""
     return jaccard_join(DOCUMENTS.read(spark, data_dir))
 
 

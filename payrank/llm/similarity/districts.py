@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrank.llm.crowds import open_meetings, with_component
 from payrank.workspace import Store
 
 # The load that a district is planned for. A set weighs its shingles and a fixed amount besides,
@@ -21,34 +22,61 @@ from payrank.workspace import Store
 DISTRICT_LOAD = 500_000
 LOAD_PER_SET = 1_000
 
+# A crowd is an anchor for which this many deals move fewer sets than pairing its blocks would.
+CROWD_DEALS = 2
+IS_CROWD = f"blocks > {CROWD_DEALS + 1}"
 
-def deal_into_districts(
-    sets: DataFrame, threshold: Fraction, store: Store, district_load: int = DISTRICT_LOAD
+
+def anchored_sets(
+    sets: DataFrame, threshold: Fraction, district_load: int, store: Store
 ) -> DataFrame:
-    """Each stored set once per `district` it goes to, with those of its districts `earlier`."""
+    """Each stored set's `load`, once per `anchor` it shares, and the `blocks` that anchor needs."""
     members = store(_anchors_of_sets(sets, threshold, store))
     loads = members.groupBy("anchor").agg(F.sum("load").alias("load"), F.count("*").alias("sets"))
-    anchors = store(loads.where("sets > 1"))
-    common = (anchors.agg(F.sum("load")).first()[0] or 0) // district_load + 1
-
-    # An anchor with too much load is cut into blocks, and every two blocks get their own district.
-    blocks = anchors.selectExpr("anchor", f"ceil(load / {district_load}) AS blocks")
-    placed = members.join(blocks, "anchor").selectExpr("*", "pmod(xxhash64(set_id), blocks) AS own")
-    destinations = f"""IF(
-        blocks = 1,
-        array(pmod(xxhash64(anchor), {common})),
-        transform(
+    blocks = loads.where("sets > 1").selectExpr("anchor", f"ceil(load / {district_load}) AS blocks")
+    return store(members.join(store(blocks), "anchor"))
+
+
+def deal_into_districts(
+    sets: DataFrame, members: DataFrame, district_load: int, every_pair: bool
+) -> DataFrame:
+    """Each set once per `district` it goes to, with those of its districts `earlier`.
+
+    An anchor with too much load is cut into blocks, and every two blocks get their own district.
+    Unless `every_pair` has to meet, a crowd is instead dealt into single blocks a few times over.
+    That connects most of it at a cost in proportion to its size; `deal_open_pairs` does the rest.
+    """
+    light = members.where("blocks = 1").agg(F.sum("load")).first()[0] or 0
+    destinations = f"""CASE
+        WHEN blocks = 1 THEN array(pmod(xxhash64(anchor), {light // district_load + 1}))
+        WHEN {IS_CROWD} AND NOT {every_pair} THEN transform(
+            sequence(1, {CROWD_DEALS}),
+            deal -> xxhash64(anchor, deal, pmod(xxhash64(set_id, deal), blocks)))
+        ELSE transform(
             array_remove(sequence(0L, blocks - 1), own),
-            other -> xxhash64(anchor, least(own, other), greatest(own, other))))"""
+            other -> xxhash64(anchor, least(own, other), greatest(own, other)))
+        END"""
     routes = (
-        placed.selectExpr("set_id", f"explode({destinations}) AS district")
+        members.selectExpr("*", "pmod(xxhash64(set_id), blocks) AS own")
+        .selectExpr("set_id", f"explode({destinations}) AS district")
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_set(district)) AS route"))
     )
+    return _stops(sets, routes, "slice(route, 1, stop)")
+
+
+def deal_open_pairs(
+    sets: DataFrame, crowds: DataFrame, roots: DataFrame, district_load: int, store: Store
+) -> DataFrame:
+    """Districts in which any two sets of a crowd meet, unless `roots` connects them already."""
+    meetings = open_meetings(store(with_component(crowds, roots)), "anchor", district_load, store)
+    routes = meetings.groupBy("set_id", "component").agg(F.collect_set("meeting").alias("route"))
+    return _stops(sets, routes, "array(component)")
+
+
+def _stops(sets: DataFrame, routes: DataFrame, earlier: str) -> DataFrame:
     stops = sets.join(routes, "set_id").selectExpr("*", "posexplode(route) AS (stop, district)")
-    return stops.selectExpr(
-        "district", "set_id", "copies", "shingles", "slice(route, 1, stop) AS earlier"
-    )
+    return stops.selectExpr("district", "set_id", "copies", "shingles", f"{earlier} AS earlier")
 
 
 def _anchors_of_sets(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:

@@ -3,7 +3,8 @@
 1. `loners` sets aside the documents that provably have no link.
 2. Equal sets become one set with a number of copies.
 3. `districts` deals the sets to tasks, and `voronoi` finds the links within each.
-4. Tasks report link counts and just enough edges to connect their groups, never all pairs.
+4. Tasks report just enough edges to connect their groups, never all pairs.
+5. In a crowd of near copies, only sets that are not connected by then have to meet all others.
 """
 
 from fractions import Fraction
@@ -13,14 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.llm.similarity.districts import DISTRICT_LOAD, deal_into_districts
+from payrank.llm.crowds import with_component
+from payrank.llm.similarity.districts import (
+    DISTRICT_LOAD,
+    IS_CROWD,
+    anchored_sets,
+    deal_into_districts,
+    deal_open_pairs,
+)
 from payrank.llm.similarity.loners import find_loners
-from payrank.llm.similarity.shingles import with_shingles
+from payrank.llm.similarity.shingles import as_threshold, with_shingles
 from payrank.llm.similarity.voronoi import linked_pairs
 from payrank.llm.staging import stored_steps
-from payrank.llm.texts import whole_row, whole_text
-from payrank.operators.joins import Lookup
-from payrank.operators.ordering import first_per_group
+from payrank.llm.texts import one_row_each, whole_text
 from payrank.operators.spatial.components import connected_components, unite
 from payrank.workspace import Store, materialize
 
@@ -33,34 +39,46 @@ def jaccard_join(
     similarity: float = SIMILARITY,
     width: int = SHINGLE_WORDS,
     district_load: int = DISTRICT_LOAD,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per document: `n_shingles`, `component_id` and `n_links`.
+    """Per document: `n_shingles`, `component_id` and, if asked for, `n_links`.
 
     Two documents link if the Jaccard similarity of their sets of `width`-word shingles is at least
     `similarity`, ties included. Words stand between white space, and A-Z count as a-z. The
-    component is named by the least `doc_id` that links lead to.
+    component is named by the least `doc_id` that links lead to. To `count_links`, every two near
+    copies must be compared, which takes quadratic work in a crowd of them.
 
     A text with fewer words is one shingle; a null or blank text has none and links with nothing.
-    Rows with the same `doc_id` are one document, with the greatest of their texts. Rows without
-    an id are left out, as no result could name them. Other columns are ignored.
+    A very long text counts whole. Rows with the same `doc_id` are one document, with the greatest
+    of their texts. Rows without an id are left out, as no result could name them. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if not 0 < threshold <= 1:
-        raise ValueError("the similarity must be above 0 and at most 1")
+    threshold = as_threshold(similarity)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     with stored_steps(docs.sparkSession, "jaccard_join") as store:
         loners, suspects = _screen(texts.where("doc_id IS NOT NULL"), width, threshold, store)
         sets = store(_distinct_sets(suspects))
-        districts = deal_into_districts(sets, threshold, store, district_load).groupBy("district")
-        ddl = "set_id bigint, other bigint, links bigint"
-        links = store(districts.applyInArrow(lambda rows: _join_district(rows, threshold), ddl))
-        linked = suspects.join(store(_groups_of_sets(sets, links)), "digest", "left").selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(n_links, 0) AS n_links",
-        )
-        return materialize(linked.union(loners.selectExpr("doc_id", "n_shingles", "doc_id", "0")))
+        members = anchored_sets(sets, threshold, district_load, store)
+        districts = deal_into_districts(sets, members, district_load, every_pair=count_links)
+        links = store(_join_districts(districts, threshold))
+        roots = connected_components(links)
+
+        crowds = members.where(IS_CROWD)
+        if not count_links and not crowds.isEmpty():
+            districts = deal_open_pairs(sets, crowds, roots, district_load, store)
+            late = store(_join_districts(districts, threshold).drop("links"))
+            if not late.isEmpty():
+                roots = connected_components(late.union(roots))
+
+        groups = with_component(sets.select("digest", "set_id", "copies"), roots)
+        figures = ["doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"]
+        if count_links:
+            counts = links.groupBy(F.col("node").alias("set_id")).agg(F.expr("sum(links) AS links"))
+            groups = groups.join(counts, "set_id", "left")
+            figures.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+        grouped = suspects.drop("shingles").join(store(groups), "digest", "left")
+        everybody = grouped.unionByName(loners, allowMissingColumns=True)
+        return materialize(everybody.selectExpr(figures))
 
 
 def drop_near_duplicates(
@@ -70,10 +88,7 @@ def drop_near_duplicates(
 
     Of several rows with that id, one with the greatest text stays. Rows without an id go.
     """
-    leaders = jaccard_join(docs, similarity, width).where("doc_id = component_id").select("doc_id")
-    kept = docs.select("doc_id", whole_row()).join(leaders, "doc_id", "left_semi")
-    order = [F.desc("row.text"), F.col("row").cast("string")]
-    return first_per_group(kept, ["doc_id"], order, 1).select("row.*")
+    return one_row_each(docs, jaccard_join(docs, similarity, width).where("doc_id = component_id"))
 
 
 def _screen(
@@ -84,8 +99,7 @@ def _screen(
     ids = texts.groupBy("doc_id").count().join(loners, "doc_id", "left")
     # A repeated id is never taken for a loner, since its rows may have different texts.
     ids = store(ids.selectExpr("doc_id", "IF(count = 1, n_shingles, NULL) AS n_shingles"))
-    unsure = Lookup.of(ids.where("n_shingles IS NULL").select("doc_id"))
-    wanted = unsure.narrow(texts, "doc_id").join(unsure.hinted(), "doc_id", "left_semi")
+    wanted = texts.join(ids.where("n_shingles IS NULL"), "doc_id", "left_semi")
     suspects = with_shingles(wanted.groupBy("doc_id").agg(F.max("text").alias("text")), width)
     return ids.where("n_shingles IS NOT NULL"), store(suspects)
 
@@ -99,6 +113,11 @@ def _distinct_sets(suspects: DataFrame) -> DataFrame:
     )
 
 
+def _join_districts(stops: DataFrame, threshold: Fraction) -> DataFrame:
+    ddl = "node bigint, other bigint, links bigint"
+    return stops.groupBy("district").applyInArrow(lambda rows: _join_district(rows, threshold), ddl)
+
+
 def _join_district(rows: pa.Table, threshold: Fraction) -> pa.Table:
     """Per linked set: the least set it is connected to here, and how many documents it links."""
     rows = rows.sort_by("set_id")
@@ -109,19 +128,4 @@ def _join_district(rows: pa.Table, threshold: Fraction) -> pa.Table:
         unite(roots, one, other)
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
-    return pa.table({"set_id": ids, "other": ids[roots], "links": links}).filter(links > 0)
-
-
-def _groups_of_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Per `digest`: the `component_id` and `n_links` of each document with that set."""
-    roots = connected_components(links.selectExpr("set_id AS node", "other"))
-    counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    return (
-        sets.join(counts, "set_id", "left")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(root, set_id) AS component_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
-    )
+    return pa.table({"node": ids, "other": ids[roots], "links": links}).filter(links > 0)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from payrank.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
-from payrank.llm.similarity import voronoi
+from payrank.llm.similarity import join, voronoi
 from payrank.llm.similarity.join import drop_near_duplicates, jaccard_join
 from payrank.llm.similarity.loners import find_loners
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples
@@ -55,10 +55,38 @@ def tangled_rows():
 )
 def test_groups_and_link_counts_equal_brute_force(spark, threshold, width, load):
     rows = tangled_rows()
-    result = jaccard_join(documents(spark, rows), float(threshold), width, load)
+    result = jaccard_join(documents(spark, rows), float(threshold), width, load, count_links=True)
     assert tuples(result) == brute_force(rows, threshold, width)
 
 
+def test_crowds_that_are_dealt_into_small_blocks_lose_no_link(spark):
+    rows = tangled_rows()
+    result = jaccard_join(documents(spark, rows), district_load=8_000)
+    assert tuples(result) == in_order(row[:3] for row in brute_force(rows))
+
+
+@pytest.mark.parametrize("copies", [400, 4_000])
+def test_the_sets_moved_for_a_crowd_grow_in_proportion(spark, monkeypatch, copies):
+    moved, join_districts = [], join._join_districts
+
+    def counted(stops, threshold):
+        moved.append(stops.count())
+        return join_districts(stops, threshold)
+
+    monkeypatch.setattr(join, "_join_districts", counted)
+    template = prose("template", 300, 10**6)
+    docs = documents(spark, [(at, edited(template, at, 1)) for at in range(copies)])
+
+    result = jaccard_join(docs, district_load=50_000)
+
+    assert tuples(result, "component_id") == [(0,)] * copies
+    assert sum(moved) <= 6 * copies
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert jaccard_join(documents(spark, [])).collect() == []
+
+
 def drifting_sets(seed):
     """Stretches of a line, so that distances take all values and regions have crowded borders."""
     draw = random.Random(seed)
