@@ -16,9 +16,8 @@ from payrank.functions.vectors import projection
 from payrank.operators.clustering.eigenvectors import leading_eigenvectors
 from payrank.operators.features import CATEGORY_COLUMNS, FEATURES
 from payrank.operators.indicators import POINT_COLUMNS
-from payrank.operators.joins import Lookup
 from payrank.operators.small_tables import literal_table
-from payrank.workspace import materialize, materialize_with
+from payrank.workspace import materialize, materialize_with, stored
 
 # Customers are mapped onto this many leading axes.
 MAP_AXES = 2
@@ -131,9 +130,9 @@ class Correspondence(NamedTuple):
 
     def place(self, customers: DataFrame, names: Sequence[str]) -> DataFrame:
         """Each customer's principal coordinates under the given names; 0 in an absent dimension."""
-        positions = Lookup.of(self.categories.select("key", "position"))
+        positions = stored(self.categories.select("key", "position"))
         for name in CATEGORY_COLUMNS:
-            joined = positions.join_to(customers.withColumn("key", _category_key(name)), "key")
+            joined = customers.withColumn("key", _category_key(name)).join(positions, "key", "left")
             customers = joined.drop("key", name).withColumnRenamed("position", name)
         axes = dict.fromkeys(names, F.lit(0.0))
         for at, inertia in enumerate(self.inertias):

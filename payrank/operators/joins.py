@@ -1,157 +1,42 @@
-"""Equi-joins of very many rows to a smaller table, balanced even if one key holds a third."""
+"""Equi-joins of very many rows to another table, balanced even if one key holds a third."""
 
-import re
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrank.workspace import materialize_with
-
-# Keys are counted in this many hash buckets, so finding the hot ones shuffles next to nothing.
-KEY_BUCKETS = 4_096
+from payrank.workspace import stored
 
-# A bucket is split into shares of at least this many rows, and of four times the mean bucket.
+# A hot key is split into shares of this part of all rows, but of no fewer rows than this.
+SHARES_OF_ALL_ROWS = 1_024
 MIN_ROWS_PER_SALT = 500
 
-# A Bloom filter gets one 64-bit word per this many keys, within the broadcast threshold.
-KEYS_PER_FILTER_WORD = 4
-BYTES_PER_FILTER_WORD = 24
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A materialized table with its measured size, which decides how it is joined."""
-
-    table: DataFrame
-    row_count: int
-    size_in_bytes: int
-
-    @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
-        table, measured = materialize_with(table, rows=F.count("*"), size=F.sum(_row_bytes(table)))
-        return cls(table, measured["rows"], measured["size"] or 0)
-
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size_in_bytes <= _broadcast_threshold(self.table.sparkSession)
-
-    def hinted(self) -> DataFrame:
-        """The table, marked for a broadcast within the session's threshold, else for a shuffle."""
-        return self.table.hint("broadcast" if self.fits_broadcast else "merge")
-
-    def join_to(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
-        """Join `rows` (inner, left, left_semi or left_anti) to the table: broadcast or salted."""
-        if self.fits_broadcast:
-            joined = rows.join(self.hinted(), key, how)
-        else:
-            shuffled = self.narrow(rows, key) if how == "left_semi" else rows
-            joined = salted_join(shuffled, self.hinted(), key, how)
-        return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
-
-    def matching(self, rows: DataFrame, key: str, counts: DataFrame) -> DataFrame:
-        """The rows, read straight from files, whose key the table has.
-
-        `counts` holds each key and its number of rows, so hot keys are known without a scan.
-        """
-        if self.fits_broadcast:
-            return self.join_to(rows, key, "left_semi")
-        shares = _shares_of_hot_keys(counts)
-        # A row's place in the files is the same on a retry, and parts even identical rows.
-        salt = F.pmod(F.monotonically_increasing_id(), shares).cast("int")
-        dealt = self.narrow(rows, key).withColumn("_salt", salt)
-        copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return dealt.join(copied.hint("merge"), [key, "_salt"], "left_semi").select(rows.columns)
-
-    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
-        """Ahead of a shuffle join, drop most rows that have no partner, and none that has one."""
-        words = self.row_count // KEYS_PER_FILTER_WORD + 1
-        allowed = _broadcast_threshold(rows.sparkSession) // BYTES_PER_FILTER_WORD
-        # With eight times the keys it was made for, the filter would let most rows through.
-        if self.fits_broadcast or words > 8 * allowed:
-            return rows
-        word = f"pmod(xxhash64({key}), {min(words, allowed)})"
-        mask = " | ".join(f"(1L << ((hash({key}) >> {6 * bit}) & 63))" for bit in range(4))
-        marks = self.table.selectExpr(f"{word} AS _word", f"{mask} AS _mask")
-        bloom_filter = marks.groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
-        is_marked = F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0")
-        return rows.join(F.broadcast(bloom_filter), is_marked, "left_semi")
-
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows that may be skewed on `key` to a table of unknown size."""
-    return Lookup.of(table).join_to(rows, key, how)
+    """Join rows that may be skewed on `key` to a table of unknown size; their columns come first.
 
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """A shuffle join that deals the rows of hot keys over many tasks and copies their partners.
-
-    An inner join spreads the hot keys of both sides, any other join those of the left side.
+    The table is written before the join. Spark then knows its size, and either broadcasts it or
+    splits the skewed partitions, which it does only between plain shuffles.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    left_shares = _shares_of_hot_buckets(left, bucket)
-    right_shares = _shares_of_hot_buckets(right, bucket) if how == "inner" else None
-    salts = []
-    if left_shares is not None:
-        left, right = _deal_and_copy(left, right, left_shares, "left_salt")
-        salts.append("left_salt")
-    if right_shares is not None:
-        right, left = _deal_and_copy(right, left, right_shares, "right_salt")
-        salts.append("right_salt")
-    return left.join(right, [key, *salts], how).drop(*salts)
+    joined = rows.join(stored(table), key, how)
+    return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
+
 
+def salted_semi_join(rows: DataFrame, keys: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """The rows, read straight from files, whose key is among `keys`. Only hot keys are salted.
 
-def _rows_per_salt(rows: int) -> int:
-    return max(MIN_ROWS_PER_SALT, 4 * rows // KEY_BUCKETS)
+    `counts` holds each key and its number of rows, so the hot ones are known without a scan.
+    """
+    shares = _shares_of_hot_keys(counts)
+    # A row's place in the files is the same on a retry, and parts even identical rows.
+    dealt = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), shares).cast("int"))
+    copied = keys.select(key, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt"))
+    return dealt.join(stored(copied), [key, "_salt"], "left_semi").select(rows.columns)
 
 
 def _shares_of_hot_keys(counts: DataFrame) -> Column:
-    """Into how many shares a row's key is split. At most `KEY_BUCKETS / 8` keys have several."""
+    """Into how many shares a row's key is split. Hardly over 500 keys can have several."""
     key, count = map(F.col, counts.columns)
-    rows_per_salt = _rows_per_salt(counts.agg(F.sum(count)).first()[0] or 0)
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    rows_per_salt = max(MIN_ROWS_PER_SALT, total // SHARES_OF_ALL_ROWS)
     hot = counts.where(key.isNotNull() & (count >= 2 * rows_per_salt)).collect()
     entries = [F.lit(each) for value, rows in hot for each in (value, rows // rows_per_salt)]
     return F.coalesce(F.try_element_at(F.create_map(entries), key), F.lit(1)) if hot else F.lit(1)
-
-
-def _shares_of_hot_buckets(rows: DataFrame, bucket: Column) -> Column | None:
-    """Into how many shares a row's bucket is split; None if no bucket is hot."""
-    counts = dict(rows.groupBy(bucket).count().collect())
-    rows_per_salt = _rows_per_salt(sum(counts.values()))
-    hot = [
-        f"{number}L, {count // rows_per_salt}"
-        for number, count in counts.items()
-        if count >= 2 * rows_per_salt
-    ]
-    if not hot:
-        return None
-    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
-
-
-def _deal_and_copy(
-    dealt: DataFrame, copied: DataFrame, shares: Column, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    # Dealing by position parts identical rows. Sorting first makes a retried task deal alike.
-    ordered = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns), *dealt.columns)
-    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shares).cast("int")
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-    return ordered.withColumn(salt, share), copied.withColumn(salt, every_share)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    """Size of a row in memory, with texts and nested values at their real length."""
-    sizes = [f"{8 * len(rows.columns) + 8}L"]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind == "array<double>":
-            sizes.append(f"coalesce(16 + 8 * array_size({name}), 0)")
-        elif "<" in kind:
-            sizes.append(f"coalesce(octet_length(CAST({name} AS string)), 0)")
-    return F.expr(" + ".join(sizes))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")

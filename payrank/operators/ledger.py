@@ -10,9 +10,8 @@ from payrank.conventions import DOCUMENT
 from payrank.functions.numbers import finite
 from payrank.functions.text import is_blank
 from payrank.operators.indicators import add_tallies, classify_bills, tally_bills
-from payrank.operators.joins import Lookup
 from payrank.operators.ordering import latest_per_key
-from payrank.workspace import materialize
+from payrank.workspace import materialize, stored
 
 BILL_ID = "id_transacao"
 
@@ -36,13 +35,13 @@ def validate_bills(bills: DataFrame) -> DataFrame:
 
 def tallies_before_and_after(bills: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tallies per document over each bill once, without and with the changes applied."""
-    newest = materialize(latest_per_key(changes, BILL_ID, CHANGE_ORDER))
-    overruled = Lookup.of(newest.selectExpr(BILL_ID, "true AS overruled"))
-    marked = bills.distinct().join(overruled.hinted(), BILL_ID, "left")
-    stored = materialize(tally_bills(marked, [DOCUMENT, "overruled"]))
-    untouched = stored.where("overruled IS NULL").drop("overruled")
+    newest = stored(latest_per_key(changes, BILL_ID, CHANGE_ORDER))
+    overruled = newest.selectExpr(BILL_ID, "true AS overruled")
+    marked = bills.distinct().join(overruled, BILL_ID, "left")
+    before = materialize(tally_bills(marked, [DOCUMENT, "overruled"]))
+    untouched = before.where("overruled IS NULL").drop("overruled")
     after = untouched.unionByName(tally_bills(newest.where("NOT fl_excluida")))
-    return add_tallies(stored), add_tallies(after)
+    return add_tallies(before), add_tallies(after)
 
 
 def split_by_time(changes: DataFrame, batches: int) -> Iterator[DataFrame]:

@@ -19,7 +19,7 @@ from payrank.conventions import (
 )
 from payrank.operators.features import feature_vectors, require_unique_key
 from payrank.operators.indicators import POINT_COLUMNS, keep_registered, summarize
-from payrank.operators.joins import Lookup, join_lookup
+from payrank.operators.joins import join_lookup, salted_semi_join
 from payrank.operators.persons import append_persons, normalize_persons, widen_persons
 from payrank.operators.reports import customer_records
 from payrank.operators.sampling import sample_exact
@@ -196,7 +196,7 @@ def score_with_bills(bills: DataFrame, persons: DataFrame) -> tuple[DataFrame, D
     summary = materialize(summarize(bills))
     scores = add_score(keep_registered(summary, persons))
     counts = summary.select(DOCUMENT, "num_transacoes")
-    return scores, Lookup.of(scores.select(DOCUMENT)).matching(bills, DOCUMENT, counts)
+    return scores, salted_semi_join(bills, scores, DOCUMENT, counts)
 
 
 def _with_manual_customers(raw: DataFrame, data_dir: str, run_date: date) -> DataFrame:

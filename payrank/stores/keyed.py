@@ -4,17 +4,13 @@ Each step writes a folder of its own, which counts once Spark has marked it comp
 job therefore leaves the previous state readable, and repeating a step changes nothing.
 """
 
-from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from payrank.files import complete_folders
-from payrank.operators.joins import Lookup
 from payrank.operators.ordering import latest_per_key
 from payrank.operators.small_tables import literal_table
 
@@ -58,120 +54,51 @@ class StepFolders:
 
 
 class KeyedTable:
-    """A table with one row per key: a snapshot, overlaid by the rows that changed since.
+    """One row per key, from two Parquet tables: a first load, and the rows that each step changed.
 
-    A snapshot is a list of files that each hold one range of keys. An upsert writes only the
-    changed rows. Every `snapshot_every` upserts these are folded into the ranges that they touch,
-    and the new snapshot shares all other files with the old one. Nothing is deleted here; older
-    changes, and files that the newest snapshot does not list, may be once no reader needs them.
+    Null is a key like any other. Nothing is rewritten or deleted here; to shed a long history,
+    start another table from `read()`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        ddl: str,
-        snapshot_every: int = 16,
-        rows_per_range: int = 1_000_000,
-    ) -> None:
-        self.spark, self.key, self.ddl = spark, key, ddl
-        self.snapshot_every, self.rows_per_range = snapshot_every, rows_per_range
-        self.ranges = f"{path}/ranges"
-        key_type = StructType.fromDDL(ddl)[key].dataType.simpleString()
-        self.snapshots = StepFolders(spark, f"{path}/snapshots", f"file string, first {key_type}")
+    def __init__(self, spark: SparkSession, path: str, key: str, ddl: str) -> None:
+        self.key = key
+        self.loaded = StepFolders(spark, f"{path}/loaded", ddl)
         self.changes = StepFolders(spark, f"{path}/changes", f"{ddl}, removed boolean")
-        self._listed: tuple[list[int], list[Row]] = ([], [])
 
     def last_step(self) -> int | None:
         """The newest complete step; None before anything is stored."""
-        return max(self.snapshots.steps() + self.changes.steps(), default=None)
+        return max(self.loaded.steps() + self.changes.steps(), default=None)
 
     def start(self, rows: DataFrame, step: int = 0) -> None:
         """Store the starting rows, unless the table exists."""
         if self.last_step() is None:
-            self._write_snapshot(rows, step, old=[], replaced=[])
+            self.loaded.write(rows, step)
 
     def upsert(self, rows: DataFrame, step: int, remove_if: Column | None = None) -> None:
         """Add or replace rows by key, and remove the keys of rows for which `remove_if` holds."""
         removed = F.lit(False) if remove_if is None else remove_if
         self.changes.write(rows.withColumn("removed", removed), step)
-        files, pending = self._current()
-        if len(pending) >= self.snapshot_every:
-            touched = self._touched(files, self.changes.read(pending))
-            self._write_snapshot(self._overlaid(touched, pending), pending[-1], files, touched)
 
     def read(self) -> DataFrame:
-        """The current rows. Null is a key like any other."""
-        return self._overlaid(*self._current())
+        """The current rows."""
+        loaded, steps = self.loaded.read().drop("step"), self.changes.steps()
+        if not steps:
+            return loaded
+        changes = self.changes.read(steps)
+        return self._joined(loaded, changes, "left_anti").unionByName(self._surviving(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows for `keys`, which holds each key once. Only their ranges are read."""
-        files, pending = self._current()
-        wanted = Lookup.of(keys.select(self.key))
-        stored = self._rows_of(self._touched(files, wanted.table))
-        versions = stored.selectExpr("*", "false AS removed", "-1L AS step")
-        versions = versions.unionByName(self.changes.read(pending))
-        found = wanted.narrow(versions, self.key).join(
-            wanted.hinted().toDF("wanted"), F.expr(f"{self.key} <=> wanted"), "left_semi"
-        )
-        return self._surviving(found)
-
-    def _current(self) -> tuple[list[Row], list[int]]:
-        """The newest snapshot's files by their first key, null first, and the changes after it."""
-        newest = self.snapshots.steps()[-1:]
-        if newest != self._listed[0]:
-            files = self.snapshots.read(newest).drop("step").collect()
-            files.sort(key=lambda row: (row.first is not None, row.first))
-            self._listed = newest, files
-        pending = [step for step in self.changes.steps() if step > max(newest, default=-1)]
-        return self._listed[1], pending
-
-    def _range_of_key(self, files: Sequence[Row]) -> Column:
-        """The position of the file that a row belongs in."""
-        borders = [row.first for row in files[1:]]
-
-        @F.arrow_udf("int")
-        def position(keys: pa.Array) -> pa.Array:
-            found = (0 if key is None else bisect(borders, key) for key in keys.to_pylist())
-            return pa.array(found, pa.int32())
-
-        return position(self.key) if borders else F.lit(0)
-
-    def _touched(self, files: list[Row], keys: DataFrame) -> list[Row]:
-        if len(files) < 2:
-            return files
-        return [files[at] for (at,) in keys.select(self._range_of_key(files)).distinct().collect()]
-
-    def _rows_of(self, files: Sequence[Row]) -> DataFrame:
-        if not files:
-            return literal_table(self.spark, [], self.ddl)
-        paths = (f"{self.ranges}/{row.file}" for row in files)
-        return self.spark.read.schema(self.ddl).parquet(*paths)
-
-    def _overlaid(self, files: Sequence[Row], pending: Sequence[int]) -> DataFrame:
-        rows, changes = self._rows_of(files), self.changes.read(pending)
-        if not pending:
-            return rows
-        changed = changes.selectExpr(f"{self.key} AS changed")
-        untouched = rows.join(changed, F.expr(f"{self.key} <=> changed"), "left_anti")
-        return untouched.unionByName(self._surviving(changes))
-
-    def _write_snapshot(
-        self, rows: DataFrame, step: int, old: Sequence[Row], replaced: Sequence[Row]
-    ) -> None:
-        """Write the rows as files that cross no old border, then list them with those that stay."""
-        folder = f"{self.ranges}/step={step}"
-        ranged = rows.repartitionByRange(self.key).withColumn("range", self._range_of_key(old))
-        writer = ranged.sortWithinPartitions("range", self.key).write.partitionBy("range")
-        writer.options(maxRecordsPerFile=self.rows_per_range, partitionOverwriteMode="static")
-        writer.parquet(folder, mode="overwrite")
-
-        file = F.expr("substring_index(_metadata.file_path, '/', -3) AS file")
-        first = F.expr(f"IF(count({self.key}) < count(*), NULL, min({self.key})) AS first")
-        written = self.spark.read.schema(self.ddl).parquet(folder).groupBy(file).agg(first)
-        staying = literal_table(self.spark, set(old) - set(replaced), self.snapshots.ddl)
-        self.snapshots.write(written.union(staying).coalesce(1), step)
+        """The current rows for `keys`, by one semi join.
+
+        If the keys come from files, Spark knows when they are few, and shuffles no stored row.
+        """
+        loaded = self.loaded.read().withColumn("removed", F.lit(False))
+        versions = loaded.unionByName(self.changes.read())
+        return self._surviving(self._joined(versions, keys, "left_semi"))
+
+    def _joined(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        others = keys.select(F.col(self.key).alias("_other"))
+        return rows.join(others, F.col(self.key).eqNullSafe(F.col("_other")), how)
 
     def _surviving(self, versions: DataFrame) -> DataFrame:
         newest = latest_per_key(versions, self.key, ["step"])

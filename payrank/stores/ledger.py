@@ -17,7 +17,7 @@ from payrank.operators.ledger import BILL_ID, CHANGE_ORDER, open_bills_by_day, o
 from payrank.operators.ordering import latest_per_key
 from payrank.sources.tables import BILL_CHANGES, BILLS
 from payrank.stores.keyed import KeyedTable
-from payrank.workspace import materialize
+from payrank.workspace import scratch_tables
 
 
 class BillLedger:
@@ -38,16 +38,17 @@ class BillLedger:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletions. Their order and repetition make no difference."""
-        incoming = materialize(latest_per_key(changes, BILL_ID, CHANGE_ORDER))
         change = f"struct({', '.join(CHANGE_ORDER)})"
-        stored = self.table.lookup(incoming).selectExpr(
-            BILL_ID,
-            f"{change} AS applied",
-            f"IF(fl_excluida, NULL, struct({', '.join(BILLS.columns)})) AS previous",
-        )
-        compared = incoming.join(stored, BILL_ID, "left")
-        newer = compared.where(f"applied IS NULL OR {change} > applied")
-        self.table.upsert(newer.drop("applied"), self.table.last_step() + 1)
+        with scratch_tables(changes.sparkSession, "ledger_merge") as store:
+            incoming = store(latest_per_key(changes, BILL_ID, CHANGE_ORDER))
+            stored = self.table.lookup(incoming).selectExpr(
+                BILL_ID,
+                f"{change} AS applied",
+                f"IF(fl_excluida, NULL, struct({', '.join(BILLS.columns)})) AS previous",
+            )
+            compared = incoming.join(stored, BILL_ID, "left")
+            newer = compared.where(f"applied IS NULL OR {change} > applied")
+            self.table.upsert(newer.drop("applied"), self.table.last_step() + 1)
 
     def bills(self) -> DataFrame:
         """The current bills, each with the change that last touched it."""

@@ -10,7 +10,7 @@ from payrank.functions.text import is_blank
 from payrank.operators.ordering import latest_per_key
 from payrank.operators.persons import PERSON_DDL, normalize_persons
 from payrank.stores.keyed import KeyedTable
-from payrank.workspace import materialize
+from payrank.workspace import scratch_tables
 
 # Of several uploaded rows for a document, the greatest in these columns is the newest.
 UPLOAD_ORDER = ["ts_envio", "id_arquivo", "sheet_row"]
@@ -32,14 +32,16 @@ class PersonRegister:
         """Upsert raw workbook rows. Order and repetition of merges make no difference."""
         keyed = uploaded.where(~is_blank("nationalid"))
         newest = latest_per_key(keyed, "nationalid", UPLOAD_ORDER)
-        incoming = materialize(normalize_persons(newest, run_date, keep=UPLOAD_ORDER))
         upload = f"struct({', '.join(UPLOAD_ORDER)})"
-        stored = self.table.lookup(incoming).selectExpr(DOCUMENT, f"{upload} AS upload", "action")
-        compared = incoming.join(stored, DOCUMENT, "left")
-        newer = compared.where(f"upload IS NULL OR {upload} > upload")
         action = F.expr("IF(action IN ('kept', 'replaced'), 'replaced', 'inserted')")
-        changes = newer.withColumn("action", action).drop("upload")
-        self.table.upsert(changes, self.table.last_step() + 1)
+        with scratch_tables(uploaded.sparkSession, "register_merge") as store:
+            incoming = store(normalize_persons(newest, run_date, keep=UPLOAD_ORDER))
+            known = self.table.lookup(incoming)
+            stored = known.selectExpr(DOCUMENT, f"{upload} AS upload", "action")
+            compared = incoming.join(stored, DOCUMENT, "left")
+            newer = compared.where(f"upload IS NULL OR {upload} > upload")
+            changes = newer.withColumn("action", action).drop("upload")
+            self.table.upsert(changes, self.table.last_step() + 1)
 
     def persons(self) -> DataFrame:
         """The current persons, with the file they came from and what merging did to them."""

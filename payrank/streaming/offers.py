@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from payrank.conventions import DOCUMENT
-from payrank.operators.joins import Lookup
 from payrank.operators.scoring import SCORE
 from payrank.plans import inputs
 from payrank.sources.tables import EXTRACT_REQUESTS
 from payrank.stores.keyed import StepFolders
 from payrank.streaming.arrivals import DEFAULT_BATCHES, read_arrivals, work_off
-from payrank.workspace import output_folder
+from payrank.workspace import output_folder, stored
 
 ANSWERS_DDL = f"""id_pedido bigint, {DOCUMENT} string, found boolean, {SCORE} double,
     nm_segmento string, rate double, debt double, offer_amount double"""
@@ -19,11 +18,11 @@ ANSWERS_DDL = f"""id_pedido bigint, {DOCUMENT} string, found boolean, {SCORE} do
 def answer_writer(requests: DataFrame, offers: DataFrame, answers: StepFolders) -> DataStreamWriter:
     """Append one answer per request. The offers are computed once, not for every batch."""
     terms = [SCORE, "nm_segmento", "rate", "debt", "offer_amount"]
-    known = Lookup.of(offers.selectExpr(DOCUMENT, "true AS found", *terms))
+    known = stored(offers.selectExpr(DOCUMENT, "true AS found", *terms))
 
     def answer(batch: DataFrame, step: int) -> None:
-        answered = known.join_to(batch.select("id_pedido", DOCUMENT), DOCUMENT)
-        answers.write(answered.fillna({"found": False}), step)
+        answered = batch.select("id_pedido", DOCUMENT).join(known, DOCUMENT, "left")
+        answers.write(answered.select("id_pedido", *known.columns).fillna({"found": False}), step)
 
     return requests.writeStream.foreachBatch(answer)
 

@@ -24,9 +24,8 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, configure, monkeypatch, how, threshold):
+def test_lookup_equals_a_plain_join(spark, configure, how, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
-    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 5)
     key = "CASE WHEN id < 100 THEN 0 WHEN id < 130 THEN 99 WHEN id > 150 THEN id % 50 END AS key"
     left = spark.range(300).selectExpr("id", key)
     right = spark.range(70).selectExpr("IF(id < 30, id, nullif(id % 3, 2)) AS key", "-id AS value")
@@ -39,39 +38,29 @@ def test_lookup_equals_a_plain_join(spark, configure, monkeypatch, how, threshol
 
 def test_identical_rows_of_a_hot_key_are_spread(spark, configure, uncoalesced):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = spark.range(100_000, numPartitions=1).selectExpr("IF(id % 2 = 0, 0, id) AS key")
-    assert largest_share(joins.join_lookup(rows, spark.range(9).toDF("key"), "key")) < 0.3
-
-
-def test_narrowing_keeps_every_partner_and_few_others(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
-    rows = spark.range(100_000).selectExpr("id", "nullif(string(id), '7') AS key")
-    kept = joins.Lookup.of(rows.where("id < 5000").select("key")).narrow(rows, "key")
-    assert kept.where("id < 5000").count() == 5_000
-    assert kept.count() < 6_000
-
-
-def test_no_filter_is_broadcast_beyond_the_threshold(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
-    rows = spark.range(10_000)
-    assert joins.Lookup.of(rows).narrow(rows, "id") is rows
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(400_000, numPartitions=16).selectExpr("IF(id % 999 > 0, 0, id) AS key")
+    table = spark.range(90).groupBy(F.expr("id % 9 AS key")).count()
+    assert largest_share(joins.join_lookup(rows, table, "key")) < 0.3
 
 
 def test_keys_known_to_be_hot_are_spread_whether_they_match_or_not(spark, configure, uncoalesced):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(90_000, numPartitions=1).selectExpr("IF(id % 3 < 2, id % 3, id) AS key")
-    wanted = joins.Lookup.of(spark.range(1, 9).toDF("key"))
+    wanted = spark.range(1, 9).toDF("key")
 
-    found = wanted.matching(rows, "key", rows.groupBy("key").count())
+    found = joins.salted_semi_join(rows, wanted, "key", rows.groupBy("key").count())
 
     assert found.count() == 30_003 and largest_share(found) < 0.35
 
 
-def test_only_a_table_measured_to_be_small_is_broadcast(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
-    assert joins.Lookup.of(spark.range(20).selectExpr("'short' AS text")).fits_broadcast
-    long_texts = spark.range(20).selectExpr("repeat('x', 999) AS text")
-    assert not joins.Lookup.of(long_texts).fits_broadcast
+@pytest.mark.parametrize(("size", "is_broadcast"), [(20, True), (2_000, False)])
+def test_only_a_table_known_to_be_small_is_broadcast(spark, configure, capsys, size, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = spark.range(size).selectExpr("id", "sha2(string(id), 512) AS text")
+    joins.join_lookup(spark.range(10**6), table, "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
 def test_row_ids_are_gapless_and_the_copies_of_one_bill_are_spread(spark, uncoalesced, tmp_path):

@@ -68,7 +68,6 @@ def test_exported_bills_are_not_counted_again_and_sorted_only_for_their_join(
 
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 100)
-    monkeypatch.delattr(joins, "_shares_of_hot_buckets")
 
     text = explain(exported_bills)
 

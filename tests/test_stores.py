@@ -1,5 +1,7 @@
 """Stored tables under stops, repeats and changes that arrive in any order."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from payrank.sources.tables import BILL_CHANGES, BILLS
 from payrank.stores.keyed import KeyedTable
 from payrank.stores.ledger import BillLedger, StoredDebtors, StoredSummary
 from payrank.streaming.bills import stream_open_debt
+from payrank.workspace import stored
 from tests.support.comparing import assert_same_rows
 from tests.support.datasets import UNPAID, bill, build, change
 
@@ -17,12 +20,12 @@ DDL = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    started = KeyedTable(spark, str(tmp_path / "table"), "key", DDL, snapshot_every=3)
+    started = KeyedTable(spark, str(tmp_path / "table"), "key", DDL)
     started.start(literal_table(spark, [("a", 1), ("b", 2), (None, 3)], DDL))
     return started
 
 
-def test_upserts_and_removals_survive_folding_into_snapshots(spark, table):
+def test_the_newest_upsert_or_removal_of_each_key_counts(spark, table):
     expected = {"a": 1, "b": 2, None: 3}
     changes = [{"a": 5, "c": 6}, {None: 0}, {"b": 0, "x": 0}, {None: 7, "b": 8}, {"a": 0}]
     for step, changed in enumerate(changes, start=1):
@@ -30,25 +33,25 @@ def test_upserts_and_removals_survive_folding_into_snapshots(spark, table):
         expected = {key: value for key, value in (expected | changed).items() if value}
         stored = table.read().collect()
         assert len(stored) == len(expected) and dict(stored) == expected
-    assert table.snapshots.steps() == [0, 3]
     wanted = literal_table(spark, [("a",), ("c",), (None,)], "key string")
     assert dict(table.lookup(wanted).collect()) == {"c": 6, None: 7}
 
 
-def test_a_small_batch_reads_and_folds_only_its_own_ranges(spark, tmp_path):
+def test_a_small_batch_shuffles_and_writes_only_its_own_rows(spark, tmp_path, capsys):
     expected = {None: -1} | {f"{number:03}": number for number in range(999)}
-    table = KeyedTable(spark, str(tmp_path), "key", DDL, snapshot_every=1, rows_per_range=50)
+    table = KeyedTable(spark, str(tmp_path), "key", DDL)
     table.start(literal_table(spark, expected.items(), DDL))
     before = set(table.read().inputFiles())
     changed = {"110": 0, "110a": 1, "z": 2}
-    batch = literal_table(spark, changed.items(), DDL)
+    batch = stored(literal_table(spark, changed.items(), DDL))
 
     found = table.lookup(batch)
     table.upsert(batch, 1)
 
-    assert len(before) == 20 and len(found.inputFiles()) == 2
+    found.explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"]
     assert found.collect() == [("110", 110)]
-    assert len(before - set(table.read().inputFiles())) == 2
+    assert before < set(table.read().inputFiles()) and table.changes.read().count() == 3
     assert table.read().count() == 1_002 and dict(table.read().collect()) == expected | changed
     for key in (None, "", "148", "149", "500", "z"):
         found = table.lookup(literal_table(spark, [(key,)], "key string")).collect()
@@ -71,7 +74,6 @@ def test_followers_catch_up_after_stops_in_reverse_order(spark, configure, data,
     ledger = BillLedger(spark, f"{tmp_path}/ledger")
     summary = StoredSummary(spark, f"{tmp_path}/summary")
     debtors = StoredDebtors(spark, f"{tmp_path}/debtors")
-    ledger.table.snapshot_every = 2
     changes = BILL_CHANGES.read(spark, data.path)
 
     def catch_up():
