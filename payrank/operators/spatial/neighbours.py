@@ -47,8 +47,7 @@ def nearest_per_region(
 
     `rows` has `size` materialized rows, of which only a bounded number share a vector. Where
     `seeks` is false a row can be a neighbour but gets none. With `skip_interior`, a row whose
-    nearest all have its own labels may get none either. Unless `rounded`, only distances that agree
-    in about ten significant digits tie, however small they are.
+    nearest all have its own labels may get none either. Unless `rounded`, only equal distances tie.
     """
     if count < 1:
         raise ValueError("at least one neighbour must be asked for")
@@ -101,22 +100,23 @@ def _nearest_residents(present: pa.Table, count: int, radius: float, rounded: bo
     points, reach = to_matrix(present[FEATURES]), present["reach"].to_numpy()
     seekers, residents = np.flatnonzero(reach >= 0), np.flatnonzero(present["at_home"].to_numpy())
 
-    # One sortable number per pair: the rounded distance, then the neighbour's position.
-    nobody = np.iinfo(np.int64).max
+    # One sortable number per pair: the distance, then the neighbour's position. A whole number
+    # sorts faster, but only a complex one has room for every bit of a distance.
+    nobody = np.iinfo(np.int64).max if rounded else complex(np.inf)
     best = np.full((len(points), count), nobody)
     blocks = blocks_within_reach(points[seekers], reach[seekers], points[residents])
     for rows, columns, distances in blocks:
         rows, columns = seekers[rows], residents[columns]
         if rounded:
-            steps = np.rint(distances * DISTANCE_STEPS).astype(np.int64)
+            order = np.rint(distances * DISTANCE_STEPS).astype(np.int64) * len(points) + columns
         else:
-            steps = distances.view(np.int64) >> len(points).bit_length()
-        order = steps * len(points) + columns
+            order = distances + 1j * columns
         too_far = distances > np.minimum(reach[rows, None] + SLACK, radius)
         order = np.where(too_far | (rows[:, None] == columns), nobody, order)
         best[rows] = np.partition(np.hstack([best[rows], order]), count - 1, axis=1)[:, :count]
-    found = best < nobody
-    return np.array([np.nonzero(found)[0], best[found] % len(points)])
+    found = best != nobody
+    neighbours = best[found] % len(points) if rounded else best[found].imag.astype(np.int64)
+    return np.array([np.nonzero(found)[0], neighbours])
 
 
 def _without_interior(present: pa.Table, pairs: np.ndarray) -> np.ndarray:
