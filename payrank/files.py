@@ -2,6 +2,7 @@
 
 import os
 import re
+from string import punctuation
 from typing import Any
 from urllib.parse import quote
 
@@ -21,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    storage, located = locate(spark, path)
+    return storage.isFile(located)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     storage, path = locate(spark, folder)
@@ -84,5 +90,7 @@ def storage_of(path: str) -> tuple[FileSystem, str]:
 
 
 def _as_uri(path: str) -> str:
-    has_scheme = re.match(r"\w+:/", path)
-    return path.rstrip("/") if has_scheme else f"file://{quote(os.path.abspath(path))}"
+    if not re.match(r"\w+:/", path):
+        return f"file://{quote(os.path.abspath(path))}"
+    # Spark's URIs leave characters beyond ASCII unescaped, which pyarrow refuses.
+    return quote(path.rstrip("/"), safe=punctuation)

@@ -49,13 +49,13 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as declared. Stops if a column is missing from the schema Spark infers."""
-        if workbooks := self._kept_in_workbooks(spark, data_dir):
+        if workbooks := self.kept_in_workbooks(spark, data_dir):
             return stored(read_xlsx(spark, workbooks, self.ddl, requireColumns=True))
         return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like `read`, but stops if any file lacks a column, which Spark would fill with nulls."""
-        if self._kept_in_workbooks(spark, data_dir):
+        if self.kept_in_workbooks(spark, data_dir):
             return self.read(spark, data_dir)
         rows = spark.read.schema(self.ddl).parquet(self.path(data_dir))
         files = [(file,) for file in rows.inputFiles()]
@@ -72,7 +72,8 @@ class Table:
             raise InputError(f"{self.name} lacks the column(s) {fault.missing} in {fault.file}")
         return rows
 
-    def _kept_in_workbooks(self, spark: SparkSession, data_dir: str) -> str | None:
+    def kept_in_workbooks(self, spark: SparkSession, data_dir: str) -> str | None:
+        """The path of the workbook or workbooks, if the table is not there as Parquet."""
         path = f"{data_dir}/{self.name}.xlsx"
         return path if not exists(spark, self.path(data_dir)) and exists(spark, path) else None
 

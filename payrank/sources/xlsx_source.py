@@ -15,7 +15,7 @@ and `_row` that a row comes from. The options are:
 * `layout`: `rows`, or `columns` for a table that describes the columns of every sheet.
 
 `rows.write.format("xlsx").mode("append")` adds workbooks to a folder, with the options `sheet` for
-the name of their tab and `maxRecordsPerFile`.
+the name of their tab and `maxRecordsPerFile`. `stream_xlsx` reads workbooks as they arrive.
 """
 
 import math
@@ -31,7 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,7 @@ SAMPLING_FILES = 20
 
 _COLUMNS = """_file string, _sheet string, sheet_column int, column_name string, field string,
     column_type string, n_values bigint"""
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _TRUTH = {"1": True, "true": True, "0": False, "false": False}
 _ROWS_PER_BATCH = 10_000
 _LISTING_THREADS = 32
@@ -73,6 +74,30 @@ def read_xlsx(
     return spark.read.load(path, "xlsx", schema, **options)
 
 
+def stream_xlsx(
+    spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1_000, **options: object
+) -> DataFrame:
+    """The rows of the workbooks that arrive in a folder, with the options of the `xlsx` source.
+
+    The stream's checkpoint lists the files, so each is read once, also across restarts. A file
+    must be complete when it appears: write it elsewhere, or under a hidden name, and rename it.
+    """
+    schema = StructType.fromDDL(ddl)
+    settings = {name: str(value) for name, value in options.items()}
+    reader = XlsxReader(CaseInsensitiveDict(settings | {"path": folder}), schema)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for partition in reader.workbooks.sheets_of(batch["file_path"].to_pylist()):
+                yield from reader.read(partition)
+
+    watched = spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter="[^~]*"
+    )
+    files = watched.load(folder, "binaryFile", _FILES).select("_metadata.file_path")
+    return files.mapInArrow(per_task, schema)
+
+
 @dataclass
 class SheetPartition(InputPartition):
     file: str | None

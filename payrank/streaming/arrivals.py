@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from payrank.errors import InputError
-from payrank.files import complete_folders, exists, version_of
+from payrank.files import complete_folders, is_file, version_of, visible_files
 from payrank.sources.tables import Table
+from payrank.sources.xlsx_source import stream_xlsx
 from payrank.stores.keyed import write_folder
 
 DEFAULT_BATCHES = 3
@@ -18,28 +19,41 @@ def read_arrivals(
 ) -> DataFrame:
     """The table as a stream with its declared schema, its present files in about `batches` parts.
 
-    A folder is watched in place. A table that is a single file cannot be, so its rows are first
-    split, in their order, into an inbox in the job's folder. If that file changes later, nothing
-    tells its new rows from those already taken in, and the job stops.
+    A folder of Parquet files or of workbooks is watched in place. A table that is a single file
+    cannot be, so its rows are first split, in their order, into an inbox in the job's folder. If
+    that file changes later, nothing tells its new rows from those taken in, and the job stops.
     """
-    path, rows = table.path(data_dir), table.read(spark, data_dir)
-    if not exists(spark, path):
-        raise InputError(f"only Parquet can be streamed, and there is no {path}")
-    files = rows.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{table.name}.parquet"):
-        inbox = f"inbox-{version_of(spark, path)}"
-        filled = {name for name in complete_folders(spark, job_dir) if name.startswith("inbox")}
-        if filled - {inbox}:
-            raise InputError(
-                f"{path} has changed since it was streamed; "
-                "deliver new rows as further files of a folder, or choose a new output folder"
-            )
-        path = f"{job_dir}/{inbox}"
-        if not filled:
-            write_folder(rows, path, maxRecordsPerFile=math.ceil(rows.count() / batches))
-        files = spark.read.schema(table.ddl).parquet(path).inputFiles()
+
+    def per_batch(files: list[str]) -> int:
+        return math.ceil(len(files) / batches) or 1
+
+    workbooks = table.kept_in_workbooks(spark, data_dir)
+    path = workbooks or table.path(data_dir)
+    if workbooks and not is_file(spark, path):
+        size = per_batch(visible_files(path))
+        return stream_xlsx(spark, path, table.ddl, size, requireColumns=True)
+    rows = table.read(spark, data_dir)
+    if is_file(spark, path):
+        path = _inbox(rows, path, job_dir, batches)
+        rows = spark.read.schema(table.ddl).parquet(path)
     reader = spark.readStream.schema(table.ddl)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches) or 1).parquet(path)
+    return reader.option("maxFilesPerTrigger", per_batch(rows.inputFiles())).parquet(path)
+
+
+def _inbox(rows: DataFrame, file: str, job_dir: str, batches: int) -> str:
+    """The folder in which the rows of a single file wait as several."""
+    spark = rows.sparkSession
+    inbox = f"inbox-{version_of(spark, file)}"
+    filled = {name for name in complete_folders(spark, job_dir) if name.startswith("inbox")}
+    if filled - {inbox}:
+        raise InputError(
+            f"{file} has changed since it was streamed; "
+            "deliver new rows as further files of a folder, or choose a new output folder"
+        )
+    if not filled:
+        size = math.ceil(rows.count() / batches)
+        write_folder(rows, f"{job_dir}/{inbox}", maxRecordsPerFile=size)
+    return f"{job_dir}/{inbox}"
 
 
 def work_off(writer: DataStreamWriter, job_dir: str) -> None:

@@ -11,7 +11,9 @@ from payrank.plans.discounts import suggested_discount
 from payrank.plans.persons import workbook_ingest, workbook_typed_read
 from payrank.sources.tables import BILLS, DISCOUNT_RULES, PERSON_RAW
 from payrank.sources.typed_workbooks import TypedWorkbooks
-from payrank.sources.xlsx_source import read_xlsx, register_xlsx
+from payrank.sources.xlsx_source import read_xlsx, register_xlsx, stream_xlsx
+from payrank.streaming.arrivals import work_off
+from payrank.streaming.bills import stream_customer_summary
 from tests.support import datasets
 from tests.support.comparing import assert_same_rows
 from tests.support.workbooks import typed_workbook
@@ -171,6 +173,39 @@ def test_jobs_read_input_tables_that_are_kept_in_spreadsheets(spark, tmp_path):
         BILLS.read_checked(spark, data.path)
 
 
+def test_a_stream_reads_every_sheet_of_each_arriving_workbook_once(spark, tmp_path):
+    folder, out = tmp_path / "up loads %20é", str(tmp_path / "out")
+    (folder / "later").mkdir(parents=True)
+    (folder / "~$a.xlsx").write_bytes(b"the lock of an editor")
+    arrivals = {"a #1.xlsx": TABS, "later/b.xlsx": {"Other": [["new", "CODE"], [True, "x"]]}}
+    ddl, counts = "_sheet string, _row int, code string", []
+
+    for name, tabs in arrivals.items():
+        (folder / name).write_bytes(typed_workbook(tabs))
+        rows = stream_xlsx(spark, str(folder), ddl, sheet="*")
+        work_off(rows.writeStream.format("parquet").option("path", out), str(tmp_path))
+        counts.append(spark.read.parquet(out).count())
+
+    at_once = read_xlsx(spark, str(folder), ddl, sheet="*")
+    assert counts == [5, 6] and rows_of(spark.read.parquet(out)) == rows_of(at_once)
+
+
+@pytest.mark.parametrize("deliveries", [["first.xlsx", "second.xlsx"], [""]])
+def test_streaming_jobs_follow_bills_that_come_in_spreadsheets(spark, tmp_path, deliveries):
+    data = datasets.two_kinds(tmp_path / "parquet")
+    delivered = data.rows(BILLS.name)
+    bills = [[str(bill[column]) for column in BILLS.columns] for bill in delivered]
+
+    for part, name in enumerate(deliveries):
+        file = tmp_path / f"{BILLS.name}.xlsx" / name
+        file.parent.mkdir(exist_ok=True)
+        own = bills[part :: len(deliveries)]
+        file.write_bytes(typed_workbook({"Bills": [BILLS.columns, *own]}))
+        summary = stream_customer_summary(spark, str(tmp_path), f"{tmp_path}/out", batches=1)
+
+    assert_same_rows(summary, data.expected("stream_customer_summary"))
+
+
 def test_an_empty_folder_has_no_rows_and_no_schema(spark, tmp_path):
     assert read_xlsx(spark, str(tmp_path), "a string").isEmpty()
     with pytest.raises(InputError, match="give a schema"):
