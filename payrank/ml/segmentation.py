@@ -24,9 +24,14 @@ from payrank.operators.features import FEATURES
 from payrank.operators.profiles import rank_clusters_by_score
 from payrank.operators.small_tables import bounded_rows
 from payrank.operators.spatial.strangers import STRANGER, nearest_of
-from payrank.operators.validity.candidates import STANDARD_METHODS, compare_methods
+from payrank.operators.validity.candidates import AVERAGE_LINKAGE, STANDARD_METHODS, compare_methods
 from payrank.workspace import materialize, run_together, stored
 
+STORABLE_METHODS = (*STANDARD_METHODS, AVERAGE_LINKAGE)
+
+# The clusters of a tree have no centre, so their members speak for them.
+_TREES = ("hierarchical", AVERAGE_LINKAGE)
+
 
 class BestSegmentation(Estimator, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
     """Fits every method at every size, and keeps the one that wins the most validity measures.
@@ -48,8 +53,8 @@ class BestSegmentation(Estimator, HasSeed, DefaultParamsReadable, DefaultParamsW
 
     def _fit(self, dataset: DataFrame) -> "SegmentationModel":
         methods, sizes = self.getOrDefault(self.methods), self.getOrDefault(self.sizes)
-        if others := set(methods) - set(STANDARD_METHODS):
-            raise ValueError(f"{sorted(others)} cannot be stored; choose from {STANDARD_METHODS}")
+        if others := set(methods) - set(STORABLE_METHODS):
+            raise ValueError(f"{sorted(others)} cannot be stored; choose from {STORABLE_METHODS}")
         comparison = compare_methods(materialize(dataset), methods, sizes, self.getSeed())
         chosen = comparison.chosen()
         ranked = rank_clusters_by_score(comparison.chosen_labels()).dropna(subset="cluster")
@@ -82,7 +87,7 @@ class SegmentationModel(Model, MLReadable, MLWritable):
     """Adds `method`, `k`, `cluster`, `medoid_document` and `nm_segmento`; null without a winner.
 
     Clusters are numbered from 1 by falling mean score. A vector that was fitted keeps its cluster.
-    Any other goes to the nearest mean (k-means), medoid (pam) or fitted member (hierarchical).
+    Any other goes to the nearest mean (k-means), medoid (pam) or fitted member (either tree).
     """
 
     method = Param(Params._dummy(), "method", "the method that won")
@@ -102,7 +107,7 @@ class SegmentationModel(Model, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         method, k = self.getOrDefault(self.method), self.getOrDefault(self.k)
         known, nearest = self.tables.vectors, F.lit(None)
-        if method == "hierarchical":
+        if method in _TREES:
             dataset = materialize(dataset)
             known = known.unionByName(self._by_nearest_member(dataset))
         elif method:

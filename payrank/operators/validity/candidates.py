@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_SEED, DOCUMENT
+from payrank.operators.clustering.average_linkage import Dendrogram
 from payrank.operators.clustering.dbscan import RADIUS, segment_by_density
 from payrank.operators.clustering.density_tree import DensityTree, steadiest_radius
 from payrank.operators.clustering.factors import Correspondence, PrincipalComponents
@@ -60,6 +61,12 @@ def _hierarchical(portfolio: _Portfolio) -> _Entry:
     return _Entry(portfolio.sizes, labels_from([fit_tree(portfolio.sites, portfolio.sizes)]))
 
 
+def _average_linkage(portfolio: _Portfolio) -> _Entry:
+    cuts = Dendrogram.of(portfolio.customers).cut(portfolio.customers, portfolio.sizes)
+    by_size = "sort_array(collect_list(struct(k, cluster - 1 AS label))).label AS linked"
+    return _Entry(portfolio.sizes, F.col("linked"), [cuts.groupBy(DOCUMENT).agg(F.expr(by_size))])
+
+
 def _kmeans(portfolio: _Portfolio) -> _Entry:
     fits = fit_kmeans(portfolio.sites, portfolio.sizes, portfolio.seed, portfolio.sketch)
     return _entry_of(portfolio, fits, F.col(FEATURES))
@@ -142,6 +149,11 @@ METHODS = {
     "mca": _correspondence,
 }
 STANDARD_METHODS = ("hierarchical", "kmeans", "pam")
+
+# The tree of `hierarchical` is built downwards, in a few passes. This one is built upwards.
+AVERAGE_LINKAGE = "average"
+_FITTERS = METHODS | {AVERAGE_LINKAGE: _average_linkage}
+
 CATEGORICAL_METHODS = {"kmodes", "kprototypes", "mca"}
 
 
@@ -153,17 +165,18 @@ def compare_methods(
 ) -> Comparison:
     """Fit the methods side by side and measure every segmentation on the customers' points.
 
-    For the `CATEGORICAL_METHODS` the customers must have the category columns too.
+    Besides the `METHODS` there is `AVERAGE_LINKAGE`. For the `CATEGORICAL_METHODS` the customers
+    must have the category columns too.
     """
-    if unknown := set(methods) - set(METHODS):
-        raise ValueError(f"unknown method(s) {sorted(unknown)}; choose from {list(METHODS)}")
+    if unknown := set(methods) - set(_FITTERS):
+        raise ValueError(f"unknown method(s) {sorted(unknown)}; choose from {list(_FITTERS)}")
     sites = Sites.of(customers)
     sizes = feasible_sizes(sizes, sites.count)
     if not (sizes and methods):
         return compare(customers.withColumn(LABELS, labels_from([])), [])
 
     portfolio = _Portfolio(customers, sites, sketch_portfolio(sites, seed), sizes, seed)
-    fitting = [partial(METHODS[method], portfolio) for method in methods]
+    fitting = [partial(_FITTERS[method], portfolio) for method in methods]
     entries = dict(zip(methods, run_together(customers.sparkSession, *fitting)))
 
     rows = customers

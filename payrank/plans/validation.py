@@ -19,7 +19,7 @@ from payrank.operators.scoring import rank_scores
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import LABELS, Sites, of_segmentation
 from payrank.operators.validity.agreement import measure_agreement
-from payrank.operators.validity.candidates import METHODS, compare_methods
+from payrank.operators.validity.candidates import AVERAGE_LINKAGE, METHODS, compare_methods
 from payrank.operators.validity.categories import (
     category_widths,
     mean_widths,
@@ -201,6 +201,25 @@ def model_best(
     return comparison.choice_table()
 
 
+def average_linkage_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sizes: Sequence[int] = CANDIDATE_SIZES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Let the cuts of the average-linkage dendrogram compete with k-means and medoids.
+
+    Returns every candidate's connectivity, Dunn index and silhouette, and which is chosen. Writes
+    `measures`, and every customer's cluster under every candidate to `labels`.
+    """
+    methods = AVERAGE_LINKAGE, "kmeans", "pam"
+    comparison = compare_methods(inputs.vectors(spark, data_dir), methods, sizes, seed)
+    folder = output_folder(spark, output_dir, "average_linkage_grid")
+    _publish(comparison, comparison.all_labels(), folder)
+    return comparison.league_table().drop("name")
+
+
 def best_of_all_methods(
     spark: SparkSession,
     data_dir: str,

@@ -42,7 +42,7 @@ def on_scale_of(old, data):
     return points, ((points.sum(axis=1) - totals.min()) / np.ptp(totals)).clip(0, 1)
 
 
-@pytest.mark.parametrize("method", ["hierarchical", "kmeans", "pam"])
+@pytest.mark.parametrize("method", ["average", "hierarchical", "kmeans", "pam"])
 def test_each_kind_of_winner_segments_later_customers_by_its_rule(spark, data, tmp_path, method):
     old, options = as_it_was(data, tmp_path / "old"), {"methods": [method], "sizes": [4]}
 
