@@ -71,6 +71,7 @@ def plan_mix(
     balance: Sequence[str] = ("ln(1 + size)",),
     seed: int = DEFAULT_SEED,
     keep: Sequence[Column | str] = ("doc_id",),
+    reread: bool = False,
 ) -> DataFrame:
     """For every row, its `rate`, the `copies` that the mix takes, and their words as `taken`.
 
@@ -84,6 +85,9 @@ def plan_mix(
     other; of rows that tie in everything, any may get the extra copy. A very long text is taken
     whole or not. Only the columns in `keep` are carried along, less those named like a result
     column. An empty table gives no rows. If the solver does not converge, an error is raised.
+
+    The kept columns are stored with the sizes, so each text is read once. If they are large, it is
+    better to `reread` the documents for the result than to store a copy of them.
     """
     features = [f"feature_{at}" for at in range(len(balance))]
     inputs = docs.withColumns({"kept": F.struct(*keep), "size": word_count()})
@@ -94,7 +98,7 @@ def plan_mix(
         ticket(seed, "mix", "doc_id", "text").alias("ticket"),
         *(F.expr(f"double({formula}) AS {name}") for formula, name in zip(balance, features)),
     )
-    rows = stored(measured)
+    rows = stored(measured.drop("kept") if reread else measured)
     # Documents that must get the same rate form one cell, and the solver reads only the cells.
     alike = rows.groupBy("source_key", *features)
     cells = stored(alike.agg(F.sum("size").alias("words"), F.count("*").alias("n")))
@@ -102,15 +106,20 @@ def plan_mix(
     sources = stored(_targets(cells, weight, share, max_copies))
     sources, tilt = _solve_dual(cells.withColumns(standard), sources, features, max_copies)
     rate = F.least(F.exp(_log_rate(features, tilt)), F.lit(float(max_copies)))
-    rated = rows.withColumns(standard).join(sources, "source_key", "left").withColumn("rate", rate)
-    planned = _round_to_copies(rated).withColumn("taken", F.expr("copies * size"))
-    kept = [name for name in rows.select("kept.*").columns if name.lower() not in _PLAN_COLUMNS]
+
+    def queued(sized: DataFrame) -> DataFrame:
+        sourced = sized.withColumns(standard).join(sources, "source_key", "left")
+        return _in_lots(sourced.withColumn("rate", rate))
+
+    rounded = _round_to_copies(queued(measured if reread else rows), _allotments(queued(rows)))
+    planned = rounded.withColumn("taken", F.expr("copies * size"))
+    kept = [name for name in measured.select("kept.*").columns if name.lower() not in _PLAN_COLUMNS]
     return planned.select(*(F.col("kept")[name].alias(name) for name in kept), *_PLAN_COLUMNS)
 
 
 def mix_sources(docs: DataFrame, weight: Column, **options: object) -> DataFrame:
     """Every row as often as `plan_mix` takes it, with all columns unchanged."""
-    planned = plan_mix(docs, weight, keep=[F.struct("*").alias("row")], **options)
+    planned = plan_mix(docs, weight, keep=[F.struct("*").alias("row")], reread=True, **options)
     return planned.selectExpr("inline(array_repeat(row, int(copies)))")
 
 
@@ -260,14 +269,8 @@ def _evaluate_dual(
     )
 
 
-def _round_to_copies(rated: DataFrame) -> DataFrame:
-    """Round each rate down or up, so that every source is within half a document of its due.
-
-    Long texts are settled first. The others queue for the extra copy by Pareto sampling (Rosén,
-    1997), which serves each about as often as its rate says. The lot in which the source's words
-    run out is served until the next document would not fit, then again among those that still fit,
-    and at last once more as far as that comes nearer.
-    """
+def _in_lots(rated: DataFrame) -> DataFrame:
+    """Add the sure `copies`, and the `place` and `lot` in the source's queue for one more."""
     draw, chance = uniform(F.col("ticket")), F.col("rate") - F.floor("rate")
     rows = rated.withColumns(
         {
@@ -278,8 +281,18 @@ def _round_to_copies(rated: DataFrame) -> DataFrame:
     )
     # Whatever the rates, ln(place) has a density of at most 1/4. Whole rates have no place.
     stretch = "coalesce(floor(ln(place) * lots / 4), pmod(ticket, lots))"
-    rows = rows.withColumn("lot", F.expr(f"IF(is_long, ticket, {stretch})"))
-    rows = rows.join(_allotments(rows).hint("merge"), _LOT, "left")
+    return rows.withColumn("lot", F.expr(f"IF(is_long, ticket, {stretch})"))
+
+
+def _round_to_copies(rows: DataFrame, allotments: DataFrame) -> DataFrame:
+    """Round each rate down or up, so that every source is within half a document of its due.
+
+    Long texts are settled first. The others queue for the extra copy by Pareto sampling (Rosén,
+    1997), which serves each about as often as its rate says. The lot in which the source's words
+    run out is served until the next document would not fit, then again among those that still fit,
+    and at last once more as far as that comes nearer.
+    """
+    rows = rows.join(allotments.hint("merge"), _LOT, "left")
     queue = Window.partitionBy(_LOT).orderBy("place", "ticket")
     whole_lot = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = queue.rowsBetween(Window.unboundedPreceding, 0)

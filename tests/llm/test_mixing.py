@@ -73,7 +73,7 @@ def test_sources_meet_their_targets_while_the_mean_length_is_kept(spark):
     physical = result._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in physical and "Arrow" not in physical
 
-    again = plan_mix(documents(spark, rows[::-1], 7), weights_in_turn(5, 2, 1))
+    again = plan_mix(documents(spark, rows[::-1], 7), weights_in_turn(5, 2, 1), reread=True)
     assert tuples(again, "doc_id", "taken") == tuples(result, "doc_id", "taken")
 
 
