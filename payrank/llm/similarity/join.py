@@ -99,7 +99,8 @@ def _screen(
     ids = texts.groupBy("doc_id").count().join(loners, "doc_id", "left")
     # A repeated id is never taken for a loner, since its rows may have different texts.
     ids = store(ids.selectExpr("doc_id", "IF(count = 1, n_shingles, NULL) AS n_shingles"))
-    wanted = texts.join(ids.where("n_shingles IS NULL"), "doc_id", "left_semi")
+    # These ids grow with the corpus. The join's one shuffle and sort also serve the grouping.
+    wanted = texts.join(ids.where("n_shingles IS NULL").hint("merge"), "doc_id", "left_semi")
     suspects = with_shingles(wanted.groupBy("doc_id").agg(F.max("text").alias("text")), width)
     return ids.where("n_shingles IS NOT NULL"), store(suspects)
 
