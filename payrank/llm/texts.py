@@ -37,15 +37,17 @@ def whole_row() -> Column:
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One unchanged row for each chosen `doc_id`; of several, one with the greatest text.
 
-    Only the rows of repeated ids are sorted.
+    The rows are joined to the ids that go or repeat, as those are mostly few, and only the rows of
+    repeated ids are sorted.
     """
     counts = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
-    counts = stored(counts.join(chosen.select("doc_id"), "doc_id", "left_semi"))
-    rows = docs.select("doc_id", whole_row())
-    single, repeated = (rows.join(counts.where(n), "doc_id", "semi") for n in ("n = 1", "n > 1"))
+    marked = counts.join(chosen.selectExpr("doc_id", "true AS is_chosen"), "doc_id", "left")
+    exceptions = stored(marked.where("n > 1 OR is_chosen IS NULL").select("doc_id", "is_chosen"))
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", whole_row())
+    repeated = rows.join(exceptions.where("is_chosen"), "doc_id", "left_semi")
     order = [F.desc("row.text"), F.col("row").cast("string")]
-    firsts = first_per_group(repeated, ["doc_id"], order, 1)
-    return single.select("row.*").union(firsts.select("row.*"))
+    firsts = first_per_group(repeated, ["doc_id"], order, 1).select("row.*")
+    return rows.join(exceptions, "doc_id", "left_anti").select("row.*").union(firsts)
 
 
 def text_bytes(docs: DataFrame) -> int:
