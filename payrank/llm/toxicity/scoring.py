@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.llm.texts import Columns, map_texts, whole_row
+from payrank.llm.texts import Columns, in_slices, map_texts, whole_text
 from payrank.llm.toxicity.calibration import ExtremeValues, is_significant
 from payrank.llm.toxicity.passages import Passage
 from payrank.llm.toxicity.training import ToxicityModel
@@ -26,24 +26,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Columns = ("doc_
     null or empty text scores like any text without a telling word. Only the columns in `keep` are
     carried along. Of passages that tie, the shorter counts. An empty table gives no rows.
     """
-    lexicon, extremes, calibration = model
 
     def analyse(texts: pa.Array) -> dict[str, object]:
-        words, counts = split_words(texts, PLAIN_WORDS)
-        evidence, described = np.zeros(len(texts)), [[]] * len(texts)
-        for at, found in enumerate(lexicon.passages(words, counts)):
-            if found:
-                evidence[at] = extremes.evidence([passage.score for passage in found], counts[at])
-                described[at] = _significant(texts[at].as_py(), found, extremes)
-        return {"score": calibration.chance(evidence), "passages": described}
+        scores, passages = _scan(texts, model)
+        described = [
+            _significant(text.as_py(), found, model.extremes) if found else []
+            for text, found in zip(texts, passages)
+        ]
+        return {"score": scores, "passages": described}
 
     return map_texts(docs, analyse, _FINDINGS, keep)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
-    """The rows that score below the limit, null and empty texts too, with all columns unchanged."""
-    scored = score_toxicity(docs, model, keep=[whole_row()])
-    return scored.where(F.col("score") < limit).select("row.*")
+    """The rows that score below the limit, null and empty texts too, with all columns unchanged.
+
+    Only the texts go to Python, and only their scores come back.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        slices = in_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([_scan(each["text"], model)[0] for each in slices]))
+
+    return docs.where(score(whole_text()) < limit)
+
+
+def _scan(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[Passage]]]:
+    """Each text's score, and its maximal passages."""
+    words, counts = split_words(texts, PLAIN_WORDS)
+    passages = list(model.lexicon.passages(words, counts))
+    evidence = [
+        model.extremes.evidence([passage.score for passage in found], count) if found else 0.0
+        for found, count in zip(passages, counts)
+    ]
+    return model.calibration.chance(np.array(evidence, float)), passages
 
 
 def _significant(text: str, passages: list[Passage], extremes: ExtremeValues) -> list[tuple]:
