@@ -20,23 +20,31 @@ from pyspark.sql import functions as F
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_SEED, DOCUMENT
 from payrank.functions.numbers import repeatable_sum
 from payrank.functions.vectors import squared_distance_to
+from payrank.operators.clustering.rules import LABEL, RULES, Rule, unseen_vectors
 from payrank.operators.features import FEATURES
+from payrank.operators.joins import join_lookup
 from payrank.operators.profiles import rank_clusters_by_score
 from payrank.operators.small_tables import bounded_rows
 from payrank.operators.spatial.strangers import STRANGER, nearest_of
-from payrank.operators.validity.candidates import AVERAGE_LINKAGE, STANDARD_METHODS, compare_methods
+from payrank.operators.validity.candidates import (
+    AVERAGE_LINKAGE,
+    CATEGORICAL_METHODS,
+    STANDARD_METHODS,
+    compare_methods,
+)
 from payrank.workspace import materialize, run_together, stored
 
-STORABLE_METHODS = (*STANDARD_METHODS, AVERAGE_LINKAGE)
-
 # The clusters of a tree have no centre, so their members speak for them.
 _TREES = ("hierarchical", AVERAGE_LINKAGE)
 
+_CLUSTER = ("cluster", LABEL, "nm_segmento")
+
 
 class BestSegmentation(Estimator, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
     """Fits every method at every size, and keeps the one that wins the most validity measures.
 
-    It needs one row per customer with the document, the `features` and the score.
+    It needs one row per customer with the document, the `features` and the score, and for k-modes,
+    k-prototypes or MCA the category columns too.
     """
 
     methods = Param(Params._dummy(), "methods", "methods to try", TypeConverters.toListString)
@@ -51,23 +59,28 @@ class BestSegmentation(Estimator, HasSeed, DefaultParamsReadable, DefaultParamsW
         super().__init__()
         self._set(methods=list(methods), sizes=list(sizes), seed=seed)
 
+    @property
+    def needs_categories(self) -> bool:
+        return not CATEGORICAL_METHODS.isdisjoint(self.getOrDefault(self.methods))
+
     def _fit(self, dataset: DataFrame) -> "SegmentationModel":
         methods, sizes = self.getOrDefault(self.methods), self.getOrDefault(self.sizes)
-        if others := set(methods) - set(STORABLE_METHODS):
-            raise ValueError(f"{sorted(others)} cannot be stored; choose from {STORABLE_METHODS}")
         comparison = compare_methods(materialize(dataset), methods, sizes, self.getSeed())
         chosen = comparison.chosen()
-        ranked = rank_clusters_by_score(comparison.chosen_labels()).dropna(subset="cluster")
-        members = stored(ranked.select(DOCUMENT, FEATURES, "cluster", "nm_segmento"))
+        labelled = comparison.chosen_labels().withColumn(LABEL, F.col("cluster") - 1)
+        ranked = rank_clusters_by_score(labelled).dropna(subset="cluster")
+        members = stored(ranked.select(DOCUMENT, FEATURES, *_CLUSTER))
         tables = FittedTables(
-            clusters=_describe_clusters(members, comparison.medoids.get(chosen)).coalesce(1),
+            clusters=_describe_clusters(members, comparison.medoids.get(chosen)),
             members=members.select(DOCUMENT, "cluster"),
             vectors=members.groupBy(FEATURES, "cluster").agg(F.min(DOCUMENT).alias(DOCUMENT)),
             measures=comparison.measures_table().coalesce(1),
             choice=comparison.choice_table().coalesce(1),
         )
-        k, method = chosen or (None, None)
-        return SegmentationModel(tables)._set(method=method, k=k)
+        k, method = (chosen.k, chosen.family) if chosen else (None, None)
+        numbers = comparison.rules[chosen]._asdict() if method in RULES else {}
+        rule_table = stored(numbers.pop("table")) if "table" in numbers else None
+        return SegmentationModel(tables, rule_table)._set(method=method, k=k, numbers=numbers)
 
 
 class FittedTables(NamedTuple):
@@ -86,16 +99,40 @@ class FittedTables(NamedTuple):
 class SegmentationModel(Model, MLReadable, MLWritable):
     """Adds `method`, `k`, `cluster`, `medoid_document` and `nm_segmento`; null without a winner.
 
-    Clusters are numbered from 1 by falling mean score. A vector that was fitted keeps its cluster.
-    Any other goes to the nearest mean (k-means), medoid (pam) or fitted member (either tree).
+    Clusters are numbered from 1 by falling mean score. A customer who is described as in the fit
+    keeps their cluster. Any other goes to the nearest mean (k-means), medoid (pam) or fitted member
+    (either tree). PCA, MCA, k-modes, k-prototypes and DBSCAN each place them by their `rule`.
     """
 
     method = Param(Params._dummy(), "method", "the method that won")
     k = Param(Params._dummy(), "k", "its number of clusters")
+    numbers = Param(Params._dummy(), "numbers", "all of its rule but the table, if it has a rule")
 
-    def __init__(self, tables: FittedTables | None = None) -> None:
+    def __init__(
+        self, tables: FittedTables | None = None, rule_table: DataFrame | None = None
+    ) -> None:
         super().__init__()
-        self.tables = tables
+        self.tables, self.rule_table = tables, rule_table
+
+    @property
+    def needs_categories(self) -> bool:
+        return self.getOrDefault(self.method) in CATEGORICAL_METHODS
+
+    @property
+    def rule(self) -> Rule | None:
+        kind = RULES.get(self.getOrDefault(self.method))
+        table = {} if self.rule_table is None else {"table": self.rule_table}
+        return kind and kind(**self.getOrDefault(self.numbers), **table)
+
+    def describe(self, clustered: DataFrame) -> DataFrame:
+        """Add the `method` and `k`, and the `medoid_document` and segment of each row's cluster."""
+        clusters = self.tables.clusters.select("cluster", "medoid_document", "nm_segmento")
+        return join_lookup(clustered, clusters, "cluster").withColumns(
+            {
+                "method": F.lit(self.getOrDefault(self.method)).cast("string"),
+                "k": F.lit(self.getOrDefault(self.k)).cast("int"),
+            }
+        )
 
     def write(self) -> DefaultParamsWriter:
         return _Writer(self)
@@ -105,23 +142,23 @@ class SegmentationModel(Model, MLReadable, MLWritable):
         return _Reader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        method, k = self.getOrDefault(self.method), self.getOrDefault(self.k)
-        known, nearest = self.tables.vectors, F.lit(None)
+        if rule := self.rule:
+            numbering = self.tables.clusters.select(LABEL, "cluster")
+            placed = join_lookup(rule.label(dataset), numbering, LABEL)
+        else:
+            placed = self._by_points(dataset)
+        added = "method", "k", "cluster", "medoid_document", "nm_segmento"
+        return self.describe(placed).select(*dataset.columns, *added)
+
+    def _by_points(self, dataset: DataFrame) -> DataFrame:
+        method, known, nearest = self.getOrDefault(self.method), self.tables.vectors, F.lit(None)
         if method in _TREES:
             dataset = materialize(dataset)
             known = known.unionByName(self._by_nearest_member(dataset))
         elif method:
             nearest = self._nearest_centre()
-        placed = dataset.join(stored(known.drop(DOCUMENT)), FEATURES, "left").withColumns(
-            {
-                "method": F.lit(method).cast("string"),
-                "k": F.lit(k).cast("int"),
-                "cluster": F.coalesce("cluster", nearest),
-            }
-        )
-        described = placed.join(F.broadcast(self.tables.clusters), "cluster", "left")
-        added = "method", "k", "cluster", "medoid_document", "nm_segmento"
-        return described.select(*dataset.columns, *added)
+        placed = dataset.join(stored(known.drop(DOCUMENT)), FEATURES, "left")
+        return placed.withColumn("cluster", F.coalesce("cluster", nearest))
 
     def _nearest_centre(self) -> Column:
         options = [
@@ -133,8 +170,7 @@ class SegmentationModel(Model, MLReadable, MLWritable):
     def _by_nearest_member(self, customers: DataFrame) -> DataFrame:
         """The vectors that were not fitted, each with the cluster of the nearest that was."""
         fitted = self.tables.vectors
-        distinct = customers.groupBy(FEATURES).agg(F.min(DOCUMENT).alias(DOCUMENT))
-        new = stored(distinct.join(fitted, FEATURES, "left_anti"))
+        new = unseen_vectors(customers, fitted)
         clusters = fitted.selectExpr(f"{DOCUMENT} AS {STRANGER}", "cluster")
         nearest = nearest_of(new, fitted).join(clusters, STRANGER)
         return new.join(nearest, DOCUMENT).select(fitted.columns)
@@ -143,9 +179,11 @@ class SegmentationModel(Model, MLReadable, MLWritable):
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
+        tables = self.instance.tables._asdict() | {"rule": self.instance.rule_table}
         writes = [
             lambda name=name, table=table: table.write.parquet(f"{path}/{name}")
-            for name, table in self.instance.tables._asdict().items()
+            for name, table in tables.items()
+            if table is not None
         ]
         run_together(self.sparkSession, *writes)
 
@@ -154,17 +192,20 @@ class _Reader(DefaultParamsReader):
     def load(self, path: str) -> SegmentationModel:
         model, read = super().load(path), self.sparkSession.read.parquet
         model.tables = FittedTables(*(read(f"{path}/{name}") for name in FittedTables._fields))
+        kind = RULES.get(model.getOrDefault(model.method))
+        if kind and "table" in kind._fields:
+            model.rule_table = read(f"{path}/rule")
         return model
 
 
 def _describe_clusters(members: DataFrame, medoids: list[str] | None) -> DataFrame:
     """Per cluster: its segment, and as its `centre` the medoid if it has one, or else the mean."""
     if medoids:
-        described = "cluster", "nm_segmento", f"{FEATURES} centre", f"{DOCUMENT} medoid_document"
+        described = *_CLUSTER, f"{FEATURES} centre", f"{DOCUMENT} medoid_document"
         return members.where(F.col(DOCUMENT).isin(medoids)).selectExpr(*described)
     dimensions = members.agg(F.max(F.size(FEATURES))).first()[0] or 0
     means = [repeatable_sum(f"{FEATURES}[{axis}]") / F.count("*") for axis in range(dimensions)]
-    return members.groupBy("cluster", "nm_segmento").agg(
+    return members.groupBy(*_CLUSTER).agg(
         F.array(*means).cast("array<double>").alias("centre"),
         F.lit(None).cast("string").alias("medoid_document"),
     )

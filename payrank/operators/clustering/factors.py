@@ -129,15 +129,18 @@ class Correspondence(NamedTuple):
         )
 
     def place(self, customers: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Each customer's principal coordinates under the given names; 0 in an absent dimension."""
+        """Each customer's principal coordinates under the given names; 0 in an absent dimension.
+
+        A category that was not fitted lies at the origin, which is the mean of its attribute.
+        """
         positions = stored(self.categories.select("key", "position"))
         for name in CATEGORY_COLUMNS:
             joined = customers.withColumn("key", _category_key(name)).join(positions, "key", "left")
             customers = joined.drop("key", name).withColumnRenamed("position", name)
         axes = dict.fromkeys(names, F.lit(0.0))
         for at, inertia in enumerate(self.inertias):
-            mean = sum(F.col(name)[at] for name in CATEGORY_COLUMNS) / len(CATEGORY_COLUMNS)
-            axes[names[at]] = mean / inertia**0.5
+            total = sum(F.coalesce(F.col(name)[at], F.lit(0.0)) for name in CATEGORY_COLUMNS)
+            axes[names[at]] = total / len(CATEGORY_COLUMNS) / inertia**0.5
         return materialize(customers.withColumns(axes).select(DOCUMENT, *names))
 
 

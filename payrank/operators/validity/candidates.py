@@ -1,6 +1,6 @@
 """Fitting the candidates of a model comparison, each method at each size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import zip_longest
@@ -20,6 +20,14 @@ from payrank.operators.clustering.labelling import feasible_sizes, labels_from
 from payrank.operators.clustering.lloyd import Fit
 from payrank.operators.clustering.medoids import fit_medoids
 from payrank.operators.clustering.prototypes import CATEGORIES_ONLY, MIXED, Encoding, fit_prototypes
+from payrank.operators.clustering.rules import (
+    LABEL,
+    ComponentRule,
+    CorrespondenceRule,
+    DensityRule,
+    PrototypeRule,
+    Rule,
+)
 from payrank.operators.features import FEATURES
 from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import with_position
@@ -32,6 +40,9 @@ from payrank.workspace import materialize_with, run_together
 # the radius at which the portfolio's density tree is steadiest.
 DENSITY_RADII = (RADIUS, 2 * RADIUS, 4 * RADIUS)
 
+# From the centres of a fit to the rule that labels by them.
+_RuleOf = Callable[[list[list[float]]], Rule]
+
 
 @dataclass(frozen=True)
 class _Portfolio:
@@ -55,6 +66,7 @@ class _Entry(NamedTuple):
     per_customer: Sequence[DataFrame] = ()
     suffixes: Sequence[str] = ()
     medoids: Sequence[list[str]] = ()
+    rules: Sequence[Rule] = ()
 
 
 def _hierarchical(portfolio: _Portfolio) -> _Entry:
@@ -79,29 +91,35 @@ def _medoids(portfolio: _Portfolio) -> _Entry:
 
 def _prototypes(encoding: Encoding, portfolio: _Portfolio) -> _Entry:
     fits = fit_prototypes(portfolio.customers, encoding, portfolio.sizes, portfolio.seed)
-    return _entry_of(portfolio, fits, encoding.vector())
+    return _entry_of(portfolio, fits, encoding.vector(), partial(PrototypeRule, *encoding))
 
 
 def _principal_components(portfolio: _Portfolio) -> _Entry:
-    axes = PrincipalComponents.of(portfolio.customers).coordinates()
-    return _kmeans_on_map(portfolio, portfolio.customers, F.array(*axes))
+    components = PrincipalComponents.of(portfolio.customers)
+    rule = partial(ComponentRule, *(part.tolist() for part in components))
+    return _kmeans_on_map(portfolio, portfolio.customers, F.array(*components.coordinates()), rule)
 
 
 def _correspondence(portfolio: _Portfolio) -> _Entry:
-    axes = ["dim1", "dim2"]
-    placed = Correspondence.of(portfolio.customers).place(portfolio.customers, axes)
-    return _kmeans_on_map(portfolio, placed, F.array(*axes))._replace(per_customer=[placed])
+    axes, analysis = ["dim1", "dim2"], Correspondence.of(portfolio.customers)
+    placed, rule = analysis.place(portfolio.customers, axes), partial(CorrespondenceRule, *analysis)
+    return _kmeans_on_map(portfolio, placed, F.array(*axes), rule)._replace(per_customer=[placed])
 
 
-def _kmeans_on_map(portfolio: _Portfolio, customers: DataFrame, place: Column) -> _Entry:
+def _kmeans_on_map(
+    portfolio: _Portfolio, customers: DataFrame, place: Column, rule: _RuleOf
+) -> _Entry:
     sites = Sites.of(customers.select(DOCUMENT, place.alias(FEATURES)))
     fits = fit_kmeans(sites, feasible_sizes(portfolio.sizes, sites.count), portfolio.seed)
-    return _entry_of(portfolio, fits, place)
+    return _entry_of(portfolio, fits, place, rule)
 
 
-def _entry_of(portfolio: _Portfolio, fits: Sequence[Fit], vector: Column) -> _Entry:
+def _entry_of(
+    portfolio: _Portfolio, fits: Sequence[Fit], vector: Column, rule: _RuleOf | None = None
+) -> _Entry:
     models = {len(fit.centres): fit.model for fit in fits if len(fit.centres) in portfolio.sizes}
-    return _Entry(list(models), labels_from(list(models.values()), vector))
+    rules = [rule(model.positions.tolist()) for model in models.values()] if rule else ()
+    return _Entry(list(models), labels_from(list(models.values()), vector), rules=rules)
 
 
 def _density(portfolio: _Portfolio) -> _Entry:
@@ -110,16 +128,24 @@ def _density(portfolio: _Portfolio) -> _Entry:
     radii = list(dict.fromkeys(filter(None, [*DENSITY_RADII, steadiest])))
     searches = [partial(_dense_groups, portfolio.customers, radius) for radius in radii]
     found = run_together(portfolio.customers.sparkSession, *searches)
-    sizes, tables, suffixes = [], [], []
-    for (size, table), radius in sorted(zip(found, radii), key=lambda each: each[0][0]):
+    sizes, tables, suffixes, rules = [], [], [], []
+    for (size, groups), radius in sorted(zip(found, radii), key=lambda each: each[0][0]):
+        table = groups.drop("role")
         rivals = [other for k, other in zip(sizes, tables) if k == size]
         if size > 1 and not any(_same_partition(table, other, size) for other in rivals):
             sizes.append(size)
             tables.append(table)
             suffixes.append(f"_{radius:g}" if rivals else "")
+            rules.append(_density_rule(portfolio.customers, groups, radius))
     names = [f"dense_{at}" for at in range(len(tables))]
     named = [table.withColumnRenamed("label", name) for table, name in zip(tables, names)]
-    return _Entry(sizes, F.array(*names).cast("array<int>"), named, suffixes)
+    return _Entry(sizes, F.array(*names).cast("array<int>"), named, suffixes, rules=rules)
+
+
+def _density_rule(customers: DataFrame, groups: DataFrame, radius: float) -> DensityRule:
+    members = customers.select(DOCUMENT, FEATURES).join(groups, DOCUMENT)
+    alike = members.groupBy(FEATURES, "role", F.col("label").cast("int").alias(LABEL))
+    return DensityRule(radius, alike.agg(F.min(DOCUMENT).alias(DOCUMENT)))
 
 
 def _same_partition(one: DataFrame, other: DataFrame, size: int) -> bool:
@@ -129,11 +155,12 @@ def _same_partition(one: DataFrame, other: DataFrame, size: int) -> bool:
 
 
 def _dense_groups(customers: DataFrame, radius: float) -> tuple[int, DataFrame]:
-    """The number of clusters, of which any noise is the last, and each customer's `label`."""
+    """The number of clusters, with any noise as the last, and everybody's `role` and `label`."""
     name = "coalesce(concat('dense ', cluster_document), 'noise') AS name"
-    groups = segment_by_density(customers, radius).selectExpr(DOCUMENT, name)
+    groups = segment_by_density(customers, radius).selectExpr(DOCUMENT, "role", name)
     numbers = with_position(groups.select("name").distinct(), ["name"], "number")
-    labelled = join_lookup(groups, numbers, "name").selectExpr(DOCUMENT, "number - 1 AS label")
+    numbered = join_lookup(groups, numbers, "name")
+    labelled = numbered.selectExpr(DOCUMENT, "role", "number - 1 AS label")
     labelled, measured = materialize_with(labelled, last=F.max("label"))
     return measured["last"] + 1, labelled
 
@@ -184,14 +211,12 @@ def compare_methods(
         for table in entry.per_customer:
             rows = rows.join(table, DOCUMENT)
     labels = F.concat(*(entry.labels for entry in entries.values())).alias(LABELS)
-    candidates = [
-        Candidate(k, method + suffix)
-        for method, entry in entries.items()
-        for k, suffix in zip_longest(entry.sizes, entry.suffixes, fillvalue="")
-    ]
-    medoids = {
-        Candidate(k, method): documents
-        for method, entry in entries.items()
-        for k, documents in zip(entry.sizes, entry.medoids)
-    }
-    return replace(compare(rows.select(*customers.columns, labels), candidates), medoids=medoids)
+    candidates, medoids, rules = [], {}, {}
+    for method, entry in entries.items():
+        named = zip_longest(entry.sizes, entry.suffixes, fillvalue="")
+        own = [Candidate(k, method + suffix) for k, suffix in named]
+        candidates += own
+        medoids.update(zip(own, entry.medoids))
+        rules.update(zip(own, entry.rules))
+    comparison = compare(rows.select(*customers.columns, labels), candidates)
+    return replace(comparison, medoids=medoids, rules=rules)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
+from payrank.operators.clustering.rules import Rule
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.sites import LABELS, Sites, of_segmentation
 from payrank.operators.validity.connectivity import total_connectivity
@@ -31,17 +32,24 @@ class Candidate(NamedTuple):
     k: int
     method: str
 
+    @property
+    def family(self) -> str:
+        """The method without the suffix that tells its candidates of one size apart."""
+        return self.method.partition("_")[0]
+
 
 @dataclass(frozen=True)
 class Comparison:
     """Customers with their label under each candidate, and each candidate's measures.
 
     `medoids` has the documents at the centres of the clusters, for candidates that have such.
+    `rules` place further customers, for candidates whose members alone do not say how.
     """
 
     labelled: DataFrame
     values: dict[Candidate, dict[str, float | None]]
     medoids: dict[Candidate, list[str]] = field(default_factory=dict)
+    rules: dict[Candidate, Rule] = field(default_factory=dict)
 
     def winners(self) -> dict[str, Candidate]:
         """The best candidate in each measure that has any value."""
@@ -88,7 +96,7 @@ class Comparison:
         """
         wins, chosen = Counter(self.winners().values()), self.chosen()
         rows = [
-            (each.method.partition("_")[0], each.k, *(values[name] for name in MEASURES))
+            (each.family, each.k, *(values[name] for name in MEASURES))
             + (wins[each], each == chosen, each.method)
             for each, values in self.values.items()
         ]

@@ -3,14 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_RUN_DATE, DEFAULT_SEED, DOCUMENT
-from payrank.functions.dates import year_before
-from payrank.ml.scaling import ScoreScaler
-from payrank.ml.segmentation import BestSegmentation
+from payrank.ml.segmentation import BestSegmentation, SegmentationModel
 from payrank.operators.custom_indicators import (
     measure_bills,
     read_definitions,
@@ -34,7 +30,7 @@ from payrank.operators.validity.candidates import (
     compare_methods,
 )
 from payrank.operators.validity.selection import Comparison
-from payrank.plans import inputs
+from payrank.plans import inputs, reuse
 from payrank.sources.json_files import write_json_lines
 from payrank.sources.tables import (
     BILL_CHANGES,
@@ -48,14 +44,11 @@ from payrank.sources.tables import (
     publish,
 )
 from payrank.stores.ledger import BillLedger
-from payrank.stores.pipelines import load_pipeline, save_pipeline
 from payrank.stores.register import PersonRegister
 from payrank.stores.scoring_model import score_with_model, store_model
 from payrank.workspace import materialize, output_folder, run_together
 
 OFFER_METHODS = ("hierarchical", "kmeans")
-DEFAULT_CUT_OFF = year_before(DEFAULT_RUN_DATE)
-
 _CHOICE = ["method", "k", "cluster", "nm_segmento", "suggested_rate", "manual_rate", "rate"]
 
 
@@ -196,37 +189,36 @@ def chosen_model_reuse_job(
     output_dir: str | None = None,
     model_dir: str | None = None,
     fit: bool = True,
-    cut_off: date = DEFAULT_CUT_OFF,
+    cut_off: date = reuse.DEFAULT_CUT_OFF,
     methods: Sequence[str] = STANDARD_METHODS,
     sizes: Sequence[int] = CANDIDATE_SIZES,
     seed: int = DEFAULT_SEED,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Choose the best clustering on older bills, store it, and price today's portfolio with it.
 
     The fit sees the bills dated up to `cut_off`, and adds a version to `model_dir`, by default
     `model` in the output folder. Without `fit`, the newest version there is used as it is. Writes
-    the model's `measures` and `choice`, and exports the `offers` as JSON.
+    the model's `measures` and `choice`, and exports the `offers` as JSON. The `run_date` only
+    gives the ages, where the winner goes by categories.
     """
     folder = output_folder(spark, output_dir, "chosen_model_reuse_job")
     model_dir = model_dir or f"{folder}/model"
-    bills, persons = BILLS.read_checked(spark, data_dir), inputs.registered(spark, data_dir)
+    bills = BILLS.read_checked(spark, data_dir)
     if fit:
-        history = summarize(bills.where(F.col("dt_transacao") <= cut_off))
-        pipeline = Pipeline(stages=[ScoreScaler(), BestSegmentation(methods, sizes, seed)])
-        portfolio = materialize(keep_registered(history, persons))
-        save_pipeline(spark, pipeline.fit(portfolio), model_dir)
-
-    model = load_pipeline(spark, model_dir)
-    offers = materialize(_price_with(model, keep_registered(summarize(bills), persons), data_dir))
-    fitted = model.stages[-1].tables
-    _publish_choice(fitted.measures, fitted.choice, offers, folder)
+        contest = BestSegmentation(methods, sizes, seed)
+        reuse.store_best(contest, bills, data_dir, model_dir, cut_off)
+
+    model, customers = reuse.apply_newest(bills, data_dir, model_dir, run_date)
+    offers = materialize(_price_with(model, customers, data_dir))
+    _publish_choice(model.tables.measures, model.tables.choice, offers, folder)
     return offers
 
 
-def _price_with(model: PipelineModel, customers: DataFrame, data_dir: str) -> DataFrame:
-    """The offers to customers with their indicators, next to the cluster they had in the fit."""
-    fitted = model.stages[-1].tables.members.withColumnRenamed("cluster", "fitted_cluster")
-    segmented = model.transform(customers).join(fitted, DOCUMENT, "left")
+def _price_with(model: SegmentationModel, customers: DataFrame, data_dir: str) -> DataFrame:
+    """The offers to customers that the model has placed, next to their cluster in the fit."""
+    fitted = model.tables.members.withColumnRenamed("cluster", "fitted_cluster")
+    segmented = customers.join(fitted, DOCUMENT, "left")
     return price_offers(_with_rates(segmented, data_dir)).select(
         DOCUMENT,
         *("method", "k", "fitted_cluster", SCORE, "cluster", "medoid_document", "nm_segmento"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_RUN_DATE, DEFAULT_SEED, DOCUMENT
+from payrank.ml.segmentation import BestSegmentation
 from payrank.operators.clustering.dbscan import segment_by_density
 from payrank.operators.clustering.factors import Correspondence
 from payrank.operators.clustering.kmeans import refitted_profile, segment_map
@@ -27,13 +28,14 @@ from payrank.operators.validity.categories import (
 )
 from payrank.operators.validity.connectivity import Connectivity, measure_connectivity
 from payrank.operators.validity.dispersion import measure_dispersion, with_squared_silhouette
+from payrank.operators.validity.drift import cluster_drift
 from payrank.operators.validity.dunn import dunn_index, measure_extents
 from payrank.operators.validity.gap import MAX_CLUSTERS, REFERENCE_SETS, measure_gaps
 from payrank.operators.validity.selection import Comparison
 from payrank.operators.validity.silhouette import Widths, measure_silhouettes
 from payrank.operators.validity.stability import measure_stability
-from payrank.plans import inputs
-from payrank.sources.tables import publish
+from payrank.plans import inputs, reuse
+from payrank.sources.tables import BILLS, publish
 from payrank.workspace import materialize, output_folder, run_together
 
 
@@ -220,6 +222,32 @@ def average_linkage_grid(
     return comparison.league_table().drop("name")
 
 
+def stored_model_drift(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    fit: bool = True,
+    cut_off: date = reuse.DEFAULT_CUT_OFF,
+    run_date: date = DEFAULT_RUN_DATE,
+    methods: Sequence[str] = tuple(METHODS),
+    sizes: Sequence[int] = CANDIDATE_SIZES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Show how the portfolio has moved between a stored model's clusters, to time the next fit.
+
+    The best of all eight methods on the bills up to `cut_off` becomes a new version in `model_dir`.
+    Without `fit`, the newest version there is used as it is. See `cluster_drift` for the columns.
+    """
+    model_dir = model_dir or output_folder(spark, None, "stored_model_drift")
+    bills = BILLS.read_checked(spark, data_dir)
+    if fit:
+        contest = BestSegmentation(methods, sizes, seed)
+        reuse.store_best(contest, bills, data_dir, model_dir, cut_off)
+    model, customers = reuse.apply_newest(bills, data_dir, model_dir, run_date)
+    drift = cluster_drift(model.tables.members, customers)
+    return model.describe(drift).select("method", "k", "nm_segmento", *drift.columns)
+
+
 def best_of_all_methods(
     spark: SparkSession,
     data_dir: str,
