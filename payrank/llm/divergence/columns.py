@@ -31,10 +31,12 @@ def reorder_vocabulary(shares: Shares, store: Store) -> DataFrame:
 
     Terms are sorted by their count in one source after the other. Smaller sources come first, as
     they have the fewest different counts and so leave the longest stretches to those after them.
+    The counts are written as one short text, since a sample of the sort keys goes to the driver.
     """
     by_size = [F.desc("total"), "source"]
     largest = store(first_per_group(shares.groups, ["lang"], by_size, ORDERING_SOURCES))
-    counts = F.expr("sort_array(collect_list(struct(-position, count))) AS counts")
+    cell = f"concat(lpad(position, {len(str(ORDERING_SOURCES))}, '0'), hex(count))"
+    counts = F.expr(f"array_join(sort_array(collect_list({cell}), false), ',') AS counts")
     profiles = shares.cells.join(largest, GROUP).groupBy("lang", "term").agg(counts)
     terms = store(shares.vocabulary.drop("share").join(profiles, ["lang", "term"], "left"))
     numbered = with_position(terms, ["lang", "counts", "term"], "position", store)
