@@ -1,5 +1,6 @@
 """A sheet as a header and typed columns. Runs inside tasks, one sheet at a time."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -9,7 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from payrank.conventions import MISSING_TEXT
-from payrank.sources.xlsx import BOOLEAN, ERROR, NUMBER, TEXT, Workbook
+from payrank.errors import InputError
+from payrank.sources.xlsx import (
+    BOOLEAN,
+    DATE,
+    ERROR,
+    MAX_COLUMNS,
+    MAX_ROWS,
+    MOMENT,
+    NUMBER,
+    TEXT,
+    Cell,
+    Workbook,
+    column_number,
+)
 
 # The column in which a value of each type stands in the table of cells.
 VALUE_COLUMNS = {NUMBER: "number_value", BOOLEAN: "boolean_value", TEXT: "text_value"}
@@ -20,6 +34,46 @@ _TEXTS = pa.schema({"sheet_row": pa.int32(), "sheet_column": pa.int32(), "text":
 # Cells are packed this many at a time, so that a full sheet takes little more than its text.
 _CELLS_PER_BATCH = 50_000
 
+# Each of these types can hold the values of those before it.
+_WIDENING = (DATE, MOMENT, NUMBER)
+
+_RANGE = re.compile(r"([A-Z]*)([1-9][0-9]*)?(?::([A-Z]*)([1-9][0-9]*)?)?")
+
+_Rows = Iterator[tuple[int, dict[int, Cell]]]
+
+
+class Area(NamedTuple):
+    """A rectangle of a sheet, as the numbers of its rows and columns."""
+
+    rows: range
+    columns: range
+
+    @classmethod
+    def of(cls, address: str) -> "Area":
+        """From B3:F90. A side that is left out is open, as in B3:F, B:F, 3:90 or just B3."""
+        if sides := _RANGE.fullmatch(address.upper().replace("$", "")):
+            left, top, right, bottom = sides.groups("")
+            rows = range(int(top or 1), int(bottom or MAX_ROWS) + 1)
+            columns = range(column_number(left) or 1, (column_number(right) or MAX_COLUMNS) + 1)
+            if rows and columns:
+                return cls(rows, columns)
+        raise InputError(f"{address} is no range of cells such as B3:F90")
+
+    def crop(self, rows: _Rows) -> _Rows:
+        for row, cells in rows:
+            inside = {column: cell for column, cell in cells.items() if column in self.columns}
+            if inside and row in self.rows:
+                yield row, inside
+
+
+class Reading(NamedTuple):
+    """Where the table stands in a sheet, and what its cells mean."""
+
+    area: Area | None = None
+    has_header: bool = True
+    missing: str = MISSING_TEXT
+    infers_dates: bool = False
+
 
 class SheetColumn(NamedTuple):
     """A column's place, header text, inferred type and number of values.
@@ -42,20 +96,22 @@ class Sheet(NamedTuple):
     texts: pa.Table
 
     @classmethod
-    def read(cls, workbook: Workbook, number: int) -> "Sheet":
-        """The first non-empty row is the header. Errors and the exact text NA are no values.
+    def read(cls, workbook: Workbook, number: int, reading: Reading = Reading()) -> "Sheet":
+        """By default the first non-empty row is the header, and errors and NA are no values.
 
         A column is `double` if all its values are stored as numbers, as dates are, `boolean` if
         all are stored as such, and else `string`. Digits that are stored as text are text.
         """
-        stored, rows, kinds = workbook.rows(number), [], {}
-        _, header = next(stored, (0, {}))
+        stored, rows, kinds = workbook.rows(number, reading.infers_dates), [], {}
+        if reading.area:
+            stored = reading.area.crop(stored)
+        header = next(stored, (0, {}))[1] if reading.has_header else {}
 
         def values() -> Iterator[tuple[int, int, str]]:
             for row, cells in stored:
                 rows.append(row)
                 for column, (text, kind) in cells.items():
-                    if kind != ERROR and text != MISSING_TEXT:
+                    if kind != ERROR and text != reading.missing:
                         kinds.setdefault(column, set()).add(kind)
                         yield row, column, text
 
@@ -85,8 +141,10 @@ class Sheet(NamedTuple):
 
 
 def common_type(types: Iterable[str]) -> str:
-    """The one type that all values have, or else text, which can hold any of them."""
+    """The narrowest type that holds values of all these types. Text can hold any."""
     distinct = set(types)
+    if distinct and distinct.issubset(_WIDENING):
+        return max(distinct, key=_WIDENING.index)
     return distinct.pop() if len(distinct) == 1 else TEXT
 
 

@@ -17,11 +17,14 @@ from payrank.errors import InputError
 
 NUMBER, BOOLEAN, TEXT, ERROR = "double", "boolean", "string", "error"
 
+# Numbers that are shown as a date, without and with a time of day.
+DATE, MOMENT = "date", "timestamp_ntz"
+
 # The size of a sheet, and the moment from which dates usually count their days.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 DAY_ZERO = datetime(1899, 12, 30)
 
-# A cell's value as text, and which of the four kinds it is stored as.
+# A cell's value as text, and which of those kinds it is.
 Cell = tuple[str, str]
 
 # The file format's marks for the kinds of cell that are not text.
@@ -30,6 +33,10 @@ _KINDS = {"n": NUMBER, "b": BOOLEAN, "e": ERROR}
 # The file format writes characters that XML cannot hold as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff]|FFF[EF])_")
 
+# The built-in number formats that show a date, and what is no placeholder in a format of one's own.
+_BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+
 
 class UnreadableWorkbook(InputError):
     """A file that is no workbook, or a damaged one."""
@@ -68,8 +75,12 @@ class Workbook:
         is_late = settings is not None and settings.get("date1904") in ("1", "true")
         return datetime(1904, 1, 1) if is_late else DAY_ZERO
 
-    def rows(self, sheet: int) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """Row number and non-empty cells by column number, for each row that has any."""
+    def rows(self, sheet: int, infers_dates: bool = False) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Row number and non-empty cells by column number, for each row that has any.
+
+        Dates are stored as numbers, and only `infers_dates` tells them apart by their format.
+        """
+        dated = self._date_styles if infers_dates else ()
         (link,) = (value for name, value in self._tabs[sheet - 1].items() if name.endswith("}id"))
         namespace, shared, number = self._namespace, self._shared_texts, 0
         for row in self._elements(self._parts[link], "row"):
@@ -78,9 +89,9 @@ class Workbook:
                 raise ValueError(f"row number {number} is out of range")
             cells, column = {}, 0
             for cell in row.findall(f"{namespace}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = column_number(cell.get("r", "")) or column + 1
                 if (value := _value(cell, namespace, shared))[0]:
-                    cells[column] = value
+                    cells[column] = _as_date(value) if cell.get("s", "0") in dated else value
             if cells:
                 yield number, cells
 
@@ -89,6 +100,19 @@ class Workbook:
         part = self._parts.get("sharedStrings")
         return [_text(item, self._namespace) for item in self._elements(part, "si")] if part else []
 
+    @cached_property
+    def _date_styles(self) -> set[str]:
+        """The cell styles whose number format shows a day, a month's name or a year."""
+        if "styles" not in self._parts:
+            return set()
+        styles = ElementTree.fromstring(self._archive.read(self._parts["styles"]))
+        shows_date = dict.fromkeys(_BUILT_IN_DATE_FORMATS, True)
+        for own in styles.findall("{*}numFmts/{*}numFmt"):
+            placeholders = _FORMAT_LITERAL.sub("", own.get("formatCode", "")).lower()
+            shows_date[own.get("numFmtId")] = bool(re.search("d|mmm|y", placeholders))
+        used = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+        return {str(at) for at, style in used if shows_date.get(style.get("numFmtId"))}
+
     def _links(self, part: str) -> dict[str, str]:
         """Paths of the parts that `part` points to, by link id and by kind of link."""
         folder, name = posixpath.split(part)
@@ -114,7 +138,8 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         yield number, {column: text for column, (text, _) in cells.items()}
 
 
-def _column_number(address: str) -> int:
+def column_number(address: str) -> int:
+    """The column of an address such as AB7, from 1; 0 if it has no letters."""
     number = 0
     for letter in address.rstrip(digits):
         number = number * 26 + ord(letter) - ord("A") + 1
@@ -129,6 +154,12 @@ def _text(item: Element, namespace: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match.group(1), 16)), text)
 
 
+def _as_date(cell: Cell) -> Cell:
+    """A time of day is kept even where the format hides it."""
+    text, kind = cell
+    return (text, DATE if float(text).is_integer() else MOMENT) if kind == NUMBER else cell
+
+
 def _value(cell: Element, namespace: str, shared: list[str]) -> Cell:
     mark, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v", "")
     if stored and mark == "s":

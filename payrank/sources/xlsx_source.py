@@ -8,6 +8,10 @@ of your own may also ask for whole numbers, decimals, dates and times, and for t
 and `_row` that a row comes from. The options are:
 
 * `sheet`: a tab's name, or its number from 1, or `*` for all. The first by default.
+* `range`: where the table stands, such as `B3:F90` or `B3`, if there are titles or notes around it.
+* `header`: whether its first filled row names the columns. If not, column B is `column_2`.
+* `nullValue`: the text that stands for no value, `NA` by default.
+* `inferDates`: whether numbers that are formatted as dates are inferred as dates or timestamps.
 * `samplingFiles`: from how many files a schema is inferred. `read_xlsx` infers it from all.
 * `mode`: `FAILFAST` stops at a value that does not fit its type; `PERMISSIVE` makes it null.
 * `ignoreCorruptFiles`: whether to pass over files that are no workbooks or lack the sheet.
@@ -35,10 +39,11 @@ from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceRe
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from payrank.conventions import MISSING_TEXT
 from payrank.errors import InputError
 from payrank.files import open_in_task, visible_files
 from payrank.operators.small_tables import bounded_rows
-from payrank.sources.sheets import Sheet, common_type
+from payrank.sources.sheets import Area, Reading, Sheet, common_type
 from payrank.sources.xlsx import MAX_COLUMNS, UnreadableWorkbook, Workbook, reporting_damage
 from payrank.sources.xlsx_writer import XlsxWriter
 
@@ -185,6 +190,12 @@ class _Workbooks:
             raise InputError("the xlsx source needs the path of one file or folder")
         self.path, self.sheet = options["path"], options.get("sheet", 1)
         self.skips_damage = _choice(options, "ignoreCorruptFiles", "false", "true")
+        self.reading = Reading(
+            area=Area.of(options["range"]) if "range" in options else None,
+            has_header=not _choice(options, "header", "true", "false"),
+            missing=options.get("nullValue", MISSING_TEXT),
+            infers_dates=_choice(options, "inferDates", "false", "true"),
+        )
 
     def files(self) -> list[str]:
         return visible_files(self.path)
@@ -216,7 +227,7 @@ class _Workbooks:
             number = (tabs | {name: at for at, name in names.items()}).get(partition.sheet)
             if number is None:
                 raise UnreadableWorkbook(f"no sheet {partition.sheet}")
-            return [(Sheet.read(workbook, number), names[number], workbook.day_zero)]
+            return [(Sheet.read(workbook, number, self.reading), names[number], workbook.day_zero)]
         return []
 
     @contextmanager

@@ -41,14 +41,16 @@ def workbook_from_xml(rows_xml, shared_xml=""):
     return _zipped(parts)
 
 
-def typed_workbook(tabs):
+def typed_workbook(tabs, styles_xml=""):
     """A workbook with these rows under each tab's name; see `_cell` for the kinds of value."""
     names = (f'<sheet name="{name}" r:id="rId{at}"/>' for at, name in enumerate(tabs, start=1))
+    links = [("worksheet", f"{name}.xml") for name in tabs]
     parts = {
         "_rels/.rels": _links(("officeDocument", "book.xml")),
         "book.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}">'
         f"<sheets>{''.join(names)}</sheets></workbook>",
-        "_rels/book.xml.rels": _links(*(("worksheet", f"{name}.xml") for name in tabs)),
+        "_rels/book.xml.rels": _links(*links, ("styles", "styles.xml")),
+        "styles.xml": f'<styleSheet xmlns="{MAIN}">{styles_xml}</styleSheet>',
     }
     return _zipped(parts | {f"{name}.xml": _sheet(_rows_xml(rows)) for name, rows in tabs.items()})
 
