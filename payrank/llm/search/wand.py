@@ -120,7 +120,8 @@ class ShardSearcher:
         self.blocks_skipped += self.blocks
         while (first := self._pivot(lists, cursors, leaders.threshold)) is not None:
             last = min(first + STRIDE_BLOCKS, self.blocks)
-            starts, cursors = self._seek(lists, [first, last]).T
+            starts = self._seek(lists, cursors, first)
+            cursors = ends if last == self.blocks else self._seek(lists, cursors, last)
             self._search_stride(lists, starts, cursors, first, last, leaders)
             is_live = cursors < ends
             lists, cursors, ends = lists[is_live], cursors[is_live], ends[is_live]
@@ -133,11 +134,16 @@ class ShardSearcher:
         pivot = self.list_max[lists[in_order]].cumsum().searchsorted(threshold)
         return int(current[in_order[pivot]]) // BLOCK_DOCS if pivot < len(lists) else None
 
-    def _seek(self, lists: np.ndarray, blocks: list[int]) -> np.ndarray:
-        """Per list (row) and block (column), the first posting from there on."""
+    def _seek(self, lists: np.ndarray, cursors: np.ndarray, block: int) -> np.ndarray:
+        """Each list's first posting from a block on. Only cursors before it have to look for it."""
+        (behind,) = (self.postings.take(cursors) < block * BLOCK_DOCS).nonzero()
+        if not len(behind):
+            return cursors
+        lists, moved = lists[behind], cursors.copy()
         long = lists.searchsorted(self.long_lists)
-        searched = self.cells.searchsorted(lists[long:, None] * (self.blocks + 1) + blocks)
-        return np.concatenate([self.block_start[lists[:long, None], blocks], searched])
+        moved[behind[:long]] = self.block_start[lists[:long], block]
+        moved[behind[long:]] = self.cells.searchsorted(lists[long:] * (self.blocks + 1) + block)
+        return moved
 
     def _search_stride(
         self,
