@@ -128,7 +128,7 @@ def _cuts(repeats: DataFrame) -> DataFrame:
 
 
 def _attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join by document, null ids included."""
+    """Join by document, null ids included. Findings grow with the corpus: none is broadcast."""
     names = {"doc_id": "other_id", "version": "other_version"}
-    renamed = findings.drop("rank").withColumnsRenamed(names)
+    renamed = findings.hint("merge").drop("rank").withColumnsRenamed(names)
     return rows.join(renamed, F.expr("doc_id <=> other_id AND version = other_version"), how)

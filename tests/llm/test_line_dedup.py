@@ -110,6 +110,11 @@ def test_paragraphs_stay_in_the_document_of_least_rank(spark):
     ]
 
 
+def test_the_lists_of_cuts_are_not_broadcast_however_small_their_files_are(spark, capsys):
+    remove_repeated_units(documents(spark, [(1, "a"), (2, "a")]), passage_words=None).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_units(documents(spark, [])).isEmpty()
 
