@@ -5,7 +5,8 @@
 
 Columns are matched by their header, in any order and case; one that a sheet lacks is null. A schema
 of your own may also ask for whole numbers, decimals, dates and times, and for the `_file`, `_sheet`
-and `_row` that a row comes from. The options are:
+and `_row` that a row comes from. With `_rescued map<string, string>` it keeps, by header, the text
+of every value that has no column in the schema or does not fit its type. The options are:
 
 * `sheet`: a tab's name, or its number from 1, or `*` for all. The first by default.
 * `range`: where the table stands, such as `B3:F90` or `B3`, if there are titles or notes around it.
@@ -16,7 +17,9 @@ and `_row` that a row comes from. The options are:
 * `mode`: `FAILFAST` stops at a value that does not fit its type; `PERMISSIVE` makes it null.
 * `ignoreCorruptFiles`: whether to pass over files that are no workbooks or lack the sheet.
 * `requireColumns`: whether to stop at a sheet that lacks a column of the schema.
-* `layout`: `rows`, or `columns` for a table that describes the columns of every sheet.
+* `layout`: `rows`, or `columns` for a table that describes the columns of every sheet, or
+  `failures` for the sheets that `ignoreCorruptFiles` passes over, each with the reason.
+* `maxPartitions`: beyond this many sheets, several share a task.
 
 `rows.write.format("xlsx").mode("append")` adds workbooks to a folder, with the options `sheet` for
 the name of their tab and `maxRecordsPerFile`. `stream_xlsx` reads workbooks as they arrive.
@@ -29,6 +32,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +52,16 @@ from payrank.sources.xlsx import MAX_COLUMNS, UnreadableWorkbook, Workbook, repo
 from payrank.sources.xlsx_writer import XlsxWriter
 
 SAMPLING_FILES = 20
+MAX_PARTITIONS = 10_000
 
-_COLUMNS = """_file string, _sheet string, sheet_column int, column_name string, field string,
-    column_type string, n_values bigint"""
+RESCUED = "_rescued"
+
+# The layouts that report on the sheets instead of giving their rows.
+_REPORTS = {
+    "columns": """_file string, _sheet string, sheet_column int, column_name string, field string,
+        column_type string, n_values bigint""",
+    "failures": "_file string, _sheet string, reason string",
+}
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _TRUTH = {"1": True, "true": True, "0": False, "false": False}
 _ROWS_PER_BATCH = 10_000
@@ -93,8 +104,8 @@ def stream_xlsx(
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for partition in reader.workbooks.sheets_of(batch["file_path"].to_pylist()):
-                yield from reader.read(partition)
+            sheets = reader.workbooks.sheets_of(batch["file_path"].to_pylist())
+            yield from reader.read(SheetPartition(sheets))
 
     watched = spark.readStream.options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter="[^~]*"
@@ -103,10 +114,14 @@ def stream_xlsx(
     return files.mapInArrow(per_task, schema)
 
 
+class SheetAddress(NamedTuple):
+    file: str
+    sheet: int | str
+
+
 @dataclass
 class SheetPartition(InputPartition):
-    file: str | None
-    sheet: int | str
+    sheets: list[SheetAddress]
 
 
 class XlsxSource(DataSource):
@@ -115,12 +130,12 @@ class XlsxSource(DataSource):
         return "xlsx"
 
     def schema(self) -> str:
-        if self.options.get("layout") == "columns":
-            return _COLUMNS
+        if report := _REPORTS.get(_layout(self.options)):
+            return report
         workbooks, fields = _Workbooks(self.options), {}
         sample = workbooks.files()[: int(self.options.get("samplingFiles", SAMPLING_FILES))]
-        for partition in workbooks.sheets_of(sample):
-            for sheet, *_ in workbooks.read(partition):
+        for address in workbooks.sheets_of(sample):
+            for sheet, *_ in workbooks.read(address):
                 for column in sheet.columns:
                     _, types = fields.setdefault(column.field.lower(), (column.field, []))
                     types += [column.column_type] * (column.n_values > 0)
@@ -138,17 +153,30 @@ class XlsxSource(DataSource):
 class XlsxReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self.workbooks, self.schema = _Workbooks(options), to_arrow_schema(schema)
-        self.lists_columns = _choice(options, "layout", "rows", "columns")
+        self.layout = _layout(options)
+        self.max_partitions = int(options.get("maxPartitions", MAX_PARTITIONS))
         self.is_permissive = _choice(options, "mode", "failfast", "permissive")
         self.requires_columns = _choice(options, "requireColumns", "false", "true")
 
     def partitions(self) -> list[SheetPartition]:
-        return self.workbooks.sheets_of(self.workbooks.files()) or [SheetPartition(None, 1)]
+        sheets = self.workbooks.sheets_of(self.workbooks.files())
+        count = max(min(len(sheets), self.max_partitions), 1)
+        return [SheetPartition(sheets[first::count]) for first in range(count)]
 
     def read(self, partition: SheetPartition) -> Iterator[pa.RecordBatch]:
-        for sheet, name, day_zero in self.workbooks.read(partition):
-            origin = {"_file": partition.file, "_sheet": name}
-            if self.lists_columns:
+        read_one = self._failure if self.layout == "failures" else self._contents
+        for address in partition.sheets:
+            yield from read_one(address)
+
+    def _failure(self, address: SheetAddress) -> Iterator[pa.RecordBatch]:
+        if (reason := self.workbooks.failure(address)) is not None:
+            row = {"_file": address.file, "_sheet": str(address.sheet), "reason": reason}
+            yield pa.RecordBatch.from_pylist([row], self.schema)
+
+    def _contents(self, address: SheetAddress) -> Iterator[pa.RecordBatch]:
+        for sheet, name, day_zero in self.workbooks.read(address):
+            origin = {"_file": address.file, "_sheet": name}
+            if self.layout == "columns":
                 columns = [origin | column._asdict() for column in sheet.columns]
                 yield pa.RecordBatch.from_pylist(columns, self.schema)
             else:
@@ -156,7 +184,7 @@ class XlsxReader(DataSourceReader):
 
     def _table(self, sheet: Sheet, origin: dict[str, str], day_zero: datetime) -> pa.Table:
         places = {column.field.lower(): column.sheet_column for column in sheet.columns}
-        rows = pa.array(sheet.rows, pa.int32())
+        rows, misfits = pa.array(sheet.rows, pa.int32()), []
 
         def converted(text: str, field: pa.Field, convert: Callable[[str], object]) -> object:
             try:
@@ -177,9 +205,16 @@ class XlsxReader(DataSourceReader):
             own = sheet.texts.filter(pc.field("sheet_column") == places.get(field.name.lower(), 0))
             convert = _converter(field.type, day_zero)
             values = [converted(text, field, convert) for text in own["text"].to_pylist()]
-            return pa.array(values, field.type).take(pc.index_in(rows, own["sheet_row"]))
+            values = pa.array(values, field.type)
+            misfits.append(own.filter(values.is_null()))
+            return values.take(pc.index_in(rows, own["sheet_row"]))
 
-        return pa.table(list(map(column, self.schema)), schema=self.schema)
+        columns = {field.name: column(field) for field in self.schema if field.name != RESCUED}
+        if RESCUED in self.schema.names:
+            asked = pa.array([places.get(name.lower(), 0) for name in columns], pa.int32())
+            strays = sheet.texts.filter(~pc.field("sheet_column").isin(asked))
+            columns[RESCUED] = _by_header(pa.concat_tables([strays, *misfits]), sheet)
+        return pa.table([columns[name] for name in self.schema.names], schema=self.schema)
 
 
 class _Workbooks:
@@ -189,7 +224,8 @@ class _Workbooks:
         if "path" not in options:
             raise InputError("the xlsx source needs the path of one file or folder")
         self.path, self.sheet = options["path"], options.get("sheet", 1)
-        self.skips_damage = _choice(options, "ignoreCorruptFiles", "false", "true")
+        is_lenient = _choice(options, "ignoreCorruptFiles", "false", "true")
+        self.skips_damage = is_lenient or _layout(options) == "failures"
         self.reading = Reading(
             area=Area.of(options["range"]) if "range" in options else None,
             has_header=not _choice(options, "header", "true", "false"),
@@ -200,36 +236,48 @@ class _Workbooks:
     def files(self) -> list[str]:
         return visible_files(self.path)
 
-    def sheets_of(self, files: list[str]) -> list[SheetPartition]:
-        """Only to list all sheets are files opened here, and then no further than their index."""
+    def sheets_of(self, files: list[str]) -> list[SheetAddress]:
+        """Only to list all sheets are files opened here, and then no further than their index.
+
+        A file whose index is damaged keeps one address, so that its failure can be reported.
+        """
 
-        def all_sheets(file: str) -> list[SheetPartition]:
+        def all_sheets(file: str) -> list[SheetAddress]:
             with open_in_task(file) as stream, self._minding_damage(file):
-                return [SheetPartition(file, number) for number in Workbook(stream).sheet_names]
-            return []
+                return [SheetAddress(file, number) for number in Workbook(stream).sheet_names]
+            return [SheetAddress(file, self.sheet)]
 
         if self.sheet != "*":
-            return [SheetPartition(file, self.sheet) for file in files]
+            return [SheetAddress(file, self.sheet) for file in files]
         with ThreadPoolExecutor(_LISTING_THREADS) as pool:
             return [sheet for sheets in pool.map(all_sheets, files) for sheet in sheets]
 
-    def read(self, partition: SheetPartition) -> list[tuple[Sheet, str, datetime]]:
+    def read(self, address: SheetAddress) -> list[tuple[Sheet, str, datetime]]:
         """The sheet with its name and the start of its dates, unless it is passed over."""
-        if partition.file is None:
-            return []
-        # Fetched first, so that a failing connection fails the task and is not taken for damage.
-        with open_in_task(partition.file) as stream:
-            content = pa.BufferReader(stream.read_buffer())
-        with self._minding_damage(partition.file):
-            workbook = Workbook(content)
-            names = workbook.sheet_names
-            tabs = {key: at for at in names for key in (at, str(at))}
-            number = (tabs | {name: at for at, name in names.items()}).get(partition.sheet)
-            if number is None:
-                raise UnreadableWorkbook(f"no sheet {partition.sheet}")
-            return [(Sheet.read(workbook, number, self.reading), names[number], workbook.day_zero)]
+        content = _fetched(address.file)
+        with self._minding_damage(address.file):
+            return [self._parsed(content, address.sheet)]
         return []
 
+    def failure(self, address: SheetAddress) -> str | None:
+        """Why the sheet cannot be read, if it cannot."""
+        content = _fetched(address.file)
+        try:
+            with reporting_damage():
+                self._parsed(content, address.sheet)
+        except UnreadableWorkbook as error:
+            return str(error)
+        return None
+
+    def _parsed(self, content: pa.BufferReader, sheet: int | str) -> tuple[Sheet, str, datetime]:
+        workbook = Workbook(content)
+        names = workbook.sheet_names
+        tabs = {key: at for at in names for key in (at, str(at))}
+        number = (tabs | {name: at for at, name in names.items()}).get(sheet)
+        if number is None:
+            raise UnreadableWorkbook(f"no sheet {sheet}")
+        return Sheet.read(workbook, number, self.reading), names[number], workbook.day_zero
+
     @contextmanager
     def _minding_damage(self, file: str) -> Iterator[None]:
         try:
@@ -240,6 +288,27 @@ class _Workbooks:
                 raise UnreadableWorkbook(f"{file}: {error}") from error
 
 
+def _fetched(file: str) -> pa.BufferReader:
+    """A file is fetched whole, so that a failing connection is not taken for damage."""
+    with open_in_task(file) as stream:
+        return pa.BufferReader(stream.read_buffer())
+
+
+def _by_header(cells: pa.Table, sheet: Sheet) -> pa.MapArray:
+    """For each row of the sheet, the texts of these cells; null if it has none of them."""
+    fields, found = {column.sheet_column: column.field for column in sheet.columns}, {}
+    for cell in cells.sort_by("sheet_column").to_pylist():
+        found.setdefault(cell["sheet_row"], []).append((fields[cell["sheet_column"]], cell["text"]))
+    return pa.array([found.get(row) for row in sheet.rows], pa.map_(pa.string(), pa.string()))
+
+
+def _layout(options: Mapping[str, str]) -> str:
+    layout = options.get("layout", "rows").lower()
+    if layout not in ("rows", *_REPORTS):
+        raise InputError(f"the option layout must be rows or {' or '.join(_REPORTS)}")
+    return layout
+
+
 def _choice(options: Mapping[str, str], name: str, usual: str, other: str) -> bool:
     """Whether an option with two possible values has the second."""
     value = options.get(name, usual).lower()
