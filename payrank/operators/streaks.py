@@ -33,7 +33,7 @@ STREAK_INDICATORS = {
     "current_unpaid_streak": Indicator("sequencia_nao_paga", higher_is_better=False),
 }
 
-_ORDER = [DOCUMENT, "dt_transacao", "id_transacao"]
+BILL_ORDER = [DOCUMENT, "dt_transacao", "id_transacao"]
 _KINDS = ("paid", "unpaid")
 
 # Each number of a summary, from those of an `earlier` and the next `later` stretch.
@@ -83,12 +83,16 @@ def score_with_streaks(bills: DataFrame, persons: DataFrame, run_date: date) ->
     return scored.select(DOCUMENT, *STREAK_INDICATORS, TOTAL, SCORE)
 
 
+def bills_in_calendar(bills: DataFrame, run_date: date) -> DataFrame:
+    """The classified bills that have a document and a date in the calendar."""
+    in_calendar = F.col("dt_transacao").between(CALENDAR_START, run_date)
+    return classify_bills(bills.where(F.col(DOCUMENT).isNotNull() & in_calendar))
+
+
 def stretch_summaries(bills: DataFrame, run_date: date) -> DataFrame:
     """The `months` and `summary` of every stretch, with its `task` and its `place` in the order."""
-    in_calendar = F.col("dt_transacao").between(CALENDAR_START, run_date)
-    is_counted = F.col(DOCUMENT).isNotNull() & in_calendar
-    rows = classify_bills(bills.where(is_counted)).select(*_ORDER, "is_paid", "is_unpaid")
-    ordered = rows.fillna(False).repartitionByRange(*_ORDER).sortWithinPartitions(_ORDER)
+    rows = bills_in_calendar(bills, run_date).select(*BILL_ORDER, "is_paid", "is_unpaid")
+    ordered = rows.fillna(False).repartitionByRange(*BILL_ORDER).sortWithinPartitions(BILL_ORDER)
     numbers = ", ".join(f"{name}: bigint" for name in _JOINED)
     ddl = f"{DOCUMENT} string, months array<int>, summary struct<{numbers}>"
     placed = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
@@ -111,14 +115,14 @@ def _summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Copies of a bill follow each other in one task, though not always in one batch."""
     previous = None
     for batch in filter(len, batches):
-        is_new = np.logical_or.reduce([_changes(batch[name]) for name in _ORDER])
-        is_new[0] = batch[:1].select(_ORDER).to_pylist() != previous
-        previous = batch[-1:].select(_ORDER).to_pylist()
+        is_new = np.logical_or.reduce([changes(batch[name]) for name in BILL_ORDER])
+        is_new[0] = batch[:1].select(BILL_ORDER).to_pylist() != previous
+        previous = batch[-1:].select(BILL_ORDER).to_pylist()
         if is_new.any():
             yield _summarize(batch.filter(is_new))
 
 
-def _changes(values: pa.Array) -> np.ndarray:
+def changes(values: pa.Array) -> np.ndarray:
     """Which values differ from the one before, the first included."""
     differs = pc.not_equal(values[1:], values[:-1]).fill_null(True)
     return np.append(True, differs.to_numpy(zero_copy_only=False))
@@ -126,11 +130,11 @@ def _changes(values: pa.Array) -> np.ndarray:
 
 def _summarize(bills: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each account of a batch of sorted, distinct bills."""
-    opens = _changes(bills[DOCUMENT])
+    opens = changes(bills[DOCUMENT])
     account, accounts = opens.cumsum() - 1, opens.sum()
     days = bills["dt_transacao"].to_numpy(zero_copy_only=False)
     months = (days.astype("datetime64[M]") - np.datetime64(CALENDAR_START, "M")).astype(np.int32)
-    (firsts,) = (opens | _changes(pa.array(months))).nonzero()
+    (firsts,) = (opens | changes(pa.array(months))).nonzero()
     month_starts = np.searchsorted(account[firsts], np.arange(accounts + 1)).astype(np.int32)
 
     is_kind = {kind: bills[f"is_{kind}"].to_numpy(zero_copy_only=False) for kind in _KINDS}

@@ -12,6 +12,7 @@ from payrank.operators.indicators import summarize, summarize_strictly
 from payrank.operators.ledger import BILL_ID, split_by_time, validate_bills
 from payrank.operators.ordering import with_position
 from payrank.operators.sampling import sample_bills_per_customer
+from payrank.operators.spells import list_spells, survival_curves
 from payrank.operators.streaks import measure_streaks
 from payrank.operators.synthetic import synthesize_bills, synthesize_financial_health
 from payrank.plans import inputs
@@ -37,6 +38,20 @@ def payment_streaks(
     return measure_streaks(BILLS.read(spark, data_dir), run_date)
 
 
+def payment_spells(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """List each account's unbroken runs of paid and of unpaid bills, with dates and amounts."""
+    return list_spells(BILLS.read(spark, data_dir), run_date)
+
+
+def spell_survival(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Show how likely customers are to pay again after so many unpaid bills, and the reverse."""
+    return survival_curves(payment_spells(spark, data_dir, run_date))
+
+
 def billing_ledger_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
