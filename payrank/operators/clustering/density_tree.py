@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
@@ -90,9 +90,7 @@ class DensityTree:
             radii.append(SMALLEST_RADIUS * 2 ** (len(radii) / STEPS_PER_DOUBLING))
         opened = self.core_radii().selectExpr("core_radius radius", "1 AS cores", "1 AS clusters")
         events = opened.union(self.links.selectExpr("radius", "0", "-1"))
-        ladder = F.lit(radii).cast("array<double>")
-        rung = F.size(F.filter(ladder, lambda radius: radius < F.col("radius")))
-        per_rung = events.groupBy(rung).sum("cores", "clusters")
+        per_rung = events.groupBy(rung_among(radii)).sum("cores", "clusters")
         changes = {at: sums for at, *sums in per_rung.collect()}
         levels, cores, clusters = [], 0, 0
         for at, radius in enumerate(radii):
@@ -102,6 +100,12 @@ class DensityTree:
         return levels
 
 
+def rung_among(radii: list[float]) -> Column:
+    """The place of the first of these rising radii that is not less than a row's `radius`."""
+    ladder = F.lit(radii).cast("array<double>")
+    return F.size(F.filter(ladder, lambda radius: radius < F.col("radius")))
+
+
 def steadiest_radius(levels: list[Level], min_core_share: float = MIN_CORE_SHARE) -> float | None:
     """The middle of the longest stretch of levels with the same number of clusters, two or more.
 

@@ -24,12 +24,13 @@ from payrank.operators.clustering.prototypes import (
     segment_by_modes,
     segment_by_prototypes,
 )
+from payrank.operators.clustering.stable_clusters import MIN_CLUSTER_SHARE, stable_clusters
 from payrank.operators.features import require_unique_key, with_features
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.neighbours import nearest_customers
 from payrank.plans import inputs
 from payrank.sources.tables import publish
-from payrank.workspace import materialize, output_folder
+from payrank.workspace import materialize, output_folder, stored
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -192,6 +193,18 @@ def tuned_dbscan_segments(
     return segment_by_density(vectors, radius, min_neighbours).withColumn("radius", F.lit(radius))
 
 
+def stable_density_segments(
+    spark: SparkSession,
+    data_dir: str,
+    min_share: float = MIN_CLUSTER_SHARE,
+    min_neighbours: int = MIN_NEIGHBOURS,
+) -> DataFrame:
+    """Find tight and loose groups of customers at once, each at the radius that suits it."""
+    vectors = stored(inputs.vectors(spark, data_dir))
+    tree = DensityTree.of(vectors, min_neighbours)
+    return stable_clusters(tree, vectors, min_share, max(min_neighbours, 2))
+
+
 def approx_customer_neighbours(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find each customer's most similar customers. The search is exact, and about linear."""
     return nearest_customers(inputs.vectors(spark, data_dir), count)
