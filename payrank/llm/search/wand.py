@@ -86,6 +86,7 @@ class ShardSearcher:
         self.scores *= SCORE_STEP
         self.list_max = np.maximum.reduceat(self.scores, self.starts[:-1])
         self._summarize_blocks()
+        self.stride_end = self._stride_ends()
         self.blocks_skipped = self.postings_walked = self.documents_scored = 0
 
     def _summarize_blocks(self) -> None:
@@ -109,6 +110,14 @@ class ShardSearcher:
         self.block_docs = table(np.bitwise_or.reduceat(bits, firsts))
         self.block_start = offsets_of(table(sizes))[:-1].astype(np.int32).reshape(-1, width)
 
+    def _stride_ends(self) -> list[np.ndarray]:
+        """Where each stride leaves every list's cursor, in no more room than the postings take."""
+        strides = len(self.postings) // max(len(self.counts), 1)
+        first_cells = np.arange(len(self.counts)) * (self.blocks + 1)
+        borders = range(STRIDE_BLOCKS, self.blocks + STRIDE_BLOCKS, STRIDE_BLOCKS)
+        cells = (first_cells + min(border, self.blocks) for border in borders[:strides])
+        return [self.cells.searchsorted(own).astype(np.int32) for own in cells]
+
     def top(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best `k` documents with any of the terms and at least `threshold`.
 
@@ -119,9 +128,13 @@ class ShardSearcher:
         cursors, ends = self.starts[lists], self.starts[lists + 1]
         self.blocks_skipped += self.blocks
         while (first := self._pivot(lists, cursors, leaders.threshold)) is not None:
-            last = min(first + STRIDE_BLOCKS, self.blocks)
+            stride = first // STRIDE_BLOCKS
+            last = min((stride + 1) * STRIDE_BLOCKS, self.blocks)
             starts = self._seek(lists, cursors, first)
-            cursors = ends if last == self.blocks else self._seek(lists, cursors, last)
+            if stride < len(self.stride_end):
+                cursors = self.stride_end[stride].take(lists)
+            else:
+                cursors = self._seek(lists, cursors, last)
             self._search_stride(lists, starts, cursors, first, last, leaders)
             is_live = cursors < ends
             lists, cursors, ends = lists[is_live], cursors[is_live], ends[is_live]
@@ -163,17 +176,18 @@ class ShardSearcher:
             in_long = self._probe(long, likely + first * BLOCK_DOCS)
             leaders.threshold = (sums.take(likely) + in_long).min()
         maxima = self.block_max[long, first:last]
-        is_open = maxima.sum(axis=0) + sums.max(axis=1) >= leaders.threshold
+        probed = self.list_max[long].cumsum().searchsorted(PROBED_SHARE * leaders.threshold)
+        unread = maxima[:probed].sum(axis=0)
+        is_open = unread + maxima[probed:].sum(axis=0) + sums.max(axis=1) >= leaders.threshold
         if not is_open.any():
             return
         self.blocks_skipped -= is_open.sum()
 
-        probed = self.list_max[long].cumsum().searchsorted(PROBED_SHARE * leaders.threshold)
         padded = np.concatenate([[False], is_open, [False]])
         (turns,) = (padded[1:] != padded[:-1]).nonzero()
         edges = self.block_start[long[probed:, None], first + turns]
         sums += self._walk(edges[:, ::2].ravel(), edges[:, 1::2].ravel(), first, last)
-        bounds, sums = (sums + maxima[:probed].sum(axis=0)[:, None]).ravel(), sums.ravel()
+        bounds, sums = (sums + unread[:, None]).ravel(), sums.ravel()
         (waiting,) = (bounds >= leaders.threshold).nonzero()
         waiting, step = waiting[(-bounds[waiting]).argsort()], 4 * leaders.k
         while len(waiting):
