@@ -4,20 +4,29 @@ Each step writes a folder of its own, which counts once Spark has marked it comp
 job therefore leaves the previous state readable, and repeating a step changes nothing.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrank.files import complete_folders
+from payrank.files import complete_folders, locate, names_in, touch
 from payrank.operators.ordering import latest_per_key
 from payrank.operators.small_tables import literal_table
+from payrank.workspace import tasks_for
+
+# A task that writes or joins a bucket holds about this many rows.
+ROWS_PER_BUCKET = 500_000
+
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_BUCKETS_MARKER = "_BUCKETS_"
 
 
 def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", **options: int) -> None:
     """Write files, over any that a stopped attempt left, and mark the folder complete."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.option(_MARK_COMPLETE, "true")
     writer.save(path, file_format, mode="overwrite", **options)
 
 
@@ -103,3 +112,74 @@ class KeyedTable:
     def _surviving(self, versions: DataFrame) -> DataFrame:
         newest = latest_per_key(versions, self.key, ["step"])
         return newest.where("NOT removed").drop("removed", "step")
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table whose large first load is shuffled once, into Spark's buckets by key.
+
+    Reads and lookups then shuffle only the changes, however many these are. An empty file next to
+    the buckets tells their number; a load without one is read as plain Parquet.
+    """
+
+    def start(self, rows: DataFrame, step: int = 0) -> None:
+        """Store the distinct rows, which should be cheap to count, unless the table exists."""
+        if self.last_step() is not None:
+            return
+        buckets, folder = tasks_for(rows, ROWS_PER_BUCKET), self._folder(step)
+        writer = rows.repartition(buckets, self.key).distinct().write.option(_MARK_COMPLETE, "true")
+        with _passing_name(rows.sparkSession) as name:
+            bucketed = writer.bucketBy(buckets, self.key).sortBy(self.key)
+            bucketed.saveAsTable(name, "parquet", mode="overwrite", path=folder)
+        touch(rows.sparkSession, f"{folder}/{_BUCKETS_MARKER}{buckets}")
+
+    def first_load(self) -> DataFrame:
+        """The rows that the table was started with, and their `step`."""
+        spark, steps = self.loaded.spark, self.loaded.steps()
+        names = names_in(spark, self._folder(steps[0])) if steps else []
+        markers = [name for name in names if name.startswith(_BUCKETS_MARKER)]
+        if not markers:
+            return self.loaded.read(steps)
+        buckets = int(markers[0].removeprefix(_BUCKETS_MARKER))
+        with _passing_name(spark) as name:
+            definition = f"""CREATE TABLE {name} ({self.loaded.ddl}) USING parquet
+                CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS LOCATION :folder"""
+            spark.sql(definition, {"folder": self._folder(steps[0])})
+            return spark.table(name).withColumn("step", F.lit(steps[0]).cast("bigint"))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        loaded, steps = self.first_load().drop("step"), self.changes.steps()
+        if not steps:
+            return loaded
+        changes = self.changes.read(steps)
+        untouched = loaded.join(changes.select(self.key), self.key, "left_anti")
+        kept = untouched.where(~self._is_null_in(changes)).select(loaded.columns)
+        return kept.unionByName(self._surviving(changes))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows for `keys`, which are read more than once."""
+        loaded = self.first_load().withColumn("removed", F.lit(False))
+        found = loaded.join(keys.select(self.key), self.key, "left_semi")
+        first = loaded.where(self._is_null_in(keys)).unionByName(found)
+        later = self._joined(self.changes.read(), keys, "left_semi")
+        return self._surviving(first.unionByName(later))
+
+    def _is_null_in(self, keys: DataFrame) -> Column:
+        """Null keys are matched apart, because a null-safe join cannot use buckets."""
+        is_null = F.col(self.key).isNull()
+        return is_null & F.lit(not keys.where(is_null).isEmpty())
+
+    def _folder(self, step: int) -> str:
+        # The catalog would take a relative path to lie in the warehouse.
+        storage, folder = locate(self.loaded.spark, f"{self.loaded.path}/step={step}")
+        return storage.makeQualified(folder).toString()
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, as buckets need one. The entry goes again; the files stay."""
+    name = f"payrank_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

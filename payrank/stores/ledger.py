@@ -16,7 +16,7 @@ from payrank.operators.indicators import (
 from payrank.operators.ledger import BILL_ID, CHANGE_ORDER, open_bills_by_day, open_debt
 from payrank.operators.ordering import latest_per_key
 from payrank.sources.tables import BILL_CHANGES, BILLS
-from payrank.stores.keyed import KeyedTable
+from payrank.stores.keyed import BucketedTable, KeyedTable
 from payrank.workspace import scratch_tables
 
 
@@ -29,12 +29,18 @@ class BillLedger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         ddl = f"{BILL_CHANGES.ddl}, previous struct<{BILLS.ddl}>"
-        self.table = KeyedTable(spark, path, BILL_ID, ddl)
+        self.table = BucketedTable(spark, path, BILL_ID, ddl)
 
     def start(self, bills: DataFrame) -> None:
         """Store each delivered bill once, unless the ledger exists."""
-        distinct = bills.select(BILLS.columns).distinct()
-        self.table.start(distinct.withColumn("fl_excluida", F.lit(False)))
+        self.table.start(bills.select(*BILLS.columns, F.lit(False).alias("fl_excluida")))
+
+    def exists(self) -> bool:
+        return self.table.last_step() is not None
+
+    def first_bills(self) -> DataFrame:
+        """The bills that the ledger was started with, before any change."""
+        return self.table.first_load().select(BILLS.columns)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletions. Their order and repetition make no difference."""

@@ -120,7 +120,12 @@ def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
 
     The number of partitions is explicit, because Spark would otherwise merge them by size.
     """
-    return rows.repartition(max(cores_for(rows), rows.count() // rows_per_task), key)
+    return rows.repartition(tasks_for(rows, rows_per_task), key)
+
+
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to fill the cores and to give none much more than so many of these rows."""
+    return max(cores_for(rows), rows.count() // rows_per_task)
 
 
 def cores_for(rows: DataFrame) -> int:
