@@ -20,6 +20,7 @@ from payrank.operators.discounts import (
 )
 from payrank.operators.features import FEATURES, with_categories, with_features
 from payrank.operators.indicators import keep_registered, summarize, unpaid_amount
+from payrank.operators.ledger import BILL_ID
 from payrank.operators.persons import registered_documents
 from payrank.operators.profiles import rank_clusters_by_score
 from payrank.operators.register import accepted_persons, check_keys
@@ -43,10 +44,11 @@ from payrank.sources.tables import (
     PERSON_RAW,
     publish,
 )
+from payrank.stores.keyed import ROWS_PER_BUCKET
 from payrank.stores.ledger import BillLedger
 from payrank.stores.register import PersonRegister
 from payrank.stores.scoring_model import score_with_model, store_model
-from payrank.workspace import materialize, output_folder, run_together
+from payrank.workspace import materialize, output_folder, run_together, spread
 
 OFFER_METHODS = ("hierarchical", "kmeans")
 _CHOICE = ["method", "k", "cluster", "nm_segmento", "suggested_rate", "manual_rate", "rate"]
@@ -138,18 +140,24 @@ def portfolio_refresh_job(
         register.start(accepted)
         register.merge(inputs.raw_register(spark, data_dir, folder, workbooks=True), run_date)
 
-    def merge_bills() -> None:
+    def merge_bills() -> DataFrame:
+        """Returns each delivered bill once. A ledger that starts now has just stored them so."""
+        is_new = not ledger.exists()
         ledger.start(bills)
         ledger.merge(BILL_CHANGES.read_checked(spark, data_dir))
+        if is_new:
+            return ledger.first_bills()
+        return spread(bills, BILL_ID, ROWS_PER_BUCKET).distinct()
 
     def offers(bills: DataFrame, persons: DataFrame) -> DataFrame:
         return inputs.offers_for(score_customers(bills, persons), data_dir)
 
-    before, *_ = run_together(
-        spark, lambda: offers(bills.distinct(), accepted), merge_persons, merge_bills
-    )
+    delivered, _ = run_together(spark, merge_bills, merge_persons)
     persons = register.persons()
-    actions = materialize(compare_offers(before, offers(ledger.bills(), persons), persons))
+    before, after = run_together(
+        spark, lambda: offers(delivered, accepted), lambda: offers(ledger.bills(), persons)
+    )
+    actions = materialize(compare_offers(before, after, persons))
     write_json_lines(actions.where("action NOT IN ('keep', 'none')"), f"{folder}/offers")
     return actions
 

@@ -320,3 +320,17 @@ def test_null_and_repeated_keys_are_refused(spark, keys):
 def test_an_oversized_settings_table_is_refused_not_cut_short(spark):
     with pytest.raises(InputError, match="more than 1000 rules"):
         bounded_rows(spark.range(1_001), "rules")
+
+
+def test_a_first_refresh_takes_both_sides_from_the_ledger(spark, data, tmp_path, monkeypatch):
+    def noting_files(bills, register, score=offer_jobs.score_customers):
+        files.extend(bills.inputFiles())
+        return score(bills, register)
+
+    files = []
+    monkeypatch.setattr(offer_jobs, "score_customers", noting_files)
+
+    first = offer_jobs.portfolio_refresh_job(spark, data.path, str(tmp_path))
+
+    assert files and all("/ledger/" in file for file in files)
+    assert_same_rows(offer_jobs.portfolio_refresh_job(spark, data.path, str(tmp_path)), first)
