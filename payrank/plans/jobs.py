@@ -2,6 +2,9 @@
 
 Exported files hold one row object per line, or with `json_arrays` one array of them each. With
 `workbooks`, the uploaded workbooks are the register, and the unreadable ones go to `quarantine`.
+
+The scoring jobs write gzip files once they export over a million bills. `compression` overrules
+that with `none` or any of Spark's codecs.
 """
 
 from collections.abc import Sequence
@@ -28,7 +31,7 @@ from payrank.operators.synthetic import synthesize_bills, synthesize_financial_h
 from payrank.operators.tiers import add_tiers, score_card
 from payrank.operators.validity.candidates import compare_methods
 from payrank.plans.inputs import raw_register
-from payrank.sources.json_files import write_json_arrays, write_json_lines
+from payrank.sources.json_files import compression_for, write_json_arrays, write_json_lines
 from payrank.sources.tables import (
     BILLS,
     EXTRACT_REQUESTS,
@@ -40,6 +43,7 @@ from payrank.sources.tables import (
 from payrank.workspace import materialize, output_folder, run_together
 
 NUMBERED_TIERS = (1, 2, 3)
+BY_SIZE = "auto"
 
 
 def tier_scoring_job(
@@ -48,6 +52,7 @@ def tier_scoring_job(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     json_arrays: bool = False,
+    compression: str = BY_SIZE,
 ) -> DataFrame:
     """Read the person workbooks, then tier and score the persons who have bills.
 
@@ -59,7 +64,7 @@ def tier_scoring_job(
     persons = widen_persons(raw_register(spark, data_dir, folder, workbooks=True), run_date)
     scored, bills = score_with_bills(bills, persons)
     scores = score_card(scored)
-    _export(folder, json_arrays, bills=bills, persons=persons, scores=scores)
+    _export(folder, json_arrays, compression, bills=bills, persons=persons, scores=scores)
     return scores
 
 
@@ -92,7 +97,7 @@ def model_scoring_job(
 
     def tier_and_export() -> DataFrame:
         tiered = add_tiers(scored, NUMBERED_TIERS)
-        _export(folder, json_arrays, bills=bills, persons=persons, scores=tiered)
+        _export(folder, json_arrays, "none", bills=bills, persons=persons, scores=tiered)
         return tiered
 
     scores, _ = run_together(spark, tier_and_export, validate)
@@ -130,6 +135,7 @@ def sampled_scoring_job(
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
     workbooks: bool = False,
+    compression: str = BY_SIZE,
 ) -> DataFrame:
     """Try the scoring on a pilot group: a seeded share of the register, scaled among itself.
 
@@ -140,7 +146,7 @@ def sampled_scoring_job(
     raw = raw_register(spark, data_dir, folder, workbooks).select(PERSON_RAW.columns)
     persons = normalize_persons(sample_exact(raw, share, seed), run_date)
     scores, bills = score_with_bills(bills, persons)
-    _export(folder, json_arrays, bills=bills, persons=persons, scores=scores)
+    _export(folder, json_arrays, compression, bills=bills, persons=persons, scores=scores)
     return join_lookup(persons, scores.drop(*POINT_COLUMNS), DOCUMENT)
 
 
@@ -152,6 +158,7 @@ def synthetic_scoring_job(
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
     workbooks: bool = False,
+    compression: str = BY_SIZE,
 ) -> DataFrame:
     """Rehearse the whole scoring with nothing but a register, on stand-in bills.
 
@@ -162,9 +169,8 @@ def synthetic_scoring_job(
     bills = synthesize_bills(persons, run_date, seed)
     scores = score_card(add_score(summarize(bills)))
     health = synthesize_financial_health(persons, seed)
-    _export(
-        folder, json_arrays, bills=bills, persons=persons, scores=scores, financial_health=health
-    )
+    tables = {"bills": bills, "persons": persons, "scores": scores, "financial_health": health}
+    _export(folder, json_arrays, compression, **tables)
     return scores
 
 
@@ -176,6 +182,7 @@ def workbook_rehearsal_job(
     share: float = 1.0,
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
+    compression: str = BY_SIZE,
 ) -> DataFrame:
     """Rehearse the whole scoring from workbooks alone, for a seeded share of their persons.
 
@@ -187,7 +194,7 @@ def workbook_rehearsal_job(
     persons = widen_persons(raw if share == 1 else sample_exact(raw, share, seed), run_date)
     bills = synthesize_bills(persons, run_date, seed)
     scores = score_card(add_score(summarize(bills)))
-    _export(folder, json_arrays, bills=bills, persons=persons, scores=scores)
+    _export(folder, json_arrays, compression, bills=bills, persons=persons, scores=scores)
     return scores
 
 
@@ -204,7 +211,10 @@ def _with_manual_customers(raw: DataFrame, data_dir: str, run_date: date) -> Dat
     return append_persons(normalize_persons(raw, run_date), manual)
 
 
-def _export(folder: str, json_arrays: bool, **tables: DataFrame) -> None:
+def _export(folder: str, json_arrays: bool, compression: str, **tables: DataFrame) -> None:
+    if compression == BY_SIZE:
+        bills = tables["scores"].selectExpr("ifnull(sum(num_transacoes), 0)").first()[0]
+        compression = compression_for(bills)
     write = write_json_arrays if json_arrays else write_json_lines
-    writes = [partial(write, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    writes = [partial(write, tables[name], f"{folder}/{name}", compression) for name in tables]
     run_together(tables["scores"].sparkSession, *writes)

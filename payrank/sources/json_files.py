@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -21,6 +21,14 @@ EXPORT_NAMES = {DOCUMENT: "fiscalDocument"}
 
 _FORMAT = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
 
+# JSON repeats the field names in every row, so an export beyond this many rows is compressed.
+MAX_PLAIN_ROWS = 1_000_000
+
+
+def compression_for(rows: int) -> str:
+    """The codec for an export of this size: plain text while it is small, else gzip."""
+    return "gzip" if rows > MAX_PLAIN_ROWS else "none"
+
 
 def export_form(rows: DataFrame) -> DataFrame:
     """The rows as they are exported: fields renamed, doubles rounded, non-finite ones null."""
@@ -31,19 +39,24 @@ def export_form(rows: DataFrame) -> DataFrame:
     return rows.select(*fields).toDF(*_export_schema(rows.schema).names)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
+def write_json_lines(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the folder at `path` by files with one row object per line."""
-    export_form(rows).write.mode("overwrite").options(**_FORMAT).json(path)
+    _replacing(export_form(rows), compression).options(**_FORMAT).json(path)
 
 
-def write_json_arrays(rows: DataFrame, path: str) -> None:
+def write_json_arrays(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the folder at `path` by files that each hold one array of row objects."""
     objects = export_form(rows).select(F.to_json(F.struct("*"), _FORMAT).alias("line"))
     lines = objects.mapInArrow(_enclose_in_array, "line string")
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    _replacing(lines, compression).option("maxRecordsPerFile", 0).text(path)
     if rows.sparkSession.read.text(path).isEmpty():
         # Spark runs no task for a table that it knows to be empty.
-        rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(path)
+        _replacing(rows.sparkSession.sql("SELECT '[]'"), compression).text(path)
+
+
+def _replacing(rows: DataFrame, compression: str) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("compression", compression)
+    return writer.option("zlib.compress.level", "BEST_SPEED")
 
 
 def _enclose_in_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
