@@ -77,6 +77,7 @@ def model_scoring_job(
     seed: int = DEFAULT_SEED,
     json_arrays: bool = False,
     workbooks: bool = False,
+    compression: str = BY_SIZE,
 ) -> DataFrame:
     """Score registered and hand-entered customers, validate clusterings, and number their tiers.
 
@@ -97,7 +98,7 @@ def model_scoring_job(
 
     def tier_and_export() -> DataFrame:
         tiered = add_tiers(scored, NUMBERED_TIERS)
-        _export(folder, json_arrays, "none", bills=bills, persons=persons, scores=tiered)
+        _export(folder, json_arrays, compression, bills=bills, persons=persons, scores=tiered)
         return tiered
 
     scores, _ = run_together(spark, tier_and_export, validate)

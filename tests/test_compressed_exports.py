@@ -7,7 +7,7 @@ import pytest
 
 from payrank.plans import billing, jobs
 from payrank.sources import json_files
-from tests.support.comparing import as_exported, assert_same_rows
+from tests.support.comparing import as_exported, assert_same_rows, json_lines
 
 
 def unpacked(folder, arrays):
@@ -28,3 +28,16 @@ def test_a_job_with_many_bills_exports_gzip_files(spark, data, tmp_path, monkeyp
     assert_same_rows(unpacked(tmp_path / "scores", arrays), as_exported(scores))
     read_back = json_files.read_json_export(spark, f"{tmp_path}/bills", bills.schema, arrays)
     assert_same_rows(read_back, bills)
+
+
+def test_model_scoring_compresses_unless_told_otherwise(spark, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_files, "MAX_PLAIN_ROWS", 1)
+    folder = dataset("identical").path
+
+    jobs.model_scoring_job(spark, folder, f"{tmp_path}/packed", sizes=[])
+    jobs.model_scoring_job(spark, folder, f"{tmp_path}/plain", sizes=[], compression="none")
+
+    for name in ("bills", "persons", "scores"):
+        plain = json_lines(tmp_path / "plain" / name)
+        assert plain
+        assert_same_rows(unpacked(tmp_path / "packed" / name, arrays=False), plain)
