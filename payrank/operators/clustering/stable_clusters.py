@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.operators.clustering.dbscan import MIN_NEIGHBOURS
 from payrank.operators.clustering.density_tree import DensityTree, rung_among
-from payrank.operators.joins import join_lookup
+from payrank.operators.joins import join_lookup, never_broadcast
 from payrank.operators.ordering import with_position
 from payrank.operators.small_tables import literal_table
 from payrank.operators.spatial.components import connected_components, follow
@@ -84,14 +84,14 @@ def stable_clusters(
         chosen = _most_stable(large.collect(), radii)
 
         own = (merge for branch in chosen for merge in branch.merges)
-        inside = literal_table(spark, own, "rung bigint, root bigint")
+        inside = F.broadcast(literal_table(spark, own, "rung bigint, root bigint"))
         kept = merges.where(f"size < {least}").unionByName(merges.join(inside, inside.columns))
         roots = connected_components(kept.selectExpr("part AS node", "root AS other"))
 
     tops = [(*branch.merges[-1], branch.stability) for branch in chosen]
     rows = [(root, radii[rung], stability) for rung, root, stability in tops]
     clusters = literal_table(spark, rows, "node bigint, radius double, stability double")
-    named = nodes.toDF("cluster_document", "node").join(clusters, "node")
+    named = nodes.toDF("cluster_document", "node").join(F.broadcast(clusters), "node")
     return join_lookup(follow(nodes, "node", roots), named, "node").drop("node")
 
 
@@ -100,7 +100,7 @@ def _numbered_links(tree: DensityTree, nodes: DataFrame, radii: list[float]) ->
     links = tree.links.withColumn("rung", rung_among(radii).cast("bigint"))
     for end in _ENDS:
         ends = nodes.selectExpr(f"{DOCUMENT} {end}_document", f"node {end}_node", f"1L {end}_size")
-        links = links.join(ends, f"{end}_document")
+        links = links.join(never_broadcast(ends), f"{end}_document")
     return links.select("rung", "left_node", "left_size", "right_node", "right_size")
 
 
@@ -114,7 +114,7 @@ def _merges_on_all_rungs(links: DataFrame, rungs: int, store: Store) -> DataFram
         keyed, is_upper = _in_stretches(links, bit + 1), F.expr(f"getbit(rung, {bit}) = 1")
         contracted, upper = _contract(keyed.where(~is_upper), store), keyed.where(is_upper)
         for end in _ENDS:
-            moves = contracted.selectExpr(f"key AS {end}_key", "root", "size")
+            moves = never_broadcast(contracted.selectExpr(f"key AS {end}_key", "root", "size"))
             renewed = {f"{end}_node": "root", f"{end}_size": "size"}
             moved = {old: F.coalesce(new, old) for old, new in renewed.items()}
             upper = upper.join(moves, f"{end}_key", "left").withColumns(moved).drop("root", "size")
@@ -132,11 +132,12 @@ def _contract(links: DataFrame, store: Store) -> DataFrame:
     """Each end of these keyed links, with the `root` and `size` of its component."""
     roots = connected_components(links.selectExpr("left_key AS node", "right_key AS other"))
     both = "stack(2, left_key, left_size, right_key, right_size) AS (key, part_size)"
-    ends = links.selectExpr(both).distinct().join(roots.toDF("key", "root"), "key", "left")
+    moves = never_broadcast(roots.toDF("key", "root"))
+    ends = links.selectExpr(both).distinct().join(moves, "key", "left")
     ends = store(ends.withColumn("root", F.coalesce("root", "key")))
     sizes = store(ends.groupBy("root").agg(F.sum("part_size").alias("size")))
     # Both sides are stored, so Spark can split a very large component over many join tasks.
-    return ends.join(sizes, "root").selectExpr(
+    return ends.join(never_broadcast(sizes), "root").selectExpr(
         "key",
         f"shiftright(key, {_NODE_BITS}) AS stretch",
         f"key % {2**_NODE_BITS} AS part",

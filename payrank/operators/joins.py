@@ -20,6 +20,15 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """The table, marked so that its next join is a shuffle and sends nothing through the driver.
+
+    Spark broadcasts by the size of files or by an estimate. A table of numbers is many times larger
+    in memory than in Parquet, and a loop would send one again in every pass.
+    """
+    return table.hint("merge")
+
+
 def salted_semi_join(rows: DataFrame, keys: DataFrame, key: str, counts: DataFrame) -> DataFrame:
     """The rows, read straight from files, whose key is among `keys`. Only hot keys are salted.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
-from payrank.operators.joins import join_lookup
+from payrank.operators.joins import join_lookup, never_broadcast
 from payrank.operators.ordering import with_position
-from payrank.workspace import materialize, scratch_tables, stored
+from payrank.workspace import materialize, materialize_with, scratch_tables, stored
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -34,23 +34,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     distinct = _downwards(edges)
     with scratch_tables(edges.sparkSession, "components") as store:
         edges = store(distinct.mapInArrow(_stars, "node bigint, other bigint"))
-        while not _are_stars(edges):
-            parents = store(edges.groupBy("node").agg(F.min("other").alias("parent")))
+        while True:
+            parents, found = materialize_with(_parents(edges), store, inner=F.count_if("is_inner"))
+            if not found["inner"]:
+                return materialize(edges.withColumnRenamed("other", "root"))
             edges = store(_downwards(_rewired(edges, parents)))
-        return materialize(edges.withColumnRenamed("other", "root"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with an edge to a lesser one has no other edge at all."""
-    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, has_parent)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS is_inner"))
-    return not nodes.where("is_inner").count()
+def _parents(edges: DataFrame) -> DataFrame:
+    """The nodes that have a `parent`. One with a further edge `is_inner`; stars have none such."""
+    ends = edges.selectExpr("stack(2, node, other, other, NULL) AS (node, lesser)")
+    nodes = ends.groupBy("node").agg(
+        F.expr("min(lesser) AS parent"), F.expr("count(*) > 1 AS is_inner")
+    )
+    return nodes.where("parent IS NOT NULL")
 
 
 def _rewired(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    above = parents.selectExpr("node AS other", "parent AS above")
+    above = never_broadcast(parents.selectExpr("node AS other", "parent AS above"))
     # The join on `other` comes last, so that Spark can split a root with very many children.
-    joined = edges.join(parents, "node").join(above, "other", "left")
+    joined = edges.join(never_broadcast(parents), "node").join(above, "other", "left")
     return joined.selectExpr("IF(other = parent, node, parent) node", "ifnull(above, other) other")
 
 

@@ -1,16 +1,19 @@
 """The most stable density clusters against a plain recursion from the top down."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
+from payrank import workspace
 from payrank.operators.clustering.density_tree import DensityTree
 from payrank.operators.clustering.stable_clusters import stable_clusters
 from payrank.operators.small_tables import literal_table
 from payrank.plans import inputs, segments
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.shapes import document
 
 COLUMNS = ["fiscaldocument", "cluster_document", "radius", "stability"]
@@ -100,3 +103,24 @@ def test_the_job_equals_the_plain_recursion(spark, data):
 def test_a_share_that_would_not_bound_the_clusters_is_refused(spark):
     with pytest.raises(ValueError, match="share"):
         stable_clusters(DensityTree(literal_table(spark, [], LINKS)), spark.range(0), min_share=0)
+
+
+def test_contracting_the_tree_sends_no_table_through_the_driver(spark, configure, monkeypatch):
+    def noting_plan(rows, path, write=workspace._written):
+        plans.append(plan_of(rows))
+        return write(rows, path)
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    monkeypatch.setattr(workspace, "_written", noting_plan)
+    plans, documents = [], list(map(document, range(4)))
+    radii = [0.001, 0.001, 0.00105]
+    links = [(*ends, 0.0, 0.0, radius) for *ends, radius in zip(documents, documents[1:], radii)]
+    customers = literal_table(spark, zip(documents), "fiscaldocument string")
+
+    found = stable_clusters(DensityTree(literal_table(spark, links, LINKS)), customers, min_size=2)
+
+    joins = [plan for plan in plans if "Join" in plan and ("parent#" in plan or "key#" in plan)]
+    # Only the chosen merges, which come from the driver and are few, may be broadcast.
+    sent = re.findall(r"BroadcastExchange.*\n(.*)", "".join(joins))
+    assert joins and all("LocalTableScan [rung#" in table for table in sent)
+    assert [row.cluster_document for row in found.collect()] == [documents[0]] * 4
