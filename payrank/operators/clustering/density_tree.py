@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from payrank.conventions import DOCUMENT
 from payrank.operators.clustering.dbscan import MIN_NEIGHBOURS, SMALLEST_RADIUS
 from payrank.operators.features import FEATURES
-from payrank.operators.joins import join_lookup
+from payrank.operators.joins import join_lookup, never_broadcast
 from payrank.operators.ordering import with_position
 from payrank.operators.spatial.components import connected_components, follow, least_connected
 from payrank.operators.spatial.neighbours import NEIGHBOUR, nearest_per_region
 from payrank.operators.spatial.regions import Regions
 from payrank.operators.spatial.sites import merge_into_sites
 from payrank.operators.spatial.strangers import STRANGER, nearest_strangers
-from payrank.workspace import materialize, materialize_with, stored
+from payrank.workspace import cores_for, materialize, materialize_with, stored
 
 # The radii to choose from rise from `SMALLEST_RADIUS`, doubling in this many steps.
 STEPS_PER_DOUBLING = 8
@@ -34,6 +34,9 @@ STEPS_PER_DOUBLING = 8
 # A radius is only chosen if it makes at least this share of the customers cores.
 MIN_CORE_SHARE = 0.5
 
+# A task that works out core radii sorts about this many neighbours.
+NEIGHBOURS_PER_TASK = 200_000
+
 
 class Level(NamedTuple):
     """What DBSCAN finds at a radius."""
@@ -122,13 +125,14 @@ def _with_core_radii(customers: DataFrame, min_neighbours: int) -> DataFrame:
     """The sites with their core radius as `floor`; none if the customers are too few."""
     sites, size, _ = merge_into_sites(customers)
     is_sparse, enough = F.col("weight") < min_neighbours, max(min_neighbours - 1, 1)
-    pairs = nearest_per_region(sites, size, enough, seeks=is_sparse, rounded=False)
-    others = pairs.join(sites.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", "weight"), NEIGHBOUR)
-    around = others.drop(NEIGHBOUR).union(sites.selectExpr(DOCUMENT, "0D", "weight"))
+    pairs = nearest_per_region(sites, size, enough, seeks=is_sparse, rounded=False, weighted=True)
+    around = pairs.drop(NEIGHBOUR).union(sites.selectExpr(DOCUMENT, "0D", "weight"))
+    tasks = max(cores_for(sites), size * min_neighbours // NEIGHBOURS_PER_TASK)
+    around = around.repartition(tasks, DOCUMENT)
     reached = F.sum("weight").over(Window.partitionBy(DOCUMENT).orderBy("distance"))
     filled = around.withColumn("reached", reached).where(F.col("reached") >= min_neighbours)
     radii = filled.groupBy(DOCUMENT).agg(F.min("distance").alias("floor"))
-    return sites.select(DOCUMENT, FEATURES, "weight").join(radii, DOCUMENT)
+    return sites.select(DOCUMENT, FEATURES, "weight").join(never_broadcast(radii), DOCUMENT)
 
 
 def _span_sites(sites: DataFrame, count: int) -> DataFrame:
@@ -153,5 +157,5 @@ def _span_sites(sites: DataFrame, count: int) -> DataFrame:
     links = links.distinct()
     for end in ("left", "right"):
         radii = sites.selectExpr(f"{DOCUMENT} AS {end}_document", f"floor AS {end}_core_radius")
-        links = links.join(radii, f"{end}_document")
+        links = links.join(never_broadcast(radii), f"{end}_document")
     return links

@@ -42,28 +42,32 @@ def nearest_per_region(
     seeks: Column | None = None,
     skip_interior: bool = False,
     rounded: bool = True,
+    weighted: bool = False,
 ) -> DataFrame:
     """Pairs with their `distance`, among which are each row's `count` nearest within `radius`.
 
     `rows` has `size` materialized rows, of which only a bounded number share a vector. Where
     `seeks` is false a row can be a neighbour but gets none. With `skip_interior`, a row whose
     nearest all have its own labels may get none either. Unless `rounded`, only equal distances tie.
+    If `weighted`, each pair also has its neighbour's `weight`.
     """
     if count < 1:
         raise ValueError("at least one neighbour must be asked for")
+    ddl, facts = (f"{_PAIRS}, weight bigint", ["weight"]) if weighted else (_PAIRS, [])
     if not size:
-        return literal_table(rows.sparkSession, [], _PAIRS)
+        return literal_table(rows.sparkSession, [], ddl)
     carried = rows.withColumn("seeks", F.lit(True) if seeks is None else seeks).select(
-        DOCUMENT, FEATURES, "seeks", *([LABELS] if skip_interior else [])
+        DOCUMENT, FEATURES, "seeks", *facts, *([LABELS] if skip_interior else [])
     )
 
     def search(present: pa.Table) -> pa.Table:
         present = present.sort_by(DOCUMENT)
         pairs = _nearest_residents(present, count, radius, rounded)
-        return _named_pairs(present, _without_interior(present, pairs) if skip_interior else pairs)
+        kept = _without_interior(present, pairs) if skip_interior else pairs
+        return _named_pairs(present, kept, facts)
 
     regions = Regions.of(carried, size)
-    return regions.apply(send_within_reach(regions, count, radius), search, _PAIRS)
+    return regions.apply(send_within_reach(regions, count, radius), search, ddl)
 
 
 def send_within_reach(regions: Regions, count: int, radius: float) -> DataFrame:
@@ -127,13 +131,14 @@ def _without_interior(present: pa.Table, pairs: np.ndarray) -> np.ndarray:
     return pairs[:, matters[seekers]]
 
 
-def _named_pairs(present: pa.Table, pairs: np.ndarray) -> pa.Table:
+def _named_pairs(present: pa.Table, pairs: np.ndarray, facts: list[str]) -> pa.Table:
     (seekers, neighbours), points = pairs, to_matrix(present[FEATURES])
     return pa.table(
         {
             DOCUMENT: present[DOCUMENT].take(seekers),
             NEIGHBOUR: present[DOCUMENT].take(neighbours),
             "distance": np.sqrt(np.square(points[seekers] - points[neighbours]).sum(axis=1)),
+            **{name: present[name].take(neighbours) for name in facts},
         }
     )
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from payrank.operators.clustering import density_tree
 from payrank.operators.clustering.average_linkage import Dendrogram
 from payrank.operators.clustering.density_tree import DensityTree, Level, steadiest_radius
 from payrank.operators.spatial import regions, strangers
@@ -10,6 +11,7 @@ from payrank.plans import segments
 from payrank.workspace import stored
 from tests.support import brute_force
 from tests.support.comparing import columns_by_document, grouped, records
+from tests.support.plans import plan_of
 from tests.support.shapes import document, islands, lattice, table_of
 
 
@@ -165,3 +167,16 @@ def test_dbscan_runs_at_the_radius_that_its_levels_suggest(spark, data, tmp_path
         (role, None if first is None else data.documents[first], radius)
         for role, first in brute_force.dbscan(data.points, radius, 10)
     ]
+
+
+def test_core_radii_take_more_tasks_for_more_neighbours_and_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(density_tree, "NEIGHBOURS_PER_TASK", 400)
+    points = stripes(np.random.default_rng(4))
+
+    sites = density_tree._with_core_radii(customers_at(spark, points), 10)
+
+    assert "Broadcast" not in plan_of(sites)
+    rows = sites.selectExpr("int(fiscaldocument)", "floor", "spark_partition_id()").collect()
+    places, radii, tasks = map(list, zip(*rows))
+    assert len(rows) == len(np.unique(points, axis=0)) and len(set(tasks)) == len(rows) // 40
+    assert radii == pytest.approx(np.sort(brute_force.distances(points), axis=1)[places, 9])
