@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from payrank.operators.small_tables import literal_table
 from payrank.plans.billing import billing_ledger_load, summary_incremental_refresh
 from payrank.sources.tables import BILL_CHANGES, BILLS
+from payrank.stores import keyed
 from payrank.stores.keyed import KeyedTable
 from payrank.stores.ledger import BillLedger, StoredDebtors, StoredSummary
 from payrank.streaming.bills import stream_open_debt
@@ -114,3 +116,16 @@ def test_reloading_the_ledger_leaves_no_month_of_the_earlier_load(spark, data, d
     assert billing_ledger_load(spark, dataset("identical").path, str(tmp_path)).count() == 6
     months = [folder.name for folder in (tmp_path / "ledger").iterdir() if folder.is_dir()]
     assert months == ["ledger_month=2020-01-01"]
+
+
+def test_the_debt_stream_loads_its_ledger_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 50)
+    bills = [bill(number % 1_000, "a", 1.0, UNPAID) for number in range(1_200)]
+    correction = change(1, bill(2, "a", 3.0, UNPAID), minute=0)
+    data = build(tmp_path / "in", billing_transactions=bills, billing_updates=[correction])
+
+    (debt,) = stream_open_debt(spark, data.path, str(tmp_path / "out")).collect()
+
+    files = (tmp_path / "out" / "ledger" / "loaded").rglob("part-*")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 100
+    assert (debt.open_bills, debt.open_amount) == (1_000, 1_002.0)
