@@ -34,7 +34,9 @@ class Connectivity(NamedTuple):
 
 def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
     """The exact connectivity of each of a few clusters that has any."""
-    totals = _penalties(labelled).groupBy("segmentation", "label").agg(
+    by_customer = _penalties(labelled).groupBy(DOCUMENT, "weight", "segmentation", "label")
+    boundary = by_customer.agg(F.sum("penalty").alias("penalty"))
+    totals = boundary.groupBy("segmentation", "label").agg(
         F.sum("weight"), F.expr("sum(weight * penalty)")
     )
     return {
@@ -64,6 +66,5 @@ def _penalties(labelled: DataFrame) -> DataFrame:
         .selectExpr("*", f"posexplode({LABELS}) AS (segmentation, label)")
         .where("label <> theirs[segmentation]")
     )
-    return foreign.groupBy(DOCUMENT, "weight", "segmentation", "label").agg(
-        F.expr(f"sum({_DENOMINATOR} DIV position) AS penalty")
-    )
+    penalty = f"{_DENOMINATOR} DIV position AS penalty"
+    return foreign.selectExpr(DOCUMENT, "weight", "segmentation", "label", penalty)

@@ -104,12 +104,12 @@ class Comparison:
         ddl = f"method string, k int, {measures}, wins int, chosen boolean, name string"
         return self._table(rows, ddl)
 
-    def all_labels(self) -> DataFrame:
-        """Every customer's `cluster`, from 1, under every candidate."""
+    def all_labels(self, *keep: str) -> DataFrame:
+        """Every customer's `cluster`, from 1, under every candidate, and the columns to `keep`."""
         names = [(at, method, k) for at, (k, method) in enumerate(self.values)]
-        exploded = self.labelled.selectExpr(DOCUMENT, f"posexplode({LABELS}) AS (at, label)")
+        exploded = self.labelled.selectExpr(DOCUMENT, *keep, f"posexplode({LABELS}) AS (at, label)")
         named = exploded.join(F.broadcast(self._table(names, "at int, method string, k int")), "at")
-        return named.selectExpr(DOCUMENT, "method", "k", "label + 1 AS cluster")
+        return named.selectExpr(DOCUMENT, "method", "k", "label + 1 AS cluster", *keep)
 
     def chosen_labels(self) -> DataFrame:
         """The customers with the chosen `method` and `k` and their `cluster`; null without one."""

@@ -14,7 +14,7 @@ from payrank.operators.clustering.dbscan import segment_by_density
 from payrank.operators.clustering.factors import Correspondence
 from payrank.operators.clustering.kmeans import refitted_profile, segment_map
 from payrank.operators.clustering.prototypes import segment_by_modes, segment_by_prototypes
-from payrank.operators.features import FEATURES, with_features
+from payrank.operators.features import CATEGORY_COLUMNS, FEATURES, with_features
 from payrank.operators.profiles import assign_profiles, profile_id
 from payrank.operators.scoring import rank_scores
 from payrank.operators.small_tables import literal_table
@@ -266,9 +266,9 @@ def best_of_all_methods(
     comparison = compare_methods(customers, list(METHODS), sizes, seed)
     folder = output_folder(spark, output_dir, "best_of_all_methods")
     _publish(comparison, comparison.chosen_labels(), folder)
-    sized = comparison.all_labels().where(~F.col("method").startswith("dbscan"))
-    named = sized.selectExpr(DOCUMENT, "struct(method AS name, k) AS candidate", "cluster")
-    widths = category_widths(named.join(customers, DOCUMENT), "candidate")
+    sized = comparison.all_labels(*CATEGORY_COLUMNS).where(~F.col("method").startswith("dbscan"))
+    named = sized.selectExpr("*", "struct(method AS name, k) AS candidate")
+    widths = category_widths(named, "candidate")
     fits = mean_widths(widths, "candidate").select("candidate.*", "category_silhouette")
     league = comparison.league_table()
     return league.join(fits, ["name", "k"], "left").select(*league.columns, "category_silhouette")
