@@ -11,23 +11,31 @@ from payrank.functions.numbers import finite
 from payrank.functions.text import is_blank
 from payrank.operators.indicators import add_tallies, classify_bills, tally_bills
 from payrank.operators.ordering import latest_per_key
-from payrank.workspace import materialize, stored
+from payrank.workspace import materialize, stored, tasks_for
 
 BILL_ID = "id_transacao"
 
 # Of several changes to a bill, the greatest in these columns is the newest.
 CHANGE_ORDER = ["ts_alteracao", "id_alteracao"]
 
+# A task that looks for copies holds about this many bills.
+BILLS_PER_TASK = 500_000
+
 
 def validate_bills(bills: DataFrame) -> DataFrame:
-    """Each bill once, with its `copies` and either a `reject_reason` or its `ledger_month`."""
+    """Each bill once, with its `copies` and either a `reject_reason` or its `ledger_month`.
+
+    Nearly all bills differ, so they are cut into ranges of a set size, by date and id, before any
+    is held. A range has few months, and can be written by month without another shuffle.
+    """
     reason = (
         F.when(is_blank(DOCUMENT), "no_document")
         .when(F.col("dt_transacao").isNull(), "no_date")
         .when(finite("num_valor_cobranca").isNull(), "no_amount")
         .when(is_blank("nm_status_cobranca"), "no_status")
     )
-    distinct = bills.groupBy(*bills.columns).agg(F.count("*").alias("copies"))
+    dealt = bills.repartitionByRange(tasks_for(bills, BILLS_PER_TASK), "dt_transacao", BILL_ID)
+    distinct = dealt.groupBy(*bills.columns).agg(F.count("*").alias("copies"))
     return distinct.withColumn("reject_reason", reason).selectExpr(
         "*", "IF(reject_reason IS NULL, trunc(dt_transacao, 'month'), NULL) AS ledger_month"
     )

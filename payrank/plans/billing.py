@@ -65,7 +65,9 @@ def billing_ledger_load(
     is_accepted = F.col("reject_reason").isNull()
     ledger, quarantine = run_together(
         spark,
-        lambda: publish(bills.where(is_accepted), f"{folder}/ledger", ["ledger_month"]),
+        lambda: publish(
+            bills.where(is_accepted), f"{folder}/ledger", ["ledger_month"], rebalance=False
+        ),
         lambda: publish(bills.where(~is_accepted), f"{folder}/quarantine"),
     )
     return ledger.unionByName(quarantine)

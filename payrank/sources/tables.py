@@ -195,9 +195,14 @@ INDICATOR_SPECS = Table(
 )
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as stored."""
-    if partition_by:
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
+    """Replace the Parquet table at `path` and return it as stored.
+
+    Rows that already lie in even tasks with few partition values each need no `rebalance`.
+    """
+    if partition_by and rebalance:
         # Gives each partition value few files, and splits a very large one over several tasks.
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

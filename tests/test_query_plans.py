@@ -5,10 +5,11 @@ import re
 import pytest
 
 from payrank.conventions import DEFAULT_RUN_DATE
-from payrank.operators import joins, ordering
+from payrank.operators import joins, ledger, ordering
 from payrank.operators.ordering import first_per_group
 from payrank.plans import billing, inputs, jobs, persons, tiers
 from payrank.sources.tables import BILLS
+from payrank.workspace import stored
 
 
 @pytest.fixture
@@ -88,3 +89,16 @@ def test_many_first_rows_are_picked_in_every_task_before_they_are_gathered(spark
 
     assert re.search(r"hashpartitioning\(.*_task", explain(lambda *_: first))
     assert sorted(first.select("id", "position").collect()) == [(n, n + 1) for n in range(2_000)]
+
+
+def test_bills_are_dealt_to_bounded_tasks_before_copies_are_counted(spark, explain, monkeypatch):
+    monkeypatch.setattr(ledger, "BILLS_PER_TASK", 100)
+    values = "string(id % 1500)", "'a'", "DATE '2020-01-01'", "1D", "'PAGO'"
+    bills = stored(spark.range(3_000).selectExpr(*values).toDF(*BILLS.columns))
+    validated = ledger.validate_bills(bills)
+
+    steps = operators(explain(lambda *_: validated))
+
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("HashAggregate")
+    assert validated.rdd.getNumPartitions() == 30
+    assert [row.copies for row in validated.collect()] == [2] * 1_500
