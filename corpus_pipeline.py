@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before kept, and the
 but the last return rows of their input with every column unchanged, whatever its name. An empty
 table stays empty.
 
+A stage's result is computed when it is written, so a stage leaves the session set to small
+batches. `run` puts the earlier settings back.
+
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -15,18 +18,30 @@ from payrank.llm.decontamination.scan import drop_contaminated
 from payrank.llm.mixing import mix_sources, weights_in_turn
 from payrank.llm.queries import SOURCE_WEIGHTS, toxicity_model, training_tokens
 from payrank.llm.similarity.join import drop_near_duplicates
+from payrank.llm.staging import ARROW_BATCH_BYTES, PARQUET_BATCH_ROWS, session_setting
 from payrank.llm.tables import BENCHMARK, DOCUMENTS
 from payrank.llm.toxicity.scoring import drop_toxic
 from payrank.session import get_session
 from payrank.sources.tables import publish
 from payrank.workspace import output_folder
 
+# Spark's batches are sized for short rows. Filled with whole documents, they take hundreds of
+# megabytes in each executor's heap, beside it and in Python, which later stages do not get back.
+BATCH_BYTES = 2**20
+BATCH_ROWS = 256
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
+    spark.conf.set(PARQUET_BATCH_ROWS, BATCH_ROWS)
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model learnt from the labels rejects.
 
     Null and empty texts stay. Every row, repeated or not, is judged on its own whole text.
     """
+    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, data_dir))
 
 
@@ -35,6 +50,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Null and blank texts stay. Rows without an id go, and so do the repeats of an id.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +59,7 @@ def without_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts stay. Every row, repeated or not, is judged on its own whole text.
     """
+    _use_small_batches(spark)
     return drop_contaminated(docs, BENCHMARK.read(spark, data_dir))
 
 
@@ -51,6 +68,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Null and blank texts go, and null is a source. However long, a text is taken whole or not.
     """
+    _use_small_batches(spark)
     return mix_sources(docs, weights_in_turn(*SOURCE_WEIGHTS))
 
 
@@ -59,7 +77,8 @@ def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Every row is encoded whole, as often as it occurs. A null or empty text is just the end id.
     """
-    return training_tokens(docs)
+    _use_small_batches(spark)
+    return training_tokens(docs, batch_bytes=BATCH_BYTES)
 
 
 STAGES = [
@@ -75,8 +94,12 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     """Apply all stages to the documents; each result is stored under its name and read again."""
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = DOCUMENTS.read(spark, data_dir)
-    for name, stage in STAGES:
-        docs = publish(stage(spark, docs, data_dir), f"{folder}/{name}")
+    with (
+        session_setting(spark, ARROW_BATCH_BYTES, BATCH_BYTES),
+        session_setting(spark, PARQUET_BATCH_ROWS, BATCH_ROWS),
+    ):
+        for name, stage in STAGES:
+            docs = publish(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs
 
 

@@ -19,6 +19,7 @@ from payrank.llm.search.top_k import search
 from payrank.llm.secret_scan import RANDOM, RULES, find_secrets
 from payrank.llm.similarity.join import jaccard_join
 from payrank.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from payrank.llm.texts import SLICE_BYTES
 from payrank.llm.token_files import read_token_files, write_token_files
 from payrank.llm.toxicity.scoring import TOXIC_SCORE, score_toxicity
 from payrank.llm.toxicity.training import ToxicityModel, fit_toxicity
@@ -114,11 +115,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_tokens(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    batch_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Write the documents' ids in the training vocabulary, and read the files back."""
     tokenizer = load_tokenizer(vocabulary_file(TRAINING_VOCABULARY, tokenizer_dir))
-    folder = write_token_files(docs, tokenizer, END_OF_DOCUMENT_ID, output_dir, word_by_word=True)
+    folder = write_token_files(
+        docs, tokenizer, END_OF_DOCUMENT_ID, output_dir, word_by_word=True, batch_bytes=batch_bytes
+    )
     return read_token_files(docs.sparkSession, folder)
 
 

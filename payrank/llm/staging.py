@@ -14,6 +14,8 @@ from payrank.files import open_in_task
 from payrank.workspace import Store, materialize_with, scratch_tables, stored
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+PARQUET_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 # A task holds about this much of a side table at once.
 SIDE_BLOCK_BYTES = 16 * 2**20

@@ -23,6 +23,8 @@ Columns = Sequence[Column | str]
 # From a slice of texts to the named result columns, each with one value per text.
 Analysis = Callable[[pa.Array], Mapping[str, Any]]
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, empty for null, with any broken UTF-8 replaced."""
@@ -63,6 +65,34 @@ def in_slices(batches: Iterable[pa.RecordBatch], at_least: int = 0) -> Iterator[
             yield batch.slice(start, count)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with batches joined until they have so many bytes of `text`."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each["text"].nbytes for each in held) >= size:
+            batch, held = pa.concat_batches(held) if held[1:] else batch, []
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
+
+
+def releasing_memory(task: Task) -> Task:
+    """The same task, after which its Python worker returns the freed memory to the system.
+
+    Spark keeps workers alive and uses them in turn, and allocators keep what they once had. Every
+    idle worker would therefore weigh on its executor as much as at the height of its largest task.
+    """
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        # The system's pool stands for everything outside Arrow, such as numpy and tokenizers.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return released
+
+
 def map_texts(
     rows: DataFrame,
     analyse: Analysis,
@@ -87,11 +117,11 @@ def map_texts(
     schema = StructType([*kept.values(), *computed])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, slice_bytes):
+        for batch in in_slices(_gathered(batches, slice_bytes), slice_bytes):
             found = pa.record_batch(dict(analyse(batch["text"])), schema=types)
             yield pa.record_batch([*(batch[name] for name in kept), *found.columns], schema.names)
 
-    return inputs.toDF(*names).mapInArrow(per_task, schema)
+    return inputs.toDF(*names).mapInArrow(releasing_memory(per_task), schema)
 
 
 def without_spans(text: Column, spans: Column | str) -> Column:

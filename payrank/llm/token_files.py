@@ -19,16 +19,14 @@ from tokenizers import Tokenizer
 
 from payrank.llm.encoders import encoder_for, packed
 from payrank.llm.ragged import as_lists, offsets_of
-from payrank.llm.staging import session_setting
-from payrank.llm.texts import SLICE_BYTES, in_slices, text_bytes, whole_text
+from payrank.llm.staging import ARROW_BATCH_BYTES, session_setting
+from payrank.llm.texts import SLICE_BYTES, in_slices, releasing_memory, text_bytes, whole_text
 from payrank.llm.words import as_bytes
 from payrank.sources.tables import publish
 from payrank.workspace import cores_for, output_folder
 
 TOKEN_COLUMNS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -63,10 +61,12 @@ def write_token_files(
     folder: str | None = None,
     layout: Layout = Layout(),
     word_by_word: bool = False,
+    batch_bytes: int = SLICE_BYTES,
 ) -> str:
     """Encode every whole text, append `end_id`, write the files, and return their folder.
 
-    The tokenizer adds no special tokens. For `word_by_word`, see `encoder_for`.
+    The tokenizer adds no special tokens. For `word_by_word`, see `encoder_for`. Texts reach it in
+    batches of about `batch_bytes`; smaller ones take less memory and more time.
 
     Every row is written, repeated ones as often as they occur. Rows with the same `doc_id` are
     ordered by a hash of their text, and null ids come last. A null or empty text is just the end
@@ -75,10 +75,13 @@ def write_token_files(
     spark, options = docs.sparkSession, layout.writer_options()
     # An unsuitable tokenizer is refused here rather than in every task.
     encoder_for(tokenizer, word_by_word)
-    folder, shared = output_folder(spark, folder, "tokens"), spark.sparkContext.broadcast(tokenizer)
+    folder = output_folder(spark, folder, "tokens")
+    # A worker holds a broadcast value beyond its task, and a tokenizer is far smaller as text.
+    shared = spark.sparkContext.broadcast(tokenizer.to_str())
 
     def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, written = encoder_for(shared.value, word_by_word), packed([end_id]), 0
+        encode = encoder_for(Tokenizer.from_str(shared.value), word_by_word)
+        end, written = packed([end_id]), 0
         for batch in in_slices(batches):
             encoded = [ids + end for ids in as_bytes(encode(batch["text"]))]
             counts = np.array([len(ids) // len(end) for ids in encoded])
@@ -100,8 +103,8 @@ def write_token_files(
     shards = max(cores_for(docs), text_bytes(docs) // layout.shard_text_bytes + 1)
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     sharded = ordered.withColumn("shard", F.spark_partition_id())
-    tokens = sharded.mapInArrow(per_shard, TOKEN_COLUMNS)
-    with session_setting(spark, ARROW_BATCH_BYTES, SLICE_BYTES):
+    tokens = sharded.mapInArrow(releasing_memory(per_shard), TOKEN_COLUMNS)
+    with session_setting(spark, ARROW_BATCH_BYTES, batch_bytes):
         tokens.write.options(**options).parquet(f"{folder}/tokens", mode="overwrite")
     publish(_describe_shards(_stored_tokens(spark, folder)), f"{folder}/shards")
     return folder

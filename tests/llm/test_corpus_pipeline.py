@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 from payrank.llm.queries import benchmark_overlap
 from payrank.llm.tables import DOCUMENTS, LABELS
@@ -40,3 +42,17 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, dataset, tmp_path)
             assert docs.columns == first.columns
             docs = publish(stage(spark, docs, folder), f"{tmp_path}/{len(rows)}/{name}")
         assert tuples(docs, "doc_id") == expected
+
+
+def test_long_documents_reach_python_in_small_batches(spark, configure, dataset):
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    configure("spark.sql.parquet.columnarReaderBatchSize", "4096")
+    docs = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 4000) AS text")
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    kept = corpus_pipeline.without_contaminated(spark, docs, dataset("sf0.001").path)
+
+    batches = [size for (size,) in kept.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(batches) > 300 * 20_000 and max(batches) < 1.1 * 2**20

@@ -65,3 +65,15 @@ def test_a_side_table_beyond_the_threshold_is_streamed_in_blocks(spark, monkeypa
     blocks = [block["id"].to_pylist() for block in side.blocks()]
     assert side.small is None and len(blocks) > 3
     assert sorted(sum(blocks, [])) == list(range(3_000))
+
+
+def test_small_batches_are_joined_into_the_slices_asked_for(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = spark.range(0, 20, 1, 1).selectExpr("id", "repeat('a', 100) AS text")
+
+    def count(slice_of_texts):
+        return {"together": [len(slice_of_texts)] * len(slice_of_texts)}
+
+    found = texts.map_texts(rows, count, "together int", ["id"], slice_bytes=1_200)
+
+    assert sorted(tuples(found)) == [(at, 12 if at < 12 else 8) for at in range(20)]
