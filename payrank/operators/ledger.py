@@ -11,14 +11,14 @@ from payrank.functions.numbers import finite
 from payrank.functions.text import is_blank
 from payrank.operators.indicators import add_tallies, classify_bills, tally_bills
 from payrank.operators.ordering import latest_per_key
-from payrank.workspace import materialize, stored, tasks_for
+from payrank.workspace import cores_for, materialize, stored, tasks_for
 
 BILL_ID = "id_transacao"
 
 # Of several changes to a bill, the greatest in these columns is the newest.
 CHANGE_ORDER = ["ts_alteracao", "id_alteracao"]
 
-# A task that looks for copies holds about this many bills.
+# A task that looks for copies or adds up debts holds about this many bills.
 BILLS_PER_TASK = 500_000
 
 
@@ -69,14 +69,17 @@ def open_bills_by_day(bills: DataFrame, sign: int = 1) -> DataFrame:
     return unpaid.selectExpr(DOCUMENT, "dt_transacao AS day", f"{sign}L AS bills", *amount)
 
 
-def open_debt(by_day: DataFrame) -> DataFrame:
+def open_debt(by_day: DataFrame, size: int) -> DataFrame:
     """Per document: number, amount and oldest date of its open bills, and the `days` they have.
 
     The days, at most one entry per calendar date, tell which date is oldest once a bill is paid.
+    `by_day` has at most `size` rows. Few of them share a document and day, so they are dealt into
+    tasks of a set size before any is held.
     """
     totals = [F.sum(name).alias(name) for name in ("bills", "cents", "excess")]
-    days = by_day.groupBy(DOCUMENT, "day").agg(*totals)
-    return days.groupBy(DOCUMENT).agg(
+    tasks = max(cores_for(by_day), size // BILLS_PER_TASK)
+    days = by_day.repartition(tasks, DOCUMENT, "day").groupBy(DOCUMENT, "day").agg(*totals)
+    return days.repartition(tasks, DOCUMENT).groupBy(DOCUMENT).agg(
         F.expr("sum(bills) AS open_bills"),
         F.expr("(sum(cents) + sum(excess)) / 100 AS open_amount"),
         F.expr("min(day) FILTER (WHERE bills > 0) AS oldest_date"),

@@ -9,17 +9,22 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrank.files import complete_folders, locate, names_in, touch
 from payrank.operators.ordering import latest_per_key
 from payrank.operators.small_tables import literal_table
-from payrank.workspace import tasks_for
+from payrank.workspace import spread, tasks_for
 
 # A task that writes or joins a bucket holds about this many rows.
 ROWS_PER_BUCKET = 500_000
 
+# Up to this many keys are matched by a join. For more, a table without buckets is dealt by key
+# into tasks of about so many rows, whatever the session's number of shuffle partitions.
+FEW_KEYS = 10_000
+VERSIONS_PER_TASK = 100_000
+
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BUCKETS_MARKER = "_BUCKETS_"
 
@@ -94,16 +99,27 @@ class KeyedTable:
         if not steps:
             return loaded
         changes = self.changes.read(steps)
-        return self._joined(loaded, changes, "left_anti").unionByName(self._surviving(changes))
+        if changes.count() > FEW_KEYS:
+            return self._surviving(spread(self.versions(), self.key, VERSIONS_PER_TASK))
+        untouched = self._joined(loaded, F.broadcast(changes), "left_anti")
+        return untouched.unionByName(self._surviving(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows for `keys`, by one semi join.
-
-        If the keys come from files, Spark knows when they are few, and shuffles no stored row.
-        """
-        loaded = self.loaded.read().withColumn("removed", F.lit(False))
-        versions = loaded.unionByName(self.changes.read())
-        return self._surviving(self._joined(versions, keys, "left_semi"))
+        """The current rows for `keys`, which are read twice. Few keys shuffle no other row."""
+        versions, count = self.versions(), keys.count()
+        if count <= FEW_KEYS:
+            return self._surviving(self._joined(versions, F.broadcast(keys), "left_semi"))
+        # The keys go along as rows without a step, so one shuffle serves and null meets null.
+        both = versions.unionByName(keys.select(self.key), allowMissingColumns=True)
+        tasks = tasks_for(versions, VERSIONS_PER_TASK) + count // VERSIONS_PER_TASK
+        is_wanted = F.max(F.col("step").isNull()).over(Window.partitionBy(self.key))
+        marked = both.repartition(tasks, self.key).withColumn("_wanted", is_wanted)
+        return self._surviving(marked.where("_wanted AND step IS NOT NULL").drop("_wanted"))
+
+    def versions(self) -> DataFrame:
+        """Every row ever stored, with `removed` and its `step`, which is -1 for the first load."""
+        loaded = self.loaded.read().withColumns({"step": F.lit(-1), "removed": F.lit(False)})
+        return loaded.unionByName(self.changes.read())
 
     def _joined(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         others = keys.select(F.col(self.key).alias("_other"))

@@ -122,9 +122,12 @@ class StoredDebtors(LedgerFollower):
         return self.table.read().drop("days")
 
     def _from_bills(self, bills: DataFrame) -> DataFrame:
-        return open_debt(open_bills_by_day(bills))
+        return open_debt(open_bills_by_day(bills), bills.count())
 
     def _updated(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
         differences = open_bills_by_day(added).union(open_bills_by_day(withdrawn, sign=-1))
         stored = self.table.lookup(differences.select(DOCUMENT).distinct())
-        return open_debt(stored.select(DOCUMENT, F.inline("days")).unionByName(differences))
+        by_day = stored.select(DOCUMENT, F.inline("days")).unionByName(differences)
+        # A debtor has no more days than open bills, and those are cheap to add up.
+        open_bills = self.table.versions().agg(F.sum("open_bills")).first()[0] or 0
+        return open_debt(by_day, open_bills + differences.count())

@@ -1,11 +1,13 @@
 """Stored tables under stops, repeats and changes that arrive in any order."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from payrank.operators import ledger as ledger_operators
 from payrank.operators.small_tables import literal_table
 from payrank.plans.billing import billing_ledger_load, summary_incremental_refresh
 from payrank.sources.tables import BILL_CHANGES, BILLS
@@ -129,3 +131,36 @@ def test_the_debt_stream_loads_its_ledger_in_tasks_of_bounded_size(spark, tmp_pa
     files = (tmp_path / "out" / "ledger" / "loaded").rglob("part-*")
     assert max(pq.read_metadata(file).num_rows for file in files) < 100
     assert (debt.open_bills, debt.open_amount) == (1_000, 1_002.0)
+
+
+def test_debtors_are_added_up_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger_operators, "BILLS_PER_TASK", 50)
+    bills = [bill(number, f"d{number}", 1.0, UNPAID) for number in range(1_000)]
+    raised = [change(at, bill(at, f"d{at}", 3.0, UNPAID), minute=0) for at in range(1_000)]
+    data = build(tmp_path / "in", billing_transactions=bills, billing_updates=raised)
+
+    debts = stream_open_debt(spark, data.path, str(tmp_path / "out"), batches=1).collect()
+
+    files = (tmp_path / "out" / "debtors").rglob("part-*")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 100
+    assert [(debt.open_bills, debt.open_amount) for debt in debts] == [(1, 3.0)] * 1_000
+
+
+def test_many_keys_are_read_and_looked_up_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FEW_KEYS", 10)
+    monkeypatch.setattr(keyed, "VERSIONS_PER_TASK", 50)
+    first = {None: -1} | {str(number): number + 1 for number in range(1_000)}
+    changed = {None: 7, "new": 8} | {str(number): number % 2 for number in range(100)}
+    table = KeyedTable(spark, str(tmp_path), "key", DDL)
+    table.start(literal_table(spark, first.items(), DDL))
+    table.upsert(literal_table(spark, changed.items(), DDL), 1, F.col("value") == 0)
+    current = {key: value for key, value in (first | changed).items() if value}
+    keys = [None, None, "absent", *map(str, range(900))]
+
+    found = table.lookup(literal_table(spark, [(key,) for key in keys], "key string"))
+
+    wanted = {key: current[key] for key in keys if key in current}
+    for rows, expected in ((table.read(), current), (found, wanted)):
+        placed = rows.select("key", "value", F.spark_partition_id()).collect()
+        assert len(placed) == len(expected) and dict(row[:2] for row in placed) == expected
+        assert max(Counter(row[2] for row in placed).values()) < 100
