@@ -39,16 +39,25 @@ _AXES = range(len(POINT_COLUMNS))
 
 
 def segment_by_density(
-    customers: DataFrame, radius: float = RADIUS, min_neighbours: int = MIN_NEIGHBOURS
+    customers: DataFrame,
+    radius: float = RADIUS,
+    min_neighbours: int = MIN_NEIGHBOURS,
+    core_radii: DataFrame | None = None,
 ) -> DataFrame:
     """Each customer's `role` (core, border or noise) and the least core document of its cluster.
 
     A core has `min_neighbours` customers within `radius`, itself included. A border customer
     joins the cluster of its nearest core. Vectors must lie in the unit cube, as points do.
+
+    Runs at several radii can share the customers' `core_radii` for the same `min_neighbours`, from
+    `sites_with_core_radii`, instead of each counting the neighbours anew.
     """
     if radius < SMALLEST_RADIUS:
         raise ValueError(f"the radius must be at least {SMALLEST_RADIUS}")
-    sites, neighbours = _find_cores(customers, radius, min_neighbours)
+    if core_radii is None:
+        sites, neighbours = _find_cores(customers, radius, min_neighbours)
+    else:
+        sites, neighbours = _cores_among(core_radii, radius, min_neighbours)
     cores = _connect(sites.where("is_core").select(DOCUMENT, FEATURES, "cell"), radius)
 
     reached = neighbours.join(sites.where("NOT is_core"), DOCUMENT).join(
@@ -90,6 +99,15 @@ def _find_cores(
     return materialize(decided), neighbours
 
 
+def _cores_among(
+    core_radii: DataFrame, radius: float, min_neighbours: int
+) -> tuple[DataFrame, DataFrame]:
+    """Like `_find_cores`, for sites that have their core radius as `floor`."""
+    facts = _cell_number(radius).alias("cell"), (F.col("floor") <= radius).alias("is_core")
+    sites, enough = core_radii.select(DOCUMENT, FEATURES, *facts), max(min_neighbours - 1, 1)
+    return sites, nearest_per_region(sites, sites.count(), enough, radius, ~F.col("is_core"))
+
+
 def _connect(cores: DataFrame, radius: float) -> DataFrame:
     """The cores, each with the least document among those it is connected to."""
     cores = cores.withColumnRenamed("cell", "component")
@@ -105,7 +123,8 @@ def _merge_touching(cores: DataFrame, witnesses: DataFrame, radius: float) -> Da
     if not measured["size"]:
         return cores
     regions = Regions.of(witnesses.select(DOCUMENT, FEATURES, "component"), measured["size"])
-    boxes = materialize(regions.apply(regions.rows, _outline, f"{BOX_DDL}, only bigint"))
+    regions = regions.packed()
+    boxes = materialize(regions.each(_outline, f"{BOX_DDL}, only bigint"))
     may_touch = f"gap <= {sql_double(radius + SLACK)} AND (only < 0 OR only <> host_only)"
     travelled = regions.send(
         regions.hosts(boxes, may_touch).where("host_is_tighter"),

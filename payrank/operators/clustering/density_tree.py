@@ -4,16 +4,14 @@ A customer's *core radius* is the least at which it is a core. Two customers are
 from their *reach* on: the greatest of their distance and their core radii. In a spanning tree of
 least total reach, the links up to any radius therefore connect exactly that radius's clusters.
 
-The tree grows by Borůvka's rule: in every round each of its parts takes its lightest link to
-another, which at least halves their number. Equal vectors take part as one site.
+Equal vectors take part as one site.
 """
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
@@ -21,12 +19,11 @@ from payrank.operators.clustering.dbscan import MIN_NEIGHBOURS, SMALLEST_RADIUS
 from payrank.operators.features import FEATURES
 from payrank.operators.joins import join_lookup, never_broadcast
 from payrank.operators.ordering import with_position
-from payrank.operators.spatial.components import connected_components, follow, least_connected
-from payrank.operators.spatial.neighbours import NEIGHBOUR, nearest_per_region
-from payrank.operators.spatial.regions import Regions
+from payrank.operators.spatial.components import least_connected
+from payrank.operators.spatial.neighbours import distances_per_region
 from payrank.operators.spatial.sites import merge_into_sites
-from payrank.operators.spatial.strangers import STRANGER, nearest_strangers
-from payrank.workspace import cores_for, materialize, materialize_with, stored
+from payrank.operators.spatial.spanning import least_spanning_tree
+from payrank.workspace import cores_for, materialize, stored
 
 # The radii to choose from rise from `SMALLEST_RADIUS`, doubling in this many steps.
 STEPS_PER_DOUBLING = 8
@@ -53,11 +50,19 @@ class DensityTree:
     links: DataFrame
 
     @classmethod
-    def of(cls, customers: DataFrame, min_neighbours: int = MIN_NEIGHBOURS) -> "DensityTree":
-        """The exact tree. It has no links if there are fewer customers than `min_neighbours`."""
-        customers = customers.select(DOCUMENT, FEATURES)
-        sites = _with_core_radii(customers, min_neighbours)
-        sites, measured = materialize_with(sites, stored, count=F.count("*"))
+    def of(
+        cls,
+        customers: DataFrame,
+        min_neighbours: int = MIN_NEIGHBOURS,
+        core_radii: DataFrame | None = None,
+    ) -> "DensityTree":
+        """The exact tree. It has no links if there are fewer customers than `min_neighbours`.
+
+        A caller who has the customers' `sites_with_core_radii` passes them as `core_radii`.
+        """
+        customers, sites = customers.select(DOCUMENT, FEATURES), core_radii
+        if sites is None:
+            sites = sites_with_core_radii(customers, min_neighbours)
 
         # A link to an equal vector has the least reach that a customer can have at all.
         shared = sites.where("weight > 1").selectExpr(FEATURES, f"{DOCUMENT} AS first", "floor")
@@ -67,8 +72,8 @@ class DensityTree:
             f"{DOCUMENT} AS right_document",
             *(f"floor AS {name}" for name in ("left_core_radius", "right_core_radius", "radius")),
         )
-        if measured["count"] > 1:
-            links = links.unionByName(_span_sites(sites, measured["count"]))
+        if (count := sites.count()) > 1:
+            links = links.union(least_spanning_tree(sites, count))
         order = ["radius", "left_document", "right_document"]
         return cls(with_position(materialize(links), order, "step").select("step", *links.columns))
 
@@ -121,41 +126,17 @@ def steadiest_radius(levels: list[Level], min_core_share: float = MIN_CORE_SHARE
     return steadiest[len(steadiest) // 2].radius if steadiest else None
 
 
+def sites_with_core_radii(customers: DataFrame, min_neighbours: int = MIN_NEIGHBOURS) -> DataFrame:
+    """A stored table of the distinct vectors with their core radii, for the tree and for DBSCAN."""
+    return stored(_with_core_radii(customers.select(DOCUMENT, FEATURES), min_neighbours))
+
+
 def _with_core_radii(customers: DataFrame, min_neighbours: int) -> DataFrame:
     """The sites with their core radius as `floor`; none if the customers are too few."""
     sites, size, _ = merge_into_sites(customers)
-    is_sparse, enough = F.col("weight") < min_neighbours, max(min_neighbours - 1, 1)
-    pairs = nearest_per_region(sites, size, enough, seeks=is_sparse, rounded=False, weighted=True)
-    around = pairs.drop(NEIGHBOUR).union(sites.selectExpr(DOCUMENT, "0D", "weight"))
-    tasks = max(cores_for(sites), size * min_neighbours // NEIGHBOURS_PER_TASK)
-    around = around.repartition(tasks, DOCUMENT)
-    reached = F.sum("weight").over(Window.partitionBy(DOCUMENT).orderBy("distance"))
-    filled = around.withColumn("reached", reached).where(F.col("reached") >= min_neighbours)
-    radii = filled.groupBy(DOCUMENT).agg(F.min("distance").alias("floor"))
+    count = max(min_neighbours, 1)
+    tasks = max(cores_for(sites), size * count // NEIGHBOURS_PER_TASK)
+    around = distances_per_region(sites, size, count).repartition(tasks, DOCUMENT)
+    last = F.sort_array(F.flatten(F.collect_list("distances")))[count - 1]
+    radii = around.groupBy(DOCUMENT).agg(last.alias("floor")).where("floor < double('inf')")
     return sites.select(DOCUMENT, FEATURES, "weight").join(never_broadcast(radii), DOCUMENT)
-
-
-def _span_sites(sites: DataFrame, count: int) -> DataFrame:
-    """The links of the least spanning tree of two or more stored sites."""
-    roles = "monotonically_increasing_id() AS party", "true AS seeks", "true AS is_target"
-    regions = Regions.of(sites.selectExpr(DOCUMENT, FEATURES, "floor", *roles), count)
-    parts, rounds = count, []
-    while True:
-        rounds.append(stored(nearest_strangers(regions)))
-        roots = connected_components(rounds[-1].selectExpr("party AS node", "other_party AS other"))
-        parts -= roots.count()
-        if parts == 1:
-            break
-        regions = replace(regions, rows=stored(follow(regions.rows, "party", roots)))
-
-    # Two parts that choose each other choose the same link.
-    links = reduce(DataFrame.union, rounds).selectExpr(
-        f"least({DOCUMENT}, {STRANGER}) AS left_document",
-        f"greatest({DOCUMENT}, {STRANGER}) AS right_document",
-        "reach AS radius",
-    )
-    links = links.distinct()
-    for end in ("left", "right"):
-        radii = sites.selectExpr(f"{DOCUMENT} AS {end}_document", f"floor AS {end}_core_radius")
-        links = links.join(never_broadcast(radii), f"{end}_document")
-    return links

@@ -44,7 +44,7 @@ class Space:
         costs = squared_distances(centres[:, self.numbers], points[:, self.numbers])
         if self.categories:
             differing = (centres[:, axis, None] != points[:, axis] for axis in self.categories)
-            costs += self.mismatch_cost * sum(differing)
+            costs += float(self.mismatch_cost) * sum(differing, np.int16(0))
         return costs
 
 
@@ -91,9 +91,9 @@ def _moved(model: Centres, tally: np.ndarray) -> Centres:
 
 def _tally_sites(sites: Sites, models: Sequence[Centres]) -> list[np.ndarray]:
     def measure(batch: Batch) -> list[np.ndarray]:
-        spaces = {model.space for model in models}
-        pieces = {space: in_pieces(batch.points[:, space.numbers]) for space in spaces}
-        return [_tally(model, batch.points, batch.weights, pieces[model.space]) for model in models]
+        spaces, points = {model.space for model in models}, np.asfortranarray(batch.points)
+        pieces = {space: in_pieces(points[:, space.numbers]) for space in spaces}
+        return [_tally(model, points, batch.weights, pieces[model.space]) for model in models]
 
     return sites.total(measure, sum(len(each.positions) * each.space.tallies for each in models))
 

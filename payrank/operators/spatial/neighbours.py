@@ -4,18 +4,30 @@ In its own region a row learns how far its neighbours can be at most. It is then
 few regions within that reach, each of which reports its nearest rows, and the best are kept.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
-from payrank.functions.geometry import box_gap, squared_distances, to_matrix
+from payrank.functions.geometry import box_gap, squared_distances, to_lists, to_matrix
 from payrank.operators.features import FEATURES
 from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
 from payrank.operators.small_tables import literal_table
-from payrank.operators.spatial.regions import BOX_DDL, Regions, box_around, host_boxes, with_visits
+from payrank.operators.spatial.regions import (
+    BOX_DDL,
+    PARCEL_DDL,
+    REGION,
+    Regions,
+    box_around,
+    host_boxes,
+    in_parcels,
+    unpacked,
+    with_visits,
+)
 from payrank.operators.spatial.sites import LABELS, with_sort_key
 from payrank.operators.spatial.tiles import SLACK, blocks_within_reach, tiles
 from payrank.workspace import materialize, materialize_with, stored
@@ -40,34 +52,100 @@ def nearest_per_region(
     count: int,
     radius: float = np.inf,
     seeks: Column | None = None,
-    skip_interior: bool = False,
-    rounded: bool = True,
-    weighted: bool = False,
 ) -> DataFrame:
     """Pairs with their `distance`, among which are each row's `count` nearest within `radius`.
 
     `rows` has `size` materialized rows, of which only a bounded number share a vector. Where
-    `seeks` is false a row can be a neighbour but gets none. With `skip_interior`, a row whose
-    nearest all have its own labels may get none either. Unless `rounded`, only equal distances tie.
-    If `weighted`, each pair also has its neighbour's `weight`.
+    `seeks` is false a row can be a neighbour but gets none.
     """
     if count < 1:
         raise ValueError("at least one neighbour must be asked for")
-    ddl, facts = (f"{_PAIRS}, weight bigint", ["weight"]) if weighted else (_PAIRS, [])
     if not size:
-        return literal_table(rows.sparkSession, [], ddl)
-    carried = rows.withColumn("seeks", F.lit(True) if seeks is None else seeks).select(
-        DOCUMENT, FEATURES, "seeks", *facts, *([LABELS] if skip_interior else [])
-    )
+        return literal_table(rows.sparkSession, [], _PAIRS)
+
+    def search(present: pa.Table) -> pa.Table:
+        present = present.sort_by(DOCUMENT)
+        return _named_pairs(present, _nearest_residents(present, count, radius))
+
+    regions = _regions_of(rows, size, F.lit(True) if seeks is None else seeks).packed()
+    return regions.apply(send_within_reach(regions, count, radius), search, _PAIRS)
+
+
+def distances_per_region(sites: DataFrame, size: int, count: int) -> DataFrame:
+    """Lists of `distances`, among which are those from each site to its `count` nearest customers.
+
+    A site stands for `weight` customers, and is its own nearest. Infinity fills up short lists.
+    """
+    ddl = f"{DOCUMENT} string, distances array<double>"
+    if not size:
+        return literal_table(sites.sparkSession, [], ddl)
 
     def search(present: pa.Table) -> pa.Table:
+        points, reach = to_matrix(present[FEATURES]), present["reach"].to_numpy().clip(0)
+        copies = present["weight"].to_numpy().clip(max=count) * present["at_home"].to_numpy()
+        best = np.full((len(points), count), np.inf)
+        for rows, _, distances in blocks_within_reach(points, reach, points.repeat(copies, axis=0)):
+            both = np.hstack([best[rows], distances])
+            best[rows] = np.partition(both, count - 1, axis=1)[:, :count]
+        lists = pa.table({DOCUMENT: present[DOCUMENT], "distances": to_lists(best)})
+        return lists.filter(best.min(axis=1) <= reach + SLACK)
+
+    regions = _regions_of(sites, size, F.col("weight") < count, "weight").packed()
+    return regions.apply(send_within_reach(regions, max(count - 1, 1), np.inf), search, ddl)
+
+
+def summarize_foreign_neighbours(
+    rows: DataFrame, size: int, count: int, summarize: Callable[..., pa.Table], ddl: str
+) -> DataFrame:
+    """Run `summarize` on each region's `stand_ins` and on pairs with their `count` nearest.
+
+    It gets the rows, then for every pair the position of its row, the neighbour's rank from 1, and
+    whether each of their labels differs. Rows without a foreign neighbour may have no pairs.
+    """
+    if not size:
+        return literal_table(rows.sparkSession, [], ddl)
+
+    def with_address(residents: pa.Table) -> pa.Table:
+        numbered = residents.append_column("slot", pa.array(np.arange(len(residents))))
+        return numbered.append_column("home", residents[REGION])
+
+    def reply(present: pa.Table) -> pa.Table:
         present = present.sort_by(DOCUMENT)
-        pairs = _nearest_residents(present, count, radius, rounded)
-        kept = _without_interior(present, pairs) if skip_interior else pairs
-        return _named_pairs(present, kept, facts)
+        seekers, neighbours = pairs = _nearest_residents(present, count, np.inf)
+        labels = np.ascontiguousarray(to_matrix(present[LABELS]).T)
+        differs = np.array([own[seekers] != own[neighbours] for own in labels])
+        named = _named_pairs(present, pairs)
+        replies = {
+            REGION: present["home"].take(seekers),
+            "slot": present["slot"].take(seekers),
+            "steps": np.rint(named["distance"].to_numpy() * DISTANCE_STEPS),
+            NEIGHBOUR: named[NEIGHBOUR],
+            "differs": to_lists(np.packbits(differs, axis=0).T),
+        }
+        # A row that travels may have its foreign neighbours in another region.
+        matters = present["travels"].to_numpy().copy()
+        matters[seekers[differs.any(axis=0)]] = True
+        return in_parcels(pa.table(replies).filter(matters[seekers]))
+
+    def rank(residents: pa.Table, parcels: pa.Table) -> pa.Table:
+        width, slots = len(residents[LABELS][0]), np.arange(0)
+        if not len(parcels):
+            return summarize(residents, slots, slots, np.zeros((0, width), bool))
+        order = [(name, "ascending") for name in ("slot", "steps", NEIGHBOUR)]
+        replies = unpacked(parcels).sort_by(order)
+        slots = replies["slot"].to_numpy()
+        ranks = np.arange(len(slots)) - np.searchsorted(slots, slots) + 1
+        kept = ranks <= count
+        differs = np.unpackbits(to_matrix(replies["differs"])[kept], axis=1, count=width)
+        return summarize(residents, slots[kept], ranks[kept], differs.view(bool))
+
+    regions = _regions_of(rows, size, F.col("weight") > 0, "weight", LABELS).packed(with_address)
+    replies = regions.apply(send_within_reach(regions, count, np.inf), reply, PARCEL_DDL)
+    return regions.apply_with(replies, rank, ddl)
 
-    regions = Regions.of(carried, size)
-    return regions.apply(send_within_reach(regions, count, radius), search, ddl)
+
+def _regions_of(rows: DataFrame, size: int, seeks: Column, *carried: str) -> Regions:
+    return Regions.of(rows.select(DOCUMENT, FEATURES, seeks.alias("seeks"), *carried), size)
 
 
 def send_within_reach(regions: Regions, count: int, radius: float) -> DataFrame:
@@ -77,68 +155,56 @@ def send_within_reach(regions: Regions, count: int, radius: float) -> DataFrame:
         return box_around(residents, reach=_reaches(residents, count, radius).max())
 
     def send(residents: pa.Table, hosts: pa.Table) -> pa.Table:
-        points, reach = to_matrix(residents[FEATURES]), _reaches(residents, count, radius)
+        reach = _reaches(residents, count, radius)
+        (seekers,) = np.nonzero(reach >= 0)
+        points, limits = to_matrix(residents[FEATURES])[seekers], reach[seekers] + SLACK
         visits = [
-            (region, np.flatnonzero(box_gap(points, points, low, high) <= reach + SLACK))
+            (region, seekers[box_gap(points, points, low, high) <= limits])
             for region, low, high in host_boxes(hosts)
         ]
         return with_visits(residents.append_column("reach", pa.array(reach)), visits)
 
-    boxes = materialize(regions.apply(regions.rows, outline, f"{BOX_DDL}, reach double"))
+    boxes = materialize(regions.each(outline, f"{BOX_DDL}, reach double"))
     return regions.send(regions.hosts(boxes, f"gap <= reach + {SLACK}"), send, "reach")
 
 
 def _reaches(residents: pa.Table, count: int, radius: float) -> np.ndarray:
     """How far each row's neighbours can be at most; negative if it seeks none."""
-    points = to_matrix(residents[FEATURES])
-    reach = np.full(len(points), float(radius))
+    points, seeks = to_matrix(residents[FEATURES]), residents["seeks"].to_numpy()
+    reach = np.where(seeks, float(radius), -1)
     for tile in tiles(points, REACH_TILE_POINTS + 2 * count):
-        if len(tile) > count:
-            squares = np.partition(squared_distances(points[tile], points[tile]), count, axis=1)
-            reach[tile] = np.minimum(np.sqrt(squares[:, count]), radius)
-    return np.where(residents["seeks"].to_numpy(), reach, -1)
+        if len(tile) > count and len(rows := tile[seeks[tile]]):
+            squares = np.partition(squared_distances(points[rows], points[tile]), count, axis=1)
+            reach[rows] = np.minimum(np.sqrt(squares[:, count]), radius)
+    return reach
 
 
-def _nearest_residents(present: pa.Table, count: int, radius: float, rounded: bool) -> np.ndarray:
+def _nearest_residents(present: pa.Table, count: int, radius: float) -> np.ndarray:
     """Positions of seekers and of their nearest residents, as two rows. Earlier rows win ties."""
     points, reach = to_matrix(present[FEATURES]), present["reach"].to_numpy()
     seekers, residents = np.flatnonzero(reach >= 0), np.flatnonzero(present["at_home"].to_numpy())
 
-    # One sortable number per pair: the distance, then the neighbour's position. A whole number
-    # sorts faster, but only a complex one has room for every bit of a distance.
-    nobody = np.iinfo(np.int64).max if rounded else complex(np.inf)
+    # One sortable number per pair: the distance, then the neighbour's position.
+    nobody = np.iinfo(np.int64).max
     best = np.full((len(points), count), nobody)
     blocks = blocks_within_reach(points[seekers], reach[seekers], points[residents])
     for rows, columns, distances in blocks:
         rows, columns = seekers[rows], residents[columns]
-        if rounded:
-            order = np.rint(distances * DISTANCE_STEPS).astype(np.int64) * len(points) + columns
-        else:
-            order = distances + 1j * columns
+        order = np.rint(distances * DISTANCE_STEPS).astype(np.int64) * len(points) + columns
         too_far = distances > np.minimum(reach[rows, None] + SLACK, radius)
         order = np.where(too_far | (rows[:, None] == columns), nobody, order)
         best[rows] = np.partition(np.hstack([best[rows], order]), count - 1, axis=1)[:, :count]
     found = best != nobody
-    neighbours = best[found] % len(points) if rounded else best[found].imag.astype(np.int64)
-    return np.array([np.nonzero(found)[0], neighbours])
-
-
-def _without_interior(present: pa.Table, pairs: np.ndarray) -> np.ndarray:
-    """The pairs of seekers that have a foreign neighbour, or may find one in another region."""
-    (seekers, neighbours), labels = pairs, to_matrix(present[LABELS])
-    matters = present["travels"].to_numpy().copy()
-    matters[seekers[(labels[seekers] != labels[neighbours]).any(axis=1)]] = True
-    return pairs[:, matters[seekers]]
+    return np.array([np.nonzero(found)[0], best[found] % len(points)])
 
 
-def _named_pairs(present: pa.Table, pairs: np.ndarray, facts: list[str]) -> pa.Table:
+def _named_pairs(present: pa.Table, pairs: np.ndarray) -> pa.Table:
     (seekers, neighbours), points = pairs, to_matrix(present[FEATURES])
     return pa.table(
         {
             DOCUMENT: present[DOCUMENT].take(seekers),
             NEIGHBOUR: present[DOCUMENT].take(neighbours),
             "distance": np.sqrt(np.square(points[seekers] - points[neighbours]).sum(axis=1)),
-            **{name: present[name].take(neighbours) for name in facts},
         }
     )
 

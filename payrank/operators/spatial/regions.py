@@ -3,11 +3,14 @@
 Regions are the leaves of a binary tree of cuts, numbered so that dropping the last bit gives the
 parent. The cuts and the regions' boxes stay in Spark tables, however many there are. Regions only
 decide where a row is processed; no result depends on where the cuts fall.
+
+For work that takes several passes, regions are *packed*: rows are then stored and shuffled as Arrow
+parcels, so that Spark does not convert and sort each of them again in every pass.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,17 @@ from pyspark.sql.types import StructType
 
 from payrank.conventions import DEFAULT_SEED, DOCUMENT
 from payrank.functions.draws import ticket, uniform
-from payrank.functions.geometry import to_matrix
+from payrank.functions.geometry import groups_of, to_matrix
 from payrank.operators.features import FEATURES
 from payrank.operators.joins import join_lookup
-from payrank.workspace import cores_for, materialize_with
+from payrank.workspace import cores_for, materialize, materialize_with
 
 REGION = "region"
 BOX_DDL = f"{REGION} int, low array<double>, high array<double>"
 
+PARCEL = "parcel"
+PARCEL_DDL = f"{REGION} int, {PARCEL} binary"
+
 # Regions are sized to occupy all cores, within these numbers of rows.
 MIN_REGION_ROWS = 500
 TARGET_REGION_ROWS = 20_000
@@ -80,11 +86,38 @@ class Regions:
         tasks = max(min(cores, regions), regions // REGIONS_PER_TASK, 2) | 1
         return cls(located, depth, measured["dimensions"], tasks)
 
+    @property
+    def is_packed(self) -> bool:
+        return PARCEL in self.rows.columns
+
+    def packed(self, prepare: Callable[[pa.Table], pa.Table] = lambda rows: rows) -> "Regions":
+        """The regions with one parcel each, of the rows that `prepare` makes of their own."""
+        parcels = self.each(lambda rows: in_parcels(prepare(rows)), PARCEL_DDL)
+        return replace(self, rows=materialize(parcels))
+
+    def updated(
+        self, others: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table]
+    ) -> "Regions":
+        """Like `packed`, where `work` also gets the `others` that are addressed to the region."""
+        return replace(self, rows=materialize(self._parcels_with(others, work)))
+
+    def each(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Run `work` on each region's own rows; it returns the columns in the schema's order."""
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcels in batches:
+                for at in range(len(parcels)):
+                    yield from work(unpacked(parcels.slice(at, 1))).to_batches()
+
+        if self.is_packed:
+            return self.rows.mapInArrow(per_task, schema)
+        return self.apply(self.rows, work, schema)
+
     def apply(
         self, rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
-        """Run `work` on the rows of each region."""
-        return self._by_region(rows).applyInArrow(work, schema)
+        """Run `work` on the rows of each region, which may come in parcels."""
+        return self._by_region(rows).applyInArrow(lambda own: work(unpacked(own)), schema)
 
     def apply_with(
         self, others: DataFrame, work: Callable[..., pa.Table], schema: StructType | str
@@ -92,7 +125,8 @@ class Regions:
         """Run `work` on each region's own rows and on the `others` that are addressed to it."""
         # Columns that the others have from the rows must be named anew, or Spark mixes them up.
         addressed = self._by_region(others.toDF(*others.columns))
-        return self._by_region(self.rows).cogroup(addressed).applyInArrow(work, schema)
+        both = self._by_region(self.rows).cogroup(addressed)
+        return both.applyInArrow(lambda own, theirs: work(unpacked(own), theirs), schema)
 
     def boxes(self, rows: DataFrame) -> DataFrame:
         """The box around the vectors of each region and kind, with their greatest limits.
@@ -105,7 +139,12 @@ class Regions:
     def send(
         self, hosts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], *doubles: str
     ) -> DataFrame:
-        """Run `work` on each region's rows and `hosts`; it returns the rows `with_visits`."""
+        """Run `work` on each region's rows and `hosts`; it returns the rows `with_visits`.
+
+        Packed regions send them in parcels.
+        """
+        if self.is_packed:
+            return self._parcels_with(hosts, work)
         schema = StructType(list(self.rows.schema))
         for name in doubles:
             schema.add(name, "double")
@@ -146,6 +185,9 @@ class Regions:
         foreign = pairs.where(f"{REGION} <> host_{REGION}")
         return foreign.selectExpr("*", f"{host_size} < {own_size} AS host_is_tighter")
 
+    def _parcels_with(self, others: DataFrame, work: Callable[..., pa.Table]) -> DataFrame:
+        return self.apply_with(others, lambda own, more: in_parcels(work(own, more)), PARCEL_DDL)
+
     def _merged(self, boxes: DataFrame, kinds: Sequence[str], shift: int) -> DataFrame:
         corners = [
             F.array(*(end(F.col(corner)[axis]) for axis in range(self.dimensions))).alias(corner)
@@ -163,6 +205,28 @@ class Regions:
         return rows.repartitionById(self.tasks, REGION).groupBy(REGION)
 
 
+def in_parcels(rows: pa.Table) -> pa.Table:
+    """One parcel for each region that these rows are addressed to, as in `PARCEL_DDL`."""
+    regions, parcels = [], []
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for region, members in groups_of(rows[REGION].to_numpy()):
+        parcel = pa.BufferOutputStream()
+        with pa.ipc.new_stream(parcel, rows.schema, options=options) as writer:
+            writer.write(rows.take(members))
+        regions.append(region)
+        parcels.append(parcel.getvalue().to_pybytes())
+    return pa.table({REGION: pa.array(regions, pa.int32()), PARCEL: pa.array(parcels, pa.binary())})
+
+
+def unpacked(rows: pa.Table | pa.RecordBatch) -> pa.Table:
+    """The rows in one or more parcels. Plain rows stay as they are."""
+    if PARCEL not in rows.column_names:
+        return rows
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    readers = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in rows[PARCEL])
+    return pa.concat_tables([reader.read_all() for reader in readers]).combine_chunks()
+
+
 def _kinds(boxes: DataFrame) -> list[str]:
     return [name for name in boxes.columns if name not in (REGION, "low", "high", *_LIMITS)]
 
@@ -175,20 +239,15 @@ def _cut(sized: DataFrame, levels: int, target: float) -> DataFrame:
         axes, values = _halving_cuts(points, levels, enough=0.75 * target / rows * len(points))
         return pa.table({REGION: guide[REGION][:1], "axes": [axes], "values": [values]})
 
-    @F.arrow_udf("int")
-    def descend(vectors: pa.Array, axes: pa.Array, values: pa.Array) -> pa.Array:
-        points, axes, values = map(to_matrix, (vectors, axes, values))
-        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int32)
-        for _ in range(levels):
-            nodes = 2 * nodes + (points[rows, axes[rows, nodes]] > values[rows, nodes])
-        return pa.array(nodes - 2**levels)
-
     draw = uniform(ticket(DEFAULT_SEED, "guide", DOCUMENT, REGION))
     guides = sized.where(draw * F.col("region_rows") < 2**levels * GUIDE_ROWS_PER_REGION)
     ddl = f"{REGION} int, axes array<bigint>, values array<double>"
     cuts = guides.select(REGION, "region_rows", FEATURES).groupBy(REGION).applyInArrow(choose, ddl)
-    below = descend(FEATURES, "axes", "values")
-    return join_lookup(sized, cuts, REGION).withColumn(REGION, F.col(REGION) * 2**levels + below)
+    placed = join_lookup(sized, cuts, REGION).withColumn("_node", F.lit(1))
+    below = F.expr(f"2 * _node + IF({FEATURES}[axes[_node]] > `values`[_node], 1, 0)")
+    for _ in range(levels):
+        placed = placed.withColumn("_node", below)
+    return placed.withColumn(REGION, (F.col(REGION) - 1) * 2**levels + F.col("_node"))
 
 
 def _halving_cuts(points: np.ndarray, levels: int, enough: float) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,8 @@ for strangers in its own regions. The best that it finds there bounds the search
 its rows that could still do better travel to the regions that hold strangers within that bound.
 """
 
-from dataclasses import replace
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.conventions import DOCUMENT
-from payrank.functions.geometry import box_gap, box_span, squared_distances, to_matrix
+from payrank.functions.geometry import box_gap, box_span, groups_of, row_blocks, to_lists, to_matrix
 from payrank.operators.features import FEATURES
-from payrank.operators.joins import join_lookup
 from payrank.operators.ordering import first_per_group
-from payrank.operators.spatial.regions import REGION, Regions, host_boxes, with_visits
-from payrank.operators.spatial.tiles import tiles
-from payrank.workspace import materialize, materialize_with
+from payrank.operators.spatial.regions import BOX_DDL, REGION, Regions, host_boxes, with_visits
+from payrank.operators.spatial.tiles import Tiling
+from payrank.workspace import materialize, materialize_with, stored
 
 STRANGER = "stranger_document"
 
@@ -32,8 +32,9 @@ _MIXED = -1
 # Bounds are widened by this factor, so that rounding never rules out a real pair.
 _LEEWAY = 1 + 1e-12
 
-_LINKS = f"""party bigint, {DOCUMENT} string, other_party bigint, {STRANGER} string,
-    reach double, members bigint"""
+LINKS = f"""{REGION} int, party bigint, {DOCUMENT} string, floor double, other_party bigint,
+    {STRANGER} string, other_floor double, reach double, members bigint"""
+_BOXES = f"{BOX_DDL}, kind bigint, is_seeker boolean, reach double, floor double"
 
 # A box of sure strangers settles that nothing beyond its far corner need be looked at.
 _IS_HOST = f"is_seeker AND NOT host_is_seeker AND (kind <> host_kind OR kind = {_MIXED})"
@@ -42,28 +43,50 @@ _MAY_MATTER = f"""{_IS_HOST} AND gap <= {_LEEWAY!r}D * least(
     reach, min({_SURE_REACH}) OVER (PARTITION BY {REGION}, kind, is_seeker))"""
 
 
-def nearest_strangers(regions: Regions) -> DataFrame:
+class Pairs(NamedTuple):
+    """Positions of both ends among rows that are sorted by document, and the pairs' reach."""
+
+    one: np.ndarray
+    other: np.ndarray
+    reach: np.ndarray
+
+    def at(self, chosen: np.ndarray) -> "Pairs":
+        return Pairs(*(column[chosen] for column in self))
+
+    def lightest(self, parties: np.ndarray) -> "Pairs":
+        """The best pair of each party that occurs at the first end."""
+        ends = self.one, self.other
+        order = np.lexsort([np.maximum(*ends), np.minimum(*ends), self.reach])
+        return self.at(order[np.unique(parties[self.one[order]], return_index=True)[1]])
+
+
+_NO_PAIRS = Pairs(np.arange(0), np.arange(0), np.zeros(0))
+
+
+def nearest_strangers(regions: Regions, at_home: DataFrame | None = None) -> DataFrame:
     """Per `party`, its pair of least `reach` from a row that `seeks` to a row that `is_target`.
 
     The regions' rows also have a `floor`, and parties are numbered from 0. Ties go to the pair
     with the least documents, the lesser of each first, so both ends agree on the order of pairs.
+
+    A caller who knows each region's `best_links` passes them as the stored table `at_home`. The
+    rows may also have a `way_out`, the least reach that they can have to another region.
     """
-    local = materialize(regions.apply(regions.rows, _search_at_home, _LINKS))
-    found = local.groupBy("party").agg(
-        F.expr("ifnull(min(reach), double('inf')) AS reach"),
-        F.expr(f"IF(sum(members) >= {LARGE_PARTY}, party, {_MIXED}) AS kind"),
+    if at_home is None:
+        regions = regions.packed(lambda residents: residents.sort_by(DOCUMENT))
+        at_home = stored(regions.each(_search_at_home, LINKS))
+    bounds = at_home.selectExpr(
+        REGION,
+        "party",
+        "ifnull(min(reach) OVER (PARTITION BY party), double('inf')) AS reach",
+        f"IF(sum(members) OVER (PARTITION BY party) >= {LARGE_PARTY}, party, {_MIXED}) AS kind",
     )
-    hopeful = F.expr("seeks AND floor <= reach")
-    bounded = materialize(join_lookup(regions.rows, found, "party").withColumn("seeks", hopeful))
-    regions = replace(regions, rows=bounded)
-
-    roles = "explode(filter(array(true, false), role -> IF(role, seeks, is_target))) AS is_seeker"
-    placed = bounded.selectExpr(REGION, FEATURES, "kind", roles, "reach", "floor")
-    hosts = regions.hosts(materialize(regions.boxes(placed)), _MAY_MATTER)
-    present = regions.send(hosts, _send_hopeful).where("is_target OR NOT at_home")
-    links = local.union(regions.apply(present, _search_for_visitors, _LINKS)).dropna()
+    regions = regions.updated(bounds, _with_bounds)
+    hosts = regions.hosts(materialize(regions.each(_outline, _BOXES)), _MAY_MATTER)
+    present = regions.send(hosts, _send_hopeful)
+    links = at_home.union(regions.apply(present, _search_for_visitors, LINKS)).dropna()
     order = ["reach", F.least(DOCUMENT, STRANGER), F.greatest(DOCUMENT, STRANGER)]
-    return first_per_group(links, ["party"], order, 1).drop("members", "position")
+    return first_per_group(links, ["party"], order, 1).drop(REGION, "members", "position")
 
 
 def nearest_of(seekers: DataFrame, targets: DataFrame) -> DataFrame:
@@ -82,21 +105,61 @@ def nearest_of(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     return found.selectExpr(DOCUMENT, STRANGER, "reach AS distance")
 
 
+def party_lookup(rows: pa.Table, parties: pa.Table) -> pa.Table:
+    """For each row, the row of its party in a table that has every party once."""
+    return parties.take(pc.index_in(rows["party"], parties["party"].combine_chunks()))
+
+
 def _search_at_home(residents: pa.Table) -> pa.Table:
     limits = np.where(residents["seeks"].to_numpy(), np.inf, -1)
-    return _best_links(residents, limits, residents["is_target"].to_numpy())
+    return best_links(residents, _search(residents, limits, residents["is_target"].to_numpy()))
+
+
+def _with_bounds(residents: pa.Table, bounds: pa.Table) -> pa.Table:
+    """The rows with their party's `reach` and `kind`. Only those who might do better still seek."""
+    own = party_lookup(residents, bounds)
+    least = residents["way_out" if "way_out" in residents.column_names else "floor"]
+    seeks = pc.and_(residents["seeks"], pc.less_equal(least, own["reach"]))
+    kept = {name: residents[name] for name in (REGION, DOCUMENT, FEATURES, "floor", "party")}
+    roles = {"seeks": seeks, "is_target": residents["is_target"]}
+    return pa.table(kept | roles | {"reach": own["reach"], "kind": own["kind"]})
+
+
+def _outline(residents: pa.Table) -> pa.Table:
+    """The boxes around the seekers and the targets of each kind, with their greatest limits."""
+    rows, boxes = [to_matrix(residents[FEATURES]), residents["reach"], residents["floor"]], []
+    values, kinds = np.column_stack(rows), residents["kind"].to_numpy()
+    for is_seeker, role in ((True, "seeks"), (False, "is_target")):
+        (chosen,) = np.nonzero(residents[role].to_numpy())
+        chosen = chosen[np.argsort(kinds[chosen])]
+        present, starts = np.unique(kinds[chosen], return_index=True)
+        low, high = (end.reduceat(values[chosen], starts) for end in (np.minimum, np.maximum))
+        box = {
+            REGION: pa.repeat(residents[REGION][0], len(present)),
+            "low": to_lists(low[:, :-2]),
+            "high": to_lists(high[:, :-2]),
+            "kind": present,
+            "is_seeker": np.full(len(present), is_seeker),
+            "reach": high[:, -2],
+            "floor": high[:, -1],
+        }
+        boxes.append(pa.table(box))
+    return pa.concat_tables(boxes)
 
 
 def _search_for_visitors(present: pa.Table) -> pa.Table:
+    present = present.sort_by(DOCUMENT)
     at_home = present["at_home"].to_numpy()
-    return _best_links(present, np.where(at_home, -1, present["reach"].to_numpy()), at_home)
+    limits = np.where(at_home, -1, present["reach"].to_numpy())
+    pairs = _search(present, limits, at_home & present["is_target"].to_numpy())
+    return best_links(present, pairs).drop_null()
 
 
 def _send_hopeful(residents: pa.Table, hosts: pa.Table) -> pa.Table:
     points, floors = to_matrix(residents[FEATURES]), residents["floor"].to_numpy()
     kinds, reach = residents["kind"].to_numpy(), residents["reach"].to_numpy().copy()
-    seeks = residents["seeks"].to_numpy()
-    seekers = {kind: np.flatnonzero(seeks & (kinds == kind)) for kind in np.unique(kinds)}
+    (hopeful,) = np.nonzero(residents["seeks"].to_numpy())
+    seekers = {kind: hopeful[members] for kind, members in groups_of(kinds[hopeful])}
     boxes = list(host_boxes(hosts, "kind", "host_kind", "host_floor"))
     for _, low, high, kind, host_kind, host_floor in boxes:
         if kind != host_kind:
@@ -111,71 +174,102 @@ def _send_hopeful(residents: pa.Table, hosts: pa.Table) -> pa.Table:
     return with_visits(residents, visits)
 
 
-def _best_links(rows: pa.Table, limits: np.ndarray, is_target: np.ndarray) -> pa.Table:
-    """Per party: its `members` here, and its best link within its rows' limits, if it has one."""
-    by_document = pc.sort_indices(rows[DOCUMENT]).to_numpy()
-    rows, limits, is_target = rows.take(by_document), limits[by_document], is_target[by_document]
+def best_links(rows: pa.Table, pairs: Pairs) -> pa.Table:
+    """Per party, as in `LINKS`: its `members` here, and its one among these pairs, if any."""
     parties, own, members = np.unique(rows["party"], return_inverse=True, return_counts=True)
-    points, floors = to_matrix(rows[FEATURES]), rows["floor"].to_numpy()
-    seekers, targets, reach = _candidates(points, floors, own, limits, np.flatnonzero(is_target))
-
-    order = np.lexsort([np.maximum(seekers, targets), np.minimum(seekers, targets), reach])
-    linked, firsts = np.unique(own[seekers[order]], return_index=True)
     best = np.full(len(parties), -1)
-    best[linked] = order[firsts]
+    best[own[pairs.one]] = np.arange(len(pairs.one))
     chosen = pa.array(best, mask=best < 0)
-    seekers, targets, reach = (pa.array(each).take(chosen) for each in (seekers, targets, reach))
+    seekers, targets, reach = (pa.array(each).take(chosen) for each in pairs)
     return pa.table(
         {
+            REGION: pa.repeat(rows[REGION][0], len(parties)),
             "party": parties,
             DOCUMENT: rows[DOCUMENT].take(seekers),
+            "floor": rows["floor"].take(seekers),
             "other_party": rows["party"].take(targets),
             STRANGER: rows[DOCUMENT].take(targets),
+            "other_floor": rows["floor"].take(targets),
             "reach": reach,
             "members": members,
         }
     )
 
 
-def _candidates(
+def _search(rows: pa.Table, limits: np.ndarray, is_target: np.ndarray) -> Pairs:
+    """Each party's best pair within its rows' limits. A row with a negative limit seeks none."""
+    seekers, targets = np.flatnonzero(limits >= 0), np.flatnonzero(is_target)
+    if not (len(seekers) and len(targets)):
+        return _NO_PAIRS
+    points, (_, parties) = to_matrix(rows[FEATURES]), np.unique(rows["party"], return_inverse=True)
+    widest = np.full(parties.max() + 1, -1.0)
+    np.maximum.at(widest, parties, limits)
+    tilings = Tiling.of(points, seekers), Tiling.of(points, targets)
+    return lightest_pairs(points, rows["floor"].to_numpy(), parties, widest, *tilings)
+
+
+def lightest_pairs(
     points: np.ndarray,
     floors: np.ndarray,
     parties: np.ndarray,
     limits: np.ndarray,
-    targets: np.ndarray,
-) -> list[np.ndarray]:
-    """Seekers, targets and reaches of some pairs, among which is the best of each party.
-
-    A tile of seekers goes through the tiles of targets from the nearest outwards, until none of
-    its parties can do better.
-    """
-    found, (seekers,) = [(targets[:0], targets[:0], floors[:0])], np.nonzero(limits >= 0)
-    if not (len(seekers) and len(targets)):
-        return list(found[0])
-    best = np.full(parties.max() + 1, -1.0)
-    np.maximum.at(best, parties, limits)
-    hosts = [targets[tile] for tile in tiles(points[targets])]
-    low = np.array([points[tile].min(axis=0) for tile in hosts])
-    high = np.array([points[tile].max(axis=0) for tile in hosts])
-    lowest_floors = np.array([floors[tile].min() for tile in hosts])
-    only = np.array([_MIXED if np.ptp(parties[tile]) else parties[tile[0]] for tile in hosts])
-
-    for rows in (seekers[tile] for tile in tiles(points[seekers])):
-        gaps = box_gap(low, high, points[rows].min(axis=0), points[rows].max(axis=0)) / _LEEWAY
-        gaps = np.maximum(gaps, lowest_floors)
-        waiting, step = np.argsort(gaps), 2
-        if not np.ptp(parties[rows]):
-            waiting = waiting[only[waiting] != parties[rows[0]]]
-        while len(waiting := waiting[gaps[waiting] <= best[parties[rows]].max(initial=-1)]):
-            columns = np.sort(np.concatenate([hosts[at] for at in waiting[:step]]))
-            reach = np.sqrt(squared_distances(points[rows], points[columns]))
-            reach = reach.clip(floors[columns]).clip(floors[rows, None])
-            reach[parties[rows, None] == parties[columns]] = np.inf
-            nearest, least = columns[reach.argmin(axis=1)], reach.min(axis=1)
+    seekers: Tiling,
+    targets: Tiling,
+) -> Pairs:
+    """Each party's best pair of a seeker and a foreign target, if one is within its limit."""
+    best, found = limits.copy(), [_NO_PAIRS]
+    their_floors, their_parties = floors[targets.members], parties[targets.members]
+    for hopeful, hosts in _promising(floors, parties, best, seekers, targets):
+        for block in row_blocks(len(hopeful), targets.places[:, 0].size):
+            rows, at = hopeful[block], hosts[block]
+            reach = np.maximum(targets.distances(points[rows], at), their_floors[at])
+            np.maximum(reach, floors[rows, None], out=reach)
+            np.putmask(reach, parties[rows, None] == their_parties[at], np.inf)
+            nearest = reach.argmin(axis=1)
+            least = reach[np.arange(len(rows)), nearest]
             np.minimum.at(best, parties[rows], least)
             leads = (least == best[parties[rows]]) & (least < np.inf)
-            found.append((rows[leads], nearest[leads], least[leads]))
-            reached = np.maximum(floors[rows], gaps[waiting[:step]].max())
-            rows, waiting = rows[reached <= best[parties[rows]]], waiting[step:]
-            step = min(2 * step, 32)
-    return list(map(np.concatenate, zip(*found)))
+            found.append(Pairs(rows, targets.members[at, nearest], least).at(leads))
+    pairs = Pairs(*map(np.concatenate, zip(*found)))
+    return pairs.at(pairs.reach == best[parties[pairs.one]]).lightest(parties)
+
+
+def _promising(
+    floors: np.ndarray, parties: np.ndarray, best: np.ndarray, seekers: Tiling, targets: Tiling
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Seekers, each with a tile of targets in which it might match the `best` of its party.
+
+    All tiles of seekers go through the tiles of targets from the nearest outwards, in growing
+    steps, until none of their parties can do better. The caller lowers `best` on the way.
+    """
+
+    def only_party(tiling: Tiling) -> np.ndarray:
+        members = parties[tiling.members]
+        return np.where(np.ptp(members, axis=1), _MIXED, members[:, 0])
+
+    def limits_of(rows: np.ndarray) -> np.ndarray:
+        limits = best[parties[rows]]
+        return np.where(floors[rows] <= limits, limits, -1)
+
+    own, theirs = only_party(seekers), only_party(targets)
+    lowest_floors, every = floors[targets.members].min(axis=1), np.arange(len(theirs))
+    (waiting,) = np.nonzero(limits_of(seekers.members).max(axis=1) >= 0)
+    for tiles in (waiting[block] for block in row_blocks(len(waiting), len(every))):
+        gaps = targets.gaps(seekers.low[:, tiles, None], seekers.high[:, tiles, None], every)
+        gaps = np.maximum(gaps / _LEEWAY, lowest_floors)
+        gaps[(own[tiles, None] == theirs) & (theirs != _MIXED)] = np.inf
+        order, start = gaps.argsort(axis=1), 0
+        while start < len(every):
+            step, start = order[:, start : 2 * start + 1], 2 * start + 1
+            widest = limits_of(seekers.members[tiles]).max(axis=1, keepdims=True)
+            ahead = np.take_along_axis(gaps, step, axis=1)
+            rank, tile = np.nonzero(((ahead <= widest) & (ahead < np.inf)).T)
+            if not len(tile):
+                break
+            for block in row_blocks(len(tile), seekers.places[:, 0].size):
+                sought, at = tiles[tile[block]], step[tile[block], rank[block], None]
+                rows, places = seekers.members[sought], seekers.places[:, sought]
+                least = np.maximum(targets.gaps(places, places, at) / _LEEWAY, lowest_floors[at])
+                may_match = (least <= limits_of(rows)) & (parties[rows] != theirs[at])
+                pair, member = np.nonzero(may_match)
+                yield rows[pair, member], at[pair, 0]

@@ -1,6 +1,7 @@
 """Comparing the points of one region tile by tile, so that its work grows about linearly."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,45 @@ def tiles(points: np.ndarray, size: int = TILE_POINTS) -> list[np.ndarray]:
     return done
 
 
+class Tiling(NamedTuple):
+    """Tiles as the rows of a matrix, so that numpy can work on many pairs of them at once.
+
+    The `members` of a tile ascend, and some repeat where it is short. Their `places`, and the
+    corners of the tiles' boxes, have the axis as their first index.
+    """
+
+    members: np.ndarray
+    places: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, chosen: np.ndarray) -> "Tiling":
+        """The tiles of the points at these positions, which are at least one."""
+        groups = tiles(points[chosen])
+        width = max(map(len, groups))
+        members = np.sort(chosen[np.array([np.resize(tile, width) for tile in groups])], axis=1)
+        places = np.array([axis[members] for axis in points.T])
+        return cls(members, places, places.min(axis=2), places.max(axis=2))
+
+    def gaps(self, low: np.ndarray, high: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Least distances between boxes, with the axis first, and the tiles `at` some positions."""
+        total = 0.0
+        for lower, upper, own_low, own_high in zip(low, high, self.low, self.high):
+            apart = np.maximum(lower - own_high[at], own_low[at] - upper).clip(0)
+            total = total + np.square(apart, out=apart)
+        return np.sqrt(total)
+
+    def distances(self, points: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """From each point to the members of its tile, summed as in `squared_distances`."""
+        total = np.zeros((len(points), self.members.shape[1]))
+        for own, places in zip(points.T, self.places):
+            difference = places[at]
+            difference -= own[:, None]
+            total += np.square(difference, out=difference)
+        return np.sqrt(total, out=total)
+
+
 def blocks_within_reach(
     seekers: np.ndarray, reach: np.ndarray, targets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from payrank.conventions import CANDIDATE_SIZES, DEFAULT_SEED, DOCUMENT
 from payrank.operators.clustering.average_linkage import Dendrogram
 from payrank.operators.clustering.dbscan import RADIUS, segment_by_density
-from payrank.operators.clustering.density_tree import DensityTree, steadiest_radius
+from payrank.operators.clustering.density_tree import (
+    DensityTree,
+    sites_with_core_radii,
+    steadiest_radius,
+)
 from payrank.operators.clustering.factors import Correspondence, PrincipalComponents
 from payrank.operators.clustering.hierarchy import fit_tree
 from payrank.operators.clustering.kmeans import fit_kmeans
@@ -34,7 +38,7 @@ from payrank.operators.ordering import with_position
 from payrank.operators.spatial.sites import LABELS, Sites
 from payrank.operators.spatial.sketch import Sketch, sketch_portfolio
 from payrank.operators.validity.selection import Candidate, Comparison, compare
-from payrank.workspace import materialize_with, run_together
+from payrank.workspace import materialize_with, run_together, stored
 
 # DBSCAN finds its own number of clusters, so it enters once for each of these radii, and once for
 # the radius at which the portfolio's density tree is steadiest.
@@ -124,19 +128,27 @@ def _entry_of(
 
 def _density(portfolio: _Portfolio) -> _Entry:
     """DBSCAN's distinct partitions as found. Further ones of a size are named by their radius."""
-    steadiest = steadiest_radius(DensityTree.of(portfolio.customers).levels())
-    radii = list(dict.fromkeys(filter(None, [*DENSITY_RADII, steadiest])))
-    searches = [partial(_dense_groups, portfolio.customers, radius) for radius in radii]
-    found = run_together(portfolio.customers.sparkSession, *searches)
+    customers = portfolio.customers
+    core_radii = sites_with_core_radii(customers)
+
+    def search(radius: float) -> tuple[int, DataFrame, float]:
+        return *_dense_groups(customers, radius, core_radii), radius
+
+    def search_at_steadiest() -> tuple[int, DataFrame, float] | None:
+        radius = steadiest_radius(DensityTree.of(customers, core_radii=core_radii).levels())
+        return search(radius) if radius and radius not in DENSITY_RADII else None
+
+    searches = [*(partial(search, radius) for radius in DENSITY_RADII), search_at_steadiest]
+    found = filter(None, run_together(customers.sparkSession, *searches))
     sizes, tables, suffixes, rules = [], [], [], []
-    for (size, groups), radius in sorted(zip(found, radii), key=lambda each: each[0][0]):
+    for size, groups, radius in sorted(found, key=lambda each: each[0]):
         table = groups.drop("role")
         rivals = [other for k, other in zip(sizes, tables) if k == size]
         if size > 1 and not any(_same_partition(table, other, size) for other in rivals):
             sizes.append(size)
             tables.append(table)
             suffixes.append(f"_{radius:g}" if rivals else "")
-            rules.append(_density_rule(portfolio.customers, groups, radius))
+            rules.append(_density_rule(customers, groups, radius))
     names = [f"dense_{at}" for at in range(len(tables))]
     named = [table.withColumnRenamed("label", name) for table, name in zip(tables, names)]
     return _Entry(sizes, F.array(*names).cast("array<int>"), named, suffixes, rules=rules)
@@ -154,10 +166,13 @@ def _same_partition(one: DataFrame, other: DataFrame, size: int) -> bool:
     return pairs.distinct().count() == size
 
 
-def _dense_groups(customers: DataFrame, radius: float) -> tuple[int, DataFrame]:
+def _dense_groups(
+    customers: DataFrame, radius: float, core_radii: DataFrame
+) -> tuple[int, DataFrame]:
     """The number of clusters, with any noise as the last, and everybody's `role` and `label`."""
     name = "coalesce(concat('dense ', cluster_document), 'noise') AS name"
-    groups = segment_by_density(customers, radius).selectExpr(DOCUMENT, "role", name)
+    segmented = segment_by_density(customers, radius, core_radii=core_radii)
+    groups = stored(segmented.selectExpr(DOCUMENT, "role", name))
     numbers = with_position(groups.select("name").distinct(), ["name"], "number")
     numbered = join_lookup(groups, numbers, "name")
     labelled = numbered.selectExpr(DOCUMENT, "role", "number - 1 AS label")

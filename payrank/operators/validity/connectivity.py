@@ -4,19 +4,12 @@ import math
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from payrank.conventions import DOCUMENT
-from payrank.operators.features import FEATURES
-from payrank.operators.ordering import first_per_group
-from payrank.operators.spatial.neighbours import (
-    DISTANCE_STEPS,
-    NEIGHBOUR,
-    nearest_per_region,
-    stand_ins,
-    with_ties,
-)
+
+from payrank.functions.geometry import to_matrix
+from payrank.operators.spatial.neighbours import stand_ins, summarize_foreign_neighbours, with_ties
 from payrank.operators.spatial.sites import LABELS, Cluster
 
 NEIGHBOURS = 10
@@ -24,6 +17,8 @@ NEIGHBOURS = 10
 # Penalties are counted in whole multiples of a common fraction, so that their sum is exact.
 _DENOMINATOR = math.lcm(*range(1, NEIGHBOURS + 1))
 
+_SUMS = ("segmentation", "label", "customers", "penalty")
+
 
 class Connectivity(NamedTuple):
     """A cluster's members that have a foreign neighbour, and the sum of their penalties."""
@@ -34,11 +29,7 @@ class Connectivity(NamedTuple):
 
 def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
     """The exact connectivity of each of a few clusters that has any."""
-    by_customer = _penalties(labelled).groupBy(DOCUMENT, "weight", "segmentation", "label")
-    boundary = by_customer.agg(F.sum("penalty").alias("penalty"))
-    totals = boundary.groupBy("segmentation", "label").agg(
-        F.sum("weight"), F.expr("sum(weight * penalty)")
-    )
+    totals = _penalties(labelled).groupBy("segmentation", "label").sum("customers", "penalty")
     return {
         (segmentation, label): Connectivity(customers, Fraction(penalty, _DENOMINATOR))
         for segmentation, label, customers, penalty in totals.collect()
@@ -47,24 +38,28 @@ def measure_connectivity(labelled: DataFrame) -> dict[Cluster, Connectivity]:
 
 def total_connectivity(labelled: DataFrame) -> dict[int, float]:
     """The exact connectivity of each segmentation that has any, however many its clusters are."""
-    totals = _penalties(labelled).groupBy("segmentation").agg(F.expr("sum(weight * penalty)"))
+    totals = _penalties(labelled).groupBy("segmentation").sum("penalty")
     return {segmentation: penalty / _DENOMINATOR for segmentation, penalty in totals.collect()}
 
 
 def _penalties(labelled: DataFrame) -> DataFrame:
-    """A foreign neighbour in position j costs 1/j. One search serves all segmentations."""
+    """Each region's share of every cluster's connectivity. One search serves all segmentations."""
     rows, size = stand_ins(with_ties(labelled, NEIGHBOURS), NEIGHBOURS, LABELS)
-    theirs = rows.selectExpr(f"{DOCUMENT} AS {NEIGHBOUR}", f"{LABELS} AS theirs")
-    seeks = F.col("weight") > 0
-    pairs = nearest_per_region(rows, size, NEIGHBOURS, seeks=seeks, skip_interior=True)
-    order = [F.rint(F.col("distance") * DISTANCE_STEPS), NEIGHBOUR]
-    foreign = (
-        first_per_group(pairs, [DOCUMENT], order, NEIGHBOURS)
-        .join(theirs, NEIGHBOUR)
-        .join(rows.drop(FEATURES, "tie"), DOCUMENT)
-        .where(f"{LABELS} <> theirs")
-        .selectExpr("*", f"posexplode({LABELS}) AS (segmentation, label)")
-        .where("label <> theirs[segmentation]")
-    )
-    penalty = f"{_DENOMINATOR} DIV position AS penalty"
-    return foreign.selectExpr(DOCUMENT, "weight", "segmentation", "label", penalty)
+    ddl = ", ".join(f"{name} bigint" for name in _SUMS)
+    return summarize_foreign_neighbours(rows, size, NEIGHBOURS, _sum_penalties, ddl)
+
+
+def _sum_penalties(
+    residents: pa.Table, rows: np.ndarray, ranks: np.ndarray, differs: np.ndarray
+) -> pa.Table:
+    """A foreign neighbour of rank j costs 1/j."""
+    labels, weights = to_matrix(residents[LABELS]), residents["weight"].to_numpy()
+    costs, sums = _DENOMINATOR // ranks, []
+    for segmentation, (own, is_foreign) in enumerate(zip(labels.T, differs.T)):
+        (pairs,) = np.nonzero(is_foreign)
+        penalties = np.bincount(rows[pairs], costs[pairs], len(own))
+        (boundary,) = np.nonzero(penalties)
+        clusters, numbers = np.unique(own[boundary], return_inverse=True)
+        totals = [np.bincount(numbers, each[boundary]) for each in (weights, weights * penalties)]
+        sums.append([np.full(len(clusters), segmentation), clusters, *totals])
+    return pa.table(dict(zip(_SUMS, np.hstack(sums).astype(np.int64))))

@@ -51,10 +51,9 @@ def measure_extents(sites: Sites) -> dict[Cluster, Extent]:
     if not sites.count:
         return {}
     first = _extents_of_outermost(sites)
-    regions = Regions.of(sites.rows, sites.count)
+    regions = Regions.of(sites.rows, sites.count).packed()
 
-    pieces = regions.apply(regions.rows, lambda rows: _measure_pieces(rows, first), _PIECES)
-    pieces = materialize(pieces)
+    pieces = materialize(regions.each(lambda rows: _measure_pieces(rows, first), _PIECES))
     second = _best_extents(pieces)
 
     known = [(*cluster, *extent) for cluster, extent in second.items()]
